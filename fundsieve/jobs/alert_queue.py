@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.operators.alerts import apply_changes, latest_changes
 from fundsieve.plans.concurrency import run_together
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.schemas import ALERT_UPDATES, ALERTS, BIGINT, record
 from fundsieve.sources.tables import KeyedTable, LogTable
 
@@ -36,7 +36,7 @@ def merge_alert_updates(alerts: DataFrame, updates: DataFrame, folder: str) -> D
     stored = queue.read().drop("update_count")
     named = updates.select("alert_id").distinct()
     changes = latest_changes(ledger.read(), F.count("*").alias("update_count")).join(named, "alert_id")
-    unknown = salted_join(updates, stored.select("alert_id"), "alert_id", "left_anti")
+    unknown = lookup_join(updates, stored.select("alert_id"), "alert_id", "left_anti")
     run_together(
         spark,
         partial(queue.upsert, apply_changes(stored, changes, "inner")),

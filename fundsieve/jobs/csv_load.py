@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundsieve.errors import VerificationError
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import spread, stack
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import materialize, materialize_and_count
 from fundsieve.schemas import TRANSACTIONS
 from fundsieve.sources.csv_lines import parse_transaction_lines
@@ -63,5 +63,5 @@ def _repeated_lines(parsed: DataFrame, loaded: LogTable) -> DataFrame:
         )
         .where(F.col("claims") > 1)
     )
-    rivals = salted_join(sound, contested, "transaction_id", "inner")
+    rivals = lookup_join(sound, contested, "transaction_id", "inner")
     return materialize(rivals.where(F.col("line_id") != F.col("winning_line")).select("line_id"))

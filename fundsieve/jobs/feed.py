@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundsieve.errors import VerificationError
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.operators.screening import assign_alerts, derive_alerts, screen_feed
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import ALERTS, TEXT, TRANSACTIONS, record
@@ -43,7 +43,7 @@ def upsert_feed(
     before = target.read()
 
     replaced = materialize(
-        salted_join(before.select(_KEY, "origin"), feed.select(_KEY).distinct(), _KEY, "left_semi")
+        lookup_join(before.select(_KEY, "origin"), feed.select(_KEY).distinct(), _KEY, "left_semi")
         .groupBy(_KEY)
         .agg(
             F.count("*").alias("old_rows"),

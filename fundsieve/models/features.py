@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_false
 from fundsieve.functions.rules import in_high_risk_country, is_cash, is_decided, is_escalated
-from fundsieve.plans.joins import hot_keys, salted_join
+from fundsieve.plans.joins import hot_keys, lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.sources.warehouse import Book
 from fundsieve.vocabulary import (
@@ -80,11 +80,11 @@ def alert_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
     payments = book.transactions.select("transaction_id", *_payment_features(policy))
     payments = (
-        salted_join(payments, dated.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        lookup_join(payments, dated.select("transaction_id").distinct(), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(*(F.max(name).alias(name) for name in _PAYMENT_FEATURES))
     )
-    with_payment = salted_join(alerts, payments, "transaction_id").fillna(0, _PAYMENT_FEATURES)
+    with_payment = lookup_join(alerts, payments, "transaction_id").fillna(0, _PAYMENT_FEATURES)
     examples = _with_context(with_payment, book.customers, hot_keys(dated, "customer_id"))
     return examples.select("alert_id", "day", *FEATURES, "label")
 
@@ -124,7 +124,7 @@ def _with_context(rows: DataFrame, customers: DataFrame, busy_customers: list) -
     )
     amount = F.col("amount_cad").cast("double")
     return (
-        salted_join(rows, profiles, "customer_id", hot=busy_customers)
+        lookup_join(rows, profiles, "customer_id", hot=busy_customers)
         .fillna(0, ["rated_medium", "rated_high", "politically_exposed"])
         .withColumns(
             {

@@ -11,11 +11,15 @@ from fundsieve.plans.frames import stack
 from fundsieve.plans.scratch import IterationState, materialize
 
 # Tie strengths are whole multiples of one part in this many, so their sums are exact.
-_FULL_STRENGTH = 10**9
+_FULL_STRENGTH = 2**30
+
+# Candidate labels rank by strength, then by being the present one, then by their own low bits.
+# Packed into one number, the ranking needs no sort.
+_PREFERENCE = "shiftleft(strength * 2 + int(is_current), 31) + (label & 2147483647)"
 
 
 def ring_communities(
-    transfers: DataFrame, alerts: DataFrame, min_pull: float = 0.01, max_iterations: int = 10
+    transfers: DataFrame, alerts: DataFrame, min_pull: float = 0.01, max_iterations: int = 6
 ) -> DataFrame:
     """Every customer with a transfer, with its community and the figures to review that by.
 
@@ -44,55 +48,52 @@ def ring_communities(
 
 
 def _ties(money_flows: DataFrame) -> DataFrame:
-    """Each ``customer_id`` and ``peer`` with the ``strength`` of their tie, both ways round."""
-    pairs = (
-        stack(money_flows, money_flows.selectExpr("receiver sender", "sender receiver", "transfers"))
-        .groupBy("sender", "receiver")
-        .agg(F.sum("transfers").alias("transfers"))
-    )
-    activity = materialize(
-        money_flows.select(F.explode(F.array("sender", "receiver")).alias("customer_id"), "transfers")
-        .groupBy("customer_id")
-        .agg(F.sum("transfers").alias("activity"))
+    """Each ``customer_id`` and ``peer`` with the ``strength`` of their tie, in both directions."""
+    both_ways = money_flows.selectExpr(
+        "stack(2, sender, receiver, receiver, sender) AS (sender, receiver)", "transfers"
     )
-    strength = F.floor(F.col("transfers") / F.greatest("src", "dst") * _FULL_STRENGTH)
-    return label_ends(pairs, activity, "activity").select(
-        F.col("sender").alias("customer_id"), F.col("receiver").alias("peer"), strength.alias("strength")
+    transfers = F.sum("transfers").alias("transfers")
+    activity = materialize(both_ways.groupBy(F.col("sender").alias("customer_id")).agg(transfers))
+    pairs = both_ways.groupBy("sender", "receiver").agg(transfers)
+    return label_ends(pairs, activity, "transfers").select(
+        F.col("sender").alias("customer_id"),
+        F.col("receiver").alias("peer"),
+        F.floor(F.col("transfers") / F.greatest("src", "dst") * _FULL_STRENGTH).alias("strength"),
     )
 
 
 def _propagate_labels(ties: DataFrame, min_pull: int, max_iterations: int) -> DataFrame:
     """Each ``customer_id`` with the ``component`` label of its community."""
-    # A label is a pair of ids. Customers start with that of their strongest tie, so that two who
-    # matter most to each other agree at once instead of swapping labels for ever.
-    alone = F.array("customer_id", "customer_id")
-    strongest = F.max_by("label", F.struct("strength", "is_current", F.xxhash64("label")))
-    choice = F.when(F.max("strength") >= min_pull, strongest).otherwise(alone)
+    strongest = F.max_by("label", F.expr(_PREFERENCE))
+    choice = F.when(F.max("strength") >= min_pull, strongest).otherwise(F.xxhash64("customer_id"))
     current = F.max(F.when(F.col("is_current"), F.col("label")))
 
+    # Customers start with the label of their strongest tie, so two who matter most to each other
+    # agree at once instead of swapping labels for ever.
+    tie_label = F.xxhash64(F.least("customer_id", "peer"), F.greatest("customer_id", "peer"))
     state = IterationState(ties.sparkSession)
-    labels, changed = state.advance(
-        ties.withColumns({"label": F.sort_array(F.array("customer_id", "peer")), "is_current": F.lit(False)})
+    labels, restless = state.advance(
+        ties.withColumns({"label": tie_label, "is_current": F.lit(False)})
         .groupBy("customer_id")
         .agg(choice.alias("label"))
     )
     for iteration in range(max_iterations):
-        if not changed:
+        if not restless:
             break
-        # One customer in four sits out each iteration, which ends any remaining oscillation.
-        sits_out = F.pmod(F.xxhash64("customer_id", F.lit(iteration)), F.lit(4)) == 0
         votes = stack(
             ties.join(labels.selectExpr("customer_id AS peer", "label"), "peer"),
             labels.selectExpr("customer_id", "label", "0 AS strength"),
         )
-        labels, changed = state.advance(
-            votes.groupBy("customer_id", "label")
-            .agg(F.sum("strength").alias("strength"), F.bool_or(F.isnull("peer")).alias("is_current"))
-            .groupBy("customer_id")
-            .agg(
+        pulls = votes.groupBy("customer_id", "label").agg(
+            F.sum("strength").alias("strength"), F.bool_or(F.isnull("peer")).alias("is_current")
+        )
+        # One customer in four sits out each iteration, which ends any remaining oscillation.
+        sits_out = F.pmod(F.xxhash64("customer_id", F.lit(iteration)), F.lit(4)) == 0
+        labels, restless = state.advance(
+            pulls.groupBy("customer_id").agg(
                 F.when(sits_out, current).otherwise(choice).alias("label"),
                 (choice != current).alias("restless"),
             ),
             changed=F.col("restless"),
         )
-    return labels.select("customer_id", F.to_json("label").alias("component"))
+    return labels.selectExpr("customer_id", "label AS component")

@@ -9,7 +9,7 @@ from fundsieve.functions.arithmetic import or_zero
 from fundsieve.network.components import number_customers
 from fundsieve.network.links import escalated_customers, flows, label_ends, transfer_links
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import hot_keys, salted_join
+from fundsieve.plans.joins import hot_keys, lookup_join
 from fundsieve.plans.scratch import IterationState, materialize
 
 _POOL = -1
@@ -67,7 +67,7 @@ def network_risk_rank(
 def _routes(vertices: DataFrame, edges: DataFrame, hubs: list, passed_share: float) -> DataFrame:
     """The ``share`` of each customer's rank that goes to each receiver and to the pool."""
     sent = edges.groupBy("src").agg(F.sum("amount").cast("double").alias("sent"))
-    to_receivers = salted_join(edges, sent, "src", "inner", hubs).select(
+    to_receivers = lookup_join(edges, sent, "src", "inner", hubs).select(
         "src", "dst", (F.col("amount") / F.col("sent") * passed_share).alias("share")
     )
     to_pool = vertices.join(sent, F.col("vertex") == F.col("src"), "left").select(
@@ -80,7 +80,7 @@ def _routes(vertices: DataFrame, edges: DataFrame, hubs: list, passed_share: flo
 
 def _step(routes: DataFrame, ranks: DataFrame, hubs: list) -> DataFrame:
     return (
-        salted_join(routes, ranks, "src", "inner", hubs)
+        lookup_join(routes, ranks, "src", "inner", hubs)
         .groupBy(F.col("dst").alias("src"))
         .agg(F.expr("sum(rank * share) AS rank"))
     )

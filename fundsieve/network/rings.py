@@ -11,7 +11,7 @@ from fundsieve.functions.arithmetic import or_zero
 from fundsieve.network.components import connected_components, number_customers, strong_components
 from fundsieve.network.links import escalated_customers, flows, label_ends, transfer_links
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
@@ -76,7 +76,7 @@ def describe_groups(
         roster = members.join(escalated_customers(alerts), "customer_id", "left")
         figures.append(F.count("escalations").alias("escalated_members"))
     groups = stack(roster, touches).groupBy("component").agg(*figures)
-    return salted_join(members, groups, "component", "inner").drop("component")
+    return lookup_join(members, groups, "component", "inner").drop("component")
 
 
 def _members(money_flows: DataFrame, components: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.network.links import escalated_customers, transfer_links
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import hot_keys, salted_join
+from fundsieve.plans.joins import hot_keys, lookup_join
 from fundsieve.plans.scratch import IterationState, materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 
@@ -49,7 +49,7 @@ def layering_trace(
         frontier = reached.where(improved).select("customer_id", "reached_on")
         for _ in range(_HOPS_PER_STATE):
             frontier = (
-                salted_join(routes, frontier, "customer_id", "inner", hubs)
+                lookup_join(routes, frontier, "customer_id", "inner", hubs)
                 .where(arrival >= F.col("reached_on"))
                 .groupBy(F.col("receiver").alias("customer_id"))
                 .agg(F.min(arrival).alias("reached_on"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundsieve.functions.arithmetic import mean_amount, or_zero, percent
 from fundsieve.functions.dates import date_literal
 from fundsieve.functions.rules import is_escalated, is_high_value, is_open
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.ordering import number_rows
 from fundsieve.policy import DEFAULT_POLICY, Policy
 
@@ -75,7 +75,7 @@ def open_alert_ages(alerts: DataFrame, as_of: date, policy: Policy = DEFAULT_POL
 
 def alert_triage_queue(alerts: DataFrame, scores: DataFrame) -> DataFrame:
     """Open alerts with their place in their analyst's queue, riskiest customer first."""
-    scored = salted_join(
+    scored = lookup_join(
         alerts.where(is_open()).select("alert_id", "assigned_to", "customer_id", "amount_cad"),
         scores.select("customer_id", "composite_risk_score"),
         "customer_id",

@@ -82,6 +82,9 @@ class Baseline:
         return cls(transactions.agg(*metric_totals()).first().asDict())
 
 
+NO_BASELINE = Baseline(dict.fromkeys(TOTALS.names))
+
+
 def metric_totals() -> list[Column]:
     """Aggregates for the columns of ``TOTALS``."""
     reason = F.col("flag_reason")

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from fundsieve.functions.arithmetic import rounded_ratio
 from fundsieve.operators import stability
-from fundsieve.operators.baseline import RATIOS, Baseline, metric_totals
+from fundsieve.operators.baseline import NO_BASELINE, RATIOS, Baseline, metric_totals
 from fundsieve.operators.quality import batch_quality
-from fundsieve.plans.frames import stack
 from fundsieve.policy import DEFAULT_POLICY, Number, Policy
-from fundsieve.schemas import BIGINT, DOUBLE, MONEY_TOTAL, TEXT, TIMESTAMP, record
+from fundsieve.schemas import BIGINT, MONEY_TOTAL, TEXT, TIMESTAMP, record
 
 _VALUE = DecimalType(20, 4)
 _CHANGE = DecimalType(28, 1)
@@ -49,75 +47,21 @@ def metric_drift_alerts(
     Beyond twice the limit it is critical. Metrics are compared as exact fractions, so a change of
     exactly the limit always alerts. A metric whose baseline is not positive is skipped.
     """
-
-    def measure(metric: str, limit: Number | None) -> Column:
-        part, whole = RATIOS[metric]
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.lit(_LABELS[metric]).alias("label"),
-            F.lit(limit).cast(_LIMIT).alias("limit"),
-            F.lit(f"{float((limit or 0) * 100):g}").alias("limit_pct"),
-            F.col(part).cast(MONEY_TOTAL).alias("part"),
-            F.col(whole).alias("whole"),
-            F.lit(baseline.totals[part]).cast(MONEY_TOTAL).alias("base_part"),
-            F.lit(baseline.totals[whole]).cast(BIGINT).alias("base_whole"),
-        )
-
-    measures = F.array(
-        measure("flag_rate", policy.flag_rate_limit),
-        measure("structuring_rate", policy.structuring_rate_limit),
-        measure("amount_mean", policy.amount_mean_limit),
-        measure("hrc_rate", policy.hrc_rate_limit),
-    )
-    part, whole = F.col("part"), F.col("whole")
-    base_part, base_whole = F.col("base_part"), F.col("base_whole")
-    # Over a common denominator, the relative change is gap / expected.
-    expected = base_part * whole
-    gap = F.abs(part * base_whole - expected)
-    allowed = expected * F.col("limit")
-    shown = ("label", "pct_change", "limit_pct", "baseline_value", "current_value")
-    message = F.format_string(_METRIC_MESSAGE, *(F.col(name).cast("string") for name in shown))
-    return (
-        batches.groupBy("batch_id")
-        .agg(*metric_totals())
-        .select("batch_id", F.inline(measures))
-        .where((expected > 0) & (gap >= allowed))
-        .withColumns(
-            {
-                "severity": F.when(gap > allowed * 2, "CRITICAL").otherwise("WARNING"),
-                "baseline_value": rounded_ratio(base_part, base_whole, 4).cast(_VALUE),
-                "current_value": rounded_ratio(part, whole, 4).cast(_VALUE),
-                "pct_change": rounded_ratio(gap * 100, expected, 1).cast(_CHANGE),
-            }
-        )
-        .withColumn("message", message)
-        .select("batch_id", *DRIFT_ALERT.names)
-    )
+    totals = batches.groupBy("batch_id").agg(*metric_totals())
+    return drift_alerts(totals.withColumn("drift_alerts", _metric_alerts(baseline, policy)))
 
 
 def distribution_drift_alerts(psi: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """An alert for each batch whose ``amount_psi`` has a severity; its value is the PSI."""
-    current_value = F.col("psi").cast(_VALUE)
-    threshold = F.lit(str(policy.psi_drift))
-    return psi.where(F.isnotnull("severity")).select(
-        "batch_id",
-        F.lit("transaction_amount_distribution").alias("metric"),
-        "severity",
-        F.lit(Decimal(0)).cast(_VALUE).alias("baseline_value"),
-        current_value.alias("current_value"),
-        F.lit(Decimal(0)).cast(_CHANGE).alias("pct_change"),
-        F.format_string(_PSI_MESSAGE, current_value.cast("string"), threshold).alias("message"),
-    )
+    """An alert for each batch whose ``psi`` shows drift; its ``current_value`` is the PSI."""
+    return drift_alerts(psi.withColumn("drift_alerts", _psi_alerts(policy)))
 
 
 def detect_drift(
     batches: DataFrame, baseline: Baseline, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """All drift alerts of each batch: on the amount distribution and on the metrics."""
-    psi = stability.amount_psi(batches, baseline.amounts, policy)
-    return stack(
-        distribution_drift_alerts(psi, policy), metric_drift_alerts(batches, baseline, policy)
-    )
+    measured = batches.groupBy("batch_id").agg(*_drift_measures(baseline))
+    return drift_alerts(_with_drift(measured, baseline, policy))
 
 
 def batch_reports(
@@ -125,39 +69,95 @@ def batch_reports(
 ) -> DataFrame:
     """One report per batch, with its ``checks``, its ``drift_alerts`` and whether it is healthy.
 
-    A batch is healthy if it passes every check and has no critical alert. Without a baseline only
-    the checks are run.
+    A batch is healthy if it passes every check and has no critical alert. Without a baseline it
+    has neither a ``psi`` nor alerts.
     """
 
     def alerts_of(severity: str) -> Column:
         return F.size(F.filter("drift_alerts", lambda alert: alert["severity"] == severity))
 
-    no_alerts = F.array().cast(ArrayType(DRIFT_ALERT))
-    reports = batch_quality(batches)
-    if baseline is None:
-        reports = reports.withColumns({"psi": F.lit(None).cast(DOUBLE), "drift_alerts": no_alerts})
-    else:
-        psi = stability.amount_psi(batches, baseline.amounts, policy).select("batch_id", "psi")
-        # A batch has at most one alert per metric.
-        its_alerts = F.sort_array(F.collect_list(F.struct(*DRIFT_ALERT.names)))
-        alerts = detect_drift(batches, baseline, policy).groupBy("batch_id")
-        reports = (
-            reports.join(psi, "batch_id", "left")
-            .join(alerts.agg(its_alerts.alias("drift_alerts")), "batch_id", "left")
-            .withColumn("drift_alerts", F.coalesce("drift_alerts", no_alerts))
-        )
-    return reports.withColumns(
-        {
-            "critical_alerts": alerts_of("CRITICAL"),
-            "warning_alerts": alerts_of("WARNING"),
-            "healthy": F.col("quality_passed") & (alerts_of("CRITICAL") == 0),
-            "baseline_date": F.lit(baseline and baseline.computed_at).cast(TIMESTAMP),
-            "baseline_records": F.lit(baseline and baseline.totals["n_records"]).cast(BIGINT),
-            "run_at": F.lit(run_at),
-        }
+    baseline = baseline or NO_BASELINE
+    critical_alerts = alerts_of("CRITICAL")
+    return _with_drift(batch_quality(batches, *_drift_measures(baseline)), baseline, policy).select(
+        "batch_id",
+        F.lit(run_at).alias("run_at"),
+        "total_records",
+        "checks",
+        "failed_checks",
+        "quality_passed",
+        "quality_score",
+        "quality_score_compat",
+        "psi",
+        "drift_alerts",
+        critical_alerts.alias("critical_alerts"),
+        alerts_of("WARNING").alias("warning_alerts"),
+        (F.col("quality_passed") & (critical_alerts == 0)).alias("healthy"),
+        F.lit(baseline.computed_at).cast(TIMESTAMP).alias("baseline_date"),
+        F.lit(baseline.totals["n_records"]).cast(BIGINT).alias("baseline_records"),
     )
 
 
 def drift_alerts(reports: DataFrame) -> DataFrame:
     """One row per drift alert in :func:`batch_reports`."""
-    return reports.select("batch_id", F.inline("drift_alerts"))
+    return reports.select("batch_id", F.inline_outer("drift_alerts")).where(F.isnotnull("severity"))
+
+
+def _drift_measures(baseline: Baseline) -> list[Column]:
+    return [*metric_totals(), *baseline.amounts.measures("amount_cad")]
+
+
+def _with_drift(measured: DataFrame, baseline: Baseline, policy: Policy) -> DataFrame:
+    alerts = F.concat(_psi_alerts(policy), _metric_alerts(baseline, policy))
+    return stability.with_psi(measured).withColumn("drift_alerts", alerts)
+
+
+def _psi_alerts(policy: Policy) -> Column:
+    psi = F.col("psi").cast(_VALUE)
+    message = F.format_string(_PSI_MESSAGE, psi.cast(TEXT), F.lit(str(policy.psi_drift)))
+    metric = F.lit("transaction_amount_distribution")
+    alert = F.struct(metric, stability.severity(policy), F.lit(0), psi, F.lit(0), message)
+    return _raised(F.array(alert.cast(DRIFT_ALERT)))
+
+
+def _metric_alerts(baseline: Baseline, policy: Policy) -> Column:
+    def comparison(metric: str, limit: Number | None) -> Column:
+        part, whole = RATIOS[metric]
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(_LABELS[metric]).alias("label"),
+            F.lit(limit).cast(_LIMIT).alias("limit"),
+            F.lit(f"{float((limit or 0) * 100):g}").alias("limit_pct"),
+            F.col(part).cast(MONEY_TOTAL).alias("part"),
+            F.col(whole).alias("whole"),
+            F.lit(baseline.totals[part]).cast(MONEY_TOTAL).alias("base_part"),
+            F.lit(baseline.totals[whole]).cast(BIGINT).alias("base_whole"),
+        )
+
+    comparisons = F.array(
+        comparison("flag_rate", policy.flag_rate_limit),
+        comparison("structuring_rate", policy.structuring_rate_limit),
+        comparison("amount_mean", policy.amount_mean_limit),
+        comparison("hrc_rate", policy.hrc_rate_limit),
+    )
+    return _raised(F.transform(comparisons, _metric_alert))
+
+
+def _metric_alert(comparison: Column) -> Column:
+    part, whole = comparison["part"], comparison["whole"]
+    base_part, base_whole = comparison["base_part"], comparison["base_whole"]
+    # Over a common denominator, the relative change is gap / expected.
+    expected = F.when((base_part > 0) & (whole > 0), base_part * whole)
+    gap = F.abs(part * base_whole - expected)
+    allowed = expected * comparison["limit"]
+    severity = F.when(gap > allowed * 2, "CRITICAL").when(gap >= allowed, "WARNING")
+
+    before = rounded_ratio(base_part, base_whole, 4).cast(_VALUE)
+    now = rounded_ratio(part, whole, 4).cast(_VALUE)
+    change = rounded_ratio(gap * 100, expected, 1).cast(_CHANGE)
+    shown = (comparison["label"], change, comparison["limit_pct"], before, now)
+    message = F.format_string(_METRIC_MESSAGE, *(value.cast(TEXT) for value in shown))
+    return F.struct(comparison["metric"], severity, before, now, change, message).cast(DRIFT_ALERT)
+
+
+def _raised(alerts: Column) -> Column:
+    return F.filter(alerts, lambda alert: alert["severity"].isNotNull())

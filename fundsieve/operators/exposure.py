@@ -9,7 +9,7 @@ from fundsieve.functions.arithmetic import mean_amount, or_zero, percent
 from fundsieve.functions.dates import month_of
 from fundsieve.functions.rules import in_high_risk_country, rule_high_risk_country
 from fundsieve.operators.velocity import with_customer_and_date
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
 
@@ -60,7 +60,7 @@ def pep_exposure(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id", "segment", "country_of_origin", "risk_rating"
     )
     activity = (
-        salted_join(transactions, peps.select("customer_id"), "customer_id", "left_semi")
+        lookup_join(transactions, peps.select("customer_id"), "customer_id", "left_semi")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_transactions"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundsieve.functions.arithmetic import or_false
 from fundsieve.functions.dates import month_of
 from fundsieve.functions.rules import is_cash, is_escalated
-from fundsieve.plans.joins import hot_keys, salted_join
+from fundsieve.plans.joins import hot_keys, lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 
 _REPORTED = ("customer_id", "transaction_date", "transaction_type", "amount_cad")
@@ -39,7 +39,7 @@ def large_cash_reports(
     )
     profiles = customers.select("customer_id", F.lit(True).alias("known"), *_PROFILE)
     hot = hot_keys(reportable, "customer_id")
-    return salted_join(reports, profiles, "customer_id", hot=hot).select(
+    return lookup_join(reports, profiles, "customer_id", hot=hot).select(
         *reports.columns, or_false("known").alias("customer_known"), *_PROFILE
     )
 
@@ -69,7 +69,7 @@ def unfileable_alerts(alerts: DataFrame, customers: DataFrame) -> DataFrame:
     known = customers.select("customer_id", F.lit(True).alias("known"))
     problem = F.when(F.isnull("known"), "unknown_customer").when(F.isnull("alert_date"), "undated")
     return (
-        salted_join(alerts.where(is_escalated()), known, "customer_id")
+        lookup_join(alerts.where(is_escalated()), known, "customer_id")
         .select(*alerts.columns, problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.rules import is_large
 from fundsieve.operators.velocity import with_customer_and_date
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.vocabulary import DEPOSIT_TYPES, OUTFLOW_TYPES
 
@@ -50,7 +50,7 @@ def rapid_movement(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     outflows = dated.where(is_outflow).select("transaction_id", *_CUSTOMER_DAY, amount)
     deposit_total = F.col("deposit_total")
     return (
-        salted_join(outflows, funded_days, _CUSTOMER_DAY, "inner")
+        lookup_join(outflows, funded_days, _CUSTOMER_DAY, "inner")
         .where(amount.between(deposit_total * F.lit(policy.pass_through_share), deposit_total))
         .select(*outflows.columns, "deposit_date", deposit_total, "days_held")
     )

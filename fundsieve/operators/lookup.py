@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundsieve.functions.arithmetic import or_false
 from fundsieve.functions.rules import in_high_risk_country, is_open
 from fundsieve.functions.text import currency_text, look_up
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Number, Policy
 from fundsieve.schemas import TRANSACTIONS
 from fundsieve.vocabulary import ALL, HIGH_RISK_JURISDICTION, ROUND_AMOUNT_CASH, STRUCTURING
@@ -65,7 +65,7 @@ def filter_transactions(
     if scores is None:
         raise ValueError("filtering by risk tier needs the customers' scores")
     in_tier = scores.where(F.col("risk_tier") == risk_tier).select("customer_id")
-    return salted_join(passing, in_tier, "customer_id", "left_semi").select(*transactions.columns)
+    return lookup_join(passing, in_tier, "customer_id", "left_semi").select(*transactions.columns)
 
 
 def customers_under_review(customers: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def customers_under_review(customers: DataFrame, alerts: DataFrame) -> DataFrame
 def transactions_under_review(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """The transactions that an open alert names."""
     named = alerts.where(is_open()).select("transaction_id").distinct()
-    return salted_join(transactions, named, "transaction_id", "left_semi")
+    return lookup_join(transactions, named, "transaction_id", "left_semi")
 
 
 def customer_lookup(customers: DataFrame, customer_id: str) -> DataFrame:

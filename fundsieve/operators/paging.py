@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.operators.lookup import mark_high_risk, passes_filters
-from fundsieve.plans.buckets import with_bucket
+from fundsieve.plans.buckets import constant_array, with_bucket
 from fundsieve.plans.joins import broadcast_if_small
 from fundsieve.plans.ordering import number_rows
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.schemas import TRANSACTIONS
+from fundsieve.schemas import MONEY, TRANSACTIONS
 from fundsieve.vocabulary import ALL
 
 TRANSACTION_PAGE_SIZE = 25
@@ -25,7 +25,9 @@ _SHALLOW_ROWS = 10_000
 
 # The id range is cut into about this many slices to find where each requested page lies.
 _ID_SLICES = 800
-_MAX_SLICE_EDGES = 1_023
+
+# No more slice edges or distinct minimum amounts than this are turned into constants.
+_MAX_EDGES = 1_023
 
 
 def filter_alerts(
@@ -79,8 +81,8 @@ def transaction_page(
 def transaction_page_info(transactions: DataFrame, requests: DataFrame) -> DataFrame:
     """Whether each screen request is valid, and its number of matches and pages, in one scan."""
     requests = _normalised(requests)
-    counts = _matches(transactions, requests).groupBy("request_id").count()
-    total = F.when(F.col("accepted"), or_zero("count"))
+    counts = _count_matches(transactions, requests)
+    total = F.when(F.col("accepted"), or_zero("matches"))
     return requests.join(counts, "request_id", "left").select(
         "request_id",
         "accepted",
@@ -107,12 +109,10 @@ def page_transactions(
         return (last_row > skipped) & (first_row <= skipped + F.col("page_size"))
 
     request = Window.partitionBy("request_id")
-    before_slice = F.col("through_slice") - F.col("count")
+    before_slice = F.col("through_slice") - F.col("matches")
     page_slices = (
-        _matches(sliced, requests)
-        .groupBy("request_id", "slice")
-        .count()
-        .withColumn("through_slice", F.sum("count").over(request.orderBy("slice")))
+        _count_matches(sliced, requests, "slice")
+        .withColumn("through_slice", F.sum("matches").over(request.orderBy("slice")))
         .join(requests, "request_id")
         .where(overlaps_page(before_slice + 1, F.col("through_slice")))
         .select(*requests.columns, "slice", F.min(before_slice).over(request).alias("rows_before"))
@@ -171,24 +171,42 @@ def _passes_request() -> Column:
     return passes_filters(*map(F.col, settings))
 
 
-def _matches(transactions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each transaction with the accepted requests that it matches.
+def _count_matches(transactions: DataFrame, requests: DataFrame, *by: str) -> DataFrame:
+    """The number of ``matches`` of each accepted request, per value of ``by``.
 
-    A transaction is looked up under its own type and under the key of requests for any type.
+    Transactions that no filter can tell apart are counted together first. These few cells are then
+    looked up under their own type and under the key of the requests for any type.
     """
+    cells = (
+        _with_floored_amounts(transactions, requests)
+        .groupBy(*by, "transaction_date", "transaction_type", "is_flagged", "amount_cad")
+        .agg(F.count("*").alias("rows"))
+    )
     any_type = F.lit("any")
     own_type = F.concat(F.lit("type:"), "transaction_type")
     wanted = F.coalesce(F.concat(F.lit("type:"), "wanted_type"), any_type)
-    accepted = broadcast_if_small(requests.where("accepted").withColumn("type_key", wanted))
+    accepted = requests.where("accepted").withColumn("type_key", wanted)
     return (
-        transactions.withColumn("type_key", F.explode(F.array(any_type, own_type)))
+        cells.withColumn("type_key", F.explode(F.array(any_type, own_type)))
         .join(accepted, "type_key")
         .where(_passes_request())
+        .groupBy("request_id", *by)
+        .agg(F.sum("rows").alias("matches"))
     )
 
 
+def _with_floored_amounts(transactions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Lower each amount to the highest requested minimum that it reaches, or to null if none."""
+    minimums = requests.select("min_amount").dropna().distinct().orderBy("min_amount")
+    floors = [floor for (floor,) in minimums.take(_MAX_EDGES + 1)]
+    if len(floors) > _MAX_EDGES:
+        return transactions
+    floor = F.get(constant_array(floors, MONEY), F.col("reached") - 1)
+    return with_bucket(transactions, "amount_cad", floors, "reached").withColumn("amount_cad", floor)
+
+
 def _slice_edges(transactions: DataFrame) -> list[str]:
     """Ids that cut the table into slices of similar size. Any edges give the same pages."""
     ids = transactions.select("transaction_id")
     sample = ids.sample(_ID_SLICES / max(ids.count(), _ID_SLICES), seed=0)
-    return [edge for (edge,) in sample.orderBy("transaction_id").take(_MAX_SLICE_EDGES)]
+    return [edge for (edge,) in sample.orderBy("transaction_id").take(_MAX_EDGES)]

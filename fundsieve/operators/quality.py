@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundsieve.functions.arithmetic import or_false, or_zero, percent
 from fundsieve.functions.dates import date_literal, parse_iso_date
 from fundsieve.plans.frames import side_by_side, stack
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import materialize
 from fundsieve.schemas import TEXT
 
@@ -65,8 +65,11 @@ def quality_summary(issues: DataFrame) -> DataFrame:
     )
 
 
-def batch_quality(batches: DataFrame) -> DataFrame:
-    """One row per batch with the results of the five ``checks`` and the scores they add up to."""
+def batch_quality(batches: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """One row per batch with the results of the five ``checks`` and the scores they add up to.
+
+    ``more_aggregates`` are taken in the same scan and added as columns.
+    """
 
     def check(name: str, failed_count: Column, also_failing: Column | int = 0) -> Column:
         return F.struct(
@@ -84,6 +87,7 @@ def batch_quality(batches: DataFrame) -> DataFrame:
         F.count_if(F.col("amount_cad") <= 0).alias("non_positive"),
         F.count_if(day.isNull()).alias("bad_dates"),
         F.count_if(F.isnull("transaction_type")).alias("untyped"),
+        *more_aggregates,
     )
     # Counted on their own, the ids are all that has to be shuffled row by row.
     ids = batches.groupBy("batch_id").agg(F.count_distinct("transaction_id").alias("distinct_ids"))
@@ -97,7 +101,8 @@ def batch_quality(batches: DataFrame) -> DataFrame:
     passed = F.size(F.filter("checks", lambda result: result["passed"]))
     return (
         faults.join(ids, "batch_id")
-        .select("batch_id", "total_records", checks.alias("checks"))
+        .withColumn("checks", checks)
+        .drop("null_amounts", "non_positive", "bad_dates", "untyped", "distinct_ids")
         .withColumns(
             {
                 "failed_checks": F.size("checks") - passed,
@@ -130,7 +135,7 @@ def validate_dataset(transactions: DataFrame, expected_rows: int | Column) -> Da
 def alert_reconciliation(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every break of the rule that a flagged transaction has one alert for the same amount."""
     flagged_or_alerted = stack(transactions.where("is_flagged"), alerts).select("transaction_id")
-    concerned = salted_join(
+    concerned = lookup_join(
         transactions.select("transaction_id", "amount_cad", "is_flagged"),
         materialize(flagged_or_alerted.distinct()),
         "transaction_id",

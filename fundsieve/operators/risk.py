@@ -47,37 +47,24 @@ def risk_events(
 ) -> DataFrame:
     """What each transaction and each alert adds to its customer's features, and on which date.
 
-    With both tables in one frame, a single aggregation yields all features, in batch or stream.
+    With both tables in one frame, a stream or a history needs only one aggregation.
     """
-    return stack(
-        transactions.select(
-            "customer_id",
-            F.col("transaction_date").alias("event_date"),
-            F.lit(1).alias("total_txns"),
-            F.col("is_flagged").cast("int").alias("flagged_txns"),
-            F.col("amount_cad").alias("total_amount"),
-            in_high_risk_country(policy).cast("int").alias("hrc_txn_count"),
-        ),
-        alerts.select(
-            "customer_id",
-            F.col("alert_date").alias("event_date"),
-            is_escalated().cast("int").alias("escalations"),
-        ),
-    ).where(F.isnotnull("customer_id"))
+    return stack(_transaction_events(transactions, policy), _alert_events(alerts))
 
 
 def sum_events(events: DataFrame, *more_keys: str) -> DataFrame:
-    """The features that :func:`risk_events` add up to, per customer and ``more_keys``."""
-    return events.groupBy("customer_id", *more_keys).agg(
-        *(or_zero(F.sum(name)).alias(name) for name in _FEATURES)
-    )
+    """The features that the events add up to, per customer and ``more_keys``."""
+    sums = [or_zero(F.sum(name)).alias(name) for name in _FEATURES if name in events.columns]
+    return events.where(F.isnotnull("customer_id")).groupBy("customer_id", *more_keys).agg(*sums)
 
 
 def customer_risk_features(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every customer with the activity that the score draws on; zeros for inactive ones."""
-    activity = sum_events(risk_events(book.transactions, book.alerts, policy))
-    return book.customers.join(activity, "customer_id", "left").withColumns(
-        {name: or_zero(name) for name in _FEATURES}
+    activity = sum_events(_transaction_events(book.transactions, policy))
+    return (
+        book.customers.join(activity, "customer_id", "left")
+        .join(sum_events(_alert_events(book.alerts.where(is_escalated()))), "customer_id", "left")
+        .withColumns({name: or_zero(name) for name in _FEATURES})
     )
 
 
@@ -192,6 +179,25 @@ def risk_tier_counts(scores: DataFrame) -> DataFrame:
     return scores.groupBy("risk_tier").agg(F.count("*").alias("customer_count"))
 
 
+def _transaction_events(transactions: DataFrame, policy: Policy) -> DataFrame:
+    return transactions.select(
+        "customer_id",
+        F.col("transaction_date").alias("event_date"),
+        F.lit(1).alias("total_txns"),
+        F.col("is_flagged").cast("int").alias("flagged_txns"),
+        F.col("amount_cad").alias("total_amount"),
+        in_high_risk_country(policy).cast("int").alias("hrc_txn_count"),
+    )
+
+
+def _alert_events(alerts: DataFrame) -> DataFrame:
+    return alerts.select(
+        "customer_id",
+        F.col("alert_date").alias("event_date"),
+        is_escalated().cast("int").alias("escalations"),
+    )
+
+
 def _with_components(features: DataFrame) -> DataFrame:
     def capped(count: str, points: int, cap: int) -> Column:
         return F.least(F.col(count) * points, F.lit(cap)).cast("int")

@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 from fundsieve.functions.arithmetic import ceil_to_cent, or_zero
 from fundsieve.functions.dates import Period, month_of
 from fundsieve.plans.buckets import constant_array
-from fundsieve.plans.frames import side_by_side
+from fundsieve.plans.frames import side_by_side, stack
 from fundsieve.plans.joins import broadcast_if_small
 from fundsieve.plans.quantiles import QUANTILE, SKETCH_ACCURACY, exact_quantiles
 from fundsieve.plans.scratch import materialize
@@ -35,6 +35,12 @@ class Distribution(NamedTuple):
     edges: Sequence[Decimal] = ()
     counts: Sequence[int] = ()
 
+    def measures(self, column: str) -> list[Column]:
+        """The aggregates of ``column`` that :func:`with_psi` needs to compare it with this."""
+        edges = constant_array([ceil_to_cent(edge) for edge in self.edges], MONEY)
+        baseline_counts = constant_array(self.counts, BIGINT).alias("baseline_counts")
+        return [*_running_counts(column, edges, len(self.edges)), baseline_counts]
+
 
 def bucket_probabilities(policy: Policy = DEFAULT_POLICY) -> list[Fraction]:
     """The quantiles at which the baseline is cut into buckets."""
@@ -71,21 +77,35 @@ def approximate_distribution(
     (edges,) = frame.agg(F.percentile_approx(column, probabilities, SKETCH_ACCURACY)).first()
     if edges is None:
         return Distribution()
-    counted = _bucket_counts(frame, column, constant_array(edges, MONEY), len(edges), by=())
-    return Distribution(edges, counted.first()["current_counts"])
+    counted = frame.agg(*Distribution(edges).measures(column))
+    return Distribution(edges, counted.select(_differences(F.col("up_to"))).first()[0])
+
+
+def with_psi(measured: DataFrame) -> DataFrame:
+    """Add ``current_counts``, both sides' shares, and ``psi``, which is null without a baseline."""
+
+    def shares(name: str, total: str) -> Column:
+        return F.transform(name, lambda n: F.when(n > 0, n / F.col(total)).otherwise(EMPTY_SHARE))
+
+    def array_sum(values: Column | str, kind: str) -> Column:
+        return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
+
+    terms = F.zip_with("baseline_shares", "current_shares", lambda b, c: (c - b) * F.ln(c / b))
+    return (
+        measured.withColumn("baseline_count", array_sum("baseline_counts", "bigint"))
+        .withColumn("current_counts", _differences(F.col("up_to")))
+        .withColumn("baseline_shares", shares("baseline_counts", "baseline_count"))
+        .withColumn("current_shares", shares("current_counts", "rows"))
+        .withColumn("psi", array_sum(terms, "double"))
+    )
 
 
 def compare(
     current: DataFrame, column: str, baseline: Distribution, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group: its ``rows``, both sides' bucket counts and ``psi``. Empty without a baseline."""
-    edges = constant_array([ceil_to_cent(edge) for edge in baseline.edges], MONEY)
-    return (
-        _bucket_counts(current, column, edges, len(baseline.edges), by)
-        .where(F.lit(bool(baseline.counts)))
-        .withColumn("baseline_counts", constant_array(baseline.counts, BIGINT))
-        .transform(_with_psi)
-    )
+    """Per group: its ``rows``, both sides' buckets and ``psi``. No rows without a baseline."""
+    measured = current.groupBy(*by).agg(*baseline.measures(column))
+    return with_psi(measured).where(F.lit(bool(baseline.counts)))
 
 
 def reading(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -161,9 +181,10 @@ def amount_drift_by_type(
     )
     keys = ["transaction_type", "month"]
     return (
-        _bucket_counts(later, "amount_cad", F.col("edges"), policy.psi_buckets - 1, keys)
+        later.groupBy(*keys)
+        .agg(*_running_counts("amount_cad", F.col("edges"), policy.psi_buckets - 1))
         .join(baselines, "transaction_type")
-        .transform(_with_psi)
+        .transform(with_psi)
         .select(*keys, "baseline_count", F.col("rows").alias("txn_count"), "psi", reading(policy))
     )
 
@@ -177,8 +198,13 @@ def risk_score_drift(
     def mean(name: str) -> Column:
         return F.try_divide(F.sum(score).cast("double"), F.count("*")).alias(name)
 
-    before = materialize(scores_before.select(score)).dropna()
-    after = materialize(scores_after.select(score)).dropna()
+    scores = materialize(
+        stack(
+            scores_before.select(score, F.lit(False).alias("is_later")),
+            scores_after.select(score, F.lit(True).alias("is_later")),
+        )
+    ).dropna()
+    before, after = scores.where("NOT is_later"), scores.where("is_later")
     return (
         side_by_side(
             before.agg(F.count("*").alias("scored_customers"), mean("mean_before")),
@@ -190,33 +216,12 @@ def risk_score_drift(
     )
 
 
-def _bucket_counts(
-    frame: DataFrame, column: str, edges: Column, edge_count: int, by: Sequence[str]
-) -> DataFrame:
+def _running_counts(column: str, edges: Column, edge_count: int) -> list[Column]:
+    """Aggregates: all ``rows``, and in ``up_to`` the values below each edge and in total."""
     value = F.col(column)
     below_edges = [F.count_if(value < edges[index]) for index in range(edge_count)]
-    return (
-        frame.groupBy(*by)
-        .agg(F.count("*").alias("rows"), F.array(*below_edges, F.count(value)).alias("up_to"))
-        .select(*by, "rows", _differences(F.col("up_to")).alias("current_counts"))
-    )
+    return [F.count("*").alias("rows"), F.array(*below_edges, F.count(value)).alias("up_to")]
 
 
 def _differences(running: Column) -> Column:
     return F.transform(running, lambda total, index: total - or_zero(F.get(running, index - 1)))
-
-
-def _with_psi(counts: DataFrame) -> DataFrame:
-    def shares(name: str, total: str) -> Column:
-        return F.transform(name, lambda n: F.when(n > 0, n / F.col(total)).otherwise(EMPTY_SHARE))
-
-    def array_sum(values: Column | str, kind: str) -> Column:
-        return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
-
-    terms = F.zip_with("baseline_shares", "current_shares", lambda b, c: (c - b) * F.ln(c / b))
-    return (
-        counts.withColumn("baseline_count", array_sum("baseline_counts", "bigint"))
-        .withColumn("baseline_shares", shares("baseline_counts", "baseline_count"))
-        .withColumn("current_shares", shares("current_counts", "rows"))
-        .withColumn("psi", array_sum(terms, "double"))
-    )

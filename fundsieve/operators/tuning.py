@@ -13,7 +13,7 @@ from fundsieve.functions import rules
 from fundsieve.functions.arithmetic import or_false
 from fundsieve.functions.dates import trailing_days
 from fundsieve.operators.velocity import by_customer_day, peak
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.sources.warehouse import Book
 
@@ -72,7 +72,7 @@ def rule_backtest(
     flagged, escalated = F.count_if("is_flagged"), F.count_if("was_escalated")
     decided = F.count("was_escalated")
     return (
-        salted_join(replayed, decisions, "transaction_id")
+        lookup_join(replayed, decisions, "transaction_id")
         .groupBy("rule_reason")
         .agg(
             F.count("*").alias("txn_count"),

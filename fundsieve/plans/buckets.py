@@ -17,14 +17,14 @@ def constant_array(values: Sequence, element: DataType) -> Column:
 
 
 def with_bucket(frame: DataFrame, column: str, edges: Sequence, name: str) -> DataFrame:
-    """Add the number of ``edges`` at or below each value of ``column``; null for a null value.
+    """Add the number of ``edges`` at or below each value of ``column``; 0 for a null value.
 
     The edges ascend and are values of the column's type. Each projection is one step of a binary
     search, so a thousand edges cost ten comparisons per row and stay within generated code.
     """
     value, passed = F.col(column), F.col(name)
     sorted_edges = constant_array(edges, frame.schema[column].dataType)
-    frame = frame.withColumn(name, F.when(value.isNotNull(), 0))
+    frame = frame.withColumn(name, F.lit(0))
     for power in reversed(range(len(edges).bit_length())):
         step = 2**power
         reaches = F.get(sorted_edges, passed + (step - 1)) <= value

@@ -41,17 +41,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 def hot_keys(frame: DataFrame, key: str) -> list:
-    """The values of ``key`` that hold a large share of the rows, estimated from a sample.
+    """The values of ``key``, null among them, that hold enough rows to overload one task.
 
-    The estimate only steers how a join is spread; no result depends on it.
+    They are estimated from a sample. That only steers how a join is spread, never its result.
     """
-    sample = frame.select(key).sample(_HOT_KEY_SAMPLE, seed=0).where(F.col(key).isNotNull())
-    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(_HOT_ONE_IN + 1))
-    total = counts.pop(None, 0)
-    return [value for value, rows in counts.items() if rows > 1 and rows * _HOT_ONE_IN >= total]
+    if _is_small(frame):
+        return []
+    counts = (
+        frame.select(key)
+        .sample(_HOT_KEY_SAMPLE, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + _HOT_ONE_IN)
+    )
+    return [row[key] for row in counts[1:] if row["rows"] * _HOT_ONE_IN >= counts[0]["rows"]]
 
 
-def salted_join(
+def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
@@ -60,17 +67,21 @@ def salted_join(
 ) -> DataFrame:
     """Join many rows per key (``facts``) to few rows per key (``lookup``) without a straggler.
 
-    Fact rows whose first join key is hot or null stay as spread out as they were read, and the
-    lookup rows of the hot keys are copied to meet them. Pass ``hot`` from :func:`hot_keys` on a
+    A lookup under the session's broadcast threshold is left for Spark to broadcast. Otherwise the
+    join is salted: fact rows with a hot first key stay as spread out as they were read, and the
+    lookup rows of those keys are copied to meet them. Pass ``hot`` from :func:`hot_keys` on a
     cheaper frame when ``facts`` is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
+        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(facts, keys[0]) if hot is None else hot
-    width = shuffle_width(facts.sparkSession)
-    key = F.col(keys[0])
-    is_hot = key.isin(*hot) if hot else F.lit(False)
+    if hot is None:
+        hot = [] if _is_small(lookup) else hot_keys(facts, keys[0])
+    if not hot:
+        return facts.join(lookup, keys, how)
+
+    width, key = shuffle_width(facts.sparkSession), F.col(keys[0])
+    is_hot = key.isin(*hot)
     salt = F.when(is_hot | key.isNull(), F.spark_partition_id() % width).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
     return (
@@ -78,3 +89,9 @@ def salted_join(
         .join(lookup.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how)
         .drop(_SALT)
     )
+
+
+def _is_small(frame: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files read, would broadcast the frame in a join."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

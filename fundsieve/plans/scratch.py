@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,6 +37,17 @@ def materialize_and_count(frame: DataFrame, where: Column | None = None) -> tupl
     return _write_and_count(frame, scratch_folder(frame.sparkSession, "stage"), where)
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but dropped on leaving the block, for jobs that never end."""
+    folder = scratch_folder(spark, "stage")
+    try:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    finally:
+        Folder(spark, folder).delete()
+
+
 class IterationState:
     """The state table of an iterative job. Each version is dropped once the next is stored."""
 

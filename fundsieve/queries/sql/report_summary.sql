@@ -8,6 +8,7 @@ FROM (
             FROM ${customer_risk_scores}
   UNION ALL SELECT 'countries', 'Counterparty countries', count(DISTINCT counterparty_country)
             FROM bank_transactions
-  UNION ALL SELECT name, 'Alert queue', value FROM (UNPIVOT ${alert_kpis} ON COLUMNS(*))
+  UNION ALL SELECT name, 'Alert queue', value
+            FROM ${alert_kpis} UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
   UNION ALL SELECT name, 'Data quality', value FROM (UNPIVOT ${quality_summary} ON COLUMNS(*))
 )

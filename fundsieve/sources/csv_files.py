@@ -11,7 +11,7 @@ from fundsieve.schemas import BOOLEAN, TEXT, record
 from fundsieve.sources.filesystem import Folder
 
 # RFC 4180 quoting, with no trimming and no other special characters.
-CSV_DIALECT = {
+_DIALECT = {
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -20,7 +20,7 @@ CSV_DIALECT = {
 }
 
 _READ_OPTIONS = {
-    **CSV_DIALECT,
+    **_DIALECT,
     "header": "true",
     "multiLine": "true",
     "enforceSchema": "false",
@@ -43,7 +43,7 @@ def write_csv(rows: DataFrame, folder: str, dataset: str) -> None:
     spelled = {name: F.when(F.col(name), "True").when(~F.col(name), "False") for name in flags}
     (
         rows.withColumns(spelled)
-        .write.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+        .write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         .csv(f"{folder}/{dataset}", mode="overwrite", header=True, lineSep=_LINE_END)
     )
 

@@ -1,19 +1,16 @@
-"""Strict validation of delivered CSV lines, which Spark's own reader would silently repair."""
+"""Strict parsing of delivered CSV lines, whose faults Spark's own reader would silently repair."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundsieve.functions.dates import parse_iso_date
-from fundsieve.schemas import MONEY, TEXT, TRANSACTIONS, record
-from fundsieve.sources.csv_files import CSV_DIALECT
-
-_TEXT_FIELDS = record(**dict.fromkeys(TRANSACTIONS.names, TEXT))
+from fundsieve.schemas import MONEY, TRANSACTIONS
 
 # An RFC 4180 field. Possessive quantifiers keep the match linear on text of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTIONS) - 1}}}\z"
+_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _AMOUNT = r"\A[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 
 
@@ -23,26 +20,41 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     ``fault`` is the first of ``malformed``, ``missing_id``, ``bad_date``, ``bad_amount`` and
     ``missing_type`` that applies, and null for a sound line. Empty fields are null.
     """
-    raw_line = F.col("raw_line")
-    fields = F.when(raw_line.rlike(_WELL_FORMED), F.from_csv(raw_line, _TEXT_FIELDS.toDDL(), CSV_DIALECT))
-    texts = (
-        lines.where(F.col("line_no") != 1)
-        .withColumn("fields", fields)
-        .withColumns({name: F.nullif(f"fields.{name}", F.lit("")) for name in TRANSACTIONS.names})
-    )
-    amount, flag = F.col("amount_cad"), F.lower("is_flagged")
-    typed = texts.withColumns(
+    amount, flag = F.col("amount_cad"), F.col("is_flagged")
+    typed = _read_fields(lines.where(F.col("line_no") != 1), TRANSACTIONS).withColumns(
         {
             "transaction_date": parse_iso_date(F.col("transaction_date")),
             "amount_cad": F.when(amount.rlike(_AMOUNT), amount.try_cast(MONEY)),
-            "is_flagged": F.when(flag == "true", True).when(flag == "false", False),
+            "is_flagged": F.when(flag.rlike(r"(?i)\A(true|false)\z"), flag.try_cast("boolean")),
         }
     )
     fault = (
-        F.when(F.isnull("fields"), "malformed")
+        F.when(~F.col("well_formed"), "malformed")
         .when(F.isnull("transaction_id"), "missing_id")
         .when(F.isnull("transaction_date"), "bad_date")
         .when(amount.isNull() | (amount <= 0), "bad_amount")
         .when(F.isnull("transaction_type"), "missing_type")
     )
-    return typed.withColumn("fault", fault).drop("fields")
+    return typed.withColumn("fault", fault).drop("well_formed")
+
+
+def _read_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the text of each declared field, and whether ``raw_line`` holds exactly those."""
+    line, fields = F.col("raw_line"), F.col("fields")
+    split = F.when(
+        line.contains('"'),
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1),
+    ).otherwise(F.split(line, ","))
+    # Text that is not part of any field, such as a stray quote, is missing when they are rejoined.
+    well_formed = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == line)
+    texts = {name: _unquoted(F.get(fields, index)) for index, name in enumerate(schema.names)}
+    return (
+        lines.withColumn("fields", split)
+        .withColumns({"well_formed": well_formed, **texts})
+        .drop("fields")
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

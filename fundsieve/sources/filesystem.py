@@ -16,6 +16,10 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._filesystem.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path, which must exist, is a single file and not a folder."""
+        return self._filesystem.getFileStatus(self._path).isFile()
+
     def holds(self, relative_path: str) -> bool:
         """Whether anything is stored at ``relative_path`` inside the folder."""
         return self._filesystem.exists(self._path.suffix(f"/{relative_path}"))
@@ -36,3 +40,4 @@ class Folder:
     def delete(self) -> None:
         """Remove the folder with its contents. Only for scratch data made by the running job."""
         self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)

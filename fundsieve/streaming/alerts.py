@@ -12,7 +12,8 @@ from fundsieve.functions.rules import is_high_value
 from fundsieve.operators.alerts import alert_kpis, analyst_workload, apply_changes, latest_changes
 from fundsieve.operators.risk import VERDICT
 from fundsieve.operators.screening import assign_alerts, derive_alerts, flag_transactions
-from fundsieve.plans.joins import salted_join
+from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.scratch import temporary_table
 from fundsieve.schemas import ALERTS
 from fundsieve.sources.outputs import publish
 from fundsieve.sources.tables import KeyedTable, LogTable, SnapshotTable
@@ -49,10 +50,11 @@ class HighValueStream(StreamJob):
         shown = ("transaction_id", "customer_id", "transaction_date", "amount_cad")
 
         def announce(rows: DataFrame, delivery: int) -> None:
-            notices = salted_join(rows, scores, "customer_id").select(
-                *shown, *VERDICT, F.lit(delivery).cast("bigint").alias("delivery")
-            )
-            self._notices.append_once(notices, f"delivery-{delivery}")
+            with temporary_table(self.spark, rows) as arrived:
+                notices = lookup_join(arrived, scores, "customer_id").select(
+                    *shown, *VERDICT, F.lit(delivery).cast("bigint").alias("delivery")
+                )
+                self._notices.append_once(notices, f"delivery-{delivery}")
 
         high_value = feed.where(is_high_value(self.policy)).select(*shown)
         return self._on_each_delivery(high_value.dropDuplicates(["transaction_id"]), "append", announce)

@@ -35,15 +35,9 @@ class StreamJob:
     def _on_each_delivery(
         self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
-        """Call ``store`` with each micro-batch and its number. It must be safe to call twice."""
-
-        def handle(rows: DataFrame, delivery: int) -> None:
-            rows.persist()
-            try:
-                # Reading every row once commits the stream's state, whatever ``store`` skips.
-                rows.write.format("noop").mode("append").save()
-                store(rows, delivery)
-            finally:
-                rows.unpersist()
-
-        return self._writer(stream, output_mode).foreachBatch(handle).start()
+        """Call ``store`` with each micro-batch and its number.
+
+        It must be safe to call twice. After a stateful step it must also read all rows exactly
+        once, because reading them is what commits the state.
+        """
+        return self._writer(stream, output_mode).foreachBatch(store).start()

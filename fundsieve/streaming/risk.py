@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fundsieve.operators.risk import COUNTS, VERDICT, risk_events, sum_events, with_risk_score
+from fundsieve.plans.scratch import temporary_table
 from fundsieve.sources.tables import KeyedTable
 from fundsieve.streaming.job import StreamJob
 
@@ -24,9 +25,10 @@ class RiskScoreStream(StreamJob):
     ) -> StreamingQuery:
         """Start on streams of transactions and alerts, with a fixed customer master."""
 
-        def rescore(changed: DataFrame, _: int) -> None:
-            scores = with_risk_score(customers.join(changed, "customer_id"))
-            self._scores.upsert(scores.select("customer_id", *COUNTS, *VERDICT))
+        def rescore(rows: DataFrame, _: int) -> None:
+            with temporary_table(self.spark, rows) as changed:
+                scores = with_risk_score(customers.join(changed, "customer_id"))
+                self._scores.upsert(scores.select("customer_id", *COUNTS, *VERDICT))
 
         activity = sum_events(risk_events(transactions, alerts, self.policy))
         return self._on_each_delivery(activity.select("customer_id", *COUNTS), "update", rescore)

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fundsieve.sources.filesystem import Folder
 from fundsieve.sources.tables import SnapshotTable
 from fundsieve.sources.warehouse import Warehouse
 
@@ -24,14 +25,15 @@ def inbox(
 def replay(warehouse: Warehouse, name: str, folder: str, deliveries: int = 3) -> DataFrame:
     """A stored table as a stream of about ``deliveries`` micro-batches, to backfill a job.
 
-    A table of enough files is read where it lies. One in fewer is first cut into smaller files
-    under ``folder``, once, so that a restarted job finds the same files.
+    A table that is a folder is read where it lies, and a restarted job goes on with the files
+    added since. A single file is first cut into smaller ones under ``folder``, once.
     """
     table, source = warehouse.table(name), warehouse.path(name)
-    if len(table.inputFiles()) < max(deliveries, 2):
+    if Folder(warehouse.spark, source).is_file():
         copy = SnapshotTable(warehouse.spark, f"{folder}/{name}", table.schema)
         if not copy.exists():
             rows_per_file = min(ceil(table.count() / deliveries), _MAX_ROWS_PER_FILE)
             copy.replace(table, maxRecordsPerFile=rows_per_file)
         table, source = copy.read(), copy.location()
-    return inbox(warehouse.spark, source, table.schema, ceil(len(table.inputFiles()) / deliveries))
+    files_per_delivery = max(ceil(len(table.inputFiles()) / deliveries), 1)
+    return inbox(warehouse.spark, source, table.schema, files_per_delivery)

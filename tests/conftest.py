@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from fundsieve import build_session
+from tests.tables import Make
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def make(spark) -> Make:
+    """Builds small versions of the bank's tables."""
+    return Make(spark)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables, one subfolder per size."""
