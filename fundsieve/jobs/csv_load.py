@@ -11,7 +11,7 @@ from fundsieve.errors import VerificationError
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import spread, stack
 from fundsieve.plans.joins import lookup_join
-from fundsieve.plans.scratch import materialize, materialize_and_count
+from fundsieve.plans.scratch import counting, materialize
 from fundsieve.schemas import TRANSACTIONS
 from fundsieve.sources.csv_lines import parse_transaction_lines
 from fundsieve.sources.tables import LogTable
@@ -30,7 +30,7 @@ def load_transaction_lines(lines: DataFrame, folder: str) -> DataFrame:
         if table.exists():
             lines = lines.join(table.read().select("line_id"), "line_id", "left_anti")
 
-    parsed, line_count = materialize_and_count(parse_transaction_lines(spread(lines, "line_id")))
+    parsed, line_count = counting(materialize, parse_transaction_lines(spread(lines, "line_id")))
     repeats = _repeated_lines(parsed, loaded).withColumn("repeat", F.lit("duplicate"))
     judged = parsed.join(repeats, "line_id", "left").withColumn("reason", F.coalesce("fault", "repeat"))
     sound, faulty = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.network.links import flows, label_ends, transfer_links
 from fundsieve.network.rings import describe_groups
 from fundsieve.plans.frames import stack
-from fundsieve.plans.scratch import IterationState, materialize
+from fundsieve.plans.joins import repeated_lookups
+from fundsieve.plans.scratch import checkpoint, counting
 
 # Tie strengths are whole multiples of one part in this many, so their sums are exact.
 _FULL_STRENGTH = 2**30
@@ -31,8 +32,8 @@ def ring_communities(
     almost nothing. Customers move to the community that pulls hardest, and stay alone if none
     reaches ``min_pull``. The result is the same on every run.
     """
-    money_flows = materialize(flows(transfer_links(transfers, above=0)))
-    ties = materialize(_ties(money_flows))
+    money_flows = checkpoint(flows(transfer_links(transfers, above=0)))
+    ties = checkpoint(_ties(money_flows))
     members = _propagate_labels(ties, int(min_pull * _FULL_STRENGTH), max_iterations)
     inner, outer = F.col("inner_transfers"), F.col("outer_transfers")
     return describe_groups(members, money_flows, alerts).select(
@@ -53,7 +54,7 @@ def _ties(money_flows: DataFrame) -> DataFrame:
         "stack(2, sender, receiver, receiver, sender) AS (sender, receiver)", "transfers"
     )
     transfers = F.sum("transfers").alias("transfers")
-    activity = materialize(both_ways.groupBy(F.col("sender").alias("customer_id")).agg(transfers))
+    activity = checkpoint(both_ways.groupBy(F.col("sender").alias("customer_id")).agg(transfers))
     pairs = both_ways.groupBy("sender", "receiver").agg(transfers)
     return label_ends(pairs, activity, "transfers").select(
         F.col("sender").alias("customer_id"),
@@ -64,36 +65,41 @@ def _ties(money_flows: DataFrame) -> DataFrame:
 
 def _propagate_labels(ties: DataFrame, min_pull: int, max_iterations: int) -> DataFrame:
     """Each ``customer_id`` with the ``component`` label of its community."""
-    strongest = F.max_by("label", F.expr(_PREFERENCE))
-    choice = F.when(F.max("strength") >= min_pull, strongest).otherwise(F.xxhash64("customer_id"))
-    current = F.max(F.when(F.col("is_current"), F.col("label")))
-
     # Customers start with the label of their strongest tie, so two who matter most to each other
     # agree at once instead of swapping labels for ever.
     tie_label = F.xxhash64(F.least("customer_id", "peer"), F.greatest("customer_id", "peer"))
-    state = IterationState(ties.sparkSession)
-    labels, restless = state.advance(
+    labels = checkpoint(
         ties.withColumns({"label": tie_label, "is_current": F.lit(False)})
         .groupBy("customer_id")
-        .agg(choice.alias("label"))
+        .agg(_choice(min_pull).alias("label"))
     )
-    for iteration in range(max_iterations):
-        if not restless:
-            break
-        votes = stack(
-            ties.join(labels.selectExpr("customer_id AS peer", "label"), "peer"),
-            labels.selectExpr("customer_id", "label", "0 AS strength"),
-        )
-        pulls = votes.groupBy("customer_id", "label").agg(
-            F.sum("strength").alias("strength"), F.bool_or(F.isnull("peer")).alias("is_current")
-        )
-        # One customer in four sits out each iteration, which ends any remaining oscillation.
-        sits_out = F.pmod(F.xxhash64("customer_id", F.lit(iteration)), F.lit(4)) == 0
-        labels, restless = state.advance(
-            pulls.groupBy("customer_id").agg(
-                F.when(sits_out, current).otherwise(choice).alias("label"),
-                (choice != current).alias("restless"),
-            ),
-            changed=F.col("restless"),
-        )
+    with repeated_lookups(ties, "peer") as along_ties:
+        for iteration in range(max_iterations):
+            votes = along_ties(labels.selectExpr("customer_id AS peer", "label"))
+            moved = _move(labels, votes, min_pull, iteration)
+            labels, restless = counting(checkpoint, moved, F.col("restless"))
+            if not restless:
+                break
     return labels.selectExpr("customer_id", "label AS component")
+
+
+def _move(labels: DataFrame, votes: DataFrame, min_pull: int, iteration: int) -> DataFrame:
+    """Each customer's next ``label``, and whether it was ``restless`` under the present one."""
+    pulls = (
+        stack(votes, labels.selectExpr("customer_id", "label", "0 AS strength"))
+        .groupBy("customer_id", "label")
+        .agg(F.sum("strength").alias("strength"), F.bool_or(F.isnull("peer")).alias("is_current"))
+    )
+    choice, current = _choice(min_pull), F.max(F.when(F.col("is_current"), F.col("label")))
+    # One customer in four sits out each iteration, which ends any remaining oscillation.
+    sits_out = F.pmod(F.xxhash64("customer_id", F.lit(iteration)), F.lit(4)) == 0
+    return pulls.groupBy("customer_id").agg(
+        F.when(sits_out, current).otherwise(choice).alias("label"),
+        (choice != current).alias("restless"),
+    )
+
+
+def _choice(min_pull: int) -> Column:
+    """Aggregate: the label that pulls hardest, or one of the customer's own if none pulls enough."""
+    strongest = F.max_by("label", F.expr(_PREFERENCE))
+    return F.when(F.max("strength") >= min_pull, strongest).otherwise(F.xxhash64("customer_id"))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import stack
-from fundsieve.plans.scratch import IterationState, materialize, materialize_and_count
+from fundsieve.plans.scratch import checkpoint, counting
 
 
 def number_customers(customers: DataFrame) -> DataFrame:
     """Store one-row-per-customer data with a unique ``vertex`` number unrelated to the id."""
     shuffled = customers.sortWithinPartitions(F.xxhash64("customer_id"), "customer_id")
-    return materialize(shuffled.withColumn("vertex", F.monotonically_increasing_id()))
+    return checkpoint(shuffled.withColumn("vertex", F.monotonically_increasing_id()))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     found = [edges.selectExpr("src AS vertex", "src AS component").limit(0)]
     while True:
-        edges, remaining = materialize_and_count(_without_dead_ends(edges))
+        edges, remaining = counting(checkpoint, _without_dead_ends(edges))
         if not remaining:
             return stack(*found)
         ancestors, descendants = run_together(
@@ -48,12 +48,12 @@ def strong_components(edges: DataFrame) -> DataFrame:
             partial(_lowest_ancestors, edges),
             partial(_lowest_ancestors, _reversed(edges)),
         )
-        labels = materialize(
+        labels = checkpoint(
             ancestors.toDF("vertex", "ancestor").join(descendants.toDF("vertex", "heir"), "vertex")
         )
         found.append(labels.where("ancestor = heir").selectExpr("vertex", "ancestor AS component"))
         unsettled = labels.where("ancestor <> heir").select("vertex", F.struct("ancestor", "heir"))
-        edges = materialize(
+        edges = checkpoint(
             edges.join(unsettled.toDF("src", "src_piece"), "src")
             .join(unsettled.toDF("dst", "dst_piece"), "dst")
             .where("src_piece = dst_piece")
@@ -64,11 +64,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     """Each ``vertex`` with the lowest ``label`` among itself and all vertices that reach it.
 
-    Both sides of the join are stored tables. Spark therefore broadcasts one only if it is truly
-    small, and otherwise splits the partitions of hubs and of widespread labels adaptively.
+    Which labels are widespread changes with each iteration. Both sides of the join are therefore
+    plain shuffles of stored rows, whose hot partitions adaptive execution splits as they arise.
     """
-    state = IterationState(edges.sparkSession)
-    labels, changed = state.advance(
+    labels, changed = counting(
+        checkpoint,
         edges.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (vertex, label)")
         .groupBy("vertex")
         .agg(F.min("label").alias("label"), F.col("vertex").alias("previous"))
@@ -77,16 +77,17 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
         routes = edges.unionByName(labels.selectExpr("label AS src", "vertex AS dst"))
         offers = [
             labels.selectExpr("vertex", "label", "label AS previous"),
-            routes.join(labels, F.expr("src = vertex")).selectExpr("dst AS vertex", "label"),
+            routes.join(labels.hint("shuffle_hash"), F.expr("src = vertex")).selectExpr("dst AS vertex", "label"),
         ]
         if symmetric:
             # The former label is in the same component, and through it all its followers learn.
             offers.append(labels.selectExpr("previous AS vertex", "label"))
-        labels, changed = state.advance(
+        labels, changed = counting(
+            checkpoint,
             stack(*offers)
             .groupBy("vertex")
             .agg(F.min("label").alias("label"), F.max("previous").alias("previous")),
-            changed=F.expr("label < previous"),
+            where=F.expr("label < previous"),
         )
     return labels.select("vertex", "label")
 

@@ -9,11 +9,11 @@ from fundsieve.functions.arithmetic import or_zero
 from fundsieve.network.components import number_customers
 from fundsieve.network.links import escalated_customers, flows, label_ends, transfer_links
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import hot_keys, lookup_join
-from fundsieve.plans.scratch import IterationState, materialize
+from fundsieve.plans.joins import lookup_join, repeated_lookups
+from fundsieve.plans.scratch import checkpoint
 
 _POOL = -1
-_STEPS_PER_STATE = 5
+_STEPS_PER_CHECKPOINT = 2
 
 
 def network_risk_rank(
@@ -29,8 +29,8 @@ def network_risk_rank(
     ``passed_share`` of their rank to their receivers in proportion to the amounts sent. The rest,
     and all the rank of those who sent nothing, is pooled and dealt out by start share.
 
-    The pool is carried as one more vertex whose routes already include dealing it out. No step
-    then needs a global sum, and many steps run as one plan that shuffles the routes once.
+    The pool is carried as one more vertex, so every step is the same join and sum, and none has to
+    wait for a total over all customers.
     """
     if steps < 1:
         raise ValueError(f"ranking takes at least one step, not {steps}")
@@ -43,20 +43,17 @@ def network_risk_rank(
     start_share = F.col("escalations") / escalations if escalations else F.lit(1 / max(size, 1))
 
     edges = label_ends(flows(transfer_links(transfers, above=0)), vertices, "vertex")
-    edges = materialize(edges.select("src", "dst", "amount"))
-    hubs = [_POOL, *hot_keys(edges, "src")]
-    routes = materialize(_routes(vertices, edges, hubs, passed_share))
+    routes = checkpoint(_routes(vertices, checkpoint(edges.select("src", "dst", "amount")), passed_share))
+    start = vertices.select(F.col("vertex").alias("src"), start_share.alias("rank")).where("rank > 0")
+    ranks = checkpoint(_received(lookup_join(routes, start, "src", "inner")))
 
-    start = vertices.select(F.col("vertex").alias("src"), start_share.alias("rank"))
-    ranks = materialize(_step(routes, start, hubs))
+    # Whatever lies in the pool is dealt out by start share, and so moves as the first step did.
     pool_routes = ranks.selectExpr(f"{_POOL}L AS src", "src AS dst", "rank AS share")
-    routes = stack(routes, pool_routes)
-
-    state = IterationState(customers.sparkSession)
-    for step in range(2, steps + 1):
-        ranks = _step(routes, ranks, hubs)
-        if step % _STEPS_PER_STATE == 0 or step == steps:
-            ranks, _ = state.advance(ranks)
+    with repeated_lookups(stack(routes, pool_routes), "src") as along_routes:
+        for step in range(2, steps + 1):
+            ranks = _received(along_routes(ranks))
+            if (steps - step) % _STEPS_PER_CHECKPOINT == 0:
+                ranks = checkpoint(ranks)
 
     pooled = ranks.where(F.col("src") == _POOL).agg(or_zero(F.sum("rank"))).scalar()
     return vertices.join(ranks, F.col("vertex") == F.col("src"), "left").select(
@@ -64,10 +61,10 @@ def network_risk_rank(
     )
 
 
-def _routes(vertices: DataFrame, edges: DataFrame, hubs: list, passed_share: float) -> DataFrame:
+def _routes(vertices: DataFrame, edges: DataFrame, passed_share: float) -> DataFrame:
     """The ``share`` of each customer's rank that goes to each receiver and to the pool."""
     sent = edges.groupBy("src").agg(F.sum("amount").cast("double").alias("sent"))
-    to_receivers = lookup_join(edges, sent, "src", "inner", hubs).select(
+    to_receivers = lookup_join(edges, sent, "src", "inner").select(
         "src", "dst", (F.col("amount") / F.col("sent") * passed_share).alias("share")
     )
     to_pool = vertices.join(sent, F.col("vertex") == F.col("src"), "left").select(
@@ -78,9 +75,5 @@ def _routes(vertices: DataFrame, edges: DataFrame, hubs: list, passed_share: flo
     return stack(to_receivers, to_pool)
 
 
-def _step(routes: DataFrame, ranks: DataFrame, hubs: list) -> DataFrame:
-    return (
-        lookup_join(routes, ranks, "src", "inner", hubs)
-        .groupBy(F.col("dst").alias("src"))
-        .agg(F.expr("sum(rank * share) AS rank"))
-    )
+def _received(ranked_routes: DataFrame) -> DataFrame:
+    return ranked_routes.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(rank * share) AS rank"))

@@ -12,7 +12,7 @@ from fundsieve.network.components import connected_components, number_customers,
 from fundsieve.network.links import escalated_customers, flows, label_ends, transfer_links
 from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join
-from fundsieve.plans.scratch import materialize
+from fundsieve.plans.scratch import checkpoint
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
 
@@ -21,7 +21,7 @@ def fraud_rings(
     transfers: DataFrame, alerts: DataFrame, min_size: int = 3, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each member of a ring: customers connected by large transfers in either direction."""
-    large_flows = materialize(flows(transfer_links(transfers, policy.large_amount)))
+    large_flows = checkpoint(flows(transfer_links(transfers, policy.large_amount)))
     members = _members(large_flows, connected_components)
     return (
         describe_groups(members, large_flows, alerts)
@@ -38,7 +38,7 @@ def fraud_rings(
 
 def circular_flow_groups(transfers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each member of a group in which large sums can travel in a circle back to their sender."""
-    large_flows = materialize(flows(transfer_links(transfers, policy.large_amount)))
+    large_flows = checkpoint(flows(transfer_links(transfers, policy.large_amount)))
     members = _members(large_flows, strong_components)
     return (
         describe_groups(members, large_flows)
@@ -83,5 +83,5 @@ def _members(money_flows: DataFrame, components: Callable[[DataFrame], DataFrame
     """Each ``customer_id`` with its ``component`` in the graph of the flows."""
     ends = money_flows.select(F.explode(F.array("sender", "receiver")).alias("customer_id"))
     vertices = number_customers(ends.distinct())
-    edges = materialize(label_ends(money_flows, vertices, "vertex").select("src", "dst"))
-    return materialize(vertices.join(components(edges), "vertex").drop("vertex"))
+    edges = checkpoint(label_ends(money_flows, vertices, "vertex").select("src", "dst"))
+    return checkpoint(vertices.join(components(edges), "vertex").drop("vertex"))

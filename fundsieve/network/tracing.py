@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from fundsieve.network.links import escalated_customers, transfer_links
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import hot_keys, lookup_join
-from fundsieve.plans.scratch import IterationState, materialize
+from fundsieve.plans.joins import repeated_lookups
+from fundsieve.plans.scratch import checkpoint, counting
 from fundsieve.policy import DEFAULT_POLICY, Policy
 
-# Transfers followed between two stored states; storing costs more than following one.
-_HOPS_PER_STATE = 5
+# A hop touches only the frontier, but a checkpoint rewrites all customers reached so far.
+_HOPS_PER_CHECKPOINT = 5
 
 
 def layering_trace(
@@ -26,42 +26,41 @@ def layering_trace(
     """
     links = transfer_links(transfers, policy.large_amount).where(F.isnotnull("transfer_date"))
     # An undated route from each receiver to itself keeps what one hop finds through later hops.
-    routes = materialize(
-        links.selectExpr(
-            "stack(2, sender, receiver, transfer_date, receiver, receiver, NULL)"
-            " AS (customer_id, receiver, transfer_date)"
-        ).distinct()
+    routes = links.selectExpr(
+        "stack(2, sender, receiver, transfer_date, receiver, receiver, NULL)"
+        " AS (customer_id, receiver, transfer_date)"
+    ).distinct()
+    sources = escalated_customers(alerts.where(F.isnotnull("alert_date"))).selectExpr(
+        "customer_id", "first_escalated AS reached_on", "true AS is_source", "true AS improved"
     )
-    hubs = hot_keys(routes, "customer_id")
+    reached, improved = counting(checkpoint, sources)
+    with repeated_lookups(routes, "customer_id") as along_routes:
+        while improved:
+            frontier = reached.where("improved").select("customer_id", "reached_on")
+            for _ in range(_HOPS_PER_CHECKPOINT):
+                frontier = _arrivals(along_routes(frontier))
+            reached, improved = counting(checkpoint, _earliest(reached, frontier), F.col("improved"))
+    return reached.drop("improved")
+
+
+def _arrivals(reached_routes: DataFrame) -> DataFrame:
+    """The earliest date on which each receiver is reached over routes that are open in time."""
     arrival = F.coalesce("transfer_date", "reached_on")
-    improved = ~F.col("reached_on").eqNullSafe(F.col("previous"))
+    return (
+        reached_routes.where(arrival >= F.col("reached_on"))
+        .groupBy(F.col("receiver").alias("customer_id"))
+        .agg(F.min(arrival).alias("reached_on"))
+    )
 
-    state = IterationState(transfers.sparkSession)
-    reached, changed = state.advance(
-        escalated_customers(alerts.where(F.isnotnull("alert_date"))).select(
-            "customer_id",
-            F.col("first_escalated").alias("reached_on"),
-            F.lit(True).alias("is_source"),
-            F.lit(None).cast("date").alias("previous"),
+
+def _earliest(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
+    earliest = F.min("reached_on")
+    return (
+        stack(reached.withColumn("previous", F.col("reached_on")), arrivals)
+        .groupBy("customer_id")
+        .agg(
+            earliest.alias("reached_on"),
+            (F.count_if("is_source") > 0).alias("is_source"),
+            (~earliest.eqNullSafe(F.min("previous"))).alias("improved"),
         )
     )
-    while changed:
-        frontier = reached.where(improved).select("customer_id", "reached_on")
-        for _ in range(_HOPS_PER_STATE):
-            frontier = (
-                lookup_join(routes, frontier, "customer_id", "inner", hubs)
-                .where(arrival >= F.col("reached_on"))
-                .groupBy(F.col("receiver").alias("customer_id"))
-                .agg(F.min(arrival).alias("reached_on"))
-            )
-        reached, changed = state.advance(
-            stack(reached.withColumn("previous", F.col("reached_on")), frontier)
-            .groupBy("customer_id")
-            .agg(
-                F.min("reached_on").alias("reached_on"),
-                (F.count_if("is_source") > 0).alias("is_source"),
-                F.min("previous").alias("previous"),
-            ),
-            changed=improved,
-        )
-    return reached.drop("previous")

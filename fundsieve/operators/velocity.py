@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundsieve.functions.dates import trailing_days
-from fundsieve.plans.joins import shuffle_width
 from fundsieve.plans.ordering import top_rows
+from fundsieve.plans.sizes import shuffle_width
 from fundsieve.policy import DEFAULT_POLICY, Policy
 
 # A busy day's counts are handed out in runs of this length, so that many tasks can emit them.

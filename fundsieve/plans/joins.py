@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.plans.scratch import checkpoint, counting
+from fundsieve.plans.sizes import is_small, shuffle_width
+
 BROADCAST_MAX_ROWS = 50_000
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 
@@ -15,10 +20,8 @@ _HOT_ONE_IN = 200
 _HOT_KEY_SAMPLE = 0.02
 _SALT = "_salt"
 
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# A partition with fewer rows than this costs more to schedule than to compute.
+_MIN_PARTITION_ROWS = 20_000
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -45,7 +48,7 @@ def hot_keys(frame: DataFrame, key: str) -> list:
 
     They are estimated from a sample. That only steers how a join is spread, never its result.
     """
-    if _is_small(frame):
+    if is_small(frame):
         return []
     counts = (
         frame.select(key)
@@ -76,22 +79,49 @@ def lookup_join(
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = [] if _is_small(lookup) else hot_keys(facts, keys[0])
+        hot = [] if is_small(lookup) else hot_keys(facts, keys[0])
     if not hot:
         return facts.join(lookup, keys, how)
 
-    width, key = shuffle_width(facts.sparkSession), F.col(keys[0])
-    is_hot = key.isin(*hot)
-    salt = F.when(is_hot | key.isNull(), F.spark_partition_id() % width).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
-    return (
-        facts.withColumn(_SALT, salt)
-        .join(lookup.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salt = _Salt(keys[0], hot, shuffle_width(facts.sparkSession))
+    salted = salt.spread(facts, by=F.spark_partition_id())
+    return salted.join(salt.copied(lookup), [*keys, _SALT], how).drop(_SALT)
+
+
+@contextmanager
+def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that inner-joins ``facts`` to one lookup after another, as a loop does.
+
+    The facts, which must be distinct, are salted, partitioned and cached once, on top of a
+    checkpoint. Each join then shuffles only its lookup and sorts nothing.
+    """
+    facts, rows = counting(checkpoint, facts)
+    width = min(shuffle_width(facts.sparkSession), max(rows // _MIN_PARTITION_ROWS, 2))
+    salt = _Salt(key, hot_keys(facts, key), width)
+    salted = salt.spread(facts, by=F.xxhash64(*facts.columns))
+    laid_out = salted.repartition(width, key, _SALT).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return laid_out.join(salt.copied(lookup).hint("shuffle_hash"), [key, _SALT]).drop(_SALT)
+
+    try:
+        yield join
+    finally:
+        laid_out.unpersist()
+
+
+class _Salt(NamedTuple):
+    """Splits the ``hot`` values of a join ``key`` into ``width`` parts."""
+
+    key: str
+    hot: Sequence
+    width: int
 
+    def spread(self, facts: DataFrame, by: Column) -> DataFrame:
+        is_hot = F.col(self.key).isin(list(self.hot)) | F.isnull(self.key)
+        part = F.pmod(by, F.lit(self.width)).cast("int")
+        return facts.withColumn(_SALT, F.when(is_hot, part).otherwise(0))
 
-def _is_small(frame: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files read, would broadcast the frame in a join."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        last_part = F.when(F.col(self.key).isin(list(self.hot)), self.width - 1).otherwise(0)
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_part)))

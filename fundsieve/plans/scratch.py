@@ -1,24 +1,26 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results in the cluster's shared checkpoint folder.
 
-A written table cuts lineage, survives the loss of any executor, and tells the optimizer the true
-size of an intermediate result.
+Storing a result there cuts its lineage and lets it survive the loss of any executor.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fundsieve.plans.sizes import estimated_bytes
 from fundsieve.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUNAWAY_ESTIMATE = 2**2048
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that goes when the application ends."""
@@ -28,13 +30,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, now, and return a frame that reads the stored rows."""
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "stage"))
-
+    """Compute ``frame`` now and return it as a Parquet table.
 
-def materialize_and_count(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows that meet ``where`` in the same pass."""
-    return _write_and_count(frame, scratch_folder(frame.sparkSession, "stage"), where)
+    Readers skip the columns they do not need, and the optimizer learns the result's true size.
+    """
+    return _write_table(frame.sparkSession, frame, scratch_folder(frame.sparkSession, "stage"))
 
 
 @contextmanager
@@ -42,27 +42,33 @@ def temporary_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame
     """Like :func:`materialize`, but dropped on leaving the block, for jobs that never end."""
     folder = scratch_folder(spark, "stage")
     try:
-        frame.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+        yield _write_table(spark, frame, folder)
     finally:
         Folder(spark, folder).delete()
 
 
-class IterationState:
-    """The state table of an iterative job. Each version is dropped once the next is stored."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now as a reliable checkpoint, which in a loop costs less than a table.
+
+    A checkpoint inherits its plan's size estimate, and a loop that joins its state to itself
+    squares that number until planning stalls. Storing such a state as a table resets it.
+    """
+    if estimated_bytes(frame) > _RUNAWAY_ESTIMATE:
+        return materialize(frame)
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints"))
+    return frame.checkpoint()
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = scratch_folder(spark, "iteration")
-        self._version = 0
 
-    def advance(self, state: DataFrame, changed: Column | None = None) -> tuple[DataFrame, int]:
-        """Store the next version; return it with the number of its rows that meet ``changed``."""
-        previous = Folder(self._spark, f"{self._folder}/{self._version}")
-        self._version += 1
-        stored = _write_and_count(state, f"{self._folder}/{self._version}", changed)
-        previous.delete()
-        return stored
+def counting(
+    store: Callable[[DataFrame], DataFrame], frame: DataFrame, where: Column | None = None
+) -> tuple[DataFrame, int]:
+    """The frame as ``store`` returns it, and how many of its rows meet ``where``, in one pass."""
+    observation = Observation()
+    rows = F.count("*") if where is None else F.count_if(where)
+    stored = store(frame.observe(observation, rows.alias("rows")))
+    return stored, observation.get["rows"]
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -74,14 +80,6 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file:{Path(tempfile.gettempdir()).as_posix()}"
 
 
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def _write_and_count(frame: DataFrame, folder: str, where: Column | None) -> tuple[DataFrame, int]:
-    observation = Observation()
-    rows = F.count("*") if where is None else F.count_if(where)
-    stored = _write_and_read(frame.observe(observation, rows.alias("rows")), folder)
-    return stored, observation.get["rows"]
+def _write_table(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{folder}/rows")

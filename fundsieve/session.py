@@ -11,7 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -40,6 +42,13 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(_plain, rows), key=_sort_key)

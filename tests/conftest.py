@@ -26,6 +26,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def unbroadcast(spark):
+    """A session that plans small tables as it would huge ones: all joins shuffle, at full width."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def make(spark) -> Make:
     """Builds small versions of the bank's tables."""
