@@ -37,7 +37,12 @@ QUERY_NAMES = tuple(_ORDER)
 # The two keys, the count and the amount that stand for each query in the overview.
 _OVERVIEW = {
     "structuring_suspects": ("customer_id", "NULL", "near_threshold_txns", "total_amount"),
-    "high_risk_jurisdiction": ("customer_id", "counterparty_country", "txn_count", "total_exposure_cad"),
+    "high_risk_jurisdiction": (
+        "customer_id",
+        "counterparty_country",
+        "txn_count",
+        "total_exposure_cad",
+    ),
     "alert_aging": ("assigned_to", "status", "alert_count", "total_amount"),
     "pep_exposure": ("customer_id", "NULL", "total_transactions", "total_volume_cad"),
     "monthly_trend": ("month", "transaction_type", "txn_count", "total_amount"),

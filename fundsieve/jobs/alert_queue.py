@@ -35,11 +35,12 @@ def merge_alert_updates(alerts: DataFrame, updates: DataFrame, folder: str) -> D
 
     stored = queue.read().drop("update_count")
     named = updates.select("alert_id").distinct()
-    changes = latest_changes(ledger.read(), F.count("*").alias("update_count")).join(named, "alert_id")
+    changes = latest_changes(ledger.read(), F.count("*").alias("update_count"))
+    rebuilt = apply_changes(stored, changes.join(named, "alert_id"), "inner")
     unknown = lookup_join(updates, stored.select("alert_id"), "alert_id", "left_anti")
     run_together(
         spark,
-        partial(queue.upsert, apply_changes(stored, changes, "inner")),
+        partial(queue.upsert, rebuilt),
         partial(quarantine.append_new, unknown.distinct(), ["update_id"]),
     )
     return queue.read()

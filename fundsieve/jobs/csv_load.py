@@ -12,7 +12,7 @@ from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import spread, stack
 from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import counting, materialize
-from fundsieve.schemas import TRANSACTIONS
+from fundsieve.schemas import CSV_LINES, TRANSACTIONS
 from fundsieve.sources.csv_lines import parse_transaction_lines
 from fundsieve.sources.tables import LogTable
 
@@ -32,13 +32,10 @@ def load_transaction_lines(lines: DataFrame, folder: str) -> DataFrame:
 
     parsed, line_count = counting(materialize, parse_transaction_lines(spread(lines, "line_id")))
     repeats = _repeated_lines(parsed, loaded).withColumn("repeat", F.lit("duplicate"))
-    judged = parsed.join(repeats, "line_id", "left").withColumn("reason", F.coalesce("fault", "repeat"))
-    sound, faulty = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
-    written = run_together(
-        spark,
-        partial(loaded.append, sound.select("line_id", *TRANSACTIONS.names)),
-        partial(quarantine.append, faulty.select("line_id", "file_name", "line_no", "raw_line", "reason")),
-    )
+    judged, reason = parsed.join(repeats, "line_id", "left"), F.coalesce("fault", "repeat")
+    sound = judged.where(reason.isNull()).select("line_id", *TRANSACTIONS.names)
+    faulty = judged.where(reason.isNotNull()).select(*CSV_LINES.names, reason.alias("reason"))
+    written = run_together(spark, partial(loaded.append, sound), partial(quarantine.append, faulty))
 
     written_count = stack(*written).count()
     if written_count != line_count:

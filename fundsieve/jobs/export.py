@@ -15,6 +15,7 @@ from fundsieve.operators.structuring import detect_structuring
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import stack
 from fundsieve.policy import DEFAULT_POLICY, Policy
+from fundsieve.schemas import MONEY_TOTAL
 from fundsieve.sources.csv_files import read_csv_typed, write_csv
 from fundsieve.sources.warehouse import Book
 
@@ -53,13 +54,13 @@ def export_csv(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Each dataset's ``row_count`` and ``check_sum``, for a receiver to compare."""
-    return stack(
-        *(
-            rows.agg(
-                F.lit(name).alias("dataset"),
-                F.count("*").alias("row_count"),
-                or_zero(F.sum(F.col(_CHECK_COLUMNS[name]).cast("decimal(28,2)"))).alias("check_sum"),
-            )
-            for name, rows in datasets.items()
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        checked = F.col(_CHECK_COLUMNS[name]).cast(MONEY_TOTAL)
+        return rows.agg(
+            F.lit(name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(checked)).alias("check_sum"),
         )
-    )
+
+    return stack(*(totals(name, rows) for name, rows in datasets.items()))

@@ -27,7 +27,8 @@ def score_alerts(
 ) -> DataFrame:
     """Learn from the alerts decided before ``score_from`` and give later ones a probability."""
     score = "escalation_probability"
-    scored, training_facts = _train_and_score(alert_examples(book, policy), score_from, score, folder)
+    examples = alert_examples(book, policy)
+    scored, training_facts = _train_and_score(examples, score_from, score, folder)
     quality = area_under_curve(_outcomes(scored, score), score).toDF(
         "held_out_escalated", "held_out_closed", "held_out_auc"
     )
@@ -46,8 +47,8 @@ def score_transactions(
     score = "anomaly_score"
     examples = transaction_examples(book, policy)
     scored, training_facts = _train_and_score(examples, score_from, score, folder)
-    flagged = scored.where(F.col("flagged") == 1)
-    flag_count, flag_precision = flagged.agg(F.count("*"), F.avg(F.col("label").cast("int"))).first()
+    flagged = scored.where(F.col("flagged") == 1).select(F.col("label").cast("int"))
+    flag_count, flag_precision = flagged.agg(F.count("*"), F.avg("label")).first()
     quality = precision_at(_outcomes(scored, score), score, flag_count // 2).select(
         F.lit(flag_count).alias("held_out_flagged"),
         F.lit(flag_precision).cast("double").alias("flag_precision"),

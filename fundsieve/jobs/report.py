@@ -14,7 +14,11 @@ from fundsieve.jobs.export import export_csv, export_datasets
 from fundsieve.operators.alerts import alert_breakdowns, alert_kpis
 from fundsieve.operators.exposure import jurisdiction_exposure
 from fundsieve.operators.quality import quality_issues, quality_summary
-from fundsieve.operators.risk import customer_risk_scores, filter_risk_scores, top_critical_customers
+from fundsieve.operators.risk import (
+    customer_risk_scores,
+    filter_risk_scores,
+    top_critical_customers,
+)
 from fundsieve.operators.structuring import detect_structuring, top_structuring
 from fundsieve.operators.velocity import top_velocity, velocity_analysis
 from fundsieve.plans.frames import stack
@@ -39,7 +43,11 @@ _SECTIONS = {
         "avg_alert_amount_cad",
         "high_value_alerts",
     ),
-    ("Data quality", "Qualité des données"): ("total_issues", "high_severity", "data_quality_score"),
+    ("Data quality", "Qualité des données"): (
+        "total_issues",
+        "high_severity",
+        "data_quality_score",
+    ),
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_false
 from fundsieve.functions.rules import in_high_risk_country, is_cash, is_decided, is_escalated
-from fundsieve.plans.joins import hot_keys, lookup_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.sources.warehouse import Book
 from fundsieve.vocabulary import (
@@ -55,13 +55,13 @@ def transaction_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFra
         *_payment_features(policy),
         *_reason_features(),
     )
-    escalated = book.alerts.where(is_escalated()).select("transaction_id", F.lit(True).alias("label"))
+    escalated = book.alerts.where(is_escalated()).select("transaction_id").distinct()
     return (
-        _with_context(payments, book.customers, hot_keys(book.transactions, "customer_id"))
+        _with_context(payments, book.customers, book.transactions)
         .groupBy("transaction_id")
         .agg(F.min("day").alias("day"), *(F.max(name).alias(name) for name in FEATURES))
         .where(F.isnotnull("day"))
-        .join(escalated.distinct(), "transaction_id", "left")
+        .join(escalated.withColumn("label", F.lit(True)), "transaction_id", "left")
         .withColumn("label", or_false("label"))
     )
 
@@ -79,13 +79,14 @@ def alert_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         *_reason_features(),
     )
     payments = book.transactions.select("transaction_id", *_payment_features(policy))
+    alerted_ids = dated.select("transaction_id").distinct()
     payments = (
-        lookup_join(payments, dated.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        lookup_join(payments, alerted_ids, "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(*(F.max(name).alias(name) for name in _PAYMENT_FEATURES))
     )
     with_payment = lookup_join(alerts, payments, "transaction_id").fillna(0, _PAYMENT_FEATURES)
-    examples = _with_context(with_payment, book.customers, hot_keys(dated, "customer_id"))
+    examples = _with_context(with_payment, book.customers, dated)
     return examples.select("alert_id", "day", *FEATURES, "label")
 
 
@@ -112,7 +113,7 @@ def _reason_features() -> list[Column]:
     return [_indicator(reason == value).alias(name) for name, value in _REASON_FEATURES.items()]
 
 
-def _with_context(rows: DataFrame, customers: DataFrame, busy_customers: list) -> DataFrame:
+def _with_context(rows: DataFrame, customers: DataFrame, source: DataFrame) -> DataFrame:
     """Add the features that set a row's amount and ``day`` against its customer's profile."""
     profiles = customers.select(
         "customer_id",
@@ -124,7 +125,7 @@ def _with_context(rows: DataFrame, customers: DataFrame, busy_customers: list) -
     )
     amount = F.col("amount_cad").cast("double")
     return (
-        lookup_join(rows, profiles, "customer_id", hot=busy_customers)
+        lookup_join(rows, profiles, "customer_id", keys_like=source)
         .fillna(0, ["rated_medium", "rated_high", "politically_exposed"])
         .withColumns(
             {

@@ -16,7 +16,9 @@ from fundsieve.policy import DEFAULT_POLICY, Policy
 BEHAVIOUR = ("log_txn_count", "log_mean_amount", "cash_share", "high_risk_share")
 
 _SEED_SAMPLE = 4_000
-_SEED_RESTARTS = 10
+# Seeding is restarted until it has gone over this many points; few points need more restarts.
+_SEED_EFFORT = 40_000
+_MAX_RESTARTS = 200
 _MAX_ITERATIONS = 50
 # Clustering ends once no more than this share of customers would change groups again.
 _SETTLED_SHARE = 0.02
@@ -143,7 +145,8 @@ def _starting_centres(points: DataFrame, groups: int) -> np.ndarray:
     cutoff = sample[-1, 0] if len(sample) == _SEED_SAMPLE else 0
     weights = np.maximum(cutoff / sample[:, 1], 1)
     random = np.random.default_rng(0)
-    runs = [_local_kmeans(sample[:, 2:], weights, groups, random) for _ in range(_SEED_RESTARTS)]
+    restarts = min(_SEED_EFFORT // len(sample), _MAX_RESTARTS)
+    runs = [_local_kmeans(sample[:, 2:], weights, groups, random) for _ in range(restarts)]
     return min(runs, key=lambda run: run[0])[1]
 
 

@@ -29,7 +29,8 @@ def risk_weight_fit(
     examples = (
         customer_risk_scores(during(book, observed), policy)
         .where(F.isnotnull("score_base"))
-        .select("customer_id", *((F.col(name) / _POINTS_PER_UNIT).alias(name) for name in COMPONENTS))
+        .withColumns({name: F.col(name) / _POINTS_PER_UNIT for name in COMPONENTS})
+        .select("customer_id", *COMPONENTS)
         .join(later, "customer_id", "left")
         .withColumn("label", or_false(F.col("escalations") > 0))
     )

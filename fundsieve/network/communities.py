@@ -1,42 +1,52 @@
-"""Close-knit communities in a transfer network that hubs join into one mass."""
+"""Close-knit communities in a transfer network that hubs join into one mass.
+
+They come from label propagation (Raghavan, Albert and Kumara, 2007) on two levels: customers first
+gather into small cores, and the cores then into communities. A tie's strength is the share that
+it has in the transfers of its busier end, so the ties of a hub count for almost nothing.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.network.links import flows, label_ends, transfer_links
 from fundsieve.network.rings import describe_groups
-from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import repeated_lookups
-from fundsieve.plans.scratch import checkpoint, counting
+from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.scratch import checkpoint, materialize
+
+_MOVES_PER_LEVEL = 2
 
 # Tie strengths are whole multiples of one part in this many, so their sums are exact.
 _FULL_STRENGTH = 2**30
 
-# Candidate labels rank by strength, then by being the present one, then by their own low bits.
-# Packed into one number, the ranking needs no sort.
-_PREFERENCE = "shiftleft(strength * 2 + int(is_current), 31) + (label & 2147483647)"
+# A tie below this share pulls neither end, so that many of them cannot draw a hub into a circle.
+_FAINTEST_TIE = 0.01
 
 
 def ring_communities(
-    transfers: DataFrame, alerts: DataFrame, min_pull: float = 0.01, max_iterations: int = 6
+    transfers: DataFrame, alerts: DataFrame, merge_pull: float = 0.04
 ) -> DataFrame:
     """Every customer with a transfer, with its community and the figures to review that by.
 
     ``cohesion`` is the share of the transfers touching the community that stay inside it. A small,
     cohesive community with ``escalated_members`` is a candidate ring.
 
-    Communities come from label propagation (Raghavan, Albert and Kumara, 2007). A tie's strength
-    is the share that it has in the transfers of its busier end, so the ties of a hub count for
-    almost nothing. Customers move to the community that pulls hardest, and stay alone if none
-    reaches ``min_pull``. The result is the same on every run.
+    A hub stays alone, and so does a core unless its ties to some community add up to a share of
+    ``merge_pull``. The result is the same on every run.
     """
-    money_flows = checkpoint(flows(transfer_links(transfers, above=0)))
-    ties = checkpoint(_ties(money_flows))
-    members = _propagate_labels(ties, int(min_pull * _FULL_STRENGTH), max_iterations)
+    money_flows = materialize(flows(transfer_links(transfers, above=0)))
+    cores = _gather(money_flows, _FAINTEST_TIE)
+    core_flows = (
+        label_ends(money_flows, cores)
+        .groupBy(F.col("src").alias("sender"), F.col("dst").alias("receiver"))
+        .agg(F.sum("transfers").alias("transfers"))
+    )
+    communities = _gather(checkpoint(core_flows), merge_pull).toDF("core", "component")
+    members = lookup_join(cores.toDF("customer_id", "core"), communities, "core").drop("core")
+
     inner, outer = F.col("inner_transfers"), F.col("outer_transfers")
-    return describe_groups(members, money_flows, alerts).select(
+    return describe_groups(materialize(members), money_flows, alerts).select(
         "customer_id",
         F.col("group_id").alias("community_id"),
         F.col("group_size").alias("community_size"),
@@ -48,58 +58,41 @@ def ring_communities(
     )
 
 
+def _gather(money_flows: DataFrame, min_pull: float) -> DataFrame:
+    """Each ``node`` that sends or receives, with the ``label`` of the group that it ends up in."""
+    ties = materialize(_ties(money_flows))
+    # Nodes start with the label of their strongest tie, so two that matter most to each other
+    # agree at once instead of swapping labels for ever.
+    tie_label = F.xxhash64(F.least("node", "peer"), F.greatest("node", "peer"))
+    labels = _strongest(ties.withColumn("label", tie_label), min_pull)
+    for _ in range(_MOVES_PER_LEVEL):
+        votes = lookup_join(ties, labels.toDF("peer", "label"), "peer", "inner")
+        pulls = votes.groupBy("node", "label").agg(F.sum("strength").alias("strength"))
+        labels = _strongest(pulls, min_pull)
+    return labels
+
+
 def _ties(money_flows: DataFrame) -> DataFrame:
-    """Each ``customer_id`` and ``peer`` with the ``strength`` of their tie, in both directions."""
+    """Each ``node`` and ``peer`` with the ``strength`` of their tie, in both directions."""
     both_ways = money_flows.selectExpr(
         "stack(2, sender, receiver, receiver, sender) AS (sender, receiver)", "transfers"
     )
     transfers = F.sum("transfers").alias("transfers")
-    activity = checkpoint(both_ways.groupBy(F.col("sender").alias("customer_id")).agg(transfers))
-    pairs = both_ways.groupBy("sender", "receiver").agg(transfers)
-    return label_ends(pairs, activity, "transfers").select(
-        F.col("sender").alias("customer_id"),
+    activity = checkpoint(both_ways.groupBy("sender").agg(transfers))
+    pairs = checkpoint(both_ways.groupBy("sender", "receiver").agg(transfers))
+    share = F.col("transfers") / F.greatest("src", "dst")
+    pulls = (F.col("sender") != F.col("receiver")) & (share >= _FAINTEST_TIE)
+    return label_ends(pairs, activity).select(
+        F.col("sender").alias("node"),
         F.col("receiver").alias("peer"),
-        F.floor(F.col("transfers") / F.greatest("src", "dst") * _FULL_STRENGTH).alias("strength"),
-    )
-
-
-def _propagate_labels(ties: DataFrame, min_pull: int, max_iterations: int) -> DataFrame:
-    """Each ``customer_id`` with the ``component`` label of its community."""
-    # Customers start with the label of their strongest tie, so two who matter most to each other
-    # agree at once instead of swapping labels for ever.
-    tie_label = F.xxhash64(F.least("customer_id", "peer"), F.greatest("customer_id", "peer"))
-    labels = checkpoint(
-        ties.withColumns({"label": tie_label, "is_current": F.lit(False)})
-        .groupBy("customer_id")
-        .agg(_choice(min_pull).alias("label"))
-    )
-    with repeated_lookups(ties, "peer") as along_ties:
-        for iteration in range(max_iterations):
-            votes = along_ties(labels.selectExpr("customer_id AS peer", "label"))
-            moved = _move(labels, votes, min_pull, iteration)
-            labels, restless = counting(checkpoint, moved, F.col("restless"))
-            if not restless:
-                break
-    return labels.selectExpr("customer_id", "label AS component")
-
-
-def _move(labels: DataFrame, votes: DataFrame, min_pull: int, iteration: int) -> DataFrame:
-    """Each customer's next ``label``, and whether it was ``restless`` under the present one."""
-    pulls = (
-        stack(votes, labels.selectExpr("customer_id", "label", "0 AS strength"))
-        .groupBy("customer_id", "label")
-        .agg(F.sum("strength").alias("strength"), F.bool_or(F.isnull("peer")).alias("is_current"))
-    )
-    choice, current = _choice(min_pull), F.max(F.when(F.col("is_current"), F.col("label")))
-    # One customer in four sits out each iteration, which ends any remaining oscillation.
-    sits_out = F.pmod(F.xxhash64("customer_id", F.lit(iteration)), F.lit(4)) == 0
-    return pulls.groupBy("customer_id").agg(
-        F.when(sits_out, current).otherwise(choice).alias("label"),
-        (choice != current).alias("restless"),
+        F.when(pulls, F.ceil(share * _FULL_STRENGTH)).otherwise(0).alias("strength"),
     )
 
 
-def _choice(min_pull: int) -> Column:
-    """Aggregate: the label that pulls hardest, or one of the customer's own if none pulls enough."""
-    strongest = F.max_by("label", F.expr(_PREFERENCE))
-    return F.when(F.max("strength") >= min_pull, strongest).otherwise(F.xxhash64("customer_id"))
+def _strongest(pulls: DataFrame, min_pull: float) -> DataFrame:
+    """Each node with the label that pulls hardest, or one of its own if none pulls enough."""
+    # Strength, then the label's low bits to break ties, in one number that needs no sort.
+    strongest = F.max_by("label", F.expr("shiftleft(strength, 32) + (label & 4294967295)"))
+    pulled_enough = F.max("strength") >= min_pull * _FULL_STRENGTH
+    label = F.when(pulled_enough, strongest).otherwise(F.xxhash64("node"))
+    return materialize(pulls.groupBy("node").agg(label.alias("label")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import stack
+from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import checkpoint, counting
 
 
@@ -75,9 +76,10 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     )
     while changed:
         routes = edges.unionByName(labels.selectExpr("label AS src", "vertex AS dst"))
+        passed_on = routes.join(labels.hint("shuffle_hash"), F.expr("src = vertex"))
         offers = [
             labels.selectExpr("vertex", "label", "label AS previous"),
-            routes.join(labels.hint("shuffle_hash"), F.expr("src = vertex")).selectExpr("dst AS vertex", "label"),
+            passed_on.selectExpr("dst AS vertex", "label"),
         ]
         if symmetric:
             # The former label is in the same component, and through it all its followers learn.
@@ -98,5 +100,7 @@ def _reversed(edges: DataFrame) -> DataFrame:
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """The edges that something leads to and that lead on to something."""
-    entered, left = edges.selectExpr("dst AS src"), edges.selectExpr("src AS dst")
-    return edges.join(entered.distinct(), "src", "left_semi").join(left.distinct(), "dst", "left_semi")
+    receivers = edges.selectExpr("dst AS src").distinct()
+    senders = edges.selectExpr("src AS dst").distinct()
+    fed = lookup_join(edges, receivers, "src", "left_semi")
+    return lookup_join(fed, senders, "dst", "left_semi", keys_like=edges)

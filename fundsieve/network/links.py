@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.rules import is_escalated
+from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import Number
 
 
@@ -26,15 +27,13 @@ def flows(links: DataFrame) -> DataFrame:
     )
 
 
-def label_ends(links: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Add ``src`` and ``dst``: the ``label`` of the sender and the receiver, where both have one.
+def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``src`` and ``dst``: the labels of the sender and the receiver, where both have one.
 
-    ``labels`` should be a stored table. Both joins then lie between plain shuffles, where adaptive
-    execution splits the partition of a hub.
+    ``labels`` has two columns, an id and its label. ``links`` should be stored, as it is sampled.
     """
-    for end, name in (("sender", "src"), ("receiver", "dst")):
-        links = links.join(labels.selectExpr(f"customer_id AS {end}", f"{label} AS {name}"), end)
-    return links
+    senders = lookup_join(links, labels.toDF("sender", "src"), "sender", "inner")
+    return lookup_join(senders, labels.toDF("receiver", "dst"), "receiver", "inner", links)
 
 
 def escalated_customers(alerts: DataFrame) -> DataFrame:

@@ -42,10 +42,12 @@ def network_risk_rank(
     size, escalations = vertices.agg(F.count("*"), F.sum("escalations")).first()
     start_share = F.col("escalations") / escalations if escalations else F.lit(1 / max(size, 1))
 
-    edges = label_ends(flows(transfer_links(transfers, above=0)), vertices, "vertex")
-    routes = checkpoint(_routes(vertices, checkpoint(edges.select("src", "dst", "amount")), passed_share))
-    start = vertices.select(F.col("vertex").alias("src"), start_share.alias("rank")).where("rank > 0")
-    ranks = checkpoint(_received(lookup_join(routes, start, "src", "inner")))
+    money_flows = checkpoint(flows(transfer_links(transfers, above=0)).drop("transfers"))
+    edges = label_ends(money_flows, vertices.select("customer_id", "vertex"))
+    edges = checkpoint(edges.select("src", "dst", "amount"))
+    routes = checkpoint(_routes(vertices, edges, passed_share))
+    start = vertices.select(F.col("vertex").alias("src"), start_share.alias("rank"))
+    ranks = checkpoint(_received(lookup_join(routes, start.where("rank > 0"), "src", "inner")))
 
     # Whatever lies in the pool is dealt out by start share, and so moves as the first step did.
     pool_routes = ranks.selectExpr(f"{_POOL}L AS src", "src AS dst", "rank AS share")

@@ -56,7 +56,7 @@ def describe_groups(
     ``inner_amount``, ``outer_transfers`` (with members of other groups) and, given the alerts,
     ``escalated_members``. One group may hold most of the customers.
     """
-    linked = label_ends(money_flows, members, "component")
+    linked = label_ends(money_flows, members)
     is_inner = F.col("src") == F.col("dst")
     touches = linked.select(
         F.explode(F.array_distinct(F.array("src", "dst"))).alias("component"),
@@ -83,5 +83,5 @@ def _members(money_flows: DataFrame, components: Callable[[DataFrame], DataFrame
     """Each ``customer_id`` with its ``component`` in the graph of the flows."""
     ends = money_flows.select(F.explode(F.array("sender", "receiver")).alias("customer_id"))
     vertices = number_customers(ends.distinct())
-    edges = checkpoint(label_ends(money_flows, vertices, "vertex").select("src", "dst"))
+    edges = checkpoint(label_ends(money_flows, vertices).select("src", "dst"))
     return checkpoint(vertices.join(components(edges), "vertex").drop("vertex"))

@@ -39,7 +39,8 @@ def layering_trace(
             frontier = reached.where("improved").select("customer_id", "reached_on")
             for _ in range(_HOPS_PER_CHECKPOINT):
                 frontier = _arrivals(along_routes(frontier))
-            reached, improved = counting(checkpoint, _earliest(reached, frontier), F.col("improved"))
+            earliest = _earliest(reached, frontier)
+            reached, improved = counting(checkpoint, earliest, F.col("improved"))
     return reached.drop("improved")
 
 

@@ -109,7 +109,9 @@ def latest_changes(updates: DataFrame, *more_aggregates: Column) -> DataFrame:
         change = F.when(F.isnotnull(name), F.struct("changed_at", "update_id", name))
         return F.max(change)[name].alias(f"new_{name}")
 
-    return updates.groupBy("alert_id").agg(latest("status"), latest("assigned_to"), *more_aggregates)
+    return updates.groupBy("alert_id").agg(
+        latest("status"), latest("assigned_to"), *more_aggregates
+    )
 
 
 def apply_changes(alerts: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:

@@ -81,6 +81,9 @@ def approx_active_customers(transactions: DataFrame) -> DataFrame:
     """
     # A sketch ignores empty text; the hash makes every id count.
     customers = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_LOG_SIZE)
+    # A sketch that was never merged estimates from the order of its input. Merged with itself, it
+    # goes by its registers alone, so neither order nor repetition changes the estimate.
+    merged = F.hll_union(F.hll_union_agg("customers"), F.hll_union_agg("customers"))
     country = "counterparty_country"
     return (
         transactions.where(F.isnotnull(country))
@@ -90,7 +93,7 @@ def approx_active_customers(transactions: DataFrame) -> DataFrame:
         .groupingSets([[country, "month"], [country]], country, "month")
         .agg(
             F.sum("rows").alias("txn_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
+            F.hll_sketch_estimate(merged).alias("customer_estimate"),
         )
     )
 

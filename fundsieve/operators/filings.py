@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundsieve.functions.arithmetic import or_false
 from fundsieve.functions.dates import month_of
 from fundsieve.functions.rules import is_cash, is_escalated
-from fundsieve.plans.joins import hot_keys, lookup_join
+from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 
 _REPORTED = ("customer_id", "transaction_date", "transaction_type", "amount_cad")
@@ -38,8 +38,7 @@ def large_cash_reports(
         .select("transaction_id", *(f"best.{name}" for name in _REPORTED), "source_rows")
     )
     profiles = customers.select("customer_id", F.lit(True).alias("known"), *_PROFILE)
-    hot = hot_keys(reportable, "customer_id")
-    return lookup_join(reports, profiles, "customer_id", hot=hot).select(
+    return lookup_join(reports, profiles, "customer_id", keys_like=reportable).select(
         *reports.columns, or_false("known").alias("customer_known"), *_PROFILE
     )
 

@@ -24,7 +24,11 @@ _FLAG_CLASSES = {
 
 
 def passes_filters(
-    flagged_only: Column, min_amount: Column, wanted_type: Column, date_from: Column, date_to: Column
+    flagged_only: Column,
+    min_amount: Column,
+    wanted_type: Column,
+    date_from: Column,
+    date_to: Column,
 ) -> Column:
     """Whether a transaction passes each filter that is not null. All bounds are inclusive.
 

@@ -202,7 +202,8 @@ def _with_floored_amounts(transactions: DataFrame, requests: DataFrame) -> DataF
     if len(floors) > _MAX_EDGES:
         return transactions
     floor = F.get(constant_array(floors, MONEY), F.col("reached") - 1)
-    return with_bucket(transactions, "amount_cad", floors, "reached").withColumn("amount_cad", floor)
+    placed = with_bucket(transactions, "amount_cad", floors, "reached")
+    return placed.withColumn("amount_cad", floor)
 
 
 def _slice_edges(transactions: DataFrame) -> list[str]:

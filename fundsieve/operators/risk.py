@@ -171,7 +171,8 @@ def risk_distribution(scores: DataFrame) -> DataFrame:
 
 def risk_tier_share(scores: DataFrame) -> DataFrame:
     """Each tier's share of its segment: the data of the stacked bar chart."""
-    return risk_distribution(scores).select("segment", "risk_tier", "customer_count", "segment_share")
+    distribution = risk_distribution(scores)
+    return distribution.select("segment", "risk_tier", "customer_count", "segment_share")
 
 
 def risk_tier_counts(scores: DataFrame) -> DataFrame:

@@ -76,16 +76,12 @@ def structuring_in_context(
         )
         .where(F.col("near_threshold_txns") >= policy.structuring_min_hits)
     )
-    income = F.col("monthly_income_est")
+    income, total = F.col("monthly_income_est"), F.col("total_amount").cast("double")
     return (
         customers.select("customer_id", "segment", income)
         .join(suspects, "customer_id")
-        .withColumns(
-            {
-                "clustered": F.col("max_in_7_days") >= 2,
-                "income_multiple": F.when(income > 0, F.col("total_amount").cast("double") / income),
-            }
-        )
+        .withColumn("clustered", F.col("max_in_7_days") >= 2)
+        .withColumn("income_multiple", F.when(income > 0, total / income))
     )
 
 

@@ -18,6 +18,9 @@ BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 # A key is hot from one row in this many, so there are never more hot keys than this.
 _HOT_ONE_IN = 200
 _HOT_KEY_SAMPLE = 0.02
+
+# The parts of a hot key land in partitions at random, so an even spread takes many of them.
+_MIN_SALTS = 256
 _SALT = "_salt"
 
 # A partition with fewer rows than this costs more to schedule than to compute.
@@ -66,24 +69,23 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    hot: Sequence | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows per key (``facts``) to few rows per key (``lookup``) without a straggler.
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. Otherwise the
     join is salted: fact rows with a hot first key stay as spread out as they were read, and the
-    lookup rows of those keys are copied to meet them. Pass ``hot`` from :func:`hot_keys` on a
-    cheaper frame when ``facts`` is costly to compute.
+    lookup rows of those keys are copied to meet them. When ``facts`` is costly to compute,
+    ``keys_like`` is a cheaper frame in which the same keys are hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    if hot is None:
-        hot = [] if is_small(lookup) else hot_keys(facts, keys[0])
+    hot = [] if is_small(lookup) else hot_keys(facts if keys_like is None else keys_like, keys[0])
     if not hot:
         return facts.join(lookup, keys, how)
 
-    salt = _Salt(keys[0], hot, shuffle_width(facts.sparkSession))
+    salt = _Salt(keys[0], hot, max(shuffle_width(facts.sparkSession), _MIN_SALTS))
     salted = salt.spread(facts, by=F.spark_partition_id())
     return salted.join(salt.copied(lookup), [*keys, _SALT], how).drop(_SALT)
 
@@ -97,7 +99,7 @@ def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame
     """
     facts, rows = counting(checkpoint, facts)
     width = min(shuffle_width(facts.sparkSession), max(rows // _MIN_PARTITION_ROWS, 2))
-    salt = _Salt(key, hot_keys(facts, key), width)
+    salt = _Salt(key, hot_keys(facts, key), max(width, _MIN_SALTS))
     salted = salt.spread(facts, by=F.xxhash64(*facts.columns))
     laid_out = salted.repartition(width, key, _SALT).persist()
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.functions import rules
-from fundsieve.operators import amounts, layering, outliers, screening, structuring, tuning, velocity
+from fundsieve.operators import (
+    amounts,
+    layering,
+    outliers,
+    screening,
+    structuring,
+    tuning,
+    velocity,
+)
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import output_folder

@@ -25,9 +25,9 @@ def baseline_set_run(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Check and profile the stored transactions, and store the profile as the baseline."""
-    transactions, folder = Warehouse(spark, data_dir).transactions, output_folder(spark, baseline_dir)
+    bank, folder = Warehouse(spark, data_dir), output_folder(spark, baseline_dir)
     run_at = run_at or datetime.now(UTC)
-    profile = monitor.set_baseline(transactions, folder, run_at, sample_rows, policy)
+    profile = monitor.set_baseline(bank.transactions, folder, run_at, sample_rows, policy)
     return profile.select("n_records", *baseline.FIGURES)
 
 
@@ -84,7 +84,8 @@ def psi_buckets(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POL
     """Decile by decile, where each batch's amounts moved away from the baseline."""
     bank = Warehouse(spark, data_dir)
     amounts = stability.exact_distribution(bank.transactions, "amount_cad", policy)
-    return stability.psi_buckets(bank.batches, amounts, DecimalType(19, 3)).drop("batch_rows", "psi")
+    buckets = stability.psi_buckets(bank.batches, amounts, DecimalType(19, 3))
+    return buckets.drop("batch_rows", "psi")
 
 
 def approx_amount_psi(

@@ -41,8 +41,9 @@ def read_json_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The typed rows of the JSON transaction files; the unreadable files are published."""
-    assets = Warehouse(spark, data_dir).table("json_assets").where(F.col("dataset") == "transactions")
-    parsed = materialize(json_files.parse_assets(spread(assets, "asset_id"), ["transactions"]))
+    assets = Warehouse(spark, data_dir).table("json_assets")
+    wanted = spread(assets.where(F.col("dataset") == "transactions"), "asset_id")
+    parsed = materialize(json_files.parse_assets(wanted, ["transactions"]))
     publish(json_files.rejected_assets(parsed), f"{output_folder(spark, out_dir)}/rejected_assets")
     return json_files.asset_records(parsed, "transactions")
 

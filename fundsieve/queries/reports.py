@@ -39,7 +39,8 @@ def report_summary(
 ) -> DataFrame:
     """The monitoring report's headline figures, without publishing anything."""
     book = Warehouse(spark, data_dir).book
-    return report.report_summary(book, report.report_analyses(book, as_of, policy), language, policy)
+    analyses = report.report_analyses(book, as_of, policy)
+    return report.report_summary(book, analyses, language, policy)
 
 
 def export_csv_datasets(
@@ -66,7 +67,8 @@ def statistical_report_run(
     if with_export:
         export_folder = f"{folder}/export"
         datasets = export.export_datasets(Warehouse(spark, data_dir).book, policy)
-        export.export_csv({name: datasets[name] for name in statistics.INPUT_SCHEMAS}, export_folder)
+        inputs = {name: datasets[name] for name in statistics.INPUT_SCHEMAS}
+        export.export_csv(inputs, export_folder)
     return statistics.run_statistics(spark, export_folder, folder, with_charts, policy)
 
 

@@ -90,7 +90,8 @@ def stream_monitor(
 ) -> DataFrame:
     """Keep one quality and drift report for each batch as the batches arrive."""
     job = MonitorStream(spark, output_folder(spark, out_dir), policy)
-    transactions, baseline_folder = Warehouse(spark, data_dir).transactions, f"{job.folder}/baseline"
+    transactions = Warehouse(spark, data_dir).transactions
+    baseline_folder = f"{job.folder}/baseline"
     save_baseline(compute_baseline(transactions, datetime.now(UTC), policy=policy), baseline_folder)
     job.start(_replayed(job, data_dir, "incoming_batches"), baseline_folder).awaitTermination()
     return job.result().select(

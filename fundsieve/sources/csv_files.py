@@ -50,8 +50,7 @@ def write_csv(rows: DataFrame, folder: str, dataset: str) -> None:
 
 def read_csv_typed(spark: SparkSession, folder: str, dataset: str, schema: StructType) -> DataFrame:
     """Read an exported dataset with its declared schema; a header or value that differs fails."""
-    path = _locate(spark, folder, dataset)
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema, lineSep=_LINE_END)
+    return _read(spark, folder, dataset, schema=schema)
 
 
 def read_csv_inferred(
@@ -63,20 +62,20 @@ def read_csv_inferred(
     leading zeros and amounts become floating point. A column whose guess is not the target's type
     is therefore read as text and converted from there. Unreadable values become null.
     """
-    path = _locate(spark, folder, dataset)
-    options = {**_READ_OPTIONS, "lineSep": _LINE_END}
-    inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
+    inferred = _read(spark, folder, dataset, inferSchema=True).schema
     missing = [name for name in target.names if name not in inferred.names]
     if missing:
-        raise InputError(f"{path} lacks the columns: {', '.join(missing)}")
+        raise InputError(f"CSV dataset {dataset} in {folder} lacks: {', '.join(missing)}")
     lossless = record(**{f.name: f.dataType if f in target.fields else TEXT for f in inferred})
-    rows = spark.read.options(**options).csv(path, lossless)
+    rows = _read(spark, folder, dataset, schema=lossless)
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target))
 
 
-def _locate(spark: SparkSession, folder: str, dataset: str) -> str:
-    """The dataset's subfolder, or else the single file ``DATASET.csv``."""
-    for name in (dataset, f"{dataset}.csv"):
-        if Folder(spark, folder).holds(name):
-            return f"{folder}/{name}"
+def _read(spark: SparkSession, folder: str, dataset: str, **options: object) -> DataFrame:
+    """Read the dataset's exported subfolder, or else a file ``DATASET.csv`` with any line ends."""
+    reader, location = spark.read.options(**_READ_OPTIONS), Folder(spark, folder)
+    if location.holds(dataset):
+        return reader.csv(f"{folder}/{dataset}", lineSep=_LINE_END, **options)
+    if location.holds(f"{dataset}.csv"):
+        return reader.csv(f"{folder}/{dataset}.csv", **options)
     raise InputError(f"CSV dataset {dataset} was not found in {folder}")

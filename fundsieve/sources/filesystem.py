@@ -26,9 +26,8 @@ class Folder:
 
     def children(self) -> list[str]:
         """The sorted names of what lies directly in the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
+        entries = self._filesystem.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

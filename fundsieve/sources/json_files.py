@@ -45,19 +45,20 @@ def parse_assets(assets: DataFrame, datasets: Sequence[str] = tuple(BASE_DATASET
     """
     fields = {field.name: field.dataType for name in datasets for field in BASE_DATASETS[name]}
     untyped = record(**dict.fromkeys(fields, VariantType()))
-    # On its own, ``from_json`` takes a lone object for an array and ignores trailing text.
-    # Inside an envelope both are errors, and ``complete`` is reached only if all before it parsed.
-    envelope = F.from_json(
-        F.concat(F.lit('{"records":'), F.col("json_text"), F.lit(',"complete":true}')),
-        record(records=ArrayType(untyped), complete=BOOLEAN),
+    # On its own, ``from_json`` takes a lone object for an array and ignores trailing text. As the
+    # first of two elements, the text parses to a pair only if it is exactly one array.
+    pair = F.from_json(
+        F.concat(F.lit("["), F.col("json_text"), F.lit(",null]")),
+        ArrayType(ArrayType(untyped)),
         _STRICT_JSON,
     )
+    records = F.get("pair", 0)
     readable = (
-        F.col("dataset").isin(*datasets) & F.col("complete") & ~F.exists("records", F.isnull)
+        (F.array_size("pair") == 2) & F.get("pair", 1).isNull() & ~F.exists(records, F.isnull)
     )
     return (
-        assets.select("asset_id", "dataset", F.inline_outer(F.array(envelope)))
-        .select("asset_id", "dataset", F.when(readable, F.col("records")).alias("records"))
+        assets.withColumn("pair", F.when(F.col("dataset").isin(*datasets), pair))
+        .select("asset_id", "dataset", F.when(readable, records).alias("records"))
         .withColumn("rejected", F.isnull("records"))
         .select("asset_id", "dataset", "rejected", F.posexplode_outer("records"))
         .select(

@@ -50,7 +50,7 @@ class _Table:
         return bool(self._commits())
 
     def _attempts(self) -> list[re.Match]:
-        return [match for name in self._folder.children() if (match := _COMMIT_NAME.fullmatch(name))]
+        return [match for match in map(_COMMIT_NAME.fullmatch, self._folder.children()) if match]
 
     def _commits(self) -> list[_Commit]:
         return [

@@ -57,7 +57,9 @@ class HighValueStream(StreamJob):
                 self._notices.append_once(notices, f"delivery-{delivery}")
 
         high_value = feed.where(is_high_value(self.policy)).select(*shown)
-        return self._on_each_delivery(high_value.dropDuplicates(["transaction_id"]), "append", announce)
+        return self._on_each_delivery(
+            high_value.dropDuplicates(["transaction_id"]), "append", announce
+        )
 
     def result(self) -> DataFrame:
         """The notices so far, each with the ``delivery`` that brought it."""
@@ -74,7 +76,9 @@ class AlertKpiStream(StreamJob):
     def start(self, alerts: DataFrame) -> StreamingQuery:
         """Start on a stream of alerts. The state is a single row of running totals."""
         figures = alert_kpis(alerts, self.policy)
-        return self._on_each_delivery(figures, "complete", lambda row, _: self._figures.replace(row))
+        return self._on_each_delivery(
+            figures, "complete", lambda row, _: self._figures.replace(row)
+        )
 
     def result(self) -> DataFrame:
         """The current figures."""

@@ -29,7 +29,9 @@ class StructuringStream(StreamJob):
         """Start on a stream of transactions that may be delivered more than once."""
         hits = feed.where(is_structuring_hit(self.policy)).dropDuplicates(["transaction_id"])
         suspects = structuring_activity(hits, self.policy)
-        return self._on_each_delivery(suspects, "update", lambda rows, _: self._suspects.upsert(rows))
+        return self._on_each_delivery(
+            suspects, "update", lambda rows, _: self._suspects.upsert(rows)
+        )
 
     def result(self) -> DataFrame:
         """The current suspects."""
@@ -60,7 +62,9 @@ class VelocityStream(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of transactions that may be delivered more than once."""
-        return self._on_each_delivery(feed.withColumn("problem", self._problem()), "append", self._take_in)
+        return self._on_each_delivery(
+            feed.withColumn("problem", self._problem()), "append", self._take_in
+        )
 
     def result(self) -> DataFrame:
         """The bursts so far, including windows that are still open."""
@@ -93,7 +97,9 @@ class VelocityStream(StreamJob):
         first, last = usable.agg(F.min(day_no), F.max(day_no)).fillna(0).first()
 
         def within(column: str, days_before: int, days_after: int) -> Column:
-            ends = (F.date_from_unix_date(F.lit(n)) for n in (first - days_before, last + days_after))
+            ends = (
+                F.date_from_unix_date(F.lit(n)) for n in (first - days_before, last + days_after)
+            )
             return F.col(column).between(*ends)
 
         arrived = usable.select("transaction_id", "customer_id", "transaction_date").distinct()

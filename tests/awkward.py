@@ -17,15 +17,35 @@ from random import Random
 from fundsieve.schemas import TRANSACTIONS
 from tests.tables import day, instant, write_file
 
-ODD_TEXT = [None, "", " ", "é", 'a,"b"', "two\nlines", "cr\r\nlf", "\\", "null", "￿", "😀"]
-CUSTOMER_IDS = [f"C{n:02d}" for n in range(40)] + ["c01", "C01 ", "007", "￿", "😀"]
-TYPES = ["Cash Deposit", "Cash Deposit", "Cash Withdrawal", "Wire Transfer", "Cheque Deposit", "POS"]
+ODD_TEXT = [None, "", " ", "é", 'a,"b"', "two\nlines", "cr\r\nlf", "\\", "null", "\uffff", "😀"]
+CUSTOMER_IDS = [f"C{n:02d}" for n in range(40)] + ["c01", "C01 ", "007", "\uffff", "😀"]
+TYPES = [
+    "Cash Deposit",
+    "Cash Deposit",
+    "Cash Withdrawal",
+    "Wire Transfer",
+    "Cheque Deposit",
+    "POS",
+]
 COUNTRIES = ["Canada", "Canada", "Mexico", "Panama", "Nigeria", "Cayman Islands"]
 REASONS = ["STRUCTURING", "ROUND_AMOUNT_CASH", "HIGH_RISK_JURISDICTION", None, ""]
 STATUSES = ["Under Review", "Closed - No Action", "Escalated to FINTRAC"]
 ANALYSTS = ["Analyst A", "Analyst B", "Analyst C"]
-EDGE_AMOUNTS = "-7.05 0 0.01 1000 5000 5000.01 9000 9499.99 9500 9999.99 10000 10000.01 25000".split()
-EDGE_DAYS = [None, day(0), day(1), day(91), day(92), day(182), day(183), day(366), day(367), day(368)]
+EDGE_AMOUNTS = (
+    "-7.05 0 0.01 1000 5000 5000.01 9000 9499.99 9500 9999.99 10000 10000.01 25000".split()
+)
+EDGE_DAYS = [
+    None,
+    day(0),
+    day(1),
+    day(91),
+    day(92),
+    day(182),
+    day(183),
+    day(366),
+    day(367),
+    day(368),
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
@@ -36,16 +56,22 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
 
 class _Bank(Random):
     def tables(self) -> dict[str, list[dict]]:
-        transactions = self.with_copies([self.transaction(self.randrange(2500)) for _ in range(1500)])
+        transactions = self.with_copies(
+            [self.transaction(self.randrange(2500)) for _ in range(1500)]
+        )
         batches = [row for batch_id in range(1, 7) for row in self.batch(batch_id)]
         return {
-            "bank_customers": [self.customer(customer_id) for customer_id in CUSTOMER_IDS + ["idle"]],
+            "bank_customers": [
+                self.customer(customer_id) for customer_id in CUSTOMER_IDS + ["idle"]
+            ],
             "bank_transactions": transactions,
             "aml_alerts": [self.alert(n, self.choice(transactions)) for n in range(400)],
             "alert_updates": self.with_copies([self.update(n) for n in range(300)]),
             "txn_feed": self.with_copies([self.feed_row(n) for n in range(2300, 2900)]),
             "incoming_batches": batches,
-            "batch_manifests": [{"batch_id": n, "declared_rows": 30} for n in (1, 1, 2, 2, 3, 5, 5, 9)],
+            "batch_manifests": [
+                {"batch_id": n, "declared_rows": 30} for n in (1, 1, 2, 2, 3, 5, 5, 9)
+            ],
             "csv_lines": [{"line_no": n % 50 + 1, "raw_line": self.csv_line()} for n in range(400)],
             "json_assets": [self.asset() for _ in range(60)],
             "customer_transfers": self.with_copies([self.transfer(n) for n in range(220)]),
@@ -128,7 +154,15 @@ class _Bank(Random):
 
     def batch(self, batch_id: int) -> list[dict]:
         rows = [self.transaction(n) | {"batch_id": batch_id} for n in range(60)]
-        unreadable = [None, "", "2025-02-30", "2025-3-3", " 2025-03-03", "2025-03-03\n", "03/03/2025"]
+        unreadable = [
+            None,
+            "",
+            "2025-02-30",
+            "2025-3-3",
+            " 2025-03-03",
+            "2025-03-03\n",
+            "03/03/2025",
+        ]
         for row in rows:
             row["transaction_date"] = "2025-03-03"
             if batch_id <= 3:
@@ -140,7 +174,9 @@ class _Bank(Random):
 
     def csv_line(self) -> str:
         row = self.transaction(self.randrange(300))
-        row["amount_cad"] = self.mostly([row["amount_cad"]], ["1e3", "1.", ".5", " 5", "1.234", "٣"])
+        row["amount_cad"] = self.mostly(
+            [row["amount_cad"]], ["1e3", "1.", ".5", " 5", "1.234", "٣"]
+        )
         row["is_flagged"] = self.mostly(["True", "false", "TRUE"], ["yes", "1", " true"])
         row["transaction_id"] = self.mostly([row["transaction_id"]], [None])
         line = io.StringIO()
@@ -163,7 +199,10 @@ class _Bank(Random):
             default=lambda value: float(value) if isinstance(value, Decimal) else str(value),
         )
         broken = [None, "", "null", "{}", "[1]", "[null]", text[:-1], f"{text} x", f"[{text}]"]
-        return {"dataset": self.mostly([dataset], ["other"]), "json_text": self.mostly([text], broken)}
+        return {
+            "dataset": self.mostly([dataset], ["other"]),
+            "json_text": self.mostly([text], broken),
+        }
 
     def transfer(self, number: int) -> dict:
         accounts = CUSTOMER_IDS + [f"X{n}" for n in range(20)] + [None, ""]

@@ -105,7 +105,9 @@ class Make:
         return self.table("incoming_batches", *rows)
 
     def book(self, customers=({},), transactions=(), alerts=()) -> Book:
-        return Book(self.customers(*customers), self.transactions(*transactions), self.alerts(*alerts))
+        return Book(
+            self.customers(*customers), self.transactions(*transactions), self.alerts(*alerts)
+        )
 
 
 def amounts(*values, **shared) -> list[dict]:

@@ -15,8 +15,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_options_are_typed_and_can_be_unset():
-    line = "filter_transactions in --min-amount 7.5 --date-from 2024-02-03 --date-to none --no-flagged-only"
-    options = build_parser().parse_args(line.split())
+    line = "--min-amount 7.5 --date-from 2024-02-03 --date-to none --no-flagged-only"
+    options = build_parser().parse_args(["filter_transactions", "in", *line.split()])
     assert (options.min_amount, options.date_from) == (Decimal("7.5"), date(2024, 2, 3))
     assert (options.date_to, options.flagged_only) == (None, False)
 
@@ -31,7 +31,9 @@ def test_a_query_runs_with_a_policy_file_and_saves_its_result(spark, tmp_path, f
     write_file(tmp_path / "bank_transactions.parquet", "bank_transactions", cash(9100, 9200))
     policy = tmp_path / "policy.json"
     policy.write_text('{"structuring_band": 1000}')
-    assert main(["detect_structuring", str(tmp_path), "--policy", str(policy), "--save", folder]) == 0
+    assert main(
+        ["detect_structuring", str(tmp_path), "--policy", str(policy), "--save", folder]
+    ) == 0
     assert_rows(spark.read.parquet(folder), [("C1", 2, 18300, 9150)])
 
 

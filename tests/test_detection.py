@@ -25,7 +25,9 @@ def wires(*values, **shared) -> list[dict]:
 
 def test_rules_apply_in_order_of_precedence(make):
     to_panama = {"counterparty_country": "Panama"}
-    rows = make.transactions(*cash(10000, **to_panama), *wires(9500, 5000.01, 5000, None, **to_panama))
+    rows = make.transactions(
+        *cash(10000, **to_panama), *wires(9500, 5000.01, 5000, None, **to_panama)
+    )
     assert screening.flag_transactions(rows).select("is_flagged", "flag_reason").collect() == [
         (True, "ROUND_AMOUNT_CASH"),
         (True, "STRUCTURING"),
@@ -103,7 +105,9 @@ def test_velocity_counts_transactions_and_not_days(make):
 @pytest.mark.parametrize(("window_days", "minimum"), [(1, 2), (7, 5), (30, 12)])
 def test_velocity_equals_a_time_based_rolling_count(make, window_days, minimum):
     days = sorted(Random(window_days).choices(range(-20, 120), k=70))
-    rolling = pd.Series(1, pd.to_datetime([day(n) for n in days])).rolling(f"{window_days}D").count()
+    rolling = (
+        pd.Series(1, pd.to_datetime([day(n) for n in days])).rolling(f"{window_days}D").count()
+    )
     policy = Policy(window_days=window_days, velocity_min_count=minimum)
     found = velocity.velocity_analysis(make.transactions(*on_days(*days)), policy)
     assert_rows(found, [("C1", rolling.max(), (rolling >= minimum).sum())])
@@ -128,7 +132,9 @@ def test_rapid_movement_looks_only_at_the_latest_deposit_day(make):
 
 
 def test_an_amount_on_a_fence_is_no_outlier(make):
-    rows = make.transactions(*amounts(1, 100, 101, 102, 103, 104, 105, 117, 118, transaction_type=None))
+    rows = make.transactions(
+        *amounts(1, 100, 101, 102, 103, 104, 105, 117, 118, transaction_type=None)
+    )
     assert_rows(amount_anomalies(rows).select("amount_cad"), [(1,), (118,)])
 
 

@@ -80,17 +80,23 @@ def test_amount_psi(spark, data_dir, transactions):
 
     before, expected = Counter(bisect_right(edges, value) for value in baseline), []
     for batch_id, rows in Counter(row["batch_id"] for row in arrived).items():
-        now = Counter(bisect_right(edges, value) for value in sorted_amounts(arrived, batch_id=batch_id))
+        now = Counter(
+            bisect_right(edges, value) for value in sorted_amounts(arrived, batch_id=batch_id)
+        )
         shares = [(before[n] / len(baseline) or 1e-4, now[n] / rows or 1e-4) for n in range(10)]
         psi = sum((c - b) * log(c / b) for b, c in shares)
-        expected += [(batch_id, n, edge, before[n], now[n], rows, psi) for n, edge in enumerate([None, *edges])]
+        expected += [
+            (batch_id, n, edge, before[n], now[n], rows, psi)
+            for n, edge in enumerate([None, *edges])
+        ]
     assert_rows(found, expected)
 
 
 def test_active_customers(spark, data_dir, transactions):
     customers = defaultdict(list)
     for row in transactions:
-        country, day, customer = row["counterparty_country"], row["transaction_date"], row["customer_id"]
+        country, day = row["counterparty_country"], row["transaction_date"]
+        customer = row["customer_id"]
         if None not in (country, day, customer):
             customers[country, day.replace(day=1)].append(customer)
             customers[country, None].append(customer)

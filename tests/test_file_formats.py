@@ -14,7 +14,12 @@ from fundsieve.errors import InputError
 from fundsieve.schemas import CUSTOMERS, TRANSACTIONS
 from fundsieve.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
 from fundsieve.sources.csv_lines import parse_transaction_lines
-from fundsieve.sources.json_files import asset_records, parse_assets, read_json_tables, rejected_assets
+from fundsieve.sources.json_files import (
+    asset_records,
+    parse_assets,
+    read_json_tables,
+    rejected_assets,
+)
 from tests.comparison import assert_rows
 from tests.tables import BIGGEST_AMOUNT
 
@@ -31,7 +36,7 @@ def test_any_text_survives_the_csv_round_trip(spark, make, folder, read):
     random = Random(1)
 
     def text() -> str:
-        return "".join(random.choices("a ,\"'\\\r\n\t\0#é😀﻿", k=random.randint(1, 5)))
+        return "".join(random.choices("a ,\"'\\\r\n\t\0#é😀\ufeff", k=random.randint(1, 5)))
 
     rows = make.transactions(
         *({"transaction_id": text(), "channel": text(), "flag_reason": text()} for _ in range(500)),
@@ -56,7 +61,10 @@ def test_inference_does_not_mangle_text_that_looks_like_something_else(spark, ma
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
 def test_inferred_columns_of_a_foreign_file_are_found_by_name(spark, tmp_path, line_end):
-    lines = [",".join(["note", *reversed(CUSTOMERS.names)]), "hi,900,Low,True,2020-01-02,Peru,Retail,C1"]
+    lines = [
+        ",".join(["note", *reversed(CUSTOMERS.names)]),
+        "hi,900,Low,True,2020-01-02,Peru,Retail,C1",
+    ]
     (tmp_path / "customers.csv").write_bytes(line_end.join([*lines, ""]).encode())
     found = read_csv_inferred(spark, str(tmp_path), "customers", CUSTOMERS)
     assert_rows(found, [("C1", "Retail", "Peru", date(2020, 1, 2), True, "Low", 900)])
@@ -87,7 +95,9 @@ def test_each_line_gets_its_first_fault(make):
         SOUND_LINE.replace("12.5", "+12.5"): "bad_amount",
         SOUND_LINE.replace("POS", ""): "missing_type",
     }
-    lines = make.table("csv_lines", {"line_no": 1, "raw_line": "header"}, *({"raw_line": t} for t in faults))
+    lines = make.table(
+        "csv_lines", {"line_no": 1, "raw_line": "header"}, *({"raw_line": t} for t in faults)
+    )
     assert_rows(parse_transaction_lines(lines).select("raw_line", "fault"), faults.items())
 
 
@@ -102,7 +112,19 @@ def test_fields_are_unquoted_and_typed_but_not_trimmed(make):
 
 def test_only_complete_arrays_of_objects_are_read(make):
     readable = ["[]", " [ {} ]\n", '[{"extra": {"deep": ["]"]}}, {}]']
-    broken = [None, "", "null", "{}", "[{}", "[{},]", "[{}] x", "[{}][]", "[{}, 1]", "[null]", "[{'a': 1}]"]
+    broken = [
+        None,
+        "",
+        "null",
+        "{}",
+        "[{}",
+        "[{},]",
+        "[{}] x",
+        "[{}][]",
+        "[{}, 1]",
+        "[null]",
+        "[{'a': 1}]",
+    ]
     broken += ['[{}], "more": []', '[{}], "complete": true}']
     parsed = parse_assets(make.table("json_assets", *({"json_text": t} for t in readable + broken)))
     records = asset_records(parsed, "transactions")
@@ -114,13 +136,18 @@ def test_a_json_field_of_the_wrong_type_is_null_and_spares_its_neighbours(make):
     text = """[
         {"transaction_id": "\\u00e9", "amount_cad": 9999999999999999.99, "flag_reason": ""},
         {"transaction_id": "b", "amount_cad": "12.5", "is_flagged": "true", "flag_reason": 7},
-        {"transaction_id": "c", "amount_cad": 1e2, "is_flagged": true, "transaction_date": "2024-1-5"},
+        {"transaction_id": "c", "amount_cad": 1e2, "is_flagged": true,
+         "transaction_date": "2024-1-5"},
         {"transaction_id": "d", "amount_cad": 1e30, "is_flagged": 1, "flag_reason": {"a": 1}},
         {"Transaction_ID": "e", "amount_cad": [1], "transaction_date": "2024-01-05"}
     ]"""
-    records = asset_records(parse_assets(make.table("json_assets", {"json_text": text})), "transactions")
+    records = asset_records(
+        parse_assets(make.table("json_assets", {"json_text": text})), "transactions"
+    )
     assert_rows(
-        records.select("transaction_id", "amount_cad", "is_flagged", "flag_reason", "transaction_date"),
+        records.select(
+            "transaction_id", "amount_cad", "is_flagged", "flag_reason", "transaction_date"
+        ),
         [
             ("é", BIGGEST_AMOUNT, None, "", None),
             ("b", None, None, None, None),

@@ -35,7 +35,9 @@ def test_rounded_ratio_is_exact(spark, scale):
         return Decimal(units if numerator >= 0 else -units).scaleb(-scale)
 
     frame = spark.createDataFrame(pa.table(list(zip(*pairs)), names=["a", "b"]))
-    assert evaluate(frame, rounded_ratio(F.col("a"), F.col("b"), scale)) == [exact(*p) for p in pairs]
+    assert evaluate(frame, rounded_ratio(F.col("a"), F.col("b"), scale)) == [
+        exact(*p) for p in pairs
+    ]
 
 
 @pytest.mark.parametrize(
@@ -52,15 +54,27 @@ def test_mean_amount(make, values, mean):
 
 
 def test_only_real_dates_written_exactly_are_parsed(make):
-    texts = ["2024-02-29", "2025-02-29", "2025-3-03", " 2025-03-03", "2025-03-03\n", "20250303", None]
+    texts = [
+        "2024-02-29",
+        "2025-02-29",
+        "2025-3-03",
+        " 2025-03-03",
+        "2025-03-03\n",
+        "20250303",
+        None,
+    ]
     rows = make.batches(*({"transaction_date": text} for text in texts))
-    assert evaluate(rows, parse_iso_date(F.col("transaction_date"))) == [date(2024, 2, 29)] + [None] * 6
+    assert evaluate(rows, parse_iso_date(F.col("transaction_date"))) == [
+        date(2024, 2, 29)
+    ] + [None] * 6
 
 
 def test_utc_date_ignores_the_session_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/Vancouver")
-    feed = Make(session).table("txn_feed", {"posted_at": instant(5, 0)}, {"posted_at": instant(5, 23)})
+    feed = Make(session).table(
+        "txn_feed", {"posted_at": instant(5, 0)}, {"posted_at": instant(5, 23)}
+    )
     assert evaluate(feed, utc_date("posted_at")) == [day(5), day(5)]
 
 

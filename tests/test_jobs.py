@@ -36,7 +36,9 @@ def log(spark, folder):
 
 
 def test_report_publishes_its_parts_and_translates_only_headings(book, folder, snapshot):
-    french = report.run_report(book, folder, day(9), instant(9), "fr", with_sql=True, with_export=True)
+    french = report.run_report(
+        book, folder, day(9), instant(9), "fr", with_sql=True, with_export=True
+    )
     english = report.report_summary(book, report.report_analyses(book, day(9)))
     assert_rows(french.select("metric", "value"), english.select("metric", "value"))
     assert french.where("metric = 'total_issues'").first().section_label == "Qualité des données"
@@ -68,7 +70,9 @@ def test_statistics_need_all_datasets_and_publish_four_charts(spark, book, folde
     with pytest.raises(InputError, match="customers"):
         statistics.run_statistics(spark, f"{folder}/csv", folder)
     export.export_csv(datasets, f"{folder}/csv")
-    assert statistics.run_statistics(spark, f"{folder}/csv", folder).first().structuring_zone_txns == 5
+    assert (
+        statistics.run_statistics(spark, f"{folder}/csv", folder).first().structuring_zone_txns == 5
+    )
     for chart in ("amount_histogram", "monthly_volume", "tier_share", "cash_bands"):
         assert not snapshot(f"charts/{chart}").isEmpty()
 
@@ -100,11 +104,16 @@ def test_monitor_skips_drift_without_a_baseline_and_replaces_reports(spark, make
     first = monitor.run_monitor(batches, f"{folder}/baseline", folder, instant(1))
     assert_rows(first.select("psi", "healthy", "baseline_records"), [(None, True, None)] * 2)
 
-    monitor.set_baseline(make.transactions(*amounts(*range(1, 21))), f"{folder}/baseline", instant(2))
+    monitor.set_baseline(
+        make.transactions(*amounts(*range(1, 21))), f"{folder}/baseline", instant(2)
+    )
     monitor.run_monitor(batches.where("batch_id = 1"), f"{folder}/baseline", folder, instant(3))
     reports = monitor.report_table(spark, folder).read()
     assert_rows(reports.select("batch_id", "healthy"), [(1, False), (2, True)])
-    assert_rows(drift_alerts(reports).select("metric"), [("amount_mean",), ("transaction_amount_distribution",)])
+    assert_rows(
+        drift_alerts(reports).select("metric"),
+        [("amount_mean",), ("transaction_amount_distribution",)],
+    )
 
 
 def test_a_held_batch_is_released_once_it_is_complete(make, folder, log):
@@ -121,7 +130,9 @@ def test_a_held_batch_is_released_once_it_is_complete(make, folder, log):
 @pytest.mark.parametrize("stopped_table", ["transactions", "quarantine"])
 def test_csv_load_resumes_and_loads_nothing_twice(make, folder, log, stopped_table):
     def lines(*ids):
-        return make.table("csv_lines", *({"raw_line": f"{id_},C1,2023-05-01,POS,,5,,,"} for id_ in ids))
+        return make.table(
+            "csv_lines", *({"raw_line": f"{id_},C1,2023-05-01,POS,,5,,,"} for id_ in ids)
+        )
 
     with stopping_at(f"{folder}/{stopped_table}"):
         csv_load.load_transaction_lines(lines("T1", "T1", ""), folder)
@@ -141,7 +152,9 @@ def test_screening_again_leaves_existing_alerts_alone(make, folder):
 
 
 def test_upsert_replaces_all_old_rows_and_twice_is_once(make, folder):
-    stored = make.transactions(*amounts(1, 1, transaction_id="kept"), *amounts(2, 3, transaction_id="fix"))
+    stored = make.transactions(
+        *amounts(1, 1, transaction_id="kept"), *amounts(2, 3, transaction_id="fix")
+    )
     arrivals = make.table(
         "txn_feed",
         *on_days(200, 200, transaction_id="fix", amount_cad=9100),
@@ -153,7 +166,12 @@ def test_upsert_replaces_all_old_rows_and_twice_is_once(make, folder):
         table = feed.upsert_feed(stored, arrivals, folder)
         assert_rows(
             table.select("amount_cad", "is_flagged", "origin"),
-            [(1, False, "kept"), (1, False, "kept"), (9100, True, "updated"), (4, False, "inserted")],
+            [
+                (1, False, "kept"),
+                (1, False, "kept"),
+                (9100, True, "updated"),
+                (4, False, "inserted"),
+            ],
         )
 
 
@@ -168,7 +186,9 @@ def test_alert_updates_may_come_in_any_order_and_twice(make, folder, log):
         {"update_id": 7, "changed_at": instant(1), "status": "older", "assigned_to": "Analyst C"},
     ]
     for updates in (late, early, late + late):
-        queue = alert_queue.merge_alert_updates(alerts, make.table("alert_updates", *updates), folder)
+        queue = alert_queue.merge_alert_updates(
+            alerts, make.table("alert_updates", *updates), folder
+        )
     assert_rows(
         queue.select("alert_id", "status", "assigned_to", "update_count"),
         [("A00001", "second of a tie", "Analyst C", 3), ("A00002", "Under Review", "Analyst A", 0)],
@@ -187,9 +207,13 @@ def test_audit_log_goes_on_with_the_first_unfinished_run(make, folder):
 
 def test_nothing_is_filed_twice(make, folder, snapshot):
     customers = make.customers({})
-    alerts = make.alerts(ESCALATED, {**ESCALATED, "customer_id": "?"}, {**ESCALATED, "alert_date": None})
+    alerts = make.alerts(
+        ESCALATED, {**ESCALATED, "customer_id": "?"}, {**ESCALATED, "alert_date": None}
+    )
     for _ in range(2):
-        large = filings.extract_large_cash(make.transactions(*cash(10000, 9999.99)), customers, folder)
+        large = filings.extract_large_cash(
+            make.transactions(*cash(10000, 9999.99)), customers, folder
+        )
         filed = filings.extract_suspicious_reports(alerts, customers, folder)
     assert large.count() == 1
     assert_rows(filed.select("transaction_ids", "reasons"), [(["T00001"], [])])

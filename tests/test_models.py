@@ -40,7 +40,11 @@ def awkward(spark, tmp_path_factory) -> Book:
 
 def area_under_curve(scores: pd.Series, is_positive: pd.Series) -> float:
     ranks, positives = scores.rank(na_option="top"), is_positive.sum()
-    return (ranks[is_positive].sum() - positives * (positives + 1) / 2) / positives / (~is_positive).sum()
+    return (
+        (ranks[is_positive].sum() - positives * (positives + 1) / 2) / positives / (
+            ~is_positive
+        ).sum()
+    )
 
 
 def model_card(spark, folder: str):
@@ -49,7 +53,11 @@ def model_card(spark, folder: str):
 
 def test_alert_scores_beat_the_amount_and_ignore_later_decisions(spark, sample, folder):
     scores = score_alerts(sample, SCORE_FROM, folder)
-    decided = scores.join(sample.alerts, "alert_id").where(F.col("status").isin(ESCALATED, CLOSED)).toPandas()
+    decided = (
+        scores.join(sample.alerts, "alert_id")
+        .where(F.col("status").isin(ESCALATED, CLOSED))
+        .toPandas()
+    )
     was_escalated = decided.status == ESCALATED
     quality = area_under_curve(decided.escalation_probability, was_escalated)
     assert quality > max(0.7, area_under_curve(decided.amount_cad.astype(float), was_escalated))
@@ -58,26 +66,37 @@ def test_alert_scores_beat_the_amount_and_ignore_later_decisions(spark, sample,
 
     status = F.when(F.col("alert_date") >= SCORE_FROM, CLOSED).otherwise(F.col("status"))
     relabelled = sample._replace(alerts=sample.alerts.withColumn("status", status).repartition(5))
-    assert sorted(score_alerts(relabelled, SCORE_FROM, folder).collect()) == sorted(scores.collect())
+    assert sorted(score_alerts(relabelled, SCORE_FROM, folder).collect()) == sorted(
+        scores.collect()
+    )
 
 
 def test_transaction_scores_beat_the_flags_and_ignore_later_alerts(spark, sample, folder):
     scores = score_transactions(sample, SCORE_FROM, folder)
     ranked = [row[0] for row in scores.orderBy(F.desc("anomaly_score"), "transaction_id").collect()]
-    flagged = {row.transaction_id for row in sample.transactions.where("is_flagged").collect()} & set(ranked)
+    flagged = {
+        row.transaction_id for row in sample.transactions.where("is_flagged").collect()
+    } & set(ranked)
     positive = {row.transaction_id for row in sample.alerts.collect() if row.status == ESCALATED}
     top = set(ranked[: len(flagged) // 2])
-    precision, flag_precision = len(top & positive) / len(top), len(flagged & positive) / len(flagged)
+    precision = len(top & positive) / len(top)
+    flag_precision = len(flagged & positive) / len(flagged)
     assert precision > 1.3 * flag_precision
     card = model_card(spark, folder)
-    assert (card.model_precision, card.flag_precision) == pytest.approx((precision, flag_precision), abs=0.02)
+    assert (card.model_precision, card.flag_precision) == pytest.approx(
+        (precision, flag_precision), abs=0.02
+    )
 
     blind = sample._replace(alerts=sample.alerts.join(scores, "transaction_id", "left_anti"))
-    assert sorted(score_transactions(blind, SCORE_FROM, folder).collect()) == sorted(scores.collect())
+    assert sorted(score_transactions(blind, SCORE_FROM, folder).collect()) == sorted(
+        scores.collect()
+    )
 
 
 def test_every_later_alert_and_transaction_gets_one_score(awkward, tmp_path):
-    first_dates = awkward.transactions.groupBy("transaction_id").agg(F.min("transaction_date").alias("day"))
+    first_dates = awkward.transactions.groupBy("transaction_id").agg(
+        F.min("transaction_date").alias("day")
+    )
     due = {
         score_alerts: awkward.alerts.where(F.col("alert_date") >= SCORE_FROM).select("alert_id"),
         score_transactions: first_dates.where(F.col("day") >= SCORE_FROM).select("transaction_id"),
@@ -89,7 +108,9 @@ def test_every_later_alert_and_transaction_gets_one_score(awkward, tmp_path):
 
 
 def test_without_both_outcomes_the_score_is_the_smoothed_share(make, folder):
-    book = make.book(alerts=[{"status": ESCALATED}, {"status": ESCALATED}, {"alert_date": day(300)}])
+    book = make.book(
+        alerts=[{"status": ESCALATED}, {"status": ESCALATED}, {"alert_date": day(300)}]
+    )
     assert_rows(score_alerts(book, SCORE_FROM, folder), [("A00003", 0.75)])
 
 
@@ -108,8 +129,12 @@ def test_fitted_weights_are_those_of_newtons_method(request, tables):
         weights -= np.linalg.solve(curvature, design.T @ (p - labels) + penalty @ weights)
 
     found = {row.term: row for row in risk_weight_fit(book, observed, outcome).collect()}
-    assert [found[term].weight for term in ("intercept", *COMPONENTS)] == pytest.approx(weights, rel=1e-3)
-    assert {(row.examples, row.positives) for row in found.values()} == {(len(labels), labels.sum())}
+    assert [found[term].weight for term in ("intercept", *COMPONENTS)] == pytest.approx(
+        weights, rel=1e-3
+    )
+    assert {(row.examples, row.positives) for row in found.values()} == {
+        (len(labels), labels.sum())
+    }
 
 
 def test_no_weights_are_fitted_to_a_single_outcome(make):

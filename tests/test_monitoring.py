@@ -15,7 +15,9 @@ from tests.tables import BIGGEST_AMOUNT, amounts, instant
 
 
 def psi_of(make, baseline, current, policy=Policy()):
-    earlier = stability.exact_distribution(make.transactions(*amounts(*baseline)), "amount_cad", policy)
+    earlier = stability.exact_distribution(
+        make.transactions(*amounts(*baseline)), "amount_cad", policy
+    )
     return stability.amount_psi(make.batches(*amounts(*current)), earlier, policy).first()
 
 
@@ -47,7 +49,11 @@ def test_an_unchanged_distribution_is_stable(make):
 
 
 def test_empty_buckets_get_a_small_share(make):
-    assert psi_of(make, range(1, 101), [1000] * 5)[1:] == (pytest.approx(8.2831, abs=1e-4), "drift", "CRITICAL")
+    assert psi_of(make, range(1, 101), [1000] * 5)[1:] == (
+        pytest.approx(8.2831, abs=1e-4),
+        "drift",
+        "CRITICAL",
+    )
 
 
 @pytest.mark.parametrize("buckets", [3, 10, 20])
@@ -102,16 +108,24 @@ def test_the_high_risk_rate_is_watched_only_on_request(make):
     baseline = Baseline.of_metrics(make.transactions({"flag_reason": "HIGH_RISK_JURISDICTION"}))
     assert drift.metric_drift_alerts(make.batches({}), baseline).isEmpty()
     watching = Policy(hrc_rate_limit=Decimal("0.125"))
-    assert "(threshold: 12.5%)" in drift.metric_drift_alerts(make.batches({}), baseline, watching).first().message
+    assert (
+        "(threshold: 12.5%)" in drift.metric_drift_alerts(make.batches({}), baseline, watching)
+        .first()
+        .message
+    )
 
 
 def test_null_reasons_stay_in_the_denominator(make):
-    profile = compute_baseline(make.transactions({"flag_reason": "STRUCTURING"}, {}, {}, {}), instant(1))
+    profile = compute_baseline(
+        make.transactions({"flag_reason": "STRUCTURING"}, {}, {}, {}), instant(1)
+    )
     assert profile.first().structuring_rate == 0.25
 
 
 def test_a_sampled_baseline_takes_its_buckets_from_the_first_amounts(make):
     rows = make.transactions(*amounts(None, 30, 10, 20, 1000, 2000))
-    profile = compute_baseline(rows, instant(1), sample_rows=3, policy=Policy(psi_buckets=2)).first()
+    profile = compute_baseline(
+        rows, instant(1), sample_rows=3, policy=Policy(psi_buckets=2)
+    ).first()
     assert (profile.amount_sample, profile.edges, profile.counts) == ([30, 10, 20], [20], [1, 2])
     assert (profile.n_records, profile.amount_p50) == (6, 30)

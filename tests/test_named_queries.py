@@ -45,7 +45,9 @@ def checks(request, spark, data_root, tmp_path_factory):
         for table in TABLE_SCHEMAS:
             write_file(data_dir / f"{table}.parquet", table, [])
 
-    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "checks" in item.fixturenames
+    ]
     names = [case["name"] for case in cases if case["checks"] == request.param]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(check, session, name, data_dir) for name in names}

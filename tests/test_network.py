@@ -32,7 +32,11 @@ def names(prefix: str, count: int) -> list[str]:
 
 
 def escalation(customer_id: str, day_number: int = 1) -> dict:
-    return {"customer_id": customer_id, "alert_date": day(day_number), "status": "Escalated to FINTRAC"}
+    return {
+        "customer_id": customer_id,
+        "alert_date": day(day_number),
+        "status": "Escalated to FINTRAC",
+    }
 
 
 def test_a_very_long_chain_and_a_hub_are_each_one_ring(make):
@@ -75,7 +79,9 @@ def test_money_is_followed_only_forward_in_time(make):
         *chain(["source", *names("M", 12), "target"], transfer_date=day(10)),
         link("target", "other source", transfer_date=day(11)),
     )
-    alerts = make.alerts(escalation("source", 10), escalation("source", 30), escalation("other source", 99))
+    alerts = make.alerts(
+        escalation("source", 10), escalation("source", 30), escalation("other source", 99)
+    )
     assert_rows(
         layering_trace(transfers, alerts),
         [
@@ -92,7 +98,9 @@ def test_ranks_equal_those_of_dense_matrix_steps(spark, tmp_path, steps, with_al
     bank = Warehouse(spark, str(tmp_path))
     alerts = bank.alerts if with_alerts else bank.alerts.limit(0)
     index = {row.customer_id: n for n, row in enumerate(bank.customers.collect())}
-    escalated = Counter(row.customer_id for row in alerts.collect() if row.status == "Escalated to FINTRAC")
+    escalated = Counter(
+        row.customer_id for row in alerts.collect() if row.status == "Escalated to FINTRAC"
+    )
 
     sent = np.zeros((len(index), len(index)))
     for _, sender, receiver, _, amount in set(bank.transfers.collect()):
@@ -115,7 +123,12 @@ def test_circles_are_told_apart_although_a_hub_joins_them(make):
     everyone = [member for circle in circles for member in circle]
     transfers = make.table(
         "customer_transfers",
-        *(link(*pair) for circle in circles for pair in combinations(circle, 2) for _ in range(random.randint(1, 3))),
+        *(
+            link(*pair)
+            for circle in circles
+            for pair in combinations(circle, 2)
+            for _ in range(random.randint(1, 3))
+        ),
         *(link("hub", member) for member in everyone),
         *(link("hub", stranger) for stranger in names("S", 50)),
         *(link(*random.sample(everyone, 2)) for _ in range(30)),

@@ -23,7 +23,10 @@ def test_an_empty_queue_has_a_rate_of_zero_and_no_mean(make):
 def test_age_bands_include_their_bounds(make):
     queue = make.alerts(*({"alert_date": day(100 - age)} for age in (-1, 0, 7, 8, 30, 31, 90, 91)))
     found = alerts.open_alert_ages(queue, day(100)).select("age_band", "alert_count", "oldest_days")
-    assert_rows(found, [("unknown", 1, None), ("0-7", 2, 7), ("8-30", 2, 30), ("31-90", 2, 90), ("91+", 1, 91)])
+    assert_rows(
+        found,
+        [("unknown", 1, None), ("0-7", 2, 7), ("8-30", 2, 30), ("31-90", 2, 90), ("91+", 1, 91)],
+    )
 
 
 def test_the_rolling_rate_reaches_across_missing_months(make):

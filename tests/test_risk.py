@@ -37,7 +37,9 @@ CASES = {
 def test_score_and_tier(make, case):
     customer, transactions, alerts, *verdicts = CASES[case]
     book = make.book([customer], transactions, alerts)
-    for scorer, (score, tier) in zip((risk.customer_risk_scores, risk.risk_score_breakdown), verdicts):
+    for scorer, (score, tier) in zip(
+        (risk.customer_risk_scores, risk.risk_score_breakdown), verdicts
+    ):
         assert_rows(scorer(book).select(*risk.VERDICT), [(score and Decimal(score), tier)])
 
 
@@ -55,7 +57,9 @@ def test_scores_have_the_schema_that_their_export_declares(make):
     ],
 )
 def test_each_risk_filter_is_optional(make, filters, customers):
-    book = make.book([{"segment": "Retail"}, {"risk_rating": "High"}, {"segment": "Retail", "risk_rating": None}])
+    book = make.book(
+        [{"segment": "Retail"}, {"risk_rating": "High"}, {"segment": "Retail", "risk_rating": None}]
+    )
     found = risk.filter_risk_scores(risk.customer_risk_scores(book), **filters)
     assert sorted(row.customer_id for row in found.collect()) == customers
 

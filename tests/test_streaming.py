@@ -107,12 +107,18 @@ def test_an_older_update_that_arrives_later_loses(spark, deliver, folder):
     older = {"update_id": 5, "changed_at": instant(1), "status": "Open", "assigned_to": "Analyst B"}
     for update in (newer, older):
         job.start(deliver("alert_updates", update), queue).awaitTermination()
-    assert_rows(job.result(), [("Analyst B", "Closed", 1, 100), ("Analyst A", "Under Review", 1, 0)])
+    assert_rows(
+        job.result(), [("Analyst B", "Closed", 1, 100), ("Analyst A", "Under Review", 1, 0)]
+    )
 
 
 def test_a_late_row_completes_an_old_burst(spark, deliver, folder):
     def row(name: str, dated: int, posted: int) -> dict:
-        return {"transaction_id": name, "transaction_date": day(dated), "posted_at": instant(posted)}
+        return {
+            "transaction_id": name,
+            "transaction_date": day(dated),
+            "posted_at": instant(posted),
+        }
 
     job = VelocityStream(spark, folder)
     first = [*(row(name, 10, 10) for name in "abcd"), row("recent", 300, 300), row("stale", 10, 41)]
@@ -136,14 +142,18 @@ def test_scores_follow_both_streams(spark, deliver, folder):
     transactions = deliver("bank_transactions", {"is_flagged": True}, {"customer_id": "unknown"})
     alerts = deliver("aml_alerts", {"customer_id": "C2"})
     job.start(transactions, alerts, customers).awaitTermination()
-    assert_rows(job.result().select("customer_id", "composite_risk_score"), [("C1", 40), ("C2", 10)])
+    assert_rows(
+        job.result().select("customer_id", "composite_risk_score"), [("C1", 40), ("C2", 10)]
+    )
 
     deliver("bank_transactions", {})
     deliver("aml_alerts", {"status": "Escalated to FINTRAC"})
     with stopping_at("/scores/", after_writing=True):
         job.start(transactions, alerts, customers).awaitTermination()
     job.start(transactions, alerts, customers).awaitTermination()
-    assert_rows(job.result().select("customer_id", "composite_risk_score"), [("C1", 35), ("C2", 10)])
+    assert_rows(
+        job.result().select("customer_id", "composite_risk_score"), [("C1", 35), ("C2", 10)]
+    )
 
 
 def test_a_batch_in_two_deliveries_gets_one_report_on_all_its_rows(spark, deliver, folder):

@@ -13,7 +13,9 @@ from tests.comparison import assert_rows
 @pytest.fixture
 def rows(spark):
     def build(value: str, *keys: int):
-        return spark.range(1).select(F.explode(F.lit(list(keys))).alias("key"), F.lit(value).alias("value"))
+        return spark.range(1).select(
+            F.explode(F.lit(list(keys))).alias("key"), F.lit(value).alias("value")
+        )
 
     return build
 
