@@ -10,74 +10,64 @@ from pyspark.sql import functions as F
 
 from fundsieve.operators.baseline import PROFILE, Baseline, compute_baseline
 from fundsieve.operators.drift import batch_reports
-from fundsieve.operators.quality import batch_quality, check_results
 from fundsieve.plans.concurrency import run_together
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.sources.outputs import publish
+from fundsieve.schemas import BIGINT
 from fundsieve.sources.tables import KeyedTable, SnapshotTable
 
 _LOG = logging.getLogger(__name__)
 
 
-def save_baseline(profile: DataFrame, folder: str) -> DataFrame:
-    """Store a profile as JSON in the place of the earlier one, and return it as stored."""
-    return _profile_table(profile.sparkSession, folder).replace(profile)
-
-
-def load_baseline(spark: SparkSession, folder: str) -> Baseline | None:
-    """The baseline that was stored last; None if there is none."""
-    table = _profile_table(spark, folder)
-    return Baseline.from_profile(table.read()) if table.exists() else None
-
-
-def set_baseline(
-    transactions: DataFrame,
-    folder: str,
-    run_at: datetime,
-    sample_rows: int | None = None,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Profile the transactions, store the profile and return it as stored.
+def profile_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The stored profile: one JSON record with the columns of ``PROFILE``."""
+    return SnapshotTable(spark, f"{folder}/profile", PROFILE, "json")
 
-    The five batch checks are run and published beside it. Failures are logged but block nothing.
-    """
 
-    def profile() -> DataFrame:
-        return save_baseline(compute_baseline(transactions, run_at, sample_rows, policy), folder)
+def report_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The monitor's reports, one per batch, each with its check results and drift alerts."""
+    return KeyedTable(spark, f"{folder}/reports", ["batch_id"])
 
-    def check() -> None:
-        quality = batch_quality(transactions.withColumn("batch_id", F.lit(0)))
-        results = publish(check_results(quality).drop("batch_id"), f"{folder}/checks")
-        for failure in results.where(~F.col("passed")).collect():
-            _LOG.warning("baseline fails %s on %d rows", failure.check_name, failure.failed_count)
 
-    return run_together(transactions.sparkSession, profile, check)[0]
+def save_baseline(profile: DataFrame, folder: str) -> None:
+    """Store a profile in the place of the earlier one."""
+    profile_table(profile.sparkSession, folder).replace(profile)
 
 
-def report_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The monitor's reports, one per batch, each with its check results and drift alerts."""
-    return KeyedTable(spark, f"{folder}/reports", ["batch_id"])
+def load_baseline(spark: SparkSession, folder: str) -> Baseline | None:
+    """The baseline that was stored last; None if there is none."""
+    table = profile_table(spark, folder)
+    if table.exists():
+        return Baseline.from_profile(table.read())
+    _LOG.warning("there is no baseline in %s: quality is checked, drift is not", folder)
+    return None
 
 
-def run_monitor(
+def run_monitoring(
     batches: DataFrame,
     baseline_folder: str,
     folder: str,
     run_at: datetime,
+    *,
+    set_baseline: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Judge the batches by the stored baseline; store their reports over any earlier ones.
+    """Report on each batch in the place of any earlier report, and return this run's reports.
 
-    Returns the reports of this run.
+    Rows without a ``batch_id`` are one batch. The quality checks always run, and drift is judged by
+    the stored baseline alone. With ``set_baseline`` the rows are not compared with the baseline
+    but become it, whether or not they pass the checks.
     """
     spark = batches.sparkSession
     if batches.isEmpty():
-        _LOG.warning("there are no batches to monitor")
-    baseline = load_baseline(spark, baseline_folder)
-    if baseline is None:
-        _LOG.warning("no baseline in %s: checking quality and skipping drift", baseline_folder)
-    return report_table(spark, folder).upsert(batch_reports(batches, baseline, run_at, policy))
+        _LOG.warning("there are no rows to monitor")
+    if "batch_id" not in batches.columns:
+        batches = batches.withColumn("batch_id", F.lit(0).cast(BIGINT))
 
+    def report() -> DataFrame:
+        baseline = None if set_baseline else load_baseline(spark, baseline_folder)
+        return report_table(spark, folder).upsert(batch_reports(batches, baseline, run_at, policy))
 
-def _profile_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{folder}/profile", PROFILE, "json")
+    def profile() -> None:
+        save_baseline(compute_baseline(batches, run_at, policy), baseline_folder)
+
+    return run_together(spark, report, profile)[0] if set_baseline else report()

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from fundsieve.functions.arithmetic import ceil_to_cent, or_zero
 from fundsieve.functions.rules import is_cash
 from fundsieve.plans.buckets import with_bucket
-from fundsieve.plans.quantiles import SKETCH_ACCURACY, exact_quantiles
+from fundsieve.plans.quantiles import exact_quantiles, sketched_quantiles
 
 _BIN_EDGE = DecimalType(20, 4)
 _STRUCTURING_ZONE = "$9.5K–$9.999K ⚠"
@@ -74,15 +74,15 @@ def amount_histogram(
 
 def approx_amount_profile(transactions: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile per type and overall, from sketches in one scan."""
-    estimates = F.percentile_approx("amount_cad", [0.5, 0.95, 0.99], SKETCH_ACCURACY)
+    p50, p95, p99 = sketched_quantiles("amount_cad", [0.5, 0.95, 0.99])
     return (
         transactions.where(F.isnotnull("amount_cad"))
         .rollup("transaction_type")
         .agg(
             (F.grouping("transaction_type") == 1).alias("is_total"),
             F.count("*").alias("amount_count"),
-            estimates[0].alias("amount_p50"),
-            estimates[1].alias("amount_p95"),
-            estimates[2].alias("amount_p99"),
+            p50.alias("amount_p50"),
+            p95.alias("amount_p95"),
+            p99.alias("amount_p99"),
         )
     )

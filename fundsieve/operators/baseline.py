@@ -106,15 +106,12 @@ def amount_sample(transactions: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame
 
 
 def compute_baseline(
-    transactions: DataFrame,
-    computed_at: datetime,
-    sample_rows: int | None = None,
-    policy: Policy = DEFAULT_POLICY,
+    transactions: DataFrame, computed_at: datetime, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Profile the transactions in one row with the columns of ``PROFILE``.
 
-    The amount distribution is that of all rows. With ``sample_rows`` it is that of the first so
-    many amounts instead, and the profile carries them as ``amount_sample``.
+    The amount distribution is that of all rows. If the policy asks for a sample, it is that of
+    the first amounts instead, and the profile carries them as ``amount_sample``.
     """
     bucket_edges = bucket_probabilities(policy)
     percentiles = [Fraction(percentile, 100) for percentile in _PERCENTILES]
@@ -131,11 +128,11 @@ def compute_baseline(
             )
         ),
     ]
-    if sample_rows is None:
+    if policy.baseline_sample_rows is None:
         buckets = gather_buckets(quantiles.where(slot >= len(percentiles)))
         parts.append(buckets.withColumn("amount_sample", F.lit(None).cast(ArrayType(MONEY))))
     else:
-        sample = local_copy(amount_sample(transactions, sample_rows))
+        sample = local_copy(amount_sample(transactions, policy.baseline_sample_rows))
         in_order = F.sort_array(F.collect_list(F.struct("row_no", "amount_cad")))
         parts.append(sample.agg(in_order["amount_cad"].alias("amount_sample")))
         parts.append(gather_buckets(exact_quantiles(sample, "amount_cad", bucket_edges)))

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from fundsieve.functions.arithmetic import or_false, percent
 from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import broadcast_if_small, null_safe_join
-from fundsieve.plans.quantiles import SKETCH_ACCURACY, exact_quantiles
+from fundsieve.plans.quantiles import exact_quantiles, sketched_quantiles
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY
 
+_QUARTILES = (Fraction(1, 4), Fraction(3, 4))
+
 # Columns of a transaction that an outlier listing leaves out.
 _UNLISTED = ("channel", "counterparty_country", "flag_reason")
 
 
 def exact_quartiles(transactions: DataFrame) -> DataFrame:
     """The interpolated quartiles ``q1`` and ``q3`` of each type's amounts."""
-    quartiles = exact_quantiles(
-        transactions, "amount_cad", [Fraction(1, 4), Fraction(3, 4)], by=["transaction_type"]
-    )
+    quartiles = exact_quantiles(transactions, "amount_cad", _QUARTILES, by=["transaction_type"])
     return quartiles.groupBy("transaction_type").agg(
         F.min("quantile").alias("q1"), F.max("quantile").alias("q3")
     )
@@ -30,11 +30,11 @@ def exact_quartiles(transactions: DataFrame) -> DataFrame:
 
 def approximate_quartiles(transactions: DataFrame) -> DataFrame:
     """Each type's ``amount_count`` and its quartiles from a sketch, which needs only one scan."""
-    quartiles = F.percentile_approx("amount_cad", [0.25, 0.75], SKETCH_ACCURACY)
+    q1, q3 = sketched_quantiles("amount_cad", _QUARTILES)
     return (
         transactions.where(F.isnotnull("amount_cad"))
         .groupBy("transaction_type")
-        .agg(F.count("*").alias("amount_count"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))
+        .agg(F.count("*").alias("amount_count"), q1.alias("q1"), q3.alias("q3"))
     )
 
 

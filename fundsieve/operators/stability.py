@@ -20,7 +20,7 @@ from fundsieve.functions.dates import Period, month_of
 from fundsieve.plans.buckets import constant_array
 from fundsieve.plans.frames import side_by_side, stack
 from fundsieve.plans.joins import broadcast_if_small
-from fundsieve.plans.quantiles import QUANTILE, SKETCH_ACCURACY, exact_quantiles
+from fundsieve.plans.quantiles import QUANTILE, exact_quantiles, sketched_quantiles
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import BIGINT, MONEY
@@ -73,9 +73,8 @@ def approximate_distribution(
     frame: DataFrame, column: str, policy: Policy = DEFAULT_POLICY
 ) -> Distribution:
     """The distribution of ``column`` between sketched quantiles; the counts are still exact."""
-    probabilities = [float(probability) for probability in bucket_probabilities(policy)]
-    (edges,) = frame.agg(F.percentile_approx(column, probabilities, SKETCH_ACCURACY)).first()
-    if edges is None:
+    edges = tuple(frame.agg(*sketched_quantiles(column, bucket_probabilities(policy))).first())
+    if None in edges:
         return Distribution()
     counted = frame.agg(*Distribution(edges).measures(column))
     return Distribution(edges, counted.select(_differences(F.col("up_to"))).first()[0])

@@ -1,4 +1,4 @@
-"""Exact quantiles of a decimal column without sorting it or gathering it in one task.
+"""Quantiles of a decimal column without sorting it or gathering it in one task.
 
 Spark's ``percentile`` holds every distinct value of a group in a single task. Here a first scan
 counts the values in narrow logarithmic bands, which shows the few bands that hold a wanted rank,
@@ -22,13 +22,21 @@ from fundsieve.schemas import BIGINT
 
 QUANTILE = DecimalType(22, 6)
 
-# Accuracy for ``percentile_approx``: an estimate's rank is off by at most one part in this many.
-SKETCH_ACCURACY = 10_000
+# A sketched quantile's rank is off by at most one part in this many.
+_SKETCH_ACCURACY = 2_500
 
 # Each band is 0.4 percent wide, so fewer than 19,000 of them cover all of decimal(18,2).
 _BANDS_PER_E_FOLD = 256
 
 
+def sketched_quantiles(column: str, probabilities: Sequence[float | Fraction]) -> list[Column]:
+    """Aggregates that estimate quantiles in a single scan, one for each probability."""
+    estimates = F.percentile_approx(column, [float(p) for p in probabilities], _SKETCH_ACCURACY)
+    # The sketch holds doubles, and the largest amounts come back rounded past the true extremes.
+    lowest, highest = F.min(column), F.max(column)
+    return [F.greatest(lowest, F.least(highest, estimates[n])) for n in range(len(probabilities))]
+
+
 def exact_quantiles(
     frame: DataFrame, column: str, probabilities: Sequence[Fraction], by: Sequence[str] = ()
 ) -> DataFrame:

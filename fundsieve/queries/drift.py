@@ -21,14 +21,15 @@ def baseline_set_run(
     data_dir: str,
     baseline_dir: str | None = None,
     run_at: datetime | None = None,
-    sample_rows: int | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Check and profile the stored transactions, and store the profile as the baseline."""
     bank, folder = Warehouse(spark, data_dir), output_folder(spark, baseline_dir)
     run_at = run_at or datetime.now(UTC)
-    profile = monitor.set_baseline(bank.transactions, folder, run_at, sample_rows, policy)
-    return profile.select("n_records", *baseline.FIGURES)
+    monitor.run_monitoring(
+        bank.transactions, folder, folder, run_at, set_baseline=True, policy=policy
+    )
+    return monitor.profile_table(spark, folder).read().select("n_records", *baseline.FIGURES)
 
 
 def drift_monitor_run(
@@ -36,24 +37,21 @@ def drift_monitor_run(
     data_dir: str,
     out_dir: str | None = None,
     baseline_dir: str | None = None,
-    set_baseline: bool | None = None,
     run_at: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Check each incoming batch, compare it with the stored baseline and give a verdict.
 
-    With ``set_baseline`` the stored transactions are first made the baseline. That is the default
-    unless ``baseline_dir`` names where a baseline is kept.
+    Unless ``baseline_dir`` names where a baseline is kept, one of the stored transactions is
+    stored first.
     """
     bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     batches, run_at = bank.batches, run_at or datetime.now(UTC)
-    if set_baseline is None:
-        set_baseline = baseline_dir is None
-    baseline_dir = baseline_dir or f"{folder}/baseline"
-    if set_baseline:
+    if baseline_dir is None:
+        baseline_dir = f"{folder}/baseline"
         profile = baseline.compute_baseline(bank.transactions, run_at, policy=policy)
         monitor.save_baseline(profile, baseline_dir)
-    return monitor.run_monitor(batches, baseline_dir, folder, run_at, policy).select(
+    return monitor.run_monitoring(batches, baseline_dir, folder, run_at, policy=policy).select(
         "batch_id",
         "total_records",
         "quality_passed",

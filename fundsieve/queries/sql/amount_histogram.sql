@@ -1,12 +1,12 @@
 WITH kept AS (
-  SELECT *, min(amount_cad) OVER () AS low, max(amount_cad) OVER () - low AS span
+  SELECT *, min(amount_cad::DECIMAL(22, 2)) OVER () AS low, max(amount_cad) OVER () - low AS span
   FROM bank_transactions
   WHERE amount_cad < (
     SELECT quantile_cont(amount_cad::DOUBLE, 0.99)::DECIMAL(22, 4) FROM bank_transactions
   )
 ), binned AS (
   SELECT *, CASE WHEN span = 0 THEN 1
-                 ELSE least(1 + 50 * (100 * (amount_cad - low))::BIGINT // (100 * span)::BIGINT, 50)
+                 ELSE least(1 + (5000 * (amount_cad - low))::HUGEINT // (100 * span)::HUGEINT, 50)
             END::INT AS bin
   FROM kept
 )

@@ -11,11 +11,12 @@ from fundsieve.sources.filesystem import Folder
 from fundsieve.sources.tables import SnapshotTable
 from fundsieve.sources.warehouse import Warehouse
 
+_MAX_FILES = 1_000
 _MAX_ROWS_PER_FILE = 250_000
 
 
 def inbox(
-    spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int = 1_000
+    spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int = _MAX_FILES
 ) -> DataFrame:
     """The rows of the files that arrive in ``folder``, a bounded number of files at a time."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
@@ -23,7 +24,7 @@ def inbox(
 
 
 def replay(warehouse: Warehouse, name: str, folder: str, deliveries: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``deliveries`` micro-batches, to backfill a job.
+    """A stored table as a stream of ``deliveries`` or more micro-batches, to backfill a job.
 
     A table that is a folder is read where it lies, and a restarted job goes on with the files
     added since. A single file is first cut into smaller ones under ``folder``, once.
@@ -36,4 +37,4 @@ def replay(warehouse: Warehouse, name: str, folder: str, deliveries: int = 3) ->
             copy.replace(table, maxRecordsPerFile=rows_per_file)
         table, source = copy.read(), copy.location()
     files_per_delivery = max(ceil(len(table.inputFiles()) / deliveries), 1)
-    return inbox(warehouse.spark, source, table.schema, files_per_delivery)
+    return inbox(warehouse.spark, source, table.schema, min(files_per_delivery, _MAX_FILES))

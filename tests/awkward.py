@@ -15,18 +15,11 @@ from pathlib import Path
 from random import Random
 
 from fundsieve.schemas import TRANSACTIONS
-from tests.tables import day, instant, write_file
+from tests.tables import BIGGEST_AMOUNT, day, instant, write_file
 
 ODD_TEXT = [None, "", " ", "é", 'a,"b"', "two\nlines", "cr\r\nlf", "\\", "null", "\uffff", "😀"]
 CUSTOMER_IDS = [f"C{n:02d}" for n in range(40)] + ["c01", "C01 ", "007", "\uffff", "😀"]
-TYPES = [
-    "Cash Deposit",
-    "Cash Deposit",
-    "Cash Withdrawal",
-    "Wire Transfer",
-    "Cheque Deposit",
-    "POS",
-]
+TYPES = ["Cash Deposit"] * 2 + ["Cash Withdrawal", "Wire Transfer", "Cheque Deposit", "POS"]
 COUNTRIES = ["Canada", "Canada", "Mexico", "Panama", "Nigeria", "Cayman Islands"]
 REASONS = ["STRUCTURING", "ROUND_AMOUNT_CASH", "HIGH_RISK_JURISDICTION", None, ""]
 STATUSES = ["Under Review", "Closed - No Action", "Escalated to FINTRAC"]
@@ -34,18 +27,7 @@ ANALYSTS = ["Analyst A", "Analyst B", "Analyst C"]
 EDGE_AMOUNTS = (
     "-7.05 0 0.01 1000 5000 5000.01 9000 9499.99 9500 9999.99 10000 10000.01 25000".split()
 )
-EDGE_DAYS = [
-    None,
-    day(0),
-    day(1),
-    day(91),
-    day(92),
-    day(182),
-    day(183),
-    day(366),
-    day(367),
-    day(368),
-]
+EDGE_DAYS = [None, date(1, 1, 9), date.max, *map(day, (0, 1, 91, 92, 182, 183, 366, 367, 368))]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
@@ -87,7 +69,8 @@ class _Bank(Random):
 
     def amount(self) -> Decimal | None:
         edge = Decimal(self.choice(EDGE_AMOUNTS))
-        return self.mostly([edge, Decimal(self.randrange(1_200_000)) / 100], [None, edge * 1000])
+        odd = [None, edge * 1000] * 10 + [BIGGEST_AMOUNT, -BIGGEST_AMOUNT]
+        return self.mostly([edge, Decimal(self.randrange(1_200_000)) / 100], odd)
 
     def date(self) -> date | None:
         return self.mostly([day(self.randint(1, 366)), day(self.randint(175, 190))], EDGE_DAYS)

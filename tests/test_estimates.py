@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fundsieve.operators.amounts import approx_amount_profile
 from fundsieve.operators.exposure import approx_active_customers
 from fundsieve.queries import detection, drift, exposure, trends
 from fundsieve.sources.tables import SnapshotTable
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_rows
+from tests.tables import BIGGEST_AMOUNT
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -54,6 +56,12 @@ def test_amount_profile(spark, data_dir, transactions):
             assert_close_in_rank(estimate, probability, values)
 
 
+@pytest.mark.parametrize("amount", [BIGGEST_AMOUNT, -BIGGEST_AMOUNT, BIGGEST_AMOUNT - 5])
+def test_estimates_stay_between_the_extremes(make, amount):
+    profile = approx_amount_profile(make.transactions({"amount_cad": amount}))
+    assert_rows(profile.select("amount_p50", "amount_p99"), [(amount, amount)] * 2)
+
+
 def test_amount_anomalies(spark, data_dir, transactions, folder):
     summary = detection.approx_amount_anomalies(spark, str(data_dir), folder).collect()
     assert sum(row.amount_count for row in summary) == len(sorted_amounts(transactions))

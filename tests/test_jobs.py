@@ -8,9 +8,22 @@ from pathlib import Path
 import pytest
 
 from fundsieve.errors import InputError
-from fundsieve.jobs import alert_queue, audit, csv_load, dashboard, export, feed, filings, monitor
-from fundsieve.jobs import release, report, statistics
+from fundsieve.jobs import (
+    alert_queue,
+    audit,
+    csv_load,
+    dashboard,
+    export,
+    feed,
+    filings,
+    monitor,
+    release,
+    report,
+    statistics,
+)
+from fundsieve.operators.baseline import compute_baseline
 from fundsieve.operators.drift import drift_alerts
+from fundsieve.operators.quality import check_results
 from fundsieve.sources.tables import LogTable, SnapshotTable
 from tests.comparison import assert_rows
 from tests.failures import stopping_at
@@ -89,25 +102,27 @@ def test_dashboard_scores_repeated_customers_and_lists_rejects(make, folder, sna
     assert_rows(snapshot("risk_scores").select("score_breakdown.escalations"), [(0,), (10,), (10,)])
 
 
-def test_failed_checks_do_not_block_a_baseline(spark, make, folder, snapshot):
+def test_failed_checks_are_reported_but_do_not_block_a_baseline(spark, make, folder):
     assert monitor.load_baseline(spark, folder) is None
-    monitor.set_baseline(make.transactions({}), folder, instant(1))
-    monitor.set_baseline(make.transactions(*amounts(-5, 10)), folder, instant(2))
+    for run, rows in enumerate([amounts(900), amounts(-5, 10)], start=1):
+        reports = monitor.run_monitoring(
+            make.transactions(*rows), folder, folder, instant(run), set_baseline=True
+        )
     baseline = monitor.load_baseline(spark, folder)
     assert baseline.totals["n_records"] == 2
     assert baseline.computed_at.timestamp() == instant(2).timestamp()
-    assert_rows(snapshot("checks").where("NOT passed"), [("positive_amounts", False, 1)])
+    assert_rows(check_results(reports).where("NOT passed"), [(0, "positive_amounts", False, 1)])
+    assert drift_alerts(reports).isEmpty()
 
 
 def test_monitor_skips_drift_without_a_baseline_and_replaces_reports(spark, make, folder):
     batches = make.batches(*amounts(900, 901, batch_id=1), *amounts(900, batch_id=2))
-    first = monitor.run_monitor(batches, f"{folder}/baseline", folder, instant(1))
+    first = monitor.run_monitoring(batches, folder, folder, instant(1))
     assert_rows(first.select("psi", "healthy", "baseline_records"), [(None, True, None)] * 2)
 
-    monitor.set_baseline(
-        make.transactions(*amounts(*range(1, 21))), f"{folder}/baseline", instant(2)
-    )
-    monitor.run_monitor(batches.where("batch_id = 1"), f"{folder}/baseline", folder, instant(3))
+    history = make.transactions(*amounts(*range(1, 21)))
+    monitor.save_baseline(compute_baseline(history, instant(2)), folder)
+    monitor.run_monitoring(batches.where("batch_id = 1"), folder, folder, instant(3))
     reports = monitor.report_table(spark, folder).read()
     assert_rows(reports.select("batch_id", "healthy"), [(1, False), (2, True)])
     assert_rows(

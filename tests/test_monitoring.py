@@ -124,8 +124,7 @@ def test_null_reasons_stay_in_the_denominator(make):
 
 def test_a_sampled_baseline_takes_its_buckets_from_the_first_amounts(make):
     rows = make.transactions(*amounts(None, 30, 10, 20, 1000, 2000))
-    profile = compute_baseline(
-        rows, instant(1), sample_rows=3, policy=Policy(psi_buckets=2)
-    ).first()
+    policy = Policy(psi_buckets=2, baseline_sample_rows=3)
+    profile = compute_baseline(rows, instant(1), policy).first()
     assert (profile.amount_sample, profile.edges, profile.counts) == ([30, 10, 20], [20], [1, 2])
     assert (profile.n_records, profile.amount_p50) == (6, 30)

@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from fundsieve import Warehouse
-from fundsieve.jobs.monitor import set_baseline
+from fundsieve.jobs.monitor import save_baseline
+from fundsieve.operators.baseline import compute_baseline
 from fundsieve.operators.risk import customer_risk_scores
 from fundsieve.queries.streams import stream_alert_kpis
 from fundsieve.sources.warehouse import TABLE_SCHEMAS
@@ -157,7 +158,7 @@ def test_scores_follow_both_streams(spark, deliver, folder):
 
 
 def test_a_batch_in_two_deliveries_gets_one_report_on_all_its_rows(spark, deliver, folder):
-    set_baseline(Make(spark).transactions({}), f"{folder}/baseline", instant(1))
+    save_baseline(compute_baseline(Make(spark).transactions({}), instant(1)), f"{folder}/baseline")
     job = MonitorStream(spark, folder)
     for rows in ([{"batch_id": 1}, {"batch_id": 2}], [{"batch_id": 1}]):
         job.start(deliver("incoming_batches", *rows), f"{folder}/baseline").awaitTermination()
