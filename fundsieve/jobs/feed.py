@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundsieve.errors import VerificationError
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.operators.screening import assign_alerts, derive_alerts, screen_feed
+from fundsieve.plans.frames import row_count, side_by_side
 from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
@@ -51,13 +52,17 @@ def upsert_feed(
         )
     )
     origin = F.when(F.col("is_correction"), "updated").otherwise("inserted")
-    written = target.upsert(
-        screen_feed(feed, policy).join(replaced, _KEY, "left").withColumn("origin", origin)
-    )
+    screened = screen_feed(feed, policy).join(replaced, _KEY, "left").withColumn("origin", origin)
+    written = target.upsert(screened, is_new=F.isnull("old_rows"))
 
     after = target.read()
-    (old_rows,) = replaced.agg(or_zero(F.sum("old_rows"))).first()
-    expected, found = before.count() - old_rows + written.count(), after.count()
+    old_rows, rows_before, rows_written, found = side_by_side(
+        replaced.agg(or_zero(F.sum("old_rows")).alias("replaced")),
+        row_count(before, "before"),
+        row_count(written, "written"),
+        row_count(after, "after"),
+    ).first()
+    expected = rows_before - old_rows + rows_written
     if found != expected:
         raise VerificationError(f"the table has {found} rows after the upsert, not {expected}")
     return after

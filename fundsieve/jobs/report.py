@@ -21,7 +21,7 @@ from fundsieve.operators.risk import (
 )
 from fundsieve.operators.structuring import detect_structuring, top_structuring
 from fundsieve.operators.velocity import top_velocity, velocity_analysis
-from fundsieve.plans.frames import stack
+from fundsieve.plans.frames import row_count, stack
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
 from fundsieve.sources.outputs import publish_all
@@ -72,17 +72,13 @@ def report_summary(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The headline figures as ``metric``, ``section_label`` and ``value``."""
-
-    def size(rows: DataFrame, metric: str) -> DataFrame:
-        return rows.agg(F.count("*").alias(metric))
-
     summaries = [
-        size(book.customers, "customers"),
-        size(book.transactions, "transactions"),
-        size(analyses["structuring"], "structuring_customers"),
-        size(analyses["velocity"], "velocity_customers"),
-        size(analyses["critical_customers"], "critical_customers"),
-        size(analyses["jurisdiction_exposure"], "countries"),
+        row_count(book.customers, "customers"),
+        row_count(book.transactions, "transactions"),
+        row_count(analyses["structuring"], "structuring_customers"),
+        row_count(analyses["velocity"], "velocity_customers"),
+        row_count(analyses["critical_customers"], "critical_customers"),
+        row_count(analyses["jurisdiction_exposure"], "countries"),
         alert_kpis(book.alerts, policy),
         quality_summary(analyses["quality_issues"]),
     ]

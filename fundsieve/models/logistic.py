@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from fundsieve.plans.frames import one_row
-from fundsieve.plans.scratch import materialize
+from fundsieve.plans.scratch import counting, materialize
 from fundsieve.schemas import BIGINT, DOUBLE, TEXT, record
 from fundsieve.sources.tables import SnapshotTable
 
+# Each of the optimiser's many passes is a job, so its tasks should not be tiny.
+_CELLS_PER_TASK = 100_000
+
 MODEL = record(intercept=DOUBLE, weights=MapType(TEXT, DOUBLE), examples=BIGINT, positives=BIGINT)
 
 
@@ -63,7 +66,7 @@ def fit_logistic(
     many there are. Weights are kept to ``decimals`` places, which removes the noise of summing in
     a different order on each run. With one label only, the model predicts its smoothed share.
     """
-    cells = materialize(examples.groupBy(*features, "label").count())
+    cells, cell_count = counting(materialize, examples.groupBy(*features, "label").count())
     counts = dict(cells.groupBy("label").sum("count").collect())
     positives, negatives = counts.get(True, 0), counts.get(False, 0)
     total = positives + negatives
@@ -74,7 +77,7 @@ def fit_logistic(
     fitted = LogisticRegression(
         weightCol="count", regParam=1 / total, standardization=False, tol=tolerance, maxIter=500
     ).fit(
-        cells.select(
+        cells.coalesce(math.ceil(cell_count / _CELLS_PER_TASK)).select(
             array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
             F.col("label").cast("double"),
             "count",

@@ -1,19 +1,28 @@
-"""Following money forward in time from escalated customers."""
+"""Following money forward in time from escalated customers.
+
+A *route* leads from ``customer_id`` to ``receiver``. It is open to money that is there by the date
+on which it ``leaves``, and brings it to the receiver on the date on which it ``arrives``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.network.links import escalated_customers, transfer_links
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import repeated_lookups
+from fundsieve.plans.joins import lookup_join, repeated_lookups
 from fundsieve.plans.scratch import checkpoint, counting
 from fundsieve.policy import DEFAULT_POLICY, Policy
 
 # A hop touches only the frontier, but a checkpoint rewrites all customers reached so far.
 _HOPS_PER_CHECKPOINT = 5
 
+# Shortcuts cost joins over all customers, which pay off only once a chain proves this long.
+_HOPS_BEFORE_SHORTCUTS = 30
+
 
 def layering_trace(
     transfers: DataFrame, alerts: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -21,36 +30,66 @@ def layering_trace(
     """The earliest date on which money from an escalated customer can have reached each account.
 
     A source is reached on the date of its first escalated alert. A large transfer reaches its
-    receiver if its sender was reached by then. Only customers whose date has just improved are
-    followed further, until none has.
+    receiver if its sender was reached by then. Customers whose date has just improved are followed
+    further, until none has. Ever longer shortcuts keep a long chain from taking as many steps.
     """
     links = transfer_links(transfers, policy.large_amount).where(F.isnotnull("transfer_date"))
-    # An undated route from each receiver to itself keeps what one hop finds through later hops.
     routes = links.selectExpr(
-        "stack(2, sender, receiver, transfer_date, receiver, receiver, NULL)"
-        " AS (customer_id, receiver, transfer_date)"
-    ).distinct()
+        "sender AS customer_id", "receiver", "transfer_date AS leaves", "transfer_date AS arrives"
+    )
+    # An undated route from each receiver to itself keeps what one hop finds through later hops.
+    stays = routes.selectExpr("receiver AS customer_id", "receiver")
     sources = escalated_customers(alerts.where(F.isnotnull("alert_date"))).selectExpr(
         "customer_id", "first_escalated AS reached_on", "true AS is_source", "true AS improved"
     )
     reached, improved = counting(checkpoint, sources)
-    with repeated_lookups(routes, "customer_id") as along_routes:
+    shortcuts, hops = _ever_longer_shortcuts(routes), 0
+    with repeated_lookups(stack(routes, stays).distinct(), "customer_id") as along_routes:
         while improved:
             frontier = reached.where("improved").select("customer_id", "reached_on")
             for _ in range(_HOPS_PER_CHECKPOINT):
                 frontier = _arrivals(along_routes(frontier))
+            hops += _HOPS_PER_CHECKPOINT
+            if hops > _HOPS_BEFORE_SHORTCUTS:
+                frontier = stack(frontier, _arrivals(next(shortcuts).join(reached, "customer_id")))
             earliest = _earliest(reached, frontier)
             reached, improved = counting(checkpoint, earliest, F.col("improved"))
     return reached.drop("improved")
 
 
+def _ever_longer_shortcuts(routes: DataFrame) -> Iterator[DataFrame]:
+    """At most one route per customer, over 1, 2, 4, ... transfers, then from the start again.
+
+    They follow each customer's last transfer, which stays open longest.
+    """
+    last = F.max(F.struct("leaves", "arrives", "receiver")).alias("last")
+    last_routes = routes.groupBy("customer_id").agg(last).select("customer_id", "last.*")
+    single, single_count = counting(checkpoint, last_routes)
+    while True:
+        shortcuts, count, previous_count = single, single_count, None
+        # Only shortcuts that run into a same-day loop can be doubled without getting fewer.
+        while count != previous_count:
+            yield shortcuts
+            previous_count = count
+            shortcuts, count = counting(checkpoint, _doubled(shortcuts))
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut continued by its receiver's, where that one is still open."""
+    onward = shortcuts.toDF("receiver", "next_leaves", "next_arrives", "next_receiver")
+    return (
+        lookup_join(shortcuts, onward, "receiver", "inner")
+        .where("arrives <= next_leaves")
+        .selectExpr("customer_id", "leaves", "next_arrives AS arrives", "next_receiver AS receiver")
+    )
+
+
 def _arrivals(reached_routes: DataFrame) -> DataFrame:
-    """The earliest date on which each receiver is reached over routes that are open in time."""
-    arrival = F.coalesce("transfer_date", "reached_on")
+    """The earliest date on which each receiver is reached over the routes that are open."""
     return (
-        reached_routes.where(arrival >= F.col("reached_on"))
+        reached_routes.where("leaves IS NULL OR leaves >= reached_on")
         .groupBy(F.col("receiver").alias("customer_id"))
-        .agg(F.min(arrival).alias("reached_on"))
+        .agg(F.min(F.coalesce("arrives", "reached_on")).alias("reached_on"))
     )
 
 

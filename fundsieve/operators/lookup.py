@@ -11,6 +11,7 @@ from fundsieve.functions.arithmetic import or_false
 from fundsieve.functions.rules import in_high_risk_country, is_open
 from fundsieve.functions.text import currency_text, look_up
 from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.scratch import with_true_size
 from fundsieve.policy import DEFAULT_POLICY, Number, Policy
 from fundsieve.schemas import TRANSACTIONS
 from fundsieve.vocabulary import ALL, HIGH_RISK_JURISDICTION, ROUND_AMOUNT_CASH, STRUCTURING
@@ -79,7 +80,7 @@ def customers_under_review(customers: DataFrame, alerts: DataFrame) -> DataFrame
 
 def transactions_under_review(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """The transactions that an open alert names."""
-    named = alerts.where(is_open()).select("transaction_id").distinct()
+    named = with_true_size(alerts.where(is_open()).select("transaction_id").distinct())
     return lookup_join(transactions, named, "transaction_id", "left_semi")
 
 

@@ -12,6 +12,7 @@ from fundsieve.operators.lookup import mark_high_risk, passes_filters
 from fundsieve.plans.buckets import constant_array, with_bucket
 from fundsieve.plans.joins import broadcast_if_small
 from fundsieve.plans.ordering import number_rows
+from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY, TRANSACTIONS
 from fundsieve.vocabulary import ALL
@@ -101,31 +102,19 @@ def page_transactions(
     One scan counts every request's matches per slice of the id range, which shows the slices that
     its page lies in. Only the matches in those slices are then sorted.
     """
-    requests = _normalised(requests)
-    sliced = with_bucket(transactions, "transaction_id", _slice_edges(transactions), "slice")
-    skipped = F.col("page_no").cast("bigint") * F.col("page_size")
-
-    def overlaps_page(first_row: Column, last_row: Column) -> Column:
-        return (last_row > skipped) & (first_row <= skipped + F.col("page_size"))
-
-    request = Window.partitionBy("request_id")
-    before_slice = F.col("through_slice") - F.col("matches")
-    page_slices = (
-        _count_matches(sliced, requests, "slice")
-        .withColumn("through_slice", F.sum("matches").over(request.orderBy("slice")))
-        .join(requests, "request_id")
-        .where(overlaps_page(before_slice + 1, F.col("through_slice")))
-        .select(*requests.columns, "slice", F.min(before_slice).over(request).alias("rows_before"))
-    )
-    nearby = (
-        sliced.join(broadcast_if_small(page_slices), "slice")
+    requests, edges = _normalised(requests), _slice_edges(transactions)
+    sliced = with_bucket(transactions, "transaction_id", edges, "slice")
+    page_slices = materialize(_page_slices(sliced, requests))
+    nearby = materialize(
+        sliced.where(_in_id_range(page_slices, edges))
+        .join(broadcast_if_small(page_slices), "slice")
         .where(_passes_request())
         .select("request_id", "page_no", "page_size", "rows_before", *TRANSACTIONS.names)
     )
     row_no = F.col("rows_before") + F.col("position")
     pages = (
         number_rows(nearby, TRANSACTIONS.names, "position", within=["request_id"])
-        .where(overlaps_page(row_no, row_no))
+        .where(_overlaps_page(row_no, row_no))
         .select("request_id", row_no.alias("row_no"), *TRANSACTIONS.names)
     )
     return mark_high_risk(pages, policy)
@@ -171,6 +160,32 @@ def _passes_request() -> Column:
     return passes_filters(*map(F.col, settings))
 
 
+def _overlaps_page(first_row: Column, last_row: Column) -> Column:
+    skipped = F.col("page_no").cast("bigint") * F.col("page_size")
+    return (last_row > skipped) & (first_row <= skipped + F.col("page_size"))
+
+
+def _page_slices(sliced: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with every ``slice`` that its page lies in, and its ``rows_before`` them."""
+    request = Window.partitionBy("request_id")
+    before_slice = F.col("through_slice") - F.col("matches")
+    return (
+        _count_matches(sliced, requests, "slice")
+        .withColumn("through_slice", F.sum("matches").over(request.orderBy("slice")))
+        .join(requests, "request_id")
+        .where(_overlaps_page(before_slice + 1, F.col("through_slice")))
+        .select(*requests.columns, "slice", F.min(before_slice).over(request).alias("rows_before"))
+    )
+
+
+def _in_id_range(page_slices: DataFrame, edges: Sequence[str]) -> Column:
+    """The range of ids from the first slice to the last, by which the scan skips other files."""
+    first, last = page_slices.agg(F.min("slice"), F.max("slice")).fillna(0).first()
+    transaction_id = F.col("transaction_id")
+    from_start = transaction_id >= edges[first - 1] if first > 0 else F.lit(True)
+    return from_start & (transaction_id < edges[last]) if last < len(edges) else from_start
+
+
 def _count_matches(transactions: DataFrame, requests: DataFrame, *by: str) -> DataFrame:
     """The number of ``matches`` of each accepted request, per value of ``by``.
 
@@ -185,7 +200,7 @@ def _count_matches(transactions: DataFrame, requests: DataFrame, *by: str) -> Da
     any_type = F.lit("any")
     own_type = F.concat(F.lit("type:"), "transaction_type")
     wanted = F.coalesce(F.concat(F.lit("type:"), "wanted_type"), any_type)
-    accepted = requests.where("accepted").withColumn("type_key", wanted)
+    accepted = broadcast_if_small(requests.where("accepted").withColumn("type_key", wanted))
     return (
         cells.withColumn("type_key", F.explode(F.array(any_type, own_type)))
         .join(accepted, "type_key")

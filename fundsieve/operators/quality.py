@@ -11,7 +11,7 @@ from fundsieve.functions.arithmetic import or_false, or_zero, percent
 from fundsieve.functions.dates import date_literal, parse_iso_date
 from fundsieve.plans.frames import side_by_side, stack
 from fundsieve.plans.joins import lookup_join
-from fundsieve.plans.scratch import materialize
+from fundsieve.plans.scratch import with_true_size
 from fundsieve.schemas import TEXT
 
 # The quality score is marked out of eight issues although four are tested, so it ends at 50.
@@ -137,7 +137,7 @@ def alert_reconciliation(transactions: DataFrame, alerts: DataFrame) -> DataFram
     flagged_or_alerted = stack(transactions.where("is_flagged"), alerts).select("transaction_id")
     concerned = lookup_join(
         transactions.select("transaction_id", "amount_cad", "is_flagged"),
-        materialize(flagged_or_alerted.distinct()),
+        with_true_size(flagged_or_alerted.distinct()),
         "transaction_id",
         "left_semi",
     )

@@ -15,7 +15,7 @@ from fundsieve.plans.ordering import top_rows
 from fundsieve.policy import DEFAULT_POLICY, Number, Policy
 from fundsieve.schemas import SCORE
 from fundsieve.sources.warehouse import Book
-from fundsieve.vocabulary import ALL, CRITICAL, HIGH, LOW, MEDIUM
+from fundsieve.vocabulary import ALL, CRITICAL, HIGH, LOW, MEDIUM, RISK_TIERS
 
 # The points of the five score components, their caps, and the cap on the total.
 RATING_POINTS = {LOW: 10, MEDIUM: 40, HIGH: 70}
@@ -25,8 +25,8 @@ JURISDICTION_POINTS, JURISDICTION_CAP = 3, 15
 ESCALATION_POINTS, ESCALATION_CAP = 10, 20
 MAX_SCORE = 100
 
-# The scores at which the tiers Low, Medium and High end.
-LOW_END, MEDIUM_END, HIGH_END = 25, 50, 75
+# The four tiers meet at scores of 25, 50 and 75.
+TIER_WIDTH = 25
 
 COUNTS = ("total_txns", "flagged_txns", "hrc_txn_count", "escalations")
 COMPONENTS = (
@@ -74,13 +74,7 @@ def with_risk_score(features: DataFrame) -> DataFrame:
     The score rounds halves to even, and a score on the end of a tier belongs to that tier. A
     customer without a recognised rating has neither score nor tier.
     """
-    score = F.col("composite_risk_score")
-    tier = (
-        F.when(score <= LOW_END, LOW)
-        .when(score <= MEDIUM_END, MEDIUM)
-        .when(score <= HIGH_END, HIGH)
-        .when(score.isNotNull(), CRITICAL)
-    )
+    tier = _tier(F.ceil(F.col("composite_risk_score").cast("double") / TIER_WIDTH) - 1)
     return (
         _with_components(features)
         .withColumn("composite_risk_score", _from_tenths(F.rint(_total_tenths())))
@@ -100,12 +94,7 @@ def risk_score_breakdown(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFra
     tier comes from the unrounded total, with a total on the end of a tier in the next one.
     """
     total = F.col("total_tenths")
-    tier = (
-        F.when(total < LOW_END * 10, LOW)
-        .when(total < MEDIUM_END * 10, MEDIUM)
-        .when(total < HIGH_END * 10, HIGH)
-        .otherwise(CRITICAL)
-    )
+    tier = _tier(F.least(F.floor(total / (TIER_WIDTH * 10)), F.lit(len(RISK_TIERS) - 1)))
     breakdown = F.struct(
         F.col("score_base").alias("base"),
         F.col("score_pep").alias("pep"),
@@ -221,10 +210,14 @@ def _behaviour(scale: int) -> Column:
 
 def _total_tenths() -> Column:
     """The capped, unrounded total in tenths of a point; null without base points."""
-    whole = F.expr("score_base + score_pep + score_jurisdiction + score_escalations")
-    total = whole * 10 + _behaviour(scale=10)
-    # ``least`` skips nulls and would give a customer without a rating the maximum.
-    return F.when(total > MAX_SCORE * 10, MAX_SCORE * 10).otherwise(total)
+    base = F.col("score_base") * 10
+    rest = F.expr("score_pep + score_jurisdiction + score_escalations") * 10 + _behaviour(scale=10)
+    # The base stays outside ``least``, which skips nulls and would score an unrated customer 100.
+    return base + F.least(rest, MAX_SCORE * 10 - base)
+
+
+def _tier(index: Column) -> Column:
+    return F.get(F.lit(list(RISK_TIERS)), index.cast("int"))
 
 
 def _from_tenths(tenths: Column) -> Column:

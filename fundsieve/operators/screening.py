@@ -72,4 +72,4 @@ def assign_alerts(alerts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     """Spread alerts evenly over the analysts; those on one transaction go to the same analyst."""
     digest = F.conv(F.substring(F.md5("transaction_id"), 1, 8), 16, 10).cast("bigint")
     turn = (digest % len(policy.analysts)).cast("int")
-    return alerts.withColumn("assigned_to", F.lit(list(policy.analysts))[turn])
+    return alerts.withColumn("assigned_to", F.get(F.lit(list(policy.analysts)), turn))

@@ -19,6 +19,11 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
 
 
+def row_count(frame: DataFrame, name: str) -> DataFrame:
+    """One row with the frame's number of rows in column ``name``."""
+    return frame.agg(F.count("*").alias(name))
+
+
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A frame with one row of constants or column expressions."""
     row = spark.range(1, numPartitions=1)

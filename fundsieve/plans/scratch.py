@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundsieve.plans.sizes import estimated_bytes
+from fundsieve.plans.sizes import estimated_bytes, is_small
 from fundsieve.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,6 +37,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_table(frame.sparkSession, frame, scratch_folder(frame.sparkSession, "stage"))
 
 
+def with_true_size(selection: DataFrame) -> DataFrame:
+    """Store a selective result that is about to be joined to a large table, unless it is small.
+
+    The optimizer takes a filtered table to be as large as the whole. Stored, the selection is
+    broadcast if its files are small enough, and the large table is then not shuffled.
+    """
+    return selection if is_small(selection) else materialize(selection)
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but dropped on leaving the block, for jobs that never end."""

@@ -8,7 +8,8 @@ overwritten, renamed or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,16 +18,23 @@ from pyspark.sql.types import StructType
 
 from fundsieve.errors import InputError
 from fundsieve.plans.frames import stack
+from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.scratch import with_true_size
+from fundsieve.schemas import BOOLEAN, record
 from fundsieve.sources.filesystem import Folder
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(.+)")
 _SNAPSHOT = "snapshot"
+_IS_NEW = "_is_new"
 
 
 class _Commit(NamedTuple):
     number: int
     label: str
-    path: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.label}"
 
 
 class _Table:
@@ -47,34 +55,37 @@ class _Table:
 
     def exists(self) -> bool:
         """Whether the table has a complete commit."""
-        return bool(self._commits())
+        return any(self._commits())
+
+    def _attempts(self) -> list[_Commit]:
+        """All commits that were ever begun, newest first."""
+        matches = map(_COMMIT_NAME.fullmatch, reversed(self._folder.children()))
+        return [_Commit(int(match[1]), match[2]) for match in matches if match]
 
-    def _attempts(self) -> list[re.Match]:
-        return [match for match in map(_COMMIT_NAME.fullmatch, self._folder.children()) if match]
+    def _is_complete(self, attempt: _Commit) -> bool:
+        return self._folder.holds(f"{attempt.name}/_SUCCESS")
 
-    def _commits(self) -> list[_Commit]:
-        return [
-            _Commit(int(attempt[1]), attempt[2], f"{self._path}/{attempt[0]}")
-            for attempt in self._attempts()
-            if self._folder.holds(f"{attempt[0]}/_SUCCESS")
-        ]
+    def _commits(self) -> Iterator[_Commit]:
+        """The complete commits, newest first; older ones are checked only when asked for."""
+        return filter(self._is_complete, self._attempts())
 
     def _commit(self, rows: DataFrame, label: str, **write_options: object) -> DataFrame:
         """Write the next commit and return its rows as stored."""
-        if self._schema is not None:
-            rows = rows.select(*self._schema.names)
-        number = max((int(attempt[1]) for attempt in self._attempts()), default=0) + 1
-        commit = _Commit(number, label, f"{self._path}/{number:010d}-{label}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(commit.path, self._format, **write_options)
         if self._schema is None:
             self._schema = rows.schema
+        attempts = self._attempts()
+        commit = _Commit(attempts[0].number + 1 if attempts else 1, label)
+        (
+            rows.select(*self._schema.names)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .save(f"{self._path}/{commit.name}", self._format, **write_options)
+        )
         return self._load([commit])
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             raise InputError(f"no table has been stored at {self._path}")
-        paths = [commit.path for commit in commits]
+        paths = [f"{self._path}/{commit.name}" for commit in commits]
         return self._spark.read.load(paths, self._format, self._schema)
 
 
@@ -87,11 +98,11 @@ class SnapshotTable(_Table):
 
     def location(self) -> str:
         """The folder with the files of the last complete version."""
-        return self._commits()[-1].path
+        return f"{self._path}/{next(self._commits()).name}"
 
     def read(self) -> DataFrame:
         """The last complete version."""
-        return self._load(self._commits()[-1:])
+        return self._load(list(islice(self._commits(), 1)))
 
 
 class LogTable(_Table):
@@ -99,7 +110,7 @@ class LogTable(_Table):
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under this label."""
-        return any(commit.label == label for commit in self._commits())
+        return any(self._is_complete(each) for each in self._attempts() if each.label == label)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, all or none of them, and return them as stored."""
@@ -113,7 +124,7 @@ class LogTable(_Table):
     def append_new(
         self, rows: DataFrame, key: Sequence[str], among: Column | None = None
     ) -> DataFrame:
-        """Add the rows whose ``key`` is not yet in the table, and return those as stored.
+        """Add the rows, one per ``key``, whose key is not yet in the table; return those as stored.
 
         ``among`` narrows the search to the stored rows that could match, so files are skipped.
         """
@@ -124,7 +135,7 @@ class LogTable(_Table):
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._load(self._commits())
+        return self._load(list(self._commits()))
 
 
 class KeyedTable(_Table):
@@ -142,43 +153,49 @@ class KeyedTable(_Table):
         schema: StructType | None = None,
         max_upserts: int = 16,
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema and record(*schema, **{_IS_NEW: BOOLEAN}))
         self._key = list(key)
         self._max_upserts = max_upserts
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, in which a key may repeat, unless it already exists."""
         if not self.exists():
-            self._commit(rows, _SNAPSHOT)
+            self._take_snapshot(rows)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, is_new: Column | bool = False) -> DataFrame:
         """Put ``rows``, one per non-null key, in the place of all stored rows with those keys.
 
-        Returns the given rows as stored.
+        ``is_new`` marks rows whose key is known not to be in the table. Readers need not look for
+        those in the snapshot, and the remaining keys are often few enough to broadcast. Returns
+        the given rows as stored.
         """
-        stored = self._commit(rows, "upsert")
+        stored = self._commit(rows.withColumn(_IS_NEW, F.lit(is_new)), "upsert")
         _, upserts = self._live_commits()
         if len(upserts) > self._max_upserts:
-            self._commit(self.read(), _SNAPSHOT)
-        return stored
+            self._take_snapshot(self.read())
+        return stored.drop(_IS_NEW)
 
     def read(self) -> DataFrame:
         """The table as of its last complete commit."""
         snapshot, upserts = self._live_commits()
-        if not upserts:
-            return self._load(snapshot)
-        latest = self._latest_per_key(upserts)
-        if not snapshot:
-            return latest
-        replaced_keys = self._load(upserts).select(*self._key)
-        return latest.unionByName(self._load(snapshot).join(replaced_keys, self._key, "left_anti"))
+        rows = self._latest_per_key(upserts) if upserts else self._load(snapshot)
+        if snapshot and upserts:
+            replaced = with_true_size(self._load(upserts).where(~F.col(_IS_NEW)).select(*self._key))
+            kept = lookup_join(self._load(snapshot), replaced, self._key, "left_anti")
+            rows = rows.unionByName(kept)
+        return rows.drop(_IS_NEW)
+
+    def _take_snapshot(self, rows: DataFrame) -> None:
+        self._commit(rows.withColumn(_IS_NEW, F.lit(False)), _SNAPSHOT)
 
     def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:
         """The last snapshot, if there is one, and the upserts after it."""
-        commits = self._commits()
-        snapshot = [commit for commit in commits if commit.label == _SNAPSHOT][-1:]
-        since = snapshot[0].number if snapshot else 0
-        return snapshot, [commit for commit in commits if commit.number > since]
+        upserts = []
+        for commit in self._commits():
+            if commit.label == _SNAPSHOT:
+                return [commit], upserts
+            upserts.append(commit)
+        return [], upserts
 
     def _latest_per_key(self, upserts: Sequence[_Commit]) -> DataFrame:
         if len(upserts) == 1:

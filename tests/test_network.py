@@ -76,7 +76,7 @@ def test_money_is_followed_only_forward_in_time(make):
         link("source", "too early", transfer_date=day(9)),
         link("source", "undated", transfer_date=None),
         link("source", "target", transfer_date=day(50)),
-        *chain(["source", *names("M", 12), "target"], transfer_date=day(10)),
+        *chain(["source", *names("M", 1000), "target"], transfer_date=day(10)),
         link("target", "other source", transfer_date=day(11)),
     )
     alerts = make.alerts(
@@ -86,7 +86,7 @@ def test_money_is_followed_only_forward_in_time(make):
         layering_trace(transfers, alerts),
         [
             ("source", day(10), True),
-            *((name, day(10), False) for name in [*names("M", 12), "target"]),
+            *((name, day(10), False) for name in [*names("M", 1000), "target"]),
             ("other source", day(11), True),
         ],
     )
