@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.plans.frames import stack
-from fundsieve.plans.ordering import top_rows
+from fundsieve.plans.ordering import sort_keys, top_rows
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.sources.warehouse import Book
 
 PREVIEW_ROWS = 8
 
 # The order in which each query is shown; a leading minus sorts descending.
-_ORDER = {
+ORDER = {
     "structuring_suspects": ("-near_threshold_txns", "-total_amount", "customer_id"),
     "structuring_suspects_basic": ("-near_threshold_txns", "-total_amount", "customer_id"),
     "high_risk_jurisdiction": ("-total_exposure_cad", "customer_id", "counterparty_country"),
@@ -32,7 +32,7 @@ _ORDER = {
     "monthly_trend": ("month", "-total_amount", "transaction_type"),
     "monthly_trend_basic": ("month", "-total_amount", "transaction_type"),
 }
-QUERY_NAMES = tuple(_ORDER)
+QUERY_NAMES = tuple(ORDER)
 
 # The two keys, the count and the amount that stand for each query in the overview.
 _OVERVIEW = {
@@ -83,7 +83,7 @@ def preview_named_sql(
     name: str, book: Book, rows: int = PREVIEW_ROWS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The first rows of a catalogue query, numbered in ``row_no``."""
-    return top_rows(run_named_sql(name, book, policy), list(map(_sort_key, _ORDER[name])), rows)
+    return top_rows(run_named_sql(name, book, policy), sort_keys(ORDER[name]), rows)
 
 
 def overview(book: Book, rows: int = PREVIEW_ROWS, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -96,7 +96,3 @@ def overview(book: Book, rows: int = PREVIEW_ROWS, policy: Policy = DEFAULT_POLI
             for name, shown in _OVERVIEW.items()
         )
     )
-
-
-def _sort_key(term: str) -> Column:
-    return F.desc(term[1:]) if term.startswith("-") else F.asc(term)

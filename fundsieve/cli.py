@@ -16,6 +16,7 @@ from typing import get_args
 from fundsieve.errors import VerificationError
 from fundsieve.policy import Policy
 from fundsieve.queries import named_queries
+from fundsieve.queries.presentation import in_reading_order
 from fundsieve.session import build_session
 
 _READERS = {
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if save_to:
         result.write.parquet(save_to)
     else:
-        result.show(shown, truncate=False)
+        in_reading_order(query, result).show(shown, truncate=False)
     return 0
 
 

@@ -9,35 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.functions import rules
 from fundsieve.functions.arithmetic import or_false
-from fundsieve.functions.rules import in_high_risk_country, is_cash, is_decided, is_escalated
 from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.sources.warehouse import Book
-from fundsieve.vocabulary import (
-    HIGH,
-    HIGH_RISK_JURISDICTION,
-    MEDIUM,
-    ROUND_AMOUNT_CASH,
-    STRUCTURING,
-    WIRE_TRANSFER,
-)
-
-_PAYMENT_FEATURES = ("flagged", "wire", "cash", "high_risk_country")
-_REASON_FEATURES = {
-    "reason_structuring": STRUCTURING,
-    "reason_round_cash": ROUND_AMOUNT_CASH,
-    "reason_high_risk": HIGH_RISK_JURISDICTION,
-}
-_CONTEXT_FEATURES = (
-    "rated_medium",
-    "rated_high",
-    "politically_exposed",
-    "new_account",
-    "amount_log2",
-    "amount_to_income_log2",
-)
-FEATURES = (*_PAYMENT_FEATURES, *_REASON_FEATURES, *_CONTEXT_FEATURES)
+from fundsieve.vocabulary import BUSINESS_SEGMENTS, HIGH, MEDIUM, WIRE_TRANSFER
+
+_PAYMENT_FEATURES = ("flagged", "wire", "structuring_hit", "round_cash", "high_risk_country")
+_CUSTOMER_FEATURES = ("rated_medium", "rated_high", "politically_exposed", "business")
+_CONTEXT_FEATURES = ("new_account", "amount_log2", "amount_to_income_log2")
+FEATURES = (*_PAYMENT_FEATURES, *_CUSTOMER_FEATURES, *_CONTEXT_FEATURES)
 
 _NEW_ACCOUNT_DAYS = 730
 
@@ -53,9 +35,8 @@ def transaction_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFra
         F.col("transaction_date").alias("day"),
         "amount_cad",
         *_payment_features(policy),
-        *_reason_features(),
     )
-    escalated = book.alerts.where(is_escalated()).select("transaction_id").distinct()
+    escalated = book.alerts.where(rules.is_escalated()).select("transaction_id").distinct()
     return (
         _with_context(payments, book.customers, book.transactions)
         .groupBy("transaction_id")
@@ -68,25 +49,23 @@ def transaction_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 def alert_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per dated alert: ``day``, the features, and its decision as ``label``, if any."""
-    dated = book.alerts.where(F.isnotnull("alert_date"))
-    alerts = dated.select(
+    alerts = book.alerts.where(F.isnotnull("alert_date")).select(
         "alert_id",
         "transaction_id",
         "customer_id",
         F.col("alert_date").alias("day"),
         "amount_cad",
-        F.when(is_decided(), is_escalated()).alias("label"),
-        *_reason_features(),
+        F.when(rules.is_decided(), rules.is_escalated()).alias("label"),
     )
     payments = book.transactions.select("transaction_id", *_payment_features(policy))
-    alerted_ids = dated.select("transaction_id").distinct()
-    payments = (
+    alerted_ids = alerts.select("transaction_id").distinct()
+    alerted_payments = (
         lookup_join(payments, alerted_ids, "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(*(F.max(name).alias(name) for name in _PAYMENT_FEATURES))
     )
-    with_payment = lookup_join(alerts, payments, "transaction_id").fillna(0, _PAYMENT_FEATURES)
-    examples = _with_context(with_payment, book.customers, dated)
+    examples = lookup_join(alerts, alerted_payments, "transaction_id").fillna(0, _PAYMENT_FEATURES)
+    examples = _with_context(examples, book.customers, alerts)
     return examples.select("alert_id", "day", *FEATURES, "label")
 
 
@@ -103,30 +82,27 @@ def _payment_features(policy: Policy) -> list[Column]:
     return [
         _indicator(F.col("is_flagged")).alias("flagged"),
         _indicator(F.col("transaction_type") == WIRE_TRANSFER).alias("wire"),
-        _indicator(is_cash()).alias("cash"),
-        _indicator(in_high_risk_country(policy)).alias("high_risk_country"),
+        _indicator(rules.is_structuring_hit(policy)).alias("structuring_hit"),
+        _indicator(rules.rule_round_cash(policy)).alias("round_cash"),
+        _indicator(rules.in_high_risk_country(policy)).alias("high_risk_country"),
     ]
 
 
-def _reason_features() -> list[Column]:
-    reason = F.col("flag_reason")
-    return [_indicator(reason == value).alias(name) for name, value in _REASON_FEATURES.items()]
-
-
 def _with_context(rows: DataFrame, customers: DataFrame, source: DataFrame) -> DataFrame:
-    """Add the features that set a row's amount and ``day`` against its customer's profile."""
+    """Add the customer's features to ``rows``, which were derived from the table ``source``."""
     profiles = customers.select(
         "customer_id",
         _indicator(F.col("risk_rating") == MEDIUM).alias("rated_medium"),
         _indicator(F.col("risk_rating") == HIGH).alias("rated_high"),
         _indicator(F.col("is_pep")).alias("politically_exposed"),
+        _indicator(F.col("segment").isin(*BUSINESS_SEGMENTS)).alias("business"),
         "account_opened",
         F.when(F.col("monthly_income_est") > 0, F.col("monthly_income_est")).alias("income"),
     )
     amount = F.col("amount_cad").cast("double")
     return (
         lookup_join(rows, profiles, "customer_id", keys_like=source)
-        .fillna(0, ["rated_medium", "rated_high", "politically_exposed"])
+        .fillna(0, _CUSTOMER_FEATURES)
         .withColumns(
             {
                 "new_account": _indicator(F.datediff("day", "account_opened") < _NEW_ACCOUNT_DAYS),

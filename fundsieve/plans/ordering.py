@@ -11,6 +11,11 @@ from fundsieve.plans.joins import broadcast_if_small, null_safe_join
 from fundsieve.plans.scratch import materialize
 
 
+def sort_keys(terms: Sequence[str]) -> list[Column]:
+    """Column names as sort keys; a leading minus sorts descending."""
+    return [F.desc(term[1:]) if term.startswith("-") else F.asc(term) for term in terms]
+
+
 def top_rows(frame: DataFrame, order_by: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows, numbered from 1 in ``row_no``.
 

@@ -10,6 +10,7 @@ from fundsieve.jobs import alert_queue
 from fundsieve.operators import alerts, risk, screening
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import AS_OF, output_folder
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
 
 
@@ -28,11 +29,13 @@ def alert_kpis(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLI
     return alerts.alert_kpis(Warehouse(spark, data_dir).alerts, policy)
 
 
+@shown_by("dimension", "-alert_count")
 def alert_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert counts by status, by reason and by analyst."""
     return alerts.alert_breakdowns(Warehouse(spark, data_dir).alerts)
 
 
+@shown_by("assigned_to", "-alert_count")
 def alert_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each analyst's queue divides among the statuses."""
     return alerts.alert_aging(Warehouse(spark, data_dir).alerts)
@@ -45,6 +48,7 @@ def open_alert_ages(
     return alerts.open_alert_ages(Warehouse(spark, data_dir).alerts, as_of, policy)
 
 
+@shown_by("queue_position", "assigned_to")
 def alert_triage_queue(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve import catalog
 from fundsieve.policy import DEFAULT_POLICY, Policy
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
 
 
@@ -26,6 +27,18 @@ def run_named_sql(
     return catalog.run_named_sql(name, Warehouse(spark, data_dir).book, policy)
 
 
+def preview_named_sql(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "structuring_suspects",
+    rows: int = catalog.PREVIEW_ROWS,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The first rows of the catalogue query with the given name, numbered."""
+    return catalog.preview_named_sql(name, Warehouse(spark, data_dir).book, rows, policy)
+
+
+@shown_by(*catalog.ORDER["structuring_suspects_basic"])
 def structuring_suspects_basic(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -33,6 +46,7 @@ def structuring_suspects_basic(
     return run_named_sql(spark, data_dir, "structuring_suspects_basic", policy)
 
 
+@shown_by(*catalog.ORDER["high_risk_jurisdiction_basic"])
 def high_risk_jurisdiction_basic(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -40,16 +54,19 @@ def high_risk_jurisdiction_basic(
     return run_named_sql(spark, data_dir, "high_risk_jurisdiction_basic", policy)
 
 
+@shown_by(*catalog.ORDER["alert_aging_basic"])
 def alert_aging_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysts' queues by status, with nothing rounded."""
     return run_named_sql(spark, data_dir, "alert_aging_basic")
 
 
+@shown_by(*catalog.ORDER["pep_exposure_basic"])
 def pep_exposure_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Politically exposed customers without the mean amount or the number of countries."""
     return run_named_sql(spark, data_dir, "pep_exposure_basic")
 
 
+@shown_by(*catalog.ORDER["monthly_trend_basic"])
 def monthly_trend_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend per type without the rolling rate."""
     return run_named_sql(spark, data_dir, "monthly_trend_basic")

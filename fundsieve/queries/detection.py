@@ -17,6 +17,7 @@ from fundsieve.operators import (
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import output_folder
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.outputs import publish
 from fundsieve.sources.warehouse import Warehouse
 
@@ -54,6 +55,7 @@ def flag_transactions(
     return screening.flag_transactions(Warehouse(spark, data_dir).feed.drop("posted_at"), policy)
 
 
+@shown_by("-txn_count", "customer_id")
 def detect_structuring(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -68,6 +70,7 @@ def top_structuring(
     return structuring.top_structuring(detect_structuring(spark, data_dir, policy), limit)
 
 
+@shown_by("-near_threshold_txns", "-total_amount", "customer_id")
 def structuring_suspects(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -76,6 +79,7 @@ def structuring_suspects(
     return structuring.structuring_suspects(bank.transactions, bank.customers, policy)
 
 
+@shown_by("-max_in_7_days", "-income_multiple", "customer_id")
 def structuring_in_context(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -91,6 +95,7 @@ def smurfing_windows(
     return structuring.smurfing_windows(Warehouse(spark, data_dir).transactions, policy)
 
 
+@shown_by("-txn_count")
 def cash_amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash transactions by amount band, to show bunching under the threshold."""
     return amounts.cash_amount_bands(Warehouse(spark, data_dir).transactions)
@@ -108,6 +113,7 @@ def rolling_txn_count(
     return velocity.rolling_txn_count(Warehouse(spark, data_dir).transactions, policy)
 
 
+@shown_by("-max_daily_burst", "customer_id")
 def velocity_analysis(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -129,6 +135,7 @@ def rapid_movement(
     return layering.rapid_movement(Warehouse(spark, data_dir).transactions, policy)
 
 
+@shown_by("-amount_cad", "transaction_id")
 def amount_anomalies(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -155,6 +162,7 @@ def approx_amount_anomalies(
     return outliers.outlier_counts(quartiles, stored)
 
 
+@shown_by("-pattern_count", "-escalations", "customer_id")
 def customer_watchlist(
     spark: SparkSession, data_dir: str, min_patterns: int = 2, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -168,6 +176,7 @@ def rule_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_P
     return tuning.rule_backtest(bank.transactions, bank.alerts, policy)
 
 
+@shown_by("detector", "width", "min_count")
 def threshold_sweep(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from fundsieve.jobs import filings
 from fundsieve.operators import exposure
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import output_folder
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.outputs import publish
 from fundsieve.sources.warehouse import Warehouse
 
 
+@shown_by("-total_cad")
 def jurisdiction_exposure(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -19,6 +21,7 @@ def jurisdiction_exposure(
     return exposure.jurisdiction_exposure(Warehouse(spark, data_dir).transactions, policy)
 
 
+@shown_by("-total_exposure_cad", "customer_id")
 def high_risk_jurisdiction(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -27,6 +30,7 @@ def high_risk_jurisdiction(
     return exposure.high_risk_jurisdiction(bank.transactions, bank.customers, policy)
 
 
+@shown_by("-total_volume_cad", "customer_id")
 def pep_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity of politically exposed customers."""
     bank = Warehouse(spark, data_dir)

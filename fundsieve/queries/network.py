@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.network import communities, ranking, rings, tracing
 from fundsieve.policy import DEFAULT_POLICY, Policy
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
 
 
+@shown_by("-ring_amount", "ring_id", "customer_id")
 def fraud_rings(
     spark: SparkSession, data_dir: str, min_size: int = 3, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -17,6 +19,7 @@ def fraud_rings(
     return rings.fraud_rings(bank.transfers, bank.alerts, min_size, policy)
 
 
+@shown_by("-inner_amount", "group_id", "customer_id")
 def circular_flow_groups(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -32,12 +35,14 @@ def layering_trace(
     return tracing.layering_trace(bank.transfers, bank.alerts, policy)
 
 
+@shown_by("-network_risk", "customer_id")
 def network_risk_rank(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
     """Customers ranked by the risk that flows to them from escalated ones."""
     bank = Warehouse(spark, data_dir)
     return ranking.network_risk_rank(bank.transfers, bank.alerts, bank.customers, steps)
 
 
+@shown_by("-escalated_members", "-cohesion", "community_id", "customer_id")
 def ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network split into close-knit communities that can be reviewed as possible rings."""
     bank = Warehouse(spark, data_dir)

@@ -11,6 +11,7 @@ from fundsieve.jobs import audit
 from fundsieve.operators import lookup, risk, risk_history, stability
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import YEAR, output_folder
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
 from fundsieve.vocabulary import CRITICAL
 
@@ -22,6 +23,7 @@ def customer_risk_features(
     return risk.customer_risk_features(Warehouse(spark, data_dir).book, policy)
 
 
+@shown_by("-composite_risk_score", "customer_id")
 def customer_risk_scores(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def customer_risk_scores(
     return risk.customer_risk_scores(Warehouse(spark, data_dir).book, policy)
 
 
+@shown_by("-composite_risk_score", "customer_id")
 def risk_score_breakdown(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -43,6 +46,7 @@ def risk_distribution(
     return risk.risk_distribution(customer_risk_scores(spark, data_dir, policy))
 
 
+@shown_by("-customer_count")
 def risk_tier_counts(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -64,6 +68,7 @@ def top_critical_customers(
     return risk.top_critical_customers(customer_risk_scores(spark, data_dir, policy), limit)
 
 
+@shown_by("-composite_risk_score", "customer_id")
 def filter_risk_scores(
     spark: SparkSession,
     data_dir: str,

@@ -23,11 +23,16 @@ def filter_transactions(
     date_from: date | None = date(YEAR, 4, 1),
     date_to: date | None = date(YEAR, 9, 30),
     risk_tier: str | None = CRITICAL,
+    page: int | None = None,
+    size: int = paging.TRANSACTION_PAGE_SIZE,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The transactions that pass filters on flag, amount, type, dates and customer tier."""
+    """The transactions that pass filters on flag, amount, type, dates and customer tier.
+
+    With ``page``, only that page of them.
+    """
     book = Warehouse(spark, data_dir).book
-    return lookup.filter_transactions(
+    passing = lookup.filter_transactions(
         book.transactions,
         flagged_only=flagged_only,
         min_amount=min_amount,
@@ -37,6 +42,7 @@ def filter_transactions(
         risk_tier=risk_tier,
         scores=risk.customer_risk_scores(book, policy),
     )
+    return passing if page is None else paging.transaction_page(passing, page, size, policy)
 
 
 def page_transactions(

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.operators import amounts, trends
 from fundsieve.queries.defaults import YEAR
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
 
 
+@shown_by("month", "-total_amount")
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume and flag rate per type, with a running count and a rolling rate."""
     return trends.monthly_trend(Warehouse(spark, data_dir).transactions)

@@ -9,6 +9,9 @@ CASH_TYPES = (CASH_DEPOSIT, CASH_WITHDRAWAL)
 DEPOSIT_TYPES = (CASH_DEPOSIT, CHEQUE_DEPOSIT)
 OUTFLOW_TYPES = (WIRE_TRANSFER, CASH_WITHDRAWAL)
 
+# Customer segments that are firms and not persons.
+BUSINESS_SEGMENTS = ("Small Business", "Commercial")
+
 # Reasons for which a transaction is flagged.
 STRUCTURING = "STRUCTURING"
 ROUND_AMOUNT_CASH = "ROUND_AMOUNT_CASH"

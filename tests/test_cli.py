@@ -37,6 +37,14 @@ def test_a_query_runs_with_a_policy_file_and_saves_its_result(spark, tmp_path, f
     assert_rows(spark.read.parquet(folder), [("C1", 2, 18300, 9150)])
 
 
+def test_results_are_shown_in_reading_order(tmp_path, capsys):
+    rows = cash(9600, 9600, customer_id="fewer") + cash(9600, 9600, 9600, customer_id="most")
+    write_file(tmp_path / "bank_transactions.parquet", "bank_transactions", rows)
+    assert main(["detect_structuring", str(tmp_path), "--show", "1"]) == 0
+    shown = capsys.readouterr().out
+    assert "most" in shown and "fewer" not in shown
+
+
 def test_missing_input_ends_with_a_clear_message(tmp_path, capsys):
     assert main(["drift_monitor_run", str(tmp_path)]) == 1
     assert "table incoming_batches was not found" in capsys.readouterr().err

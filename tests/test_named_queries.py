@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fundsieve.queries import named_queries
+from fundsieve.queries.presentation import in_reading_order
 from fundsieve.queries.sql import expected_sql, has_expected_sql
 from fundsieve.sources.warehouse import TABLE_SCHEMAS
 from tests.awkward import write_awkward_tables
@@ -25,6 +26,7 @@ AWKWARD_SETTINGS = {
 
 def check(session, name, data_dir):
     result = QUERIES[name](session, str(data_dir))
+    assert in_reading_order(QUERIES[name], result).columns == result.columns
     if has_expected_sql(name):
         assert_matches_sql(result, expected_sql(name), data_dir)
     else:
