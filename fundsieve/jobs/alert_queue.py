@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.operators.alerts import apply_changes, latest_changes
 from fundsieve.plans.concurrency import run_together
-from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.joins import lookup_join, narrowed
 from fundsieve.schemas import ALERT_UPDATES, ALERTS, BIGINT, record
 from fundsieve.sources.tables import KeyedTable, LogTable
 
@@ -35,7 +35,7 @@ def merge_alert_updates(alerts: DataFrame, updates: DataFrame, folder: str) -> D
 
     stored = queue.read().drop("update_count")
     named = updates.select("alert_id").distinct()
-    changes = latest_changes(ledger.read(), F.count("*").alias("update_count"))
+    changes = latest_changes(narrowed(ledger.read(), named), F.count("*").alias("update_count"))
     rebuilt = apply_changes(stored, changes.join(named, "alert_id"), "inner")
     unknown = lookup_join(updates, stored.select("alert_id"), "alert_id", "left_anti")
     run_together(

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.network.links import label_ends
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join
@@ -54,12 +55,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
         found.append(labels.where("ancestor = heir").selectExpr("vertex", "ancestor AS component"))
         unsettled = labels.where("ancestor <> heir").select("vertex", F.struct("ancestor", "heir"))
-        edges = checkpoint(
-            edges.join(unsettled.toDF("src", "src_piece"), "src")
-            .join(unsettled.toDF("dst", "dst_piece"), "dst")
-            .where("src_piece = dst_piece")
-            .select("src", "dst")
-        )
+        pieces = label_ends(edges.selectExpr("src AS sender", "dst AS receiver"), unsettled)
+        edges = checkpoint(pieces.where("src = dst").selectExpr("sender AS src", "receiver AS dst"))
 
 
 def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
@@ -68,12 +65,10 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     Which labels are widespread changes with each iteration. Both sides of the join are therefore
     plain shuffles of stored rows, whose hot partitions adaptive execution splits as they arise.
     """
-    labels, changed = counting(
-        checkpoint,
-        edges.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (vertex, label)")
-        .groupBy("vertex")
-        .agg(F.min("label").alias("label"), F.col("vertex").alias("previous"))
-    )
+    lowest = F.min("label").alias("label")
+    first_offers = edges.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (vertex, label)")
+    first_labels = first_offers.groupBy("vertex").agg(lowest, F.col("vertex").alias("previous"))
+    labels, changed = counting(checkpoint, first_labels)
     while changed:
         routes = edges.unionByName(labels.selectExpr("label AS src", "vertex AS dst"))
         passed_on = routes.join(labels.hint("shuffle_hash"), F.expr("src = vertex"))
@@ -84,13 +79,8 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
         if symmetric:
             # The former label is in the same component, and through it all its followers learn.
             offers.append(labels.selectExpr("previous AS vertex", "label"))
-        labels, changed = counting(
-            checkpoint,
-            stack(*offers)
-            .groupBy("vertex")
-            .agg(F.min("label").alias("label"), F.max("previous").alias("previous")),
-            where=F.expr("label < previous"),
-        )
+        chosen = stack(*offers).groupBy("vertex").agg(lowest, F.max("previous").alias("previous"))
+        labels, changed = counting(checkpoint, chosen, where=F.expr("label < previous"))
     return labels.select("vertex", "label")
 
 

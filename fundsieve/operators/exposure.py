@@ -9,8 +9,8 @@ from fundsieve.functions.arithmetic import mean_amount, or_zero, percent
 from fundsieve.functions.dates import month_of
 from fundsieve.functions.rules import in_high_risk_country, rule_high_risk_country
 from fundsieve.operators.velocity import with_customer_and_date
+from fundsieve.plans.joins import narrowed
 from fundsieve.plans.scratch import with_true_size
-from fundsieve.plans.sizes import is_small
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
 
@@ -59,11 +59,8 @@ def pep_exposure(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """The activity of each politically exposed customer, for enhanced due diligence."""
     profile = ("customer_id", "segment", "country_of_origin", "risk_rating")
     peps = with_true_size(customers.where("is_pep").select(*profile))
-    # If there are few enough, other customers' rows are dropped at the scan. Otherwise all rows are
-    # summed first, so that only a customer's totals per country are shuffled.
-    if is_small(peps):
-        transactions = transactions.join(peps, "customer_id", "left_semi")
-    activity = transactions.groupBy("customer_id").agg(
+    relevant = narrowed(transactions, peps.select("customer_id"))
+    activity = relevant.groupBy("customer_id").agg(
         F.count("*").alias("total_transactions"),
         F.sum("amount_cad").alias("total_volume_cad"),
         mean_amount().alias("avg_transaction_cad"),

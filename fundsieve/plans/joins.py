@@ -46,6 +46,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), condition).drop(*renamed.values())
 
 
+def narrowed(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``facts`` without the rows that ``keys`` rules out, provided that this needs no shuffle.
+
+    A saving ahead of an exact join on the same keys. With too many keys to broadcast, all stay.
+    """
+    return facts.join(keys, keys.columns, "left_semi") if is_small(keys) else facts
+
+
 def hot_keys(frame: DataFrame, key: str) -> list:
     """The values of ``key``, null among them, that hold enough rows to overload one task.
 
@@ -92,7 +100,7 @@ def lookup_join(
 
 @contextmanager
 def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function that inner-joins ``facts`` to one lookup after another, as a loop does.
+    """Yield a function that inner-joins ``facts`` to one lookup after another, as a loop does.
 
     The facts, which must be distinct, are salted, partitioned and cached once, on top of a
     checkpoint. Each join then shuffles only its lookup and sorts nothing.

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from fundsieve.errors import InputError
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.joins import lookup_join, narrowed
 from fundsieve.plans.scratch import with_true_size
 from fundsieve.schemas import BOOLEAN, record
 from fundsieve.sources.filesystem import Folder
@@ -130,7 +130,8 @@ class LogTable(_Table):
         """
         if self.exists():
             stored = self.read() if among is None else self.read().where(among)
-            rows = rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+            known = narrowed(stored.select(*key), rows.select(*key))
+            rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
         return self.append(rows)
 
     def read(self) -> DataFrame:

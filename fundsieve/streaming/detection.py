@@ -14,6 +14,7 @@ from fundsieve.functions.rules import is_structuring_hit
 from fundsieve.operators.structuring import structuring_activity
 from fundsieve.operators.velocity import burst_windows
 from fundsieve.plans.concurrency import run_together
+from fundsieve.plans.joins import narrowed
 from fundsieve.sources.tables import KeyedTable, LogTable
 from fundsieve.streaming.job import StreamJob
 
@@ -62,9 +63,8 @@ class VelocityStream(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of transactions that may be delivered more than once."""
-        return self._on_each_delivery(
-            feed.withColumn("problem", self._problem()), "append", self._take_in
-        )
+        checked = feed.withColumn("problem", self._problem())
+        return self._on_each_delivery(checked, "append", self._take_in)
 
     def result(self) -> DataFrame:
         """The bursts so far, including windows that are still open."""
@@ -96,17 +96,20 @@ class VelocityStream(StreamJob):
         day_no, reach = F.unix_date("transaction_date"), self.policy.window_days - 1
         first, last = usable.agg(F.min(day_no), F.max(day_no)).fillna(0).first()
 
-        def within(column: str, days_before: int, days_after: int) -> Column:
-            ends = (
-                F.date_from_unix_date(F.lit(n)) for n in (first - days_before, last + days_after)
-            )
-            return F.col(column).between(*ends)
-
         arrived = usable.select("transaction_id", "customer_id", "transaction_date").distinct()
-        self._accepted.append_new(arrived, ["transaction_id"], within("transaction_date", 0, 0))
-        nearby = self._accepted.read().where(within("transaction_date", reach, reach))
+        same_days = _in_days("transaction_date", first, last)
+        self._accepted.append_new(arrived, ["transaction_id"], among=same_days)
+
+        within_reach = _in_days("transaction_date", first - reach, last + reach)
+        nearby = self._accepted.read().where(within_reach)
+        customers = usable.select("customer_id").distinct()
         self._bursts.upsert(
-            burst_windows(nearby, self.policy)
-            .where(within("window_start", reach, 0))
-            .join(usable.select("customer_id").distinct(), "customer_id")
+            burst_windows(narrowed(nearby, customers), self.policy)
+            .where(_in_days("window_start", first - reach, last))
+            .join(customers, "customer_id", "left_semi")
         )
+
+
+def _in_days(column: str, first: int, last: int) -> Column:
+    """Whether the date lies between two days counted from 1970, in a form that reaches the scan."""
+    return F.col(column).between(*(F.date_from_unix_date(F.lit(day)) for day in (first, last)))

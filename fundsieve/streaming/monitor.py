@@ -31,14 +31,14 @@ class MonitorStream(StreamJob):
         baseline = load_baseline(self.spark, baseline_folder)
         arrived = LogTable(self.spark, f"{self.folder}/arrived")
 
-        def judge(rows: DataFrame, delivery: int) -> None:
+        def report(rows: DataFrame, delivery: int) -> None:
             arrived.append_once(rows, f"delivery-{delivery}")
             first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
             touched = arrived.read().where(F.col("batch_id").between(first, last))
             self._reports.upsert(batch_reports(touched, baseline, datetime.now(UTC), self.policy))
 
-        judged_columns = batches.drop("customer_id", "channel", "counterparty_country")
-        return self._on_each_delivery(judged_columns, "append", judge)
+        monitored = batches.drop("customer_id", "channel", "counterparty_country")
+        return self._on_each_delivery(monitored, "append", report)
 
     def result(self) -> DataFrame:
         """The current reports."""
