@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,7 +12,7 @@ from fundsieve.queries.presentation import in_reading_order
 from fundsieve.queries.sql import expected_sql, has_expected_sql
 from fundsieve.sources.warehouse import TABLE_SCHEMAS
 from tests.awkward import write_awkward_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 from tests.tables import write_file
 
 QUERIES = named_queries()
@@ -27,6 +28,7 @@ AWKWARD_SETTINGS = {
 def check(session, name, data_dir):
     result = QUERIES[name](session, str(data_dir))
     assert in_reading_order(QUERIES[name], result).columns == result.columns
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     if has_expected_sql(name):
         assert_matches_sql(result, expected_sql(name), data_dir)
     else:

@@ -60,4 +60,3 @@ def test_one_customers_profile_reads_only_that_customer(spark, data_root):
 def test_large_tables_are_shuffled_no_more_than_needed(unbroadcast, data_root, name, shuffles):
     plan = plan_of(QUERIES[name](unbroadcast, str(data_root / "sf0.001")))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
