@@ -110,16 +110,16 @@ class LogTable(_Table):
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under this label."""
-        return any(self._is_complete(each) for each in self._attempts() if each.label == label)
+        return bool(self._labelled(label))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, all or none of them, and return them as stored."""
         return self._commit(rows, "rows")
 
-    def append_once(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` unless an earlier run already did so under the same label."""
-        if not self.has(label):
-            self._commit(rows, label)
+    def append_once(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add ``rows`` unless an earlier run did so under the same label; return them as stored."""
+        earlier = self._labelled(label)
+        return self._load(earlier) if earlier else self._commit(rows, label)
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], among: Column | None = None
@@ -138,6 +138,10 @@ class LogTable(_Table):
         """All rows appended so far."""
         return self._load(list(self._commits()))
 
+    def _labelled(self, label: str) -> list[_Commit]:
+        attempts = (attempt for attempt in self._attempts() if attempt.label == label)
+        return list(filter(self._is_complete, attempts))
+
 
 class KeyedTable(_Table):
     """A table whose rows are replaced by key.

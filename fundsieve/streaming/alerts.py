@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +17,29 @@ from fundsieve.plans.scratch import temporary_table
 from fundsieve.schemas import ALERTS
 from fundsieve.sources.outputs import publish
 from fundsieve.sources.tables import KeyedTable, LogTable, SnapshotTable
-from fundsieve.streaming.job import StreamJob
+from fundsieve.streaming.copies import first_arrivals
+from fundsieve.streaming.job import StreamJob, log_delivery
 
 
 class AlertStream(StreamJob):
     """Raises and assigns exactly one alert per flagged transaction of the feed.
 
-    Rows are screened before copies are dropped, so only the ids of flagged ones are kept as state.
+    Rows are screened before copies are dropped, so only flagged ones are kept as state.
     """
 
+    @cached_property
+    def _alerts(self) -> LogTable:
+        return LogTable(self.spark, f"{self.folder}/alerts", ALERTS)
+
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of unscreened transactions."""
-        raised = derive_alerts(flag_transactions(feed, self.policy))
-        alerts = assign_alerts(raised.dropDuplicates(["transaction_id"]), self.policy)
-        return self._writer(alerts, "append").start(f"{self.folder}/alerts", "parquet")
+        raised = first_arrivals(derive_alerts(flag_transactions(feed, self.policy)))
+        alerts = assign_alerts(raised, self.policy)
+        return self._on_each_delivery(alerts, "update", partial(log_delivery, self._alerts))
 
     def result(self) -> DataFrame:
         """The alerts raised so far."""
-        return self.spark.read.schema(ALERTS).parquet(f"{self.folder}/alerts")
+        return self._alerts.read()
 
 
 class HighValueStream(StreamJob):
@@ -57,9 +62,7 @@ class HighValueStream(StreamJob):
                 self._notices.append_once(notices, f"delivery-{delivery}")
 
         high_value = feed.where(is_high_value(self.policy)).select(*shown)
-        return self._on_each_delivery(
-            high_value.dropDuplicates(["transaction_id"]), "append", announce
-        )
+        return self._on_each_delivery(first_arrivals(high_value), "update", announce)
 
     def result(self) -> DataFrame:
         """The notices so far, each with the ``delivery`` that brought it."""

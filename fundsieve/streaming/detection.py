@@ -16,11 +16,12 @@ from fundsieve.operators.velocity import burst_windows
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.joins import narrowed
 from fundsieve.sources.tables import KeyedTable, LogTable
-from fundsieve.streaming.job import StreamJob
+from fundsieve.streaming.copies import first_arrivals
+from fundsieve.streaming.job import StreamJob, log_delivery
 
 
 class StructuringStream(StreamJob):
-    """Keeps the list of structuring suspects current. Only hits are kept as state."""
+    """Keeps the list of structuring suspects current, recounting customers with new hits."""
 
     @cached_property
     def _suspects(self) -> KeyedTable:
@@ -28,11 +29,17 @@ class StructuringStream(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of transactions that may be delivered more than once."""
-        hits = feed.where(is_structuring_hit(self.policy)).dropDuplicates(["transaction_id"])
-        suspects = structuring_activity(hits, self.policy)
-        return self._on_each_delivery(
-            suspects, "update", lambda rows, _: self._suspects.upsert(rows)
+        hits = LogTable(self.spark, f"{self.folder}/hits")
+
+        def recount(rows: DataFrame, delivery: int) -> None:
+            customers = log_delivery(hits, rows, delivery).select("customer_id").distinct()
+            suspects = structuring_activity(narrowed(hits.read(), customers), self.policy)
+            self._suspects.upsert(suspects.join(customers, "customer_id", "left_semi"))
+
+        arriving = feed.where(is_structuring_hit(self.policy)).select(
+            "transaction_id", "customer_id", "transaction_date", "transaction_type", "amount_cad"
         )
+        return self._on_each_delivery(first_arrivals(arriving), "update", recount)
 
     def result(self) -> DataFrame:
         """The current suspects."""

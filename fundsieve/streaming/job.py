@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fundsieve.policy import DEFAULT_POLICY, Policy
+from fundsieve.sources.tables import LogTable
 
 
 @dataclass
@@ -24,14 +25,6 @@ class StreamJob:
     policy: Policy = DEFAULT_POLICY
     every: str | None = None
 
-    def _writer(self, stream: DataFrame, output_mode: str) -> DataStreamWriter:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-        )
-
     def _on_each_delivery(
         self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
@@ -40,4 +33,20 @@ class StreamJob:
         It must be safe to call twice. After a stateful step it must also read all rows exactly
         once, because reading them is what commits the state.
         """
-        return self._writer(stream, output_mode).foreachBatch(store).start()
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(store)
+            .start()
+        )
+
+
+def log_delivery(log: LogTable, rows: DataFrame, delivery: int) -> DataFrame:
+    """Append a micro-batch once, however often it is replayed, and return it as stored."""
+    label = f"delivery-{delivery}"
+    if log.has(label):
+        # The rows are not needed again, but reading them is what commits the stream's state.
+        rows.write.format("noop").mode("append").save()
+    return log.append_once(rows, label)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundsieve.jobs.monitor import load_baseline, report_table
 from fundsieve.operators.drift import batch_reports
 from fundsieve.sources.tables import KeyedTable, LogTable
-from fundsieve.streaming.job import StreamJob
+from fundsieve.streaming.job import StreamJob, log_delivery
 
 
 class MonitorStream(StreamJob):
@@ -32,7 +32,7 @@ class MonitorStream(StreamJob):
         arrived = LogTable(self.spark, f"{self.folder}/arrived")
 
         def report(rows: DataFrame, delivery: int) -> None:
-            arrived.append_once(rows, f"delivery-{delivery}")
+            log_delivery(arrived, rows, delivery)
             first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
             touched = arrived.read().where(F.col("batch_id").between(first, last))
             self._reports.upsert(batch_reports(touched, baseline, datetime.now(UTC), self.policy))

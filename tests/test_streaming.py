@@ -59,7 +59,11 @@ def test_a_table_folder_is_followed_as_it_grows(spark, deliver, tmp_path, folder
     assert_rows(stream_alert_kpis(spark, str(tmp_path), folder), [(4, 25, 10000, 1)])
 
 
-def test_a_copy_after_a_restart_raises_no_second_alert(spark, deliver, folder):
+@pytest.mark.parametrize("after_writing", [False, True], ids=["stop before", "stop after"])
+def test_a_copy_after_a_restart_raises_no_second_alert(spark, deliver, folder, after_writing):
+    stream = deliver("txn_feed", *amounts(9100, 5))
+    with stopping_at("/alerts/", after_writing):
+        AlertStream(spark, folder).start(stream).awaitTermination()
     for rows in (amounts(9100, 5), amounts(9100, 5, 9300)):
         job = AlertStream(spark, folder)
         job.start(deliver("txn_feed", *rows)).awaitTermination()
