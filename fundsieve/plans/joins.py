@@ -86,10 +86,17 @@ def lookup_join(
     lookup rows of those keys are copied to meet them. When ``facts`` is costly to compute,
     ``keys_like`` is a cheaper frame in which the same keys are hot.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
     keys = [on] if isinstance(on, str) else list(on)
     hot = [] if is_small(lookup) else hot_keys(facts if keys_like is None else keys_like, keys[0])
+    return salted_join(facts, lookup, keys, hot, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Sequence, how: str
+) -> DataFrame:
+    """A :func:`lookup_join` for a caller that already knows the ``hot`` values of the first key."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
     if not hot:
         return facts.join(lookup, keys, how)
 

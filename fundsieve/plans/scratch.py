@@ -29,12 +29,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and return it as a Parquet table.
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
+    """Compute ``frame`` now and return it as a Parquet table, written with ``options``.
 
     Readers skip the columns they do not need, and the optimizer learns the result's true size.
     """
-    return _write_table(frame.sparkSession, frame, scratch_folder(frame.sparkSession, "stage"))
+    spark = frame.sparkSession
+    return _write_table(spark, frame, scratch_folder(spark, "stage"), **options)
 
 
 def with_true_size(selection: DataFrame) -> DataFrame:
@@ -89,6 +90,6 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file:{Path(tempfile.gettempdir()).as_posix()}"
 
 
-def _write_table(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+def _write_table(spark: SparkSession, frame: DataFrame, folder: str, **options: str) -> DataFrame:
+    frame.write.options(**options).parquet(f"{folder}/rows")
     return spark.read.schema(frame.schema).parquet(f"{folder}/rows")
