@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundsieve.network.links import label_ends
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.joins import lookup_join, repeated_lookups, salted_join, watch_hot_keys
 from fundsieve.plans.scratch import checkpoint, counting
 
 
@@ -62,28 +62,47 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     """Each ``vertex`` with the lowest ``label`` among itself and all vertices that reach it.
 
-    Which labels are widespread changes with each iteration. Both sides of the join are therefore
-    plain shuffles of stored rows, whose hot partitions adaptive execution splits as they arise.
+    The edges are partitioned once, and only labels that have just changed are sent along them.
     """
     lowest = F.min("label").alias("label")
     first_offers = edges.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (vertex, label)")
     first_labels = first_offers.groupBy("vertex").agg(lowest, F.col("vertex").alias("previous"))
-    labels, changed = counting(checkpoint, first_labels)
-    while changed:
-        routes = edges.unionByName(labels.selectExpr("label AS src", "vertex AS dst"))
-        passed_on = routes.join(labels.hint("shuffle_hash"), F.expr("src = vertex"))
-        offers = [
-            labels.selectExpr("vertex", "label", "label AS previous"),
-            passed_on.selectExpr("dst AS vertex", "label"),
-        ]
-        if symmetric:
-            # The former label is in the same component, and through it all its followers learn.
-            offers.append(labels.selectExpr("previous AS vertex", "label"))
-        chosen = stack(*offers).groupBy("vertex").agg(lowest, F.max("previous").alias("previous"))
-        labels, changed = counting(checkpoint, chosen, where=F.expr("label < previous"))
+    labels, changed, widespread = _stored(first_labels)
+    with repeated_lookups(edges, "src") as along_edges:
+        while changed:
+            news = labels.where("label < previous")
+            passed_on = along_edges(news.selectExpr("vertex AS src", "label"))
+            offers = [
+                labels.selectExpr("vertex", "label", "label AS previous"),
+                passed_on.selectExpr("dst AS vertex", "label"),
+                labels_of_labels(labels, widespread),
+            ]
+            if symmetric:
+                # The former label is in the same component, and through it all its followers learn.
+                offers.append(news.selectExpr("previous AS vertex", "label"))
+            previous = F.max("previous").alias("previous")
+            chosen = stack(*offers).groupBy("vertex").agg(lowest, previous)
+            labels, changed, widespread = _stored(chosen)
     return labels.select("vertex", "label")
 
 
+def labels_of_labels(labels: DataFrame, widespread: list[int]) -> DataFrame:
+    """Each ``vertex`` with the ``label`` of its label, where that is lower still.
+
+    As a giant component settles, all its vertices ask for one label, so these are salted.
+    """
+    followers = labels.where("label < vertex")
+    answers = followers.selectExpr("vertex AS asked", "label").hint("shuffle_hash")
+    questions = followers.selectExpr("label AS asked", "vertex")
+    return salted_join(questions, answers, ["asked"], widespread, "inner").drop("asked")
+
+
+def _stored(labels: DataFrame) -> tuple[DataFrame, int, list[int]]:
+    """The labels as a checkpoint, how many of them have changed, and the widespread ones."""
+    watched, widespread = watch_hot_keys(labels, "label")
+    return *counting(checkpoint, watched, where=F.expr("label < previous")), widespread()
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src", "src AS dst")
 

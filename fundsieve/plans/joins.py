@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundsieve.plans.scratch import checkpoint, counting
@@ -18,6 +18,7 @@ BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 # A key is hot from one row in this many, so there are never more hot keys than this.
 _HOT_ONE_IN = 200
 _HOT_KEY_SAMPLE = 0.02
+_MIN_HOT_ROWS = 1_000
 
 # The parts of a hot key land in partitions at random, so an even spread takes many of them.
 _MIN_SALTS = 256
@@ -72,6 +73,22 @@ def hot_keys(frame: DataFrame, key: str) -> list:
     return [row[key] for row in counts[1:] if row["rows"] * _HOT_ONE_IN >= counts[0]["rows"]]
 
 
+def watch_hot_keys(frame: DataFrame, key: str) -> tuple[DataFrame, Callable[[], list]]:
+    """The frame, and a function that names its hot keys once the frame has been computed.
+
+    This costs no pass of its own, which suits a loop whose hot keys change with each iteration.
+    """
+    observation = Observation()
+    top = F.expr(f"approx_top_k({key}, {_HOT_ONE_IN}, {5 * _HOT_ONE_IN})")
+    watched = frame.observe(observation, top.alias("top"), F.count("*").alias("rows"))
+
+    def hot() -> list:
+        least = max(observation.get["rows"] / _HOT_ONE_IN, _MIN_HOT_ROWS)
+        return [value for value, rows in observation.get["top"] if rows >= least]
+
+    return watched, hot
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
