@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.plans.scratch import materialize
-from fundsieve.plans.sizes import is_small
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
@@ -69,8 +68,11 @@ def annotate(
 
 
 def hashed(lookup: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join for hashing, so that the wide side need not be sorted."""
-    return lookup if is_small(lookup) else lookup.hint("shuffle_hash")
+    """Mark the narrow side of a join for hashing, so that the wide side need not be sorted.
+
+    These sides grow with the corpus, so they are partitioned at every size and never broadcast.
+    """
+    return lookup.hint("shuffle_hash")
 
 
 def store(frame: DataFrame) -> DataFrame:
