@@ -2,41 +2,41 @@
 
 They come from label propagation (Raghavan, Albert and Kumara, 2007) on two levels: customers first
 gather into small cores, and the cores then into communities. A tie's strength is the share that
-it has in the transfers of its busier end, so the ties of a hub count for almost nothing.
+it has in the transfers of its busier end, so the ties of a hub count for almost nothing. No tie
+is too faint to count: those of a large circle add up, and only their sum is held to a minimum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.network.links import flows, label_ends, transfer_links
 from fundsieve.network.rings import describe_groups
-from fundsieve.plans.joins import lookup_join
-from fundsieve.plans.scratch import checkpoint, materialize
-
-_MOVES_PER_LEVEL = 2
+from fundsieve.plans.frames import stack
+from fundsieve.plans.joins import lookup_join, repeated_lookups
+from fundsieve.plans.scratch import checkpoint, counting, materialize
 
 # Tie strengths are whole multiples of one part in this many, so their sums are exact.
 _FULL_STRENGTH = 2**30
 
-# A tie below this share pulls neither end, so that many of them cannot draw a hub into a circle.
-_FAINTEST_TIE = 0.01
-
 
 def ring_communities(
-    transfers: DataFrame, alerts: DataFrame, merge_pull: float = 0.04
+    transfers: DataFrame, alerts: DataFrame, member_pull: float = 0.1, merge_pull: float = 0.04
 ) -> DataFrame:
     """Every customer with a transfer, with its community and the figures to review that by.
 
     ``cohesion`` is the share of the transfers touching the community that stay inside it. A small,
     cohesive community with ``escalated_members`` is a candidate ring.
 
-    A hub stays alone, and so does a core unless its ties to some community add up to a share of
-    ``merge_pull``. The result is the same on every run.
+    A customer whose ties to its core add up to less than ``member_pull`` stays alone, as a hub
+    does. So does a core unless its ties to some community add up to ``merge_pull``. Labels move
+    until they settle, and the result is the same on every run.
     """
     money_flows = materialize(flows(transfer_links(transfers, above=0)))
-    cores = _gather(money_flows, _FAINTEST_TIE)
+    cores = _gather(money_flows, 0, member_pull)
     core_flows = (
         label_ends(money_flows, cores)
         .groupBy(F.col("src").alias("sender"), F.col("dst").alias("receiver"))
@@ -58,18 +58,47 @@ def ring_communities(
     )
 
 
-def _gather(money_flows: DataFrame, min_pull: float) -> DataFrame:
-    """Each ``node`` that sends or receives, with the ``label`` of the group that it ends up in."""
+def _gather(money_flows: DataFrame, *min_pulls: float) -> DataFrame:
+    """Each ``node`` that sends or receives, with the ``label`` of the group that it ends up in.
+
+    The labels settle under each of the ``min_pulls`` in turn.
+    """
     ties = materialize(_ties(money_flows))
     # Nodes start with the label of their strongest tie, so two that matter most to each other
-    # agree at once instead of swapping labels for ever.
+    # agree at once.
     tie_label = F.xxhash64(F.least("node", "peer"), F.greatest("node", "peer"))
-    labels = _strongest(ties.withColumn("label", tie_label), min_pull)
-    for _ in range(_MOVES_PER_LEVEL):
-        votes = lookup_join(ties, labels.toDF("peer", "label"), "peer", "inner")
-        pulls = votes.groupBy("node", "label").agg(F.sum("strength").alias("strength"))
-        labels = _strongest(pulls, min_pull)
-    return labels
+    labels = ties.withColumn("label", tie_label).groupBy("node").agg(_choice(min_pulls[0]))
+    with repeated_lookups(ties, "peer") as along_ties:
+        for min_pull in min_pulls:
+            labels = _settled(labels, along_ties, min_pull)
+    return materialize(labels)
+
+
+def _settled(
+    labels: DataFrame, along_ties: Callable[[DataFrame], DataFrame], min_pull: float
+) -> DataFrame:
+    """Let all nodes move at once, again and again.
+
+    With symmetric ties and a fixed order among equal pulls, that always ends at rest or swinging
+    between two labellings (Poljak and Sura, 1983). A node that swings takes the lesser of its two
+    labels, as do those that it swaps them with.
+    """
+    labels, moving = counting(checkpoint, labels.withColumn("previous", F.col("label")))
+    history = [F.max(name).alias(name) for name in ("now", "previous")]
+    while moving:
+        votes = along_ties(labels.selectExpr("node AS peer", "label"))
+        # The least possible vote for its own label keeps a node from moving for no gain.
+        own = labels.selectExpr("node", "label", "1L AS strength", "label AS now", "previous")
+        chosen = (
+            stack(votes, own)
+            .groupBy("node", "label")
+            .agg(F.sum("strength").alias("strength"), *history)
+            .groupBy("node")
+            .agg(_choice(min_pull), *history)
+            .toDF("node", "label", "previous", "before")
+        )
+        labels, moving = counting(checkpoint, chosen, where=F.expr("label <> before"))
+    return labels.select("node", F.least("label", "previous").alias("label"))
 
 
 def _ties(money_flows: DataFrame) -> DataFrame:
@@ -81,7 +110,7 @@ def _ties(money_flows: DataFrame) -> DataFrame:
     activity = checkpoint(both_ways.groupBy("sender").agg(transfers))
     pairs = checkpoint(both_ways.groupBy("sender", "receiver").agg(transfers))
     share = F.col("transfers") / F.greatest("src", "dst")
-    pulls = (F.col("sender") != F.col("receiver")) & (share >= _FAINTEST_TIE)
+    pulls = F.col("sender") != F.col("receiver")
     return label_ends(pairs, activity).select(
         F.col("sender").alias("node"),
         F.col("receiver").alias("peer"),
@@ -89,10 +118,9 @@ def _ties(money_flows: DataFrame) -> DataFrame:
     )
 
 
-def _strongest(pulls: DataFrame, min_pull: float) -> DataFrame:
-    """Each node with the label that pulls hardest, or one of its own if none pulls enough."""
+def _choice(min_pull: float) -> Column:
+    """Aggregate: the ``label`` that pulls a node hardest, or one of its own if none pulls enough."""
     # Strength, then the label's low bits to break ties, in one number that needs no sort.
-    strongest = F.max_by("label", F.expr("shiftleft(strength, 32) + (label & 4294967295)"))
+    strongest = F.max_by("label", F.expr("shiftleft(strength, 31) + (label & 2147483647)"))
     pulled_enough = F.max("strength") >= min_pull * _FULL_STRENGTH
-    label = F.when(pulled_enough, strongest).otherwise(F.xxhash64("node"))
-    return materialize(pulls.groupBy("node").agg(label.alias("label")))
+    return F.when(pulled_enough, strongest).otherwise(F.xxhash64("node")).alias("label")

@@ -58,13 +58,8 @@ def layering_trace(
 
 
 def _ever_longer_shortcuts(routes: DataFrame) -> Iterator[DataFrame]:
-    """At most one route per customer, over 1, 2, 4, ... transfers, then from the start again.
-
-    They follow each customer's last transfer, which stays open longest.
-    """
-    last = F.max(F.struct("leaves", "arrives", "receiver")).alias("last")
-    last_routes = routes.groupBy("customer_id").agg(last).select("customer_id", "last.*")
-    single, single_count = counting(checkpoint, last_routes)
+    """At most two routes per customer, over 1, 2, 4, ... transfers, then from the start again."""
+    single, single_count = counting(checkpoint, _likely_routes(routes))
     while True:
         shortcuts, count, previous_count = single, single_count, None
         # Only shortcuts that run into a same-day loop can be doubled without getting fewer.
@@ -74,13 +69,40 @@ def _ever_longer_shortcuts(routes: DataFrame) -> Iterator[DataFrame]:
             shortcuts, count = counting(checkpoint, _doubled(shortcuts))
 
 
+def _likely_routes(routes: DataFrame) -> DataFrame:
+    """The transfers along which a chain is likeliest to go on, one for each customer and ``way``.
+
+    Payments to accounts that never pass the money on are ruled out. Of the others, one way takes
+    the last, which stays open longest, and one the first that incoming money could use.
+    """
+    ends = routes.selectExpr(
+        "stack(2, customer_id, leaves, NULL, receiver, NULL, arrives) AS (customer_id, paid, got)"
+    )
+    spans = checkpoint(
+        ends.groupBy("customer_id").agg(F.min("got").alias("got"), F.max("paid").alias("paid"))
+    )
+    last_payments = spans.selectExpr("customer_id AS receiver", "paid")
+    onward = lookup_join(routes, last_payments, "receiver", "inner").where("arrives <= paid")
+    route = F.struct("leaves", "arrives", "receiver")
+    usable = F.when(F.expr("got IS NULL OR got <= leaves"), route)
+    return (
+        lookup_join(onward, spans.drop("paid"), "customer_id", "inner", keys_like=routes)
+        .groupBy("customer_id")
+        .agg(F.array(F.max(route), F.min(usable)).alias("routes"))
+        .select("customer_id", F.posexplode("routes").alias("way", "route"))
+        .where(F.isnotnull("route"))
+        .select("customer_id", "way", "route.*")
+    )
+
+
 def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Each shortcut continued by its receiver's, where that one is still open."""
-    onward = shortcuts.toDF("receiver", "next_leaves", "next_arrives", "next_receiver")
+    """Each shortcut continued by its receiver's of the same way, where that one is still open."""
+    onward = shortcuts.toDF("receiver", "way", "next_leaves", "next_arrives", "next_receiver")
     return (
-        lookup_join(shortcuts, onward, "receiver", "inner")
+        lookup_join(shortcuts, onward, ["receiver", "way"], "inner")
         .where("arrives <= next_leaves")
-        .selectExpr("customer_id", "leaves", "next_arrives AS arrives", "next_receiver AS receiver")
+        .select("customer_id", "way", "leaves", "next_arrives", "next_receiver")
+        .toDF(*shortcuts.columns)
     )
 
 

@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fundsieve import Warehouse
+from fundsieve.network import components, tracing
 from fundsieve.network.communities import ring_communities
 from fundsieve.network.ranking import network_risk_rank
 from fundsieve.network.rings import circular_flow_groups, fraud_rings
 from fundsieve.network.tracing import layering_trace
+from fundsieve.plans.joins import watch_hot_keys
+from fundsieve.plans.scratch import checkpoint
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_rows
 from tests.tables import day
@@ -149,3 +154,51 @@ def test_circles_are_told_apart_although_a_hub_joins_them(make):
     assert community[circles[0][0]].escalated_members == 2
     assert community[circles[0][0]].cohesion > 0.5
     assert_rows(ring_communities(transfers.repartition(5), alerts), found)
+
+
+def test_large_fully_connected_groups_stay_whole_and_apart(make):
+    groups = [names("A", 110), names("B", 300)]
+    transfers = make.table(
+        "customer_transfers",
+        *(link(*pair) for group in groups for pair in combinations(group, 2)),
+        *(link("hub", member) for group in groups for member in group[:20]),
+        *(link("hub", stranger) for stranger in names("S", 400)),
+    )
+    found = ring_communities(transfers, make.alerts()).where("community_size > 1")
+    assert_rows(found.groupBy("community_id").count(), [("A0000", 110), ("B0000", 300)])
+
+
+def test_senders_and_receivers_that_swap_labels_end_in_one_community(make):
+    pairs = (link(sender, receiver) for sender in names("A", 6) for receiver in names("B", 9))
+    found = ring_communities(make.table("customer_transfers", *pairs), make.alerts())
+    assert_rows(found.groupBy("community_id").count(), [("A0000", 15)])
+
+
+def test_a_giant_component_spreads_over_tasks_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(64_000, numPartitions=64)
+    labels = rows.selectExpr("id AS vertex", "if(id > 1, 1L, 0L) AS label")
+    watched, widespread = watch_hot_keys(labels, "label")
+    jumped = components.labels_of_labels(checkpoint(watched), widespread())
+    per_task = [row["count"] for row in jumped.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 63_998 and max(per_task) < 0.3 * sum(per_task)
+
+
+def test_side_payments_do_not_slow_the_tracing_of_a_chain(make):
+    accounts = names("L", 201)
+    steps = [link(*pair, transfer_date=day(n + 2)) for n, pair in enumerate(pairwise(accounts))]
+    side_payments = [
+        *(link(account, f"shop of {account}", transfer_date=day(300)) for account in accounts),
+        *(link(account, "landlord", transfer_date=day(290)) for account in accounts),
+        link("landlord", "bank", transfer_date=day(310)),
+    ]
+    rounds = []
+    for rows, reached in ((steps, 201), (steps + side_payments, 404)):
+        with patch.object(tracing, "_earliest", wraps=tracing._earliest) as round_ends:
+            found = layering_trace(
+                make.table("customer_transfers", *rows), make.alerts(escalation("L0000"))
+            )
+        assert found.count() == reached
+        rounds.append(round_ends.call_count)
+    assert rounds[1] <= rounds[0] + 1 < 200 / tracing._HOPS_PER_CHECKPOINT / 2
