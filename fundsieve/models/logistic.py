@@ -19,6 +19,7 @@ from fundsieve.sources.tables import SnapshotTable
 
 # Each of the optimiser's many passes is a job, so its tasks should not be tiny.
 _CELLS_PER_TASK = 100_000
+_MAX_ITERATIONS = 500
 
 MODEL = record(intercept=DOUBLE, weights=MapType(TEXT, DOUBLE), examples=BIGINT, positives=BIGINT)
 
@@ -75,7 +76,11 @@ def fit_logistic(
         return LogisticModel(prior, dict.fromkeys(features, 0.0), total, positives)
 
     fitted = LogisticRegression(
-        weightCol="count", regParam=1 / total, standardization=False, tol=tolerance, maxIter=500
+        weightCol="count",
+        regParam=1 / total,
+        standardization=False,
+        tol=tolerance,
+        maxIter=_MAX_ITERATIONS,
     ).fit(
         cells.coalesce(math.ceil(cell_count / _CELLS_PER_TASK)).select(
             array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
@@ -83,5 +88,7 @@ def fit_logistic(
             "count",
         )
     )
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the fit did not converge in {_MAX_ITERATIONS} iterations")
     weights = {name: round(float(w), decimals) for name, w in zip(features, fitted.coefficients)}
     return LogisticModel(round(fitted.intercept, decimals), weights, total, positives)

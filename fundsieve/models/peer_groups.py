@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,9 @@ from fundsieve.policy import DEFAULT_POLICY, Policy
 
 BEHAVIOUR = ("log_txn_count", "log_mean_amount", "cash_share", "high_risk_share")
 
-_SEED_SAMPLE = 4_000
-# Seeding is restarted until it has gone over this many points; few points need more restarts.
-_SEED_EFFORT = 40_000
-_MAX_RESTARTS = 200
-_MAX_ITERATIONS = 50
+# This many differently seeded clusterings share each pass, until none gains this share in a step.
+_RUNS = 16
+_RUN_GAIN = 0.02
 # Clustering ends once no more than this share of customers would change groups again.
 _SETTLED_SHARE = 0.02
 # Floating-point sums vary with their order; to this many decimals they are the same on each run.
@@ -72,19 +71,18 @@ def customer_behaviour(transactions: DataFrame, policy: Policy = DEFAULT_POLICY)
 def fit_peer_groups(behaviour: DataFrame, groups: int = 8) -> PeerModel:
     """Cluster :func:`customer_behaviour`, which is read several times and should be stored.
 
-    Lloyd's iterations run on all customers. Their starting centres come from a fixed-size sample
-    chosen by hash; Spark ML's own seeding would change with how the rows are partitioned.
+    Seeding and Lloyd's iterations both run on all customers, and only centres are collected. Lots
+    are drawn by hash; Spark ML's own seeding would change with how the rows are partitioned.
     """
     means, spreads = _scaling(behaviour)
     points = _standardised(behaviour, means, spreads)
-    centres = _starting_centres(points, groups)
-    group_means = _group_means(points, centres)
-    for _ in range(_MAX_ITERATIONS):
+    centres = _best_run(points, _seeds(points, groups))
+    while True:
+        group_means = _group_means(points, centres)
         moving = (_nearest(centres) != _nearest(group_means)).cast("int")
         if points.agg(or_zero(F.avg(moving))).first()[0] <= _SETTLED_SHARE:
-            break
-        centres, group_means = group_means, _group_means(points, group_means)
-    return PeerModel(means, spreads, centres, group_means)
+            return PeerModel(means, spreads, centres, group_means)
+        centres = group_means
 
 
 def _scaling(behaviour: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -126,50 +124,51 @@ def _group_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     return means.round(_DECIMALS)
 
 
-def _starting_centres(points: DataFrame, groups: int) -> np.ndarray:
-    """The best of several k-means runs on a weighted sample that stands in for all points.
+def _seeds(points: DataFrame, groups: int) -> np.ndarray:
+    """The starting centres of each run, by k-means++ (Arthur and Vassilvitskii, 2007).
 
-    Points far from the overall mean are likelier to be drawn and weigh less for it, so that small
-    outlying groups are not missed (lightweight coresets; Bachem, Lucic and Krause, 2018).
+    The customer whose squared distance over an exponential lot is greatest is a draw with odds in
+    proportion to that distance, which makes each draw one aggregate.
     """
-    importance = _squared_distances(np.zeros((1, len(BEHAVIOUR))))[0] + len(BEHAVIOUR)
-    lot = (F.pmod(F.xxhash64("customer_id"), F.lit(2**52)) + 1) / 2**52
-    sample = np.array(
-        points.select(importance / lot, importance, *BEHAVIOUR)
-        .toDF("priority", "importance", *BEHAVIOUR)
-        .orderBy(F.desc("priority"))
-        .take(_SEED_SAMPLE)
+    centres = np.zeros((_RUNS, groups, len(BEHAVIOUR)))
+    for group in range(groups):
+        drawn = F.pmod(F.xxhash64("customer_id", "run", F.lit(group)), F.lit(2**50))
+        odds = F.col("gap") + 10.0**-_DECIMALS if group else F.lit(1.0)
+        entrants = _in_each_run(points, centres).withColumn(
+            "claim", odds / -F.ln((drawn + 0.5) / 2**50)
+        )
+        winners = entrants.groupBy("run").agg(*(F.max_by(name, "claim") for name in BEHAVIOUR))
+        for run, *point in winners.collect():
+            centres[run, group:] = point
+    return centres
+
+
+def _best_run(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Improve all runs side by side, and return the centres of the one with the least cost."""
+    costs = np.full(_RUNS, np.inf)
+    while True:
+        previous_costs, costs = costs, np.zeros(_RUNS)
+        figures = (F.sum("gap"), *map(F.avg, BEHAVIOUR))
+        groups = _in_each_run(points, centres).groupBy("run", "group").agg(*figures)
+        for run, group, cost, *mean in groups.collect():
+            centres[run, group] = np.round(mean, _DECIMALS)
+            costs[run] += cost
+        if (costs >= (1 - _RUN_GAIN) * previous_costs).all():
+            return centres[np.isclose(costs, costs.min()).argmax()]
+
+
+def _in_each_run(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point in each ``run``, with its nearest ``group`` and the squared ``gap`` to that."""
+    runs, groups, width = centres.shape
+    # The centres are data and not code, so that every pass can reuse the first one's compiled plan.
+    flat = F.from_json(F.lit(json.dumps(centres.reshape(runs, -1).tolist())), "array<array<double>>")
+    gaps = (
+        " + ".join(f"pow({name} - flat[{start + n}], 2)" for n, name in enumerate(BEHAVIOUR))
+        for start in range(0, groups * width, width)
+    )
+    return (
+        points.select("*", F.posexplode(flat).alias("run", "flat"))
+        .withColumn("gaps", F.expr(f"array({', '.join(gaps)})"))
+        .withColumn("gap", F.array_min("gaps"))
+        .withColumn("group", F.array_position("gaps", F.col("gap")) - 1)
     )
-    if not len(sample):
-        return np.zeros((1, len(BEHAVIOUR)))
-    cutoff = sample[-1, 0] if len(sample) == _SEED_SAMPLE else 0
-    weights = np.maximum(cutoff / sample[:, 1], 1)
-    random = np.random.default_rng(0)
-    restarts = min(_SEED_EFFORT // len(sample), _MAX_RESTARTS)
-    runs = [_local_kmeans(sample[:, 2:], weights, groups, random) for _ in range(restarts)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _local_kmeans(
-    points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run on a small sample."""
-
-    def gaps_to(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    while len(centres) < groups and odds.sum() > 0:
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * gaps_to(centres).min(axis=1)
-
-    cost = np.inf
-    for _ in range(_MAX_ITERATIONS):
-        gaps = gaps_to(centres)
-        previous_cost, cost = cost, weights @ gaps.min(axis=1)
-        if cost >= 0.999 * previous_cost:
-            break
-        nearest = gaps.argmin(axis=1)
-        for group in np.unique(nearest):
-            centres[group] = np.average(points[nearest == group], 0, weights[nearest == group])
-    return cost, centres
