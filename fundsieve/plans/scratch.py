@@ -20,13 +20,32 @@ from fundsieve.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUNAWAY_ESTIMATE = 2**2048
+_SCOPE_PROPERTY = "fundsieve.scratch.scope"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that goes when the application ends."""
-    path = f"{_shared_root(spark)}/fundsieve-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It goes when the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return _new_folder(spark, scope or _shared_root(spark), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables made inside the block on leaving it, as a long session should.
+
+    Frames made in the block may read those tables, so write or collect results before it ends.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        Folder(spark, folder).delete()
 
 
 def materialize(frame: DataFrame, **options: str) -> DataFrame:
@@ -65,9 +84,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """
     if estimated_bytes(frame) > _RUNAWAY_ESTIMATE:
         return materialize(frame)
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints"))
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_new_folder(spark, _shared_root(spark), "checkpoints"))
     return frame.checkpoint()
 
 
@@ -81,6 +100,12 @@ def counting(
     return stored, observation.get["rows"]
 
 
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent}/fundsieve-{purpose}-{uuid.uuid4().hex}"
+    Folder(spark, path).create_temporary()
+    return path
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -29,6 +29,11 @@ class Folder:
         entries = self._filesystem.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def children_holding(self, name: str) -> set[str]:
+        """The names of the subfolders that hold ``name``, found in one request."""
+        entries = self._filesystem.globStatus(self._path.suffix(f"/*/{name}")) or []
+        return {entry.getPath().getParent().getName() for entry in entries}
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from copy import copy
 from itertools import islice
-from typing import NamedTuple
+from math import inf
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,15 +54,43 @@ class _Table:
         self._folder = Folder(spark, folder)
         self._schema = schema
         self._format = file_format
+        self._last_visible = inf
 
     def exists(self) -> bool:
         """Whether the table has a complete commit."""
         return any(self._commits())
 
+    def has(self, label: str) -> bool:
+        """Whether a commit was completed under this label."""
+        return bool(self._labelled(label))
+
+    def version(self) -> int:
+        """The number of the last complete commit, or 0."""
+        return next((commit.number for commit in self._commits()), 0)
+
+    def as_of(self, version: int) -> Self:
+        """The table as it stood at a :meth:`version`, for reading."""
+        earlier = copy(self)
+        earlier._last_visible = version
+        return earlier
+
+    def last_commit(self) -> DataFrame:
+        """The rows of the last complete commit."""
+        return self._load(list(islice(self._commits(), 1)))
+
     def _attempts(self) -> list[_Commit]:
         """All commits that were ever begun, newest first."""
         matches = map(_COMMIT_NAME.fullmatch, reversed(self._folder.children()))
-        return [_Commit(int(match[1]), match[2]) for match in matches if match]
+        attempts = (_Commit(int(match[1]), match[2]) for match in matches if match)
+        return [attempt for attempt in attempts if attempt.number <= self._last_visible]
+
+    def _labelled(self, label: str) -> list[_Commit]:
+        attempts = (attempt for attempt in self._attempts() if attempt.label == label)
+        return list(filter(self._is_complete, attempts))
+
+    def _commit_once(self, rows: DataFrame, label: str) -> DataFrame:
+        earlier = self._labelled(label)
+        return self._load(earlier) if earlier else self._commit(rows, label)
 
     def _is_complete(self, attempt: _Commit) -> bool:
         return self._folder.holds(f"{attempt.name}/_SUCCESS")
@@ -96,30 +126,29 @@ class SnapshotTable(_Table):
         """Make ``rows`` the table's content and return them as stored."""
         return self._commit(rows, _SNAPSHOT, **write_options)
 
+    def replace_once(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :meth:`replace`, unless an earlier run did so under the same label."""
+        return self._commit_once(rows, label)
+
     def location(self) -> str:
         """The folder with the files of the last complete version."""
         return f"{self._path}/{next(self._commits()).name}"
 
     def read(self) -> DataFrame:
         """The last complete version."""
-        return self._load(list(islice(self._commits(), 1)))
+        return self.last_commit()
 
 
 class LogTable(_Table):
     """A table that only grows."""
 
-    def has(self, label: str) -> bool:
-        """Whether rows were appended under this label."""
-        return bool(self._labelled(label))
-
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, all or none of them, and return them as stored."""
         return self._commit(rows, "rows")
 
     def append_once(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` unless an earlier run did so under the same label; return them as stored."""
-        earlier = self._labelled(label)
-        return self._load(earlier) if earlier else self._commit(rows, label)
+        return self._commit_once(rows, label)
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], among: Column | None = None
@@ -136,11 +165,8 @@ class LogTable(_Table):
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._load(list(self._commits()))
-
-    def _labelled(self, label: str) -> list[_Commit]:
-        attempts = (attempt for attempt in self._attempts() if attempt.label == label)
-        return list(filter(self._is_complete, attempts))
+        complete = self._folder.children_holding("_SUCCESS")
+        return self._load([attempt for attempt in self._attempts() if attempt.name in complete])
 
 
 class KeyedTable(_Table):
@@ -190,6 +216,15 @@ class KeyedTable(_Table):
             rows = rows.unionByName(kept)
         return rows.drop(_IS_NEW)
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given keys, in a table with one row per key.
+
+        Other rows are dropped as they are read, so the work after that follows the keys' number.
+        """
+        snapshot, upserts = self._live_commits()
+        found = self._versions([*snapshot, *upserts]).join(keys, self._key, "left_semi")
+        return self._newest(found).drop(_IS_NEW)
+
     def _take_snapshot(self, rows: DataFrame) -> None:
         self._commit(rows.withColumn(_IS_NEW, F.lit(False)), _SNAPSHOT)
 
@@ -203,9 +238,12 @@ class KeyedTable(_Table):
         return [], upserts
 
     def _latest_per_key(self, upserts: Sequence[_Commit]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._load(upserts)
-        versions = stack(*(self._load([c]).withColumn("_commit", F.lit(c.number)) for c in upserts))
+        return self._load(upserts) if len(upserts) == 1 else self._newest(self._versions(upserts))
+
+    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
+        return stack(*(self._load([c]).withColumn("_commit", F.lit(c.number)) for c in commits))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_commit"))
         return (
             versions.withColumn("_age", F.row_number().over(newest_first))
