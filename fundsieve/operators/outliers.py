@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_false, percent
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import broadcast_if_small, null_safe_join
+from fundsieve.plans.joins import statistics_join
 from fundsieve.plans.quantiles import exact_quantiles, sketched_quantiles
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY
@@ -51,7 +51,7 @@ def outside_fences(
     )
     is_high = amount > F.col("high")
     return (
-        null_safe_join(transactions, broadcast_if_small(fences), ["transaction_type"])
+        statistics_join(transactions, fences, ["transaction_type"])
         .where((amount < F.col("low")) | is_high)
         .withColumn("is_high", or_false(is_high))
         .drop("low", "high", *_UNLISTED)

@@ -19,7 +19,7 @@ from fundsieve.functions.arithmetic import ceil_to_cent, or_zero
 from fundsieve.functions.dates import Period, month_of
 from fundsieve.plans.buckets import constant_array
 from fundsieve.plans.frames import side_by_side, stack
-from fundsieve.plans.joins import broadcast_if_small
+from fundsieve.plans.joins import statistics_join
 from fundsieve.plans.quantiles import QUANTILE, exact_quantiles, sketched_quantiles
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
@@ -166,7 +166,7 @@ def amount_drift_by_type(
     earlier = typed.where(baseline.holds("transaction_date"))
     by_type = ["transaction_type"]
     quantiles = exact_quantiles(earlier, "amount_cad", bucket_probabilities(policy), by_type)
-    baselines = broadcast_if_small(
+    baselines = materialize(
         gather_buckets(quantiles, by_type).select(
             "transaction_type",
             F.transform("edges", lambda edge: F.ceil(edge, 2).cast(MONEY)).alias("edges"),
@@ -176,7 +176,7 @@ def amount_drift_by_type(
     later = (
         typed.where(current.holds("transaction_date"))
         .withColumn("month", month_of("transaction_date"))
-        .join(baselines, "transaction_type")
+        .transform(statistics_join, baselines.drop("baseline_counts"), by_type)
     )
     keys = ["transaction_type", "month"]
     return (

@@ -47,6 +47,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), condition).drop(*renamed.values())
 
 
+def statistics_join(facts: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each fact its group's ``statistics``, where null is a key like any other.
+
+    They are broadcast if they prove small. Otherwise the join is salted, since even among very
+    many groups one may hold most of the facts.
+    """
+    checked = broadcast_if_small(statistics)
+    if checked is not statistics:
+        return null_safe_join(facts, checked, keys)
+    packed = {"_keys_hash": F.xxhash64(*keys), "_keys": F.struct(*keys)}
+    lookup = statistics.withColumns(packed).drop(*keys)
+    return lookup_join(facts.withColumns(packed), lookup, list(packed), "inner").drop(*packed)
+
+
 def narrowed(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """``facts`` without the rows that ``keys`` rules out, provided that this needs no shuffle.
 

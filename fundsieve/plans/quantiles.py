@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fundsieve.plans.buckets import constant_array
-from fundsieve.plans.joins import broadcast_if_small, null_safe_join
+from fundsieve.plans.joins import statistics_join
 from fundsieve.schemas import BIGINT
 
 QUANTILE = DecimalType(22, 6)
@@ -71,13 +71,15 @@ def exact_quantiles(
         .where(F.exists(steps, borders_on))
         .drop("rows")
     )
-    # Without groups there are at most two wanted bands per probability.
-    wanted_bands = broadcast_if_small(wanted_bands) if by else F.broadcast(wanted_bands)
+    if by:
+        wanted = statistics_join(values, wanted_bands, [*by, "band"])
+    else:
+        # Without groups there are at most two wanted bands per probability.
+        wanted = values.join(F.broadcast(wanted_bands), "band")
 
     within_band = Window.partitionBy(*by, "band").orderBy("value")
     neighbours = (
-        null_safe_join(values, wanted_bands, [*by, "band"])
-        .groupBy(*by, "band", "rows_below", "last_rank", "value")
+        wanted.groupBy(*by, "band", "rows_below", "last_rank", "value")
         .agg(F.count("*").alias("rows"))
         .withColumn("rows_below", rows_below + F.sum(rows).over(within_band) - rows)
         .select("*", F.posexplode(steps).alias("slot", "step"))
