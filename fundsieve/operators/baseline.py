@@ -16,7 +16,7 @@ from fundsieve.plans.frames import local_copy, side_by_side
 from fundsieve.plans.ordering import top_rows
 from fundsieve.plans.quantiles import QUANTILE, exact_quantiles
 from fundsieve.policy import DEFAULT_POLICY, Number, Policy
-from fundsieve.schemas import BIGINT, DOUBLE, MONEY, MONEY_TOTAL, TIMESTAMP, record
+from fundsieve.schemas import BIGINT, DOUBLE, MONEY_TOTAL, TIMESTAMP, record
 from fundsieve.vocabulary import HIGH_RISK_JURISDICTION, STRUCTURING
 
 SAMPLE_ROWS = 500
@@ -56,7 +56,6 @@ PROFILE = record(
     **dict.fromkeys(FIGURES, DOUBLE),
     edges=ArrayType(QUANTILE),
     counts=ArrayType(BIGINT),
-    amount_sample=ArrayType(MONEY),
     computed_at=TIMESTAMP,
 )
 
@@ -108,11 +107,7 @@ def amount_sample(transactions: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame
 def compute_baseline(
     transactions: DataFrame, computed_at: datetime, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Profile the transactions in one row with the columns of ``PROFILE``.
-
-    The amount distribution is that of all rows. If the policy asks for a sample, it is that of
-    the first amounts instead, and the profile carries them as ``amount_sample``.
-    """
+    """Profile all the transactions in one row with the columns of ``PROFILE``."""
     bucket_edges = bucket_probabilities(policy)
     percentiles = [Fraction(percentile, 100) for percentile in _PERCENTILES]
     quantiles = local_copy(
@@ -127,16 +122,8 @@ def compute_baseline(
                 for index, percentile in enumerate(_PERCENTILES)
             )
         ),
+        gather_buckets(quantiles.where(slot >= len(percentiles))),
     ]
-    if policy.baseline_sample_rows is None:
-        buckets = gather_buckets(quantiles.where(slot >= len(percentiles)))
-        parts.append(buckets.withColumn("amount_sample", F.lit(None).cast(ArrayType(MONEY))))
-    else:
-        sample = local_copy(amount_sample(transactions, policy.baseline_sample_rows))
-        in_order = F.sort_array(F.collect_list(F.struct("row_no", "amount_cad")))
-        parts.append(sample.agg(in_order["amount_cad"].alias("amount_sample")))
-        parts.append(gather_buckets(exact_quantiles(sample, "amount_cad", bucket_edges)))
-
     ratios = {
         name: F.try_divide(F.col(part).cast("double"), whole)
         for name, (part, whole) in RATIOS.items()

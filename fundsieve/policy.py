@@ -44,8 +44,6 @@ class Policy:
     psi_investigate: Number = Decimal("0.1")
     psi_drift: Number = Decimal("0.2")
     psi_critical: Number = Decimal("0.3")
-    # A baseline's buckets come from its first so many amounts; None takes them from all.
-    baseline_sample_rows: int | None = None
 
     # Relative change from the baseline at which a batch metric alerts; None switches it off.
     flag_rate_limit: Number | None = Decimal("0.05")

@@ -122,9 +122,8 @@ def test_null_reasons_stay_in_the_denominator(make):
     assert profile.first().structuring_rate == 0.25
 
 
-def test_a_sampled_baseline_takes_its_buckets_from_the_first_amounts(make):
+def test_a_baseline_takes_its_buckets_from_all_amounts(make):
     rows = make.transactions(*amounts(None, 30, 10, 20, 1000, 2000))
-    policy = Policy(psi_buckets=2, baseline_sample_rows=3)
-    profile = compute_baseline(rows, instant(1), policy).first()
-    assert (profile.amount_sample, profile.edges, profile.counts) == ([30, 10, 20], [20], [1, 2])
+    profile = compute_baseline(rows, instant(1), Policy(psi_buckets=2)).first()
+    assert (profile.edges, profile.counts) == ([30], [2, 3])
     assert (profile.n_records, profile.amount_p50) == (6, 30)
