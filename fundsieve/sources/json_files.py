@@ -44,18 +44,18 @@ def parse_assets(assets: DataFrame, datasets: Sequence[str] = tuple(BASE_DATASET
     A field that is missing or of the wrong JSON type is null.
     """
     fields = {field.name: field.dataType for name in datasets for field in BASE_DATASETS[name]}
-    untyped = record(**dict.fromkeys(fields, VariantType()))
-    # On its own, ``from_json`` takes a lone object for an array and ignores trailing text. As the
-    # first of two elements, the text parses to a pair only if it is exactly one array.
+    untyped = record(**dict.fromkeys([*fields, "_seal"], VariantType()))
+    # On its own, ``from_json`` takes a lone object for an array and ignores trailing text. The text
+    # is therefore made the first of two elements. The second is its hash, which it cannot forge.
+    seal = F.sha2("json_text", 256)
     pair = F.from_json(
-        F.concat(F.lit("["), F.col("json_text"), F.lit(",null]")),
+        F.concat(F.lit("["), F.col("json_text"), F.lit(',[{"_seal":"'), seal, F.lit('"}]]')),
         ArrayType(ArrayType(untyped)),
         _STRICT_JSON,
     )
     records = F.get("pair", 0)
-    readable = (
-        (F.array_size("pair") == 2) & F.get("pair", 1).isNull() & ~F.exists(records, F.isnull)
-    )
+    is_sealed = F.get(F.get("pair", 1), 0)["_seal"].try_cast(TEXT) == seal
+    readable = (F.array_size("pair") == 2) & is_sealed & ~F.exists(records, F.isnull)
     return (
         assets.withColumn("pair", F.when(F.col("dataset").isin(*datasets), pair))
         .select("asset_id", "dataset", F.when(readable, records).alias("records"))

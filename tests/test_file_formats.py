@@ -126,6 +126,7 @@ def test_only_complete_arrays_of_objects_are_read(make):
         "[{'a': 1}]",
     ]
     broken += ['[{}], "more": []', '[{}], "complete": true}']
+    broken += ["[{}],null]", "[{}],null] junk", '[{}],[{"_seal":""}]]']
     parsed = parse_assets(make.table("json_assets", *({"json_text": t} for t in readable + broken)))
     records = asset_records(parsed, "transactions")
     assert_rows(records.select("asset_id", "record_no"), [(2, 1), (3, 1), (3, 2)])
