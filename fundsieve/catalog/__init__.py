@@ -10,7 +10,6 @@ from __future__ import annotations
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundsieve.plans.frames import stack
 from fundsieve.plans.ordering import sort_keys, top_rows
@@ -67,14 +66,17 @@ def query_text(name: str) -> str:
 
 def run_named_sql(name: str, book: Book, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All rows of a catalogue query."""
-    text = query_text(name)
+    # A parameter holds one value, so the list of countries becomes a list of parameters.
+    countries = {f"country_{n}": country for n, country in enumerate(policy.high_risk_countries)}
+    markers = ", ".join(f":{marker}" for marker in countries) or "NULL"
+    text = query_text(name).replace(":high_risk_countries", markers)
     expose(book)
     parameters = {
         "threshold": policy.reporting_threshold,
         "band": policy.structuring_band,
         "min_hits": policy.structuring_min_hits,
         "large_amount": policy.large_amount,
-        "high_risk_countries": F.lit(list(policy.high_risk_countries)),
+        **countries,
     }
     return book.transactions.sparkSession.sql(text, args=parameters)
 

@@ -7,7 +7,7 @@ WITH dealings AS (
          count_if(is_flagged) AS already_flagged,
          count_if(NOT is_flagged) AS unflagged_exposure
   FROM transactions
-  WHERE amount_cad > :large_amount AND array_contains(:high_risk_countries, counterparty_country)
+  WHERE amount_cad > :large_amount AND counterparty_country IN (:high_risk_countries)
   GROUP BY ALL
 )
 SELECT customer_id, risk_rating, is_pep, dealings.* EXCEPT (customer_id)

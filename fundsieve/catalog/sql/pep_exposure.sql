@@ -1,13 +1,16 @@
 -- The activity of politically exposed customers, for enhanced due diligence.
--- Transactions are summed before the join, so a very busy customer is one row per country in it.
-WITH by_country AS (
+-- Only their transactions are summed. The null-safe match keeps that sum from relying on the
+-- join's partitions, which leaves Spark free to split the partition of a very busy customer.
+WITH peps AS (
+  SELECT customer_id AS pep_id FROM customers WHERE is_pep
+), by_country AS (
   SELECT customer_id, counterparty_country,
          count(*) AS txns,
          count(amount_cad) AS amounts,
          sum(amount_cad) AS volume,
          count_if(is_flagged) AS flags,
          max(amount_cad) AS largest
-  FROM transactions
+  FROM transactions LEFT SEMI JOIN peps ON customer_id <=> pep_id
   GROUP BY ALL
 )
 SELECT customer_id, segment, country_of_origin, risk_rating,
