@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from fundsieve.functions.arithmetic import mean_amount, or_zero, percent
 from fundsieve.functions.dates import date_literal
 from fundsieve.functions.rules import is_escalated, is_high_value, is_open
+from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.ordering import number_rows
 from fundsieve.policy import DEFAULT_POLICY, Policy
+from fundsieve.schemas import MONEY_TOTAL
 
 
 def alert_kpis(alerts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -98,6 +100,22 @@ def analyst_workload(alerts: DataFrame) -> DataFrame:
     )
 
 
+def moved_workload(workload: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:
+    """An :func:`analyst_workload` less some alerts and plus others. Emptied groups vanish."""
+    taken_off = analyst_workload(leaving).withColumns(
+        {name: -F.col(name) for name in ("alert_count", "total_amount")}
+    )
+    return (
+        stack(workload, taken_off, analyst_workload(arriving))
+        .groupBy("assigned_to", "status")
+        .agg(
+            F.sum("alert_count").alias("alert_count"),
+            F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
+        )
+        .where("alert_count > 0")
+    )
+
+
 def latest_changes(updates: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Per alert, the ``new_status`` and ``new_assigned_to`` that were set last; null if never.
 

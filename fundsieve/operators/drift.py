@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from fundsieve.functions.arithmetic import rounded_ratio
 from fundsieve.operators import stability
 from fundsieve.operators.baseline import NO_BASELINE, RATIOS, Baseline, metric_totals
-from fundsieve.operators.quality import batch_quality
+from fundsieve.operators.quality import batch_measures, with_checks
 from fundsieve.policy import DEFAULT_POLICY, Number, Policy
 from fundsieve.schemas import BIGINT, MONEY_TOTAL, TEXT, TIMESTAMP, record
 
@@ -60,7 +60,7 @@ def detect_drift(
     batches: DataFrame, baseline: Baseline, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """All drift alerts of each batch: on the amount distribution and on the metrics."""
-    measured = batches.groupBy("batch_id").agg(*_drift_measures(baseline))
+    measured = batches.groupBy("batch_id").agg(*drift_measures(baseline))
     return drift_alerts(_with_drift(measured, baseline, policy))
 
 
@@ -72,13 +72,20 @@ def batch_reports(
     A batch is healthy if it passes every check and has no critical alert. Without a baseline it
     has neither a ``psi`` nor alerts.
     """
+    baseline = baseline or NO_BASELINE
+    return reports_of(batch_measures(batches, *drift_measures(baseline)), baseline, run_at, policy)
+
+
+def reports_of(
+    measured: DataFrame, baseline: Baseline, run_at: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """:func:`batch_reports` from each batch's quality measures and :func:`drift_measures`."""
 
     def alerts_of(severity: str) -> Column:
         return F.size(F.filter("drift_alerts", lambda alert: alert["severity"] == severity))
 
-    baseline = baseline or NO_BASELINE
     critical_alerts = alerts_of("CRITICAL")
-    return _with_drift(batch_quality(batches, *_drift_measures(baseline)), baseline, policy).select(
+    return _with_drift(with_checks(measured), baseline, policy).select(
         "batch_id",
         F.lit(run_at).alias("run_at"),
         "total_records",
@@ -102,7 +109,8 @@ def drift_alerts(reports: DataFrame) -> DataFrame:
     return reports.select("batch_id", F.inline_outer("drift_alerts")).where(F.isnotnull("severity"))
 
 
-def _drift_measures(baseline: Baseline) -> list[Column]:
+def drift_measures(baseline: Baseline) -> list[Column]:
+    """The aggregates of a batch that its drift is judged by."""
     return [*metric_totals(), *baseline.amounts.measures("amount_cad")]
 
 

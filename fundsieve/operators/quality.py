@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_false, or_zero, percent
 from fundsieve.functions.dates import date_literal, parse_iso_date
-from fundsieve.plans.frames import side_by_side, stack
+from fundsieve.plans.frames import row_count, side_by_side, stack
 from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import with_true_size
 from fundsieve.schemas import TEXT
@@ -21,6 +21,8 @@ _ISSUE_SCALE = 8
 _CHECK_POINTS = 20
 _CHECK_POINTS_COMPAT = 25
 
+GATE_ASSERTIONS = ("count_ok", "amounts_ok", "dates_ok")
+
 
 def inactive_customers(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The ids of customers who have no transaction."""
@@ -30,6 +32,21 @@ def inactive_customers(customers: DataFrame, transactions: DataFrame) -> DataFra
 
 def quality_issues(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """Each fault that occurs in the stored tables, with its count and severity."""
+    faults = (F.count_if(is_faulty).alias(name) for name, is_faulty in row_faults(as_of).items())
+    return issues_of(transactions.agg(*faults), inactive_customers(customers, transactions))
+
+
+def row_faults(as_of: date) -> dict[str, Column]:
+    """The faults that a stored transaction can have."""
+    return {
+        "untyped": F.isnull("transaction_type"),
+        "non_positive": F.col("amount_cad") <= 0,
+        "future": F.col("transaction_date") > date_literal(as_of),
+    }
+
+
+def issues_of(fault_totals: DataFrame, inactive: DataFrame) -> DataFrame:
+    """:func:`quality_issues` from a row that counts :func:`row_faults`, and the inactive ids."""
 
     def issue(name: str, count: str, severity: str) -> Column:
         return F.struct(
@@ -38,14 +55,7 @@ def quality_issues(customers: DataFrame, transactions: DataFrame, as_of: date) -
             F.lit(severity).alias("severity"),
         )
 
-    counts = side_by_side(
-        transactions.agg(
-            F.count_if(F.isnull("transaction_type")).alias("untyped"),
-            F.count_if(F.col("amount_cad") <= 0).alias("non_positive"),
-            F.count_if(F.col("transaction_date") > date_literal(as_of)).alias("future"),
-        ),
-        inactive_customers(customers, transactions).agg(F.count("*").alias("inactive")),
-    )
+    counts = side_by_side(fault_totals, row_count(inactive, "inactive"))
     # The checks under the names and severities that the report shows.
     issues = F.array(
         issue("Missing transaction_type", "untyped", "High"),
@@ -65,32 +75,43 @@ def quality_summary(issues: DataFrame) -> DataFrame:
     )
 
 
-def batch_quality(batches: DataFrame, *more_aggregates: Column) -> DataFrame:
-    """One row per batch with the results of the five ``checks`` and the scores they add up to.
+def batch_quality(batches: DataFrame) -> DataFrame:
+    """One row per batch with the results of the five ``checks`` and the scores they add up to."""
+    return with_checks(batch_measures(batches))
 
-    ``more_aggregates`` are taken in the same scan and added as columns.
-    """
 
-    def check(name: str, failed_count: Column, also_failing: Column | int = 0) -> Column:
-        return F.struct(
-            F.lit(name).alias("check_name"),
-            (failed_count + also_failing == 0).alias("passed"),
-            failed_count.alias("failed_count"),
-        )
+def batch_measures(batches: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """Each batch's :func:`fault_counts`, ``distinct_ids`` and ``more_aggregates``."""
+    faults = batches.groupBy("batch_id").agg(*fault_counts(batches), *more_aggregates)
+    # Counted on their own, the ids are all that has to be shuffled row by row.
+    ids = batches.groupBy("batch_id").agg(F.count_distinct("transaction_id").alias("distinct_ids"))
+    return faults.join(ids, "batch_id")
+
 
+def fault_counts(batches: DataFrame) -> list[Column]:
+    """Aggregates: a batch's rows, and those of them with each kind of fault."""
     day = F.col("transaction_date")
     if batches.schema["transaction_date"].dataType == TEXT:
         day = parse_iso_date(day)
-    faults = batches.groupBy("batch_id").agg(
+    return [
         F.count("*").alias("total_records"),
         F.count_if(F.isnull("amount_cad")).alias("null_amounts"),
         F.count_if(F.col("amount_cad") <= 0).alias("non_positive"),
         F.count_if(day.isNull()).alias("bad_dates"),
         F.count_if(F.isnull("transaction_type")).alias("untyped"),
-        *more_aggregates,
-    )
-    # Counted on their own, the ids are all that has to be shuffled row by row.
-    ids = batches.groupBy("batch_id").agg(F.count_distinct("transaction_id").alias("distinct_ids"))
+    ]
+
+
+def with_checks(measured: DataFrame) -> DataFrame:
+    """Turn :func:`batch_measures` into the results of :func:`batch_quality`."""
+
+    def check(name: str, failed_count: Column, also_failing: Column | int = 0) -> Column:
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            (failed_count + also_failing == 0).alias("passed"),
+            failed_count.alias("failed_count"),
+        )
+
     checks = F.array(
         check("no_null_amounts", F.col("null_amounts")),
         check("positive_amounts", F.col("non_positive"), also_failing=F.col("null_amounts")),
@@ -100,8 +121,7 @@ def batch_quality(batches: DataFrame, *more_aggregates: Column) -> DataFrame:
     )
     passed = F.size(F.filter("checks", lambda result: result["passed"]))
     return (
-        faults.join(ids, "batch_id")
-        .withColumn("checks", checks)
+        measured.withColumn("checks", checks)
         .drop("null_amounts", "non_positive", "bad_dates", "untyped", "distinct_ids")
         .withColumns(
             {

@@ -59,35 +59,44 @@ def velocity_analysis(transactions: DataFrame, policy: Policy = DEFAULT_POLICY)
     ``max_daily_burst`` is their highest rolling count, and ``high_velocity_days`` the number of
     their transactions (not days) at or above the minimum.
     """
-    in_window = F.col("in_window")
-    qualifying_rows = F.least("rows", in_window - (policy.velocity_min_count - 1))
     return (
         _daily_windows(transactions, policy)
-        .where(in_window >= policy.velocity_min_count)
+        .where(F.col("in_window") >= policy.velocity_min_count)
         .groupBy("customer_id")
-        .agg(
-            F.max(in_window).alias("max_daily_burst"),
-            F.sum(qualifying_rows).alias("high_velocity_days"),
-        )
+        .agg(*burst_figures(policy))
     )
 
 
+def burst_figures(policy: Policy = DEFAULT_POLICY) -> list[Column]:
+    """Aggregates over a customer's days with their ``rows`` and the rows ``in_window``.
+
+    Both are null for a customer without a burst.
+    """
+    in_window = F.col("in_window")
+    is_burst = in_window >= policy.velocity_min_count
+    qualifying_rows = F.least("rows", in_window - (policy.velocity_min_count - 1))
+    return [
+        F.max(F.when(is_burst, in_window)).alias("max_daily_burst"),
+        F.sum(F.when(is_burst, qualifying_rows)).alias("high_velocity_days"),
+    ]
+
+
 def top_velocity(bursts: DataFrame, limit: int = 10) -> DataFrame:
     """The customers from :func:`velocity_analysis` with the largest bursts."""
     return top_rows(bursts, [F.desc("max_daily_burst"), "customer_id"], limit)
 
 
 def burst_windows(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every window, starting on any day, that holds the minimum of one customer's transactions."""
-    day, reach = F.col("day_no"), policy.window_days - 1
+    """Every window, starting on any day, that holds the minimum of one customer's transactions.
+
+    It is a single aggregation, so it runs on a stream too.
+    """
+    day, reach = F.unix_date("transaction_date"), policy.window_days - 1
     return (
-        by_customer_day(with_customer_and_date(transactions))
-        .agg(F.count("*").alias("rows"))
-        # With a customer's days together, their windows are summed without being shuffled.
-        .repartition("customer_id")
+        with_customer_and_date(transactions)
         .withColumn("start_no", F.explode(F.sequence(day - reach, day)))
         .groupBy("customer_id", "start_no")
-        .agg(F.sum("rows").alias("txn_count"))
+        .agg(F.count("*").alias("txn_count"))
         .where(F.col("txn_count") >= policy.velocity_min_count)
         .select(
             "customer_id",

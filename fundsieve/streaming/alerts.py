@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundsieve.functions.rules import is_high_value
-from fundsieve.operators.alerts import alert_kpis, analyst_workload, apply_changes, latest_changes
+from fundsieve.operators.alerts import alert_kpis, analyst_workload, latest_changes, moved_workload
 from fundsieve.operators.risk import VERDICT
 from fundsieve.operators.screening import assign_alerts, derive_alerts, flag_transactions
+from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import temporary_table
 from fundsieve.schemas import ALERTS
@@ -24,7 +25,7 @@ from fundsieve.streaming.job import StreamJob, log_delivery
 class AlertStream(StreamJob):
     """Raises and assigns exactly one alert per flagged transaction of the feed.
 
-    Rows are screened before copies are dropped, so only flagged ones are kept as state.
+    Rows are screened before copies are dropped, so the state is the ids of the flagged ones.
     """
 
     @cached_property
@@ -35,7 +36,7 @@ class AlertStream(StreamJob):
         """Start on a stream of unscreened transactions."""
         raised = first_arrivals(derive_alerts(flag_transactions(feed, self.policy)))
         alerts = assign_alerts(raised, self.policy)
-        return self._on_each_delivery(alerts, "update", partial(log_delivery, self._alerts))
+        return self._on_each_delivery(alerts, "append", partial(log_delivery, self._alerts))
 
     def result(self) -> DataFrame:
         """The alerts raised so far."""
@@ -62,7 +63,7 @@ class HighValueStream(StreamJob):
                 self._notices.append_once(notices, f"delivery-{delivery}")
 
         high_value = feed.where(is_high_value(self.policy)).select(*shown)
-        return self._on_each_delivery(first_arrivals(high_value), "update", announce)
+        return self._on_each_delivery(first_arrivals(high_value), "append", announce)
 
     def result(self) -> DataFrame:
         """The notices so far, each with the ``delivery`` that brought it."""
@@ -98,16 +99,42 @@ class WorkloadStream(StreamJob):
     def start(self, updates: DataFrame, queue: DataFrame) -> StreamingQuery:
         """Start on a stream of updates to the stored ``queue``.
 
-        The state is the latest status and owner of each changed alert.
+        The state is each alert as it was stored, with its latest status and owner. A delivery takes
+        the alerts that it changes off their old totals and adds them to their new ones.
         """
-        changes = KeyedTable(self.spark, f"{self.folder}/changes", ["alert_id"])
-
-        def republish(changed: DataFrame, _: int) -> None:
-            changes.upsert(changed)
-            self._workload.replace(analyst_workload(apply_changes(queue, changes.read())))
-
-        return self._on_each_delivery(latest_changes(updates), "update", republish)
+        placed = KeyedTable(self.spark, f"{self.folder}/changed_alerts", ["alert_id"])
+        self._workload.replace_once(analyst_workload(queue), "start")
+        group = ("assigned_to", "status")
+
+        def republish(rows: DataFrame, delivery: int) -> None:
+            with temporary_table(self.spark, rows) as changed:
+                before = changed.withColumn("group", F.col("stored_group"))
+                if placed.exists():
+                    known = placed.look_up(changed.select("alert_id"))
+                    before = changed.drop("group").join(known, "alert_id", "left")
+                workload = moved_workload(
+                    self._workload.read(),
+                    leaving=_in_group(before, F.coalesce("group", "stored_group")),
+                    arriving=_in_group(changed, F.col("group")),
+                )
+                # In this order, a replay finds either the old groups or the finished workload.
+                self._workload.replace_once(workload, f"delivery-{delivery}")
+                placed.upsert(changed.select("alert_id", "group"))
+
+        stored = queue.select("alert_id", "amount_cad", F.struct(*group).alias("stored_group"))
+        carried = (F.max(name).alias(name) for name in ("amount_cad", "stored_group"))
+        current = (F.coalesce(f"new_{name}", f"stored_group.{name}").alias(name) for name in group)
+        alerts = (
+            latest_changes(stack(updates, self._as_stream(stored, "queue")), *carried)
+            .where("stored_group IS NOT NULL AND coalesce(new_status, new_assigned_to) IS NOT NULL")
+            .select(*stored.columns, F.struct(*current).alias("group"))
+        )
+        return self._on_each_delivery(alerts, "update", republish)
 
     def result(self) -> DataFrame:
         """The current workload."""
         return self._workload.read()
+
+
+def _in_group(alerts: DataFrame, group: Column) -> DataFrame:
+    return alerts.select(group.alias("group"), "amount_cad").select("group.*", "amount_cad")

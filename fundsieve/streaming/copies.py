@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A flood of copies is first thinned out by this many tasks.
+_SALTS = 1_024
+
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the delivery that first brings it. Needs update output mode.
+def first_arrivals(stream: DataFrame, key: Sequence[str] = ("transaction_id",)) -> DataFrame:
+    """One row for each ``key``, in the delivery that first brings it. The state holds only keys.
 
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation merges them
-    before the shuffle. In a stream the current time is the delivery's own, also on a replay, so a
-    row is new exactly if all its copies so far carry the same time.
+    On its own, ``dropDuplicates`` would send every copy of a row to the same task. Here the copies
+    of each input partition are dropped first.
     """
-    return (
-        stream.withColumn("_delivered", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_delivered") == F.max("_delivered")).alias("_is_first"))
-        .where("_is_first")
-        .drop("_is_first")
-    )
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))

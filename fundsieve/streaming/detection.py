@@ -13,15 +13,18 @@ from fundsieve.functions.dates import utc_date
 from fundsieve.functions.rules import is_structuring_hit
 from fundsieve.operators.structuring import structuring_activity
 from fundsieve.operators.velocity import burst_windows
-from fundsieve.plans.concurrency import run_together
-from fundsieve.plans.joins import narrowed
 from fundsieve.sources.tables import KeyedTable, LogTable
 from fundsieve.streaming.copies import first_arrivals
-from fundsieve.streaming.job import StreamJob, log_delivery
+from fundsieve.streaming.job import QueryGroup, StreamJob, log_delivery
+
+_PLACED = ("transaction_id", "customer_id", "transaction_date")
 
 
 class StructuringStream(StreamJob):
-    """Keeps the list of structuring suspects current, recounting customers with new hits."""
+    """Keeps the list of structuring suspects current.
+
+    The state is the ids of the hits, and each customer's count, sum and first and last date.
+    """
 
     @cached_property
     def _suspects(self) -> KeyedTable:
@@ -29,17 +32,12 @@ class StructuringStream(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of transactions that may be delivered more than once."""
-        hits = LogTable(self.spark, f"{self.folder}/hits")
-
-        def recount(rows: DataFrame, delivery: int) -> None:
-            customers = log_delivery(hits, rows, delivery).select("customer_id").distinct()
-            suspects = structuring_activity(narrowed(hits.read(), customers), self.policy)
-            self._suspects.upsert(suspects.join(customers, "customer_id", "left_semi"))
-
-        arriving = feed.where(is_structuring_hit(self.policy)).select(
-            "transaction_id", "customer_id", "transaction_date", "transaction_type", "amount_cad"
+        hits = feed.where(is_structuring_hit(self.policy))
+        new_hits = first_arrivals(hits.select(*_PLACED, "transaction_type", "amount_cad"))
+        suspects = structuring_activity(new_hits, self.policy)
+        return self._on_each_delivery(
+            suspects, "update", lambda changed, _: self._suspects.upsert(changed)
         )
-        return self._on_each_delivery(first_arrivals(arriving), "update", recount)
 
     def result(self) -> DataFrame:
         """The current suspects."""
@@ -50,16 +48,11 @@ class StructuringStream(StreamJob):
 class VelocityStream(StreamJob):
     """Keeps every burst window current, taking rows dated up to ``max_days_late`` before posting.
 
-    Every transaction counts here, which is too many ids for a state store that may never forget
-    one. They go into a table instead, of which a delivery reads only the dates that it touches.
+    The state is the transaction ids and a count for each customer and window.
     """
 
     max_days_late: int = 30
 
-    @cached_property
-    def _accepted(self) -> LogTable:
-        return LogTable(self.spark, f"{self.folder}/accepted")
-
     @cached_property
     def _set_aside(self) -> LogTable:
         return LogTable(self.spark, f"{self.folder}/set_aside")
@@ -68,10 +61,17 @@ class VelocityStream(StreamJob):
     def _bursts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/bursts", ["customer_id", "window_start"])
 
-    def start(self, feed: DataFrame) -> StreamingQuery:
-        """Start on a stream of transactions that may be delivered more than once."""
+    def start(self, feed: DataFrame) -> QueryGroup:
+        """Start counting, and the side output, on transactions that may come more than once."""
         checked = feed.withColumn("problem", self._problem())
-        return self._on_each_delivery(checked, "append", self._take_in)
+        usable = first_arrivals(checked.where(F.isnull("problem")).select(*_PLACED))
+        unusable = first_arrivals(checked.where(F.isnotnull("problem")))
+        bursts, put_aside = burst_windows(usable, self.policy), partial(log_delivery, self._set_aside)
+        return QueryGroup(
+            self.spark,
+            self._on_each_delivery(bursts, "update", lambda rows, _: self._bursts.upsert(rows)),
+            self._on_each_delivery(unusable, "append", put_aside, "set_aside_checkpoint"),
+        )
 
     def result(self) -> DataFrame:
         """The bursts so far, including windows that are still open."""
@@ -89,34 +89,3 @@ class VelocityStream(StreamJob):
             .when(days_late < 0, "future_dated")
             .when(days_late > self.max_days_late, "late")
         )
-
-    def _take_in(self, rows: DataFrame, _: int) -> None:
-        unusable = rows.where(F.isnotnull("problem")).distinct()
-        run_together(
-            self.spark,
-            partial(self._set_aside.append_new, unusable, ["transaction_id"]),
-            partial(self._recount, rows.where(F.isnull("problem"))),
-        )
-
-    def _recount(self, usable: DataFrame) -> None:
-        """Store the new transactions and count again the windows that they can fall into."""
-        day_no, reach = F.unix_date("transaction_date"), self.policy.window_days - 1
-        first, last = usable.agg(F.min(day_no), F.max(day_no)).fillna(0).first()
-
-        arrived = usable.select("transaction_id", "customer_id", "transaction_date").distinct()
-        same_days = _in_days("transaction_date", first, last)
-        self._accepted.append_new(arrived, ["transaction_id"], among=same_days)
-
-        within_reach = _in_days("transaction_date", first - reach, last + reach)
-        nearby = self._accepted.read().where(within_reach)
-        customers = usable.select("customer_id").distinct()
-        self._bursts.upsert(
-            burst_windows(narrowed(nearby, customers), self.policy)
-            .where(_in_days("window_start", first - reach, last))
-            .join(customers, "customer_id", "left_semi")
-        )
-
-
-def _in_days(column: str, first: int, last: int) -> Column:
-    """Whether the date lies between two days counted from 1970, in a form that reaches the scan."""
-    return F.col(column).between(*(F.date_from_unix_date(F.lit(day)) for day in (first, last)))

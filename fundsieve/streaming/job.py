@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fundsieve.plans.concurrency import run_together
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.sources.tables import LogTable
+from fundsieve.sources.tables import LogTable, SnapshotTable
+from fundsieve.streaming.sources import inbox
 
 
 @dataclass
@@ -26,7 +29,11 @@ class StreamJob:
     every: str | None = None
 
     def _on_each_delivery(
-        self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], object]
+        self,
+        stream: DataFrame,
+        output_mode: str,
+        store: Callable[[DataFrame, int], object],
+        checkpoint: str = "checkpoint",
     ) -> StreamingQuery:
         """Call ``store`` with each micro-batch and its number.
 
@@ -36,12 +43,49 @@ class StreamJob:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{checkpoint}")
             .trigger(**trigger)
             .foreachBatch(store)
             .start()
         )
 
+    def _as_stream(self, table: DataFrame, name: str) -> DataFrame:
+        """A fixed table as a stream that brings it once in the job's life.
+
+        Aggregated together with the live rows, it ends up in the state and is never scanned again.
+        """
+        stored = SnapshotTable(self.spark, f"{self.folder}/{name}")
+        stored.replace_once(table, "start")
+        return inbox(self.spark, stored.location(), table.schema)
+
+
+class QueryGroup:
+    """The streaming queries of one job, handled like a single one."""
+
+    def __init__(self, spark: SparkSession, *queries: StreamingQuery) -> None:
+        self._together = partial(run_together, spark)
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+
+        def wait(query: StreamingQuery) -> None:
+            try:
+                query.awaitTermination()
+            except Exception:
+                self.stop()
+                raise
+
+        self._together(*(partial(wait, query) for query in self.queries))
+
+    def processAllAvailable(self) -> None:
+        """Wait until all have worked off what has arrived."""
+        self._together(*(query.processAllAvailable for query in self.queries))
+
+    def stop(self) -> None:
+        """Stop all."""
+        self._together(*(query.stop for query in self.queries))
+
 
 def log_delivery(log: LogTable, rows: DataFrame, delivery: int) -> DataFrame:
     """Append a micro-batch once, however often it is replayed, and return it as stored."""

@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundsieve.jobs.monitor import load_baseline, report_table
-from fundsieve.operators.drift import batch_reports
-from fundsieve.sources.tables import KeyedTable, LogTable
-from fundsieve.streaming.job import StreamJob, log_delivery
+from fundsieve.operators.baseline import NO_BASELINE
+from fundsieve.operators.drift import drift_measures, reports_of
+from fundsieve.operators.quality import fault_counts
+from fundsieve.plans.frames import stack
+from fundsieve.plans.scratch import temporary_table
+from fundsieve.sources.tables import KeyedTable
+from fundsieve.streaming.copies import first_arrivals
+from fundsieve.streaming.job import StreamJob
+
+_ID = ("batch_id", "transaction_id")
 
 
 class MonitorStream(StreamJob):
     """Keeps one quality and drift report per batch.
 
-    A large batch arrives in many files and so in several deliveries. Arrived rows are therefore
-    kept, and a delivery has the range of batches that it adds to judged again on all their rows.
+    A large batch arrives in many files and so in several deliveries. The state is each batch's
+    counters and bucket counts, which a delivery adds to, and its transaction ids.
     """
 
     @cached_property
@@ -28,17 +35,27 @@ class MonitorStream(StreamJob):
 
     def start(self, batches: DataFrame, baseline_folder: str) -> StreamingQuery:
         """Start on a stream of batch rows, against the baseline stored in ``baseline_folder``."""
-        baseline = load_baseline(self.spark, baseline_folder)
-        arrived = LogTable(self.spark, f"{self.folder}/arrived")
-
-        def report(rows: DataFrame, delivery: int) -> None:
-            log_delivery(arrived, rows, delivery)
-            first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
-            touched = arrived.read().where(F.col("batch_id").between(first, last))
-            self._reports.upsert(batch_reports(touched, baseline, datetime.now(UTC), self.policy))
-
-        monitored = batches.drop("customer_id", "channel", "counterparty_country")
-        return self._on_each_delivery(monitored, "append", report)
+        baseline = load_baseline(self.spark, baseline_folder) or NO_BASELINE
+
+        def report(rows: DataFrame, _: int) -> None:
+            with temporary_table(self.spark, rows) as changed:
+                ids = changed.where("counts_ids").select("batch_id", "distinct_ids")
+                measured = changed.where("NOT counts_ids").drop("distinct_ids").join(ids, "batch_id")
+                self._reports.upsert(reports_of(measured, baseline, datetime.now(UTC), self.policy))
+
+        # A stream can be aggregated only once, so each batch's new ids form a second group. The
+        # rows without an id make that group report with the first, even if no id is new.
+        new_ids = first_arrivals(batches.select(*_ID), _ID)
+        rows = stack(
+            batches.withColumn("counts_ids", F.lit(False)),
+            stack(new_ids, batches.select("batch_id")).withColumn("counts_ids", F.lit(True)),
+        )
+        totals = rows.groupBy("batch_id", "counts_ids").agg(
+            *fault_counts(batches),
+            *drift_measures(baseline),
+            F.count("transaction_id").alias("distinct_ids"),
+        )
+        return self._on_each_delivery(totals, "update", report)
 
     def result(self) -> DataFrame:
         """The current reports."""

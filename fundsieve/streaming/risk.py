@@ -5,16 +5,21 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundsieve.operators.risk import COUNTS, VERDICT, risk_events, sum_events, with_risk_score
-from fundsieve.plans.scratch import temporary_table
+from fundsieve.functions.arithmetic import or_zero
+from fundsieve.operators.risk import COUNTS, RATING_POINTS, VERDICT, risk_events, with_risk_score
+from fundsieve.plans.frames import stack
 from fundsieve.sources.tables import KeyedTable
 from fundsieve.streaming.job import StreamJob
 
 
 class RiskScoreStream(StreamJob):
-    """Keeps the score of every active customer current. The state is four counts per customer."""
+    """Keeps the score of every active customer current.
+
+    The state is each customer's rating, political exposure and four counts.
+    """
 
     @cached_property
     def _scores(self) -> KeyedTable:
@@ -24,14 +29,23 @@ class RiskScoreStream(StreamJob):
         self, transactions: DataFrame, alerts: DataFrame, customers: DataFrame
     ) -> StreamingQuery:
         """Start on streams of transactions and alerts, with a fixed customer master."""
-
-        def rescore(rows: DataFrame, _: int) -> None:
-            with temporary_table(self.spark, rows) as changed:
-                scores = with_risk_score(customers.join(changed, "customer_id"))
-                self._scores.upsert(scores.select("customer_id", *COUNTS, *VERDICT))
-
-        activity = sum_events(risk_events(transactions, alerts, self.policy))
-        return self._on_each_delivery(activity.select("customer_id", *COUNTS), "update", rescore)
+        ratings = F.lit(list(RATING_POINTS))
+        # As a number, the rating can be aggregated without sorting the stream.
+        rating_no = or_zero(F.array_position(ratings, F.col("risk_rating"))).cast("int")
+        master = customers.select("customer_id", "is_pep", rating_no.alias("rating_no"))
+        events = risk_events(transactions, alerts, self.policy).withColumn("is_active", F.lit(True))
+        features = (
+            stack(events.where(F.isnotnull("customer_id")), self._as_stream(master, "customers"))
+            .groupBy("customer_id")
+            .agg(
+                *(or_zero(F.sum(name)).alias(name) for name in COUNTS),
+                *(F.max(name).alias(name) for name in ("is_pep", "rating_no", "is_active")),
+            )
+            .where("is_active AND rating_no IS NOT NULL")
+            .withColumn("risk_rating", F.get(ratings, F.col("rating_no") - 1))
+        )
+        scores = with_risk_score(features).select("customer_id", *COUNTS, *VERDICT)
+        return self._on_each_delivery(scores, "update", lambda rows, _: self._scores.upsert(rows))
 
     def result(self) -> DataFrame:
         """The current scores."""

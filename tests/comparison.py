@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.classic import dataframe as classic
 
 from fundsieve.sources.warehouse import TABLE_SCHEMAS
 
@@ -44,9 +45,24 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 def plan_of(frame: DataFrame) -> str:
     """The frame's physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Collect the plans of all frames that are written or checkpointed inside the block."""
+    plans: list[str] = []
+
+    def noting(action):
+        def noted(frame, *arguments):
+            plans.append(plan_of(frame))
+            return action(frame, *arguments)
+
+        return noted
+
+    write, checkpoint = noting(classic.DataFrame.write.fget), noting(classic.DataFrame.checkpoint)
+    with patch.multiple(classic.DataFrame, write=property(write), checkpoint=checkpoint):
+        yield plans
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -17,7 +18,7 @@ from fundsieve.streaming.detection import StructuringStream, VelocityStream
 from fundsieve.streaming.monitor import MonitorStream
 from fundsieve.streaming.risk import RiskScoreStream
 from fundsieve.streaming.sources import inbox, replay
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, stored_plans
 from tests.failures import stopping_at
 from tests.tables import Make, amounts, cash, day, instant, write_file
 
@@ -170,3 +171,53 @@ def test_a_batch_in_two_deliveries_gets_one_report_on_all_its_rows(spark, delive
         job.result().select("batch_id", "total_records", "failed_checks", "psi", "healthy"),
         [(1, 2, 1, 0.0, False), (2, 1, 0, 0.0, True)],
     )
+
+
+@pytest.mark.parametrize("stop", ["-delivery-", "/changed_alerts/"])
+def test_a_replayed_delivery_moves_an_alert_once(spark, deliver, folder, stop):
+    job, queue = WorkloadStream(spark, folder), Make(spark).alerts({"assigned_to": None}, {})
+    job.start(deliver("alert_updates", {"status": "Waiting"}), queue).awaitTermination()
+    stream = deliver("alert_updates", {"update_id": 2, "changed_at": instant(9), "status": "Closed"})
+    with stopping_at(stop, after_writing=True):
+        job.start(stream, queue).awaitTermination()
+    job.start(stream, queue).awaitTermination()
+    assert_rows(job.result(), [(None, "Closed", 1, 100), ("Analyst A", "Under Review", 1, 100)])
+
+
+def test_thirty_equal_deliveries_each_take_the_same_work(spark, deliver, tmp_path, folder):
+    deliveries = range(30)
+    for n in deliveries:
+        ids = [{"transaction_id": f"{n}-{row}"} for row in range(6)]
+        deliver("txn_feed", *(cash(9600, **row)[0] for row in ids))
+        deliver("incoming_batches", *ids)
+        deliver("bank_transactions", *ids)
+        deliver("alert_updates", {"update_id": n, "alert_id": f"A{n + 1:05d}", "status": "Closed"})
+    alerts, make = deliver("aml_alerts"), Make(spark)
+    feed, batches, transactions, updates = (
+        inbox(spark, str(tmp_path / f"{table}.parquet"), TABLE_SCHEMAS[table], files_per_delivery=1)
+        for table in ("txn_feed", "incoming_batches", "bank_transactions", "alert_updates")
+    )
+    inputs = {
+        StructuringStream: (feed,),
+        VelocityStream: (feed,),
+        MonitorStream: (batches, f"{folder}/no baseline"),
+        RiskScoreStream: (transactions, alerts, make.customers({}, {})),
+        WorkloadStream: (updates, make.alerts(*[{}] * 30)),
+    }
+    jobs = [kind(spark, f"{folder}/{kind.__name__}") for kind in inputs]
+    with stored_plans() as plans:
+        started = [job.start(*inputs[type(job)]) for job in jobs]
+        for running in started:
+            running.awaitTermination()
+
+    for query in (query for running in started for query in getattr(running, "queries", [running])):
+        busy = [progress for progress in query.recentProgress if progress.numInputRows]
+        work = [tuple(state.numRowsUpdated for state in step.stateOperators) for step in busy]
+        assert len(work) == 30 and len(set(work[1:])) == 1
+    # No aggregation reads stored rows, but for the workload's totals and the alerts that it moves.
+    aggregating = "".join(plan for plan in plans if "Aggregate" in plan)
+    tables = set(re.findall(rf"{folder}/\w+/(\w+)/", aggregating))
+    assert tables == {"workload", "changed_alerts"}
+
+    totals = ("txn_count", "txn_count", "total_records", "total_txns", "alert_count")
+    assert [job.result().first()[name] for job, name in zip(jobs, totals)] == [180] * 4 + [30]
