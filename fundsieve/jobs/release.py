@@ -7,14 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.operators.quality import release_decisions
+from fundsieve.operators.quality import GATE_ASSERTIONS, release_decisions
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.joins import broadcast_if_small
 from fundsieve.sources.outputs import publish
 from fundsieve.sources.tables import LogTable
 
-_ASSERTIONS = ("count_ok", "amounts_ok", "dates_ok")
-
 
 def release_batches(batches: DataFrame, manifests: DataFrame, folder: str) -> DataFrame:
     """Publish the batches that pass the gate, record those held, and return the decisions.
@@ -27,8 +25,12 @@ def release_batches(batches: DataFrame, manifests: DataFrame, folder: str) -> Da
 
     due = decisions.where("released").select("batch_id")
     if released.exists():
-        due = due.join(released.read().select("batch_id").distinct(), "batch_id", "left_anti")
-    failed = F.array_compact(F.array(*(F.when(~F.col(name), name) for name in _ASSERTIONS)))
+        # Each run notes the ids in the commit of the run before it, so no row is read twice.
+        index = LogTable(spark, f"{folder}/released_ids")
+        last_ids = released.last_commit().select("batch_id").distinct()
+        index.append_once(last_ids, f"commit-{released.version()}")
+        due = due.join(index.read(), "batch_id", "left_anti")
+    failed = F.array_compact(F.array(*(F.when(~F.col(name), name) for name in GATE_ASSERTIONS)))
     holds = decisions.where(~F.col("released")).withColumn("failed_assertions", failed)
     run_together(
         spark,

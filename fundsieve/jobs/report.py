@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from fundsieve import catalog
 from fundsieve.functions.text import look_up
 from fundsieve.jobs.export import export_csv, export_datasets
+from fundsieve.operators import activity
 from fundsieve.operators.alerts import alert_breakdowns, alert_kpis
 from fundsieve.operators.exposure import jurisdiction_exposure
-from fundsieve.operators.quality import quality_issues, quality_summary
-from fundsieve.operators.risk import (
-    customer_risk_scores,
-    filter_risk_scores,
-    top_critical_customers,
-)
-from fundsieve.operators.structuring import detect_structuring, top_structuring
-from fundsieve.operators.velocity import top_velocity, velocity_analysis
+from fundsieve.operators.quality import quality_summary
+from fundsieve.operators.risk import filter_risk_scores, top_critical_customers
+from fundsieve.operators.structuring import top_structuring
+from fundsieve.operators.velocity import top_velocity
 from fundsieve.plans.frames import row_count, stack
+from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
 from fundsieve.sources.outputs import publish_all
@@ -54,14 +52,15 @@ _SECTIONS = {
 def report_analyses(
     book: Book, as_of: date, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """The report's analyses in full."""
+    """The report's analyses in full. They scan the transactions twice, by customer and country."""
+    customers = materialize(activity.customer_activity(book.transactions, as_of, policy))
     return {
-        "structuring": detect_structuring(book.transactions, policy),
-        "velocity": velocity_analysis(book.transactions, policy),
-        "critical_customers": filter_risk_scores(customer_risk_scores(book, policy), CRITICAL),
+        "structuring": activity.structuring(customers, policy),
+        "velocity": activity.velocity(customers),
+        "critical_customers": filter_risk_scores(activity.risk_scores(customers, book), CRITICAL),
         "jurisdiction_exposure": jurisdiction_exposure(book.transactions, policy),
         "alert_counts": alert_breakdowns(book.alerts),
-        "quality_issues": quality_issues(book.customers, book.transactions, as_of),
+        "quality_issues": activity.quality_issues(customers, book.customers, as_of),
     }
 
 

@@ -60,7 +60,21 @@ def sum_events(events: DataFrame, *more_keys: str) -> DataFrame:
 
 def customer_risk_features(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every customer with the activity that the score draws on; zeros for inactive ones."""
-    activity = sum_events(_transaction_events(book.transactions, policy))
+    return with_activity(book, sum_events(_transaction_events(book.transactions, policy)))
+
+
+def transaction_features(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    """What one transaction adds to each of its customer's features."""
+    return {
+        "total_txns": F.lit(1),
+        "flagged_txns": F.col("is_flagged").cast("int"),
+        "total_amount": F.col("amount_cad"),
+        "hrc_txn_count": in_high_risk_country(policy).cast("int"),
+    }
+
+
+def with_activity(book: Book, activity: DataFrame) -> DataFrame:
+    """:func:`customer_risk_features` from each customer's sums of :func:`transaction_features`."""
     return (
         book.customers.join(activity, "customer_id", "left")
         .join(sum_events(_alert_events(book.alerts.where(is_escalated()))), "customer_id", "left")
@@ -173,10 +187,7 @@ def _transaction_events(transactions: DataFrame, policy: Policy) -> DataFrame:
     return transactions.select(
         "customer_id",
         F.col("transaction_date").alias("event_date"),
-        F.lit(1).alias("total_txns"),
-        F.col("is_flagged").cast("int").alias("flagged_txns"),
-        F.col("amount_cad").alias("total_amount"),
-        in_high_risk_country(policy).cast("int").alias("hrc_txn_count"),
+        *(value.alias(name) for name, value in transaction_features(policy).items()),
     )
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from fundsieve import Warehouse
 from fundsieve.errors import InputError
 from fundsieve.jobs import (
     alert_queue,
@@ -21,10 +22,15 @@ from fundsieve.jobs import (
     report,
     statistics,
 )
+from fundsieve.operators import activity
 from fundsieve.operators.baseline import compute_baseline
 from fundsieve.operators.drift import drift_alerts
 from fundsieve.operators.quality import check_results
+from fundsieve.operators.risk import customer_risk_scores
+from fundsieve.operators.structuring import detect_structuring
+from fundsieve.operators.velocity import velocity_analysis
 from fundsieve.sources.tables import LogTable, SnapshotTable
+from tests.awkward import write_awkward_tables
 from tests.comparison import assert_rows
 from tests.failures import stopping_at
 from tests.tables import amounts, cash, day, instant, on_days
@@ -233,3 +239,16 @@ def test_nothing_is_filed_twice(make, folder, snapshot):
     assert large.count() == 1
     assert_rows(filed.select("transaction_ids", "reasons"), [(["T00001"], [])])
     assert_rows(snapshot("set_aside").select("problem"), [("undated",), ("unknown_customer",)])
+
+
+def test_the_report_s_shared_scan_gives_what_the_single_analyses_give(spark, tmp_path):
+    write_awkward_tables(tmp_path)
+    book = Warehouse(spark, str(tmp_path)).book
+    shared = activity.customer_activity(book.transactions, day(9))
+    for found, expected in (
+        (activity.structuring(shared), detect_structuring(book.transactions)),
+        (activity.velocity(shared), velocity_analysis(book.transactions)),
+        (activity.risk_scores(shared, book), customer_risk_scores(book)),
+    ):
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, expected)
