@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.operators.lookup import mark_high_risk, passes_filters
-from fundsieve.plans.buckets import constant_array, with_bucket
-from fundsieve.plans.joins import broadcast_if_small
-from fundsieve.plans.ordering import number_rows
-from fundsieve.plans.scratch import materialize
+from fundsieve.plans.frames import one_row, stack
+from fundsieve.plans.ordering import number_rows, top_rows
+from fundsieve.plans.slices import Excerpt, excerpts
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.schemas import MONEY, TRANSACTIONS
+from fundsieve.schemas import BIGINT, DATE, TRANSACTIONS
 from fundsieve.vocabulary import ALL
 
 TRANSACTION_PAGE_SIZE = 25
 ALERT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 100
 
-# Down to this row a page is found by keeping each task's first rows; deeper ones need a sort.
+# Down to this row a single page is found by keeping each task's first rows.
 _SHALLOW_ROWS = 10_000
 
-# The id range is cut into about this many slices to find where each requested page lies.
-_ID_SLICES = 800
-
-# No more slice edges or distinct minimum amounts than this are turned into constants.
-_MAX_EDGES = 1_023
+# This many requests share a scan, each as a condition on constants.
+_REQUESTS_PER_SCAN = 48
 
 
 def filter_alerts(
@@ -66,7 +63,8 @@ def alert_page(
     size: int = ALERT_PAGE_SIZE,
 ) -> DataFrame:
     """A single page of the filtered queue, in order."""
-    return _one_page(filter_alerts(alerts, status, flag_reason), ["alert_id"], page, size)
+    matches = filter_alerts(alerts, status, flag_reason)
+    return _one_page(matches, ["alert_id"], page, _checked_size(size)).drop("row_no")
 
 
 def transaction_page(
@@ -75,49 +73,64 @@ def transaction_page(
     size: int = TRANSACTION_PAGE_SIZE,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """A single page of the given, usually filtered, transactions, in order."""
-    return mark_high_risk(_one_page(transactions, TRANSACTIONS.names, page, size), policy)
+    """A single page of the given, usually filtered, transactions, in order and with its totals.
+
+    Every row has ``page_no``, ``page_size``, ``total``, ``total_pages`` and its ``row_no`` among all
+    matches. A page without matches is one row that has only the first four.
+    """
+    size = _checked_size(size)
+    rows = mark_high_risk(_one_page(transactions, TRANSACTIONS.names, page, size), policy)
+    total = transactions.count()
+    if total <= page * size:
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema}
+        rows = one_row(transactions.sparkSession, **nulls)
+    return rows.select(
+        F.lit(page).alias("page_no"),
+        F.lit(size).alias("page_size"),
+        F.lit(total).cast(BIGINT).alias("total"),
+        F.lit(-(-total // size)).cast(BIGINT).alias("total_pages"),
+        "*",
+    )
 
 
 def transaction_page_info(transactions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Whether each screen request is valid, and its number of matches and pages, in one scan."""
+    """Whether each screen request is valid, and its number of matches and pages."""
     requests = _normalised(requests)
-    counts = _count_matches(transactions, requests)
-    total = F.when(F.col("accepted"), or_zero("matches"))
+
+    def count(request: Row) -> Column:
+        request_id = F.lit(request["request_id"]).cast(BIGINT).alias("request_id")
+        return F.struct(request_id, F.count_if(_passes(request)).alias("total"))
+
+    counts = stack(
+        requests.select("request_id", F.lit(0).cast(BIGINT).alias("total")).limit(0),
+        *(
+            transactions.agg(F.array(*map(count, block)).alias("all")).select(F.inline("all"))
+            for block in _blocks(requests)
+        ),
+    )
     return requests.join(counts, "request_id", "left").select(
         "request_id",
         "accepted",
         "page_no",
         "page_size",
-        total.alias("total"),
-        F.ceil(F.try_divide(total, "page_size")).alias("total_pages"),
+        "total",
+        F.ceil(F.try_divide("total", "page_size")).alias("total_pages"),
     )
 
 
 def page_transactions(
     transactions: DataFrame, requests: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The page that each screen request asks for; ``row_no`` counts over all its matches.
+    """The page that each screen request asks for; ``row_no`` counts over all its matches."""
 
-    One scan counts every request's matches per slice of the id range, which shows the slices that
-    its page lies in. Only the matches in those slices are then sorted.
-    """
-    requests, edges = _normalised(requests), _slice_edges(transactions)
-    sliced = with_bucket(transactions, "transaction_id", edges, "slice")
-    page_slices = materialize(_page_slices(sliced, requests))
-    nearby = materialize(
-        sliced.where(_in_id_range(page_slices, edges))
-        .join(broadcast_if_small(page_slices), "slice")
-        .where(_passes_request())
-        .select("request_id", "page_no", "page_size", "rows_before", *TRANSACTIONS.names)
-    )
-    row_no = F.col("rows_before") + F.col("position")
-    pages = (
-        number_rows(nearby, TRANSACTIONS.names, "position", within=["request_id"])
-        .where(_overlaps_page(row_no, row_no))
-        .select("request_id", row_no.alias("row_no"), *TRANSACTIONS.names)
-    )
-    return mark_high_risk(pages, policy)
+    def wanted(request: Row) -> Excerpt:
+        size = request["page_size"]
+        return Excerpt(request["request_id"], _passes(request), request["page_no"] * size, size)
+
+    blocks = ([wanted(request) for request in block] for block in _blocks(_normalised(requests)))
+    found = [excerpts(transactions, TRANSACTIONS.names, block) for block in blocks]
+    pages = stack(excerpts(transactions, TRANSACTIONS.names, []), *found)
+    return mark_high_risk(pages.withColumnRenamed("excerpt", "request_id"), policy)
 
 
 def _checked_size(size: int) -> int:
@@ -129,13 +142,12 @@ def _checked_size(size: int) -> int:
 def _one_page(rows: DataFrame, order_by: Sequence[str], page: int, size: int) -> DataFrame:
     if page < 0:
         raise ValueError(f"pages count from 0, not from {page}")
-    size = _checked_size(size)
-    skipped = page * size
+    skipped, row_no = page * size, F.col("row_no")
     if skipped < _SHALLOW_ROWS:
-        return rows.orderBy(*order_by).offset(skipped).limit(size)
-    numbered = number_rows(rows, order_by, "position")
-    on_page = F.col("position").between(skipped + 1, skipped + size)
-    return numbered.where(on_page).orderBy("position").drop("position")
+        first_rows = top_rows(rows, order_by, skipped + size)
+        return first_rows.where(row_no > skipped).withColumn("row_no", row_no.cast(BIGINT))
+    found = excerpts(rows, order_by, [Excerpt(0, F.lit(True), skipped, size)])
+    return found.drop("excerpt").orderBy(row_no)
 
 
 def _normalised(requests: DataFrame) -> DataFrame:
@@ -150,79 +162,19 @@ def _normalised(requests: DataFrame) -> DataFrame:
         "flagged_only",
         "min_amount",
         F.nullif("transaction_type", F.lit(ALL)).alias("wanted_type"),
-        "date_from",
-        "date_to",
-    )
-
-
-def _passes_request() -> Column:
-    settings = ("flagged_only", "min_amount", "wanted_type", "date_from", "date_to")
-    return passes_filters(*map(F.col, settings))
-
-
-def _overlaps_page(first_row: Column, last_row: Column) -> Column:
-    skipped = F.col("page_no").cast("bigint") * F.col("page_size")
-    return (last_row > skipped) & (first_row <= skipped + F.col("page_size"))
-
-
-def _page_slices(sliced: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request with every ``slice`` that its page lies in, and its ``rows_before`` them."""
-    request = Window.partitionBy("request_id")
-    before_slice = F.col("through_slice") - F.col("matches")
-    return (
-        _count_matches(sliced, requests, "slice")
-        .withColumn("through_slice", F.sum("matches").over(request.orderBy("slice")))
-        .join(requests, "request_id")
-        .where(_overlaps_page(before_slice + 1, F.col("through_slice")))
-        .select(*requests.columns, "slice", F.min(before_slice).over(request).alias("rows_before"))
-    )
-
-
-def _in_id_range(page_slices: DataFrame, edges: Sequence[str]) -> Column:
-    """The range of ids from the first slice to the last, by which the scan skips other files."""
-    first, last = page_slices.agg(F.min("slice"), F.max("slice")).fillna(0).first()
-    transaction_id = F.col("transaction_id")
-    from_start = transaction_id >= edges[first - 1] if first > 0 else F.lit(True)
-    return from_start & (transaction_id < edges[last]) if last < len(edges) else from_start
-
-
-def _count_matches(transactions: DataFrame, requests: DataFrame, *by: str) -> DataFrame:
-    """The number of ``matches`` of each accepted request, per value of ``by``.
-
-    Transactions that no filter can tell apart are counted together first. These few cells are then
-    looked up under their own type and under the key of the requests for any type.
-    """
-    cells = (
-        _with_floored_amounts(transactions, requests)
-        .groupBy(*by, "transaction_date", "transaction_type", "is_flagged", "amount_cad")
-        .agg(F.count("*").alias("rows"))
-    )
-    any_type = F.lit("any")
-    own_type = F.concat(F.lit("type:"), "transaction_type")
-    wanted = F.coalesce(F.concat(F.lit("type:"), "wanted_type"), any_type)
-    accepted = broadcast_if_small(requests.where("accepted").withColumn("type_key", wanted))
-    return (
-        cells.withColumn("type_key", F.explode(F.array(any_type, own_type)))
-        .join(accepted, "type_key")
-        .where(_passes_request())
-        .groupBy("request_id", *by)
-        .agg(F.sum("rows").alias("matches"))
+        # As text, no date is out of Python's range.
+        F.col("date_from").cast("string"),
+        F.col("date_to").cast("string"),
     )
 
 
-def _with_floored_amounts(transactions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Lower each amount to the highest requested minimum that it reaches, or to null if none."""
-    minimums = requests.select("min_amount").dropna().distinct().orderBy("min_amount")
-    floors = [floor for (floor,) in minimums.take(_MAX_EDGES + 1)]
-    if len(floors) > _MAX_EDGES:
-        return transactions
-    floor = F.get(constant_array(floors, MONEY), F.col("reached") - 1)
-    placed = with_bucket(transactions, "amount_cad", floors, "reached")
-    return placed.withColumn("amount_cad", floor)
+def _blocks(requests: DataFrame) -> Iterator[list[Row]]:
+    accepted = requests.where("accepted").toLocalIterator()
+    while block := list(islice(accepted, _REQUESTS_PER_SCAN)):
+        yield block
 
 
-def _slice_edges(transactions: DataFrame) -> list[str]:
-    """Ids that cut the table into slices of similar size. Any edges give the same pages."""
-    ids = transactions.select("transaction_id")
-    sample = ids.sample(_ID_SLICES / max(ids.count(), _ID_SLICES), seed=0)
-    return [edge for (edge,) in sample.orderBy("transaction_id").take(_MAX_EDGES)]
+def _passes(request: Row) -> Column:
+    settings = (F.lit(request[name]) for name in ("flagged_only", "min_amount", "wanted_type"))
+    dates = (F.lit(request[name]).cast(DATE) for name in ("date_from", "date_to"))
+    return passes_filters(*settings, *dates)

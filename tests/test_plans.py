@@ -6,14 +6,15 @@ from bisect import bisect_left, bisect_right
 from decimal import Decimal
 from fractions import Fraction
 from math import ceil, floor
+from pathlib import Path
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundsieve.plans import scratch
+from fundsieve.plans import joins, scratch, slices
 from fundsieve.plans.buckets import with_bucket
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.joins import broadcast_if_small, hot_keys, lookup_join, repeated_lookups
@@ -146,3 +147,35 @@ def test_run_together_keeps_order_and_raises_failures(spark):
     assert run_together(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_statistics_too_many_to_broadcast_are_joined_evenly(unbroadcast, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
+    facts = unbroadcast.range(64_000, numPartitions=64).selectExpr("if(id % 9 = 0, id, NULL) AS key")
+    joined = joins.statistics_join(facts, facts.groupBy("key").count(), ["key"])
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == ["key", "count"]
+    assert sum(per_task) == 64_000 and max(per_task) < 0.3 * 64_000
+
+
+def test_the_rows_sorted_for_an_excerpt_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(slices, "SORTED_ROWS", 40)
+    rows = spark.range(400_000).selectExpr("format_string('%06d', id) AS key", "id")
+    wanted = [slices.Excerpt(n, F.col("id") % 2 == 0, n, 3) for n in (0, 123_456, 199_999, 200_000)]
+    with patch.object(slices, "number_rows", wraps=number_rows) as sort:
+        found = slices.excerpts(rows, ["key"], wanted).select("excerpt", "row_no", "id")
+    expected = [(e.number, n + 1, 2 * n) for e in wanted for n in range(e.skipped, e.skipped + 3)]
+    assert_rows(found, [row for row in expected if row[2] < 400_000])
+    assert sort.call_args.args[0].count() <= 3 * 40
+
+
+def test_a_scope_drops_its_scratch_tables_and_no_others(spark):
+    def file_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file://"))
+
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: scratch.materialize(outside))
+        assert file_of(inside).exists()
+    assert not file_of(inside).exists() and file_of(outside).exists()
+    assert scratch.materialize(outside).count() == 3

@@ -134,3 +134,9 @@ def test_a_single_alert_page_at_any_depth(make, page):
 def test_impossible_pages_are_rejected(make, request_):
     with pytest.raises(ValueError):
         paging.alert_page(make.alerts(), **request_)
+
+
+def test_a_page_past_the_end_still_has_its_totals(make):
+    for page in (2, 10**6):
+        reply = paging.transaction_page(make.transactions({}, {}, {}), page, size=2)
+        assert_rows(reply, [(page, 2, 3, 2, *[None] * 11)])
