@@ -3,16 +3,50 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundsieve.operators.filings import large_cash_reports, suspicious_reports, unfileable_alerts
+from fundsieve.functions.arithmetic import or_false, or_zero
+from fundsieve.functions.rules import is_escalated
+from fundsieve.operators.filings import (
+    consolidated_filings,
+    filing_decisions,
+    filing_records,
+    large_cash_reports,
+)
 from fundsieve.plans.concurrency import run_together
+from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.scratch import temporary_table
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.sources.outputs import publish
+from fundsieve.schemas import ALERTS
 from fundsieve.sources.tables import LogTable
 
 
+class Filings(NamedTuple):
+    """What has been filed: a ``ledger`` row for every alert taken, and the ``outbox`` records."""
+
+    ledger: DataFrame
+    outbox: DataFrame
+
+    def account(self, queue: DataFrame) -> DataFrame:
+        """What became of each alert, and whether ``queue`` has it ``still_escalated``."""
+        totals = self.outbox.selectExpr(
+            "filing_id", "alert_count AS filing_alerts", "total_amount AS filing_amount"
+        )
+        current = queue.select("alert_id", is_escalated().alias("still_escalated"))
+        return (
+            lookup_join(self.ledger, totals, "filing_id")
+            .join(current, "alert_id", "left")
+            .select(
+                *("alert_id", "customer_id", "month", "run_no", "outcome"),
+                *totals.columns[1:],
+                or_false("still_escalated").alias("still_escalated"),
+            )
+        )
+
+
 def extract_large_cash(
     transactions: DataFrame, customers: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -23,17 +57,47 @@ def extract_large_cash(
 
 
 def extract_suspicious_reports(alerts: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
-    """Put each filing not yet made into the outbox as a JSON record, and return the outbox.
+    """File the escalated alerts with their transaction ids; return each customer's month as filed."""
+    filings = file_escalations(alerts, customers, folder, list_transactions=True)
+    return consolidated_filings(filings.outbox)
+
 
-    A customer's month is filed once, so run this on months whose alerts have all been decided.
-    Escalated alerts that cannot be filed are published beside the outbox.
+def file_escalations(
+    alerts: DataFrame,
+    customers: DataFrame,
+    folder: str,
+    run_no: int = 1,
+    list_transactions: bool = False,
+) -> Filings:
+    """File the escalated alerts that no earlier run took, as JSON records in an outbox.
+
+    An alert of a month that has been filed goes into an amendment, and one without a date or a
+    known customer is set aside. Nothing written is ever changed, and a run that finds nothing new
+    writes nothing. The run is numbered ``run_no``, or after the last one if that is later.
+
+    A run first enters its decisions into the ledger. Outbox and set-aside list are made from there,
+    so the next run completes them after a stop.
     """
     spark = alerts.sparkSession
-    filings = suspicious_reports(alerts, customers)
-    outbox = LogTable(spark, f"{folder}/outbox", filings.schema, "json")
-    run_together(
-        spark,
-        partial(outbox.append_new, filings, ["customer_id", "month"]),
-        partial(publish, unfileable_alerts(alerts, customers), f"{folder}/set_aside"),
-    )
-    return outbox.read()
+    ledger, set_aside = LogTable(spark, f"{folder}/ledger"), LogTable(spark, f"{folder}/set_aside")
+    earlier = ledger.read() if ledger.exists() else None
+    last_run = 0 if earlier is None else ledger.last_commit().agg(or_zero(F.max("run_no"))).first()[0]
+    run_no = max(run_no, last_run + 1)
+    decisions = filing_decisions(alerts, customers, earlier, run_no)
+    schema = filing_records(decisions, list_transactions).schema
+    outbox = LogTable(spark, f"{folder}/outbox", schema, "json")
+
+    def write_out(entries: DataFrame, label: str) -> None:
+        unfiled = entries.where(F.isnotnull("problem")).select(*ALERTS.names, "problem")
+        run_together(
+            spark,
+            partial(outbox.append_once, filing_records(entries, list_transactions), label),
+            partial(set_aside.append_once, unfiled, label),
+        )
+
+    if earlier is not None:
+        write_out(ledger.last_commit(), f"run-{last_run}")
+    with temporary_table(spark, decisions) as decided:
+        if earlier is None or not decided.isEmpty():
+            write_out(ledger.append(decided), f"run-{run_no}")
+    return Filings(ledger.read(), outbox.read())

@@ -10,7 +10,9 @@ from fundsieve.functions.dates import month_of
 from fundsieve.functions.rules import is_cash, is_escalated
 from fundsieve.plans.joins import lookup_join
 from fundsieve.policy import DEFAULT_POLICY, Policy
+from fundsieve.schemas import ALERTS, MONEY_TOTAL, TEXT
 
+_FILING = ("customer_id", "month")
 _REPORTED = ("customer_id", "transaction_date", "transaction_type", "amount_cad")
 _PROFILE = ("segment", "country_of_origin", "is_pep")
 
@@ -43,32 +45,65 @@ def large_cash_reports(
     )
 
 
-def suspicious_reports(alerts: DataFrame, customers: DataFrame) -> DataFrame:
-    """One filing per known customer and month that bundles the escalated alerts.
+def filing_decisions(
+    alerts: DataFrame, customers: DataFrame, ledger: DataFrame | None, run_no: int
+) -> DataFrame:
+    """What a run does with each escalated alert that the ``ledger`` of earlier runs lacks.
+
+    The ``outcome`` is ``original`` or, if the customer's month has been filed, ``amendment``; the
+    alert then has a ``filing_id``, and ``amends`` names the original. An alert that no filing can
+    take is ``set_aside`` with its ``problem``.
+    """
+    escalated = alerts.where(is_escalated()).select(*ALERTS.names, month_of("alert_date"))
+    due = escalated.withColumn("amends", F.lit(None).cast(TEXT))
+    if ledger is not None:
+        originals = ledger.where("outcome = 'original'").select(*_FILING, "filing_id").distinct()
+        untaken = escalated.join(ledger, "alert_id", "left_anti")
+        due = lookup_join(untaken, originals.toDF(*_FILING, "amends"), _FILING, keys_like=escalated)
+
+    known = customers.select("customer_id", F.lit(True).alias("known"), "risk_rating", "is_pep")
+    problem = F.when(F.isnull("known"), "unknown_customer").when(F.isnull("month"), "undated")
+    kind = F.when(F.isnull("amends"), "original").otherwise("amendment")
+    return lookup_join(due, known, "customer_id", keys_like=escalated).select(
+        *escalated.columns,
+        "risk_rating",
+        "is_pep",
+        F.lit(run_no).alias("run_no"),
+        F.when(problem.isNull(), kind).otherwise("set_aside").alias("outcome"),
+        F.when(problem.isNull(), F.concat_ws("/", *_FILING, F.lit(run_no))).alias("filing_id"),
+        "amends",
+        problem.alias("problem"),
+    )
 
-    A filing lists all its transaction ids, so one customer's month has to fit into one record.
+
+def filing_records(decisions: DataFrame, list_transactions: bool) -> DataFrame:
+    """One record per filing in :func:`filing_decisions`.
+
+    With ``list_transactions``, all of a filing's transaction ids have to fit into its record.
     """
-    filings = (
-        alerts.where(is_escalated() & F.isnotnull("alert_date"))
-        .groupBy("customer_id", month_of("alert_date"))
+    lists = [
+        F.sort_array(F.collect_set("transaction_id")).alias("transaction_ids"),
+        F.sort_array(F.collect_set(F.nullif("flag_reason", F.lit("")))).alias("reasons"),
+    ]
+    return (
+        decisions.where(F.isnotnull("filing_id"))
+        .groupBy("filing_id", "amends", *_FILING, "risk_rating", "is_pep", "run_no")
         .agg(
             F.count("*").alias("alert_count"),
             F.sum("amount_cad").alias("total_amount"),
-            F.sort_array(F.collect_set("transaction_id")).alias("transaction_ids"),
-            F.sort_array(F.collect_set(F.nullif("flag_reason", F.lit("")))).alias("reasons"),
+            *(lists if list_transactions else []),
         )
     )
-    return filings.join(customers, "customer_id").select(
-        "customer_id", "month", "risk_rating", "is_pep", *filings.columns[2:]
-    )
 
 
-def unfileable_alerts(alerts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The escalated alerts that no filing can take, with the ``problem`` that keeps them out."""
-    known = customers.select("customer_id", F.lit(True).alias("known"))
-    problem = F.when(F.isnull("known"), "unknown_customer").when(F.isnull("alert_date"), "undated")
-    return (
-        lookup_join(alerts.where(is_escalated()), known, "customer_id")
-        .select(*alerts.columns, problem.alias("problem"))
-        .where(F.isnotnull("problem"))
+def consolidated_filings(records: DataFrame) -> DataFrame:
+    """Each customer's month as its original filing and all amendments report it together."""
+    return records.groupBy(*_FILING).agg(
+        *(F.max_by(name, "run_no").alias(name) for name in ("risk_rating", "is_pep")),
+        F.sum("alert_count").alias("alert_count"),
+        F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
+        *(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+            for name in ("transaction_ids", "reasons")
+        ),
     )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.jobs import filings
 from fundsieve.operators import exposure
+from fundsieve.operators.alerts import apply_changes, latest_changes
+from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import output_folder
 from fundsieve.queries.presentation import shown_by
@@ -63,3 +65,13 @@ def suspicious_report_extract(
     """Bundle escalated alerts into one filing per customer and month in an outbox."""
     bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     return filings.extract_suspicious_reports(bank.alerts, bank.customers, folder)
+
+
+def filing_amendment_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """File the queue, file it again after the analysts' updates, and account for every alert."""
+    bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
+    filings.file_escalations(bank.alerts, bank.customers, folder)
+    queue = materialize(apply_changes(bank.alerts, latest_changes(bank.table("alert_updates"))))
+    return filings.file_escalations(queue, bank.customers, folder, run_no=2).account(queue)
