@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundsieve.operators.alert_history import alert_versions
 from fundsieve.operators.alerts import apply_changes, latest_changes
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.joins import lookup_join, narrowed
 from fundsieve.schemas import ALERT_UPDATES, ALERTS, BIGINT, record
-from fundsieve.sources.tables import KeyedTable, LogTable
+from fundsieve.sources.outputs import publish
+from fundsieve.sources.tables import KeyedTable, LogTable, SnapshotTable
 
 _QUEUE = record(*ALERTS, update_count=BIGINT)
 
@@ -25,22 +27,47 @@ def merge_alert_updates(alerts: DataFrame, updates: DataFrame, folder: str) -> D
     """
     spark = alerts.sparkSession
     queue = KeyedTable(spark, f"{folder}/queue", ["alert_id"], _QUEUE)
-    ledger = LogTable(spark, f"{folder}/ledger")
-    quarantine = LogTable(spark, f"{folder}/quarantine", ALERT_UPDATES)
-    run_together(
+    _, ledger = run_together(
         spark,
         partial(queue.create_if_missing, alerts.withColumn("update_count", F.lit(0).cast(BIGINT))),
-        partial(ledger.append_new, updates.drop("note_text").distinct(), ["update_id"]),
+        partial(_enter_in_ledger, updates, folder),
     )
 
     stored = queue.read().drop("update_count")
     named = updates.select("alert_id").distinct()
-    changes = latest_changes(narrowed(ledger.read(), named), F.count("*").alias("update_count"))
+    changes = latest_changes(narrowed(ledger, named), F.count("*").alias("update_count"))
     rebuilt = apply_changes(stored, changes.join(named, "alert_id"), "inner")
-    unknown = lookup_join(updates, stored.select("alert_id"), "alert_id", "left_anti")
-    run_together(
-        spark,
-        partial(queue.upsert, rebuilt),
-        partial(quarantine.append_new, unknown.distinct(), ["update_id"]),
-    )
+    run_together(spark, partial(queue.upsert, rebuilt), partial(_quarantine, updates, stored, folder))
     return queue.read()
+
+
+def record_alert_history(alerts: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
+    """Publish every version of every alert, taking in ``updates``, and return that history.
+
+    It is made from the ledger of all updates so far, so a late one lands at its place in time.
+    Those for unknown alerts are quarantined.
+    """
+    ledger, _ = run_together(
+        alerts.sparkSession,
+        partial(_enter_in_ledger, updates, folder),
+        partial(_quarantine, updates, alerts, folder),
+    )
+    return publish(alert_versions(alerts, ledger), f"{folder}/history")
+
+
+def transaction_history(spark: SparkSession, folder: str, transaction_id: str) -> DataFrame:
+    """The stored versions of the alerts on one transaction; none for an unknown id."""
+    history = SnapshotTable(spark, f"{folder}/history").read()
+    return history.where(F.col("transaction_id") == transaction_id)
+
+
+def _enter_in_ledger(updates: DataFrame, folder: str) -> DataFrame:
+    ledger = LogTable(updates.sparkSession, f"{folder}/ledger")
+    ledger.append_new(updates.drop("note_text").distinct(), ["update_id"])
+    return ledger.read()
+
+
+def _quarantine(updates: DataFrame, alerts: DataFrame, folder: str) -> None:
+    unknown = lookup_join(updates, alerts.select("alert_id"), "alert_id", "left_anti")
+    quarantine = LogTable(updates.sparkSession, f"{folder}/quarantine", ALERT_UPDATES)
+    quarantine.append_new(unknown.distinct(), ["update_id"])

@@ -31,6 +31,11 @@ def screen_feed_to_alerts(
     return queue.read()
 
 
+def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that :func:`upsert_feed` keeps."""
+    return KeyedTable(spark, f"{folder}/transactions", [_KEY], _TARGET)
+
+
 def upsert_feed(
     transactions: DataFrame, feed: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def upsert_feed(
     ``origin`` tells whether a row was ``kept`` from the start, has ``updated`` such a row, or was
     ``inserted``. Only the feed's rows are written, however large the table is.
     """
-    target = KeyedTable(feed.sparkSession, f"{folder}/transactions", [_KEY], _TARGET)
+    target = transaction_table(feed.sparkSession, folder)
     target.create_if_missing(transactions.withColumn("origin", F.lit("kept")))
     before = target.read()
 

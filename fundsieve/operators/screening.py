@@ -52,8 +52,15 @@ def screen_feed(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return flag_transactions(feed.select(*UNSCREENED_TRANSACTIONS.names).distinct(), policy)
 
 
+def first_flagged_rows(transactions: DataFrame) -> DataFrame:
+    """Of the flagged rows of each transaction id, the one that sorts first by the other columns."""
+    row = F.min(F.struct(*transactions.drop("transaction_id").columns)).alias("row")
+    firsts = transactions.where("is_flagged").groupBy("transaction_id").agg(row)
+    return firsts.select("transaction_id", "row.*")
+
+
 def derive_alerts(transactions: DataFrame) -> DataFrame:
-    """One open alert for each flagged row.
+    """One open alert for each flagged transaction, given one row per transaction id.
 
     The id derives from the transaction's, so a replay raises the same alert and not a second one.
     """
