@@ -16,7 +16,7 @@ from typing import get_args
 from fundsieve.errors import VerificationError
 from fundsieve.policy import Policy
 from fundsieve.queries import named_queries
-from fundsieve.queries.presentation import in_reading_order
+from fundsieve.queries.presentation import checked, in_reading_order
 from fundsieve.session import build_session
 
 _READERS = {
@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     query, save_to, shown = options.pop("query"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s: %(message)s")
     try:
-        result = query(build_session(), **options)
+        result, failed = checked(query, query(build_session(), **options))
     except (ValueError, VerificationError) as error:
         print(f"fundsieve: {error}", file=sys.stderr)
         return 1
@@ -43,7 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(save_to)
     else:
         in_reading_order(query, result).show(shown, truncate=False)
-    return 0
+    if failed:
+        print(f"fundsieve: failed assertions: {', '.join(failed)}", file=sys.stderr)
+    return 1 if failed else 0
 
 
 def build_parser() -> argparse.ArgumentParser:

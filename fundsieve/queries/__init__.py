@@ -1,13 +1,14 @@
 """Every analysis and job as a function of a session and the folder that holds the bank's tables.
 
-These are what the command line runs. Further parameters have defaults for the 2024 book, and a
-job that stores results puts them in ``out_dir``, or in a scratch folder if that is not given.
+These are what the command line runs. Filters are off and the run date is today unless they are
+given. A job that stores results puts them in ``out_dir``, or else in a scratch folder.
 """
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +47,11 @@ AREAS = (
 )
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(areas: Iterable[ModuleType] = AREAS) -> dict[str, Callable[..., DataFrame]]:
     """All queries by name, area by area."""
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in vars(area).items()
         if inspect.isfunction(function)
         and function.__module__ == area.__name__

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fundsieve.jobs import alert_queue
 from fundsieve.operators import alerts, risk, screening
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.queries.defaults import AS_OF, output_folder
+from fundsieve.queries.defaults import output_folder, run_date
 from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
 
 
 def derive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open alert that each flagged row of the stored transactions calls for."""
-    return screening.derive_alerts(Warehouse(spark, data_dir).transactions)
+    """The one open alert that each flagged stored transaction calls for."""
+    flagged = screening.first_flagged_rows(Warehouse(spark, data_dir).transactions)
+    return screening.derive_alerts(flagged)
 
 
 def assign_alerts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -42,10 +43,10 @@ def alert_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_alert_ages(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: str, as_of: date | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """How long open alerts have waited in each analyst's queue."""
-    return alerts.open_alert_ages(Warehouse(spark, data_dir).alerts, as_of, policy)
+    return alerts.open_alert_ages(Warehouse(spark, data_dir).alerts, run_date(as_of), policy)
 
 
 @shown_by("queue_position", "assigned_to")
@@ -63,3 +64,17 @@ def merge_alert_updates(
     """Merge status changes and reassignments into a stored copy of the queue."""
     bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     return alert_queue.merge_alert_updates(bank.alerts, bank.table("alert_updates"), folder)
+
+
+def alert_audit_trail(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    transaction_id: str | None = None,
+) -> DataFrame:
+    """Store every status and owner that each alert has had; give all, or one transaction's."""
+    bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
+    history = alert_queue.record_alert_history(bank.alerts, bank.table("alert_updates"), folder)
+    if transaction_id is None:
+        return history
+    return alert_queue.transaction_history(spark, folder, transaction_id)

@@ -8,13 +8,16 @@ from pyspark.sql import SparkSession
 
 from fundsieve.plans.scratch import scratch_folder
 
-# The year under review, the day on which its books were taken, and the start of its last quarter,
-# which the learned scorers are tried on.
+# The year under review, and the start of its last quarter, which the learned scorers are tried on.
 YEAR = 2024
-AS_OF = date(2025, 1, 1)
 SCORE_FROM = date(2024, 10, 1)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir``, or else a new scratch folder that lasts as long as the application."""
     return out_dir or scratch_folder(spark, "output")
+
+
+def run_date(as_of: date | None) -> date:
+    """``as_of``, or else today."""
+    return as_of or date.today()

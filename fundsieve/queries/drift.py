@@ -9,10 +9,12 @@ from pyspark.sql.types import DecimalType
 
 from fundsieve.functions.dates import half_years
 from fundsieve.jobs import monitor
+from fundsieve.jobs.export_monitor import exported_transactions, monitor_export
 from fundsieve.operators import baseline, drift, stability
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import YEAR, output_folder
 from fundsieve.schemas import MONEY
+from fundsieve.sources.csv_files import write_csv
 from fundsieve.sources.warehouse import Warehouse
 
 
@@ -21,14 +23,17 @@ def baseline_set_run(
     data_dir: str,
     baseline_dir: str | None = None,
     run_at: datetime | None = None,
+    from_export: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Check and profile the stored transactions, and store the profile as the baseline."""
-    bank, folder = Warehouse(spark, data_dir), output_folder(spark, baseline_dir)
-    run_at = run_at or datetime.now(UTC)
-    monitor.run_monitoring(
-        bank.transactions, folder, folder, run_at, set_baseline=True, policy=policy
-    )
+    """Check and profile the stored transactions, and store the profile as the baseline.
+
+    With ``from_export``, ``data_dir`` is a CSV export and its transactions are profiled.
+    """
+    folder, run_at = output_folder(spark, baseline_dir), run_at or datetime.now(UTC)
+    bank = Warehouse(spark, data_dir)
+    rows = exported_transactions(spark, data_dir) if from_export else bank.transactions
+    monitor.run_monitoring(rows, folder, folder, run_at, set_baseline=True, policy=policy)
     return monitor.profile_table(spark, folder).read().select("n_records", *baseline.FIGURES)
 
 
@@ -38,15 +43,20 @@ def drift_monitor_run(
     out_dir: str | None = None,
     baseline_dir: str | None = None,
     run_at: datetime | None = None,
+    from_export: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Check each incoming batch, compare it with the stored baseline and give a verdict.
 
     Unless ``baseline_dir`` names where a baseline is kept, one of the stored transactions is
-    stored first.
+    stored first. With ``from_export``, ``data_dir`` is a CSV export, whose transactions are one
+    batch and need a ``baseline_dir``.
     """
+    if from_export and baseline_dir is None:
+        raise ValueError("monitoring an export needs the folder of its baseline")
     bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    batches, run_at = bank.batches, run_at or datetime.now(UTC)
+    batches = exported_transactions(spark, data_dir) if from_export else bank.batches
+    run_at = run_at or datetime.now(UTC)
     if baseline_dir is None:
         baseline_dir = f"{folder}/baseline"
         profile = baseline.compute_baseline(bank.transactions, run_at, policy=policy)
@@ -64,6 +74,33 @@ def drift_monitor_run(
     )
 
 
+def export_monitor_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Export the stored and the incoming transactions as CSV, and gate and monitor both exports.
+
+    The first sets the baseline, and the second is judged against it.
+    """
+    bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
+    declared = bank.table("batch_manifests").groupBy().sum("declared_rows").first()[0]
+
+    def verdict(name: str, rows: DataFrame, expected_rows: int | None) -> DataFrame:
+        write_csv(rows, f"{folder}/{name}/export", "transactions")
+        return monitor_export(
+            spark,
+            f"{folder}/{name}/export",
+            expected_rows,
+            f"{folder}/baseline",
+            f"{folder}/{name}",
+            datetime.now(UTC),
+            set_baseline=name == "stored",
+            policy=policy,
+        ).selectExpr(f"'{name}' AS export_name", "*")
+
+    stored = verdict("stored", bank.transactions, bank.transactions.count())
+    return stored.union(verdict("incoming", bank.batches.drop("batch_id"), declared))
+
+
 def baseline_amount_sample(
     spark: SparkSession, data_dir: str, rows: int = baseline.SAMPLE_ROWS
 ) -> DataFrame:

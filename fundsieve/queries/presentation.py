@@ -1,4 +1,4 @@
-"""The order in which a query's rows are best read."""
+"""How the command line presents a query's result."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from fundsieve.plans.frames import local_copy
 from fundsieve.plans.ordering import sort_keys
 
 Query = TypeVar("Query", bound=Callable[..., DataFrame])
@@ -25,3 +26,22 @@ def shown_by(*terms: str) -> Callable[[Query], Query]:
 def in_reading_order(query: Callable[..., DataFrame], result: DataFrame) -> DataFrame:
     """The query's result in its noted order, or else by its first two columns."""
     return result.orderBy(*sort_keys(getattr(query, "shown_by", result.columns[:2])))
+
+
+def fails_unless(*assertions: str) -> Callable[[Query], Query]:
+    """Note the boolean columns that must be true in a query's one row for its run to succeed."""
+
+    def note(query: Query) -> Query:
+        query.assertions = assertions
+        return query
+
+    return note
+
+
+def checked(query: Callable[..., DataFrame], result: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The query's result, and those of its noted assertions that fail."""
+    if not hasattr(query, "assertions"):
+        return result, []
+    result = local_copy(result)
+    verdict = result.first()
+    return result, [name for name in query.assertions if not verdict[name]]

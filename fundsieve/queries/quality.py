@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.jobs import release
+from fundsieve.jobs.export_monitor import exported_transactions
 from fundsieve.operators import quality
-from fundsieve.queries.defaults import AS_OF, output_folder
+from fundsieve.queries.defaults import output_folder, run_date
+from fundsieve.queries.presentation import fails_unless
 from fundsieve.sources.warehouse import Warehouse
 
 
@@ -19,13 +21,13 @@ def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inactive_customers(bank.customers, bank.transactions)
 
 
-def quality_issues(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def quality_issues(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The faults in the stored tables, each with a count and a severity."""
     bank = Warehouse(spark, data_dir)
-    return quality.quality_issues(bank.customers, bank.transactions, as_of)
+    return quality.quality_issues(bank.customers, bank.transactions, run_date(as_of))
 
 
-def quality_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def quality_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The number of faults in the stored tables and the quality score that follows from it."""
     return quality.quality_summary(quality_issues(spark, data_dir, as_of))
 
@@ -46,11 +48,23 @@ def release_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return release.release_batches(bank.batches, bank.table("batch_manifests"), folder)
 
 
-def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The release gate's verdict on all delivered rows together, against all manifests."""
+@fails_unless(*quality.GATE_ASSERTIONS)
+def validate_dataset(
+    spark: SparkSession, data_dir: str, expected_rows: int | None = None, from_export: bool = False
+) -> DataFrame:
+    """The release gate's verdict on a whole dataset. On the command line, a failure ends the run.
+
+    The dataset is all incoming batches, or with ``from_export`` the transactions of a CSV export.
+    For the batches, ``expected_rows`` defaults to what their manifests declare.
+    """
+    if from_export:
+        if expected_rows is None:
+            raise ValueError("gating an export needs its expected number of rows")
+        return quality.validate_dataset(exported_transactions(spark, data_dir), expected_rows)
     bank = Warehouse(spark, data_dir)
-    declared = bank.table("batch_manifests").agg(F.sum("declared_rows")).scalar()
-    return quality.validate_dataset(bank.batches, declared)
+    if expected_rows is None:
+        expected_rows = bank.table("batch_manifests").agg(F.sum("declared_rows")).scalar()
+    return quality.validate_dataset(bank.batches, expected_rows)
 
 
 def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

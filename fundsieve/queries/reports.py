@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsieve.jobs import dashboard, export, report, statistics
+from fundsieve.jobs import dashboard, export, refresh, report, statistics
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.queries.defaults import AS_OF, output_folder
+from fundsieve.queries.defaults import output_folder, run_date
 from fundsieve.sources.warehouse import Warehouse
 
 
@@ -19,13 +19,13 @@ def aml_report_run(
     language: str = "en",
     with_sql: bool = False,
     with_export: bool = False,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Publish the monitoring report, in English or French, and give its headline figures."""
     book, folder = Warehouse(spark, data_dir).book, output_folder(spark, out_dir)
     figures = report.run_report(
-        book, folder, as_of, datetime.now(UTC), language, with_sql, with_export, policy
+        book, folder, run_date(as_of), datetime.now(UTC), language, with_sql, with_export, policy
     )
     return figures.drop("run_at")
 
@@ -34,12 +34,12 @@ def report_summary(
     spark: SparkSession,
     data_dir: str,
     language: str = "en",
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The monitoring report's headline figures, without publishing anything."""
     book = Warehouse(spark, data_dir).book
-    analyses = report.report_analyses(book, as_of, policy)
+    analyses = report.report_analyses(book, run_date(as_of), policy)
     return report.report_summary(book, analyses, language, policy)
 
 
@@ -78,3 +78,16 @@ def dashboard_refresh(
     """Rebuild the dashboard's queue figures and risk scores from its JSON files."""
     assets = Warehouse(spark, data_dir).table("json_assets")
     return dashboard.refresh_dashboard(assets, output_folder(spark, out_dir), policy)
+
+
+def book_refresh_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Bring transactions, queue and scores up to date together, and show whose tier moved."""
+    bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
+    updates = bank.table("alert_updates")
+    return refresh.refresh_book(bank.book, bank.feed, updates, folder, run_date(as_of), policy).scores

@@ -13,7 +13,6 @@ from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import YEAR, output_folder
 from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
-from fundsieve.vocabulary import CRITICAL
 
 
 def customer_risk_features(
@@ -72,9 +71,9 @@ def top_critical_customers(
 def filter_risk_scores(
     spark: SparkSession,
     data_dir: str,
-    tier: str | None = CRITICAL,
-    segment: str | None = "Commercial",
-    min_score: Decimal | None = Decimal(80),
+    tier: str | None = None,
+    segment: str | None = None,
+    min_score: Decimal | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The risk list filtered by tier, segment and a minimum score."""

@@ -9,42 +9,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.operators import lookup, paging, risk
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.queries.defaults import YEAR
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
-from fundsieve.vocabulary import CRITICAL, STRUCTURING, UNDER_REVIEW, WIRE_TRANSFER
 
 
 def filter_transactions(
     spark: SparkSession,
     data_dir: str,
-    flagged_only: bool = True,
-    min_amount: Decimal | None = Decimal(5_000),
-    transaction_type: str | None = WIRE_TRANSFER,
-    date_from: date | None = date(YEAR, 4, 1),
-    date_to: date | None = date(YEAR, 9, 30),
-    risk_tier: str | None = CRITICAL,
+    flagged_only: bool = False,
+    min_amount: Decimal | None = None,
+    transaction_type: str | None = None,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    risk_tier: str | None = None,
     page: int | None = None,
     size: int = paging.TRANSACTION_PAGE_SIZE,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The transactions that pass filters on flag, amount, type, dates and customer tier.
 
-    With ``page``, only that page of them.
+    A filter that is not given is off. With ``page``, only that page of them, with its totals.
     """
-    book = Warehouse(spark, data_dir).book
+    bank = Warehouse(spark, data_dir)
     passing = lookup.filter_transactions(
-        book.transactions,
+        bank.transactions,
         flagged_only=flagged_only,
         min_amount=min_amount,
         transaction_type=transaction_type,
         date_from=date_from,
         date_to=date_to,
         risk_tier=risk_tier,
-        scores=risk.customer_risk_scores(book, policy),
+        scores=risk.customer_risk_scores(bank.book, policy) if risk_tier else None,
     )
     return passing if page is None else paging.transaction_page(passing, page, size, policy)
 
 
+@shown_by("row_no")
+def transaction_page_reply(
+    spark: SparkSession,
+    data_dir: str,
+    page: int = 0,
+    size: int = paging.TRANSACTION_PAGE_SIZE,
+    flagged_only: bool = False,
+    min_amount: Decimal | None = None,
+    transaction_type: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """One page of transactions together with its totals. A filter that is not given is off."""
+    filters = (flagged_only, min_amount, transaction_type)
+    return filter_transactions(spark, data_dir, *filters, page=page, size=size, policy=policy)
+
+
 def page_transactions(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -62,8 +77,8 @@ def transaction_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_alerts(
     spark: SparkSession,
     data_dir: str,
-    status: str | None = UNDER_REVIEW,
-    flag_reason: str | None = STRUCTURING,
+    status: str | None = None,
+    flag_reason: str | None = None,
     size: int = paging.ALERT_PAGE_SIZE,
     page: int | None = None,
 ) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from fundsieve.cli import build_parser, main
 from tests.comparison import assert_rows
-from tests.tables import cash, write_file
+from tests.tables import amounts, cash, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -48,3 +48,38 @@ def test_results_are_shown_in_reading_order(tmp_path, capsys):
 def test_missing_input_ends_with_a_clear_message(tmp_path, capsys):
     assert main(["drift_monitor_run", str(tmp_path)]) == 1
     assert "table incoming_batches was not found" in capsys.readouterr().err
+
+
+def test_setting_one_filter_sets_no_other(spark, tmp_path, folder):
+    write_file(tmp_path / "bank_transactions.parquet", "bank_transactions", amounts(99, 100, 101))
+    line = ["filter_transactions", str(tmp_path), "--min-amount", "100", "--page", "1", "--size", "1"]
+    assert main([*line, "--save", folder]) == 0
+    page = spark.read.parquet(folder).select("total", "total_pages", "row_no", "amount_cad")
+    assert_rows(page, [(2, 2, 2, 101)])
+
+
+def test_dates_are_checked_against_today(spark, tmp_path, folder):
+    dates = [{"transaction_date": date.today() + timedelta(days)} for days in (-2, 0, 2)]
+    write_file(tmp_path / "bank_transactions.parquet", "bank_transactions", dates)
+    write_file(tmp_path / "bank_customers.parquet", "bank_customers", [{}])
+    assert main(["quality_issues", str(tmp_path), "--save", folder]) == 0
+    assert_rows(spark.read.parquet(folder), [("Future-dated transactions", 1, "Medium")])
+
+
+def test_an_export_is_profiled_monitored_and_gated(spark, tmp_path, folder, capsys):
+    tables = {"bank_customers": [{}], "bank_transactions": amounts(5, 7), "aml_alerts": []}
+    for name, rows in tables.items():
+        write_file(tmp_path / f"{name}.parquet", name, rows)
+    export, baseline = [folder, "--from-export"], ["--baseline-dir", str(tmp_path / "baseline")]
+
+    assert main(["baseline_set_run", *export, *baseline]) == 1
+    assert "CSV dataset transactions was not found" in capsys.readouterr().err
+    assert main(["export_csv_datasets", str(tmp_path), "--out-dir", folder]) == 0
+    assert main(["baseline_set_run", *export, *baseline]) == 0
+    assert main(["drift_monitor_run", *export, *baseline, "--save", str(tmp_path / "verdict")]) == 0
+    verdict = spark.read.parquet(str(tmp_path / "verdict"))
+    assert_rows(verdict.select("total_records", "healthy", "baseline_records"), [(2, True, 2)])
+
+    assert main(["validate_dataset", *export, "--expected-rows", "2"]) == 0
+    assert main(["validate_dataset", *export, "--expected-rows", "3"]) == 1
+    assert capsys.readouterr().err.endswith("failed assertions: count_ok\n")

@@ -7,15 +7,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fundsieve.queries import named_queries
+from fundsieve.queries import AREAS, named_queries, year_end
 from fundsieve.queries.presentation import in_reading_order
 from fundsieve.queries.sql import expected_sql, has_expected_sql
 from fundsieve.sources.warehouse import TABLE_SCHEMAS
 from tests.awkward import write_awkward_tables
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, plan_of, stored_plans
 from tests.tables import write_file
 
-QUERIES = named_queries()
+QUERIES = named_queries([*AREAS, year_end])
+
+UNWANTED_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 # The awkward tables are queried the way large ones would be, and far from UTC.
 AWKWARD_SETTINGS = {
@@ -28,7 +30,7 @@ AWKWARD_SETTINGS = {
 def check(session, name, data_dir):
     result = QUERIES[name](session, str(data_dir))
     assert in_reading_order(QUERIES[name], result).columns == result.columns
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert not UNWANTED_STEPS.search(plan_of(result))
     if has_expected_sql(name):
         assert_matches_sql(result, expected_sql(name), data_dir)
     else:
@@ -54,8 +56,10 @@ def checks(request, spark, data_root, tmp_path_factory):
     ]
     names = [case["name"] for case in cases if case["checks"] == request.param]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(check, session, name, data_dir) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with stored_plans() as plans:
+        yield {name: pool.submit(check, session, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+    assert not list(filter(UNWANTED_STEPS.search, plans))
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from fundsieve.queries import named_queries
-from tests.comparison import plan_of
+from fundsieve.queries import AREAS, named_queries, year_end
+from tests.comparison import plan_of, stored_plans
 
-QUERIES = named_queries()
+QUERIES = named_queries([*AREAS, year_end])
 
 # For each query: a filter that must reach the scan, and a column that must not be read.
 SCANS = {
@@ -22,6 +22,7 @@ SCANS = {
     "filter_risk_scores": ("EqualTo(segment,Commercial)", "amount_cad"),
     "risk_tier_history": ("LessThanOrEqual(transaction_date,2024-12-31)", "amount_cad"),
     "structuring_suspects_basic": ("LessThan(amount_cad,10000.00)", "channel"),
+    "high_risk_jurisdiction_basic": ("In(counterparty_country", "channel"),
 }
 
 
@@ -60,3 +61,15 @@ def test_one_customers_profile_reads_only_that_customer(spark, data_root):
 def test_large_tables_are_shuffled_no_more_than_needed(unbroadcast, data_root, name, shuffles):
     plan = plan_of(QUERIES[name](unbroadcast, str(data_root / "sf0.001")))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+
+
+def test_the_catalogue_sums_only_the_transactions_of_exposed_customers(unbroadcast, data_root):
+    plan = plan_of(QUERIES["pep_exposure_basic"](unbroadcast, str(data_root / "sf0.001")))
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_sum")
+
+
+def test_the_report_reads_the_transactions_twice(spark, data_root):
+    with stored_plans() as plans:
+        QUERIES["aml_report_run"](spark, str(data_root / "sf0.001"))
+    scans = re.findall(r"bank_transactions\.parquet\]\n(?:.+\n)?ReadSchema: (.*)", "".join(plans))
+    assert len([columns for columns in scans if columns != "struct<>"]) == 2
