@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundsieve.plans.scratch import checkpoint, counting
-from fundsieve.plans.sizes import is_small, shuffle_width
+from fundsieve.plans.sizes import is_small, partitions_for, shuffle_width
 
 BROADCAST_MAX_ROWS = 50_000
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
@@ -24,9 +24,6 @@ _MIN_HOT_ROWS = 1_000
 _MIN_SALTS = 256
 _SALT = "_salt"
 
-# A partition with fewer rows than this costs more to schedule than to compute.
-_MIN_PARTITION_ROWS = 20_000
-
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Compute ``frame`` and mark it for broadcast if it is small; otherwise leave it as it is.
@@ -143,9 +140,10 @@ def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame
     The facts, which must be distinct, are salted, partitioned and cached once, on top of a
     checkpoint. Each join then shuffles only its lookup and sorts nothing.
     """
-    facts, rows = counting(checkpoint, facts)
-    width = min(shuffle_width(facts.sparkSession), max(rows // _MIN_PARTITION_ROWS, 2))
-    salt = _Salt(key, hot_keys(facts, key), max(width, _MIN_SALTS))
+    watched, hot = watch_hot_keys(facts, key)
+    facts, rows = counting(checkpoint, watched)
+    width = partitions_for(facts.sparkSession, rows)
+    salt = _Salt(key, hot(), max(width, _MIN_SALTS))
     salted = salt.spread(facts, by=F.xxhash64(*facts.columns))
     laid_out = salted.repartition(width, key, _SALT).persist()
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A partition with fewer rows than this costs more to schedule than to compute.
+_MIN_PARTITION_ROWS = 20_000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, which goes by the size of the files read."""
@@ -19,3 +22,8 @@ def is_small(frame: DataFrame) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The number of partitions that so many narrow rows are worth, up to the shuffle width."""
+    return min(shuffle_width(spark), max(rows // _MIN_PARTITION_ROWS, 2))
