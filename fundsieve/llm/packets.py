@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import pickle
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.llm.arrays import run_bounds
@@ -24,36 +25,43 @@ from fundsieve.llm.arrays import run_bounds
 PACKETS = "shard long, packet binary"
 
 Batches = Iterator[pa.RecordBatch]
+Entries = Sequence[np.ndarray]
 
-_COLUMN_HEAD, _PLANE_HEAD = "<IB", "<I"
+# A task deals its entries into at most this many packets, which keeps each of them large.
+FAN_OUT = 1024
+
+_COLUMN_HEAD, _PLANE_HEAD = "<IqB", "<I"
 _VECTOR_SLICE = 2**16
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer arrays, each byte position on its own, so that small numbers cost little."""
+    """Compress integer arrays, each as the excess over its least value, byte position by position."""
     compressor, parts = zstandard.ZstdCompressor(level=1), []
     for column in columns:
-        numbers = np.ascontiguousarray(column).astype("<u8")
-        width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-        parts.append(struct.pack(_COLUMN_HEAD, len(numbers), width))
+        numbers = column.astype("<i8")
+        least = int(numbers.min()) if len(numbers) else 0
+        excess = (numbers - least).view("<u8")
+        width = (int(excess.max(initial=0)).bit_length() + 7) // 8
+        parts.append(struct.pack(_COLUMN_HEAD, len(numbers), least, width))
         for position in range(width):
-            plane = compressor.compress(numbers.view(np.uint8)[position::8].copy())
+            plane = compressor.compress(excess.view(np.uint8)[position::8].copy())
             parts += [struct.pack(_PLANE_HEAD, len(plane)), plane]
     return b"".join(parts)
 
 
-def unpack(packet: bytes) -> list[np.ndarray]:
+def unpack(packet: bytes) -> Entries:
     """The arrays of a packet, as signed 64-bit numbers."""
     decompressor, columns, at = zstandard.ZstdDecompressor(), [], 0
     while at < len(packet):
-        length, width = struct.unpack_from(_COLUMN_HEAD, packet, at)
+        length, least, width = struct.unpack_from(_COLUMN_HEAD, packet, at)
         at += struct.calcsize(_COLUMN_HEAD)
-        columns.append(np.zeros(length, "<i8"))
+        excess = np.zeros(length, "<i8")
         for position in range(width):
             (size,) = struct.unpack_from(_PLANE_HEAD, packet, at)
             at += struct.calcsize(_PLANE_HEAD) + size
             plane = decompressor.decompress(packet[at - size : at])
-            columns[-1].view(np.uint8)[position::8] = np.frombuffer(plane, np.uint8)
+            excess.view(np.uint8)[position::8] = np.frombuffer(plane, np.uint8)
+        columns.append(excess + least)
     return columns
 
 
@@ -92,6 +100,50 @@ def for_each_shard(
     return gathered.mapInArrow(run, schema)
 
 
+def send_to_shards(
+    frame: DataFrame, entries_of: Callable[[Batches], Iterable[Entries]], shards: int
+) -> DataFrame:
+    """Packets for :func:`for_each_shard` from arrays of entries, the first of which names shards.
+
+    With more shards than the fan-out, packets would shrink to an entry each. Entries then travel in
+    hops: each hop fixes further leading digits of the shard's number, and merges the packets that
+    meet on the way. A thousand times as many shards take one hop more.
+    """
+    spans = [1]
+    while spans[0] * FAN_OUT < shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+
+    def onward(span: int, source: int, shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        carried = (shard, *columns) if span > 1 else columns
+        stops = shard // span * span + source % span
+        return deal(stops, lambda at: pack(*(column[at] for column in carried)))
+
+    def depart(batches: Batches) -> Batches:
+        source = TaskContext.get().partitionId()
+        return (onward(spans[0], source, *entries) for entries in entries_of(batches))
+
+    def relay(span: int, stop: int, packets: Iterator[bytes]) -> Batches:
+        return (onward(span, stop, *entries) for entries in merged(packets))
+
+    packets = frame.mapInArrow(depart, PACKETS)
+    for span in spans[1:]:
+        packets = for_each_shard(packets, partial(relay, span), PACKETS)
+    return packets
+
+
+def merged(packets: Iterable[bytes], entries: int = 500_000) -> Iterator[Entries]:
+    """The contents of packets, joined into runs of about so many entries."""
+    held, size = [], 0
+    for columns in map(unpack, packets):
+        held.append(columns)
+        size += len(columns[0])
+        if size >= entries:
+            yield [*map(np.concatenate, zip(*held))]
+            held, size = [], 0
+    if held:
+        yield [*map(np.concatenate, zip(*held))]
+
+
 def sum_vectors(
     frame: DataFrame, length: int, add: Callable[[Batches, np.ndarray], None]
 ) -> np.ndarray:

@@ -32,7 +32,7 @@ from fundsieve.llm.arrays import (
     window_hashes,
 )
 from fundsieve.llm.frames import annotate, hashed, keyed_texts, store, text_or_empty
-from fundsieve.llm.packets import PACKETS, Batches, deal, for_each_shard, pack, unpack
+from fundsieve.llm.packets import Batches, Entries, for_each_shard, merged, send_to_shards
 
 WINDOW_WORDS = 20
 
@@ -82,15 +82,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 def suspected_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
     """Each ``doc_id`` with the ``starts`` of its windows that the sketch counts twice or more."""
 
-    def sketch(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            yield _sparse_sketch(chunk, window, shards)
+    def sketch(batches: Batches) -> Iterator[Entries]:
+        return (_sparse_sketch(chunk, window, shards) for chunk in chunks(batches))
 
-    packets = texts.mapInArrow(sketch, PACKETS)
+    packets = send_to_shards(texts, sketch, shards)
     return _gathered(for_each_shard(packets, _merge_sketches, "doc_id long, starts array<int>"))
 
 
-def _sparse_sketch(chunk: pa.RecordBatch, window: int, shards: int) -> pa.RecordBatch:
+def _sparse_sketch(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
     """A chunk's sketch as entries of a counter key, a count, and the place that asks about it.
 
     A window that repeats within the chunk adds 2 once. Its other copies add nothing and travel by
@@ -108,49 +107,48 @@ def _sparse_sketch(chunk: pa.RecordBatch, window: int, shards: int) -> pa.Record
 
     keys = np.where(counts, hashes >> 32, 0)
     route = np.where(counts, hashes & 0xFFFFFFFF, doc_ids.view(np.uint64)) % shards
-    return deal(route, lambda at: pack(keys[at], counts[at], _steps(doc_ids[at]), starts[at]))
+    return route, keys, counts, doc_ids, starts
 
 
 def _merge_sketches(_: int, packets: Iterator[bytes]) -> Batches:
     packets = list(packets)
-    width = _COUNTERS_PER_WINDOW * sum(len(unpack(packet)[0]) for packet in packets)
+    width = _COUNTERS_PER_WINDOW * sum(len(keys) for keys, *_ in merged(packets))
     counters = np.zeros((_SKETCH_ROWS, width), np.uint8)
 
     def cells(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for number, row in enumerate(counters):
             yield row, ((mix(keys.view(np.uint64) + (number << 32)) >> 32) * width >> 32).view("i8")
 
-    for keys, counts, *_ in map(unpack, packets):
+    for keys, counts, *_ in merged(packets):
         for row, at in cells(np.repeat(keys, counts)):
             at, added = np.unique(at, return_counts=True)
             row[at] = np.minimum(row[at] + added, 255)
-    for keys, counts, id_steps, starts in map(unpack, packets):
+    for keys, counts, doc_ids, starts in merged(packets):
         estimate = np.minimum.reduce([row[at] for row, at in cells(keys)])
         suspect = (estimate >= 2) | (counts == 0)
-        yield _by_document(starts[suspect], doc_id=np.cumsum(id_steps)[suspect])
+        yield _by_document(starts[suspect], doc_id=doc_ids[suspect])
 
 
 def _later_windows(suspects: DataFrame, window: int, shards: int) -> DataFrame:
     """Each document with the ``starts`` of those suspected windows that also start earlier."""
 
-    def describe(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            yield _exact_entries(chunk, window, shards)
+    def describe(batches: Batches) -> Iterator[Entries]:
+        return (_exact_entries(chunk, window, shards) for chunk in chunks(batches))
 
     def compare(_: int, packets: Iterator[bytes]) -> Batches:
         undecided = []
-        for is_later, *entries in map(unpack, packets):
+        for is_later, *entries in merged(packets):
             yield _places(entries, is_later > 0)
             undecided.append([column[is_later == 0] for column in entries])
         entries = [np.concatenate(column) for column in zip(*undecided)]
         yield _places(entries, _is_later(*entries))
 
-    packets = suspects.mapInArrow(describe, PACKETS)
+    packets = send_to_shards(suspects, describe, shards)
     schema = "doc_id long, doc_key long, starts array<int>"
     return _gathered(for_each_shard(packets, compare, schema))
 
 
-def _exact_entries(chunk: pa.RecordBatch, window: int, shards: int) -> pa.RecordBatch:
+def _exact_entries(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
     """The suspected windows with their long hashes. Only a chunk's first copy travels by hash."""
     words = Words(chunk["text"])
     rows, starts = _listed_windows(chunk, words, window)
@@ -161,7 +159,7 @@ def _exact_entries(chunk: pa.RecordBatch, window: int, shards: int) -> pa.Record
     is_later = _is_later(high, low, *places)
     route = np.where(is_later, places[0].view(np.uint64), low) % shards
     high[is_later] = low[is_later] = 0
-    return deal(route, lambda at: pack(*(c[at] for c in (is_later, high, low, *places))))
+    return route, is_later, high, low, *places
 
 
 def _is_later(high: np.ndarray, low: np.ndarray, *place: np.ndarray) -> np.ndarray:
@@ -172,7 +170,7 @@ def _is_later(high: np.ndarray, low: np.ndarray, *place: np.ndarray) -> np.ndarr
     return is_later
 
 
-def _places(entries: list[np.ndarray], chosen: np.ndarray) -> pa.RecordBatch:
+def _places(entries: Entries, chosen: np.ndarray) -> pa.RecordBatch:
     *_, doc_ids, doc_keys, starts = entries
     return _by_document(starts[chosen], doc_id=doc_ids[chosen], doc_key=doc_keys[chosen])
 
@@ -189,10 +187,6 @@ def _gathered(answers: DataFrame) -> DataFrame:
     return answers.groupBy(answers.drop("starts").columns).agg(starts.alias("starts"))
 
 
-def _steps(numbers: np.ndarray) -> np.ndarray:
-    return np.diff(numbers, prepend=0)
-
-
 def _listed_windows(
     chunk: pa.RecordBatch, words: Words, window: int
 ) -> tuple[np.ndarray, np.ndarray]:
