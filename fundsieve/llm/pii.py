@@ -48,7 +48,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Found are e-mail addresses, phone, card, IBAN and social security numbers, IPv4 addresses,
     access keys, and names that follow a title or begin with a known given name. Once a name is
     found, its parts are replaced wherever they stand in that document. Numbers that fail their
-    checksum are left alone.
+    checksum are left alone, unless they have the sixteen digits of a card.
 
     Texts without a finding, null ones too, are returned as they are and are not shuffled. The same
     key and corpus give the same result. The scratch folder holds real values during the run, and

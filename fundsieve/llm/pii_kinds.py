@@ -110,18 +110,17 @@ def _scrambled(
         draw = F.xxhash64(seed, index)
         alphabet = F.get(F.filter(cased, lambda letters: letters.contains(character)), 0)
         listed = let(alphabet, lambda a: F.substring(a, F.pmod(draw, F.length(a)) + 1, F.lit(1)))
-        unlisted = F.when(character.rlike(r"\p{Lo}"), _nearby_letter(character, draw))
-        return F.coalesce(listed, unlisted, character)
+        return F.coalesce(listed, _nearby_letter(character, draw), character)
 
     longer = F.concat(F.repeat(F.left(text, F.lit(1)), extra), text)
     return F.array_join(F.transform(_characters(longer), redrawn), "")
 
 
 def _nearby_letter(character: Column, draw: Column) -> Column:
-    """For scripts without case: a letter whose code differs in the last hexadecimal digit."""
+    """For a letter of any other script: one of the same case among the sixteen codes around it."""
     stem = F.regexp_replace(F.hex(character), ".$", "")
     other = F.unhex(F.concat(stem, F.hex(F.pmod(draw, F.lit(16))))).cast("string")
-    return F.when(other.rlike(r"\p{Lo}"), other)
+    return F.when(F.concat(character, other).rlike(r"\p{Ll}{2}|\p{Lu}{2}|\p{Lo}{2}"), other)
 
 
 def _without(text: Column, pattern: str) -> Column:
@@ -180,8 +179,10 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _identify_card(mention: Column) -> Column:
+    """Sixteen digits count even if the checksum fails, since a mistyped card number gives it away."""
     digits = _compact(mention)
-    return F.when(_with_luhn_digit(_without(digits, ".$")) == digits, digits)
+    is_valid = _with_luhn_digit(_without(digits, ".$")) == digits
+    return F.when((F.length(digits) == 16) | is_valid, digits)
 
 
 def _invent_card(digits: Column, seed: Column, extra: int) -> Column:
