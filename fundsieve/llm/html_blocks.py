@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -36,7 +36,11 @@ _WRAPPER_NAMES = frozenset("form header sidebar widget".split())
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
-_STATE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
+# Classes such as "has-sidebar" or "comments-open" say nothing about the element's own content.
+_STATE_CLASS = re.compile(
+    r"\b(?:(?:has|no|with|without|tag|category)[-_]\S+|[a-z]++[-_](?:open|closed|enabled|free)\b)"
+)
+_OVERLONG_REFERENCE = re.compile(r"&#\d{99,};?")
 _NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -62,7 +66,7 @@ def text_blocks(html: str) -> list[Block]:
     Any string is a page: elements may be left open, and stray end tags are ignored.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -86,7 +90,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.stack = [_Element("", UNMARKED, False, False, "", 0, 0, 0)]
-        self.open_tags: Counter[str] = Counter()
+        self.holders: dict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
         self.elements = self.link_chars = self.last_depth = self.least_depth = 0
 
@@ -111,17 +115,22 @@ class _BlockReader(HTMLParser):
             place = (self.elements, outer.holder, outer.depth + 1)
             element = _Element(tag, region, unseen, outer.in_link, tag, *place)
         self.stack.append(element)
-        self.open_tags[tag] += 1
+        self.holders[tag].append(element.holder)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self.open_tags[tag]:
+        if not self.holders[tag]:
+            if tag in ("p", "br"):
+                self.end_block()
+            return
+        # Formatting that was opened outside the current block cannot close that block.
+        if tag in _INLINE and tag != "a" and self.holders[tag][-1] != self.stack[-1].holder:
             return
         while True:
             closed = self.stack[-1]
             if closed.tag == closed.block_tag:
                 self.end_block()
             self.stack.pop()
-            self.open_tags[closed.tag] -= 1
+            self.holders[closed.tag].pop()
             if closed.tag == tag:
                 self.least_depth = min(self.least_depth, self.stack[-1].depth)
                 return

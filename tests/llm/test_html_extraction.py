@@ -48,8 +48,11 @@ def test_everything_around_the_article_goes():
         ("<p>un<b>brok</b>en<br>next\n\t line", "unbroken next line"),
         ("<p><b>left open<p>caf&eacute; &#65;&#x42; &amp;amp; 1 < 2", "left open café AB &amp; 1 < 2"),
         ("one<!-- <p>no</p> --> two</span></div><script>no()</script>", "one two"),
+        ("<i><p>in</i>side</p>one</p>two &#" + "9" * 5000, "inside one two \N{REPLACEMENT CHARACTER}"),
+        ('<div class="entry comments-open tag-social">kept</div>', "kept"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
     ],
+    ids=["inline", "references", "hidden", "misnested", "state classes", "table"],
 )
 def test_markup_is_read_leniently(body, text):
     assert main_text(f"<article>{body}</article>") == text
