@@ -85,10 +85,15 @@ def suspected_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
     def sketch(batches: Batches) -> Iterator[Entries]:
         return (_sparse_sketch(chunk, window, shards) for chunk in chunks(batches))
 
-    packets = send_to_shards(texts, sketch, shards)
+    packets = send_to_shards(_in_fixed_order(texts), sketch, shards)
     return _gathered(for_each_shard(packets, _merge_sketches, "doc_id long, starts array<int>"))
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """An entry's route depends on its chunk, so a task that is run again must cut the same ones."""
+    return texts.sortWithinPartitions("doc_id", "doc_key")
+
+
 def _sparse_sketch(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
     """A chunk's sketch as entries of a counter key, a count, and the place that asks about it.
 
@@ -143,7 +148,7 @@ def _later_windows(suspects: DataFrame, window: int, shards: int) -> DataFrame:
         entries = [np.concatenate(column) for column in zip(*undecided)]
         yield _places(entries, _is_later(*entries))
 
-    packets = send_to_shards(suspects, describe, shards)
+    packets = send_to_shards(_in_fixed_order(suspects), describe, shards)
     schema = "doc_id long, doc_key long, starts array<int>"
     return _gathered(for_each_shard(packets, compare, schema))
 
