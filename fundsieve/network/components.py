@@ -17,7 +17,7 @@ from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join, repeated_lookups, salted_join, watch_hot_keys
 from fundsieve.plans.scratch import checkpoint, counting
-from fundsieve.plans.sizes import partitions_for
+from fundsieve.plans.sizes import compacted
 
 
 def number_customers(customers: DataFrame) -> DataFrame:
@@ -66,12 +66,11 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     The edges, which should be stored, are partitioned once, and only labels that have just changed
     are sent along them.
     """
-    width = partitions_for(edges.sparkSession, edges.count())
-    edges = edges.coalesce(width)
+    size = edges.count()
     lowest = F.min("label").alias("label")
     first_offers = edges.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (vertex, label)")
     first_labels = first_offers.groupBy("vertex").agg(lowest, F.col("vertex").alias("previous"))
-    labels, changed, widespread = _stored(first_labels.coalesce(width))
+    labels, changed, widespread = _stored(compacted(first_labels, size))
     with repeated_lookups(edges, "src") as along_edges:
         while changed:
             news = labels.where("label < previous")
@@ -85,8 +84,8 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
                 # The former label is in the same component, and through it all its followers learn.
                 offers.append(news.selectExpr("previous AS vertex", "label"))
             previous = F.max("previous").alias("previous")
-            chosen = stack(*offers).coalesce(width).groupBy("vertex").agg(lowest, previous)
-            labels, changed, widespread = _stored(chosen.coalesce(width))
+            chosen = stack(*offers).groupBy("vertex").agg(lowest, previous)
+            labels, changed, widespread = _stored(compacted(chosen, size))
     return labels.select("vertex", "label")
 
 

@@ -27,3 +27,14 @@ def shuffle_width(spark: SparkSession) -> int:
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """The number of partitions that so many narrow rows are worth, up to the shuffle width."""
     return min(shuffle_width(spark), max(rows // _MIN_PARTITION_ROWS, 2))
+
+
+def compacted(frame: DataFrame, rows: int) -> DataFrame:
+    """A shuffled frame in no more partitions than ``rows`` are worth, so it is stored in few files.
+
+    ``coalesce`` would spare the shuffle, but its tasks hold the hash tables of all that they merge.
+    """
+    partitions = partitions_for(frame.sparkSession, rows)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_too_wide = shuffle_width(frame.sparkSession) > max(partitions, cores)
+    return frame.repartition(partitions) if is_too_wide else frame
