@@ -37,7 +37,9 @@ def merge_alert_updates(alerts: DataFrame, updates: DataFrame, folder: str) -> D
     named = updates.select("alert_id").distinct()
     changes = latest_changes(narrowed(ledger, named), F.count("*").alias("update_count"))
     rebuilt = apply_changes(stored, changes.join(named, "alert_id"), "inner")
-    run_together(spark, partial(queue.upsert, rebuilt), partial(_quarantine, updates, stored, folder))
+    run_together(
+        spark, partial(queue.upsert, rebuilt), partial(_quarantine, updates, stored, folder)
+    )
     return queue.read()
 
 

@@ -57,7 +57,7 @@ def extract_large_cash(
 
 
 def extract_suspicious_reports(alerts: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
-    """File the escalated alerts with their transaction ids; return each customer's month as filed."""
+    """File the escalated alerts with their transaction ids, and return each month as filed."""
     filings = file_escalations(alerts, customers, folder, list_transactions=True)
     return consolidated_filings(filings.outbox)
 
@@ -80,8 +80,10 @@ def file_escalations(
     """
     spark = alerts.sparkSession
     ledger, set_aside = LogTable(spark, f"{folder}/ledger"), LogTable(spark, f"{folder}/set_aside")
-    earlier = ledger.read() if ledger.exists() else None
-    last_run = 0 if earlier is None else ledger.last_commit().agg(or_zero(F.max("run_no"))).first()[0]
+    earlier, last_run = None, 0
+    if ledger.exists():
+        earlier = ledger.read()
+        (last_run,) = ledger.last_commit().agg(or_zero(F.max("run_no"))).first()
     run_no = max(run_no, last_run + 1)
     decisions = filing_decisions(alerts, customers, earlier, run_no)
     schema = filing_records(decisions, list_transactions).schema

@@ -161,7 +161,8 @@ def _in_each_run(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each point in each ``run``, with its nearest ``group`` and the squared ``gap`` to that."""
     runs, groups, width = centres.shape
     # The centres are data and not code, so that every pass can reuse the first one's compiled plan.
-    flat = F.from_json(F.lit(json.dumps(centres.reshape(runs, -1).tolist())), "array<array<double>>")
+    listed = json.dumps(centres.reshape(runs, -1).tolist())
+    flat = F.from_json(F.lit(listed), "array<array<double>>")
     gaps = (
         " + ".join(f"pow({name} - flat[{start + n}], 2)" for n, name in enumerate(BEHAVIOUR))
         for start in range(0, groups * width, width)

@@ -119,7 +119,7 @@ def _ties(money_flows: DataFrame) -> DataFrame:
 
 
 def _choice(min_pull: float) -> Column:
-    """Aggregate: the ``label`` that pulls a node hardest, or one of its own if none pulls enough."""
+    """Aggregate: the ``label`` that pulls a node hardest, or its own if none pulls enough."""
     # Strength, then the label's low bits to break ties, in one number that needs no sort.
     strongest = F.max_by("label", F.expr("shiftleft(strength, 31) + (label & 2147483647)"))
     pulled_enough = F.max("strength") >= min_pull * _FULL_STRENGTH

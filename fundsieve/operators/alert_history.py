@@ -26,10 +26,12 @@ _RANGE = ("alert_id", "part")
 def alert_versions(alerts: DataFrame, updates: DataFrame) -> DataFrame:
     """Each alert's status and owner from when to when, given each update once.
 
-    Version 0 is the alert as stored. Updates apply in order of time, then of id, and one that alters
+    Version 0 is the alert as stored. Updates apply by time, then by id, and one that alters
     either value starts the next version. The last version has no ``valid_to``.
     """
-    events = stack(alerts.select("alert_id", *_CARRIED), updates.select("alert_id", *_ORDER, *_TRACKED))
+    events = stack(
+        alerts.select("alert_id", *_CARRIED), updates.select("alert_id", *_ORDER, *_TRACKED)
+    )
     placed = materialize(
         events.repartitionByRange("alert_id", *_ORDER).withColumn("part", F.spark_partition_id())
     )

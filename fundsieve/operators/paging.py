@@ -75,7 +75,7 @@ def transaction_page(
 ) -> DataFrame:
     """A single page of the given, usually filtered, transactions, in order and with its totals.
 
-    Every row has ``page_no``, ``page_size``, ``total``, ``total_pages`` and its ``row_no`` among all
+    A row has ``page_no``, ``page_size``, ``total``, ``total_pages`` and its ``row_no`` among all
     matches. A page without matches is one row that has only the first four.
     """
     size = _checked_size(size)

@@ -90,4 +90,5 @@ def book_refresh_run(
     """Bring transactions, queue and scores up to date together, and show whose tier moved."""
     bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     updates = bank.table("alert_updates")
-    return refresh.refresh_book(bank.book, bank.feed, updates, folder, run_date(as_of), policy).scores
+    tables = refresh.refresh_book(bank.book, bank.feed, updates, folder, run_date(as_of), policy)
+    return tables.scores

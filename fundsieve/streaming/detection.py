@@ -66,7 +66,8 @@ class VelocityStream(StreamJob):
         checked = feed.withColumn("problem", self._problem())
         usable = first_arrivals(checked.where(F.isnull("problem")).select(*_PLACED))
         unusable = first_arrivals(checked.where(F.isnotnull("problem")))
-        bursts, put_aside = burst_windows(usable, self.policy), partial(log_delivery, self._set_aside)
+        bursts = burst_windows(usable, self.policy)
+        put_aside = partial(log_delivery, self._set_aside)
         return QueryGroup(
             self.spark,
             self._on_each_delivery(bursts, "update", lambda rows, _: self._bursts.upsert(rows)),

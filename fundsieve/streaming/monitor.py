@@ -40,7 +40,8 @@ class MonitorStream(StreamJob):
         def report(rows: DataFrame, _: int) -> None:
             with temporary_table(self.spark, rows) as changed:
                 ids = changed.where("counts_ids").select("batch_id", "distinct_ids")
-                measured = changed.where("NOT counts_ids").drop("distinct_ids").join(ids, "batch_id")
+                counted = changed.where("NOT counts_ids").drop("distinct_ids")
+                measured = counted.join(ids, "batch_id")
                 self._reports.upsert(reports_of(measured, baseline, datetime.now(UTC), self.policy))
 
         # A stream can be aggregated only once, so each batch's new ids form a second group. The

@@ -52,7 +52,7 @@ def test_missing_input_ends_with_a_clear_message(tmp_path, capsys):
 
 def test_setting_one_filter_sets_no_other(spark, tmp_path, folder):
     write_file(tmp_path / "bank_transactions.parquet", "bank_transactions", amounts(99, 100, 101))
-    line = ["filter_transactions", str(tmp_path), "--min-amount", "100", "--page", "1", "--size", "1"]
+    line = ["filter_transactions", str(tmp_path), *"--min-amount 100 --page 1 --size 1".split()]
     assert main([*line, "--save", folder]) == 0
     page = spark.read.parquet(folder).select("total", "total_pages", "row_no", "amount_cad")
     assert_rows(page, [(2, 2, 2, 101)])

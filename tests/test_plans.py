@@ -151,7 +151,8 @@ def test_run_together_keeps_order_and_raises_failures(spark):
 
 def test_statistics_too_many_to_broadcast_are_joined_evenly(unbroadcast, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
-    facts = unbroadcast.range(64_000, numPartitions=64).selectExpr("if(id % 9 = 0, id, NULL) AS key")
+    rows = unbroadcast.range(64_000, numPartitions=64)
+    facts = rows.selectExpr("if(id % 9 = 0, id, NULL) AS key")
     joined = joins.statistics_join(facts, facts.groupBy("key").count(), ["key"])
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert joined.columns == ["key", "count"]

@@ -177,7 +177,8 @@ def test_a_batch_in_two_deliveries_gets_one_report_on_all_its_rows(spark, delive
 def test_a_replayed_delivery_moves_an_alert_once(spark, deliver, folder, stop):
     job, queue = WorkloadStream(spark, folder), Make(spark).alerts({"assigned_to": None}, {})
     job.start(deliver("alert_updates", {"status": "Waiting"}), queue).awaitTermination()
-    stream = deliver("alert_updates", {"update_id": 2, "changed_at": instant(9), "status": "Closed"})
+    closing = {"update_id": 2, "changed_at": instant(9), "status": "Closed"}
+    stream = deliver("alert_updates", closing)
     with stopping_at(stop, after_writing=True):
         job.start(stream, queue).awaitTermination()
     job.start(stream, queue).awaitTermination()

@@ -130,7 +130,10 @@ def test_country_exposure_rounds_halves_away_from_zero(make):
     cent = Decimal("0.01")
     assert_rows(
         exposure.jurisdiction_exposure(rows),
-        [("Panama", 16, -cent, -cent, 1, True, Decimal("6.3")), ("panama", 1, 0, None, 0, False, 0)],
+        [
+            ("Panama", 16, -cent, -cent, 1, True, Decimal("6.3")),
+            ("panama", 1, 0, None, 0, False, 0),
+        ],
     )
 
 
@@ -235,7 +238,11 @@ def test_tiers_by_segment_keep_a_score_of_25_in_low(make):
 def test_a_transaction_on_a_month_s_last_day_moves_the_tier_that_month(make):
     book = make.book(
         [{}, {"risk_rating": None}],
-        [*on_days(60, is_flagged=True), *on_days(61), {"transaction_date": None, "is_flagged": True}],
+        [
+            *on_days(60, is_flagged=True),
+            *on_days(61),
+            {"transaction_date": None, "is_flagged": True},
+        ],
     )
     _, february, march, *later = month_ends(2024)
     assert_rows(
@@ -287,7 +294,8 @@ def test_null_amounts_dilute_a_type_s_shares(make):
 
 def test_distribution_alerts_begin_at_their_levels(spark):
     levels = list(enumerate([None, 0.1999, 0.2, 0.3, 0.3001]))
-    raised = drift.distribution_drift_alerts(spark.createDataFrame(levels, "batch_id long, psi double"))
+    measured = spark.createDataFrame(levels, "batch_id long, psi double")
+    raised = drift.distribution_drift_alerts(measured)
     assert_rows(
         raised.select("batch_id", "severity"), [(2, "WARNING"), (3, "WARNING"), (4, "CRITICAL")]
     )
@@ -302,7 +310,7 @@ def test_all_drift_alerts_of_a_batch_come_together(make):
         *flagged(21), {"is_flagged": None}, *flagged(20, batch_id=2, amount_cad=59.99)
     )
     assert_rows(
-        drift.detect_drift(batches, baseline).select("batch_id", "metric", "severity", "pct_change"),
+        drift.detect_drift(batches, baseline)["batch_id", "metric", "severity", "pct_change"],
         [
             (1, "flag_rate", "WARNING", 5),
             (2, "amount_mean", "CRITICAL", 40),
