@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ _LOOKUPS_PER_TASK = 4 * WORDS_PER_SHARD
 _LOAD_SAMPLE = 0.01
 
 # Losses are summed in whole units of this many to the nat, so that their order cannot matter.
-_UNITS = 1_000_000
+_UNITS = 2**16
 
 # What a packet of the scoring join holds.
 _TRIGRAMS, _BIGRAMS, _LOOKUPS = range(3)
@@ -76,7 +77,7 @@ class Level:
         taken = discounts[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, bounds[:-1])
         self.keys, self.contexts = keys, keys[bounds[:-1]] >> ID_BITS
-        # The last entries serve keys that are not found: no mass, and all weight to the order below.
+        # The last entries serve keys that are not found: all weight goes to the order below.
         self.own = np.append((counts - taken) / np.repeat(totals, np.diff(bounds)), 0.0)
         self.left_over = np.append(np.add.reduceat(taken, bounds[:-1]) / totals, 1.0)
 
@@ -107,7 +108,7 @@ class TrigramModel(NamedTuple):
 def train(
     docs: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, words_per_shard: int = WORDS_PER_SHARD
 ) -> TrigramModel:
-    """Count the trigrams of all documents. They are read three times, so should be cheap to read."""
+    """Count the trigrams of all documents, which are read three times and should be stored."""
     texts = keyed_texts(docs).select("text")
     vocabulary = build_vocabulary(texts, vocabulary_size)
 
@@ -126,7 +127,8 @@ def train(
     def count_continuations(batches: Batches) -> Batches:
         for trigram_keys, _ in _tables(batches):
             keys, counts = np.unique(_backed_off(trigram_keys), return_counts=True)
-            yield deal(sharding.home[keys >> ID_BITS], lambda at: _pack_counts(keys[at], counts[at]))
+            homes = sharding.home[keys >> ID_BITS]
+            yield deal(homes, lambda at: _pack_counts(keys[at], counts[at]))
 
     def count_counts(batches: Batches, found: np.ndarray) -> None:
         for keys, counts in _tables(batches):
@@ -136,7 +138,8 @@ def train(
     trigrams = _summed_by_shard(texts.mapInArrow(count_trigrams, PACKETS))
     bigrams = _summed_by_shard(trigrams.mapInArrow(count_continuations, PACKETS))
     of_trigrams = sum_vectors(trigrams, 5 + vocabulary.size, count_counts)[:5]
-    of_bigrams, predecessors = np.split(sum_vectors(bigrams, 5 + vocabulary.size, count_counts), [5])
+    of_bigrams = sum_vectors(bigrams, 5 + vocabulary.size, count_counts)
+    predecessors = of_bigrams[5:]
 
     seen = np.flatnonzero(predecessors)
     lowest = Level(seen, predecessors[seen], discounts(np.bincount(predecessors, minlength=5)))
@@ -159,24 +162,29 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
 
 
 def perplexities(model: TrigramModel, docs: DataFrame) -> DataFrame:
-    """The ``doc_key``, ``n_words`` and per-word ``perplexity`` of each document that has a word."""
+    """The ``doc_key``, ``n_words`` and per-word ``perplexity`` of each document that has a word.
+
+    Each block of documents sends its trigrams to their shards and gets partial losses back. On the
+    way a document is known only by its row in the block, which takes far less room than its key.
+    """
     texts = keyed_texts(docs).select("doc_key", "text")
     vocabulary, sharding = model.smoothing.vocabulary, model.sharding
     copies = _copies_needed(model, texts)
     first_copy = offsets(copies)[:-1]
 
     def look_up(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        partition = TaskContext.get().partitionId()
+        for number, chunk in enumerate(chunks(batches)):
             keys, lengths = _trigrams(vocabulary, chunk)
-            rows, shards = owners(lengths), sharding.of_trigrams(keys)
-            doc_keys, salt = chunk["doc_key"].to_numpy(), chunk["partition"][0].as_py()
+            block, rows = np.array([partition << 32 | number]), owners(lengths)
+            shards = sharding.of_trigrams(keys)
 
             def packet(at: np.ndarray) -> bytes:
-                bounds = run_bounds(rows[at])
-                asking = rows[at[bounds[:-1]]]
-                return pack(keys[at], doc_keys[asking], lengths[asking], np.diff(bounds))
+                # The block's list of documents makes the round trip with its first trigram.
+                roster = (chunk["doc_key"].to_numpy(), lengths) if at[0] == 0 else ()
+                return pack(block, keys[at], np.diff(rows[at], prepend=0), *roster)
 
-            yield deal(first_copy[shards] + salt % copies[shards], packet)
+            yield deal(first_copy[shards] + partition % copies[shards], packet)
 
     def sent_to_copies(counts: DataFrame, routes: np.ndarray, holds: int) -> DataFrame:
         sources, shards = routes.T
@@ -186,19 +194,18 @@ def perplexities(model: TrigramModel, docs: DataFrame) -> DataFrame:
         return sent.select(F.col("copy").alias("shard"), "packet", F.lit(holds).alias("holds"))
 
     own_shard = np.repeat(np.arange(sharding.count), 2).reshape(-1, 2)
-    lookups = texts.withColumn("partition", F.spark_partition_id()).mapInArrow(look_up, PACKETS)
+    # Sorted, a partition falls into the same blocks when its task has to be run again.
+    lookups = texts.sortWithinPartitions("doc_key").mapInArrow(look_up, PACKETS)
     packets = (
         sent_to_copies(model.trigrams, own_shard, _TRIGRAMS)
         .union(sent_to_copies(model.bigrams, sharding.homes(), _BIGRAMS))
         .union(lookups.withColumn("holds", F.lit(_LOOKUPS)))
         .withColumn("packet", F.concat(F.char("holds").cast("binary"), "packet"))
     )
-    schema = "doc_key long, n_words long, scored long, loss long"
-    losses = for_each_shard(packets, partial(_score, model.smoothing), schema, order_by=["holds"])
-    perplexity = F.exp(F.sum("loss") / F.sum("scored") / _UNITS)
-    return losses.groupBy("doc_key").agg(
-        F.max("n_words").alias("n_words"), perplexity.alias("perplexity")
-    )
+    losses = for_each_shard(packets, partial(_score, model.smoothing), PACKETS, order_by=["holds"])
+    totals = for_each_shard(losses, _add_up, "doc_key long, n_words long, loss long").distinct()
+    perplexity = F.exp(F.col("loss") / F.col("n_words") / _UNITS)
+    return totals.select("doc_key", "n_words", perplexity.alias("perplexity"))
 
 
 def _copies_needed(model: TrigramModel, texts: DataFrame) -> np.ndarray:
@@ -226,14 +233,27 @@ def _score(smoothing: Smoothing, _: int, packets: Iterator[bytes]) -> Batches:
             Level(*_merged(tables.pop(_BIGRAMS)), smoothing.bigram_discounts),
             Level(*_merged(tables.pop(_TRIGRAMS)), smoothing.trigram_discounts),
         )
-        keys, doc_keys, n_words, scored = unpack(packet[1:])
+        block, keys, row_steps, *roster = unpack(packet[1:])
+        # Distinct keys in order are found much faster than the keys as they come.
+        keys, place = np.unique(keys, return_inverse=True)
         words = keys & _LAST_ID
         chance = bigrams.interpolate(_backed_off(keys), smoothing.unigrams[words])
-        nats = smoothing.vocabulary.spelling_cost(words) - np.log(trigrams.interpolate(keys, chance))
-        loss = np.add.reduceat(np.rint(nats * _UNITS).astype(np.int64), offsets(scored)[:-1])
-        yield pa.record_batch(
-            {"doc_key": doc_keys, "n_words": n_words, "scored": scored, "loss": loss}
-        )
+        chance = trigrams.interpolate(keys, chance)
+        nats = smoothing.vocabulary.spelling_cost(words) - np.log(chance)
+        firsts = run_bounds(np.cumsum(row_steps))[:-1]
+        losses = np.add.reduceat(np.rint(nats * _UNITS).astype(np.int64)[place], firsts)
+        yield packet_rows(block, [pack(row_steps[firsts], losses, *roster)])
+
+
+def _add_up(_: int, packets: Iterator[bytes]) -> Batches:
+    """The losses of one block's documents, from the answers of all shards."""
+    answers = [unpack(packet) for packet in packets]
+    *_, doc_keys, n_words = max(answers, key=len)
+    totals = np.zeros(len(doc_keys), np.int64)
+    for row_steps, losses, *_ in answers:
+        totals[np.cumsum(row_steps)] += losses
+    rows = np.flatnonzero(n_words)
+    yield pa.record_batch({"doc_key": doc_keys, "n_words": n_words, "loss": totals}).take(rows)
 
 
 def _trigrams(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
