@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.plans.scratch import materialize
@@ -26,7 +27,7 @@ def words_of(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element."""
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it in a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -77,10 +78,16 @@ def hashed(lookup: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared scratch folder and release the shuffle files behind it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with releasing_shuffles(frame.sparkSession):
         return materialize(frame, compression="zstd")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action inside the block drop its shuffle files as soon as it has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

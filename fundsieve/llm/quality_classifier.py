@@ -7,7 +7,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundsieve.llm.frames import annotate, document_key, store, text_or_empty, unused_name
+from fundsieve.llm.frames import (
+    annotate,
+    document_key,
+    releasing_shuffles,
+    store,
+    text_or_empty,
+    unused_name,
+)
 from fundsieve.llm.kneser_ney import VOCABULARY_SIZE, perplexities, train
 from fundsieve.plans.joins import broadcast_if_small, lookup_join
 from fundsieve.plans.scratch import temporary_table
@@ -48,7 +55,8 @@ def classify_by_perplexity(
     if not 0 < quantile <= 1:
         raise ValueError("the quantile must be above 0 and at most 1")
     is_held_out = F.pmod(F.xxhash64(text_or_empty()), F.lit(HELD_OUT_ONE_IN)) == 0
-    with temporary_table(docs.sparkSession, trusted.select("doc_id", "text", "lang")) as examples:
+    spark, trusted = docs.sparkSession, trusted.select("doc_id", "text", "lang")
+    with releasing_shuffles(spark), temporary_table(spark, trusted) as examples:
         model = train(examples.where(~is_held_out), vocabulary_size)
         held_out = examples.where(is_held_out)
         languages = held_out.select(document_key().alias("doc_key"), "lang")
