@@ -201,7 +201,7 @@ class Encoder:
         return text if self.normalizer is None else self.normalizer.normalize_str(text)
 
     def _word_pattern(self, splitter: dict) -> regex.Pattern | None:
-        """What finds pre-tokens and spaces, if the vocabulary splits by pattern and drops spaces."""
+        """What finds pre-tokens and spaces, if the vocabulary drops spaces between its matches."""
         first, *rest = splitter.get("pretokenizers", [splitter])
         by_pattern = first.get("behavior") == "Removed" and first.get("invert") and len(rest) == 1
         if by_pattern and self._pieces("a \t\n\v\f\rb") == [b"a", b"b"]:
@@ -220,6 +220,6 @@ def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
 
 
 def _byte_letters() -> list[str]:
-    """How byte-level vocabularies spell each byte: visible ones as is, the others from U+0100 on."""
+    """How byte-level vocabularies spell each byte: visible ones as is, others from U+0100 on."""
     hidden = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
     return [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]

@@ -44,7 +44,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
     repeated = firsts.where(F.col("first") < F.col("last")).select("run", "first")
     later = lookup_join(runs, hashed(repeated), "run", "inner").where(place > F.col("first"))
     doomed = F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))))
-    return annotate(docs, store(later.groupBy("doc_id", "doc_key").agg(doomed.alias("lines"))), _cut)
+    cuts = later.groupBy("doc_id", "doc_key").agg(doomed.alias("lines"))
+    return annotate(docs, store(cuts), _cut)
 
 
 def fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:

@@ -109,7 +109,7 @@ def assign_surrogates(entities: DataFrame, kinds: Sequence[Kind], key: str) -> D
         seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), *_ENTITY), 256)
         extra = attempt // _ATTEMPTS_PER_LENGTH
         drawn = _by_kind(kinds, lambda kind: kind.invent(F.col("value"), F.col("seed"), extra))
-        proposals = store(pending.withColumn("seed", seed).select(*_ENTITY, drawn.alias("surrogate")))
+        proposals = store(pending.withColumn("seed", seed).withColumn("surrogate", drawn))
         winners = store(
             proposals.join(stack(*taken), ["kind", "surrogate"], "left_anti")
             .groupBy("kind", "surrogate")

@@ -179,7 +179,7 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _identify_card(mention: Column) -> Column:
-    """Sixteen digits count even if the checksum fails, since a mistyped card number gives it away."""
+    """Sixteen digits count even if the checksum fails: a mistyped number gives a card away too."""
     digits = _compact(mention)
     is_valid = _with_luhn_digit(_without(digits, ".$")) == digits
     return F.when((F.length(digits) == 16) | is_valid, digits)

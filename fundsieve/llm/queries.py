@@ -42,7 +42,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates in place of its personal data.
 
-    Set ``spark.fundsieve.surrogate.secret`` for real data. The key that applies otherwise is public,
+    Set ``spark.fundsieve.surrogate.secret`` for real data. The key used otherwise is public,
     and lets anyone test a guess at an original value.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
@@ -69,7 +69,7 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of the well labelled ones, and whether it is kept."""
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
     classified = classify_by_perplexity(docs, trusted)
@@ -95,7 +95,8 @@ def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return mark_contaminated(docs, benchmark).select("doc_id", "contaminated", "item_ids", "overlap")
+    marked = mark_contaminated(docs, benchmark)
+    return marked.select("doc_id", "contaminated", "item_ids", "overlap")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

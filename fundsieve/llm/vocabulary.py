@@ -17,7 +17,12 @@ ID_BITS = 16
 START, STUTTER, _FIRST_SHAPE = 0, 1, 2
 
 # Bytes are capitals, digits, punctuation, other symbols, or else letters.
-_BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:!?'\"()-", b"#$%&*+/<=>@[\\]^_`{|}~")
+_BYTE_CLASSES = (
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    b"0123456789",
+    b".,;:!?'\"()-",
+    b"#$%&*+/<=>@[\\]^_`{|}~",
+)
 _CLASSES = len(_BYTE_CLASSES) + 1
 _CLASS_OF = np.array(
     [sum(n * (byte in group) for n, group in enumerate(_BYTE_CLASSES, 1)) for byte in range(256)]

@@ -23,7 +23,8 @@ def test_the_cut_is_the_cheapest_labelling():
     draw = random.Random(0)
     for _ in range(300):
         leanings = [draw.randint(-6, 6) for _ in range(7)]
-        edges = [(*draw.sample(range(7), 2), draw.randint(0, 5)) for _ in range(draw.randint(0, 12))]
+        n_edges = draw.randint(0, 12)
+        edges = [(*draw.sample(range(7), 2), draw.randint(0, 5)) for _ in range(n_edges)]
 
         def cost(labels):
             against = sum(max(-x if label else x, 0) for x, label in zip(leanings, labels))
@@ -33,11 +34,13 @@ def test_the_cut_is_the_cheapest_labelling():
 
 
 def test_everything_around_the_article_goes():
-    page = f"""<html><head><title>Site</title><style>p {{}}</style><script>x = "</p>"</script></head>
+    page = f"""<html><head><title>Site</title><style>p {{}}</style>
+    <script>x = "</p>"</script></head>
     <body class="has-sidebar"><header><h1>Daily Site</h1></header><nav><ul>{LINKS}</ul></nav>
     <div id="cookieNotice">{LONG}</div><main><article><header><h1>Bridge &amp; road</h1></header>
     <p>{LONG}<div class="ad-slot">{LONG}</div><p>Yes.<form><p>{LONG}</p></form>
-    <p hidden>{LONG}</p><ul>{LINKS}</ul><section class="comments"><article>{LONG}</article></section>
+    <p hidden>{LONG}</p><ul>{LINKS}</ul>
+    <section class="comments"><article>{LONG}</article></section>
     </article><aside><p>{LONG}</p></aside></main><div>{LONG}</div><footer>{LONG}</footer>"""
     assert main_text(page) == f"Bridge & road {LONG} Yes."
 
@@ -46,9 +49,9 @@ def test_everything_around_the_article_goes():
     "body, text",
     [
         ("<p>un<b>brok</b>en<br>next\n\t line", "unbroken next line"),
-        ("<p><b>left open<p>caf&eacute; &#65;&#x42; &amp;amp; 1 < 2", "left open café AB &amp; 1 < 2"),
+        ("<p><b>open<p>caf&eacute; &#65;&#x42; &amp;amp; 1 < 2", "open café AB &amp; 1 < 2"),
         ("one<!-- <p>no</p> --> two</span></div><script>no()</script>", "one two"),
-        ("<i><p>in</i>side</p>one</p>two &#" + "9" * 5000, "inside one two \N{REPLACEMENT CHARACTER}"),
+        ("<i><p>in</i>side</p>one</p>two &#" + "9" * 5000, "inside one two \ufffd"),
         ('<div class="entry comments-open tag-social">kept</div>', "kept"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
     ],

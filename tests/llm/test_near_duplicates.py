@@ -15,7 +15,10 @@ from tests.llm.corpus import Writer, documents, in_order
 
 def plain_groups(texts, width):
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width, 0) + 1) if w} for w in words]
+    sets = [
+        {tuple(each[at : at + width]) for at in range(max(len(each) - width, 0) + 1) if each}
+        for each in words
+    ]
     group = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
@@ -51,7 +54,7 @@ def test_the_threshold_itself_links(spark):
 
 def test_a_link_is_found_behind_an_unlike_first_member(spark):
     words = [f"w{n}" for n in range(60)]
-    # With one hash to a collection, each bucket of the last two texts starts with one of the others.
+    # With one hash to a collection, one of these fragments leads each bucket of the whole text.
     fragments = [" ".join(set(words) - set(words[part::3])) for part in range(3)]
     texts = [*fragments, " ".join(words), " ".join(words[1:])]
     found = groups(spark, texts, 1, banding=Banding(hashes=1, collections=6, repetitions=1))

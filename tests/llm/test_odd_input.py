@@ -1,4 +1,4 @@
-"""What all operators and stages do with nulls, repeats, long texts, clashing columns and no rows."""
+"""All operators and stages on nulls, repeats, long texts, clashing columns and no rows."""
 
 from __future__ import annotations
 
@@ -65,7 +65,8 @@ DROPPED = {
 def docs(spark):
     extras = ", ".join(f"`{name}` int" for name in ("number", "kept", *CLASHING))
     rows = [(*row, *[number] * (2 + len(CLASHING))) for number, row in enumerate(ROWS)]
-    return spark.createDataFrame(rows, f"doc_id long, text string, lang string, {extras}").coalesce(3)
+    schema = f"doc_id long, text string, lang string, {extras}"
+    return spark.createDataFrame(rows, schema).coalesce(3)
 
 
 @pytest.mark.parametrize("name", OPERATORS)

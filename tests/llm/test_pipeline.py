@@ -35,6 +35,6 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 
 def test_a_shortened_text_gets_its_new_length(spark):
-    docs = documents(spark, ["a\nb\nc", "a\nb\nc\néé"]).withColumn("n_chars", F.lit(99).cast("long"))
+    docs = documents(spark, ["a\nb\nc", "a\nb\nc\néé"]).withColumn("n_chars", F.lit(99))
     rows = in_order(corpus_pipeline.drop_repeated_lines(spark, docs, ""))
     assert [(row["text"], row["n_chars"]) for row in rows] == [("a\nb\nc", 99), ("éé", 2)]

@@ -69,7 +69,8 @@ def test_perplexity_follows_the_formulas_however_it_is_sharded(spark, words_per_
 
 
 def test_held_out_labels_are_matched(spark, data_root):
-    docs, labels = (read_table(spark, str(data_root / "sf0.01"), n) for n in ("documents", "labels"))
+    folder = str(data_root / "sf0.01")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     trusted = trusted_documents(docs, labels.where("doc_id % 2 = 0"))
     verdicts = classify_by_perplexity(docs, trusted).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
@@ -80,7 +81,8 @@ def test_each_language_has_its_own_limit(spark):
     writer = Writer()
     rows = [(writer.prose(), "rich") for _ in range(200)]
     rows += [(" ".join(writer.random.sample(list("uvwxyz") * 12, 72)), "plain") for _ in range(200)]
-    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["doc_id", "text", "lang"])
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    frame = spark.createDataFrame(numbered, ["doc_id", "text", "lang"])
     text = writer.prose()
     tried = [(n, text, lang) for n, lang in enumerate(["rich", "plain", "unknown", None])]
     verdicts = classify_by_perplexity(spark.createDataFrame(tried, frame.schema), frame)

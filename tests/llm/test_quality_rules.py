@@ -7,7 +7,14 @@ from collections import Counter
 
 import pytest
 
-from fundsieve.llm.quality_rules import ABSTAIN, BAD, GOOD, MEASURES, fit_label_model, judge_by_rules
+from fundsieve.llm.quality_rules import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    MEASURES,
+    fit_label_model,
+    judge_by_rules,
+)
 from tests.llm.corpus import Writer, documents, in_order, split_words
 
 

@@ -44,7 +44,8 @@ def test_no_repeat_is_missed_or_invented(unbroadcast, width):
 
 def test_the_sketch_passes_every_repeat_and_few_other_windows(spark):
     texts = [" ".join(f"{doc}-{n}" for n in range(219)) for doc in range(100)]
-    suspects = dict(suspected_windows(keyed_texts(documents(spark, [*texts, texts[0]])), 20, 4).collect())
+    docs = documents(spark, [*texts, texts[0]])
+    suspects = dict(suspected_windows(keyed_texts(docs), window=20, shards=4).collect())
     assert sorted(suspects.pop(0)) == sorted(suspects.pop(100)) == list(range(200))
     assert sum(map(len, suspects.values())) < 0.02 * 99 * 200
 

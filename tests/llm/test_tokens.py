@@ -21,7 +21,8 @@ TRICKY = [
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "\xa0", "\x85", "\x1c", "\0", "\xad"),
     *("aaaaaaa", "!!!!!!!!!", "ab" * 40, "中文", " ", "½²"),
 ]
-FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=5) | st.text(st.characters(max_codepoint=600))
+LATIN = st.characters(max_codepoint=600)
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=5) | st.text(LATIN)
 
 
 def library_ids(texts, name=bpe.DEFAULT_TOKENIZER):
