@@ -92,7 +92,8 @@ def excerpts(rows: DataFrame, order_by: Sequence[str], wanted: Sequence[Excerpt]
 
 def _narrowed(rows: DataFrame, key: str, wanted: Sequence[Excerpt]) -> list[Excerpt]:
     """Each excerpt with its range cut down to the slices that it lies in."""
-    rows = _in_any(rows, key, wanted)
+    # Without the conditions, the first count needs only file footers and the sample only the key.
+    rows = _in_any(rows, key, [excerpt._replace(condition=F.lit(True)) for excerpt in wanted])
     sample = rows.select(key).sample(_SLICES / max(rows.count(), _SLICES), seed=0)
     edges = sorted({edge for (edge,) in sample.orderBy(key).take(_MAX_EDGES)})
     counts = sorted(
