@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from fundsieve.llm.arrays import Words, chunks, lists, mix, offsets, run_bounds, window_hashes
 from fundsieve.llm.packets import Batches
 
-_SIGNATURE = "doc_id long, doc_key long, n_shingles long, set_key binary, halves array<long>"
+_SIGNATURE = "doc_id long, doc_key long, n_shingles long, set_key string, halves array<long>"
 
 
 class Banding(NamedTuple):
     """``repetitions`` independent groups of ``collections``, each of ``hashes`` minimum hashes.
 
     The defaults make 108 tables with keys of six hashes out of 81 hashes, where plain banding needs
-    648. They miss a pair of similarity 0.8 four times in a million, and a closer one far less often.
+    648. They miss a pair of similarity 0.8 four times in a million, and a closer one less often.
     """
 
     hashes: int = 3
@@ -64,7 +64,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def signatures(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
-    """For each text with a word: ``n_shingles``, a ``set_key`` that equal sets share, and ``halves``.
+    """Each text that has a word, with ``n_shingles``, its set's hash ``set_key``, and ``halves``.
 
     A half is the hash of one collection, and so half of a table key.
     """
@@ -81,14 +81,15 @@ def signatures(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
             for group in factors.reshape(banding.hashes, n_halves):
                 least = [np.minimum.reduceat(shingles * factor, starts) for factor in group]
                 halves = mix(halves ^ np.array(least))
-            set_keys = [xxhash.xxh3_128_digest(sets[row]) for row in rows]
+            bounds = np.arange(len(rows) + 1) * n_halves
+            set_keys = [xxhash.xxh3_128_hexdigest(sets[row]) for row in rows]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(rows),
                     "doc_key": chunk["doc_key"].take(rows),
                     "n_shingles": sizes[rows],
-                    "set_key": pa.array(set_keys, pa.binary()),
-                    "halves": lists(np.arange(len(rows) + 1) * n_halves, halves.T.ravel().view("i8")),
+                    "set_key": pa.array(set_keys, pa.string()),
+                    "halves": lists(bounds, halves.T.ravel().view(np.int64)),
                 }
             )
 

@@ -24,9 +24,9 @@ from fundsieve.llm.frames import annotate, hashed, keyed_texts, store
 from fundsieve.llm.minhash import Banding, share_a_bucket, shingle_sets, signatures, table_keys
 from fundsieve.llm.packets import Batches, share, sum_vectors
 from fundsieve.network.components import connected_components
-from fundsieve.plans.joins import broadcast_if_small, lookup_join, salted_join
+from fundsieve.plans.joins import salted_join, watch_hot_keys
 from fundsieve.plans.scratch import counting
-from fundsieve.plans.sizes import shuffle_width
+from fundsieve.plans.sizes import compacted, shuffle_width
 
 # Shingles are ordered by these hashed counts. Any order is correct; this one puts common ones last.
 _FREQUENCY_COUNTERS = 2**20
@@ -50,18 +50,19 @@ def mark_near_duplicates(
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
     texts = keyed_texts(docs)
-    signed = store(signatures(texts, shingle_words, banding))
-    firsts = (F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "doc_key")).alias("first"))
-    sets = store(
+    signed, (copied,) = _store_watching(signatures(texts, shingle_words, banding), "set_key")
+    first = F.min(F.struct("doc_id", "doc_key")).alias("first")
+    sets = (
         signed.where(F.isnotnull("doc_id"))
         .groupBy("set_key")
-        .agg(*firsts, F.first("halves").alias("halves"))
-        .select("set_key", "doc_id", "first.doc_key", "halves")
+        .agg(first, F.first("halves").alias("halves"))
+        .select("set_key", "first.*", "halves")
     )
+    sets = store(compacted(sets, signed.count()))
     search = _Search(texts, sets, shingle_words, Fraction(str(similarity)), banding)
     groups = _with_component(sets, search.components()).select("set_key", "component")
     documents = signed.select("doc_id", "doc_key", "n_shingles", "set_key")
-    findings = lookup_join(documents, store(groups), "set_key").drop("set_key").distinct()
+    findings = salted_join(documents, groups, ["set_key"], copied, "left").distinct()
 
     def verdict(found: Column) -> dict[str, Column]:
         component = F.when(F.isnotnull("doc_id"), F.coalesce(found["component"], "doc_id"))
@@ -71,7 +72,7 @@ def mark_near_duplicates(
             "kept": component.eqNullSafe(F.col("doc_id")),
         }
 
-    return annotate(docs, store(findings), verdict)
+    return annotate(docs, findings, verdict)
 
 
 class _Search:
@@ -80,43 +81,53 @@ class _Search:
     def __init__(
         self, texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction, banding: Banding
     ) -> None:
-        self.sets, self.width, self.threshold, self.banding = sets, width, threshold, banding
-        self.members = store(self._bucket_members())
-        involved = store(sets.join(self.members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        keys = broadcast_if_small(involved.select("doc_id", "doc_key"))
-        self.sets, self.texts = involved, store(texts.join(keys, keys.columns, "left_semi"))
+        self.width, self.threshold, self.banding = width, threshold, banding
+        self.size, partitions = sets.count(), shuffle_width(sets.sparkSession)
+        keys = table_keys(sets.repartition(partitions, "doc_id"), banding)
+        buckets = self._store(
+            keys.groupBy("bucket")
+            .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+            .where("size > 1")
+        )
+        # Hot is more than a partition's fair share of the keys, which bounds how many buckets are.
+        is_hot = F.col("size") > self.size * len(banding.tables()) / partitions
+        self.hot = [row["bucket"] for row in buckets.where(is_hot).collect()]
+        self.members = self._store(self._by_bucket(keys, buckets.drop("size"), "inner"))
+
+        involved = sets.join(self.members.select("doc_id").distinct(), "doc_id").drop("set_key")
+        document = ["doc_id", "doc_key"]
+        self.texts = self._store(texts.join(hashed(involved), document).dropDuplicates(document))
 
     def components(self) -> DataFrame:
         """Each linked ``doc_id`` with its ``component``."""
         followers = self.members.where("doc_id <> leader")
         stars = followers.selectExpr("leader AS src", "doc_id AS dst").distinct()
-        components = _components(store(self._confirmed(store(stars))))
+        components = _components(self._confirmed(stars))
 
-        labelled = store(_with_component(followers, components).drop("leader"))
+        labelled = _with_component(followers.drop("leader"), components)
         is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
         mixed = labelled.groupBy("bucket").agg(is_mixed).where("is_mixed")
-        unsettled = lookup_join(labelled, mixed, "bucket", "left_semi").drop("bucket").distinct()
-        rest, n_rest = counting(store, self.texts.join(hashed(unsettled), "doc_id"))
+        unsettled = self._by_bucket(followers, mixed, "left_semi").select("doc_id").distinct()
+        rest = _with_component(self.texts.drop("halves").join(unsettled, "doc_id"), components)
+        rest, n_rest = counting(self._store, rest)
         if not n_rest:
             return components
-        pairs, n_pairs = counting(store, self._in_one_bucket(self._with_common_prefix(rest)))
-        if not n_pairs:
-            return components
-        return _components(store(self._confirmed(pairs)).union(components))
+        links = self._confirmed(self._in_one_bucket(self._with_common_prefix(rest)))
+        return components if links.isEmpty() else _components(links.union(components))
 
-    def _bucket_members(self) -> DataFrame:
-        """Each ``doc_id`` in a ``bucket`` of two or more, with the bucket's ``leader``."""
-        width = shuffle_width(self.sets.sparkSession)
-        keys = table_keys(self.sets.repartition(width, "doc_id"), self.banding)
-        buckets = store(
-            keys.groupBy("bucket")
-            .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-            .where("size > 1")
-        )
-        # Hot is more than a partition's fair share of the keys, so at most `width` buckets are.
-        fair_share = self.sets.count() * len(self.banding.tables()) / width
-        hot = [row["bucket"] for row in buckets.where(F.col("size") > fair_share).collect()]
-        return salted_join(keys, hashed(buckets.drop("size")), ["bucket"], hot, "inner")
+    def _store(self, frame: DataFrame) -> DataFrame:
+        return store(compacted(frame, self.size))
+
+    def _by_bucket(self, members: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
+        return salted_join(members, hashed(buckets), ["bucket"], self.hot, how)
+
+    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
+        """The pairs with the ``column`` of both their documents."""
+        joined, hot = _store_watching(compacted(pairs, self.size), "dst", "src")
+        for end, hot_ids in zip(("dst", "src"), hot):
+            side = self.texts.selectExpr(f"doc_id AS {end}", f"{column} AS {end}_{column}")
+            joined = salted_join(joined, hashed(side), [end], hot_ids, "inner")
+        return joined
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sets, made anew from the words themselves, are similar enough."""
@@ -132,11 +143,12 @@ class _Search:
                 linked = pa.array(map(is_link, batch["src_text"], batch["dst_text"]), pa.bool_())
                 yield batch.select(["src", "dst"]).filter(linked)
 
-        return _with_both(pairs, self.texts, "text").mapInArrow(confirm, "src long, dst long")
+        candidates = compacted(self._with_both(pairs, "text"), self.size)
+        return store(candidates.mapInArrow(confirm, "src long, dst long"))
 
     def _in_one_bucket(self, pairs: DataFrame) -> DataFrame:
         met = share_a_bucket(F.col("src_halves"), F.col("dst_halves"), self.banding)
-        return _with_both(store(pairs), self.sets, "halves").where(met).select("src", "dst")
+        return self._with_both(pairs, "halves").where(met).select("src", "dst")
 
     def _with_common_prefix(self, texts: DataFrame) -> DataFrame:
         """The pairs from different components that the prefix filter cannot rule out.
@@ -149,17 +161,16 @@ class _Search:
         def suffices(rest: Column, sizes: Column) -> Column:
             return rest * (least + whole) >= sizes * least
 
-        larger = store(self._prefixes(texts))
+        larger, (hot,) = _store_watching(self._prefixes(texts), "shingle")
         smaller = larger.where(suffices(F.col("rest"), 2 * F.col("size"))).toDF(
             "shingle", "src", "src_component", "src_size", "src_rest"
         )
         # Matching components first means that the members of one are never paired with each other.
         holders = smaller.select("shingle", "src_component").distinct()
-        visitors = lookup_join(larger, holders, "shingle", "inner").where(
-            "component <> src_component"
-        )
+        visitors = salted_join(larger, holders, ["shingle"], hot, "inner")
+        visitors = visitors.where("component <> src_component")
         return (
-            lookup_join(smaller, visitors, ["shingle", "src_component"], "inner")
+            salted_join(smaller, visitors, ["shingle", "src_component"], hot, "inner")
             .where(F.struct("src_size", "src") < F.struct("size", "doc_id"))
             .where(suffices(F.least("rest", "src_rest"), F.col("size") + F.col("src_size")))
             .selectExpr("src", "doc_id AS dst")
@@ -204,7 +215,7 @@ def _exact_shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return store(connected_components(links).selectExpr("vertex AS doc_id", "component"))
+    return connected_components(links).withColumnRenamed("vertex", "doc_id")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -212,10 +223,10 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _with_both(pairs: DataFrame, documents: DataFrame, column: str) -> DataFrame:
-    """Stored pairs with the ``column`` of both their documents."""
-    joined = pairs
-    for end in ("dst", "src"):
-        side = documents.selectExpr(f"doc_id AS {end}", f"{column} AS {end}_{column}")
-        joined = lookup_join(joined, hashed(side), end, "inner", keys_like=pairs)
-    return joined
+def _store_watching(frame: DataFrame, *keys: str) -> tuple[DataFrame, list[list]]:
+    """The frame as stored, and the hot values of each of the ``keys``."""
+    watchers = []
+    for key in keys:
+        frame, hot = watch_hot_keys(frame, key)
+        watchers.append(hot)
+    return store(frame), [hot() for hot in watchers]
