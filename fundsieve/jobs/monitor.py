@@ -61,7 +61,8 @@ def run_monitoring(
     if batches.isEmpty():
         _LOG.warning("there are no rows to monitor")
     if "batch_id" not in batches.columns:
-        batches = batches.withColumn("batch_id", F.lit(0).cast(BIGINT))
+        # Spark would turn a join on a plain constant into a cross join.
+        batches = batches.withColumn("batch_id", F.explode(F.array(F.lit(0).cast(BIGINT))))
 
     def report() -> DataFrame:
         baseline = None if set_baseline else load_baseline(spark, baseline_folder)

@@ -59,7 +59,8 @@ def checks(request, spark, data_root, tmp_path_factory):
     with stored_plans() as plans:
         yield {name: pool.submit(check, session, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
-    assert not list(filter(UNWANTED_STEPS.search, plans))
+    for plan in plans:
+        assert not UNWANTED_STEPS.search(plan), plan
 
 
 @pytest.mark.parametrize("name", QUERIES)
