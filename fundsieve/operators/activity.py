@@ -62,6 +62,7 @@ def velocity(activity: DataFrame) -> DataFrame:
 def risk_scores(activity: DataFrame, book: Book) -> DataFrame:
     """The rows of ``customer_risk_scores``."""
     features = activity.select("customer_id", *transaction_features())
+    features = features.withColumn("total_amount", F.col("total_amount").cast(MONEY_TOTAL))
     return with_risk_score(with_activity(book, features))
 
 
