@@ -35,7 +35,7 @@ _VECTOR_SLICE = 2**16
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer arrays, each as the excess over its least value, byte position by position."""
+    """Compress integer arrays, each as the excess over its least value, one byte at a time."""
     compressor, parts = zstandard.ZstdCompressor(level=1), []
     for column in columns:
         numbers = column.astype("<i8")
@@ -86,8 +86,18 @@ def for_each_shard(
     order_by: Iterable[str] = (),
 ) -> DataFrame:
     """Bring each shard's packets together and stream them through ``work(shard, packets)``."""
+    return gathered(packets, order_by).mapInArrow(shard_by_shard(work), schema)
 
-    def run(batches: Batches) -> Batches:
+
+def gathered(packets: DataFrame, order_by: Iterable[str] = ()) -> DataFrame:
+    """The packets with those of each shard next to each other."""
+    return packets.repartition("shard").sortWithinPartitions("shard", *order_by)
+
+
+def shard_by_shard(work: Callable[[int, Iterator[bytes]], Iterable]) -> Callable:
+    """A function of :func:`gathered` batches that yields what ``work`` yields for each shard."""
+
+    def run(batches: Batches) -> Iterator:
         rows = (
             (shard, packet.as_py())
             for batch in batches
@@ -96,8 +106,7 @@ def for_each_shard(
         for shard, group in groupby(rows, key=itemgetter(0)):
             yield from work(shard, map(itemgetter(1), group))
 
-    gathered = packets.repartition("shard").sortWithinPartitions("shard", *order_by)
-    return gathered.mapInArrow(run, schema)
+    return run
 
 
 def send_to_shards(

@@ -11,7 +11,7 @@ equally selective at any size, and is never collected or broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,15 @@ from fundsieve.llm.arrays import (
     window_hashes,
 )
 from fundsieve.llm.frames import annotate, hashed, keyed_texts, store, text_or_empty
-from fundsieve.llm.packets import Batches, Entries, for_each_shard, merged, send_to_shards
+from fundsieve.llm.packets import (
+    Batches,
+    Entries,
+    for_each_shard,
+    gathered,
+    merged,
+    send_to_shards,
+    shard_by_shard,
+)
 
 WINDOW_WORDS = 20
 
@@ -86,7 +94,7 @@ def suspected_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
         return (_sparse_sketch(chunk, window, shards) for chunk in chunks(batches))
 
     packets = send_to_shards(_in_fixed_order(texts), sketch, shards)
-    return _gathered(for_each_shard(packets, _merge_sketches, "doc_id long, starts array<int>"))
+    return _answers(packets, _merge_sketches, ["doc_id"], shards)
 
 
 def _in_fixed_order(texts: DataFrame) -> DataFrame:
@@ -111,11 +119,11 @@ def _sparse_sketch(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
     counts[np.minimum.reduceat(order, bounds[:-1])] = np.minimum(np.diff(bounds), 2)
 
     keys = np.where(counts, hashes >> 32, 0)
-    route = np.where(counts, hashes & 0xFFFFFFFF, doc_ids.view(np.uint64)) % shards
+    route = np.where(counts, hashes & 0xFFFFFFFF, _scattered(doc_ids)) % shards
     return route, keys, counts, doc_ids, starts
 
 
-def _merge_sketches(_: int, packets: Iterator[bytes]) -> Batches:
+def _merge_sketches(_: int, packets: Iterator[bytes]) -> Iterator[Entries]:
     packets = list(packets)
     width = _COUNTERS_PER_WINDOW * sum(len(keys) for keys, *_ in merged(packets))
     counters = np.zeros((_SKETCH_ROWS, width), np.uint8)
@@ -131,7 +139,7 @@ def _merge_sketches(_: int, packets: Iterator[bytes]) -> Batches:
     for keys, counts, doc_ids, starts in merged(packets):
         estimate = np.minimum.reduce([row[at] for row, at in cells(keys)])
         suspect = (estimate >= 2) | (counts == 0)
-        yield _by_document(starts[suspect], doc_id=doc_ids[suspect])
+        yield doc_ids[suspect], starts[suspect]
 
 
 def _later_windows(suspects: DataFrame, window: int, shards: int) -> DataFrame:
@@ -140,17 +148,18 @@ def _later_windows(suspects: DataFrame, window: int, shards: int) -> DataFrame:
     def describe(batches: Batches) -> Iterator[Entries]:
         return (_exact_entries(chunk, window, shards) for chunk in chunks(batches))
 
-    def compare(_: int, packets: Iterator[bytes]) -> Batches:
-        undecided = []
-        for is_later, *entries in merged(packets):
-            yield _places(entries, is_later > 0)
-            undecided.append([column[is_later == 0] for column in entries])
-        entries = [np.concatenate(column) for column in zip(*undecided)]
-        yield _places(entries, _is_later(*entries))
-
     packets = send_to_shards(_in_fixed_order(suspects), describe, shards)
-    schema = "doc_id long, doc_key long, starts array<int>"
-    return _gathered(for_each_shard(packets, compare, schema))
+    return _answers(packets, _compare_exactly, ["doc_id", "doc_key"], shards)
+
+
+def _compare_exactly(_: int, packets: Iterator[bytes]) -> Iterator[Entries]:
+    undecided = []
+    for is_later, *entries in merged(packets):
+        yield [place[is_later > 0] for place in entries[2:]]
+        undecided.append([column[is_later == 0] for column in entries])
+    entries = [np.concatenate(column) for column in zip(*undecided)]
+    is_later = _is_later(*entries)
+    yield [place[is_later] for place in entries[2:]]
 
 
 def _exact_entries(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
@@ -162,7 +171,7 @@ def _exact_entries(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
     places = (chunk["doc_id"].to_numpy()[rows], chunk["doc_key"].to_numpy()[rows], starts)
 
     is_later = _is_later(high, low, *places)
-    route = np.where(is_later, places[0].view(np.uint64), low) % shards
+    route = np.where(is_later, _scattered(places[0]), low) % shards
     high[is_later] = low[is_later] = 0
     return route, is_later, high, low, *places
 
@@ -170,26 +179,34 @@ def _exact_entries(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
 def _is_later(high: np.ndarray, low: np.ndarray, *place: np.ndarray) -> np.ndarray:
     """Whether another entry has the same hash and an earlier place."""
     order = np.lexsort((*reversed(place), low, high))
-    is_later = np.ones(len(order), bool)
-    is_later[order[run_bounds(high[order], low[order])[:-1]]] = False
-    return is_later
+    bounds = run_bounds(high[order], low[order])
+    first = np.empty_like(order)
+    first[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
+    return np.logical_or.reduce([column != column[first] for column in place])
+
 
+def _answers(packets: DataFrame, answer: Callable, keys: list[str], shards: int) -> DataFrame:
+    """One row with the ``starts`` for each document, from the places that the shards ``answer``."""
 
-def _places(entries: Entries, chosen: np.ndarray) -> pa.RecordBatch:
-    *_, doc_ids, doc_keys, starts = entries
-    return _by_document(starts[chosen], doc_id=doc_ids[chosen], doc_key=doc_keys[chosen])
+    def addressed(batches: Batches) -> Iterator[Entries]:
+        for places in shard_by_shard(answer)(batches):
+            yield _scattered(places[0]) % shards, *places
 
+    def collate(_: int, replies: Iterator[bytes]) -> Batches:
+        places = [np.concatenate(column) for column in zip(*merged(replies))]
+        order = np.lexsort(places[-2::-1])
+        *documents, starts = (column[order] for column in places)
+        bounds = run_bounds(*documents)
+        columns = [*(key[bounds[:-1]] for key in documents), lists(bounds, starts.astype(np.int32))]
+        yield pa.record_batch(columns, [*keys, "starts"])
 
-def _by_document(starts: np.ndarray, **keys: np.ndarray) -> pa.RecordBatch:
-    bounds = run_bounds(*keys.values())
-    documents = {name: key[bounds[:-1]] for name, key in keys.items()}
-    return pa.record_batch({**documents, "starts": lists(bounds, starts.astype(np.int32))})
+    schema = "".join(f"{key} long, " for key in keys) + "starts array<int>"
+    collated = for_each_shard(send_to_shards(gathered(packets), addressed, shards), collate, schema)
+    return collated.withColumn("starts", F.array_distinct("starts"))
 
 
-def _gathered(answers: DataFrame) -> DataFrame:
-    """The shards' answers as one row for each document."""
-    starts = F.array_distinct(F.flatten(F.collect_list("starts")))
-    return answers.groupBy(answers.drop("starts").columns).agg(starts.alias("starts"))
+def _scattered(doc_ids: np.ndarray) -> np.ndarray:
+    return mix(doc_ids.view(np.uint64))
 
 
 def _listed_windows(
