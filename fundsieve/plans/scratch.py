@@ -28,8 +28,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It goes when the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
-    return _new_folder(spark, scope or _shared_root(spark), purpose)
+    root, scope = _shared_root(spark), spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return _new_folder(spark, scope or root, purpose)
 
 
 @contextmanager
