@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from fundsieve.llm.arrays import chunks
 from fundsieve.llm.frames import annotate, keyed_texts, store, text_or_empty
-from fundsieve.llm.latent_space import HALF, LatentIndex, Passages, fit_index, plain_words
+from fundsieve.llm.latent_space import (
+    HALF,
+    PASSAGE_WORDS,
+    LatentIndex,
+    Passages,
+    fit_index,
+    plain_words,
+)
 from fundsieve.llm.packets import Batches, share
 from fundsieve.plans.frames import stack
 
@@ -92,19 +99,17 @@ def mark_contaminated(
     return annotate(docs, store(findings), verdict)
 
 
-def common_subsequence_length(first: list[int], second: list[int]) -> int:
-    """The length of the longest common subsequence, a whole row of its table at a time.
+def common_subsequence_lengths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of each row and a row of 64 words.
 
-    The row is kept as the bits of one number (Hyyro, 2004).
+    A row of the usual table is kept as the bits of one number (Hyyro, 2004), for all pairs at once.
     """
-    places: dict[int, int] = {}
-    for place, word in enumerate(first):
-        places[word] = places.get(word, 0) | 1 << place
-    row = everywhere = (1 << len(first)) - 1
-    for word in second:
-        if matches := row & places.get(word, 0):
-            row = (row + matches | row - matches) & everywhere
-    return len(first) - row.bit_count()
+    equal = first[:, :, None] == second[:, None, :]
+    row = np.full(len(first), 2**64 - 1, np.uint64)
+    for places in np.packbits(equal, bitorder="little").view("<u8").reshape(first.shape).T:
+        matches = row & places
+        row = row + matches | row - matches
+    return np.bitwise_count(~row)
 
 
 def _search(texts: DataFrame, judge: _Judge) -> DataFrame:
@@ -112,16 +117,10 @@ def _search(texts: DataFrame, judge: _Judge) -> DataFrame:
 
     def search(batches: Batches) -> Batches:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            if found := list(shared.value.leaks(Passages(chunk["text"]))):
-                rows, item_ids, overlaps = map(list, zip(*found))
-                yield pa.record_batch(
-                    {
-                        "doc_id": chunk["doc_id"].take(rows),
-                        "doc_key": chunk["doc_key"].take(rows),
-                        "item_id": pa.array(item_ids, pa.int64()),
-                        "overlap": overlaps,
-                    }
-                )
+            for rows, item_ids, overlaps in shared.value.leaks(Passages(chunk["text"])):
+                documents = chunk.select(["doc_id", "doc_key"]).take(rows)
+                documents = documents.append_column("item_id", item_ids)
+                yield documents.append_column("overlap", overlaps)
 
     return texts.mapInArrow(search, _LEAKS)
 
@@ -131,7 +130,7 @@ class _Judge:
 
     def __init__(self, index: LatentIndex, items: pa.Table, criteria: Criteria) -> None:
         self.index, self.criteria = index, criteria
-        self.item_ids = items["item_id"].to_pylist()
+        self.item_ids = items["item_id"].combine_chunks()
         given = plain_words(items["answer"].combine_chunks())
         texts = np.split(index.queries.hashes, index.queries.bounds[1:-1])
         self.item_words = [len(text) for text in texts]
@@ -140,23 +139,34 @@ class _Judge:
             for answer, text in zip(np.split(given.hashes(), given.bounds[1:-1]), texts)
         ]
 
-    def leaks(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The text's row, the item's id and the overlap of each candidate that passes the checks."""
+    def leaks(self, passages: Passages) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
+        """The rows, item ids and overlaps of the candidates that pass the checks."""
         queries, criteria = self.index.queries, self.criteria
-        for passage, query in self.index.search(passages, criteria.cosine):
-            wanted = queries.hashes[queries.starts[query] : queries.ends[query]].tolist()
-            common = common_subsequence_length(wanted, _around(passages, passage, HALF).tolist())
-            item, overlap = queries.rows[query], common / len(wanted)
-            if common < criteria.min_words:
-                continue
-            nearby = _around(passages, passage, self.item_words[item] + HALF)
-            has_answer = self.answers[item] in nearby.tobytes()
-            if overlap >= (criteria.overlap_with_answer if has_answer else criteria.overlap):
-                yield passages.rows[passage], self.item_ids[item], overlap
-
-
-def _around(passages: Passages, passage: int, margin: int) -> np.ndarray:
-    """A passage's words, with up to ``margin`` more of its text on each side."""
-    first, end = passages.bounds[passages.rows[passage] :][:2]
-    start, stop = passages.starts[passage] - margin, passages.ends[passage] + margin
-    return passages.hashes[max(start, first) : min(stop, end)]
+        for found, wanted in self.index.search(passages, criteria.cosine):
+            common = common_subsequence_lengths(
+                _word_rows(queries, wanted, margin=0, padding=0),
+                _word_rows(passages, found, margin=HALF, padding=1),
+            )
+            items = queries.rows[wanted]
+            overlap = common / (queries.ends[wanted] - queries.starts[wanted])
+            leaked = (common >= criteria.min_words) & (overlap >= criteria.overlap_with_answer)
+            for doubtful in np.flatnonzero(leaked & (overlap < criteria.overlap)):
+                leaked[doubtful] = self._has_answer(passages, found[doubtful], items[doubtful])
+            if leaked.any():
+                rows = passages.rows[found[leaked]]
+                yield rows, self.item_ids.take(items[leaked]), pa.array(overlap[leaked])
+
+    def _has_answer(self, passages: Passages, passage: int, item: int) -> bool:
+        """Whether the answer stands within the item's length of the passage."""
+        first, end = passages.bounds[passages.rows[passage] :][:2]
+        margin = self.item_words[item] + HALF
+        start, stop = passages.starts[passage] - margin, passages.ends[passage] + margin
+        return self.answers[item] in passages.hashes[max(start, first) : min(stop, end)].tobytes()
+
+
+def _word_rows(passages: Passages, chosen: np.ndarray, margin: int, padding: int) -> np.ndarray:
+    """Each chosen passage's words with ``margin`` more on each side, padded beyond its text."""
+    places = passages.starts[chosen, None] + np.arange(-margin, PASSAGE_WORDS + margin)
+    texts = passages.rows[chosen, None]
+    in_text = (places >= passages.bounds[texts]) & (places < passages.bounds[texts + 1])
+    return np.where(in_text, passages.hashes.take(places, mode="clip").astype(np.uint32), padding)

@@ -29,6 +29,7 @@ _BLANK = 2**_TERM_BITS
 _OVERSAMPLING = 16
 _CHUNK_BYTES = 256 * 1024
 _SCORES_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**10
 
 # All words beyond some rarity weigh the same. A query that leaked into much of the corpus has
 # common words for that very reason, and must not be drowned by the rare words around it.
@@ -99,15 +100,16 @@ class LatentIndex:
         fill = np.sqrt((queries.ends - queries.starts) / PASSAGE_WORDS)
         self.probes = (points.T * (queries.norms(idf) / kept / fill)).astype(np.float32)
 
-    def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[int, int]]:
-        """Every passage and query passage whose cosine reaches ``min_cosine``."""
+    def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages and query passages whose cosine reaches ``min_cosine``, in batches."""
         points = passages.times(self.columns, self.term_vectors)
         points /= passages.norms(self.idf)[:, None]
         step = max(_SCORES_AT_ONCE // self.probes.shape[1], 1)
         for start in range(0, len(points), step):
             close = np.flatnonzero(points[start : start + step] @ self.probes >= min_cosine)
-            found, queries = np.divmod(close, self.probes.shape[1])
-            yield from zip((start + found).tolist(), queries.tolist())
+            for at in range(0, len(close), _PAIRS_AT_ONCE):
+                found, queries = np.divmod(close[at : at + _PAIRS_AT_ONCE], self.probes.shape[1])
+                yield start + found, queries
 
 
 def fit_index(corpus: DataFrame, queries: Passages, rank: int) -> LatentIndex:
@@ -139,7 +141,8 @@ def fit_index(corpus: DataFrame, queries: Passages, rank: int) -> LatentIndex:
     # Weighting the columns afterwards gives the sketch of the TF-IDF matrix under rescaled signs.
     weights = idf[vocabulary, None]
     basis = _leading_directions(weights * sketch, signs.T @ sketch, rank)
-    return LatentIndex(queries, columns, idf.astype(np.float32), (weights * basis).astype(np.float32))
+    term_vectors = (weights * basis).astype(np.float32)
+    return LatentIndex(queries, columns, idf.astype(np.float32), term_vectors)
 
 
 def _add_statistics(

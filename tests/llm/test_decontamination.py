@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fundsieve.llm.decontamination import common_subsequence_length, mark_contaminated
+from fundsieve.llm.decontamination import common_subsequence_lengths, mark_contaminated
 from fundsieve.llm.latent_space import Passages, fit_index
 from tests.llm.corpus import Writer, documents, in_order
 
@@ -22,13 +22,14 @@ def tf_idf_rows(passages, index):
 def test_subsequence_length_matches_the_full_table():
     draw = random.Random(0)
     for _ in range(200):
-        first, second = (draw.choices(range(5), k=draw.randint(0, 80)) for _ in range(2))
+        alphabet = range(draw.randint(1, 40))
+        first, second = (draw.choices(alphabet, k=size) for size in (draw.randint(1, 80), 64))
         row = [0] * (len(first) + 1)
         for word in second:
             above, row = row, [0]
             for place, other in enumerate(first):
                 row.append(above[place] + 1 if word == other else max(above[place + 1], row[-1]))
-        assert common_subsequence_length(first, second) == row[-1]
+        assert common_subsequence_lengths(np.array([first]), np.array([second])) == [row[-1]]
 
 
 def test_the_space_is_spanned_by_the_leading_singular_vectors(spark):
@@ -45,12 +46,15 @@ def test_the_space_is_spanned_by_the_leading_singular_vectors(spark):
 def test_the_search_recalls_what_exact_cosines_find(spark):
     writer = Writer(1)
     items = [writer.phrase(32) for _ in range(400)]
-    texts = [f"{writer.phrase(n % 20)} {writer.edited(x, 9)} {writer.prose()}" for n, x in enumerate(items)]
+    texts = [
+        f"{writer.phrase(n % 20)} {writer.edited(item, 9)} {writer.prose()}"
+        for n, item in enumerate(items)
+    ]
     queries, passages = Passages(pa.array(items)), Passages(pa.array(texts))
     index = fit_index(documents(spark, texts), queries, rank=128)
     left, right = (tf_idf_rows(p, index) / p.norms(index.idf)[:, None] for p in (passages, queries))
     close = set(zip(*np.nonzero(left @ right.T >= 0.45)))
-    found = set(index.search(passages, 0.35))
+    found = {pair for batch in index.search(passages, 0.35) for pair in zip(*batch)}
     assert len(close) > 400 and len(close & found) >= 0.9 * len(close)
     assert len(found) < 0.01 * len(left) * len(right)
 
@@ -69,15 +73,21 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_b
     texts += [None, "", *(writer.prose(12) for _ in range(240))]
     rows = [*enumerate(items), (0, items[0]), (98, None), (99, "of the")]
     benchmark = spark.createDataFrame(rows, "item_id long, text string")
-    marked = in_order(mark_contaminated(documents(spark, texts), benchmark, block_bytes=block_bytes))
-    assert [row["item_ids"] for row in marked] == [[n] for n in range(60)] + [[3]] * 150 + [[]] * 242
+    docs = documents(spark, texts)
+    marked = in_order(mark_contaminated(docs, benchmark, block_bytes=block_bytes))
+    expected = [[n] for n in range(60)] + [[3]] * 150 + [[]] * 242
+    assert [row["item_ids"] for row in marked] == expected
     assert all(row["contaminated"] == (row["overlap"] > 0) for row in marked)
 
 
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     # The question and the texts are made up for the test.
-    question = "Which river flows through the old harbour town of Velmora before it reaches the grey sea"
-    loose = "Which stream runs through the ancient harbour city of Velmora before meeting the grey sea"
+    question = (
+        "Which river flows through the old harbour town of Velmora before it reaches the grey sea"
+    )
+    loose = (
+        "Which stream runs through the ancient harbour city of Velmora before meeting the grey sea"
+    )
     benchmark = spark.createDataFrame([(1, question, "the Tarn")], ["item_id", "text", "answer"])
     docs = documents(spark, [f"{loose}? The Tarn.", f"{loose}? Nobody knows.", f"“{question}”"])
     rows = in_order(mark_contaminated(docs, benchmark))
