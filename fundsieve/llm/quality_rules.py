@@ -11,7 +11,9 @@ All work on documents is done by built-in Spark functions.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import re
+import string
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add
 from typing import NamedTuple
@@ -19,16 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.llm.frames import (
-    WHITE_SPACE,
-    WORD,
-    annotate,
-    document_key,
-    let,
-    store,
-    text_or_empty,
-    words_of,
-)
+from fundsieve.llm.frames import WORD, annotate, document_key, let, store, text_or_empty, words_of
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -44,11 +37,12 @@ STOP_WORDS = {
     "es": "de la que el en y a los del se las por un para con no una su al es",
     "fr": "de la le et les des en un du une que est pour qui dans par pas au sur avec",
 }
+_SENTENCE_ENDS = '.!?…。"”»'
 
 # Added to each rule's counts, as if it had been seen to judge this many documents of each class.
 _PRIOR_VOTES = 4
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.95, 0.5
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-6
 
 
 class Rule(NamedTuple):
@@ -66,7 +60,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule("symbols", "n_symbols < 0.05 * n_words", "n_symbols > 0.2 * n_words"),
     Rule("capitals", "n_capitals < 0.15 * word_chars", "n_capitals > 0.4 * word_chars"),
-    Rule("letterless_words", "n_letterless < 0.15 * n_words", "n_letterless > 0.3 * n_words"),
+    Rule("marked_words", "n_marks < 0.35 * n_words", "n_marks > 0.5 * n_words"),
+    Rule("stacked_marks", "n_long_marks < 0.1 * n_words", "n_long_marks > 0.3 * n_words"),
     Rule("repeated_words", "n_repeat_words < 0.1 * n_words", "n_repeat_words > 0.3 * n_words"),
     Rule("repeated_lines", "n_dup_lines + 1 < 0.3 * n_lines", "n_dup_lines > 0.5 * n_lines"),
     Rule("sentence_ends", "n_ended_lines > 0.6 * n_lines", "n_ended_lines < 0.1 * n_lines"),
@@ -150,29 +145,38 @@ def judge_by_rules(
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> LabelModel:
     """Estimate the rules' accuracies from the number of documents with each pattern of votes.
 
-    The start is all-must-pass filtering, which also settles which class is the good one.
+    At the start a document is good without an objection, doubtful with one and bad with more, which
+    also settles which class is the good one.
     """
-    patterns = dict(sorted(patterns.items()))
-    belief = {votes: float(BAD not in votes) for votes in patterns}
+    patterns, documents = dict(sorted(patterns.items())), sum(patterns.values())
+    belief = {votes: 0.7 ** votes.count(BAD) ** 2 for votes in patterns}
     while True:
         good = {votes: count * belief[votes] for votes, count in patterns.items()}
         bad = {votes: count - good[votes] for votes, count in patterns.items()}
         model = LabelModel(
-            (sum(good.values()) + 1) / (sum(patterns.values()) + 2),
+            (sum(good.values()) + 1) / (documents + 2),
             tuple(_accuracy(good, rule, GOOD, _PRIOR_ON_GOOD) for rule in range(n_rules)),
             tuple(_accuracy(bad, rule, BAD, _PRIOR_ON_BAD) for rule in range(n_rules)),
         )
         before, belief = belief, {votes: model.posterior(votes) for votes in patterns}
-        if all(abs(belief[votes] - before[votes]) < _TOLERANCE for votes in patterns):
+        moved = sum(n * abs(belief[votes] - before[votes]) for votes, n in patterns.items())
+        if moved <= _TOLERANCE * documents:
             return model
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Each document's ``doc_id`` and ``doc_key`` with the counts that rules may refer to."""
+    """Each document's ``doc_id`` and ``doc_key`` with the counts that rules may refer to.
+
+    A mark is a run of punctuation, and a long one has two characters or more.
+    """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit("")
     stop_words = F.lit(sorted(set(" ".join(STOP_WORDS.values()).split())))
-    letterless = rf"(?<![^{WHITE_SPACE}])[^{WHITE_SPACE}\p{{L}}]++(?![^{WHITE_SPACE}])"
+    marks = F.regexp_extract_all(text_or_empty(), F.lit(f"[{re.escape(string.punctuation)}]+"), 0)
+
+    def is_ended(line: Column) -> Column:
+        return F.right(F.btrim(line, F.lit(" \t\r")), F.lit(1)).isin(*_SENTENCE_ENDS)
+
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -180,9 +184,10 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_ended_lines": F.regexp_count(text, F.lit(r"[.!?…。\"”»][ \t\r]*+(?:\n|\z)")),
+        "n_ended_lines": F.size(F.filter(lines, is_ended)),
         "n_capitals": _characters(text, r"\p{Lu}"),
-        "n_letterless": F.regexp_count(text, F.lit(letterless)),
+        "n_marks": F.size("marks"),
+        "n_long_marks": F.size(F.filter("marks", lambda mark: F.octet_length(mark) > 1)),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stop_words": F.when(F.col("is_known"), F.size(F.array_intersect(words, stop_words))),
     }
@@ -192,6 +197,7 @@ def measure(docs: DataFrame) -> DataFrame:
         language.isin(*STOP_WORDS).alias("is_known"),
         text_or_empty().alias("text"),
         words_of(text_or_empty()).alias("words"),
+        marks.alias("marks"),
         F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     ).select("doc_id", "doc_key", *(n.cast("long").alias(name) for name, n in counts.items()))
 
@@ -209,17 +215,10 @@ def _characters(text: Column, character_class: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words that lie in a window which the text holds more than once."""
-
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
+    """The number of words that lie in a window which the text holds more than once.
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    Windows are compared by hash first, and only those with a twin then by their words.
+    """
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(
@@ -227,11 +226,29 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, n: F.struct(w.alias("words"), n.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered))
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.sequence(F.lit(0), F.size(hashes) - 1), lambda at: hashes[at])
+        repeats = F.sort_array(_with_twins(suspects, window))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(repeats, covered))
+
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    windows = F.arrays_zip(*(F.slice(words, step + 1, n_windows) for step in range(REPEAT_WINDOW)))
+    hashes = F.transform(windows, lambda window_words: F.hash(window_words))
+    return F.coalesce(F.when(n_windows > 1, let(hashes, count)), F.lit(0))
+
+
+def _with_twins(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of the starts whose key another one has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
+            return (entry["key"] == before["key"]) | (entry["key"] == after["key"])
+
+        return F.filter(ordered, has_twin)["start"]
 
-    last_start = F.size(words) - REPEAT_WINDOW
-    windows = F.transform(F.sequence(F.lit(0), last_start), window)
-    return F.coalesce(F.when(last_start > 0, let(windows, count)), F.lit(0))
+    keyed = F.transform(starts, lambda at: F.struct(key(at).alias("key"), at.alias("start")))
+    return let(F.sort_array(keyed), twins)

@@ -62,6 +62,11 @@ def test_accuracies_are_recovered_without_labels():
     assert model.posterior((ABSTAIN,) * 4) == pytest.approx(model.good_share)
 
 
+def test_a_rule_that_objects_to_everything_is_ignored():
+    votes = (GOOD,) * 9 + (BAD,)
+    assert fit_label_model({votes: 50}, len(votes)).posterior(votes) > 0.9
+
+
 def test_junk_goes_and_one_weak_objection_is_outvoted(spark):
     writer = Writer()
     clean = [writer.prose() for _ in range(60)]
