@@ -109,7 +109,7 @@ class _Search:
         mixed = labelled.groupBy("bucket").agg(is_mixed).where("is_mixed")
         unsettled = self._by_bucket(followers, mixed, "left_semi").select("doc_id").distinct()
         rest = _with_component(self.texts.drop("halves").join(unsettled, "doc_id"), components)
-        rest, n_rest = counting(self._store, rest)
+        rest, n_rest = counting(store, compacted(rest, self.size))
         if not n_rest:
             return components
         links = self._confirmed(self._in_one_bucket(self._with_common_prefix(rest)))

@@ -52,6 +52,12 @@ def test_the_threshold_itself_links(spark):
     assert [group for _, group, _ in groups(spark, texts, 2)] == [0, 0, 2, 3]
 
 
+def test_a_corpus_without_candidates_in_a_session_with_many_partitions(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    assert groups(wide, ["a b c", "x y"], 2) == [(2, 0, True), (1, 1, True)]
+
+
 def test_a_link_is_found_behind_an_unlike_first_member(spark):
     words = [f"w{n}" for n in range(60)]
     # With one hash to a collection, one of these fragments leads each bucket of the whole text.
