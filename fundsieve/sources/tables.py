@@ -150,16 +150,10 @@ class LogTable(_Table):
         """Add ``rows`` unless an earlier run did so under the same label; return them as stored."""
         return self._commit_once(rows, label)
 
-    def append_new(
-        self, rows: DataFrame, key: Sequence[str], among: Column | None = None
-    ) -> DataFrame:
-        """Add the rows, one per ``key``, whose key is not yet in the table; return those as stored.
-
-        ``among`` narrows the search to the stored rows that could match, so files are skipped.
-        """
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows, one per ``key``, whose key the table lacks; return them as stored."""
         if self.exists():
-            stored = self.read() if among is None else self.read().where(among)
-            known = narrowed(stored.select(*key), rows.select(*key))
+            known = narrowed(self.read().select(*key), rows.select(*key))
             rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
         return self.append(rows)
 
