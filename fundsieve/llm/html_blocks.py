@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from fundsieve.llm.html_tags import END, START, tags_and_text
+
 # What the markup around a block says that it is.
 UNMARKED, MAIN, ARTICLE, WRAPPER, BOILERPLATE = range(5)
 
@@ -40,7 +41,6 @@ _MAIN_NAMES = frozenset("content main".split())
 _STATE_CLASS = re.compile(
     r"\b(?:(?:has|no|with|without|tag|category)[-_]\S+|[a-z]++[-_](?:open|closed|enabled|free)\b)"
 )
-_OVERLONG_REFERENCE = re.compile(r"&#\d{99,};?")
 _NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -66,8 +66,13 @@ def text_blocks(html: str) -> list[Block]:
     Any string is a page: elements may be left open, and stray end tags are ignored.
     """
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
+    for kind, value, attributes in tags_and_text(html):
+        if kind == START:
+            reader.open(value, attributes)
+        elif kind == END:
+            reader.close(value)
+        else:
+            reader.add_text(value)
     reader.end_block()
     return reader.blocks
 
@@ -85,16 +90,15 @@ class _Element(NamedTuple):
     depth: int
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.stack = [_Element("", UNMARKED, False, False, "", 0, 0, 0)]
         self.holders: dict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
         self.elements = self.link_chars = self.last_depth = self.least_depth = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         inline = tag in _INLINE or tag in _UNSEEN
         if not inline:
             self.end_block()
@@ -102,9 +106,9 @@ class _BlockReader(HTMLParser):
             return
         around = self.stack[-1].block_tag
         if not inline and (around == "p" or around == tag and tag in _CLOSED_BY_SIBLING):
-            self.handle_endtag(around)
+            self.close(around)
 
-        outer, attributes = self.stack[-1], dict(attrs)
+        outer = self.stack[-1]
         unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if inline:
             in_link = outer.in_link or tag == "a" and "href" in attributes
@@ -117,7 +121,7 @@ class _BlockReader(HTMLParser):
         self.stack.append(element)
         self.holders[tag].append(element.holder)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not self.holders[tag]:
             if tag in ("p", "br"):
                 self.end_block()
@@ -135,7 +139,7 @@ class _BlockReader(HTMLParser):
                 self.least_depth = min(self.least_depth, self.stack[-1].depth)
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self.stack[-1]
         if not element.unseen:
             self.pieces.append(data)
@@ -154,19 +158,19 @@ class _BlockReader(HTMLParser):
         self.pieces, self.link_chars = [], 0
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style")
     return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
-def _region(tag: str, attributes: dict[str, str | None], outer: int) -> int:
+def _region(tag: str, attributes: dict[str, str], outer: int) -> int:
     if tag == "main" or attributes.get("role") == "main":
         return MAIN
     if outer == BOILERPLATE or tag in ("html", "body"):
         return outer
     names = {tag}
     if attributes:
-        labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
         names.update(map(str.lower, _NAME.findall(_STATE_CLASS.sub("", labels))))
     if outer == ARTICLE:
         names.discard("header")

@@ -61,6 +61,26 @@ def test_markup_is_read_leniently(body, text):
     assert main_text(f"<article>{body}</article>") == text
 
 
+@pytest.mark.parametrize(
+    "body, text",
+    [
+        ("a<![unknown]> b<![ ]> c<?php x ?><!x></ >", "a b c"),
+        ("<P TITLE='1 > 0' data-x=\"<p>\">a</P><p class = ad>b", "a"),
+        ("a<SCRIPT>if (x<y) '<p></scripts>'</SCRIPT > b<script src='x'/> c", "a b c"),
+        ("a<!--> b<!-- > --!> c<svg/> d", "a b c d"),
+        ('a<p class="cut off', "a"),
+    ],
+    ids=["declarations", "attributes", "scripts", "comments", "cut off"],
+)
+def test_odd_markup_never_reaches_the_text(body, text):
+    assert main_text(f"<article>{body}") == text
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<a b='", "</", "<![", "<script>"])
+def test_markup_that_never_closes_is_read_in_one_pass(opening):
+    assert main_text(f"<article>{LONG}{opening * 300_000}") == LONG
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful = "<p>More on this</p>"
     menu = '<p><a href="/">Home</a></p>'
