@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 from fundsieve.llm.html_tags import END, START, tags_and_text
@@ -24,32 +24,41 @@ _INLINE = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
-# Element names, roles, and words in classes and ids that mark a region of a page. A wrapper is
-# boilerplate too, but some sites put the whole page into one.
-_BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus footer "
-    "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "recommended related replies reply search share sharing signup social sponsor sponsored "
-    "subscribe".split()
+# Element names, roles, and words in classes and ids that mark a region of a page. An insert may be
+# an article element itself, which furniture never is. A wrapper is boilerplate too, but some sites
+# put the whole page into one.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_INSERT_NAMES = _ADVERT_NAMES | frozenset(
+    "alert comment comments consent cookie cookies dialog disqus gdpr modal newsletter notice "
+    "popup recommended related replies reply signup subscribe".split()
+)
+_FURNITURE_NAMES = frozenset(
+    "aside banner breadcrumb breadcrumbs complementary contentinfo copyright footer masthead menu "
+    "nav navbar navigation pagination search share sharing social".split()
 )
 _WRAPPER_NAMES = frozenset("form header sidebar widget".split())
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
-# Classes such as "has-sidebar" or "comments-open" say nothing about the element's own content.
-_STATE_CLASS = re.compile(
-    r"\b(?:(?:has|no|with|without|tag|category)[-_]\S+|[a-z]++[-_](?:open|closed|enabled|free)\b)"
+# Classes such as "has-sidebar" or "comments-open" say nothing about the element's own content, and
+# neither does the "ad" in a generated name such as "4ad2".
+_IDLE_LABEL = re.compile(
+    r"\b(?:(?:has|no|with|without|tag|category)[-_]\S+|[a-z]++[-_](?:open|closed|enabled|free)\b"
+    r"|(?=[a-f]*+\d++[a-f])[\da-f]++\b)"
 )
 _NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# An article under a linked heading is a teaser if another one has this many times its prose.
+_TEASER_RATIO = 3
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags.
 
     ``parent`` numbers the element that holds the block's element, and ``distance`` counts the steps
-    through the tree from the block before it.
+    through the tree from the block before it. ``wrappers`` counts the wrappers around the block,
+    and ``article`` numbers the outermost article element around it, or is 0.
     """
 
     text: str
@@ -58,6 +67,13 @@ class Block(NamedTuple):
     region: int
     parent: int
     distance: int
+    wrappers: int
+    article: int
+
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -74,26 +90,28 @@ def text_blocks(html: str) -> list[Block]:
         else:
             reader.add_text(value)
     reader.end_block()
-    return reader.blocks
+    return _without_teasers(_unwrapped(reader.blocks))
 
 
 class _Element(NamedTuple):
     """An open element. ``holder`` numbers the nearest block-level one and ``parent`` the next."""
 
-    tag: str
-    region: int
-    unseen: bool
-    in_link: bool
-    block_tag: str
-    holder: int
-    parent: int
-    depth: int
+    tag: str = ""
+    region: int = UNMARKED
+    unseen: bool = False
+    in_link: bool = False
+    block_tag: str = ""
+    holder: int = 0
+    parent: int = 0
+    depth: int = 0
+    wrappers: int = 0
+    article: int = 0
 
 
 class _BlockReader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.stack = [_Element("", UNMARKED, False, False, "", 0, 0, 0)]
+        self.stack = [_Element()]
         self.holders: dict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
         self.elements = self.link_chars = self.last_depth = self.least_depth = 0
@@ -108,15 +126,18 @@ class _BlockReader:
         if not inline and (around == "p" or around == tag and tag in _CLOSED_BY_SIBLING):
             self.close(around)
 
-        outer = self.stack[-1]
+        outer, names = self.stack[-1], _names(tag, attributes)
         unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if inline:
             in_link = outer.in_link or tag == "a" and "href" in attributes
+            unseen = unseen or not names.isdisjoint(_ADVERT_NAMES)
             element = outer._replace(tag=tag, unseen=unseen, in_link=in_link)
         else:
             self.elements += 1
-            region = _region(tag, attributes, outer.region)
-            place = (self.elements, outer.holder, outer.depth + 1)
+            is_main = tag == "main" or attributes.get("role") == "main"
+            region, wrappers = (MAIN, 0) if is_main else _region(tag, names, outer)
+            article = outer.article or (self.elements if tag == "article" else 0)
+            place = (self.elements, outer.holder, outer.depth + 1, wrappers, article)
             element = _Element(tag, region, unseen, outer.in_link, tag, *place)
         self.stack.append(element)
         self.holders[tag].append(element.holder)
@@ -151,9 +172,8 @@ class _BlockReader:
             link_share = min(self.link_chars / len(text), 1.0)
             is_heading = element.block_tag in _HEADINGS
             distance = self.last_depth + element.depth - 2 * self.least_depth
-            self.blocks.append(
-                Block(text, link_share, is_heading, element.region, element.parent, distance)
-            )
+            place = (element.parent, distance, element.wrappers, element.article)
+            self.blocks.append(Block(text, link_share, is_heading, element.region, *place))
             self.last_depth = self.least_depth = element.depth
         self.pieces, self.link_chars = [], 0
 
@@ -163,24 +183,58 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
-def _region(tag: str, attributes: dict[str, str], outer: int) -> int:
-    if tag == "main" or attributes.get("role") == "main":
-        return MAIN
-    if outer == BOILERPLATE or tag in ("html", "body"):
-        return outer
-    names = {tag}
-    if attributes:
-        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        names.update(map(str.lower, _NAME.findall(_STATE_CLASS.sub("", labels))))
-    if outer == ARTICLE:
-        names.discard("header")
-
-    if not names.isdisjoint(_BOILERPLATE_NAMES):
-        return BOILERPLATE
-    if tag == "article":
-        return ARTICLE
-    if outer == WRAPPER or not names.isdisjoint(_WRAPPER_NAMES):
-        return WRAPPER
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    if not attributes:
+        return {tag}
+    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    return {tag, *map(str.lower, _NAME.findall(_IDLE_LABEL.sub("", labels)))}
+
+
+def _region(tag: str, names: set[str], outer: _Element) -> tuple[int, int]:
+    """The region that an element opens, and the number of wrappers around its content."""
+    if outer.region == BOILERPLATE or tag in ("html", "body"):
+        return outer.region, outer.wrappers
+    is_furniture = tag != "article" and not names.isdisjoint(_FURNITURE_NAMES)
+    if is_furniture or not names.isdisjoint(_INSERT_NAMES):
+        return BOILERPLATE, outer.wrappers
+    wrapping = names - {"header"} if outer.region == ARTICLE else names
+    if tag != "article" and not wrapping.isdisjoint(_WRAPPER_NAMES):
+        return WRAPPER, outer.wrappers + 1
     if not names.isdisjoint(_ARTICLE_NAMES):
-        return ARTICLE
-    return outer if names.isdisjoint(_MAIN_NAMES) else max(outer, MAIN)
+        return ARTICLE, outer.wrappers
+    is_main = outer.region != ARTICLE and not names.isdisjoint(_MAIN_NAMES)
+    return (MAIN if is_main else outer.region), outer.wrappers
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Tell the wrappers around the whole page from those beside its content.
+
+    The best marked content that lies in the fewest wrappers is the page's, if it has more prose
+    than there is outside them. What lies in more wrappers than the page's content is boilerplate.
+    """
+    candidates = [block for block in blocks if block.region < WRAPPER]
+    best = max((block.region for block in candidates), default=UNMARKED)
+    level = min((block.wrappers for block in candidates if block.region == best), default=0)
+    outside = [block for block in candidates if block.wrappers < level]
+    inside = [block for block in candidates if block.wrappers == level]
+    if sum(block.prose for block in outside) > sum(block.prose for block in inside):
+        level = min(block.wrappers for block in outside)
+    return [
+        block._replace(region=max(block.region, WRAPPER)) if block.wrappers > level else block
+        for block in blocks
+    ]
+
+
+def _without_teasers(blocks: list[Block]) -> list[Block]:
+    prose, linked = Counter(), set()
+    for block in blocks:
+        if block.region == ARTICLE:
+            prose[block.article] += block.prose
+            if block.article and block.is_heading and block.link_share > 0.5:
+                linked.add(block.article)
+    most = max(prose.values(), default=0)
+    teasers = {article for article in linked if prose[article] * _TEASER_RATIO < most}
+    return [
+        block._replace(region=BOILERPLATE) if block.article in teasers else block
+        for block in blocks
+    ]

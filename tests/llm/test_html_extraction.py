@@ -16,6 +16,7 @@ from fundsieve.llm.html_extraction import (
 from fundsieve.llm.min_cut import source_side
 
 LONG = "The committee met on Tuesday and, after a long debate, agreed to repair the old bridge."
+OTHER = "Our readers also liked this account of a very different matter, told at some length."
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "Sport", "Help"))
 
 
@@ -93,6 +94,31 @@ def test_a_page_wrapped_in_a_form_keeps_its_article():
     assert main_text(f"<form><p>Sign in.</p><article>{LONG}</article></form>") == LONG
 
 
+STORY = f"<p>{LONG}</p>" * 4
+TEASER = f'<article><h3><a href="/next">Next story</a></h3><p>{OTHER}</p></article>'
+LAYOUTS = {
+    "form": f'<form><div id="menu">{LINKS}</div><div id="content">{STORY}</div></form>',
+    "columns": f'<div class="content-sidebar-wrap"><div class="content">{STORY}</div>'
+    f'<div class="sidebar"><div class="content">{OTHER}</div></div></div>',
+    "sidebar article": f'<div>{STORY}</div><div id="sidebar"><article>{OTHER}</article></div>',
+    "topic classes": f'<article class="post social-media">{STORY}</article>'
+    f'<article class="comment">{OTHER}</article>',
+    "generated names": f'<article><div class="css-1ad3f" id="4ad2">{STORY}</div></article>',
+    "inline advert": f'<article>{STORY}<span class="advert">{OTHER}</span></article>',
+    "teasers": f"{TEASER}<article>{STORY}</article><section>{TEASER * 5}</section>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_story_is_found_in_any_layout(layout):
+    assert main_text(LAYOUTS[layout]) == " ".join([LONG] * 4)
+
+
+def test_a_page_of_boilerplate_has_no_text():
+    page = f'<div class="sidebar">{OTHER}</div><article></article><div id="comments">{STORY}</div>'
+    assert main_text(page) == ""
+
+
 def test_long_and_deep_pages_are_read_whole():
     assert main_text("<article>" + "<div>Word." * 30_000) == " ".join(["Word."] * 30_000)
 
