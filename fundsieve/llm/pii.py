@@ -34,6 +34,7 @@ from fundsieve.plans.scratch import counting
 _ENTITY = ["kind", "value"]
 _OPEN, _CLOSE = r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])"
 _FORMATTED = "|".join(kind.pattern for kind in FORMATTED_KINDS)
+_NAME_PART = r"\p{Lu}\p{L}++"
 
 # Nothing begins at a plain lower-case word, and saying so first spares most words all other tests.
 _NOT_PROSE = r"(?!\p{Ll}++[ ,\n])"
@@ -78,13 +79,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         lookup_join(mentions, surrogates, ["value", "kind"])
         .groupBy("row")
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", replacement.alias("text")))).alias("new"),
+            F.collect_list(_placed(replacement, F.col("place"))).alias("new"),
             F.count("surrogate").alias("n_replaced"),
             F.sort_array(F.collect_set(F.nvl2("surrogate", "kind", F.lit(None)))).alias("kinds"),
         )
     )
+    fillings = F.sort_array(F.concat("new", "lookalikes"))["text"]
     rewritten = pieces.join(hashed(replacements), "row").select(
-        "doc_id", "doc_key", interleave("gaps", "new.text").alias("text"), "n_replaced", "kinds"
+        "doc_id", "doc_key", interleave("gaps", fillings).alias("text"), "n_replaced", "kinds"
     )
 
     untouched = {"n_replaced": F.lit(0).cast("long"), "kinds": F.array().cast("array<string>")}
@@ -122,33 +124,65 @@ def assign_surrogates(entities: DataFrame, kinds: Sequence[Kind], key: str) -> D
 
 
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
-    """Each document as a numbered ``row`` with its ``mentions`` and the ``gaps`` around them."""
+    """Each document as a numbered ``row`` of ``mentions``, ``lookalikes`` and the ``gaps`` around.
+
+    A text with names is cut at every capitalised word, which is then looked up among them. A
+    pattern that listed the names would take quadratic time on a long register of people.
+    """
     people = F.regexp_extract_all("text", F.lit(f"{_OPEN}{PERSON}{_CLOSE}"), 0)
-    parts = F.regexp_extract_all(F.array_join(people, " "), F.lit("[^ .]{2,}"), 0)
-    names = F.array_join(F.sort_array(F.array_except(parts, F.lit(TITLES.split())), False), "|")
-    spellings = F.when(F.col("names") != "", F.concat_ws("|", "names", F.upper("names")))
-    choices = F.concat_ws("|", F.lit(f"{_NOT_PROSE}(?:{_FORMATTED})"), spellings)
+    parts = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME_PART), 0)
+    names = F.array_except(parts, F.lit(TITLES.split()))
+    spellings = F.sort_array(F.flatten(F.transform(names, lambda n: F.array(n, F.upper(n)))))
+    has_names = F.size("names") > 0
+
+    def cut_at(choices: str) -> Column:
+        pattern = f"{_OPEN}{_NOT_PROSE}(?:{choices}){_CLOSE}"
+        found = F.transform(F.regexp_extract_all("text", F.lit(pattern), 0), _placed)
+        return F.struct(found.alias("found"), F.split("text", pattern).alias("gaps"))
+
+    def is_mention(piece: Column) -> Column:
+        text = piece["text"]
+        return ~has_names | _is_among(text, F.col("names")) | text.rlike(f"^(?:{_FORMATTED})$")
+
+    # As generators, these steps are computed once for a row and not once for each of its words.
+    cut = F.when(has_names, cut_at(f"{_FORMATTED}|{_NAME_PART}")).otherwise(cut_at(_FORMATTED))
     return (
         keyed_texts(docs)
         .distinct()
-        .withColumn("names", names)
-        .withColumn("pattern", F.concat(F.lit(_OPEN), choices, F.lit(_CLOSE)))
+        .withColumn("names", F.explode(F.array(spellings)))
+        .select("doc_id", "doc_key", "names", F.inline(F.array(cut)))
         .select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "doc_key",
-            F.regexp_extract_all("text", "pattern", 0).alias("mentions"),
-            F.split("text", F.col("pattern")).alias("gaps"),
+            F.filter("found", is_mention).alias("mentions"),
+            F.filter("found", lambda piece: ~is_mention(piece)).alias("lookalikes"),
+            "gaps",
         )
     )
 
 
+def _placed(text: Column, place: Column) -> Column:
+    return F.struct(place.alias("place"), text.alias("text"))
+
+
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Whether a sorted array, which must not be empty, holds the value. A binary search."""
+
+    def narrow(at: Column, power: Column) -> Column:
+        further = at + F.pow(2, power).cast("int")
+        return F.when(F.get(ordered, further) <= value, further).otherwise(at)
+
+    powers = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+    return F.get(ordered, F.aggregate(powers, F.lit(0), narrow)) == value
+
+
 def _identified(pieces: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Each ``mention`` by ``row`` and ``place``, with the ``kind`` and ``value`` of its entity."""
     mention = F.col("mention")
     matches = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in kinds)
     return (
-        pieces.select("row", F.posexplode("mentions").alias("place", "mention"))
+        pieces.select("row", F.inline("mentions").alias("place", "mention"))
         .withColumn("kind", F.coalesce(*matches))
         .withColumn("value", _by_kind(kinds, lambda kind: kind.identify(mention)))
     )
