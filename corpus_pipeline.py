@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.llm.decontamination import mark_contaminated
-from fundsieve.llm.frames import WORD, store
+from fundsieve.llm.frames import WORD, releasing_shuffles
 from fundsieve.llm.line_dedup import remove_repeated_lines
 from fundsieve.llm.near_duplicates import mark_near_duplicates
 from fundsieve.llm.packing import pack_documents
 from fundsieve.llm.quality_classifier import classify_by_perplexity, trusted_documents
 from fundsieve.llm.queries import read_table
+from fundsieve.plans.scratch import scratch_folder, scratch_scope
+from fundsieve.sources.tables import SnapshotTable
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +77,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages. Each result is written as Parquet and read again.
+
+    A stage's working tables are dropped as soon as its result is written. With ``out_dir``, the
+    results stay there under the stages' names, and a run that stopped goes on after the last
+    complete one. Use a new folder for new input.
+    """
+    folder = out_dir or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = SnapshotTable(spark, f"{folder}/{name}")
+        if not result.exists():
+            with scratch_scope(spark):
+                kept = stage(spark, docs, sf_dir)
+                with releasing_shuffles(spark):
+                    result.replace(kept, compression="zstd")
+        docs = result.read()
     return docs
 
 
