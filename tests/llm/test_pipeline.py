@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fundsieve.llm.frames import store
 from tests.llm.corpus import Writer, documents, in_order
 from tests.llm.test_tokens import library_ids
 
@@ -34,6 +38,26 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert stream.tolist() == [n for ids in library_ids([*clean, ending]) for n in (*ids, 2)]
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    documents(spark, "abcd").write.parquet(str(tmp_path / "documents.parquet"))
+    working_files = []
+
+    def first(_, docs, __):
+        working = store(docs.where("doc_id > 0"))
+        working_files.append(Path(working.inputFiles()[0].removeprefix("file:")))
+        return working
+
+    def run_with(condition):
+        stages = [("first", first), ("second", lambda _, docs, __: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
+    with pytest.raises(Exception, match="stopped while writing"):
+        run_with("assert_true(doc_id < 3, 'stopped while writing') IS NULL")
+    assert [row["text"] for row in in_order(run_with("doc_id < 3"))] == ["b", "c"]
+    assert [file.exists() for file in working_files] == [False]
+
+
 def test_a_shortened_text_gets_its_new_length(spark):
     docs = documents(spark, ["a\nb\nc", "a\nb\nc\néé"]).withColumn("n_chars", F.lit(99))
     rows = in_order(corpus_pipeline.drop_repeated_lines(spark, docs, ""))
