@@ -36,12 +36,16 @@ _PAIRS_AT_ONCE = 2**10
 _MAX_IDF = 7.0
 
 _WORD_BYTES = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
-_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_WIDE_PUNCTUATION = (
+    r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+)
+# Kana and Han characters, which are written without spaces between words.
+_UNSPACED = r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The words of texts in lower case, without punctuation."""
-    spaced = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    """The words of texts in lower case, without punctuation. A Kana or Han character is one."""
+    spaced = pc.replace_substring_regex(texts, f"{_WIDE_PUNCTUATION}|({_UNSPACED})", r" \1 ")
     return Words(pc.utf8_lower(spaced), _WORD_BYTES)
 
 

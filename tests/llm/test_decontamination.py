@@ -80,6 +80,15 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_b
     assert all(row["contaminated"] == (row["overlap"] > 0) for row in marked)
 
 
+def test_items_are_found_in_scripts_without_spaces(spark):
+    # The question and the texts are made up for the test.
+    question = "哪条河流经古老的港口小镇，最后注入灰色的大海？"
+    benchmark = spark.createDataFrame([(1, question)], ["item_id", "text"])
+    texts = [f"今天的题目是{question}请作答。", question.replace("小镇", "城市"), "明天多云，有小雨。"]
+    rows = in_order(mark_contaminated(documents(spark, texts), benchmark))
+    assert [row["contaminated"] for row in rows] == [True, True, False]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     # The question and the texts are made up for the test.
     question = (
