@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fundsieve.operators.stability import Distribution, bucket_probabilities, gather_buckets
 from fundsieve.plans.frames import local_copy, side_by_side
 from fundsieve.plans.ordering import top_rows
-from fundsieve.plans.quantiles import QUANTILE, exact_quantiles
+from fundsieve.plans.quantiles import QUANTILE, band_of, exact_quantiles
 from fundsieve.policy import DEFAULT_POLICY, Number, Policy
 from fundsieve.schemas import BIGINT, DOUBLE, MONEY_TOTAL, TIMESTAMP, record
 from fundsieve.vocabulary import HIGH_RISK_JURISDICTION, STRUCTURING
@@ -107,15 +107,18 @@ def amount_sample(transactions: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame
 def compute_baseline(
     transactions: DataFrame, computed_at: datetime, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Profile all the transactions in one row with the columns of ``PROFILE``."""
+    """Profile all the transactions in one row with the columns of ``PROFILE``, in two scans."""
     bucket_edges = bucket_probabilities(policy)
     percentiles = [Fraction(percentile, 100) for percentile in _PERCENTILES]
+    by_band = transactions.groupBy(band_of("amount_cad").alias("band"))
+    bands = local_copy(by_band.agg(*metric_totals(), F.var_pop("amount_cad").alias("variance")))
+    sizes = bands.select("band", F.col("amount_count").alias("rows")).where("rows > 0")
     quantiles = local_copy(
-        exact_quantiles(transactions, "amount_cad", [*percentiles, *bucket_edges])
+        exact_quantiles(transactions, "amount_cad", [*percentiles, *bucket_edges], bands=sizes)
     )
     slot, quantile = F.col("slot"), F.col("quantile").cast("double")
     parts = [
-        transactions.agg(*metric_totals(), F.stddev_samp("amount_cad").alias("amount_std")),
+        _pooled(bands),
         quantiles.agg(
             *(
                 F.max(F.when(slot == index, quantile)).alias(f"amount_p{percentile}")
@@ -130,3 +133,16 @@ def compute_baseline(
     }
     profile = side_by_side(*parts).withColumns({**ratios, "computed_at": F.lit(computed_at)})
     return profile.select(*PROFILE.names)
+
+
+def _pooled(bands: DataFrame) -> DataFrame:
+    """The ``TOTALS`` of all bands, and ``amount_std`` from the spread within and between them."""
+    count, total, whole = F.col("amount_count"), F.col("amount_total"), Window.partitionBy()
+    mean = F.try_divide(F.sum(total).over(whole).cast("double"), F.sum(count).over(whole))
+    offset = F.try_divide(total.cast("double"), count) - mean
+    counts = [name for name in TOTALS.names if name != "amount_total"]
+    return bands.withColumn("squares", count * (F.col("variance") + offset * offset)).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        F.sum(total).cast(MONEY_TOTAL).alias("amount_total"),
+        F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 1)).alias("amount_std"),
+    )

@@ -38,13 +38,20 @@ def sketched_quantiles(column: str, probabilities: Sequence[float | Fraction]) -
 
 
 def exact_quantiles(
-    frame: DataFrame, column: str, probabilities: Sequence[Fraction], by: Sequence[str] = ()
+    frame: DataFrame,
+    column: str,
+    probabilities: Sequence[Fraction],
+    by: Sequence[str] = (),
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values of ``column``, per group of ``by``.
 
     Gives one row per group and probability: ``slot`` (the probability's index), ``quantile``,
     ``rows_below`` (how many values are strictly below it) and ``value_count``. A group without
     values has no rows.
+
+    A caller that scans the frame anyway can spare the first scan by passing ``bands``: each group's
+    number of ``rows`` in each ``band`` of :func:`band_of`.
     """
     parts = lcm(*(probability.denominator for probability in probabilities))
     steps = constant_array([int(probability * parts) for probability in probabilities], BIGINT)
@@ -56,13 +63,13 @@ def exact_quantiles(
         return (position > (rows_below - 1) * parts) & (position < (rows_below + rows) * parts)
 
     values = frame.where(F.col(column).isNotNull()).select(
-        *by, F.col(column).alias("value"), _band(F.col(column)).alias("band")
+        *by, F.col(column).alias("value"), band_of(column).alias("band")
     )
+    if bands is None:
+        bands = values.groupBy(*by, "band").agg(F.count("*").alias("rows"))
     group = Window.partitionBy(*by)
     wanted_bands = (
-        values.groupBy(*by, "band")
-        .agg(F.count("*").alias("rows"))
-        .withColumns(
+        bands.withColumns(
             {
                 "rows_below": F.sum(rows).over(group.orderBy("band")) - rows,
                 "last_rank": F.sum(rows).over(group) - 1,
@@ -94,6 +101,7 @@ def exact_quantiles(
     )
 
 
-def _band(value: Column) -> Column:
-    number = value.cast("double")
+def band_of(column: str) -> Column:
+    """The number of the narrow logarithmic band that each value lies in."""
+    number = F.col(column).cast("double")
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)

@@ -44,6 +44,16 @@ def test_a_typed_dataset_is_validated_too(make):
     assert_rows(quality.validate_dataset(rows, 2), [(2, 2, 100, 1, True, True, False, False)])
 
 
+@pytest.mark.parametrize(
+    "values", [[], [7], [5, 5, 5], [-40, 0, 1, 9999, 10000, 10001], [10**9, 10**9 + 1, 10**9 + 5]]
+)
+def test_a_profile_pools_its_bands_into_the_totals_and_the_spread(make, values):
+    profile = compute_baseline(make.transactions(*amounts(*values, None)), instant(0)).first()
+    spread = pytest.approx(np.std(values, ddof=1)) if len(values) > 1 else None
+    assert (profile["n_records"], profile["amount_count"]) == (len(values) + 1, len(values))
+    assert (profile["amount_total"] or 0, profile["amount_std"]) == (sum(values), spread)
+
+
 def test_an_unchanged_distribution_is_stable(make):
     assert psi_of(make, range(1, 101), range(1, 101))[1:] == (0.0, "stable", None)
 
