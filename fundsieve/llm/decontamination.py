@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsieve.llm.arrays import chunks
-from fundsieve.llm.frames import annotate, keyed_texts, store, text_or_empty
+from fundsieve.llm.arrays import chunks, offsets
+from fundsieve.llm.frames import annotate, keyed_texts, store, text_or_empty, unused_name
 from fundsieve.llm.latent_space import (
     HALF,
     PASSAGE_WORDS,
@@ -33,7 +33,7 @@ BLOCK_BYTES = 1024 * 1024
 
 _CLOSING_WORDS = 4
 _CHUNK_BYTES = 128 * 1024
-_LEAKS = "doc_id long, doc_key long, item_id long, overlap double"
+_LEAKS = "array<struct<item_id: long, overlap: double>>"
 
 
 class Criteria(NamedTuple):
@@ -63,9 +63,55 @@ def mark_contaminated(
     taken to end in its answer. Case and punctuation are ignored. Null and empty texts, on either
     side, match nothing, and neither do items shorter than ``criteria.min_words``.
 
-    The benchmark is indexed and broadcast in blocks of about ``block_bytes`` of text. Each block
-    costs two scans of the corpus and no shuffle of it.
+    The benchmark is indexed and broadcast in blocks of about ``block_bytes`` of text, and each
+    block costs two scans of the corpus. The last block judges the rows where they lie. Only if
+    there are others are the rows shuffled, once, to meet what those found.
     """
+    spark, texts, name = docs.sparkSession, keyed_texts(docs), unused_name(docs, "_leaks")
+    no_leaks = F.array().cast(_LEAKS)
+    earlier, latest = [], no_leaks
+    for judge in _judges(texts, benchmark, criteria, rank, block_bytes):
+        if latest is not no_leaks:
+            leak = F.explode(latest).alias("leak")
+            earlier.append(store(texts.select("doc_id", "doc_key", leak)))
+        latest = _search(spark, judge)
+
+    marked = docs.withColumn(name, latest)
+    if earlier:
+        by_document = stack(*earlier).groupBy("doc_id", "doc_key")
+        findings = store(by_document.agg(F.collect_set("leak").alias("leaks")))
+
+        def with_earlier(found: Column) -> dict[str, Column]:
+            return {name: F.concat(name, F.coalesce(found["leaks"], no_leaks))}
+
+        marked = annotate(marked, findings, with_earlier)
+
+    leaks = F.col(name)
+    verdict = {
+        "contaminated": F.size(leaks) > 0,
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(leaks["item_id"]))),
+        "overlap": F.coalesce(F.array_max(leaks["overlap"]), F.lit(0.0)),
+    }
+    return marked.withColumns(verdict).drop(name)
+
+
+def common_subsequence_lengths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of each row and a row of 64 words.
+
+    A row of the usual table is kept as the bits of one number (Hyyro, 2004), for all pairs at once.
+    """
+    equal = first[:, :, None] == second[:, None, :]
+    row = np.full(len(first), 2**64 - 1, np.uint64)
+    for places in np.packbits(equal, bitorder="little").view("<u8").reshape(first.shape).T:
+        matches = row & places
+        row = row + matches | row - matches
+    return np.bitwise_count(~row)
+
+
+def _judges(
+    texts: DataFrame, benchmark: DataFrame, criteria: Criteria, rank: int, block_bytes: int
+) -> Iterator[_Judge]:
+    """The blocks of the benchmark that hold a word, each indexed when it is asked for."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long"),
@@ -74,55 +120,32 @@ def mark_contaminated(
     ).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
     blocks = math.ceil(size / block_bytes)
-
-    texts = keyed_texts(docs)
-    leaks = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for number in range(blocks):
         in_block = F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number
         block = items.where(in_block).toArrow().sort_by([(c, "ascending") for c in items.columns])
         queries = Passages(block["text"].combine_chunks())
         if len(queries.rows):
-            judge = _Judge(fit_index(texts, queries, rank), block, criteria)
-            leaks.append(store(_search(texts, judge)))
+            yield _Judge(fit_index(texts, queries, rank), block, criteria)
 
-    findings = stack(*leaks).groupBy("doc_id", "doc_key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap")
-    )
-
-    def verdict(found: Column) -> dict[str, Column]:
-        return {
-            "contaminated": found.isNotNull(),
-            "item_ids": F.coalesce(found["item_ids"], F.array()),
-            "overlap": F.coalesce(found["overlap"], F.lit(0.0)),
-        }
-
-    return annotate(docs, store(findings), verdict)
-
-
-def common_subsequence_lengths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of each row and a row of 64 words.
-
-    A row of the usual table is kept as the bits of one number (Hyyro, 2004), for all pairs at once.
-    """
-    equal = first[:, :, None] == second[:, None, :]
-    row = np.full(len(first), 2**64 - 1, np.uint64)
-    for places in np.packbits(equal, bitorder="little").view("<u8").reshape(first.shape).T:
-        matches = row & places
-        row = row + matches | row - matches
-    return np.bitwise_count(~row)
 
+def _search(spark: SparkSession, judge: _Judge) -> Column:
+    """The leaks of one block in each row's ``text``."""
+    shared = share(spark, judge)
 
-def _search(texts: DataFrame, judge: _Judge) -> DataFrame:
-    shared = share(texts.sparkSession, judge)
+    def leaks_in(texts: pa.Array) -> pa.Array:
+        nothing = (np.zeros(0, np.int64), pa.array([], pa.int64()), pa.array([], pa.float64()))
+        rows, *fields = zip(nothing, *shared.value.leaks(Passages(texts)))
+        leaks = pa.StructArray.from_arrays([*map(pa.concat_arrays, fields)], ["item_id", "overlap"])
+        bounds = offsets(np.bincount(np.concatenate(rows), minlength=len(texts)))
+        return pa.ListArray.from_arrays(bounds, leaks)
 
-    def search(batches: Batches) -> Batches:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            for rows, item_ids, overlaps in shared.value.leaks(Passages(chunk["text"])):
-                documents = chunk.select(["doc_id", "doc_key"]).take(rows)
-                documents = documents.append_column("item_id", item_ids)
-                yield documents.append_column("overlap", overlaps)
+    @F.arrow_udf(_LEAKS)
+    def search(text: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch([text], ["text"])], _CHUNK_BYTES)
+        return pa.concat_arrays([leaks_in(part["text"]) for part in parts])
 
-    return texts.mapInArrow(search, _LEAKS)
+    # Declared so, the search is not run a second time for a filter on its result.
+    return search.asNondeterministic()(text_or_empty())
 
 
 class _Judge:
@@ -140,7 +163,7 @@ class _Judge:
         ]
 
     def leaks(self, passages: Passages) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
-        """The rows, item ids and overlaps of the candidates that pass the checks."""
+        """The rows, item ids and overlaps of the candidates that pass the checks, in row order."""
         queries, criteria = self.index.queries, self.criteria
         for found, wanted in self.index.search(passages, criteria.cosine):
             common = common_subsequence_lengths(

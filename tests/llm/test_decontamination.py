@@ -10,6 +10,7 @@ import pytest
 
 from fundsieve.llm.decontamination import common_subsequence_lengths, mark_contaminated
 from fundsieve.llm.latent_space import Passages, fit_index
+from tests.comparison import plan_of
 from tests.llm.corpus import Writer, documents, in_order
 
 
@@ -80,6 +81,15 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_b
     assert all(row["contaminated"] == (row["overlap"] > 0) for row in marked)
 
 
+def test_one_block_is_searched_once_and_shuffles_no_document(spark):
+    item = Writer().phrase(30)
+    benchmark = spark.createDataFrame([(2, item), (1, item), (None, item)], ["item_id", "text"])
+    leaked = mark_contaminated(documents(spark, [item, "clean"]), benchmark).where("contaminated")
+    plan = plan_of(leaked)
+    assert "Exchange" not in plan and plan.count("search(") == 1
+    assert [(row["doc_id"], row["item_ids"]) for row in leaked.collect()] == [(0, [1, 2])]
+
+
 def test_items_are_found_in_scripts_without_spaces(spark):
     # The question and the texts are made up for the test.
     question = "哪条河流经古老的港口小镇，最后注入灰色的大海？"
