@@ -3,28 +3,29 @@
 The smoothing is that of Chen and Goodman (1998). The counts are sharded by a trigram's middle word.
 Its shard then also holds the totals of its context and the bigram that it backs off to, so that
 scoring is one join of the corpus's trigrams to the shards. A frequent middle word is spread over
-several shards by the first word. Only the unigram level, as large as the vocabulary, is broadcast.
+several shards by the first word. The unigram level lies in the shards of the vocabulary, and a
+word's count there comes along with its id.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.llm.arrays import chunks, find, offsets, owners, ranges, ranks, run_bounds
-from fundsieve.llm.frames import keyed_texts, store
+from fundsieve.llm.arrays import find, mix, offsets, owners, ranges, ranks, run_bounds
+from fundsieve.llm.frames import keyed_texts, releasing_shuffles, store
 from fundsieve.llm.packets import (
     PACKETS,
     Batches,
+    Entries,
     deal,
     for_each_shard,
     pack,
@@ -32,14 +33,22 @@ from fundsieve.llm.packets import (
     sum_vectors,
     unpack,
 )
-from fundsieve.llm.vocabulary import ID_BITS, START, Vocabulary, build_vocabulary
+from fundsieve.llm.vocabulary import (
+    FIRST_WORD,
+    START,
+    Vocabulary,
+    build_vocabulary,
+    encode,
+    shard_of,
+    spelling_cost,
+)
+from fundsieve.plans.scratch import temporary_table
 
-VOCABULARY_SIZE = 2**14
 WORDS_PER_SHARD = 2_000_000
 
-_LAST_ID = 2**ID_BITS - 1
+# Words are dealt to the shards in this many groups. Those of a group keep their own counts.
+_GROUPS = 2**16
 _LOOKUPS_PER_TASK = 4 * WORDS_PER_SHARD
-_LOAD_SAMPLE = 0.01
 
 # Losses are summed in whole units of this many to the nat, so that their order cannot matter.
 _UNITS = 2**16
@@ -49,7 +58,7 @@ _TRIGRAMS, _BIGRAMS, _LOOKUPS = range(3)
 
 
 class Sharding:
-    """Where the n-grams go. Each middle word has a ``home`` shard and may ``span`` further ones."""
+    """Where the n-grams go. A group of middle words has a ``home`` shard and may ``span`` more."""
 
     def __init__(self, word_counts: np.ndarray, words_per_shard: int) -> None:
         self.count = max(math.ceil(word_counts.sum() / words_per_shard), 1)
@@ -58,10 +67,10 @@ class Sharding:
         centred = np.rint((edges[:-1] + edges[1:] - self.span) / 2).astype(np.int64)
         self.home = np.clip(centred, 0, self.count - self.span)
 
-    def of_trigrams(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each trigram."""
-        middle = keys >> 2 * ID_BITS
-        return self.home[middle] + (keys >> ID_BITS & _LAST_ID) % self.span[middle]
+    def of_contexts(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The shard of the trigrams that begin with each pair of words."""
+        group = middle % _GROUPS
+        return self.home[group] + first % self.span[group]
 
     def homes(self) -> np.ndarray:
         """Rows of a home shard and a shard that needs its bigrams."""
@@ -70,82 +79,121 @@ class Sharding:
 
 
 class Level:
-    """The n-grams of one order, from sorted keys that end in the predicted word."""
+    """The n-grams of one order, from sorted columns of context, predicted word and count."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        bounds = run_bounds(keys >> ID_BITS)
+    def __init__(self, table: Entries, discounts: np.ndarray) -> None:
+        *context, words, counts = table
+        bounds = run_bounds(*context)
         taken = discounts[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, bounds[:-1])
-        self.keys, self.contexts = keys, keys[bounds[:-1]] >> ID_BITS
-        # The last entries serve keys that are not found: all weight goes to the order below.
-        self.own = np.append((counts - taken) / np.repeat(totals, np.diff(bounds)), 0.0)
-        self.left_over = np.append(np.add.reduceat(taken, bounds[:-1]) / totals, 1.0)
+        own = (counts - taken) / np.repeat(totals, np.diff(bounds))
+        left_over = np.add.reduceat(taken, bounds[:-1]) / totals
+        # For what is not found, all weight goes to the order below.
+        self.own = _Lookup([*context, words], own, 0.0)
+        self.left_over = _Lookup([column[bounds[:-1]] for column in context], left_over, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def interpolate(self, grams: Entries, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word, given that of the next ``lower`` order."""
-        left_over = self.left_over[find(self.contexts, keys >> ID_BITS)]
-        return self.own[find(self.keys, keys)] + left_over * lower
+        return self.own.get(grams) + self.left_over.get(grams[:-1]) * lower
+
+
+class _Lookup:
+    """Values for rows of ids, which are known by a 64-bit hash as the words are."""
+
+    def __init__(self, rows: Entries, values: np.ndarray, missing: float) -> None:
+        keys = self._hashed(rows)
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], np.append(values[order], missing)
+
+    def get(self, rows: Entries) -> np.ndarray:
+        # Distinct keys in order are found much faster than the keys as they come.
+        keys, place = np.unique(self._hashed(rows), return_inverse=True)
+        return self.values[find(self.keys, keys)][place]
+
+    @staticmethod
+    def _hashed(rows: Entries) -> np.ndarray:
+        return reduce(lambda keys, ids: mix(keys) + ids, (ids.view(np.uint64) for ids in rows))
 
 
 class Smoothing(NamedTuple):
-    """What all shards have in common."""
+    """What all shards have in common. Its size does not depend on the corpus."""
 
-    vocabulary: Vocabulary
-    unigrams: np.ndarray
+    vocabulary_size: int
+    class_predecessors: np.ndarray
+    all_predecessors: int
+    unigram_left_over: float
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
 
+    def unigrams(self, ids: np.ndarray, predecessors: np.ndarray) -> np.ndarray:
+        """The probability of each id, given how many different words precede it if it is a word."""
+        of_classes = self.class_predecessors.take(ids, mode="clip")
+        counts = np.where(ids < FIRST_WORD, of_classes, predecessors)
+        own = counts - self.unigram_discounts[np.minimum(counts, 3)]
+        return own / max(self.all_predecessors, 1) + self.unigram_left_over / self.vocabulary_size
+
 
 class TrigramModel(NamedTuple):
-    """A trained model. ``trigrams`` and ``bigrams`` hold one packet of counts for each shard."""
+    """A trained model. ``trigrams`` and ``bigrams`` hold one packet of counts for each shard.
+
+    The counts of the unigram level are the weights of the ``vocabulary``.
+    """
 
+    vocabulary: Vocabulary
     smoothing: Smoothing
     sharding: Sharding
     trigrams: DataFrame
     bigrams: DataFrame
 
 
-def train(
-    docs: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, words_per_shard: int = WORDS_PER_SHARD
-) -> TrigramModel:
-    """Count the trigrams of all documents, which are read three times and should be stored."""
-    texts = keyed_texts(docs).select("text")
-    vocabulary = build_vocabulary(texts, vocabulary_size)
+def train(docs: DataFrame, words_per_shard: int = WORDS_PER_SHARD) -> TrigramModel:
+    """Count the trigrams of all documents, which are read twice and should be stored."""
+    spark, texts = docs.sparkSession, keyed_texts(docs).select("doc_key", "text")
+    vocabulary = build_vocabulary(texts.select("text"), words_per_shard)
+    word_shards = vocabulary.shards
 
     def count_words(batches: Batches, counts: np.ndarray) -> None:
-        for chunk in chunks(batches):
-            np.add.at(counts, vocabulary.encode(chunk["text"])[0], 1)
-
-    sharding = Sharding(sum_vectors(texts, vocabulary.size, count_words), words_per_shard)
+        for _, (_, _, ids, _) in _blocks(batches):
+            counts += np.bincount(ids % _GROUPS, minlength=_GROUPS)
 
     def count_trigrams(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            keys, counts = np.unique(_trigrams(vocabulary, chunk)[0], return_counts=True)
-            yield deal(sharding.of_trigrams(keys), lambda at: _pack_counts(keys[at], counts[at]))
+        for _, (_, lengths, ids, _) in _blocks(batches):
+            table = _counted(*_contexts(ids, lengths), ids)
+            yield _dealt(sharding.of_contexts(*table[:2]), table)
 
     # Below the top order, an n-gram counts once for each different word that precedes it.
-    def count_continuations(batches: Batches) -> Batches:
-        for trigram_keys, _ in _tables(batches):
-            keys, counts = np.unique(_backed_off(trigram_keys), return_counts=True)
-            homes = sharding.home[keys >> ID_BITS]
-            yield deal(homes, lambda at: _pack_counts(keys[at], counts[at]))
-
+    def count_bigrams(batches: Batches) -> Batches:
+        for middle, _, last, _ in _tables(batches):
+            table = _counted(middle, last)
+            yield _dealt(sharding.home[table[0] % _GROUPS], table)
+
+    def count_unigrams(batches: Batches) -> Batches:
+        for _, last, _ in _tables(batches):
+            table = np.unique(last, return_counts=True)
+            yield _dealt(shard_of(table[0], word_shards), table)
+
+    # For each order, the n-grams with a count of 0 to 4, and of more. Then the unigram counts of
+    # the classes, and of all words together.
     def count_counts(batches: Batches, found: np.ndarray) -> None:
-        for keys, counts in _tables(batches):
-            found[:5] += np.bincount(counts[counts < 5], minlength=5)
-            np.add.at(found[5:], keys & _LAST_ID, 1)
-
-    trigrams = _summed_by_shard(texts.mapInArrow(count_trigrams, PACKETS))
-    bigrams = _summed_by_shard(trigrams.mapInArrow(count_continuations, PACKETS))
-    of_trigrams = sum_vectors(trigrams, 5 + vocabulary.size, count_counts)[:5]
-    of_bigrams = sum_vectors(bigrams, 5 + vocabulary.size, count_counts)
-    predecessors = of_bigrams[5:]
-
-    seen = np.flatnonzero(predecessors)
-    lowest = Level(seen, predecessors[seen], discounts(np.bincount(predecessors, minlength=5)))
-    unigrams = lowest.interpolate(np.arange(vocabulary.size), 1 / vocabulary.size)
-    smoothing = Smoothing(vocabulary, unigrams, discounts(of_bigrams), discounts(of_trigrams))
-    return TrigramModel(smoothing, sharding, trigrams, bigrams)
+        for *grams, counts in _tables(batches):
+            np.add.at(found, 6 * (len(grams) - 1) + np.minimum(counts, 5), 1)
+            if len(grams) == 1:
+                np.add.at(found[3 * 6 :], np.minimum(grams[0], FIRST_WORD), counts)
+
+    with releasing_shuffles(spark), temporary_table(spark, encode(vocabulary, texts)) as blocks:
+        sharding = Sharding(sum_vectors(blocks, _GROUPS, count_words), words_per_shard)
+        trigrams = _summed_by_shard(blocks.mapInArrow(count_trigrams, PACKETS))
+    bigrams = _summed_by_shard(trigrams.mapInArrow(count_bigrams, PACKETS))
+    unigrams = _summed_by_shard(bigrams.mapInArrow(count_unigrams, PACKETS))
+
+    levels = unigrams.union(bigrams).union(trigrams)
+    found = sum_vectors(levels, 3 * 6 + FIRST_WORD + 1, count_counts)
+    by_order, predecessors = found[: 3 * 6].reshape(3, 6), found[3 * 6 :]
+    taken, total = [*map(discounts, by_order)], int(predecessors.sum())
+    left_over = by_order[0] @ taken[0].take(range(6), mode="clip") / total if total else 1.0
+    smoothing = Smoothing(vocabulary.size, predecessors[:-1], total, left_over, *taken)
+    return TrigramModel(vocabulary.weighted(unigrams), smoothing, sharding, trigrams, bigrams)
 
 
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -167,35 +215,40 @@ def perplexities(model: TrigramModel, docs: DataFrame) -> DataFrame:
     Each block of documents sends its trigrams to their shards and gets partial losses back. On the
     way a document is known only by its row in the block, which takes far less room than its key.
     """
-    texts = keyed_texts(docs).select("doc_key", "text")
-    vocabulary, sharding = model.smoothing.vocabulary, model.sharding
-    copies = _copies_needed(model, texts)
+    spark, texts = docs.sparkSession, keyed_texts(docs).select("doc_key", "text")
+    encoded = encode(model.vocabulary, texts)
+    with releasing_shuffles(spark), temporary_table(spark, encoded) as blocks:
+        return store(_block_perplexities(model, blocks))
+
+
+def _block_perplexities(model: TrigramModel, blocks: DataFrame) -> DataFrame:
+    sharding = model.sharding
+    copies = _copies_needed(sharding, blocks)
     first_copy = offsets(copies)[:-1]
 
     def look_up(batches: Batches) -> Batches:
-        partition = TaskContext.get().partitionId()
-        for number, chunk in enumerate(chunks(batches)):
-            keys, lengths = _trigrams(vocabulary, chunk)
-            block, rows = np.array([partition << 32 | number]), owners(lengths)
-            shards = sharding.of_trigrams(keys)
+        for block, (doc_keys, lengths, ids, predecessors) in _blocks(batches):
+            (middle, first), rows = _contexts(ids, lengths), owners(lengths)
+            shards, words = sharding.of_contexts(middle, first), _distinct(ids)
 
             def packet(at: np.ndarray) -> bytes:
                 # The block's list of documents makes the round trip with its first trigram.
-                roster = (chunk["doc_key"].to_numpy(), lengths) if at[0] == 0 else ()
-                return pack(block, keys[at], np.diff(rows[at], prepend=0), *roster)
+                roster = (doc_keys, lengths) if at[0] == 0 else ()
+                grams, row_steps = (middle[at], first[at], ids[at]), np.diff(rows[at], prepend=0)
+                counts = predecessors[find(words, _distinct(ids[at]))]
+                return pack(np.array([block]), *grams, counts, row_steps, *roster)
 
-            yield deal(first_copy[shards] + partition % copies[shards], packet)
+            yield deal(first_copy[shards] + sum(divmod(block, 2**32)) % copies[shards], packet)
 
     def sent_to_copies(counts: DataFrame, routes: np.ndarray, holds: int) -> DataFrame:
         sources, shards = routes.T
         targets = ranges(first_copy[shards], copies[shards])
         table = pa.table({"shard": np.repeat(sources, copies[shards]), "copy": targets})
-        sent = counts.join(docs.sparkSession.createDataFrame(table), "shard")
+        sent = counts.join(blocks.sparkSession.createDataFrame(table), "shard")
         return sent.select(F.col("copy").alias("shard"), "packet", F.lit(holds).alias("holds"))
 
     own_shard = np.repeat(np.arange(sharding.count), 2).reshape(-1, 2)
-    # Sorted, a partition falls into the same blocks when its task has to be run again.
-    lookups = texts.sortWithinPartitions("doc_key").mapInArrow(look_up, PACKETS)
+    lookups = blocks.mapInArrow(look_up, PACKETS)
     packets = (
         sent_to_copies(model.trigrams, own_shard, _TRIGRAMS)
         .union(sent_to_copies(model.bigrams, sharding.homes(), _BIGRAMS))
@@ -208,40 +261,38 @@ def perplexities(model: TrigramModel, docs: DataFrame) -> DataFrame:
     return totals.select("doc_key", "n_words", perplexity.alias("perplexity"))
 
 
-def _copies_needed(model: TrigramModel, texts: DataFrame) -> np.ndarray:
-    """In how many tasks each shard is needed. The sample behind this steers only the spread."""
-    vocabulary, sharding = model.smoothing.vocabulary, model.sharding
+def _copies_needed(sharding: Sharding, blocks: DataFrame) -> np.ndarray:
+    """In how many tasks each shard is needed."""
 
     def count_lookups(batches: Batches, counts: np.ndarray) -> None:
-        for chunk in chunks(batches):
-            np.add.at(counts, sharding.of_trigrams(_trigrams(vocabulary, chunk)[0]), 1)
+        for _, (_, lengths, ids, _) in _blocks(batches):
+            np.add.at(counts, sharding.of_contexts(*_contexts(ids, lengths)), 1)
 
-    load = sum_vectors(texts.sample(_LOAD_SAMPLE, seed=0), sharding.count, count_lookups) + 1
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    per_task = min(_LOOKUPS_PER_TASK * _LOAD_SAMPLE, load.sum() / cores)
+    load = sum_vectors(blocks, sharding.count, count_lookups) + 1
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    per_task = min(_LOOKUPS_PER_TASK, load.sum() / cores)
     return np.maximum(np.rint(load / per_task), 1).astype(np.int64)
 
 
 def _score(smoothing: Smoothing, _: int, packets: Iterator[bytes]) -> Batches:
     """Answer a shard's lookups, which come after its counts, with each document's partial loss."""
-    tables, levels = {_TRIGRAMS: [], _BIGRAMS: []}, None
+    tables = {_TRIGRAMS: [np.zeros((4, 0), np.int64)], _BIGRAMS: [np.zeros((3, 0), np.int64)]}
+    levels = None
     for packet in packets:
         if packet[0] != _LOOKUPS:
             tables[packet[0]].append(_unpack_counts(packet[1:]))
             continue
         bigrams, trigrams = levels = levels or (
-            Level(*_merged(tables.pop(_BIGRAMS)), smoothing.bigram_discounts),
-            Level(*_merged(tables.pop(_TRIGRAMS)), smoothing.trigram_discounts),
+            Level(_merged(tables.pop(_BIGRAMS)), smoothing.bigram_discounts),
+            Level(_merged(tables.pop(_TRIGRAMS)), smoothing.trigram_discounts),
         )
-        block, keys, row_steps, *roster = unpack(packet[1:])
-        # Distinct keys in order are found much faster than the keys as they come.
-        keys, place = np.unique(keys, return_inverse=True)
-        words = keys & _LAST_ID
-        chance = bigrams.interpolate(_backed_off(keys), smoothing.unigrams[words])
-        chance = trigrams.interpolate(keys, chance)
-        nats = smoothing.vocabulary.spelling_cost(words) - np.log(chance)
+        block, middle, first, last, predecessors, row_steps, *roster = unpack(packet[1:])
+        words, place = np.unique(last, return_inverse=True)
+        chance = bigrams.interpolate([middle, last], smoothing.unigrams(words, predecessors)[place])
+        chance = trigrams.interpolate([middle, first, last], chance)
+        nats = spelling_cost(last, smoothing.vocabulary_size) - np.log(chance)
         firsts = run_bounds(np.cumsum(row_steps))[:-1]
-        losses = np.add.reduceat(np.rint(nats * _UNITS).astype(np.int64)[place], firsts)
+        losses = np.add.reduceat(np.rint(nats * _UNITS).astype(np.int64), firsts)
         yield packet_rows(block, [pack(row_steps[firsts], losses, *roster)])
 
 
@@ -256,44 +307,64 @@ def _add_up(_: int, packets: Iterator[bytes]) -> Batches:
     yield pa.record_batch({"doc_key": doc_keys, "n_words": n_words, "loss": totals}).take(rows)
 
 
-def _trigrams(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A key of the middle, the first and the last id for each word, and each text's word count."""
-    ids, lengths = vocabulary.encode(chunk["text"])
+def _blocks(batches: Batches) -> Iterator[tuple[int, Entries]]:
+    for batch in batches:
+        for block, packet in zip(batch["shard"].to_pylist(), batch["packet"]):
+            yield block, unpack(packet.as_py())
+
+
+def _contexts(ids: np.ndarray, lengths: np.ndarray) -> Entries:
+    """The middle and the first id of the trigram that ends in each word."""
     place = ranks(lengths)
-    middle, first = (np.where(place >= back, np.roll(ids, back), START) for back in (1, 2))
-    return middle << 2 * ID_BITS | first << ID_BITS | ids, lengths
+    return [np.where(place >= back, np.roll(ids, back), START) for back in (1, 2)]
+
+
+def _distinct(ids: np.ndarray) -> np.ndarray:
+    ids = np.sort(ids)
+    return ids[run_bounds(ids)[:-1]]
+
+
+def _counted(*grams: np.ndarray) -> Entries:
+    return _merged([(*grams, np.ones_like(grams[0]))])
 
 
-def _backed_off(trigram_keys: np.ndarray) -> np.ndarray:
-    return trigram_keys >> 2 * ID_BITS << ID_BITS | trigram_keys & _LAST_ID
+def _dealt(shards: np.ndarray, table: Entries) -> pa.RecordBatch:
+    return deal(shards, lambda at: _pack_counts(*(column[at] for column in table)))
 
 
-def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys as the steps between their contexts, which are mostly 0, and their last ids."""
-    return pack(np.diff(keys >> ID_BITS, prepend=0), keys & _LAST_ID, counts)
+def _pack_counts(leading: np.ndarray, *others: np.ndarray) -> bytes:
+    """A sorted table, with its leading column as steps, which are mostly 0."""
+    return pack(np.diff(leading, prepend=0), *others)
 
 
-def _unpack_counts(packet: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, last_ids, counts = unpack(packet)
-    return np.cumsum(steps) << ID_BITS | last_ids, counts
+def _unpack_counts(packet: bytes) -> Entries:
+    steps, *others = unpack(packet)
+    return np.cumsum(steps), *others
 
 
-def _tables(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tables(batches: Batches) -> Iterator[Entries]:
     return (_unpack_counts(packet.as_py()) for batch in batches for packet in batch["packet"])
 
 
-def _merged(tables: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(np.zeros((2, 0), np.int64), *tables))
-    order = np.argsort(keys, kind="stable")
-    starts = run_bounds(keys[order])[:-1]
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+def _merged(tables: Iterable[Entries]) -> Entries:
+    """One sorted table with the summed counts, which are the last column, of each n-gram."""
+    *grams, counts = map(np.concatenate, zip(*tables))
+    # NumPy sorts numbers of 16 bits in linear time.
+    digits = [
+        (ids >> shift).astype(np.uint16)
+        for ids in reversed(grams)
+        for shift in range(0, int(ids.max(initial=1)).bit_length(), 16)
+    ]
+    order = np.lexsort(digits)
+    starts = run_bounds(*(ids[order] for ids in grams))[:-1]
+    return *(ids[order[starts]] for ids in grams), np.add.reduceat(counts[order], starts)
 
 
 def _summed_by_shard(packets: DataFrame) -> DataFrame:
     def total(shard: int, packets: Iterator[bytes]) -> Batches:
-        table = _merged([])
+        tables = []
         while more := list(islice(packets, 1000)):
-            table = _merged([table, *map(_unpack_counts, more)])
-        yield packet_rows([shard], [_pack_counts(*table)])
+            tables = [_merged(chain(tables, map(_unpack_counts, more)))]
+        yield packet_rows([shard], [_pack_counts(*tables[0])])
 
     return store(for_each_shard(packets, total, PACKETS))

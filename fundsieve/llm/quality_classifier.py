@@ -15,13 +15,17 @@ from fundsieve.llm.frames import (
     text_or_empty,
     unused_name,
 )
-from fundsieve.llm.kneser_ney import VOCABULARY_SIZE, perplexities, train
+from fundsieve.llm.kneser_ney import perplexities, train
+from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import broadcast_if_small, lookup_join
 from fundsieve.plans.scratch import temporary_table
 
 HELD_OUT_ONE_IN = 5
 MIN_LANGUAGE_DOCUMENTS = 20
 
+# The corpus is scored one part after the other, so that only one part's lookups are on disk.
+_SCORING_PARTS = 2
+
 # Quantiles are read off a histogram of log perplexity with this many steps to the nat.
 _STEPS = 100
 
@@ -40,7 +44,6 @@ def classify_by_perplexity(
     trusted: DataFrame,
     quantile: float = 0.95,
     tolerance: float = 2.0,
-    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Add ``perplexity``, ``max_perplexity`` and ``kept``, which says that it is within that.
 
@@ -57,7 +60,7 @@ def classify_by_perplexity(
     is_held_out = F.pmod(F.xxhash64(text_or_empty()), F.lit(HELD_OUT_ONE_IN)) == 0
     spark, trusted = docs.sparkSession, trusted.select("doc_id", "text", "lang")
     with releasing_shuffles(spark), temporary_table(spark, trusted) as examples:
-        model = train(examples.where(~is_held_out), vocabulary_size)
+        model = train(examples.where(~is_held_out))
         held_out = examples.where(is_held_out)
         languages = held_out.select(document_key().alias("doc_key"), "lang")
         step = F.ceil(F.log("perplexity") * _STEPS).alias("step")
@@ -78,8 +81,10 @@ def classify_by_perplexity(
             "kept": F.coalesce(found["perplexity"] <= limit, F.lit(False)),
         }
 
+    part = F.pmod(document_key(), F.lit(_SCORING_PARTS))
+    scores = stack(*(perplexities(model, docs.where(part == n)) for n in range(_SCORING_PARTS)))
     with_limits = lookup_join(docs, by_language, "lang").select(docs["*"], name)
-    return annotate(with_limits, store(perplexities(model, docs)), verdict).drop(name)
+    return annotate(with_limits, scores, verdict).drop(name)
 
 
 def _quantiles(histogram: DataFrame, quantile: float) -> DataFrame:

@@ -1,19 +1,35 @@
-"""The closed vocabulary of a language model: frequent words, and classes for all other words."""
+"""The vocabulary of a language model: all words seen twice or more, and classes for the others.
+
+Words are taken with their case and punctuation, and known by a 64-bit hash. They grow with the
+corpus, so they are kept in shards by that hash and are never collected or broadcast.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.llm.arrays import Words, chunks, find, ranks
 from fundsieve.llm.frames import store
-from fundsieve.llm.packets import Batches
+from fundsieve.llm.packets import (
+    PACKETS,
+    Batches,
+    Entries,
+    deal,
+    for_each_shard,
+    pack,
+    packet_rows,
+    unpack,
+)
+from fundsieve.plans.sizes import shuffle_width
 
-ID_BITS = 16
 START, STUTTER, _FIRST_SHAPE = 0, 1, 2
 
 # Bytes are capitals, digits, punctuation, other symbols, or else letters.
@@ -27,53 +43,47 @@ _CLASSES = len(_BYTE_CLASSES) + 1
 _CLASS_OF = np.array(
     [sum(n * (byte in group) for n, group in enumerate(_BYTE_CLASSES, 1)) for byte in range(256)]
 )
-_FIRST_WORD = _FIRST_SHAPE + _CLASSES**3
+FIRST_WORD = _FIRST_SHAPE + _CLASSES**3
 
+# The first byte of a packet of the encoding join says what it holds.
+_TABLE, _WORDS, _BLOCK = b"t", b"w", b"b"
 
-class Vocabulary:
-    """Gives each word of a text, taken with its case and punctuation, an id.
 
-    A word outside the vocabulary gets the id of its shape: the classes of its first byte and its
-    last two. A word said for the third time in a row counts as unknown too, because such text would
-    otherwise look as likely as that one word.
+class Vocabulary(NamedTuple):
+    """``size`` words and classes. ``words`` has a packet of sorted hashes and ids for each shard.
+
+    A packet may go on with the steps between sorted ids, and a weight for each of those ids.
     """
 
-    def __init__(self, word_hashes: np.ndarray) -> None:
-        order = np.argsort(word_hashes)
-        self.hashes, self.word_ids = word_hashes[order], np.append(_FIRST_WORD + order, -1)
-        self.size = _FIRST_WORD + len(word_hashes)
+    words: DataFrame
+    shards: int
+    size: int
+
+    def weighted(self, weights: DataFrame) -> Vocabulary:
+        """With ``weights``, which has a packet of steps and weights for each :func:`shard_of`."""
+        both = self.words.join(weights.withColumnRenamed("packet", "weights"), "shard")
+        words = both.select("shard", F.concat("packet", "weights").alias("packet"))
+        return self._replace(words=store(words))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, end to end, and the number of words in each text."""
-        words = Words(texts)
-        hashes = words.hashes()
-        ids = self.word_ids[find(self.hashes, hashes)]
 
-        unknown = np.flatnonzero(ids < 0)
-        starts, ends = words.starts[unknown], words.ends[unknown]
-        places = (starts, np.maximum(ends - 2, starts), ends - 1)
-        shapes = sum(_CLASS_OF[words.data[at]] * _CLASSES**n for n, at in enumerate(places))
-        ids[unknown] = _FIRST_SHAPE + shapes
+def shard_of(ids: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of the vocabulary that each id belongs to."""
+    return (ids - FIRST_WORD) % shards
 
-        again = hashes[1:] == hashes[:-1]
-        ids[2:][again[1:] & again[:-1] & (ranks(words.counts)[2:] >= 2)] = STUTTER
-        return ids, words.counts
 
-    def spelling_cost(self, ids: np.ndarray) -> np.ndarray:
-        """The nats that it takes to single out a word once its id is known.
+def spelling_cost(ids: np.ndarray, size: int) -> np.ndarray:
+    """The nats that it takes to single out a word once its id is known.
 
-        A class is taken to hold as many equally likely words as the vocabulary does.
-        """
-        return np.where(ids < _FIRST_WORD, math.log(self.size), 0.0)
+    A class is taken to hold as many equally likely words as the vocabulary does.
+    """
+    return np.where(ids < FIRST_WORD, math.log(size), 0.0)
 
 
-def build_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """The most frequent words of all texts, in at most ``size`` ids. None that occurs only once.
+def build_vocabulary(texts: DataFrame, words_per_shard: int) -> Vocabulary:
+    """All words but those that occur only once, with a shard for so many words of text.
 
     Leaving those out lets even a small corpus show how often unknown words of each shape occur.
     """
-    if not _FIRST_WORD < size <= 2**ID_BITS:
-        raise ValueError(f"the vocabulary size must be over {_FIRST_WORD} and at most {2**ID_BITS}")
 
     def tally(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -81,5 +91,108 @@ def build_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
             yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
     counts = texts.mapInArrow(tally, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = store(counts.where("n > 1")).orderBy(F.desc("n"), "word").take(size - _FIRST_WORD)
-    return Vocabulary(np.array([row["word"] for row in top], np.int64).view(np.uint64))
+    known = store(counts.where("n > 1"))
+    size, total = known.agg(F.count("*"), F.sum("n")).first()
+    shards = math.ceil((total or 1) / words_per_shard)
+
+    def send(batches: Batches) -> Batches:
+        for batch in batches:
+            hashes, counts = batch["word"].to_numpy(), batch["n"].to_numpy()
+            yield deal(hashes % shards, lambda at: pack(hashes[at], counts[at]))
+
+    # Frequent words get small ids, which pack well.
+    def number(shard: int, packets: Iterator[bytes]) -> Batches:
+        hashes, counts = map(np.concatenate, zip(*map(unpack, packets)))
+        order = np.argsort(hashes)
+        rank = np.argsort(np.argsort(-counts[order], kind="stable"))
+        yield packet_rows([shard], [pack(hashes[order], FIRST_WORD + rank * shards + shard)])
+
+    words = store(for_each_shard(known.mapInArrow(send, PACKETS), number, PACKETS))
+    return Vocabulary(words, shards, FIRST_WORD + size)
+
+
+def encode(vocabulary: Vocabulary, texts: DataFrame) -> DataFrame:
+    """The texts in numbered blocks, each of which asks the shards once for its distinct words.
+
+    A block's packet holds the ``doc_key`` and the number of words of each text, the ids of all
+    words end to end, and the weights of the distinct ids in their order. Classes weigh 0.
+
+    A word outside the vocabulary gets the id of its shape: the classes of its first byte and its
+    last two. A word said for the third time in a row counts as unknown too, because such text would
+    otherwise look as likely as that one word.
+    """
+    shards = vocabulary.shards
+    copies = math.ceil(shuffle_width(texts.sparkSession) / shards)
+
+    def ask(batches: Batches) -> Batches:
+        partition = TaskContext.get().partitionId()
+        for number, chunk in enumerate(chunks(batches)):
+            block = partition << 32 | number
+            hashes, shapes, places, lengths = _distinct_words(chunk["text"])
+            homes = hashes % shards
+            targets = homes * copies + (partition + number) % copies
+            yield deal(targets, lambda at: _WORDS + pack(np.array([block]), hashes[at]))
+            # The block itself waits for the answers under a negative number, which no shard has.
+            waiting = pack(chunk["doc_key"].to_numpy(), lengths, places, shapes, homes)
+            yield packet_rows([~block], [_BLOCK + waiting])
+
+    copy = F.explode(F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1))
+    tables = vocabulary.words.select(copy, F.concat(F.lit(_TABLE), "packet"), F.lit(False))
+    # Sorted, a partition falls into the same blocks when its task has to be run again.
+    questions = texts.sortWithinPartitions("doc_key").mapInArrow(ask, PACKETS)
+    packets = questions.withColumn("asks", F.lit(True)).union(tables)
+    answers = for_each_shard(packets, _answer, PACKETS, order_by=["asks"])
+    return for_each_shard(answers, _fill_in, PACKETS)
+
+
+def _distinct_words(texts: pa.Array) -> Entries:
+    """The hashes and shapes of the distinct words, each word's place, and each text's word count.
+
+    Places count from 1, commonest word first. A stutter has place 0.
+    """
+    words = Words(texts)
+    hashes, places, counts = np.unique(words.hashes(), return_inverse=True, return_counts=True)
+    example = np.empty(len(hashes), np.int64)
+    example[places] = np.arange(len(places))
+    starts, ends = words.starts[example], words.ends[example]
+    telling = (starts, np.maximum(ends - 2, starts), ends - 1)
+    shapes = sum(_CLASS_OF[words.data[at]] * _CLASSES**n for n, at in enumerate(telling))
+
+    order = np.lexsort((shapes, -counts))
+    places = 1 + np.argsort(order)[places]
+    again = places[1:] == places[:-1]
+    places[2:][again[1:] & again[:-1] & (ranks(words.counts)[2:] >= 2)] = 0
+    return hashes.view(np.int64)[order], _FIRST_SHAPE + shapes[order], places, words.counts
+
+
+def _answer(shard: int, packets: Iterator[bytes]) -> Batches:
+    """The id, or else -1, and the weight of each word asked for after the shard's table."""
+    hashes, ids, weights = np.zeros(0, np.int64), np.array([-1]), np.array([0])
+    for packet in packets:
+        if packet.startswith(_BLOCK):
+            yield packet_rows([~shard], [packet])
+        elif packet.startswith(_TABLE):
+            hashes, ids, *given = unpack(packet[1:])
+            steps, weights = given or np.zeros((2, 0), np.int64)
+            ids = np.append(ids, -1)
+            weights = np.append(weights, 0)[find(np.cumsum(steps), ids)]
+        else:
+            block, asked = unpack(packet[1:])
+            at = find(hashes, asked)
+            yield packet_rows(block, [_WORDS + pack(np.array([shard]), ids[at], weights[at])])
+
+
+def _fill_in(block: int, packets: Iterator[bytes]) -> Batches:
+    answers = {-1: np.zeros((2, 0), np.int64)}
+    for packet in packets:
+        if packet.startswith(_BLOCK):
+            doc_keys, lengths, places, shapes, homes = unpack(packet[1:])
+        else:
+            (shard,), *answer = unpack(packet[1:])
+            answers[shard] = answer
+    as_asked = np.argsort(np.argsort(homes, kind="stable"))
+    ids, weights = np.hstack([answers[shard] for shard in sorted(answers)])[:, as_asked]
+    ids, weights = np.append(STUTTER, np.where(ids < 0, shapes, ids)), np.append(0, weights)
+    used = np.flatnonzero(np.bincount(places))
+    distinct = used[np.unique(ids[used], return_index=True)[1]]
+    yield packet_rows([block], [pack(doc_keys, lengths, ids[places], weights[distinct])])

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter, defaultdict
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,15 +13,22 @@ from fundsieve.llm import kneser_ney
 from fundsieve.llm.frames import keyed_texts
 from fundsieve.llm.quality_classifier import classify_by_perplexity, trusted_documents
 from fundsieve.llm.queries import read_table
-from fundsieve.llm.vocabulary import START
+from fundsieve.llm.vocabulary import FIRST_WORD, START, STUTTER
 from tests.llm.corpus import Writer, documents, in_order
 
 
+def shape(word):
+    groups = (string.ascii_uppercase, string.digits, ".,;:!?'\"()-", string.punctuation)
+    return tuple(sign in group for sign in (word[0], word[-2:][0], word[-1]) for group in groups)
+
+
 class PlainModel:
     """Interpolated modified Kneser-Ney smoothing over dictionaries."""
 
-    def __init__(self, vocabulary, texts):
-        self.vocabulary, self.followers, self.discounts = vocabulary, defaultdict(dict), {}
+    def __init__(self, texts):
+        self.known = {word for word, n in Counter(" ".join(texts).split()).items() if n > 1}
+        self.size = FIRST_WORD + len(self.known)
+        self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         for context_words in (2, 1, 0):
             n = Counter(counts.values())
@@ -34,11 +40,14 @@ class PlainModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text):
-        ids = [START, START, *self.vocabulary.encode(pa.array([text]))[0].tolist()]
+        ids, words = [START, START], text.split()
+        for at, word in enumerate(words):
+            stutters = at >= 2 and words[at - 2] == words[at - 1] == word
+            ids.append(STUTTER if stutters else word if word in self.known else shape(word))
         return list(zip(ids, ids[1:], ids[2:]))
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / self.vocabulary.size
+        lower = self.probability(context[1:], word) if context else 1 / self.size
         seen, discount = self.followers[context], self.discounts[len(context)]
         if not seen:
             return lower
@@ -47,7 +56,7 @@ class PlainModel:
 
     def perplexity(self, text):
         grams = self.trigrams(text)
-        spelling = self.vocabulary.spelling_cost(np.array([gram[2] for gram in grams])).sum()
+        spelling = math.log(self.size) * sum(gram[2] not in self.known for gram in grams)
         loss = spelling - sum(math.log(self.probability(gram[:2], gram[2])) for gram in grams)
         return math.exp(loss / len(grams))
 
@@ -57,10 +66,12 @@ def test_perplexity_follows_the_formulas_however_it_is_sharded(spark, words_per_
     writer = Writer()
     training = [writer.prose() for _ in range(60)]
     texts = [training[0], "the", "NEVER seen!!", "of " * 9, *(writer.prose() for _ in range(6))]
-    model = kneser_ney.train(documents(spark, training), 500, words_per_shard)
-    plain = PlainModel(model.smoothing.vocabulary, training)
+    model = kneser_ney.train(documents(spark, training), words_per_shard)
+    plain = PlainModel(training)
+    assert model.vocabulary.size == plain.size
     context = plain.trigrams("of the the")[2][:2]
-    assert sum(plain.probability(context, word) for word in range(500)) == pytest.approx(1)
+    ids = [*plain.followers[()], *[None] * (plain.size - len(plain.followers[()]))]
+    assert sum(plain.probability(context, word) for word in ids) == pytest.approx(1)
 
     docs = documents(spark, texts)
     scored = kneser_ney.perplexities(model, docs.union(docs)).join(keyed_texts(docs), "doc_key")
@@ -68,6 +79,20 @@ def test_perplexity_follows_the_formulas_however_it_is_sharded(spark, words_per_
     assert found == pytest.approx([*map(plain.perplexity, texts)], rel=1e-5)
 
 
+def test_every_word_seen_twice_is_known(spark):
+    # The words are made up for the test. All have one shape, and 16 bits cannot number them.
+    def text(first):
+        return " ".join(f"w{number}xx" for number in range(first, first + 100))
+
+    common, rare, unseen = [*map(text, range(0, 70_000, 100))], text(70_000), text(80_000)
+    model = kneser_ney.train(documents(spark, common * 3 + [rare] * 2))
+    docs = documents(spark, [rare, unseen])
+    scored = kneser_ney.perplexities(model, docs).join(keyed_texts(docs), "doc_key")
+    of_rare, of_unseen = (row["perplexity"] for row in in_order(scored))
+    assert of_rare < 10 and of_unseen > 70_000
+    assert model.vocabulary.size == FIRST_WORD + 70_100
+
+
 def test_held_out_labels_are_matched(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
