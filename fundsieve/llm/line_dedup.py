@@ -1,9 +1,10 @@
 """Removing repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Every few consecutive line hashes are hashed into a gram, and the least gram of each window of grams
-becomes a fingerprint. A window spans exactly the shortest run that is to be found, so two copies of
+becomes a fingerprint. A window spans exactly the lines that always make a run, so two copies of
 such a run are certain to share a fingerprint. Only fingerprints that occur more than once are
-extended to the lines on both sides and compared.
+extended to the lines on both sides and compared. A run of fewer lines that has enough words is a
+fingerprint of its own.
 
 All work on documents is done by built-in Spark functions.
 """
@@ -13,14 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.llm.frames import annotate, hashed, keyed_texts, let, store
+from fundsieve.llm.frames import WHITE_SPACE, annotate, hashed, keyed_texts, let, store
 from fundsieve.plans.joins import lookup_join
 
 _EDGE_SPACE = " \t\v\f\r"
 
+# Kana and Han characters are written without spaces. Two of them count as a word.
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+_WORD = f"[^{WHITE_SPACE}{_UNSPACED}]+|[{_UNSPACED}]{{1,2}}"
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
-    """Delete from ``text`` each run of ``min_run`` or more lines that also starts earlier.
+
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = 3, gram: int = 2, min_words: int = 6
+) -> DataFrame:
+    """Delete from ``text`` each run of lines that also starts earlier.
+
+    A run has at least ``min_run`` lines or at least ``min_words`` words, so it may be a single
+    line. What is shorter on both counts, such as a heading or "Thank you.", repeats by chance.
 
     Earlier is in a document with a smaller id, or higher up in the same one. Runs are judged on the
     input, so the first copy stays. Lines are compared without the white space at their ends. Blank
@@ -33,7 +43,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
     if not 1 <= gram <= min_run:
         raise ValueError("gram must be between 1 and min_run")
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
-    prints = store(fingerprints(texts, min_run, gram))
+    prints = store(fingerprints(texts, min_run, gram).union(_short_runs(texts, min_run, min_words)))
     shared = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = lookup_join(prints, hashed(shared), "fingerprint", "left_semi")
 
@@ -89,28 +99,61 @@ def fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:
     )
 
 
+def _short_runs(texts: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Rows like those of :func:`fingerprints` for the runs of fewer than ``min_run`` lines."""
+    lines, words = F.col("lines"), F.col("words")
+
+    # Counting stops at enough words, so a long line costs no more than a short one.
+    def count_words(line: Column) -> Column:
+        return F.size(F.split(line, _WORD, min_words + 1)) - 1
+
+    def runs_of(width: Column) -> Column:
+        def run(_: Column, start: Column) -> Column:
+            total = F.aggregate(F.slice(words, start + 1, width), F.lit(0), lambda a, b: a + b)
+            counts = (start + width <= F.size(lines)) & (total >= min_words)
+            return F.when(counts, F.slice(lines, start + 1, width))
+
+        return F.array_compact(F.transform(lines, run))
+
+    filled = F.array_remove(_trimmed_lines(F.col("text")), "")
+    measured = F.struct(
+        _hashed_lines(F.col("text")).alias("lines"), F.transform(filled, count_words).alias("words")
+    )
+    runs = F.flatten(F.transform(F.lit([*range(1, min_run)]).cast("array<int>"), runs_of))
+    fingerprint = F.xxhash64(F.size("around"), F.col("around")["hash"])
+    return (
+        texts.select("doc_id", "doc_key", F.inline(F.array(measured)))
+        .withColumn("around", F.explode(runs))
+        .select("doc_id", "doc_key", fingerprint.alias("fingerprint"), "around")
+    )
+
+
+def _trimmed_lines(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_EDGE_SPACE)))
+
+
 def _hashed_lines(text: Column) -> Column:
     def entry(line: Column, number: Column) -> Column:
         return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_EDGE_SPACE)))
-    return F.array_compact(F.transform(trimmed, entry))
+    return F.array_compact(F.transform(_trimmed_lines(text), entry))
 
 
 def _extended(matches: DataFrame, min_run: int) -> DataFrame:
     """Each way to extend a match upwards and downwards to ``min_run`` lines.
 
-    A longer repeat is a chain of such runs, which overlap.
+    A longer repeat is a chain of such runs, which overlap. A match of fewer lines stays as it is.
     """
-    shifts = F.sequence(F.lit(1), F.size("around") - min_run + 1)
-    run = F.slice("around", "shift", min_run)
+    width = F.least(F.size("around"), F.lit(min_run))
+    shifts = F.sequence(F.lit(1), F.size("around") - width + 1)
+    run = F.slice("around", "shift", width)
     content = F.array_join(run["hash"].cast("array<string>"), " ")
     return matches.withColumn("shift", F.explode(shifts)).select(
         F.md5(content).alias("run"),
         "doc_id",
         "doc_key",
         run[0]["number"].alias("first_line"),
-        run[min_run - 1]["number"].alias("last_line"),
+        run[width - 1]["number"].alias("last_line"),
     )
 
 

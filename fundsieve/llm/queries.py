@@ -63,7 +63,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occur earlier."""
+    """Each document's text without the repeated runs of lines, from three lines or six words on."""
     shortened = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return shortened.select("doc_id", "text", "n_removed_lines")
 

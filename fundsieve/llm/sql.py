@@ -28,15 +28,22 @@ WITH split AS (
   SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents
 ), placed AS (
   SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
-), runs AS (
-  SELECT doc_id, place AS first_line, max(place) OVER ahead AS last_line,
-         list(content) OVER ahead AS run
-  FROM (SELECT *, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content FROM placed)
+), filled AS (
+  SELECT doc_id, place, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content,
+         len(regexp_extract_all(line, '[^\x20\x09-\x0D\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]+'
+                                      || '|[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]{1,2}')) AS words
+  FROM placed
   WHERE content <> ''
-  WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+  SELECT doc_id, width, place AS first_line, max(place) OVER ahead AS last_line,
+         list(content) OVER ahead AS run, sum(words) OVER ahead AS words
+  FROM filled, range(1, 4) AS widths(width)
+  WINDOW ahead AS (
+    PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+  )
 ), later AS (
   FROM runs
-  WHERE len(run) = 3
+  WHERE len(run) = width AND (width = 3 OR words >= 6)
   QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
 ), doomed AS (
   SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS place, true AS removed

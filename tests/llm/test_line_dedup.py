@@ -8,7 +8,7 @@ import pytest
 
 from fundsieve.llm.frames import keyed_texts
 from fundsieve.llm.line_dedup import fingerprints, remove_repeated_lines
-from tests.llm.corpus import documents, in_order
+from tests.llm.corpus import Writer, documents, in_order
 
 
 def plain_removal(texts, run):
@@ -42,6 +42,23 @@ def test_later_runs_go_whole_and_shorter_ones_stay(spark):
     ]
 
 
+def test_one_or_two_lines_go_if_they_have_enough_words(spark):
+    writer = Writer()
+    one, two = writer.phrase(60), f"Title\n\n{writer.phrase(55)}"
+    # The Chinese sentence is made up for the test.
+    firsts = [one, two, "a b c\nd e f", "p q r s t", "哪条河流经古老的港口小镇最后注入大海"]
+    laters = [f"x\n {one}\ny", *firsts[1:], "a b c\nTitle"]
+    assert shortened(spark, firsts + laters) == [
+        *((text, 0) for text in firsts),
+        ("x\ny", 1),
+        ("", 3),
+        ("", 2),
+        ("p q r s t", 0),
+        ("", 1),
+        ("a b c\nTitle", 0),
+    ]
+
+
 @pytest.mark.parametrize("run, gram", [(1, 1), (3, 2), (6, 2)])
 def test_no_repeated_run_is_missed(unbroadcast, run, gram):
     draw = random.Random(run)
