@@ -29,8 +29,14 @@ _SCORING_PARTS = 2
 # Quantiles are read off a histogram of log perplexity with this many steps to the nat.
 _STEPS = 100
 
-# The loss of a single word varies by about half of this, so that of a short text is a noisy mean.
-_WORD_NOISE_NATS = 6.0
+# Log perplexity is a mean over words, so its noise falls with the root of their number.
+# The noise is measured from the median up to this quantile, one standard deviation of a normal
+# distribution. The lower half is left out, because near copies of training texts stretch it.
+_ONE_DEVIATION = 0.84
+_DEVIATIONS_ALLOWED = 3
+
+# The noise of one word where the scores are too few to measure it.
+_ASSUMED_NOISE_NATS = 6.0
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -40,17 +46,15 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify_by_perplexity(
-    docs: DataFrame,
-    trusted: DataFrame,
-    quantile: float = 0.95,
-    tolerance: float = 2.0,
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.95
 ) -> DataFrame:
     """Add ``perplexity``, ``max_perplexity`` and ``kept``, which says that it is within that.
 
     A Kneser-Ney trigram model is trained on four fifths of all ``trusted`` documents. The other
     fifth, set aside by text so that copies stay together, shows what good text scores. A document's
-    limit is ``tolerance`` times the ``quantile`` of those scores in its ``lang``, and more for a
-    short text. Both frames need that column.
+    limit is the ``quantile`` of those scores in its ``lang``, a column that both frames need. Short
+    texts score less steadily, so the limit is at least three standard deviations above the median,
+    as measured on those scores for a text of that length.
 
     A language with under 20 such scores, or a null one, takes the quantile of all languages. With
     no score at all there is no limit. A text without words has no perplexity and is not kept.
@@ -65,16 +69,25 @@ def classify_by_perplexity(
         languages = held_out.select(document_key().alias("doc_key"), "lang")
         step = F.ceil(F.log("perplexity") * _STEPS).alias("step")
         scored = languages.join(perplexities(model, held_out), "doc_key")
-        histogram = store(scored.groupBy("lang", step).count())
+        counts = store(scored.groupBy("lang", step, "n_words").count())
 
-    overall = _quantiles(histogram.withColumn("lang", F.lit("")), quantile).first()
-    own = _quantiles(histogram, quantile).where(F.col("documents") >= MIN_LANGUAGE_DOCUMENTS)
+    overall = _quantiles(counts.withColumn("lang", F.lit("")), quantile).first()
+    own = _quantiles(counts, quantile).where(F.col("documents") >= MIN_LANGUAGE_DOCUMENTS)
     name = unused_name(docs, "_quantile")
-    by_language = broadcast_if_small(own.select("lang", F.col("perplexity").alias(name)))
-    typical = F.coalesce(name, F.lit(overall["perplexity"] if overall else math.inf))
+    by_language = broadcast_if_small(own.select("lang", F.struct("median", "high").alias(name)))
+    median, high = (
+        F.coalesce(F.col(name)[field], F.lit(overall[field] if overall else math.inf))
+        for field in ("median", "high")
+    )
+    noise = _ASSUMED_NOISE_NATS
+    if overall and overall["documents"] >= MIN_LANGUAGE_DOCUMENTS:
+        excess = F.round((F.col("step") - median * _STEPS) * F.sqrt("n_words"))
+        pooled = counts.join(by_language, "lang", "left").withColumn("lang", F.lit(""))
+        noise = _quantiles(pooled.withColumn("step", excess), _ONE_DEVIATION).first()["high"]
 
     def verdict(found: Column) -> dict[str, Column]:
-        limit = tolerance * typical * F.exp(_WORD_NOISE_NATS / F.sqrt(found["n_words"]))
+        allowance = _DEVIATIONS_ALLOWED * noise / F.sqrt(found["n_words"])
+        limit = F.when(found.isNotNull(), F.exp(F.greatest(high, median + allowance)))
         return {
             "perplexity": found["perplexity"],
             "max_perplexity": limit,
@@ -87,13 +100,17 @@ def classify_by_perplexity(
     return annotate(with_limits, scores, verdict).drop(name)
 
 
-def _quantiles(histogram: DataFrame, quantile: float) -> DataFrame:
-    """Each ``lang`` with its number of ``documents`` and the quantile of their ``perplexity``."""
+def _quantiles(counts: DataFrame, quantile: float) -> DataFrame:
+    """Each ``lang`` with its ``documents``, and their ``median`` and ``high`` quantile in nats."""
+
+    def reaching(share: float) -> Column:
+        return F.min(F.when(F.col("so_far") >= share * F.col("documents"), F.col("step"))) / _STEPS
+
     language = Window.partitionBy("lang")
+    histogram = counts.groupBy("lang", "step").agg(F.sum("count").alias("count"))
     return (
         histogram.withColumn("so_far", F.sum("count").over(language.orderBy("step")))
         .withColumn("documents", F.sum("count").over(language))
-        .where(F.col("so_far") >= quantile * F.col("documents"))
         .groupBy("lang", "documents")
-        .agg(F.exp(F.min("step") / _STEPS).alias("perplexity"))
+        .agg(reaching(0.5).alias("median"), reaching(quantile).alias("high"))
     )

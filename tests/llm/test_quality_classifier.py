@@ -102,6 +102,24 @@ def test_held_out_labels_are_matched(spark, data_root):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_shuffled_and_partly_garbled_texts_go(spark):
+    # The texts and their damage are made up for the test. A few set phrases give them word order.
+    writer = Writer()
+    draw, phrases = writer.random, [writer.phrase(3) for _ in range(30)]
+
+    def words():
+        return " ".join(f"{writer.phrase(12)} {draw.choice(phrases)}" for _ in range(40)).split()
+
+    def garbled():
+        return ["".join(draw.sample("qxzjkvw", 6)) if draw.random() < 0.2 else w for w in words()]
+
+    trusted = documents(spark, [" ".join(words()) for _ in range(300)])
+    makers = (words, lambda: draw.sample(words(), 600), garbled)
+    docs = documents(spark, [" ".join(make()) for make in makers for _ in range(10)])
+    kept = [row["kept"] for row in in_order(classify_by_perplexity(docs, trusted))]
+    assert kept == [True] * 10 + [False] * 20
+
+
 def test_each_language_has_its_own_limit(spark):
     writer = Writer()
     rows = [(writer.prose(), "rich") for _ in range(200)]
