@@ -2,7 +2,8 @@
 
 Every passage of the corpus is searched for in a latent semantic index of the benchmark. A passage
 that is close to an item is then checked on the words themselves: by the longest subsequence that
-the two have in common, and by whether the item's answer stands nearby.
+the two have in common, and by whether the item's answer stands nearby. A long run of an item's
+words is looked up by its hash, since an excerpt need not bring its passage close to the item.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsieve.llm.arrays import chunks, offsets
+from fundsieve.llm.arrays import chunks, offsets, owners, ranges, run_bounds, window_hashes
 from fundsieve.llm.frames import annotate, keyed_texts, store, text_or_empty, unused_name
 from fundsieve.llm.latent_space import (
     HALF,
@@ -33,6 +34,8 @@ BLOCK_BYTES = 1024 * 1024
 
 _CLOSING_WORDS = 4
 _CHUNK_BYTES = 128 * 1024
+_FILTER_BITS = 22
+_PAIRS_AT_ONCE = 2**10
 _LEAKS = "array<struct<item_id: long, overlap: double>>"
 
 
@@ -41,13 +44,15 @@ class Criteria(NamedTuple):
 
     It is a candidate from a latent ``cosine`` on. It must then hold ``min_words`` of the item's
     words in order, and these must make up the share ``overlap`` of the item's passage, or only
-    ``overlap_with_answer`` if the answer stands nearby.
+    ``overlap_with_answer`` if the answer stands nearby. Whatever the cosine and the share, it also
+    counts if it holds ``verbatim_words`` of the item's words in a row.
     """
 
     cosine: float = 0.35
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
     min_words: int = 8
+    verbatim_words: int = 13
 
 
 def mark_contaminated(
@@ -136,8 +141,9 @@ def _search(spark: SparkSession, judge: _Judge) -> Column:
         nothing = (np.zeros(0, np.int64), pa.array([], pa.int64()), pa.array([], pa.float64()))
         rows, *fields = zip(nothing, *shared.value.leaks(Passages(texts)))
         leaks = pa.StructArray.from_arrays([*map(pa.concat_arrays, fields)], ["item_id", "overlap"])
-        bounds = offsets(np.bincount(np.concatenate(rows), minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds, leaks)
+        rows = np.concatenate(rows)
+        bounds = offsets(np.bincount(rows, minlength=len(texts)))
+        return pa.ListArray.from_arrays(bounds, leaks.take(np.argsort(rows, kind="stable")))
 
     @F.arrow_udf(_LEAKS)
     def search(text: pa.Array) -> pa.Array:
@@ -161,17 +167,23 @@ class _Judge:
             (answer if len(answer) else text[-_CLOSING_WORDS:]).tobytes()
             for answer, text in zip(np.split(given.hashes(), given.bounds[1:-1]), texts)
         ]
+        runs, holders = _runs(index.queries, criteria.verbatim_words)
+        order = np.lexsort((holders, runs))
+        order = order[run_bounds(runs[order], holders[order])[:-1]]
+        self.runs, self.run_holders = runs[order], holders[order]
+        # The leading bits of a hash rule out nearly all runs of the corpus without a search.
+        self.may_be_run = np.zeros(2**_FILTER_BITS, bool)
+        self.may_be_run[runs >> (64 - _FILTER_BITS)] = True
 
     def leaks(self, passages: Passages) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
-        """The rows, item ids and overlaps of the candidates that pass the checks, in row order."""
+        """The rows, item ids and overlaps of excerpts and of candidates that pass the checks."""
         queries, criteria = self.index.queries, self.criteria
+        for found, wanted in self._excerpts(passages):
+            _, overlap = self._shared(passages, found, wanted)
+            yield passages.rows[found], self.item_ids.take(queries.rows[wanted]), pa.array(overlap)
         for found, wanted in self.index.search(passages, criteria.cosine):
-            common = common_subsequence_lengths(
-                _word_rows(queries, wanted, margin=0, padding=0),
-                _word_rows(passages, found, margin=HALF, padding=1),
-            )
+            common, overlap = self._shared(passages, found, wanted)
             items = queries.rows[wanted]
-            overlap = common / (queries.ends[wanted] - queries.starts[wanted])
             leaked = (common >= criteria.min_words) & (overlap >= criteria.overlap_with_answer)
             for doubtful in np.flatnonzero(leaked & (overlap < criteria.overlap)):
                 leaked[doubtful] = self._has_answer(passages, found[doubtful], items[doubtful])
@@ -179,6 +191,27 @@ class _Judge:
                 rows = passages.rows[found[leaked]]
                 yield rows, self.item_ids.take(items[leaked]), pa.array(overlap[leaked])
 
+    def _excerpts(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages and query passages that have a long run of words in common, in batches."""
+        runs, holders = _runs(passages, self.criteria.verbatim_words)
+        likely = self.may_be_run[runs >> (64 - _FILTER_BITS)]
+        first, end = (np.searchsorted(self.runs, runs[likely], side) for side in ("left", "right"))
+        found = np.repeat(holders[likely], end - first)
+        pairs = np.unique(found << 32 | self.run_holders[ranges(first, end - first)])
+        for at in range(0, len(pairs), _PAIRS_AT_ONCE):
+            yield np.divmod(pairs[at : at + _PAIRS_AT_ONCE], 2**32)
+
+    def _shared(
+        self, passages: Passages, found: np.ndarray, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How many words of each query passage stand in order in its passage, and what share."""
+        queries = self.index.queries
+        common = common_subsequence_lengths(
+            _word_rows(queries, wanted, margin=0, padding=0),
+            _word_rows(passages, found, margin=HALF, padding=1),
+        )
+        return common, common / (queries.ends[wanted] - queries.starts[wanted])
+
     def _has_answer(self, passages: Passages, passage: int, item: int) -> bool:
         """Whether the answer stands within the item's length of the passage."""
         first, end = passages.bounds[passages.rows[passage] :][:2]
@@ -187,6 +220,14 @@ class _Judge:
         return self.answers[item] in passages.hashes[max(start, first) : min(stop, end)].tobytes()
 
 
+def _runs(passages: Passages, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every ``width`` words in a row, and the last passage that holds their first."""
+    following = np.append(passages.starts[1:], len(passages.hashes))
+    ends = np.minimum(following, passages.bounds[passages.rows + 1] - width + 1)
+    counts = np.maximum(ends - passages.starts, 0)
+    return window_hashes(passages.hashes, width)[ranges(passages.starts, counts)], owners(counts)
+
+
 def _word_rows(passages: Passages, chosen: np.ndarray, margin: int, padding: int) -> np.ndarray:
     """Each chosen passage's words with ``margin`` more on each side, padded beyond its text."""
     places = passages.starts[chosen, None] + np.arange(-margin, PASSAGE_WORDS + margin)

@@ -81,6 +81,21 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_b
     assert all(row["contaminated"] == (row["overlap"] > 0) for row in marked)
 
 
+def test_thirteen_words_in_a_row_count_wherever_they_stand(spark):
+    writer = Writer(3)
+    items = [writer.words(90) for _ in range(78)]
+    texts = [
+        " ".join([*writer.words(n % 37), *item[n : n + 13], *writer.words(n % 5 * 9)])
+        for n, item in enumerate(items)
+    ]
+    texts += [" ".join(items[0][20:32]), " ".join(items[0][32:44])]
+    rows = [(n, " ".join(item)) for n, item in enumerate([*items, items[0]])]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    marked = in_order(mark_contaminated(documents(spark, texts), benchmark))
+    assert [row["item_ids"] for row in marked] == [[0, 78], *([n] for n in range(1, 78)), [], []]
+    assert all(row["overlap"] >= 13 / 32 for row in marked[:78])
+
+
 def test_one_block_is_searched_once_and_shuffles_no_document(spark):
     item = Writer().phrase(30)
     benchmark = spark.createDataFrame([(2, item), (1, item), (None, item)], ["item_id", "text"])
