@@ -21,11 +21,14 @@ from fundsieve.llm.frames import annotate, hashed, keyed_texts, store, text_or_e
 from fundsieve.llm.pii_kinds import (
     FAMILY_NAME,
     FORMATTED_KINDS,
+    GENDERED_TITLES,
     PERSON,
+    TITLED_GIVEN_NAME,
     TITLES,
     Kind,
     given_name,
     interleave,
+    unlisted_given_name,
 )
 from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join
@@ -49,7 +52,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Found are e-mail addresses, phone, card, IBAN and social security numbers, IPv4 addresses,
     access keys, and names that follow a title or begin with a known given name. Once a name is
     found, its parts are replaced wherever they stand in that document. Numbers that fail their
-    checksum are left alone, unless they have the sixteen digits of a card.
+    checksum are left alone, unless they have the sixteen digits of a card. The first of two name
+    parts after a title is a given name. If it is not a known one, its titles tell its gender.
 
     Texts without a finding, null ones too, are returned as they are and are not shuffled. The same
     key and corpus give the same result. The scratch folder holds real values during the run, and
@@ -64,12 +68,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     is_affected = text_or_empty().rlike(f"{_OPEN}{_NOT_PROSE}(?:{_FORMATTED}|{PERSON}){_CLOSE}")
     affected = store(docs.where(is_affected))
     pieces = store(_cut_at_mentions(affected))
-    mentions = store(_identified(pieces, kinds))
+    mentions = store(_identified(pieces, kinds, given))
 
     entities = mentions.select(_ENTITY).where(F.isnotnull("value")).distinct()
     is_given = F.col("kind") == given.name
     surrogates = stack(
-        entities.where(is_given).withColumn("surrogate", given.invent(F.col("value"))),
+        _given_surrogates(entities.where(is_given), pieces, given, key),
         assign_surrogates(entities.where(~is_given), (*FORMATTED_KINDS, FAMILY_NAME), key),
     )
 
@@ -99,14 +103,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return clean.union(annotate(affected, rewritten, results))
 
 
-def assign_surrogates(entities: DataFrame, kinds: Sequence[Kind], key: str) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, kinds: Sequence[Kind], key: str, reserved: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` that no other entity has or is.
 
     Every entity proposes one. Proposals that are a real value or already taken fail, and of equal
     proposals the least value's wins. The losers, who are few, try again with their next draw.
+    Each ``kind`` and ``surrogate`` in ``reserved`` is taken from the start.
     """
     pending = store(entities)
-    taken = [pending.select("kind", F.col("value").alias("surrogate"))]
+    taken = [pending.select("kind", F.col("value").alias("surrogate")), *reserved]
     for attempt in count():
         seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), *_ENTITY), 256)
         extra = attempt // _ATTEMPTS_PER_LENGTH
@@ -120,7 +127,34 @@ def assign_surrogates(entities: DataFrame, kinds: Sequence[Kind], key: str) -> D
         taken.append(winners)
         pending, remaining = counting(store, pending.join(winners, _ENTITY, "left_anti"))
         if not remaining:
-            return stack(*taken[1:])
+            return stack(*taken[1 + len(reserved) :])
+
+
+def _given_surrogates(names: DataFrame, pieces: DataFrame, given: Kind, key: str) -> DataFrame:
+    """A listed name gets its successor. Any other draws by gender, if its titles agree on one."""
+    names = store(names.withColumn("surrogate", given.invent(F.col("value"))))
+    listed, unlisted = names.where("surrogate IS NOT NULL"), names.where("surrogate IS NULL")
+    if unlisted.isEmpty():
+        return listed
+
+    title = F.regexp_extract("person", _NAME_PART, 0)
+    shown = F.coalesce(*(F.when(title.isin(t.split()), g) for g, t in GENDERED_TITLES.items()))
+    genders = (
+        pieces.select(F.explode("titled").alias("person"))
+        .withColumn("value", F.explode(_given_parts(F.col("person"))))
+        .groupBy("value")
+        .agg(F.when(F.min(shown) == F.max(shown), F.min(shown)).alias("gender"))
+    )
+    in_use = listed.select("kind", F.explode(F.array("value", "surrogate")).alias("surrogate"))
+    gendered = unlisted.select(_ENTITY).join(genders, "value", "left")
+    drawn = assign_surrogates(gendered, [unlisted_given_name(F.col("gender"))], key, [in_use])
+    return stack(listed, drawn)
+
+
+def _given_parts(titled: Column) -> Column:
+    """The names in a text of titles and given names, in lower case."""
+    parts = F.regexp_extract_all(titled, F.lit(_NAME_PART), 0)
+    return F.transform(F.array_except(parts, F.lit(TITLES.split())), lambda part: F.lower(part))
 
 
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
@@ -128,9 +162,10 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
 
     A text with names is cut at every capitalised word, which is then looked up among them. A
     pattern that listed the names would take quadratic time on a long register of people.
+    ``titled`` lists the given names that follow a title, each with that title.
     """
     people = F.regexp_extract_all("text", F.lit(f"{_OPEN}{PERSON}{_CLOSE}"), 0)
-    parts = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME_PART), 0)
+    parts = F.regexp_extract_all("people", F.lit(_NAME_PART), 0)
     names = F.array_except(parts, F.lit(TITLES.split()))
     spellings = F.sort_array(F.flatten(F.transform(names, lambda n: F.array(n, F.upper(n)))))
     has_names = F.size("names") > 0
@@ -149,8 +184,9 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
     return (
         keyed_texts(docs)
         .distinct()
+        .withColumn("people", F.explode(F.array(F.array_join(people, ","))))
         .withColumn("names", F.explode(F.array(spellings)))
-        .select("doc_id", "doc_key", "names", F.inline(F.array(cut)))
+        .select("doc_id", "doc_key", "people", "names", F.inline(F.array(cut)))
         .select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
@@ -158,6 +194,7 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
             F.filter("found", is_mention).alias("mentions"),
             F.filter("found", lambda piece: ~is_mention(piece)).alias("lookalikes"),
             "gaps",
+            F.regexp_extract_all("people", F.lit(TITLED_GIVEN_NAME), 0).alias("titled"),
         )
     )
 
@@ -177,13 +214,21 @@ def _is_among(value: Column, ordered: Column) -> Column:
     return F.get(ordered, F.aggregate(powers, F.lit(0), narrow)) == value
 
 
-def _identified(pieces: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+def _identified(pieces: DataFrame, kinds: Sequence[Kind], given: Kind) -> DataFrame:
     """Each ``mention`` by ``row`` and ``place``, with the ``kind`` and ``value`` of its entity."""
     mention = F.col("mention")
     matches = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in kinds)
+    names = F.sort_array(_given_parts(F.array_join("titled", " ")))
+
+    def marked(piece: Column) -> Column:
+        is_titled = (F.size("given") > 0) & _is_among(F.lower(piece["text"]), F.col("given"))
+        return piece.withField("is_titled", is_titled)
+
+    each = F.inline(F.transform("mentions", marked)).alias("place", "mention", "is_titled")
     return (
-        pieces.select("row", F.inline("mentions").alias("place", "mention"))
-        .withColumn("kind", F.coalesce(*matches))
+        pieces.withColumn("given", F.explode(F.array(names)))
+        .select("row", each)
+        .withColumn("kind", F.coalesce(F.when(F.col("is_titled"), given.name), *matches))
         .withColumn("value", _by_kind(kinds, lambda kind: kind.identify(mention)))
     )
 

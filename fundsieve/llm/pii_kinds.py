@@ -25,6 +25,10 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra"
+GENDERED_TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra",
+    "male": "Mr Herr Monsieur Señor Sr",
+}
 
 # Endings of Russian and Greek family names that show the bearer's gender. They are kept.
 GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ου ης ας"
@@ -58,6 +62,12 @@ PERSON = (
     rf"(?: (?:\p{{Lu}}\. )?{_CAPITALISED}){{1,2}}"
 )
 
+# A title and the first of two name parts after it, which is taken for a given name.
+TITLED_GIVEN_NAME = (
+    rf"(?<!\p{{L}})(?:{'|'.join(TITLES.split())})\.? (?!(?:{'|'.join(TITLES.split())}) )"
+    rf"(?:\p{{Lu}}\. )?{_CAPITALISED}(?= \p{{Lu}})"
+)
+
 
 def _unchanged(value: Column, *_: Column) -> Column:
     return value
@@ -96,6 +106,31 @@ def given_name(key: str) -> Kind:
     return Kind("given_name", pattern, lambda name, *_: following[name], F.lower, _cased_name)
 
 
+def unlisted_given_name(gender: Column) -> Kind:
+    """Given names that only a title gives away. They draw from the lists of their script.
+
+    A null ``gender`` draws from both. The lists are short, so a surrogate grows by a further name
+    and not by a character. A script without lists has its letters redrawn.
+    """
+
+    def invent(name: Column, seed: Column, extra: int) -> Column:
+        fitting = (
+            F.when(name.rlike(rf"^\p{{Is{script}}}") & (F.nvl(gender, F.lit(of)) == of), names)
+            for (script, of), names in GIVEN_NAMES.items()
+        )
+        pool = F.concat_ws(" ", *fitting)
+
+        def drawn(names: Column) -> Column:
+            draws = (F.xxhash64(seed, F.lit(n)) for n in range(extra + 1))
+            first, *others = (names[F.pmod(draw, F.size(names)).cast("int")] for draw in draws)
+            return F.concat_ws("-", F.lower(first), *others)
+
+        listed = F.when(pool != "", let(F.split(pool, " "), drawn))
+        return listed.otherwise(_scrambled(name, seed, extra))
+
+    return Kind("given_name", _CAPITALISED, invent, F.lower, _cased_name)
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
