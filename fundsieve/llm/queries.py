@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundsieve.llm.collocations import mine_collocations
 from fundsieve.llm.decontamination import mark_contaminated
 from fundsieve.llm.frames import text_or_empty, words_of
 from fundsieve.llm.html_extraction import extract_main_text
@@ -19,6 +20,8 @@ from fundsieve.llm.quality_classifier import classify_by_perplexity, trusted_doc
 from fundsieve.llm.quality_rules import MEASURES, judge_by_rules
 from fundsieve.llm.substring_dedup import remove_repeated_passages
 from fundsieve.llm.token_counts import count_tokens
+from fundsieve.llm.token_store import write_token_store
+from fundsieve.plans.scratch import scratch_folder
 
 TOKEN_LIMIT = 2048
 
@@ -104,3 +107,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(read_table(spark, data_dir, "documents"))
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def stored_token_digests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids, and give each one's place and checksum as read back."""
+    folder = out_dir or scratch_folder(spark, "tokens")
+    stored = write_token_store(read_table(spark, data_dir, "documents"), folder).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
