@@ -1,16 +1,19 @@
 """Removing repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Every few consecutive line hashes are hashed into a gram, and the least gram of each window of grams
-becomes a fingerprint. A window spans exactly the lines that always make a run, so two copies of
-such a run are certain to share a fingerprint. Only fingerprints that occur more than once are
-extended to the lines on both sides and compared. A run of fewer lines that has enough words is a
-fingerprint of its own.
+A window is a shortest stretch of lines that makes a run, by its number of lines or of words, and
+the least line hash in each window becomes a fingerprint. Every run holds a whole window, so two
+copies of it are certain to share a fingerprint. Only fingerprints that occur more than once are
+extended to the lines on both sides and compared.
 
 All work on documents is done by built-in Spark functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +27,7 @@ _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = f"[^{WHITE_SPACE}{_UNSPACED}]+|[{_UNSPACED}]{{1,2}}"
 
 
-def remove_repeated_lines(
-    docs: DataFrame, min_run: int = 3, gram: int = 2, min_words: int = 6
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, min_words: int = 6) -> DataFrame:
     """Delete from ``text`` each run of lines that also starts earlier.
 
     A run has at least ``min_run`` lines or at least ``min_words`` words, so it may be a single
@@ -34,21 +35,20 @@ def remove_repeated_lines(
 
     Earlier is in a document with a smaller id, or higher up in the same one. Runs are judged on the
     input, so the first copy stays. Lines are compared without the white space at their ends. Blank
-    lines neither count towards a run nor interrupt it, and go only from inside one. ``gram`` is the
-    number of lines under a fingerprint; it changes the cost and not the result.
+    lines neither count towards a run nor interrupt it, and go only from inside one.
 
     Adds ``n_removed_lines``. A text that loses nothing is returned as it was, a null one too.
     Documents with a null id are left out of the comparison, and repeated rows are one document.
     """
-    if not 1 <= gram <= min_run:
-        raise ValueError("gram must be between 1 and min_run")
+    if min_run < 1 or min_words < 1:
+        raise ValueError("a run needs at least one line and one word")
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
-    prints = store(fingerprints(texts, min_run, gram).union(_short_runs(texts, min_run, min_words)))
+    prints = store(fingerprints(texts, min_run, min_words))
     shared = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = lookup_join(prints, hashed(shared), "fingerprint", "left_semi")
 
     # Each copy is held against the first one only, which costs a row per copy and not per pair.
-    runs = store(_extended(matches, min_run))
+    runs = store(_extended(matches, min_run, min_words))
     place = F.struct("doc_id", "doc_key", "first_line")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = firsts.where(F.col("first") < F.col("last")).select("run", "first")
@@ -58,103 +58,91 @@ def remove_repeated_lines(
     return annotate(docs, store(cuts), _cut)
 
 
-def fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:
-    """One row for each selected ``fingerprint``, with the lines ``around`` it.
+def fingerprints(texts: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """One row for each line that is the least of a window, with its hash as ``fingerprint``.
 
-    These are the lines of all windows that selected it, each with its ``number`` and ``hash``.
+    ``around`` has the lines that a match may be extended to, of which so many lie ``above`` it.
+    Upwards it stops at a line that is a run by itself: that line's own match covers the rest.
     """
-    lines, grams, chosen = F.col("lines"), F.col("grams"), F.col("chosen")
-    steps = range(min_run - gram + 1)
+    lines, widths, steps = F.col("lines"), F.col("widths"), range(min_run)
 
-    def each_start(width: int) -> Column:
-        return F.sequence(F.lit(0), F.size(lines) - width)
+    def words_at(index: Column) -> Column:
+        return F.get(lines, index)["words"]
 
-    def gram_at(start: Column) -> Column:
-        return F.xxhash64(*(lines[start + step]["hash"] for step in range(gram)))
+    def shortest_run(_: Column, start: Column) -> Column:
+        *fewer, full = accumulate(words_at(start + step) for step in steps)
+        by_words = (F.when(words >= min_words, width) for width, words in enumerate(fewer, 1))
+        return F.coalesce(*by_words, F.when(full.isNotNull(), min_run))
 
-    def rightmost_least(start: Column) -> Column:
-        offers = (F.array(grams[start + step], -(start + step).cast("long")) for step in steps)
-        return -F.array_min(F.array(*offers))[1].cast("int")
+    def rightmost_least(width: Column, start: Column) -> Column:
+        def offer(step: int) -> Column:
+            return F.when(width > step, F.array(lines[start + step]["hash"], -(start + step)))
 
-    def opens_selection(start: Column) -> Column:
-        return ~chosen[start].eqNullSafe(F.get(chosen, start - 1))
+        holds_shorter_run = F.get(widths, start + 1) < width
+        least = -F.array_min(F.array(*map(offer, steps)))[1].cast("int")
+        return F.when(width == 1, start).when(holds_shorter_run, None).otherwise(least)
 
-    def selection(start: Column) -> Column:
-        alike = (F.when(F.get(chosen, start + step) == chosen[start], step) for step in steps)
-        last_line = start + F.array_max(F.array(*alike)) + min_run - 1
-        around = F.transform(F.sequence(start, last_line), lambda index: lines[index])
-        return F.struct(grams[chosen[start]].alias("fingerprint"), around.alias("around"))
+    def selection(chosen: Column) -> Column:
+        is_short = (words_at(chosen - step - 1) < min_words for step in steps[:-1])
+        stops = (F.when(~short.eqNullSafe(True), step) for step, short in enumerate(is_short))
+        above = F.coalesce(*stops, F.lit(min_run - 1))
+        nearby = F.sequence(chosen - above, F.least(chosen + _reach(min_run), F.size(lines)) - 1)
+        around = F.transform(nearby, lambda index: lines[index])
+        fingerprint = lines[chosen]["hash"].alias("fingerprint")
+        return F.struct(fingerprint, above.alias("above"), around.alias("around"))
 
     # Each step is a generator, which keeps the optimizer from folding it into the next one's loop.
-    def step(value: Column) -> Column:
+    def computed(value: Column) -> Column:
         return F.explode(F.array(value))
 
-    selections = F.transform(F.filter(each_start(min_run), opens_selection), selection)
+    minima = F.array_distinct(F.array_compact(F.transform(widths, rightmost_least)))
     return (
-        texts.withColumn("lines", step(_hashed_lines(F.col("text"))))
-        .where(F.size(lines) >= min_run)
-        .withColumn("grams", step(F.transform(each_start(gram), gram_at)))
-        .withColumn("chosen", step(F.transform(each_start(min_run), rightmost_least)))
-        .select("doc_id", "doc_key", F.inline(selections))
+        texts.withColumn("lines", computed(_measured_lines(F.col("text"), min_words)))
+        .withColumn("widths", computed(F.transform(lines, shortest_run)))
+        .select("doc_id", "doc_key", F.inline(F.transform(minima, selection)))
     )
 
 
-def _short_runs(texts: DataFrame, min_run: int, min_words: int) -> DataFrame:
-    """Rows like those of :func:`fingerprints` for the runs of fewer than ``min_run`` lines."""
-    lines, words = F.col("lines"), F.col("words")
+def _measured_lines(text: Column, min_words: int) -> Column:
+    """The ``number``, ``hash`` and ``words``, up to ``min_words``, of each line that has any."""
+
+    # Trimming by a set of characters reads the whole line, so it is spared where it can do nothing.
+    def trimmed(line: Column) -> Column:
+        is_padded = reduce(or_, map(line.endswith, _EDGE_SPACE), F.ascii(line) <= ord(" "))
+        return F.when(is_padded, F.btrim(line, F.lit(_EDGE_SPACE))).otherwise(line)
 
-    # Counting stops at enough words, so a long line costs no more than a short one.
-    def count_words(line: Column) -> Column:
-        return F.size(F.split(line, _WORD, min_words + 1)) - 1
+    def entry(line: Column, number: Column) -> Column:
+        has_enough = line.rlike(f"^(?:[{WHITE_SPACE}]*+(?>{_WORD})){{{min_words}}}")
+        words = F.when(has_enough, min_words).otherwise(F.regexp_count(line, F.lit(_WORD)))
+        fields = (number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
+        return F.when(line != "", F.struct(*fields))
 
-    def runs_of(width: Column) -> Column:
-        def run(_: Column, start: Column) -> Column:
-            total = F.aggregate(F.slice(words, start + 1, width), F.lit(0), lambda a, b: a + b)
-            counts = (start + width <= F.size(lines)) & (total >= min_words)
-            return F.when(counts, F.slice(lines, start + 1, width))
+    return F.array_compact(F.transform(F.transform(F.split(text, "\n"), trimmed), entry))
 
-        return F.array_compact(F.transform(lines, run))
 
-    filled = F.array_remove(_trimmed_lines(F.col("text")), "")
-    measured = F.struct(
-        _hashed_lines(F.col("text")).alias("lines"), F.transform(filled, count_words).alias("words")
-    )
-    runs = F.flatten(F.transform(F.lit([*range(1, min_run)]).cast("array<int>"), runs_of))
-    fingerprint = F.xxhash64(F.size("around"), F.col("around")["hash"])
+def _extended(matches: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Each way to extend a match upwards and downwards to a run within :func:`_reach`."""
+    top, bottom, run = F.col("top"), F.col("bottom"), F.col("lines")
+    lowest = F.least(top + _reach(min_run), F.size("around")) - 1
+    words = sum(F.coalesce(F.get(run, step)["words"], F.lit(0)) for step in range(min_run))
     return (
-        texts.select("doc_id", "doc_key", F.inline(F.array(measured)))
-        .withColumn("around", F.explode(runs))
-        .select("doc_id", "doc_key", fingerprint.alias("fingerprint"), "around")
+        matches.withColumn("top", F.explode(F.sequence(F.lit(0), "above")))
+        .withColumn("bottom", F.explode(F.sequence("above", lowest)))
+        .withColumn("lines", F.slice("around", top + 1, bottom - top + 1))
+        .where((F.size(run) >= min_run) | (words >= min_words))
+        .select(
+            F.md5(F.array_join(run["hash"].cast("array<string>"), " ")).alias("run"),
+            "doc_id",
+            "doc_key",
+            F.col("around")[top]["number"].alias("first_line"),
+            F.col("around")[bottom]["number"].alias("last_line"),
+        )
     )
 
 
-def _trimmed_lines(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_EDGE_SPACE)))
-
-
-def _hashed_lines(text: Column) -> Column:
-    def entry(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
-
-    return F.array_compact(F.transform(_trimmed_lines(text), entry))
-
-
-def _extended(matches: DataFrame, min_run: int) -> DataFrame:
-    """Each way to extend a match upwards and downwards to ``min_run`` lines.
-
-    A longer repeat is a chain of such runs, which overlap. A match of fewer lines stays as it is.
-    """
-    width = F.least(F.size("around"), F.lit(min_run))
-    shifts = F.sequence(F.lit(1), F.size("around") - width + 1)
-    run = F.slice("around", "shift", width)
-    content = F.array_join(run["hash"].cast("array<string>"), " ")
-    return matches.withColumn("shift", F.explode(shifts)).select(
-        F.md5(content).alias("run"),
-        "doc_id",
-        "doc_key",
-        run[0]["number"].alias("first_line"),
-        run[width - 1]["number"].alias("last_line"),
-    )
+def _reach(min_run: int) -> int:
+    """The longest run that is compared. A longer repeat is a chain of such runs, which overlap."""
+    return max(min_run, 2)
 
 
 def _cut(found: Column) -> dict[str, Column]:

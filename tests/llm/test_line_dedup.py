@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -11,15 +12,16 @@ from fundsieve.llm.line_dedup import fingerprints, remove_repeated_lines
 from tests.llm.corpus import Writer, documents, in_order
 
 
-def plain_removal(texts, run):
+def plain_removal(texts, min_run, min_words):
     seen = set()
     for text in texts:
         lines, doomed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for numbers in zip(*(filled[step:] for step in range(run))):
-            content = tuple(lines[number].strip() for number in numbers)
-            if content in seen:
-                doomed.update(range(numbers[0], numbers[-1] + 1))
+        for start, end in combinations(range(len(filled) + 1), 2):
+            content = tuple(lines[number].strip() for number in filled[start:end])
+            is_run = len(content) >= min_run or len(" ".join(content).split()) >= min_words
+            if is_run and content in seen:
+                doomed.update(range(filled[start], filled[end - 1] + 1))
             seen.add(content)
         yield "\n".join(line for n, line in enumerate(lines) if n not in doomed), len(doomed)
 
@@ -59,15 +61,23 @@ def test_one_or_two_lines_go_if_they_have_enough_words(spark):
     ]
 
 
-@pytest.mark.parametrize("run, gram", [(1, 1), (3, 2), (6, 2)])
-def test_no_repeated_run_is_missed(unbroadcast, run, gram):
-    draw = random.Random(run)
-    lines = ["one", "two", "three ", "three", "four", "", " "]
-    texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 25))) for _ in range(150)]
-    texts += [texts[7]] * 100
-    assert shortened(unbroadcast, texts, run, gram) == list(plain_removal(texts, run))
+@pytest.mark.parametrize("min_run, min_words", [(1, 6), (3, 6), (6, 6), (3, 99), (6, 11)])
+def test_no_repeated_run_is_missed(unbroadcast, min_run, min_words):
+    draw, writer = random.Random(min_run), Writer()
+    lines = ["one", "two", "three ", "\tthree", "four\r", "", " "]
+    lines += [writer.phrase(size) for size in (2, 2, 3, 3, 4, 5, 6, 9)]
 
+    def line():
+        return draw.choice(lines) if draw.random() < 0.9 else writer.phrase(draw.randint(1, 8))
 
-def test_winnowing_keeps_only_a_share_of_the_grams(spark):
-    texts = keyed_texts(documents(spark, ["\n".join(map(str, range(3000)))]))
-    assert fingerprints(texts, min_run=10, gram=2).count() == pytest.approx(3000 * 2 / 10, rel=0.1)
+    texts = ["\n".join(line() for _ in range(draw.randint(1, 25))) for _ in range(150)]
+    texts += [texts[7]] * 100 + [f"{line()}\n{text[9:]}\n{line()}" for text in texts[:40]]
+    expected = list(plain_removal(texts, min_run, min_words))
+    assert shortened(unbroadcast, texts, min_run, min_words) == expected
+
+
+@pytest.mark.parametrize("words, window", [(1, 10), (3, 4), (12, 1)])
+def test_winnowing_keeps_two_lines_in_one_more_than_a_window(spark, words, window):
+    lines = (f"{number} " * words for number in range(3000))
+    found = fingerprints(keyed_texts(documents(spark, ["\n".join(lines)])), 10, min_words=12)
+    assert found.count() == pytest.approx(3000 * 2 / (window + 1), rel=0.1)
