@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.arithmetic import or_zero
-from fundsieve.operators.lookup import mark_high_risk, passes_filters
-from fundsieve.plans.frames import one_row, stack
+from fundsieve.functions.arithmetic import or_false, or_zero
+from fundsieve.operators.lookup import mark_high_risk
+from fundsieve.plans.concurrency import run_together
+from fundsieve.plans.frames import one_row
 from fundsieve.plans.ordering import number_rows, top_rows
+from fundsieve.plans.range_counts import RangeCounter
+from fundsieve.plans.range_pages import in_slices, range_pages
 from fundsieve.plans.slices import Excerpt, excerpts
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.schemas import BIGINT, DATE, TRANSACTIONS
+from fundsieve.schemas import BIGINT, TRANSACTIONS
 from fundsieve.vocabulary import ALL
 
 TRANSACTION_PAGE_SIZE = 25
@@ -24,8 +27,9 @@ MAX_PAGE_SIZE = 100
 # Down to this row a single page is found by keeping each task's first rows.
 _SHALLOW_ROWS = 10_000
 
-# This many requests share a scan, each as a condition on constants.
-_REQUESTS_PER_SCAN = 48
+# The filters that a request and a row must agree on, and a day number before that of any date.
+_SCOPE = ("wanted_type", "flagged_only")
+_UNDATED = -(2**32)
 
 
 def filter_alerts(
@@ -94,43 +98,53 @@ def transaction_page(
 
 
 def transaction_page_info(transactions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Whether each screen request is valid, and its number of matches and pages."""
-    requests = _normalised(requests)
-
-    def count(request: Row) -> Column:
-        request_id = F.lit(request["request_id"]).cast(BIGINT).alias("request_id")
-        return F.struct(request_id, F.count_if(_passes(request)).alias("total"))
+    """Whether each screen request is valid, and its number of matches and pages.
 
-    counts = stack(
-        requests.select("request_id", F.lit(0).cast(BIGINT).alias("total")).limit(0),
-        *(
-            transactions.agg(F.array(*map(count, block)).alias("all")).select(F.inline("all"))
-            for block in _blocks(requests)
-        ),
+    Any number of requests share one scan, which counts by type, flag, day and amount.
+    """
+    requests = _normalised(requests)
+    counter = RangeCounter(requests.where("accepted").select("min_amount"))
+    cells = (
+        counter.graded(transactions, "amount_cad", "grade")
+        .groupBy("transaction_type", "is_flagged", "transaction_date", "grade")
+        .agg(F.count("*").alias("rows"))
     )
-    return requests.join(counts, "request_id", "left").select(
+    total = F.when(F.col("accepted"), F.col("matches"))
+    return counter.count(_in_scopes(cells), _as_ranges(requests, counter), _SCOPE).select(
         "request_id",
         "accepted",
         "page_no",
         "page_size",
-        "total",
-        F.ceil(F.try_divide("total", "page_size")).alias("total_pages"),
+        total.alias("total"),
+        F.ceil(F.try_divide(total, "page_size")).alias("total_pages"),
     )
 
 
 def page_transactions(
     transactions: DataFrame, requests: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The page that each screen request asks for; ``row_no`` counts over all its matches."""
-
-    def wanted(request: Row) -> Excerpt:
-        size = request["page_size"]
-        return Excerpt(request["request_id"], _passes(request), request["page_no"] * size, size)
+    """The page that each screen request asks for; ``row_no`` counts over all its matches.
 
-    blocks = ([wanted(request) for request in block] for block in _blocks(_normalised(requests)))
-    found = [excerpts(transactions, TRANSACTIONS.names, block) for block in blocks]
-    pages = stack(excerpts(transactions, TRANSACTIONS.names, []), *found)
-    return mark_high_risk(pages.withColumnRenamed("excerpt", "request_id"), policy)
+    Any number of requests share a sample of the ids, a scan that counts and a scan that fetches.
+    """
+    accepted = _normalised(requests).where("accepted")
+    counter, sliced = run_together(
+        transactions.sparkSession,
+        partial(RangeCounter, accepted.select("min_amount")),
+        partial(in_slices, transactions.select(*TRANSACTIONS.names), "transaction_id"),
+    )
+    ranges = _as_ranges(accepted, counter).selectExpr(
+        "request_id AS range_id",
+        *_SCOPE,
+        "first_day",
+        "last_day",
+        "min_grade",
+        "bigint(page_no) * page_size AS skipped",
+        "page_size AS size",
+    )
+    rows = _in_scopes(counter.graded(sliced, "amount_cad", "grade"))
+    pages = range_pages(rows, ranges, counter, _SCOPE, TRANSACTIONS.names)
+    return mark_high_risk(pages.withColumnRenamed("range_id", "request_id"), policy)
 
 
 def _checked_size(size: int) -> int:
@@ -151,7 +165,7 @@ def _one_page(rows: DataFrame, order_by: Sequence[str], page: int, size: int) ->
 
 
 def _normalised(requests: DataFrame) -> DataFrame:
-    """Requests with defaults filled in, the size capped, and null as the only way to say "any"."""
+    """Requests with defaults filled in and the size capped."""
     page_no = or_zero("page_no")
     page_size = F.least(F.coalesce("page_size", F.lit(TRANSACTION_PAGE_SIZE)), F.lit(MAX_PAGE_SIZE))
     return requests.select(
@@ -159,22 +173,31 @@ def _normalised(requests: DataFrame) -> DataFrame:
         ((page_no >= 0) & (page_size >= 1)).alias("accepted"),
         page_no.alias("page_no"),
         page_size.alias("page_size"),
-        "flagged_only",
+        or_false("flagged_only").alias("flagged_only"),
+        F.coalesce("transaction_type", F.lit(ALL)).alias("wanted_type"),
         "min_amount",
-        F.nullif("transaction_type", F.lit(ALL)).alias("wanted_type"),
-        # As text, no date is out of Python's range.
-        F.col("date_from").cast("string"),
-        F.col("date_to").cast("string"),
+        "date_from",
+        "date_to",
     )
 
 
-def _blocks(requests: DataFrame) -> Iterator[list[Row]]:
-    accepted = requests.where("accepted").toLocalIterator()
-    while block := list(islice(accepted, _REQUESTS_PER_SCAN)):
-        yield block
+def _as_ranges(requests: DataFrame, counter: RangeCounter) -> DataFrame:
+    """Add the days and the grade that the filters let pass. Either date shuts out undated rows."""
+    earliest = F.when(F.isnull("date_to"), _UNDATED).otherwise(_UNDATED + 1)
+    return counter.graded(requests, "min_amount", "min_grade").withColumns(
+        {
+            "first_day": F.coalesce(F.unix_date("date_from"), earliest),
+            "last_day": F.coalesce(F.unix_date("date_to"), F.lit(-_UNDATED)),
+        }
+    )
 
 
-def _passes(request: Row) -> Column:
-    settings = (F.lit(request[name]) for name in ("flagged_only", "min_amount", "wanted_type"))
-    dates = (F.lit(request[name]).cast(DATE) for name in ("date_from", "date_to"))
-    return passes_filters(*settings, *dates)
+def _in_scopes(rows: DataFrame) -> DataFrame:
+    """Each row with its ``day``, once for each setting of the type and flag filters it passes."""
+    types = F.array_distinct(F.array(F.lit(ALL), F.coalesce("transaction_type", F.lit(ALL))))
+    flags = F.array_distinct(F.array(F.lit(False), or_false("is_flagged")))
+    return (
+        rows.withColumn("day", F.coalesce(F.unix_date("transaction_date"), F.lit(_UNDATED)))
+        .withColumn("wanted_type", F.explode(types))
+        .withColumn("flagged_only", F.explode(flags))
+    )
