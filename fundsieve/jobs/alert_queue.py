@@ -11,9 +11,10 @@ from fundsieve.operators.alert_history import alert_versions
 from fundsieve.operators.alerts import apply_changes, latest_changes
 from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.joins import lookup_join, narrowed
+from fundsieve.plans.scratch import materialize
 from fundsieve.schemas import ALERT_UPDATES, ALERTS, BIGINT, record
 from fundsieve.sources.outputs import publish
-from fundsieve.sources.tables import KeyedTable, LogTable, SnapshotTable
+from fundsieve.sources.tables import LogTable, SnapshotTable
 
 _QUEUE = record(*ALERTS, update_count=BIGINT)
 
@@ -26,21 +27,24 @@ def merge_alert_updates(alerts: DataFrame, updates: DataFrame, folder: str) -> D
     Those for unknown alerts are quarantined.
     """
     spark = alerts.sparkSession
-    queue = KeyedTable(spark, f"{folder}/queue", ["alert_id"], _QUEUE)
+    queue = SnapshotTable(spark, f"{folder}/queue", _QUEUE)
+    untouched = alerts.withColumn("update_count", F.lit(0).cast(BIGINT))
     _, ledger = run_together(
         spark,
-        partial(queue.create_if_missing, alerts.withColumn("update_count", F.lit(0).cast(BIGINT))),
+        partial(queue.replace_once, untouched, "start"),
         partial(_enter_in_ledger, updates, folder),
     )
 
     stored = queue.read().drop("update_count")
     named = updates.select("alert_id").distinct()
     changes = latest_changes(narrowed(ledger, named), F.count("*").alias("update_count"))
-    rebuilt = apply_changes(stored, changes.join(named, "alert_id"), "inner")
-    run_together(
-        spark, partial(queue.upsert, rebuilt), partial(_quarantine, updates, stored, folder)
+    rebuilt = materialize(apply_changes(stored, changes.join(named, "alert_id"), "inner"))
+    merged, _ = run_together(
+        spark,
+        partial(queue.upsert, rebuilt, ["alert_id"]),
+        partial(_quarantine, updates, stored, folder),
     )
-    return queue.read()
+    return merged
 
 
 def record_alert_history(alerts: DataFrame, updates: DataFrame, folder: str) -> DataFrame:

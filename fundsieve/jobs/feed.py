@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.errors import VerificationError
@@ -13,7 +13,7 @@ from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import ALERTS, TEXT, TRANSACTIONS, record
-from fundsieve.sources.tables import KeyedTable, LogTable
+from fundsieve.sources.tables import LogTable, SnapshotTable
 
 _KEY = "transaction_id"
 _TARGET = record(*TRANSACTIONS, origin=TEXT)
@@ -24,28 +24,23 @@ def screen_feed_to_alerts(
 ) -> DataFrame:
     """Store the screened transactions, queue an alert for each new hit, and return the queue."""
     spark = feed.sparkSession
-    screened_table = KeyedTable(spark, f"{folder}/screened", [_KEY], TRANSACTIONS)
     queue = LogTable(spark, f"{folder}/alerts", ALERTS)
-    screened = screened_table.upsert(screen_feed(feed, policy))
+    screened = materialize(screen_feed(feed, policy))
+    SnapshotTable(spark, f"{folder}/screened", TRANSACTIONS).upsert(screened, [_KEY])
     queue.append_new(assign_alerts(derive_alerts(screened), policy), [_KEY])
     return queue.read()
 
 
-def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that :func:`upsert_feed` keeps."""
-    return KeyedTable(spark, f"{folder}/transactions", [_KEY], _TARGET)
-
-
 def upsert_feed(
     transactions: DataFrame, feed: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Upsert the screened feed into a table that starts as ``transactions``; return the table.
 
     ``origin`` tells whether a row was ``kept`` from the start, has ``updated`` such a row, or was
-    ``inserted``. Only the feed's rows are written, however large the table is.
+    ``inserted``. The result goes into a new folder, so a run that stops damages nothing.
     """
-    target = transaction_table(feed.sparkSession, folder)
-    target.create_if_missing(transactions.withColumn("origin", F.lit("kept")))
+    target = SnapshotTable(feed.sparkSession, f"{folder}/transactions", _TARGET)
+    target.replace_once(transactions.withColumn("origin", F.lit("kept")), "start")
     before = target.read()
 
     replaced = materialize(
@@ -58,9 +53,9 @@ def upsert_feed(
     )
     origin = F.when(F.col("is_correction"), "updated").otherwise("inserted")
     screened = screen_feed(feed, policy).join(replaced, _KEY, "left").withColumn("origin", origin)
-    written = target.upsert(screened, is_new=F.isnull("old_rows"))
+    written = materialize(screened.select(*_TARGET.names))
 
-    after = target.read()
+    after = target.upsert(written, [_KEY])
     old_rows, rows_before, rows_written, found = side_by_side(
         replaced.agg(or_zero(F.sum("old_rows")).alias("replaced")),
         row_count(before, "before"),

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from fundsieve.operators.baseline import PROFILE, Baseline, compute_baseline
 from fundsieve.operators.drift import batch_reports
 from fundsieve.plans.concurrency import run_together
+from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import BIGINT
-from fundsieve.sources.tables import KeyedTable, SnapshotTable
+from fundsieve.sources.tables import SnapshotTable
 
 _LOG = logging.getLogger(__name__)
 
@@ -23,9 +24,9 @@ def profile_table(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{folder}/profile", PROFILE, "json")
 
 
-def report_table(spark: SparkSession, folder: str) -> KeyedTable:
+def report_table(spark: SparkSession, folder: str) -> SnapshotTable:
     """The monitor's reports, one per batch, each with its check results and drift alerts."""
-    return KeyedTable(spark, f"{folder}/reports", ["batch_id"])
+    return SnapshotTable(spark, f"{folder}/reports")
 
 
 def save_baseline(profile: DataFrame, folder: str) -> None:
@@ -66,7 +67,9 @@ def run_monitoring(
 
     def report() -> DataFrame:
         baseline = None if set_baseline else load_baseline(spark, baseline_folder)
-        return report_table(spark, folder).upsert(batch_reports(batches, baseline, run_at, policy))
+        reports = materialize(batch_reports(batches, baseline, run_at, policy))
+        report_table(spark, folder).upsert(reports, ["batch_id"])
+        return reports
 
     def profile() -> None:
         save_baseline(compute_baseline(batches, run_at, policy), baseline_folder)

@@ -13,16 +13,16 @@ from fundsieve.errors import VerificationError
 from fundsieve.functions.arithmetic import or_false, or_zero
 from fundsieve.functions.rules import is_open
 from fundsieve.jobs.alert_queue import merge_alert_updates
-from fundsieve.jobs.feed import transaction_table, upsert_feed
+from fundsieve.jobs.feed import upsert_feed
 from fundsieve.operators.quality import quality_issues
 from fundsieve.operators.risk import COUNTS, VERDICT, customer_risk_scores
 from fundsieve.operators.screening import assign_alerts, derive_alerts, flag_transactions
 from fundsieve.plans.concurrency import run_together
-from fundsieve.plans.frames import one_row, row_count, side_by_side
+from fundsieve.plans.frames import row_count, side_by_side
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import ALERTS
-from fundsieve.sources.outputs import publish, publish_all
-from fundsieve.sources.tables import LogTable, SnapshotTable
+from fundsieve.sources.outputs import publish, publish_all, publish_manifest, published_tables
+from fundsieve.sources.tables import LogTable
 from fundsieve.sources.warehouse import Book
 
 
@@ -47,7 +47,7 @@ def refresh_book(
 
     Flagged feed transactions that have no alert get one, which updates never touch. The scores show
     each customer's move since ``book``. Feeds and updates may come in several runs, in any order,
-    or twice. A run is published by its very last write, so readers see all its tables or none.
+    or twice. A run's very last write is its manifest, so readers see all its tables or none.
     """
     spark = feed.sparkSession
     transactions, merged = run_together(
@@ -65,21 +65,13 @@ def refresh_book(
         partial(_verify, flag_transactions(feed, policy), queue),
         partial(publish_all, {"scores": scores, "quality_issues": issues}, folder),
     )
-    versions = {name: table.version() for name, table in _tables(spark, folder).items()}
-    publish(one_row(spark, run_date=run_date, **versions), f"{folder}/published")
+    publish_manifest(spark, folder, Refreshed._fields, run_date=run_date)
     return last_refresh(spark, folder)
 
 
 def last_refresh(spark: SparkSession, folder: str) -> Refreshed:
     """The tables as the last complete run left them."""
-    versions = SnapshotTable(spark, f"{folder}/published").read().first()
-    tables = _tables(spark, folder).items()
-    return Refreshed(**{name: table.as_of(versions[name]).read() for name, table in tables})
-
-
-def _tables(spark: SparkSession, folder: str) -> dict:
-    snapshots = {name: SnapshotTable(spark, f"{folder}/{name}") for name in Refreshed._fields}
-    return {**snapshots, "transactions": transaction_table(spark, folder)}
+    return Refreshed(*published_tables(spark, folder, Refreshed._fields))
 
 
 def _raise_alerts(

@@ -100,13 +100,10 @@ def analyst_workload(alerts: DataFrame) -> DataFrame:
     )
 
 
-def moved_workload(workload: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:
-    """An :func:`analyst_workload` less some alerts and plus others. Emptied groups vanish."""
-    taken_off = analyst_workload(leaving).withColumns(
-        {name: -F.col(name) for name in ("alert_count", "total_amount")}
-    )
+def moved_workload(workload: DataFrame, moves: DataFrame) -> DataFrame:
+    """An :func:`analyst_workload` plus signed counts and amounts. Emptied groups vanish."""
     return (
-        stack(workload, taken_off, analyst_workload(arriving))
+        stack(workload, moves)
         .groupBy("assigned_to", "status")
         .agg(
             F.sum("alert_count").alias("alert_count"),

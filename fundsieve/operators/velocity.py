@@ -6,7 +6,7 @@ shuffled, so a customer with a third of all rows costs a window no more than any
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fundsieve.functions.dates import trailing_days
@@ -87,21 +87,41 @@ def top_velocity(bursts: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def burst_windows(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every window, starting on any day, that holds the minimum of one customer's transactions.
+    """Every window, starting on any day, that holds the minimum of one customer's transactions."""
+    return bursts_in_panes(day_panes(transactions, policy), policy)
 
-    It is a single aggregation, so it runs on a stream too.
+
+def day_panes(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each customer's count for each day, as the ``days`` of a ``period`` as long as a window.
+
+    It is a single aggregation, so it runs on a stream too. A transaction is counted once but also
+    touches the periods on both sides, so that an update comes with all days of its windows.
     """
-    day, reach = F.unix_date("transaction_date"), policy.window_days - 1
+    day, length, shift = F.unix_date("transaction_date"), policy.window_days, F.col("shift")
+    slot = F.when(shift == 0, F.pmod(day, F.lit(length)))
     return (
         with_customer_and_date(transactions)
-        .withColumn("start_no", F.explode(F.sequence(day - reach, day)))
-        .groupBy("customer_id", "start_no")
-        .agg(F.count("*").alias("txn_count"))
+        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("customer_id", (F.floor(day / length) + shift).cast("int").alias("period"))
+        .agg(F.array(*(F.count_if(slot == n) for n in range(length))).alias("days"))
+    )
+
+
+def bursts_in_panes(panes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The burst windows that start in those :func:`day_panes` whose next period is there too."""
+    length, history = policy.window_days, Window.partitionBy("customer_id").orderBy("period")
+    is_followed = F.lead("period").over(history) == F.col("period") + 1
+    both_periods = F.concat("days", F.lead("days").over(history))
+    sums = (sum(F.col("days")[first + n] for n in range(length)) for first in range(length))
+    start_no = F.col("period") * length + F.col("slot")
+    return (
+        panes.withColumn("days", F.when(is_followed, both_periods))
+        .select("customer_id", "period", F.posexplode(F.array(*sums)).alias("slot", "txn_count"))
         .where(F.col("txn_count") >= policy.velocity_min_count)
         .select(
             "customer_id",
-            F.date_from_unix_date("start_no").alias("window_start"),
-            F.date_from_unix_date(F.col("start_no") + reach).alias("window_end"),
+            F.date_from_unix_date(start_no).alias("window_start"),
+            F.date_from_unix_date(start_no + (length - 1)).alias("window_end"),
             "txn_count",
         )
     )

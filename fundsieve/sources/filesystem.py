@@ -34,11 +34,20 @@ class Folder:
         entries = self._filesystem.globStatus(self._path.suffix(f"/*/{name}")) or []
         return {entry.getPath().getParent().getName() for entry in entries}
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def move(self, name: str, target: Folder) -> None:
+        """Let a file of this folder appear whole in another on the same storage."""
+        if not self._filesystem.rename(*(at._path.suffix(f"/{name}") for at in (self, target))):
+            raise OSError(f"{name} could not be moved to {target._path.toString()}")
+
+    def create(self) -> None:
+        """Create the folder, which must be new."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._filesystem.mkdirs(self._path)
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.create()
         self._filesystem.deleteOnExit(self._path)
 
     def delete(self) -> None:

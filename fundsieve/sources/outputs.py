@@ -1,13 +1,14 @@
-"""Publishing the parts of a report."""
+"""Publishing the parts of a report, one by one or all together."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.plans.concurrency import run_together
+from fundsieve.plans.frames import one_row
 from fundsieve.sources.tables import SnapshotTable
 
 
@@ -21,3 +22,22 @@ def publish_all(parts: Mapping[str, DataFrame], folder: str) -> dict[str, DataFr
     spark = next(iter(parts.values())).sparkSession
     writes = (partial(publish, rows, f"{folder}/{name}") for name, rows in parts.items())
     return dict(zip(parts, run_together(spark, *writes)))
+
+
+def publish_manifest(
+    spark: SparkSession, folder: str, names: Iterable[str], **facts: object
+) -> None:
+    """Declare that the latest versions of these snapshot tables in ``folder`` belong together.
+
+    The manifest is one JSON record under ``published``, with the ``facts`` and each table's plain
+    Parquet folder. Whoever goes by it sees all tables of one run, whatever later runs have begun.
+    """
+    paths = {name: SnapshotTable(spark, f"{folder}/{name}").location() for name in names}
+    relative = {name: path.removeprefix(f"{folder}/") for name, path in paths.items()}
+    publish(one_row(spark, **facts, **relative), f"{folder}/published", "json")
+
+
+def published_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> list[DataFrame]:
+    """The tables that the last complete :func:`publish_manifest` names."""
+    manifest = SnapshotTable(spark, f"{folder}/published", file_format="json").read().first()
+    return [spark.read.parquet(f"{folder}/{manifest[name]}") for name in names]

@@ -9,25 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from copy import copy
 from itertools import islice
-from math import inf
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundsieve.errors import InputError
-from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join, narrowed
-from fundsieve.plans.scratch import with_true_size
-from fundsieve.schemas import BOOLEAN, record
 from fundsieve.sources.filesystem import Folder
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(.+)")
 _SNAPSHOT = "snapshot"
-_IS_NEW = "_is_new"
 
 
 class _Commit(NamedTuple):
@@ -54,7 +47,6 @@ class _Table:
         self._folder = Folder(spark, folder)
         self._schema = schema
         self._format = file_format
-        self._last_visible = inf
 
     def exists(self) -> bool:
         """Whether the table has a complete commit."""
@@ -68,12 +60,6 @@ class _Table:
         """The number of the last complete commit, or 0."""
         return next((commit.number for commit in self._commits()), 0)
 
-    def as_of(self, version: int) -> Self:
-        """The table as it stood at a :meth:`version`, for reading."""
-        earlier = copy(self)
-        earlier._last_visible = version
-        return earlier
-
     def last_commit(self) -> DataFrame:
         """The rows of the last complete commit."""
         return self._load(list(islice(self._commits(), 1)))
@@ -81,8 +67,7 @@ class _Table:
     def _attempts(self) -> list[_Commit]:
         """All commits that were ever begun, newest first."""
         matches = map(_COMMIT_NAME.fullmatch, reversed(self._folder.children()))
-        attempts = (_Commit(int(match[1]), match[2]) for match in matches if match)
-        return [attempt for attempt in attempts if attempt.number <= self._last_visible]
+        return [_Commit(int(match[1]), match[2]) for match in matches if match]
 
     def _labelled(self, label: str) -> list[_Commit]:
         attempts = (attempt for attempt in self._attempts() if attempt.label == label)
@@ -130,6 +115,16 @@ class SnapshotTable(_Table):
         """Like :meth:`replace`, unless an earlier run did so under the same label."""
         return self._commit_once(rows, label)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Write the table anew with ``rows`` in the place of all rows with their keys; return it.
+
+        ``rows`` is read twice, so it should be stored.
+        """
+        if self.exists():
+            kept = lookup_join(self.read(), rows.select(*key), key, "left_anti")
+            rows = rows.unionByName(kept)
+        return self.replace(rows)
+
     def location(self) -> str:
         """The folder with the files of the last complete version."""
         return f"{self._path}/{next(self._commits()).name}"
@@ -161,86 +156,3 @@ class LogTable(_Table):
         """All rows appended so far."""
         complete = self._folder.children_holding("_SUCCESS")
         return self._load([attempt for attempt in self._attempts() if attempt.name in complete])
-
-
-class KeyedTable(_Table):
-    """A table whose rows are replaced by key.
-
-    An upsert writes only the rows it is given; reading lays them over the last snapshot. After
-    ``max_upserts`` of them a new snapshot is written, which bounds the cost of a read.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        schema: StructType | None = None,
-        max_upserts: int = 16,
-    ) -> None:
-        super().__init__(spark, folder, schema and record(*schema, **{_IS_NEW: BOOLEAN}))
-        self._key = list(key)
-        self._max_upserts = max_upserts
-
-    def create_if_missing(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``, in which a key may repeat, unless it already exists."""
-        if not self.exists():
-            self._take_snapshot(rows)
-
-    def upsert(self, rows: DataFrame, is_new: Column | bool = False) -> DataFrame:
-        """Put ``rows``, one per non-null key, in the place of all stored rows with those keys.
-
-        ``is_new`` marks rows whose key is known not to be in the table. Readers need not look for
-        those in the snapshot, and the remaining keys are often few enough to broadcast. Returns
-        the given rows as stored.
-        """
-        stored = self._commit(rows.withColumn(_IS_NEW, F.lit(is_new)), "upsert")
-        _, upserts = self._live_commits()
-        if len(upserts) > self._max_upserts:
-            self._take_snapshot(self.read())
-        return stored.drop(_IS_NEW)
-
-    def read(self) -> DataFrame:
-        """The table as of its last complete commit."""
-        snapshot, upserts = self._live_commits()
-        rows = self._latest_per_key(upserts) if upserts else self._load(snapshot)
-        if snapshot and upserts:
-            replaced = with_true_size(self._load(upserts).where(~F.col(_IS_NEW)).select(*self._key))
-            kept = lookup_join(self._load(snapshot), replaced, self._key, "left_anti")
-            rows = rows.unionByName(kept)
-        return rows.drop(_IS_NEW)
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows with the given keys, in a table with one row per key.
-
-        Other rows are dropped as they are read, so the work after that follows the keys' number.
-        """
-        snapshot, upserts = self._live_commits()
-        found = self._versions([*snapshot, *upserts]).join(keys, self._key, "left_semi")
-        return self._newest(found).drop(_IS_NEW)
-
-    def _take_snapshot(self, rows: DataFrame) -> None:
-        self._commit(rows.withColumn(_IS_NEW, F.lit(False)), _SNAPSHOT)
-
-    def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:
-        """The last snapshot, if there is one, and the upserts after it."""
-        upserts = []
-        for commit in self._commits():
-            if commit.label == _SNAPSHOT:
-                return [commit], upserts
-            upserts.append(commit)
-        return [], upserts
-
-    def _latest_per_key(self, upserts: Sequence[_Commit]) -> DataFrame:
-        return self._load(upserts) if len(upserts) == 1 else self._newest(self._versions(upserts))
-
-    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
-        return stack(*(self._load([c]).withColumn("_commit", F.lit(c.number)) for c in commits))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_commit"))
-        return (
-            versions.withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_commit", "_age")
-        )

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import nullcontext
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fundsieve.functions.arithmetic import or_zero
 from fundsieve.functions.rules import is_high_value
-from fundsieve.operators.alerts import alert_kpis, analyst_workload, latest_changes, moved_workload
+from fundsieve.operators.alerts import alert_kpis, analyst_workload, moved_workload
 from fundsieve.operators.risk import VERDICT
 from fundsieve.operators.screening import assign_alerts, derive_alerts, flag_transactions
-from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.scratch import temporary_table
+from fundsieve.plans.sizes import is_small
 from fundsieve.schemas import ALERTS
+from fundsieve.sources.change_feed import ChangeFeed
 from fundsieve.sources.outputs import publish
-from fundsieve.sources.tables import KeyedTable, LogTable, SnapshotTable
+from fundsieve.sources.tables import LogTable, SnapshotTable
 from fundsieve.streaming.copies import first_arrivals
 from fundsieve.streaming.job import StreamJob, log_delivery
+from fundsieve.streaming.moves import GROUP, MOVES, signed_moves
 
 
 class AlertStream(StreamJob):
@@ -50,17 +55,26 @@ class HighValueStream(StreamJob):
     def _notices(self) -> LogTable:
         return LogTable(self.spark, f"{self.folder}/notices")
 
-    def start(self, feed: DataFrame, scores: DataFrame) -> StreamingQuery:
-        """Store the customers' ``scores``, then start on a stream of transactions."""
+    def start(
+        self, feed: DataFrame, scores: DataFrame, on_stored: Callable[[int], None] | None = None
+    ) -> StreamingQuery:
+        """Store the customers' ``scores``, then start on a stream of transactions.
+
+        ``on_stored`` is called with each delivery's number as soon as its notices can be read.
+        """
         scores = publish(scores.select("customer_id", *VERDICT), f"{self.folder}/scores")
         shown = ("transaction_id", "customer_id", "transaction_date", "amount_cad")
 
         def announce(rows: DataFrame, delivery: int) -> None:
-            with temporary_table(self.spark, rows) as arrived:
+            # The rows may be read only once, and a join that is not broadcast samples them first.
+            readable = nullcontext(rows) if is_small(scores) else temporary_table(self.spark, rows)
+            with readable as arrived:
                 notices = lookup_join(arrived, scores, "customer_id").select(
                     *shown, *VERDICT, F.lit(delivery).cast("bigint").alias("delivery")
                 )
-                self._notices.append_once(notices, f"delivery-{delivery}")
+                log_delivery(self._notices, notices, delivery)
+            if on_stored:
+                on_stored(delivery)
 
         high_value = feed.where(is_high_value(self.policy)).select(*shown)
         return self._on_each_delivery(first_arrivals(high_value), "append", announce)
@@ -96,45 +110,32 @@ class WorkloadStream(StreamJob):
     def _workload(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/workload")
 
+    @cached_property
+    def _moves(self) -> ChangeFeed:
+        return ChangeFeed(self.spark, f"{self.folder}/moves", MOVES)
+
     def start(self, updates: DataFrame, queue: DataFrame) -> StreamingQuery:
-        """Start on a stream of updates to the stored ``queue``.
+        """Start on a stream of updates to ``queue``, which is read on the first start only.
 
-        The state is each alert as it was stored, with its latest status and owner. A delivery takes
-        the alerts that it changes off their old totals and adds them to their new ones.
+        The state is each alert's amount, status and owner. The stream's output is signed moves,
+        and a delivery adds only its own moves to the last workload.
         """
-        placed = KeyedTable(self.spark, f"{self.folder}/changed_alerts", ["alert_id"])
-        self._workload.replace_once(analyst_workload(queue), "start")
-        group = ("assigned_to", "status")
-
-        def republish(rows: DataFrame, delivery: int) -> None:
-            with temporary_table(self.spark, rows) as changed:
-                before = changed.withColumn("group", F.col("stored_group"))
-                if placed.exists():
-                    known = placed.look_up(changed.select("alert_id"))
-                    before = changed.drop("group").join(known, "alert_id", "left")
-                workload = moved_workload(
-                    self._workload.read(),
-                    leaving=_in_group(before, F.coalesce("group", "stored_group")),
-                    arriving=_in_group(changed, F.col("group")),
-                )
-                # In this order, a replay finds either the old groups or the finished workload.
-                self._workload.replace_once(workload, f"delivery-{delivery}")
-                placed.upsert(changed.select("alert_id", "group"))
-
-        stored = queue.select("alert_id", "amount_cad", F.struct(*group).alias("stored_group"))
-        carried = (F.max(name).alias(name) for name in ("amount_cad", "stored_group"))
-        current = (F.coalesce(f"new_{name}", f"stored_group.{name}").alias(name) for name in group)
-        alerts = (
-            latest_changes(stack(updates, self._as_stream(stored, "queue")), *carried)
-            .where("stored_group IS NOT NULL AND coalesce(new_status, new_assigned_to) IS NOT NULL")
-            .select(*stored.columns, F.struct(*current).alias("group"))
-        )
-        return self._on_each_delivery(alerts, "update", republish)
+        at_start = self._workload.replace_once(analyst_workload(queue), "start")
+        (queue_size,) = at_start.agg(or_zero(F.sum("alert_count"))).first()
+
+        def republish(moves: DataFrame, delivery: int) -> None:
+            self._moves.record(moves, delivery)
+            workload = moved_workload(self._workload.read(), self._moves.of_delivery(delivery))
+            self._workload.replace_once(workload, f"delivery-{delivery}")
+
+        stored = self._as_stream(queue.select("alert_id", "amount_cad", *GROUP), "queue")
+        moves = signed_moves(updates, stored, queue_size)
+        return self._on_each_delivery(moves, "append", republish)
 
     def result(self) -> DataFrame:
         """The current workload."""
         return self._workload.read()
 
-
-def _in_group(alerts: DataFrame, group: Column) -> DataFrame:
-    return alerts.select(group.alias("group"), "amount_cad").select("group.*", "amount_cad")
+    def moves(self, after: int = -1) -> DataFrame:
+        """The alerts that each ``delivery`` after the given one took out of and into groups."""
+        return self._moves.read(after)

@@ -12,12 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from fundsieve.functions.dates import utc_date
 from fundsieve.functions.rules import is_structuring_hit
 from fundsieve.operators.structuring import structuring_activity
-from fundsieve.operators.velocity import burst_windows
-from fundsieve.sources.tables import KeyedTable, LogTable
+from fundsieve.operators.velocity import bursts_in_panes, day_panes
+from fundsieve.schemas import BIGINT, DATE, MONEY, MONEY_TOTAL, TEXT, record
+from fundsieve.sources.change_feed import ChangeFeed
+from fundsieve.sources.tables import LogTable
 from fundsieve.streaming.copies import first_arrivals
 from fundsieve.streaming.job import QueryGroup, StreamJob, log_delivery
 
 _PLACED = ("transaction_id", "customer_id", "transaction_date")
+_SUSPECTS = record(
+    customer_id=TEXT,
+    txn_count=BIGINT,
+    total_amount=MONEY_TOTAL,
+    avg_amount=MONEY,
+    first_txn=DATE,
+    last_txn=DATE,
+)
+_BURSTS = record(customer_id=TEXT, window_start=DATE, window_end=DATE, txn_count=BIGINT)
 
 
 class StructuringStream(StreamJob):
@@ -27,28 +38,27 @@ class StructuringStream(StreamJob):
     """
 
     @cached_property
-    def _suspects(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/suspects", ["customer_id"])
+    def _suspects(self) -> ChangeFeed:
+        return ChangeFeed(self.spark, f"{self.folder}/suspects", _SUSPECTS)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of transactions that may be delivered more than once."""
         hits = feed.where(is_structuring_hit(self.policy))
         new_hits = first_arrivals(hits.select(*_PLACED, "transaction_type", "amount_cad"))
         suspects = structuring_activity(new_hits, self.policy)
-        return self._on_each_delivery(
-            suspects, "update", lambda changed, _: self._suspects.upsert(changed)
-        )
+        return self._on_each_delivery(suspects, "update", self._suspects.record)
 
     def result(self) -> DataFrame:
         """The current suspects."""
-        return self._suspects.read()
+        return self._suspects.latest("customer_id")
 
 
 @dataclass
 class VelocityStream(StreamJob):
     """Keeps every burst window current, taking rows dated up to ``max_days_late`` before posting.
 
-    The state is the transaction ids and a count for each customer and window.
+    The state is the transaction ids and one count for each customer and day. A delivery brings
+    forth the counts around the days that it changes, and the windows are summed from those.
     """
 
     max_days_late: int = 30
@@ -58,25 +68,28 @@ class VelocityStream(StreamJob):
         return LogTable(self.spark, f"{self.folder}/set_aside")
 
     @cached_property
-    def _bursts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/bursts", ["customer_id", "window_start"])
+    def _bursts(self) -> ChangeFeed:
+        return ChangeFeed(self.spark, f"{self.folder}/bursts", _BURSTS)
 
     def start(self, feed: DataFrame) -> QueryGroup:
         """Start counting, and the side output, on transactions that may come more than once."""
         checked = feed.withColumn("problem", self._problem())
         usable = first_arrivals(checked.where(F.isnull("problem")).select(*_PLACED))
         unusable = first_arrivals(checked.where(F.isnotnull("problem")))
-        bursts = burst_windows(usable, self.policy)
         put_aside = partial(log_delivery, self._set_aside)
+
+        def record_bursts(panes: DataFrame, delivery: int) -> None:
+            self._bursts.record(bursts_in_panes(panes, self.policy), delivery)
+
         return QueryGroup(
             self.spark,
-            self._on_each_delivery(bursts, "update", lambda rows, _: self._bursts.upsert(rows)),
+            self._on_each_delivery(day_panes(usable, self.policy), "update", record_bursts),
             self._on_each_delivery(unusable, "append", put_aside, "set_aside_checkpoint"),
         )
 
     def result(self) -> DataFrame:
         """The bursts so far, including windows that are still open."""
-        return self._bursts.read()
+        return self._bursts.latest("customer_id", "window_start")
 
     def set_aside(self) -> DataFrame:
         """Each unusable transaction once, with its ``problem``."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundsieve.plans.concurrency import run_together
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.sources.tables import LogTable, SnapshotTable
-from fundsieve.streaming.sources import inbox
+from fundsieve.streaming.state import off_heap_state
 
 
 @dataclass
@@ -41,22 +41,23 @@ class StreamJob:
         once, because reading them is what commits the state.
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.folder}/{checkpoint}")
-            .trigger(**trigger)
-            .foreachBatch(store)
-            .start()
-        )
+        with off_heap_state(stream.sparkSession):
+            return (
+                stream.writeStream.outputMode(output_mode)
+                .option("checkpointLocation", f"{self.folder}/{checkpoint}")
+                .trigger(**trigger)
+                .foreachBatch(store)
+                .start()
+            )
 
     def _as_stream(self, table: DataFrame, name: str) -> DataFrame:
-        """A fixed table as a stream that brings it once in the job's life.
+        """A fixed table as a stream that brings all of it in the job's first delivery.
 
         Aggregated together with the live rows, it ends up in the state and is never scanned again.
         """
         stored = SnapshotTable(self.spark, f"{self.folder}/{name}")
         stored.replace_once(table, "start")
-        return inbox(self.spark, stored.location(), table.schema)
+        return self.spark.readStream.schema(table.schema).parquet(stored.location())
 
 
 class QueryGroup:

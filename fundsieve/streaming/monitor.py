@@ -15,7 +15,7 @@ from fundsieve.operators.drift import drift_measures, reports_of
 from fundsieve.operators.quality import fault_counts
 from fundsieve.plans.frames import stack
 from fundsieve.plans.scratch import temporary_table
-from fundsieve.sources.tables import KeyedTable
+from fundsieve.sources.tables import SnapshotTable
 from fundsieve.streaming.copies import first_arrivals
 from fundsieve.streaming.job import StreamJob
 
@@ -30,7 +30,7 @@ class MonitorStream(StreamJob):
     """
 
     @cached_property
-    def _reports(self) -> KeyedTable:
+    def _reports(self) -> SnapshotTable:
         return report_table(self.spark, self.folder)
 
     def start(self, batches: DataFrame, baseline_folder: str) -> StreamingQuery:
@@ -42,7 +42,8 @@ class MonitorStream(StreamJob):
                 ids = changed.where("counts_ids").select("batch_id", "distinct_ids")
                 counted = changed.where("NOT counts_ids").drop("distinct_ids")
                 measured = counted.join(ids, "batch_id")
-                self._reports.upsert(reports_of(measured, baseline, datetime.now(UTC), self.policy))
+                reports = reports_of(measured, baseline, datetime.now(UTC), self.policy)
+                self._reports.upsert(reports, ["batch_id"])
 
         # A stream can be aggregated only once, so each batch's new ids form a second group. The
         # rows without an id make that group report with the first, even if no id is new.

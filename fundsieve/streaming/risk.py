@@ -11,9 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.operators.risk import COUNTS, RATING_POINTS, VERDICT, risk_events, with_risk_score
 from fundsieve.plans.frames import stack
-from fundsieve.sources.tables import KeyedTable
+from fundsieve.schemas import RISK_SCORES, record
+from fundsieve.sources.change_feed import ChangeFeed
 from fundsieve.streaming.job import StreamJob
 
+_SCORES = record(*(RISK_SCORES[name] for name in ("customer_id", *COUNTS, *VERDICT)))
+
 
 class RiskScoreStream(StreamJob):
     """Keeps the score of every active customer current.
@@ -22,8 +25,8 @@ class RiskScoreStream(StreamJob):
     """
 
     @cached_property
-    def _scores(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/scores", ["customer_id"])
+    def _scores(self) -> ChangeFeed:
+        return ChangeFeed(self.spark, f"{self.folder}/scores", _SCORES)
 
     def start(
         self, transactions: DataFrame, alerts: DataFrame, customers: DataFrame
@@ -44,9 +47,12 @@ class RiskScoreStream(StreamJob):
             .where("is_active AND rating_no IS NOT NULL")
             .withColumn("risk_rating", F.get(ratings, F.col("rating_no") - 1))
         )
-        scores = with_risk_score(features).select("customer_id", *COUNTS, *VERDICT)
-        return self._on_each_delivery(scores, "update", lambda rows, _: self._scores.upsert(rows))
+        return self._on_each_delivery(with_risk_score(features), "update", self._scores.record)
 
     def result(self) -> DataFrame:
         """The current scores."""
-        return self._scores.read()
+        return self._scores.latest("customer_id")
+
+    def changes(self, after: int = -1) -> DataFrame:
+        """The scores as each ``delivery`` after the given one changed them."""
+        return self._scores.read(after)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,8 @@ def test_a_refresh_shows_all_of_its_tables_or_none(spark, make, folder):
     with stopping_at("/scores/", after_writing=True):
         refresh_book(book, new_hit, stray, folder, day(9))
     assert state() == (1, 1, (10, "Low", 50, "Medium", True, 0, 1))
+    (manifest,) = spark.read.json(f"{folder}/published/*").collect()
+    assert pq.read_table(f"{folder}/{manifest['transactions']}")["amount_cad"].to_pylist() == [5]
 
     tables = refresh_book(book, correction, stray, folder, day(0))
     assert state() == (2, 2, (25, "Low", 50, "Medium", True, 1, 2))

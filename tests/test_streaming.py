@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundsieve import Warehouse
 from fundsieve.jobs.monitor import save_baseline
@@ -20,7 +22,7 @@ from fundsieve.streaming.risk import RiskScoreStream
 from fundsieve.streaming.sources import inbox, replay
 from tests.comparison import assert_rows, stored_plans
 from tests.failures import stopping_at
-from tests.tables import Make, amounts, cash, day, instant, write_file
+from tests.tables import BIGGEST_AMOUNT, Make, amounts, cash, day, instant, on_days, write_file
 
 
 @pytest.fixture(scope="module")
@@ -173,7 +175,7 @@ def test_a_batch_in_two_deliveries_gets_one_report_on_all_its_rows(spark, delive
     )
 
 
-@pytest.mark.parametrize("stop", ["-delivery-", "/changed_alerts/"])
+@pytest.mark.parametrize("stop", ["-delivery-", "/moves/"])
 def test_a_replayed_delivery_moves_an_alert_once(spark, deliver, folder, stop):
     job, queue = WorkloadStream(spark, folder), Make(spark).alerts({"assigned_to": None}, {})
     job.start(deliver("alert_updates", {"status": "Waiting"}), queue).awaitTermination()
@@ -183,6 +185,10 @@ def test_a_replayed_delivery_moves_an_alert_once(spark, deliver, folder, stop):
         job.start(stream, queue).awaitTermination()
     job.start(stream, queue).awaitTermination()
     assert_rows(job.result(), [(None, "Closed", 1, 100), ("Analyst A", "Under Review", 1, 100)])
+    assert_rows(
+        job.moves(after=0),
+        [("A00001", None, "Waiting", -1, -100, 1), ("A00001", None, "Closed", 1, 100, 1)],
+    )
 
 
 def test_thirty_equal_deliveries_each_take_the_same_work(spark, deliver, tmp_path, folder):
@@ -215,10 +221,59 @@ def test_thirty_equal_deliveries_each_take_the_same_work(spark, deliver, tmp_pat
         busy = [progress for progress in query.recentProgress if progress.numInputRows]
         work = [tuple(state.numRowsUpdated for state in step.stateOperators) for step in busy]
         assert len(work) == 30 and len(set(work[1:])) == 1
-    # No aggregation reads stored rows, but for the workload's totals and the alerts that it moves.
+    # No aggregation reads stored rows, but for the last workload and one delivery's own moves.
     aggregating = "".join(plan for plan in plans if "Aggregate" in plan)
-    tables = set(re.findall(rf"{folder}/\w+/(\w+)/", aggregating))
-    assert tables == {"workload", "changed_alerts"}
+    assert set(re.findall(rf"{folder}/\w+/(\w+)/", aggregating)) == {"workload", "moves"}
+    moves_read = re.findall(r"/moves/changes(.*)\]", aggregating)
+    assert moves_read == [f"/delivery={n}" for n in deliveries]
 
     totals = ("txn_count", "txn_count", "total_records", "total_txns", "alert_count")
     assert [job.result().first()[name] for job, name in zip(jobs, totals)] == [180] * 4 + [30]
+
+
+def test_ids_are_kept_off_the_heap_and_survive_restarts_in_changelogs(spark, tmp_path, folder):
+    job, source = MonitorStream(spark, folder), str(tmp_path / "in")
+    template, runtime = Make(spark).batches({}), spark._jvm.java.lang.Runtime.getRuntime()
+
+    def heap_after(ids: int) -> int:
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(ids)))
+        rows = template.withColumn("n", numbers).withColumn("transaction_id", F.hex("n"))
+        rows.drop("n").write.mode("append").parquet(source)
+        query = job.start(inbox(spark, source, template.schema), f"{folder}/no baseline")
+        query.awaitTermination()
+        for state in query.lastProgress.stateOperators:
+            assert "rocksdbSstFileSize" in state.customMetrics
+        runtime.gc()
+        return runtime.totalMemory() - runtime.freeMemory()
+
+    # On the heap, these ids would take more than 100 MB.
+    few, many = heap_after(10), heap_after(300_000)
+    assert many - few < 30 * 2**20
+    assert_rows(job.result().select("total_records", "failed_checks"), [(300_010, 1)])
+    kinds = {path.suffix for path in Path(folder, "checkpoint", "state").rglob("*")}
+    assert ".changelog" in kinds and ".delta" not in kinds
+    assert not any("stateStore" in name for name in spark.conf.getAll)
+
+
+def test_the_velocity_state_counts_each_transaction_on_one_day_only(spark, deliver, folder):
+    job, days = VelocityStream(spark, folder), [1, 1, 2, 5, 7, 8, 8, 9, 13, 14, 14, 15, 20]
+    rows = [{**row, "transaction_id": str(n)} for n, row in enumerate(on_days(*days))]
+    for part in (rows[::2], rows[1::2]):
+        job.start(deliver("txn_feed", *part)).awaitTermination()
+    counts = {first: sum(first <= n < first + 7 for n in days) for first in range(-6, 21)}
+    assert_rows(job.result(), [("C1", day(n), day(n + 6), c) for n, c in counts.items() if c >= 5])
+
+    panes = spark.read.format("statestore").load(f"{folder}/checkpoint").collect()
+    held = [count for pane in panes for count in pane["value"] if count]
+    assert sorted(held) == sorted(Counter(days).values())
+
+
+def test_a_flood_of_updates_moves_an_alert_once_and_idle_ones_move_none(spark, deliver, folder):
+    job, queue = WorkloadStream(spark, folder), Make(spark).alerts(*amounts(BIGGEST_AMOUNT, 5))
+    flood = [{"changed_at": instant(1), "status": f"step {n}"} for n in range(25_000)]
+    idle = [{"alert_id": "A00002", "status": "Under Review"}, {"alert_id": "?", "status": "Closed"}]
+    job.start(deliver("alert_updates", *flood, *idle), queue).awaitTermination()
+    assert_rows(
+        job.moves().select("status", "alert_count", "total_amount"),
+        [("Under Review", -1, -BIGGEST_AMOUNT), ("step 24999", 1, BIGGEST_AMOUNT)],
+    )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from fundsieve.errors import InputError
-from fundsieve.sources.tables import KeyedTable, LogTable, SnapshotTable
-from tests.comparison import assert_rows
+from fundsieve.errors import InputError, VerificationError
+from fundsieve.sources.change_feed import ChangeFeed
+from fundsieve.sources.tables import LogTable, SnapshotTable
+from tests.comparison import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -57,16 +61,35 @@ def test_log_adds_only_new_keys(spark, folder, rows):
     assert_rows(log.read(), [(1, "first"), (2, "first"), (3, "second")])
 
 
-@pytest.mark.parametrize("max_upserts", [1, 16], ids=["compacting", "layered"])
-def test_upserts_replace_all_rows_of_a_key(spark, folder, rows, max_upserts):
-    table = KeyedTable(spark, folder, ["key"], max_upserts=max_upserts)
-    table.create_if_missing(rows("start", 1, 1, 2, 2))
-    table.upsert(rows("a", 2, 3))
-    fail_halfway(table.upsert, rows("broken", 1))
-    table.upsert(rows("b", 3, 4))
-    table.create_if_missing(rows("ignored", 9))
-    table.upsert(rows("c", 4))
+def test_upserts_replace_all_rows_of_a_key(spark, folder, rows):
+    table = SnapshotTable(spark, folder)
+    upsert = partial(table.upsert, key=["key"])
+    table.replace_once(rows("start", 1, 1, 2, 2), "start")
+    upsert(rows("a", 2, 3))
+    fail_halfway(upsert, rows("broken", 1))
+    upsert(rows("b", 3, 4))
+    table.replace_once(rows("ignored", 9), "start")
+    upsert(rows("c", 4))
     assert_rows(
-        KeyedTable(spark, folder, ["key"]).read(),
+        spark.read.parquet(SnapshotTable(spark, folder).location()),
         [(1, "start"), (1, "start"), (2, "a"), (3, "b"), (4, "c")],
     )
+
+
+def test_a_change_feed_hides_a_failed_delivery_and_ignores_a_replayed_one(spark, folder, rows):
+    feed = ChangeFeed(spark, folder, rows("", 0).schema)
+    assert feed.latest("key").collect() == []
+    feed.record(rows("first", 1, 2), 0)
+    fail_halfway(partial(feed.record, delivery=1), rows("broken", 1))
+    assert_rows(feed.latest("key"), [(1, "first"), (2, "first")])
+    feed.record(rows("retried", 2, 3), 1)
+    feed.record(rows("none", 1).limit(0), 2)
+
+    files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+    feed.record(rows("retried", 2, 3), 1)
+    assert {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")} == files
+    assert_rows(feed.latest("key"), [(1, "first"), (2, "retried"), (3, "retried")])
+    assert_rows(feed.read(after=0), [(2, "retried", 1), (3, "retried", 1)])
+    assert "PartitionFilters: [isnotnull(delivery" in plan_of(feed.read(after=0))
+    with pytest.raises(VerificationError):
+        feed.record(rows("more than before", 2, 3, 4), 1)
