@@ -4,19 +4,28 @@ They come from label propagation (Raghavan, Albert and Kumara, 2007) on two leve
 gather into small cores, and the cores then into communities. A tie's strength is the share that
 it has in the transfers of its busier end, so the ties of a hub count for almost nothing. No tie
 is too faint to count: those of a large circle add up, and only their sum is held to a minimum.
+
+A label would creep along a chain one link at a time, so chains of strongest ties are contracted
+first, in a number of jumps that grows with the logarithm of their length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundsieve.network.links import flows, label_ends, transfer_links
 from fundsieve.network.rings import describe_groups
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import lookup_join, repeated_lookups
+from fundsieve.plans.joins import (
+    hot_keys,
+    lookup_join,
+    repeated_lookups,
+    salted_join,
+    watch_hot_keys,
+)
 from fundsieve.plans.scratch import checkpoint, counting, materialize
 
 # Tie strengths are whole multiples of one part in this many, so their sums are exact.
@@ -64,41 +73,81 @@ def _gather(money_flows: DataFrame, *min_pulls: float) -> DataFrame:
     The labels settle under each of the ``min_pulls`` in turn.
     """
     ties = materialize(_ties(money_flows))
-    # Nodes start with the label of their strongest tie, so two that matter most to each other
-    # agree at once.
-    tie_label = F.xxhash64(F.least("node", "peer"), F.greatest("node", "peer"))
-    labels = ties.withColumn("label", tie_label).groupBy("node").agg(_choice(min_pulls[0]))
+    labels, hubs = _contracted(ties, min_pulls[0]), hot_keys(ties, "node")
     with repeated_lookups(ties, "peer") as along_ties:
         for min_pull in min_pulls:
-            labels = _settled(labels, along_ties, min_pull)
-    return materialize(labels)
+            labels = _settled(labels, along_ties, hubs, min_pull)
+    return materialize(labels.select("node", "label"))
+
+
+def _contracted(ties: DataFrame, min_pull: float) -> DataFrame:
+    """Label each node with the tie that it comes to by following strongest ties.
+
+    Such a chain ends at two nodes that matter most to each other. Every jump doubles the stretch
+    that a node has followed. Its ``loyalty`` is just under the strength of its strongest tie.
+    """
+    tie_label = F.xxhash64(F.least("node", "peer"), F.greatest("node", "peer"))
+    chains = (
+        ties.withColumns({"label": tie_label, "ahead": F.xxhash64("peer")})
+        .groupBy("node")
+        .agg(
+            *(_choice(name, "strength", min_pull) for name in ("label", "ahead")),
+            F.greatest(F.max("strength") - 1, F.lit(1)).alias("loyalty"),
+            F.lit(True).alias("jumped"),
+        )
+    )
+    while True:
+        watched, crowded = watch_hot_keys(chains, "ahead")
+        chains, jumped = counting(checkpoint, watched, where=F.col("jumped"))
+        if not jumped:
+            return chains.select("node", "label", "loyalty")
+        onward = chains.selectExpr("xxhash64(node) AS ahead", "struct(label, ahead) AS onward")
+        chains = salted_join(chains, onward.hint("shuffle_hash"), ["ahead"], crowded(), "inner")
+        chains = chains.selectExpr("node", "onward.*", "loyalty", "label <> onward.label AS jumped")
 
 
 def _settled(
-    labels: DataFrame, along_ties: Callable[[DataFrame], DataFrame], min_pull: float
+    labels: DataFrame, along_ties: Callable[[DataFrame], DataFrame], hubs: list, min_pull: float
 ) -> DataFrame:
-    """Let all nodes move at once, again and again.
+    """Let all nodes move at once, again and again, to labels that outpull their loyalty.
 
     With symmetric ties and a fixed order among equal pulls, that always ends at rest or swinging
     between two labellings (Poljak and Sura, 1983). A node that swings takes the lesser of its two
     labels, as do those that it swaps them with.
+
+    A node that sees the labels of two steps ago would choose as it did then. After the first step,
+    votes are therefore counted only on the frontier: at and beside the nodes with any other label.
     """
-    labels, moving = counting(checkpoint, labels.withColumn("previous", F.col("label")))
-    history = [F.max(name).alias(name) for name in ("now", "previous")]
-    while moving:
-        votes = along_ties(labels.selectExpr("node AS peer", "label"))
-        # The least possible vote for its own label keeps a node from moving for no gain.
-        own = labels.selectExpr("node", "label", "1L AS strength", "label AS now", "previous")
-        chosen = (
-            stack(votes, own)
-            .groupBy("node", "label")
-            .agg(F.sum("strength").alias("strength"), *history)
-            .groupBy("node")
-            .agg(_choice(min_pull), *history)
-            .toDF("node", "label", "previous", "before")
-        )
-        labels, moving = counting(checkpoint, chosen, where=F.expr("label <> before"))
-    return labels.select("node", F.least("label", "previous").alias("label"))
+    votes = along_ties(labels.selectExpr("node AS peer", "label"))
+    labels = labels.withColumn("previous", F.col("label"))
+    while True:
+        changes = Observation()
+        counts = (F.count_if(F.col("label") != F.col(then)) for then in ("previous", "before"))
+        labels = checkpoint(_voted(labels, votes, min_pull).observe(changes, *counts))
+        if not all(changes.get.values()):
+            return labels.select("node", F.least("label", "previous").alias("label"), "loyalty")
+
+        news = labels.where("label <> before").selectExpr("node AS peer")
+        frontier = along_ties(news).selectExpr("stack(2, node, peer) AS peer").distinct()
+        current = labels.select("node", "label").hint("shuffle_hash")
+        heard = salted_join(along_ties(frontier), current, ["node"], hubs, "inner")
+        votes = heard.selectExpr("peer AS node", "label", "strength")
+
+
+def _voted(labels: DataFrame, votes: DataFrame, min_pull: float) -> DataFrame:
+    """The next ``label`` of each node with its last two. Without votes it repeats the older one."""
+    own = labels.selectExpr("node", "label", "loyalty", "label AS now", "previous")
+    carried = [F.max(name).alias(name) for name in ("loyalty", "now", "previous")]
+    weight = "coalesce(strength, 0) + coalesce(loyalty, 0)"
+    return (
+        stack(votes, own)
+        .groupBy("node", "label")
+        .agg(F.sum("strength").alias("strength"), *carried)
+        .groupBy("node")
+        .agg(_choice("label", weight, min_pull), *carried)
+        .select("node", F.coalesce("label", "previous"), "loyalty", "now", "previous")
+        .toDF("node", "label", "loyalty", "previous", "before")
+    )
 
 
 def _ties(money_flows: DataFrame) -> DataFrame:
@@ -118,9 +167,9 @@ def _ties(money_flows: DataFrame) -> DataFrame:
     )
 
 
-def _choice(min_pull: float) -> Column:
-    """Aggregate: the ``label`` that pulls a node hardest, or its own if none pulls enough."""
-    # Strength, then the label's low bits to break ties, in one number that needs no sort.
-    strongest = F.max_by("label", F.expr("shiftleft(strength, 31) + (label & 2147483647)"))
-    pulled_enough = F.max("strength") >= min_pull * _FULL_STRENGTH
-    return F.when(pulled_enough, strongest).otherwise(F.xxhash64("node")).alias("label")
+def _choice(name: str, weight: str, min_pull: float) -> Column:
+    """Aggregate: ``name`` of the heaviest ``label``, or the node's hash if none pulls enough."""
+    # Weight, then the label's low bits to break ties, in one number that needs no sort.
+    heaviest = F.max_by(name, F.expr(f"shiftleft({weight}, 31) + (label & 2147483647)"))
+    is_pulled = F.max("strength") >= min_pull * _FULL_STRENGTH
+    return F.when(is_pulled, heaviest).when(~is_pulled, F.xxhash64("node")).alias(name)

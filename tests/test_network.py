@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundsieve import Warehouse
-from fundsieve.network import components, tracing
+from fundsieve.network import communities, components, tracing
 from fundsieve.network.communities import ring_communities
+from fundsieve.network.links import flows, transfer_links
 from fundsieve.network.ranking import network_risk_rank
 from fundsieve.network.rings import circular_flow_groups, fraud_rings
 from fundsieve.network.tracing import layering_trace
@@ -174,6 +175,36 @@ def test_senders_and_receivers_that_swap_labels_end_in_one_community(make):
     assert_rows(found.groupBy("community_id").count(), [("A0000", 15)])
 
 
+def test_a_chain_of_a_thousand_ever_stronger_ties_settles_in_few_steps(spark):
+    # The growth quickens, so each link has a smaller share of its busier end than the one before.
+    links = spark.range(1000).selectExpr(
+        "id AS sender", "id + 1 AS receiver", "bigint(1e9 * exp(id * id / 2e5)) AS transfers"
+    )
+    with patch.object(communities, "checkpoint", wraps=checkpoint) as steps:
+        labels = communities._gather(links, 0, 0.1)
+    sizes = sorted(row["count"] for row in labels.groupBy("label").count().collect())
+    assert sum(sizes) == 1001 and sizes[-1] >= 998
+    assert steps.call_count <= 20
+
+
+def test_only_the_frontier_votes_again_and_that_changes_no_label(spark, data_root):
+    transfers = Warehouse(spark, str(data_root / "sf0.001")).transfers
+    money_flows = checkpoint(flows(transfer_links(transfers, above=0)))
+    with patch.object(communities, "_voted", wraps=communities._voted) as steps:
+        found = communities._gather(money_flows, 0)
+    (start, all_votes, _), (_, last_votes, _) = (steps.call_args_list[n].args for n in (0, -1))
+    assert last_votes.count() < all_votes.count() / 2
+
+    ties, start = communities._ties(money_flows).collect(), start.collect()
+    history = [{row.node: row.label for row in start}]
+    while history[-1] not in history[:-1]:
+        pulls = {row.node: Counter({history[-1][row.node]: row.loyalty}) for row in start}
+        for node, peer, strength in ties:
+            pulls[node][history[-1][peer]] += strength
+        history.append({n: max(p, key=lambda at: (p[at], at % 2**31)) for n, p in pulls.items()})
+    assert_rows(found, [(node, min(history[-2][node], history[-1][node])) for node in history[0]])
+
+
 def test_a_giant_component_spreads_over_tasks_without_adaptive_execution(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
