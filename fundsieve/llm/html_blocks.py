@@ -26,11 +26,14 @@ _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Element names, roles, and words in classes and ids that mark a region of a page. An insert may be
 # an article element itself, which furniture never is. A wrapper is boilerplate too, but some sites
-# put the whole page into one.
+# put the whole page into one, as they do into an element whose class names furniture.
 _ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-_INSERT_NAMES = _ADVERT_NAMES | frozenset(
-    "alert comment comments consent cookie cookies dialog disqus gdpr modal newsletter notice "
-    "popup recommended related replies reply signup subscribe".split()
+_UNMISTAKABLE_NAMES = _ADVERT_NAMES | frozenset(
+    "comment comments disqus gdpr newsletter popup signup subscribe".split()
+)
+_INSERT_NAMES = _UNMISTAKABLE_NAMES | frozenset(
+    "alert consent cookie cookies dialog modal notice recommended related replies reply "
+    "responses".split()
 )
 _FURNITURE_NAMES = frozenset(
     "aside banner breadcrumb breadcrumbs complementary contentinfo copyright footer masthead menu "
@@ -40,6 +43,21 @@ _WRAPPER_NAMES = frozenset("form header sidebar widget".split())
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
+# Words that labels use for the parts and places of a layout.
+_LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box btn button buttons container global icons inner item items "
+    "left link links list media mobile module outer overlay page panel posts primary right section "
+    "site slot stories text this title tools top wrap wrapper".split()
+)
+_BOILERPLATE_NAMES = _INSERT_NAMES | _FURNITURE_NAMES
+_KNOWN_NAMES = _BOILERPLATE_NAMES | _WRAPPER_NAMES | _ARTICLE_NAMES | _MAIN_NAMES | _LAYOUT_NAMES
+
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|responses?|replies)|(?:reader )?comments(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 # Classes such as "has-sidebar" or "comments-open" say nothing about the element's own content, and
 # neither does the "ad" in a generated name such as "4ad2".
 _IDLE_LABEL = re.compile(
@@ -58,7 +76,8 @@ class Block(NamedTuple):
 
     ``parent`` numbers the element that holds the block's element, and ``distance`` counts the steps
     through the tree from the block before it. ``wrappers`` counts the wrappers around the block,
-    and ``article`` numbers the outermost article element around it, or is 0.
+    and ``article`` numbers the outermost article element around it, or is 0. ``is_doubted`` says
+    that a label around it, within its article if it has one, hints at boilerplate.
     """
 
     text: str
@@ -69,6 +88,7 @@ class Block(NamedTuple):
     distance: int
     wrappers: int
     article: int
+    is_doubted: bool
 
     @property
     def prose(self) -> float:
@@ -106,6 +126,7 @@ class _Element(NamedTuple):
     depth: int = 0
     wrappers: int = 0
     article: int = 0
+    is_doubted: bool = False
 
 
 class _BlockReader:
@@ -130,15 +151,16 @@ class _BlockReader:
         unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if inline:
             in_link = outer.in_link or tag == "a" and "href" in attributes
-            unseen = unseen or not names.isdisjoint(_ADVERT_NAMES)
+            unseen = unseen or not names.plain.isdisjoint(_ADVERT_NAMES)
             element = outer._replace(tag=tag, unseen=unseen, in_link=in_link)
         else:
             self.elements += 1
-            is_main = tag == "main" or attributes.get("role") == "main"
-            region, wrappers = (MAIN, 0) if is_main else _region(tag, names, outer)
+            region, wrappers = _region(tag, names, outer)
+            is_doubted = outer.is_doubted or names.is_doubtful
+            is_doubted &= names.declared.isdisjoint(("article", "main", "body"))
             article = outer.article or (self.elements if tag == "article" else 0)
             place = (self.elements, outer.holder, outer.depth + 1, wrappers, article)
-            element = _Element(tag, region, unseen, outer.in_link, tag, *place)
+            element = _Element(tag, region, unseen, outer.in_link, tag, *place, is_doubted)
         self.stack.append(element)
         self.holders[tag].append(element.holder)
 
@@ -172,37 +194,67 @@ class _BlockReader:
             link_share = min(self.link_chars / len(text), 1.0)
             is_heading = element.block_tag in _HEADINGS
             distance = self.last_depth + element.depth - 2 * self.least_depth
-            place = (element.parent, distance, element.wrappers, element.article)
-            self.blocks.append(Block(text, link_share, is_heading, element.region, *place))
+            if is_heading and element.block_tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+                self.give_up(element.parent)
+            place = (self.stack[-1].region, element.parent, distance, element.wrappers)
+            marks = (element.article, element.is_doubted)
+            self.blocks.append(Block(text, link_share, is_heading, *place, *marks))
             self.last_depth = self.least_depth = element.depth
         self.pieces, self.link_chars = [], 0
 
+    def give_up(self, holder: int) -> None:
+        """Make the rest of an open element boilerplate."""
+        for index in reversed(range(len(self.stack))):
+            if self.stack[index].holder < holder:
+                return
+            self.stack[index] = self.stack[index]._replace(region=BOILERPLATE)
+
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style")
     return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
-def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+class _Names(NamedTuple):
+    """What an element is called: by its tag and role, and by those and its plain labels.
+
+    A label such as "share-prices" may well name a topic. It is not plain, but ``is_doubtful``.
+    """
+
+    declared: set[str]
+    plain: set[str]
+    is_doubtful: bool = False
+
+
+def _names(tag: str, attributes: dict[str, str]) -> _Names:
+    declared = {tag, attributes.get("role", tag).lower()}
     if not attributes:
-        return {tag}
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    return {tag, *map(str.lower, _NAME.findall(_IDLE_LABEL.sub("", labels)))}
+        return _Names(declared, declared)
+    plain, is_doubtful = set(declared), False
+    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop"))
+    for label in _IDLE_LABEL.sub("", labels).split():
+        words = {*map(str.lower, _NAME.findall(label))}
+        if words <= _KNOWN_NAMES or words & _UNMISTAKABLE_NAMES or not words & _BOILERPLATE_NAMES:
+            plain |= words
+        else:
+            is_doubtful = True
+    return _Names(declared, plain, is_doubtful)
 
 
-def _region(tag: str, names: set[str], outer: _Element) -> tuple[int, int]:
+def _region(tag: str, names: _Names, outer: _Element) -> tuple[int, int]:
     """The region that an element opens, and the number of wrappers around its content."""
+    if "main" in names.declared:
+        return MAIN, 0
     if outer.region == BOILERPLATE or tag in ("html", "body"):
         return outer.region, outer.wrappers
-    is_furniture = tag != "article" and not names.isdisjoint(_FURNITURE_NAMES)
-    if is_furniture or not names.isdisjoint(_INSERT_NAMES):
+    if names.declared & _FURNITURE_NAMES or names.plain & _INSERT_NAMES:
         return BOILERPLATE, outer.wrappers
-    wrapping = names - {"header"} if outer.region == ARTICLE else names
-    if tag != "article" and not wrapping.isdisjoint(_WRAPPER_NAMES):
+    wrapping = names.plain - {"header"} if outer.region == ARTICLE else names.plain
+    if tag != "article" and (wrapping & _WRAPPER_NAMES or wrapping & _FURNITURE_NAMES):
         return WRAPPER, outer.wrappers + 1
-    if not names.isdisjoint(_ARTICLE_NAMES):
+    if names.plain & _ARTICLE_NAMES:
         return ARTICLE, outer.wrappers
-    is_main = outer.region != ARTICLE and not names.isdisjoint(_MAIN_NAMES)
+    is_main = outer.region != ARTICLE and names.plain & _MAIN_NAMES
     return (MAIN if is_main else outer.region), outer.wrappers
 
 

@@ -40,6 +40,9 @@ _SHAPE_LIMITS = (-4.5, 3.0)
 _REGION_LOG_ODDS = {ARTICLE: 4.0, MAIN: 2.0, UNMARKED: 0.0, WRAPPER: -6.0, BOILERPLATE: -8.0}
 _BESIDE_MARKED_CONTENT = -4.0
 
+# Prose outvotes a doubtful label, which counts the less the more of the page it covers.
+_DOUBTED = -2.0
+
 _ADJACENT, _SIBLING, _ACROSS_REGIONS = 2.0, 0.5, 0.1
 _CAPACITY_UNITS = 100
 
@@ -73,7 +76,7 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = 2000) -> list[f
                 (block.region == ARTICLE, *_shape(block))
                 for page in batch["html"]
                 for block in text_blocks(page.as_py() or "")
-                if block.region in (ARTICLE, BOILERPLATE)
+                if block.region == BOILERPLATE or block.region == ARTICLE and not block.is_doubted
             )
             rows = pa.array([list(map(float, row)) for row in seen], pa.list_(pa.float64()))
             yield pa.record_batch({"example": rows, "n": pa.array(seen.values(), pa.int64())})
@@ -107,9 +110,11 @@ def _log_odds(blocks: list[Block], weights: Sequence[float]) -> Iterator[float]:
     if regions & {ARTICLE, MAIN}:
         by_region[UNMARKED] = _BESIDE_MARKED_CONTENT
     least, most = _SHAPE_LIMITS
+    doubted = sum(block.prose for block in blocks if block.is_doubted)
+    doubt = _DOUBTED * (1 - doubted / max(sum(block.prose for block in blocks), 1))
     for block in blocks:
         shape = sum(map(mul, weights, _shape(block)))
-        yield min(max(shape, least), most) + by_region[block.region]
+        yield min(max(shape, least), most) + by_region[block.region] + doubt * block.is_doubted
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from html import unescape
 from itertools import product
 
 import pytest
@@ -14,6 +16,7 @@ from fundsieve.llm.html_extraction import (
     main_text,
 )
 from fundsieve.llm.min_cut import source_side
+from fundsieve.llm.queries import read_table
 
 LONG = "The committee met on Tuesday and, after a long debate, agreed to repair the old bridge."
 OTHER = "Our readers also liked this account of a very different matter, told at some length."
@@ -31,7 +34,9 @@ def test_the_cut_is_the_cheapest_labelling():
             against = sum(max(-x if label else x, 0) for x, label in zip(leanings, labels))
             return against + sum(weight for a, b, weight in edges if labels[a] != labels[b])
 
-        assert cost(source_side(leanings, edges)) == min(map(cost, product((0, 1), repeat=7)))
+        least = min(map(cost, product((0, 1), repeat=7)))
+        cheapest = [labels for labels in product((0, 1), repeat=7) if cost(labels) == least]
+        assert tuple(source_side(leanings, edges)) == min(cheapest, key=sum)
 
 
 def test_everything_around_the_article_goes():
@@ -105,6 +110,16 @@ LAYOUTS = {
     f'<article class="comment">{OTHER}</article>',
     "generated names": f'<article><div class="css-1ad3f" id="4ad2">{STORY}</div></article>',
     "inline advert": f'<article>{STORY}<span class="advert">{OTHER}</span></article>',
+    "fixed menu": f'<div class="page nav-fixed"><nav>{OTHER}</nav><article>{STORY}</article></div>',
+    "sticky footer": f'<div class="sticky-footer-wrapper"><article>{STORY}</article></div>',
+    "sticky footer, no article": f'<div class="sticky-footer-wrapper">{STORY}</div>',
+    "furniture class": f'<div class="footer-wrap"><article>{STORY}</article><p>{OTHER}</div>',
+    "topic id": f'<main><article id="chocolate-cookies">{STORY}</article></main>',
+    "inserts": f'<article>{STORY}<div class="acme-ad">{OTHER}</div><ul id="acme-share">{LINKS}</ul>'
+    f'<div class="related-posts">{OTHER}</div><p class="share-bar">Share this.</article>',
+    "responses": f'<main><article>{STORY}</article><section class="responses"><h2>3 Comments</h2>'
+    f"<p>{OTHER}</p></section></main>",
+    "unnamed comments": f"<article><section><h3>3 Comments</h3><p>{OTHER}</section>{STORY}",
     "teasers": f"{TEASER}<article>{STORY}</article><section>{TEASER * 5}</section>",
 }
 
@@ -114,6 +129,22 @@ def test_the_story_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == " ".join([LONG] * 4)
 
 
+@pytest.mark.parametrize("label", ["related-work", "social-impact", "binary-search"])
+def test_a_section_may_be_named_after_its_topic(label):
+    section = f'<section id="{label}"><h2>Topic</h2><p>{OTHER}</section>'
+    table = '<table class="share-prices"><tr><td>Acme<td>12.5</table>'
+    assert main_text(f"<article><p>{LONG}{section}{table}") == f"{LONG} Topic {OTHER} Acme 12.5"
+
+
+def test_all_sample_pages_give_their_article(spark, data_root):
+    def article_of(page: str) -> str:
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        return " ".join(unescape(re.sub("<[^>]*>", " ", re.sub("</?b>", "", inside))).split())
+
+    rows = extract_main_text(read_table(spark, str(data_root / "sf0.1"), "pages")).collect()
+    assert [row["text"] for row in rows] == [article_of(row["html"]) for row in rows]
+
+
 def test_a_page_of_boilerplate_has_no_text():
     page = f'<div class="sidebar">{OTHER}</div><article></article><div id="comments">{STORY}</div>'
     assert main_text(page) == ""
