@@ -23,12 +23,15 @@ from fundsieve.llm.pii_kinds import (
     FORMATTED_KINDS,
     GENDERED_TITLES,
     PERSON,
+    POSSIBLE_PERSON,
     TITLED_GIVEN_NAME,
     TITLES,
     Kind,
     given_name,
+    given_value,
     interleave,
     unlisted_given_name,
+    without_accents,
 )
 from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import lookup_join
@@ -42,22 +45,19 @@ _NAME_PART = r"\p{Lu}\p{L}++"
 # Nothing begins at a plain lower-case word, and saying so first spares most words all other tests.
 _NOT_PROSE = r"(?!\p{Ll}++[ ,\n])"
 
-# A format whose values are nearly all taken grows by a character after this many collisions.
-_ATTEMPTS_PER_LENGTH = 4
-
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Put surrogates for the personal data into ``text``, and add ``n_replaced`` and ``kinds``.
 
-    Found are e-mail addresses, phone, card, IBAN and social security numbers, IPv4 addresses,
-    access keys, and names that follow a title or begin with a known given name. Once a name is
-    found, its parts are replaced wherever they stand in that document. Numbers that fail their
-    checksum are left alone, unless they have the sixteen digits of a card. The first of two name
-    parts after a title is a given name. If it is not a known one, its titles tell its gender.
+    Found are e-mail addresses, phone, card, IBAN and social security numbers, IP addresses, access
+    keys, and whole names that follow a title or begin with a known given name. The first of several
+    name parts after a title is a given name, and is from then on known throughout the corpus; its
+    titles tell its gender. Once a name is found, its parts are replaced wherever they stand in that
+    document. Numbers that fail their checksum are left alone, unless they have a card's 16 digits.
 
-    Texts without a finding, null ones too, are returned as they are and are not shuffled. The same
-    key and corpus give the same result. The scratch folder holds real values during the run, and
-    query plans hold a hash of the key that is as good as the key, so guard both like the input.
+    Texts without a finding, null ones too, are returned as they are. The same key and corpus give
+    the same result. The scratch folder holds real values during the run, and query plans hold a
+    hash of the key that is as good as the key, so guard both like the input.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
@@ -65,7 +65,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     given = given_name(key)
     kinds = (*FORMATTED_KINDS, given, FAMILY_NAME)
 
-    is_affected = text_or_empty().rlike(f"{_OPEN}{_NOT_PROSE}(?:{_FORMATTED}|{PERSON}){_CLOSE}")
+    findings = f"{_FORMATTED}|{PERSON}|{POSSIBLE_PERSON}"
+    is_affected = text_or_empty().rlike(f"{_OPEN}{_NOT_PROSE}(?:{findings}){_CLOSE}")
     affected = store(docs.where(is_affected))
     pieces = store(_cut_at_mentions(affected))
     mentions = store(_identified(pieces, kinds, given))
@@ -110,19 +111,23 @@ def assign_surrogates(
 
     Every entity proposes one. Proposals that are a real value or already taken fail, and of equal
     proposals the least value's wins. The losers, who are few, try again with their next draw.
-    Each ``kind`` and ``surrogate`` in ``reserved`` is taken from the start.
+    Each ``kind`` and ``surrogate`` in ``reserved`` is taken from the start. Accents do not count.
     """
     pending = store(entities)
     taken = [pending.select("kind", F.col("value").alias("surrogate")), *reserved]
+    look = without_accents(F.col("surrogate"))
     for attempt in count():
         seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), *_ENTITY), 256)
-        extra = attempt // _ATTEMPTS_PER_LENGTH
-        drawn = _by_kind(kinds, lambda kind: kind.invent(F.col("value"), F.col("seed"), extra))
+        drawn = _by_kind(
+            kinds, lambda kind: kind.invent(F.col("value"), F.col("seed"), attempt // kind.patience)
+        )
         proposals = store(pending.withColumn("seed", seed).withColumn("surrogate", drawn))
         winners = store(
-            proposals.join(stack(*taken), ["kind", "surrogate"], "left_anti")
-            .groupBy("kind", "surrogate")
-            .agg(F.min("value").alias("value"))
+            proposals.withColumn("look", look)
+            .join(stack(*taken).select("kind", look.alias("look")), ["kind", "look"], "left_anti")
+            .groupBy("kind", "look")
+            .agg(F.min(F.struct("value", "surrogate")).alias("winner"))
+            .select("kind", "winner.*")
         )
         taken.append(winners)
         pending, remaining = counting(store, pending.join(winners, _ENTITY, "left_anti"))
@@ -152,9 +157,31 @@ def _given_surrogates(names: DataFrame, pieces: DataFrame, given: Kind, key: str
 
 
 def _given_parts(titled: Column) -> Column:
-    """The names in a text of titles and given names, in lower case."""
+    """The values of the names in a text of titles and given names."""
     parts = F.regexp_extract_all(titled, F.lit(_NAME_PART), 0)
-    return F.transform(F.array_except(parts, F.lit(TITLES.split())), lambda part: F.lower(part))
+    return F.transform(F.array_except(parts, F.lit(TITLES.split())), given_value)
+
+
+def _with_people(texts: DataFrame) -> DataFrame:
+    """Add the ``people`` that a text names, also by given names that only other texts reveal."""
+
+    def all_of(pattern: str) -> Column:
+        return F.array_distinct(F.regexp_extract_all("text", F.lit(f"{_OPEN}{pattern}{_CLOSE}"), 0))
+
+    found = {"people": F.array_join(all_of(PERSON), ","), "possible": all_of(POSSIBLE_PERSON)}
+    texts = store(texts.withColumns(found))
+    titled = F.array_join(F.regexp_extract_all("people", F.lit(TITLED_GIVEN_NAME), 0), " ")
+    learned = texts.select(F.explode(_given_parts(titled)).alias("value")).distinct()
+    possible = texts.select("doc_key", F.explode("possible").alias("person")).withColumn(
+        "value", given_value(F.regexp_extract("person", _NAME_PART, 0))
+    )
+    further = (
+        lookup_join(possible, learned, "value", "left_semi")
+        .groupBy("doc_key")
+        .agg(F.collect_list("person").alias("further"))
+    )
+    everyone = F.explode(F.array(F.concat_ws(",", "people", "further")))
+    return texts.join(hashed(further), "doc_key", "left").withColumn("people", everyone)
 
 
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
@@ -164,7 +191,6 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
     pattern that listed the names would take quadratic time on a long register of people.
     ``titled`` lists the given names that follow a title, each with that title.
     """
-    people = F.regexp_extract_all("text", F.lit(f"{_OPEN}{PERSON}{_CLOSE}"), 0)
     parts = F.regexp_extract_all("people", F.lit(_NAME_PART), 0)
     names = F.array_except(parts, F.lit(TITLES.split()))
     spellings = F.sort_array(F.flatten(F.transform(names, lambda n: F.array(n, F.upper(n)))))
@@ -182,9 +208,7 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
     # As generators, these steps are computed once for a row and not once for each of its words.
     cut = F.when(has_names, cut_at(f"{_FORMATTED}|{_NAME_PART}")).otherwise(cut_at(_FORMATTED))
     return (
-        keyed_texts(docs)
-        .distinct()
-        .withColumn("people", F.explode(F.array(F.array_join(people, ","))))
+        _with_people(keyed_texts(docs).distinct())
         .withColumn("names", F.explode(F.array(spellings)))
         .select("doc_id", "doc_key", "people", "names", F.inline(F.array(cut)))
         .select(
@@ -221,7 +245,7 @@ def _identified(pieces: DataFrame, kinds: Sequence[Kind], given: Kind) -> DataFr
     names = F.sort_array(_given_parts(F.array_join("titled", " ")))
 
     def marked(piece: Column) -> Column:
-        is_titled = (F.size("given") > 0) & _is_among(F.lower(piece["text"]), F.col("given"))
+        is_titled = (F.size("given") > 0) & _is_among(given_value(piece["text"]), F.col("given"))
         return piece.withField("is_titled", is_titled)
 
     each = F.inline(F.transform("mentions", marked)).alias("place", "mention", "is_titled")

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import hmac
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import starmap
+from operator import or_
 from typing import NamedTuple
+from unicodedata import normalize
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +34,30 @@ GENDERED_TITLES = {
     "male": "Mr Herr Monsieur Señor Sr",
 }
 
+# The consonants and vowels of made-up given names, and the endings that show their gender.
+NAME_SOUNDS = {
+    "Latin": ("b d f g k l m n p r s t v", "a e i o u"),
+    "Cyrillic": ("б в г д к л м н п р с т", "а е и о у"),
+    "Greek": ("γ δ θ κ λ μ ν π ρ σ τ", "α ε η ι ο"),
+}
+NAME_ENDINGS = {
+    ("Latin", "female"): "a ia ina ella ette",
+    ("Latin", "male"): "o us an ert ard",
+    ("Cyrillic", "female"): "а ия ина",
+    ("Cyrillic", "male"): "ий ей ан",
+    ("Greek", "female"): "ία ίνα ούλα",
+    ("Greek", "male"): "ος ης ιος",
+}
+
+# Lower-case words within a name, and words that are capitalised without being part of one.
+PARTICLES = "al bin da de del den der di dos du la le van von"
+FUNCTION_WORDS = (
+    "After And As At Before But By For From He Her His If In Is It Its Of On Or Our She That The "
+    "Their Then There These They This To Was We When While Who With You "
+    "Das Der Die Ein Eine Sie Und Elle Et Il Les Une Las Los Una"
+)
+_ACCENTED = "àáâäçèéêëíîïñóôöùúûüёάέήίόύώ"
+
 # Endings of Russian and Greek family names that show the bearer's gender. They are kept.
 GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ου ης ας"
 
@@ -54,18 +82,31 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)"
 _ENDING = f"(?iu)(?<=..)(?:{'|'.join(GENDERED_ENDINGS.split())})$"
 _GIVEN = " ".join(GIVEN_NAMES.values()).split()
+_TITLE = f"(?:{'|'.join(TITLES.split())})"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_LEAD_IN = (
+    rf" (?:\p{{Lu}}\. )*+(?:(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
+    rf"(?!(?iu:{'|'.join(FUNCTION_WORDS.split())})(?!\p{{L}}))"
+)
+_FURTHER_PART = _LEAD_IN + _CAPITALISED
+_IPV6_GROUP = r"\p{XDigit}{1,4}"
 
-# A title or a known given name, followed by one or two capitalised words.
+# A title or a known given name with all name parts that follow it, or such a name in capitals.
 PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{'|'.join(TITLES.split())})\.?|{'|'.join(_GIVEN)})"
-    rf"(?: (?:\p{{Lu}}\. )?{_CAPITALISED}){{1,2}}"
+    rf"(?=\p{{Lu}}\p{{L}}++\.? )(?:(?:{_TITLE}\.?(?: {_TITLE}\.?(?= \p{{L}})){{0,2}}"
+    rf"|(?=\p{{L}}++{_FURTHER_PART})(?:{'|'.join(_GIVEN)}))(?:(?! {_TITLE}[. ]){_FURTHER_PART})++"
+    rf"|(?=\p{{Lu}}{{3}})(?:{'|'.join(_GIVEN).upper()})(?:{_LEAD_IN}\p{{Lu}}{{2,}}+(?!\p{{L}}))++)"
 )
 
-# A title and the first of two name parts after it, which is taken for a given name.
+# A title and the first of several name parts after it, which is taken for a given name.
 TITLED_GIVEN_NAME = (
-    rf"(?<!\p{{L}})(?:{'|'.join(TITLES.split())})\.? (?!(?:{'|'.join(TITLES.split())}) )"
-    rf"(?:\p{{Lu}}\. )?{_CAPITALISED}(?= \p{{Lu}})"
+    rf"(?<!\p{{L}}){_TITLE}\.? (?!{_TITLE} )(?:\p{{Lu}}\. )?{_CAPITALISED}(?= \p{{L}})"
+)
+
+# Name parts in a row, which are a person if the first is known from elsewhere as a given name.
+POSSIBLE_PERSON = (
+    rf"(?={_CAPITALISED}{_FURTHER_PART})(?!(?:{'|'.join(FUNCTION_WORDS.split())}) )"
+    rf"{_CAPITALISED}(?:{_FURTHER_PART})++"
 )
 
 
@@ -78,7 +119,8 @@ class Kind(NamedTuple):
 
     ``identify`` reduces a mention to the value that all mentions of its entity share, or to null if
     it is no real entity. ``invent(value, seed, extra)`` makes up another such value that is longer
-    by ``extra`` characters, and ``write(surrogate, mention)`` gives that the mention's look.
+    by ``extra`` characters, and ``write(surrogate, mention)`` gives that the mention's look. A
+    value grows only after ``patience`` collisions in a row.
     """
 
     name: str
@@ -86,6 +128,7 @@ class Kind(NamedTuple):
     invent: Callable[[Column, Column, int], Column]
     identify: Callable[[Column], Column] = _unchanged
     write: Callable[[Column, Column], Column] = _unchanged
+    patience: int = 64
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:
@@ -93,42 +136,64 @@ def interleave(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda a, b: F.concat_ws("", a, b)), "")
 
 
+def without_accents(text: Column) -> Column:
+    """A lower-case text with plain letters for accented ones."""
+    return F.translate(text, _ACCENTED, _unaccented(_ACCENTED))
+
+
 def given_name(key: str) -> Kind:
-    """Given names. The key arranges each list in a circle, and a name becomes the next one."""
+    """Given names. The key arranges each list in a circle, and a name becomes the next one.
+
+    Spellings that differ only in accents are one name.
+    """
     successors = []
     for names in GIVEN_NAMES.values():
-        circle = sorted(
-            names.lower().split(), key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256")
-        )
-        successors += map(":".join, zip(circle, circle[1:] + circle[:1]))
+        spelt = {_unaccented(name): name for name in names.lower().split()}
+        circle = sorted(spelt, key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
+        successors += (f"{old}:{spelt[new]}" for old, new in zip(circle, circle[1:] + circle[:1]))
     following = F.str_to_map(F.lit(",".join(successors)))
     pattern = f"(?iu:{'|'.join(_GIVEN)})"
-    return Kind("given_name", pattern, lambda name, *_: following[name], F.lower, _cased_name)
+    return Kind("given_name", pattern, lambda name, *_: following[name], given_value, _cased_name)
+
+
+def given_value(mention: Column) -> Column:
+    """What all mentions of one given name have in common."""
+    return without_accents(F.lower(mention))
 
 
 def unlisted_given_name(gender: Column) -> Kind:
     """Given names that only a title gives away. They draw from the lists of their script.
 
-    A null ``gender`` draws from both. The lists are short, so a surrogate grows by a further name
-    and not by a character. A script without lists has its letters redrawn.
+    A null ``gender`` draws from both. Once the listed names are taken, a name is made up from
+    syllables and an ending of that gender. A script without lists has its letters redrawn.
     """
 
     def invent(name: Column, seed: Column, extra: int) -> Column:
-        fitting = (
-            F.when(name.rlike(rf"^\p{{Is{script}}}") & (F.nvl(gender, F.lit(of)) == of), names)
-            for (script, of), names in GIVEN_NAMES.items()
-        )
-        pool = F.concat_ws(" ", *fitting)
+        def in_script(script: str) -> Column:
+            return name.rlike(rf"^\p{{Is{script}}}")
+
+        def of_gender(lists: dict[tuple[str, str], str]) -> Iterator[Column]:
+            for (script, of), entries in lists.items():
+                yield F.when(in_script(script) & (F.nvl(gender, F.lit(of)) == of), entries)
+
+        def sounds(side: int) -> Iterator[Column]:
+            return (F.when(in_script(script), both[side]) for script, both in NAME_SOUNDS.items())
 
-        def drawn(names: Column) -> Column:
-            draws = (F.xxhash64(seed, F.lit(n)) for n in range(extra + 1))
-            first, *others = (names[F.pmod(draw, F.size(names)).cast("int")] for draw in draws)
-            return F.concat_ws("-", F.lower(first), *others)
+        def drawn(place: int, choices: Iterator[Column]) -> Column:
+            pool, draw = F.split(F.concat_ws(" ", *choices), " "), F.xxhash64(seed, F.lit(place))
+            return let(pool, lambda entries: entries[F.pmod(draw, F.size(entries)).cast("int")])
 
-        listed = F.when(pool != "", let(F.split(pool, " "), drawn))
-        return listed.otherwise(_scrambled(name, seed, extra))
+        made_up = [*(sounds(place % 2) for place in range(2 * extra + 3)), of_gender(NAME_ENDINGS)]
+        parts = starmap(drawn, enumerate(made_up if extra else [of_gender(GIVEN_NAMES)]))
+        has_lists = reduce(or_, map(in_script, NAME_SOUNDS))
+        redrawn = _scrambled(name, seed, extra // 2)
+        return F.when(has_lists, F.lower(F.concat(*parts))).otherwise(redrawn)
 
-    return Kind("given_name", _CAPITALISED, invent, F.lower, _cased_name)
+    return Kind("given_name", _CAPITALISED, invent, given_value, _cased_name, patience=2)
+
+
+def _unaccented(text: str) -> str:
+    return "".join(normalize("NFD", sign)[0] if sign in _ACCENTED else sign for sign in text)
 
 
 def _characters(text: Column) -> Column:
@@ -203,6 +268,12 @@ def _invent_address(_: Column, seed: Column, extra: int) -> Column:
     return F.concat_ws(".", *octets)
 
 
+def _invent_long_address(address: Column, seed: Column, extra: int) -> Column:
+    """The first group tells the sort of address, and stays. A crowded short form is written out."""
+    rest = F.lit(":1a1a" * 7) if extra else _without(address, "^....")
+    return F.concat(F.left(address, F.lit(4)), _scrambled(rest, seed, 0, _HEXADECIMAL))
+
+
 def _with_luhn_digit(digits: Column) -> Column:
     def weighed(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
@@ -260,7 +331,9 @@ def _write_family(stem: Column, mention: Column) -> Column:
     return F.concat(_cased_name(stem, mention), F.regexp_extract(mention, _ENDING, 0))
 
 
-FAMILY_NAME = Kind("family_name", r"[\p{L}'’-]+", _scrambled, _identify_family, _write_family)
+FAMILY_NAME = Kind(
+    "family_name", r"[\p{L}'’-]+", _scrambled, _identify_family, _write_family, patience=4
+)
 
 # The kinds that can be told by their form alone. Where two patterns match, the first counts.
 FORMATTED_KINDS = (
@@ -270,6 +343,7 @@ FORMATTED_KINDS = (
         _invent_email,
         F.lower,
         _cased,
+        patience=4,
     ),
     Kind(
         "card",
@@ -280,9 +354,19 @@ FORMATTED_KINDS = (
     ),
     Kind("national_id", r"\d{3}-\d\d-\d{4}", _scrambled, _compact, _laid_out),
     Kind("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _invent_address),
+    Kind(
+        "ipv6_address",
+        rf"(?=[a-fA-F]{{0,3}}\d)\p{{XDigit}}{{4}}(?:(?::{_IPV6_GROUP}){{7}}"
+        rf"|(?::{_IPV6_GROUP}){{0,5}}:(?::{_IPV6_GROUP}){{1,6}})",
+        _invent_long_address,
+        F.lower,
+        _cased,
+        patience=4,
+    ),
     Kind(
         "phone",
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}"
+        r"|0[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{3,4}|0[1-9](?:[ .]\d\d){4}",
         _scrambled,
         _identify_phone,
         _write_phone,
