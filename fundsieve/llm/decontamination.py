@@ -45,7 +45,8 @@ class Criteria(NamedTuple):
     It is a candidate from a latent ``cosine`` on. It must then hold ``min_words`` of the item's
     words in order, and these must make up the share ``overlap`` of the item's passage, or only
     ``overlap_with_answer`` if the answer stands nearby. Whatever the cosine and the share, it also
-    counts if it holds ``verbatim_words`` of the item's words in a row.
+    counts if it holds ``verbatim_words`` of the item's words in a row, or the whole of an item of
+    fewer than ``min_words`` words with the answer nearby.
     """
 
     cosine: float = 0.35
@@ -66,7 +67,8 @@ def mark_contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``, and may have ``answer``; an item without one is
     taken to end in its answer. Case and punctuation are ignored. Null and empty texts, on either
-    side, match nothing, and neither do items shorter than ``criteria.min_words``.
+    side, match nothing. Neither does an item of four words or fewer without an ``answer``, which
+    would be nothing but its answer.
 
     The benchmark is indexed and broadcast in blocks of about ``block_bytes`` of text, and each
     block costs two scans of the corpus. The last block judges the rows where they lie. Only if
@@ -167,18 +169,29 @@ class _Judge:
             (answer if len(answer) else text[-_CLOSING_WORDS:]).tobytes()
             for answer, text in zip(np.split(given.hashes(), given.bounds[1:-1]), texts)
         ]
-        runs, holders = _runs(index.queries, criteria.verbatim_words)
-        order = np.lexsort((holders, runs))
-        order = order[run_bounds(runs[order], holders[order])[:-1]]
-        self.runs, self.run_holders = runs[order], holders[order]
-        # The leading bits of a hash rule out nearly all runs of the corpus without a search.
-        self.may_be_run = np.zeros(2**_FILTER_BITS, bool)
-        self.may_be_run[runs >> (64 - _FILTER_BITS)] = True
+        self.excerpts = _RunIndex(*_runs(index.queries, criteria.verbatim_words))
+
+        # A short item is one passage. Without a given answer it must be more than its last words.
+        sizes = np.array(self.item_words)
+        asks_something = sizes > np.where(given.counts, 0, _CLOSING_WORDS)
+        is_short = asks_something & (sizes < criteria.min_words)
+        short_size = np.where(is_short, sizes, 0)[index.queries.rows]
+        self.short_items = {}
+        for size in np.unique(sizes[is_short]).tolist():
+            runs, holders = _runs(index.queries, size)
+            is_whole = short_size[holders] == size
+            self.short_items[size] = _RunIndex(runs[is_whole], holders[is_whole])
 
     def leaks(self, passages: Passages) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
         """The rows, item ids and overlaps of excerpts and of candidates that pass the checks."""
         queries, criteria = self.index.queries, self.criteria
-        for found, wanted in self._excerpts(passages):
+        for size, wholes in self.short_items.items():
+            for found, wanted in wholes.matches(*_runs(passages, size)):
+                items = queries.rows[wanted]
+                leaked = np.array([self._has_answer(passages, *pair) for pair in zip(found, items)])
+                rows = passages.rows[found[leaked]]
+                yield rows, self.item_ids.take(items[leaked]), pa.array(np.ones(len(rows)))
+        for found, wanted in self.excerpts.matches(*_runs(passages, criteria.verbatim_words)):
             _, overlap = self._shared(passages, found, wanted)
             yield passages.rows[found], self.item_ids.take(queries.rows[wanted]), pa.array(overlap)
         for found, wanted in self.index.search(passages, criteria.cosine):
@@ -191,16 +204,6 @@ class _Judge:
                 rows = passages.rows[found[leaked]]
                 yield rows, self.item_ids.take(items[leaked]), pa.array(overlap[leaked])
 
-    def _excerpts(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
-        """The passages and query passages that have a long run of words in common, in batches."""
-        runs, holders = _runs(passages, self.criteria.verbatim_words)
-        likely = self.may_be_run[runs >> (64 - _FILTER_BITS)]
-        first, end = (np.searchsorted(self.runs, runs[likely], side) for side in ("left", "right"))
-        found = np.repeat(holders[likely], end - first)
-        pairs = np.unique(found << 32 | self.run_holders[ranges(first, end - first)])
-        for at in range(0, len(pairs), _PAIRS_AT_ONCE):
-            yield np.divmod(pairs[at : at + _PAIRS_AT_ONCE], 2**32)
-
     def _shared(
         self, passages: Passages, found: np.ndarray, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -220,6 +223,27 @@ class _Judge:
         return self.answers[item] in passages.hashes[max(start, first) : min(stop, end)].tobytes()
 
 
+class _RunIndex:
+    """Hashes of runs of words, each with a query passage that holds it."""
+
+    def __init__(self, runs: np.ndarray, holders: np.ndarray) -> None:
+        order = np.lexsort((holders, runs))
+        order = order[run_bounds(runs[order], holders[order])[:-1]]
+        self.runs, self.holders = runs[order], holders[order]
+        # The leading bits of a hash rule out nearly all runs of the corpus without a search.
+        self.may_be_run = np.zeros(2**_FILTER_BITS, bool)
+        self.may_be_run[runs >> (64 - _FILTER_BITS)] = True
+
+    def matches(self, runs: np.ndarray, holders: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The given passages and the query passages that have a run in common, in batches."""
+        likely = self.may_be_run[runs >> (64 - _FILTER_BITS)]
+        first, end = (np.searchsorted(self.runs, runs[likely], side) for side in ("left", "right"))
+        found = np.repeat(holders[likely], end - first)
+        pairs = np.unique(found << 32 | self.holders[ranges(first, end - first)])
+        for at in range(0, len(pairs), _PAIRS_AT_ONCE):
+            yield np.divmod(pairs[at : at + _PAIRS_AT_ONCE], 2**32)
+
+
 def _runs(passages: Passages, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every ``width`` words in a row, and the last passage that holds their first."""
     following = np.append(passages.starts[1:], len(passages.hashes))

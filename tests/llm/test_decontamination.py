@@ -127,3 +127,22 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     rows = in_order(mark_contaminated(docs, benchmark))
     assert [row["contaminated"] for row in rows] == [True, False, True]
     assert not mark_contaminated(docs, benchmark.limit(0)).where("contaminated").count()
+
+
+def test_a_short_item_counts_when_it_stands_whole_beside_its_answer(spark):
+    # The questions and the texts are made up for the test.
+    items = [
+        (1, "What is the capital city of Velmora?", "Tarnby"),
+        (2, "Seven squared?", "49"),
+        (3, "The Tarn flows into the sea", None),
+    ]
+    filler = Writer().phrase(61)
+    texts = [
+        f"{filler} what is the capital city of Velmora: Tarnby. Seven squared is 49.",
+        f"What is the capital city of Velmora? {filler} {filler} Tarnby",
+        "The capital city of Velmora is Tarnby, and the Tarn flows into the lake.",
+        f"{filler} The Tarn flows into the sea.",
+    ]
+    benchmark = spark.createDataFrame(items, ["item_id", "text", "answer"])
+    rows = in_order(mark_contaminated(documents(spark, texts), benchmark))
+    assert [row["item_ids"] for row in rows] == [[1, 2], [], [], [3]]
