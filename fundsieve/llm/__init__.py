@@ -3,7 +3,7 @@
 An operator takes a frame of documents, which needs the columns ``doc_id`` (an integer) and
 ``text``, and returns its rows with further columns. These rules hold unless it says otherwise:
 
-- A null text is treated as an empty one.
+- A null text is treated as an empty one. A very long one is worked on whole, like any other.
 - Other columns pass through, whatever their names; one named like a result column is replaced.
 - Rows with the same id and text are one document, and each of them gets that document's result.
 - Of two documents, the one with the smaller id is the earlier.

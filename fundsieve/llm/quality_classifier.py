@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.functions.arithmetic import or_zero
 from fundsieve.llm.frames import (
     annotate,
     document_key,
@@ -17,26 +18,25 @@ from fundsieve.llm.frames import (
 )
 from fundsieve.llm.kneser_ney import perplexities, train
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import broadcast_if_small, lookup_join
+from fundsieve.plans.joins import broadcast_if_small, lookup_join, statistics_join
 from fundsieve.plans.scratch import temporary_table
 
 HELD_OUT_ONE_IN = 5
-MIN_LANGUAGE_DOCUMENTS = 20
 
 # The corpus is scored one part after the other, so that only one part's lookups are on disk.
 _SCORING_PARTS = 2
 
-# Quantiles are read off a histogram of log perplexity with this many steps to the nat.
+# Quantiles are taken of values rounded to this many parts of one, so few of them are distinct.
 _STEPS = 100
 
-# Log perplexity is a mean over words, so its noise falls with the root of their number.
-# The noise is measured from the median up to this quantile, one standard deviation of a normal
-# distribution. The lower half is left out, because near copies of training texts stretch it.
-_ONE_DEVIATION = 0.84
-_DEVIATIONS_ALLOWED = 3
+# Log perplexity is a mean over words, so its noise falls with the root of their number, until from
+# about this length on the differences between texts prevail.
+_STEADY_WORDS = 1_000
 
-# The noise of one word where the scores are too few to measure it.
-_ASSUMED_NOISE_NATS = 6.0
+# A limit is drawn towards a wider one as if that had been measured on this many further documents.
+# The widest allows three deviations of six nats a word.
+_PRIOR_DOCUMENTS = 20
+_WIDEST_LIMIT = 18.0
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -46,71 +46,73 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify_by_perplexity(
-    docs: DataFrame, trusted: DataFrame, quantile: float = 0.95
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.995
 ) -> DataFrame:
-    """Add ``perplexity``, ``max_perplexity`` and ``kept``, which says that it is within that.
+    """Add ``perplexity``, ``max_perplexity`` and ``kept``, which says that it is at most that.
 
     A Kneser-Ney trigram model is trained on four fifths of all ``trusted`` documents. The other
-    fifth, set aside by text so that copies stay together, shows what good text scores. A document's
-    limit is the ``quantile`` of those scores in its ``lang``, a column that both frames need. Short
-    texts score less steadily, so the limit is at least three standard deviations above the median,
-    as measured on those scores for a text of that length.
+    fifth, set aside by text so that copies stay together, shows what good text scores. A score is
+    the log perplexity's excess over the median of its ``lang``, a column that both frames need, in
+    units of the noise at the text's length. The limit is the language's ``quantile`` of the scores.
 
-    A language with under 20 such scores, or a null one, takes the quantile of all languages. With
-    no score at all there is no limit. A text without words has no perplexity and is not kept.
+    The fewer scores a language has, the nearer its limit is to that of all languages, which a null
+    or unseen one takes. With no score at all there is no limit. A text without words has no
+    perplexity and is not kept.
     """
     if not 0 < quantile <= 1:
         raise ValueError("the quantile must be above 0 and at most 1")
-    is_held_out = F.pmod(F.xxhash64(text_or_empty()), F.lit(HELD_OUT_ONE_IN)) == 0
     spark, trusted = docs.sparkSession, trusted.select("doc_id", "text", "lang")
     with releasing_shuffles(spark), temporary_table(spark, trusted) as examples:
-        model = train(examples.where(~is_held_out))
-        held_out = examples.where(is_held_out)
+        model = train(examples.where(~is_held_out()))
+        held_out = examples.where(is_held_out())
         languages = held_out.select(document_key().alias("doc_key"), "lang")
-        step = F.ceil(F.log("perplexity") * _STEPS).alias("step")
-        scored = languages.join(perplexities(model, held_out), "doc_key")
-        counts = store(scored.groupBy("lang", step, "n_words").count())
+        scored = store(languages.join(perplexities(model, held_out), "doc_key").drop("doc_key"))
 
-    overall = _quantiles(counts.withColumn("lang", F.lit("")), quantile).first()
-    own = _quantiles(counts, quantile).where(F.col("documents") >= MIN_LANGUAGE_DOCUMENTS)
     name = unused_name(docs, "_quantile")
-    by_language = broadcast_if_small(own.select("lang", F.struct("median", "high").alias(name)))
-    median, high = (
-        F.coalesce(F.col(name)[field], F.lit(overall[field] if overall else math.inf))
-        for field in ("median", "high")
-    )
-    noise = _ASSUMED_NOISE_NATS
-    if overall and overall["documents"] >= MIN_LANGUAGE_DOCUMENTS:
-        excess = F.round((F.col("step") - median * _STEPS) * F.sqrt("n_words"))
-        pooled = counts.join(by_language, "lang", "left").withColumn("lang", F.lit(""))
-        noise = _quantiles(pooled.withColumn("step", excess), _ONE_DEVIATION).first()["high"]
+    by_language, pooled = _limits(scored, quantile)
+    centre, limit = (F.coalesce(F.col(name)[field], F.lit(pooled[field])) for field in pooled)
 
     def verdict(found: Column) -> dict[str, Column]:
-        allowance = _DEVIATIONS_ALLOWED * noise / F.sqrt(found["n_words"])
-        limit = F.when(found.isNotNull(), F.exp(F.greatest(high, median + allowance)))
+        highest = F.exp(centre + limit * _noise(found["n_words"]))
         return {
             "perplexity": found["perplexity"],
-            "max_perplexity": limit,
-            "kept": F.coalesce(found["perplexity"] <= limit, F.lit(False)),
+            "max_perplexity": highest,
+            "kept": F.coalesce(found["perplexity"] <= highest, F.lit(False)),
         }
 
     part = F.pmod(document_key(), F.lit(_SCORING_PARTS))
     scores = stack(*(perplexities(model, docs.where(part == n)) for n in range(_SCORING_PARTS)))
-    with_limits = lookup_join(docs, by_language, "lang").select(docs["*"], name)
+    limits = broadcast_if_small(by_language.select("lang", F.struct(*pooled).alias(name)))
+    with_limits = lookup_join(docs, limits, "lang").select(docs["*"], name)
     return annotate(with_limits, scores, verdict).drop(name)
 
 
-def _quantiles(counts: DataFrame, quantile: float) -> DataFrame:
-    """Each ``lang`` with its ``documents``, and their ``median`` and ``high`` quantile in nats."""
+def is_held_out() -> Column:
+    """Whether a trusted document sets the limits instead of training the model."""
+    return F.pmod(F.xxhash64(text_or_empty()), F.lit(HELD_OUT_ONE_IN)) == 0
 
-    def reaching(share: float) -> Column:
-        return F.min(F.when(F.col("so_far") >= share * F.col("documents"), F.col("step"))) / _STEPS
 
-    language = Window.partitionBy("lang")
-    histogram = counts.groupBy("lang", "step").agg(F.sum("count").alias("count"))
-    return (
-        histogram.withColumn("so_far", F.sum("count").over(language.orderBy("step")))
-        .withColumn("documents", F.sum("count").over(language))
-        .groupBy("lang", "documents")
-        .agg(reaching(0.5).alias("median"), reaching(quantile).alias("high"))
-    )
+def _limits(scored: DataFrame, quantile: float) -> tuple[DataFrame, dict[str, float]]:
+    """The ``centre`` of log perplexity and the ``limit`` of the score, by ``lang`` and for all."""
+
+    def quantile_of(value: Column, share: float) -> Column:
+        return F.percentile(F.ceil(value * _STEPS), F.lit(share)) / _STEPS
+
+    def drawn(own: Column, towards: float, documents: int) -> Column:
+        return (F.count("*") * own + documents * towards) / (F.count("*") + documents)
+
+    nats = F.log("perplexity")
+    (high,) = scored.agg(quantile_of(nats, quantile)).first()
+    # Languages differ widely, so one without scores is centred on the highest that good text has.
+    high = math.inf if high is None else high
+    centres = scored.groupBy("lang").agg(drawn(quantile_of(nats, 0.5), high, 1).alias("centre"))
+    centred = statistics_join(scored, centres, ["lang"])
+
+    own = quantile_of((nats - F.col("centre")) / _noise(F.col("n_words")), quantile)
+    (pooled,) = centred.agg(drawn(or_zero(own), _WIDEST_LIMIT, _PRIOR_DOCUMENTS)).first()
+    limit = drawn(own, pooled, _PRIOR_DOCUMENTS).alias("limit")
+    return centred.groupBy("lang", "centre").agg(limit), {"centre": high, "limit": pooled}
+
+
+def _noise(n_words: Column) -> Column:
+    return F.sqrt(1 / n_words + 1 / _STEADY_WORDS)

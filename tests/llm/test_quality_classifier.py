@@ -6,12 +6,13 @@ import math
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fundsieve.llm import kneser_ney
 from fundsieve.llm.frames import keyed_texts
-from fundsieve.llm.quality_classifier import classify_by_perplexity, trusted_documents
+from fundsieve.llm.quality_classifier import classify_by_perplexity, is_held_out, trusted_documents
 from fundsieve.llm.queries import read_table
 from fundsieve.llm.vocabulary import FIRST_WORD, START, STUTTER
 from tests.llm.corpus import Writer, documents, in_order
@@ -132,6 +133,32 @@ def test_each_language_has_its_own_limit(spark):
     assert [row["kept"] for row in in_order(verdicts)] == [True, False, True, True]
 
 
+def test_limits_are_each_language_s_quantile_drawn_towards_that_of_all(spark):
+    writer = Writer()
+    langs = ["many"] * 300 + ["some"] * 60 + ["few"] * 8 + [None] * 20
+    rows = [(n, writer.prose(1 + n % 9), lang) for n, lang in enumerate([*langs, "unseen"])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang"]).withColumn("held", is_held_out())
+    found = classify_by_perplexity(docs, docs.where(f"doc_id < {len(langs)}"), 0.9).collect()
+
+    def quantile(values, share):
+        return np.quantile(np.ceil(values * 100), share) / 100 if len(values) else 0
+
+    def drawn(values, share, towards, weight):
+        return (len(values) * quantile(values, share) + weight * towards) / (len(values) + weight)
+
+    nats, held = np.log([row.perplexity for row in found]), np.array([row.held for row in found])
+    noise = np.sqrt([1 / len(row.text.split()) + 1 / 1000 for row in found])
+    alike = np.array([[other.lang == row.lang for other in found] for row in found]) & held
+    high = quantile(nats[held], 0.9)
+    centres = np.array([drawn(nats[peers], 0.5, high, 1) for peers in alike])
+    scores = (nats - centres) / noise
+    pooled = drawn(scores[held], 0.9, 18, 20)
+    own = centres + noise * [drawn(scores[peers], 0.9, pooled, 20) for peers in alike]
+    highest = np.where([row.lang is None for row in found], high + noise * pooled, own)
+    assert [row.max_perplexity for row in found] == pytest.approx(np.exp(highest))
+    assert [row.kept for row in found] == list(nats <= highest) != [True] * len(found)
+
+
 def test_without_trusted_text_only_wordless_documents_go(spark):
     docs = documents(spark, ["### $$$", " ", None])
     rows = in_order(classify_by_perplexity(docs, docs.limit(0)))
