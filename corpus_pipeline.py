@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder
-of the corpus tables. All but the last return the columns that they were given.
+of the corpus tables. All but the last return the columns that they were given, whatever
+their names. In every stage a very long text is worked on whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from fundsieve.sources.tables import SnapshotTable
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like those which ``labels`` vouches for.
 
-    Texts without words go, null ones too. If no document is vouched for, all others stay.
+    Texts without words go, null ones too. If no document is vouched for, all others stay. A null
+    language is held to the limit of all languages. Repeated rows stay or go together.
     """
     trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
     return _rows_where(docs, lambda rows: classify_by_perplexity(rows, trusted), F.col("kept"))
@@ -34,7 +36,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of lines that occur earlier, and bring ``n_chars`` of those texts up to date.
 
-    A document that loses all its words goes. One that had none stays as it is.
+    A document that loses all its words goes. One that had none, or has a null text or id, stays as
+    it is. Rows with the same id and text are one document, and are all cut alike.
     """
     was_cut = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
@@ -51,20 +54,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group, by five-word shingles and a similarity of 0.8.
 
-    Texts without words and documents without an id are in no group, and stay.
+    Texts without words and documents without an id are in no group, and stay. Rows with the same id
+    and text are one document, and stay or go together.
     """
     return _rows_where(docs, mark_near_duplicates, F.col("kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of ``benchmark``, null and empty texts among them."""
+    """Keep the documents that contain no item of ``benchmark``, null and empty texts among them.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     is_clean = ~F.col("contaminated")
     return _rows_where(docs, lambda rows: mark_contaminated(rows, benchmark), is_clean)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids and their places in sequences of 4,096."""
+    """The pieces of all documents with their token ids and their places in sequences of 4,096.
+
+    A null or empty text is the end id alone, null ids come first, and repeated rows are all packed.
+    """
     return pack_documents(docs)
 
 
