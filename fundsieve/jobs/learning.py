@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,11 @@ def score_alerts(
     """Learn from the alerts decided before ``score_from`` and give later ones a probability."""
     score = "escalation_probability"
     examples = alert_examples(book, policy)
-    scored, training_facts = _train_and_score(examples, score_from, score, folder)
-    quality = area_under_curve(_outcomes(scored, score), score).toDF(
+    scored, facts = _train_and_score(examples, score_from, score, folder)
+    quality = area_under_curve(outcomes(scored, score), score).toDF(
         "held_out_escalated", "held_out_closed", "held_out_auc"
     )
-    publish(side_by_side(training_facts, quality), f"{folder}/model_card", "json")
+    publish(side_by_side(facts, quality), f"{folder}/model_card", "json")
     return scored.select("alert_id", score)
 
 
@@ -46,15 +47,15 @@ def score_transactions(
     """
     score = "anomaly_score"
     examples = transaction_examples(book, policy)
-    scored, training_facts = _train_and_score(examples, score_from, score, folder)
+    scored, facts = _train_and_score(examples, score_from, score, folder)
     flagged = scored.where(F.col("flagged") == 1).select(F.col("label").cast("int"))
     flag_count, flag_precision = flagged.agg(F.count("*"), F.avg("label")).first()
-    quality = precision_at(_outcomes(scored, score), score, flag_count // 2).select(
+    quality = precision_at(outcomes(scored, score), score, flag_count // 2).select(
         F.lit(flag_count).alias("held_out_flagged"),
         F.lit(flag_precision).cast("double").alias("flag_precision"),
         F.col("precision").alias("model_precision"),
     )
-    publish(side_by_side(training_facts, quality), f"{folder}/model_card", "json")
+    publish(side_by_side(facts, quality), f"{folder}/model_card", "json")
     return scored.select("transaction_id", score)
 
 
@@ -83,19 +84,27 @@ def _train_and_score(
 
     model = LogisticModel.load(spark, f"{folder}/model")
     scored = examples.where(is_scored).withColumn(score, model.probability())
-    training_facts = training.agg(
-        F.lit("ridge logistic regression").alias("method"),
-        F.lit(list(FEATURES)).alias("features"),
+    facts = training_facts(training, "ridge logistic regression", FEATURES, score_from)
+    return publish(scored, f"{folder}/score_log"), facts
+
+
+def training_facts(
+    training: DataFrame, method: str, features: Sequence[str], score_from: date
+) -> DataFrame:
+    """One row for a model card: what was learned from, and how."""
+    return training.agg(
+        F.lit(method).alias("method"),
+        F.lit(list(features)).alias("features"),
         F.min("day").alias("trained_from"),
         F.max("day").alias("trained_to"),
         F.count("*").alias("training_examples"),
         F.count_if("label").alias("training_positives"),
         date_literal(score_from).alias("scored_from"),
     )
-    return publish(scored, f"{folder}/score_log"), training_facts
 
 
-def _outcomes(scored: DataFrame, score: str) -> DataFrame:
+def outcomes(scored: DataFrame, score: str) -> DataFrame:
+    """The labelled rows in the form that the measures of ranking quality take."""
     return scored.where(F.isnotnull("label")).select(
         F.rint(F.col(score) * 10**_CARD_DECIMALS).alias(score),
         F.col("label").cast("int").alias("positives"),

@@ -20,6 +20,8 @@ _PAYMENT_FEATURES = ("flagged", "wire", "structuring_hit", "round_cash", "high_r
 _CUSTOMER_FEATURES = ("rated_medium", "rated_high", "politically_exposed", "business")
 _CONTEXT_FEATURES = ("new_account", "amount_log2", "amount_to_income_log2")
 FEATURES = (*_PAYMENT_FEATURES, *_CUSTOMER_FEATURES, *_CONTEXT_FEATURES)
+_RULE_FEATURES = ("cash", "near_threshold", "high_value", "any_rule")
+SCREENING_FEATURES = (*(name for name in FEATURES if name != "flagged"), *_RULE_FEATURES)
 
 _NEW_ACCOUNT_DAYS = 730
 
@@ -29,19 +31,29 @@ def transaction_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFra
 
     Where rows share an id, the earliest date and the highest value of each feature count.
     """
-    payments = book.transactions.select(
-        "transaction_id",
-        "customer_id",
-        F.col("transaction_date").alias("day"),
-        "amount_cad",
-        *_payment_features(policy),
-    )
-    escalated = book.alerts.where(rules.is_escalated()).select("transaction_id").distinct()
+    features = _payment_features(policy)
+    return labelled(_by_id(book.transactions, book.customers, features, FEATURES), book.alerts)
+
+
+def screening_examples(
+    transactions: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """One row per transaction id with its ``day`` and features that need no flag and no alert."""
+    features = [
+        *_unscreened_features(policy),
+        _indicator(rules.is_cash()).alias("cash"),
+        _indicator(rules.rule_near_threshold(policy)).alias("near_threshold"),
+        _indicator(rules.is_high_value(policy)).alias("high_value"),
+        _indicator(rules.first_reason(rules.screening_rules(policy)).isNotNull()).alias("any_rule"),
+    ]
+    return _by_id(transactions, customers, features, SCREENING_FEATURES)
+
+
+def labelled(examples: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The dated transactions, with a ``label`` that says whether an alert on them was escalated."""
+    escalated = alerts.where(rules.is_escalated()).select("transaction_id").distinct()
     return (
-        _with_context(payments, book.customers, book.transactions)
-        .groupBy("transaction_id")
-        .agg(F.min("day").alias("day"), *(F.max(name).alias(name) for name in FEATURES))
-        .where(F.isnotnull("day"))
+        examples.where(F.isnotnull("day"))
         .join(escalated.withColumn("label", F.lit(True)), "transaction_id", "left")
         .withColumn("label", or_false("label"))
     )
@@ -78,9 +90,24 @@ def _doublings(ratio: Column) -> Column:
     return F.when(ratio > 0, F.rint(F.log2(ratio)).cast("int")).otherwise(0)
 
 
+def _by_id(
+    transactions: DataFrame, customers: DataFrame, features: list[Column], names: tuple[str, ...]
+) -> DataFrame:
+    day = F.col("transaction_date").alias("day")
+    payments = transactions.select("transaction_id", "customer_id", day, "amount_cad", *features)
+    return (
+        _with_context(payments, customers, transactions)
+        .groupBy("transaction_id")
+        .agg(F.min("day").alias("day"), *(F.max(name).alias(name) for name in names))
+    )
+
+
 def _payment_features(policy: Policy) -> list[Column]:
+    return [_indicator(F.col("is_flagged")).alias("flagged"), *_unscreened_features(policy)]
+
+
+def _unscreened_features(policy: Policy) -> list[Column]:
     return [
-        _indicator(F.col("is_flagged")).alias("flagged"),
         _indicator(F.col("transaction_type") == WIRE_TRANSFER).alias("wire"),
         _indicator(rules.is_structuring_hit(policy)).alias("structuring_hit"),
         _indicator(rules.rule_round_cash(policy)).alias("round_cash"),

@@ -59,15 +59,21 @@ class LogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], tolerance: float = 1e-6, decimals: int = 4
+    examples: DataFrame,
+    features: Sequence[str],
+    tolerance: float = 1e-6,
+    decimals: int = 4,
+    weight: Column | int = 1,
 ) -> LogisticModel:
     """Fit boolean column ``label``, minimising the summed loss plus half the squared weights.
 
     Equal examples are counted first, so the optimiser passes over a small weighted table however
     many there are. Weights are kept to ``decimals`` places, which removes the noise of summing in
     a different order on each run. With one label only, the model predicts its smoothed share.
+    A row stands for ``weight`` examples.
     """
-    cells, cell_count = counting(materialize, examples.groupBy(*features, "label").count())
+    counted = examples.groupBy(*features, "label").agg(F.sum(F.lit(weight)).alias("count"))
+    cells, cell_count = counting(materialize, counted)
     counts = dict(cells.groupBy("label").sum("count").collect())
     positives, negatives = counts.get(True, 0), counts.get(False, 0)
     total = positives + negatives

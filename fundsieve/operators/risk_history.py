@@ -65,6 +65,22 @@ def risk_tier_history(book: Book, year: int, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
+def tier_versions(book: Book, starts: Sequence[date], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each customer's tiers, scored on each of the rising ``starts`` from what is dated before it.
+
+    A version lasts from ``tier_since`` to before ``tier_until``, which is null for the last one.
+    """
+    history, since = _customer_history(), constant_array(starts, DATE)[F.col("first_cutoff")]
+    is_same = F.lag("risk_tier").over(history).eqNullSafe(F.col("risk_tier"))
+    return (
+        _score_spells(book, [start - timedelta(days=1) for start in starts], policy)
+        .withColumn("is_new", (F.col("first_cutoff") == 0) | ~is_same)
+        .where("is_new")
+        .withColumns({"tier_since": since, "tier_until": F.lead(since).over(history)})
+        .select("customer_id", "segment", "risk_tier", "tier_since", "tier_until")
+    )
+
+
 def score_performance_by_month(book: Book, year: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How well the score at the start of each month told its escalated from its closed alerts."""
     eves = [date(year, month, 1) - timedelta(days=1) for month in range(1, 13)]

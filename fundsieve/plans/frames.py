@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -30,6 +34,12 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return row.select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A small frame that lives in the plan, so its size is known and no executor runs Python."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def local_copy(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for reuse. Only for frames whose size a parameter fixes."""
     return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)

@@ -9,6 +9,7 @@ from fundsieve.operators import (
     amounts,
     layering,
     outliers,
+    recurrence,
     screening,
     structuring,
     tuning,
@@ -183,3 +184,12 @@ def threshold_sweep(
     """How many customers each setting of the structuring and velocity detectors would raise."""
     bank = Warehouse(spark, data_dir)
     return tuning.threshold_sweep(bank.transactions, bank.alerts, policy=policy)
+
+
+@shown_by("-near_threshold_payments", "-payments", "customer_id", "first_date")
+def recurring_payments(
+    spark: SparkSession, data_dir: str, min_payments: int = 3, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Weekly, fortnightly and monthly series of like payments, such as a payroll."""
+    transactions = Warehouse(spark, data_dir).transactions
+    return recurrence.recurring_payments(transactions, min_payments, policy)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundsieve.functions.dates import half_years
 from fundsieve.jobs import learning
+from fundsieve.jobs.boosted_screening import score_feed, train_screener
 from fundsieve.models import risk_weights
+from fundsieve.plans.frames import stack
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import SCORE_FROM, YEAR, output_folder
 from fundsieve.sources.warehouse import Warehouse
@@ -38,6 +41,26 @@ def transaction_anomaly_scorer(
     return learning.score_transactions(book, score_from, folder, policy)
 
 
+def boosted_screening_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    score_from: date = SCORE_FROM,
+    with_training: bool = True,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Train boosted trees on escalations, test them on later history and score the feed.
+
+    Without ``with_training`` the feed is scored by the model that is stored in ``out_dir``.
+    """
+    bank, folder, parts = Warehouse(spark, data_dir), output_folder(spark, out_dir), {}
+    if with_training:
+        parts["holdout"] = train_screener(bank.book, score_from, folder, policy=policy)
+    parts["feed"] = score_feed(bank.feed, bank.customers, folder, policy)
+    scored = stack(*(rows.withColumn("origin", F.lit(name)) for name, rows in parts.items()))
+    return scored.select("origin", "transaction_id", "probability")
+
+
 def risk_weight_fit(
     spark: SparkSession, data_dir: str, year: int = YEAR, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsieve.jobs import dashboard, export, refresh, report, statistics
+from fundsieve.jobs import dashboard, export, refresh, report, star_schema, statistics
 from fundsieve.policy import DEFAULT_POLICY, Policy
-from fundsieve.queries.defaults import output_folder, run_date
+from fundsieve.queries.defaults import YEAR, output_folder, run_date
 from fundsieve.sources.warehouse import Warehouse
 
 
@@ -92,3 +92,15 @@ def book_refresh_run(
     updates = bank.table("alert_updates")
     tables = refresh.refresh_book(bank.book, bank.feed, updates, folder, run_date(as_of), policy)
     return tables.scores
+
+
+def build_warehouse_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = YEAR,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Build the reporting warehouse, and give each transaction with the tier in force that day."""
+    book, folder = Warehouse(spark, data_dir).book, output_folder(spark, out_dir)
+    return star_schema.build_star_schema(book, folder, year, policy).fact_transaction

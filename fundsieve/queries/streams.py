@@ -6,11 +6,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundsieve.jobs.latency import measure_alert_latency
 from fundsieve.jobs.monitor import save_baseline
 from fundsieve.operators.baseline import compute_baseline
 from fundsieve.operators.risk import customer_risk_scores
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.queries.defaults import output_folder
+from fundsieve.queries.presentation import shown_by
 from fundsieve.sources.warehouse import Warehouse
 from fundsieve.streaming.alerts import AlertKpiStream, AlertStream, HighValueStream, WorkloadStream
 from fundsieve.streaming.detection import StructuringStream, VelocityStream
@@ -39,6 +41,21 @@ def stream_high_value_alerts(
     return job.result().drop("delivery")
 
 
+@shown_by("posted_day")
+def alert_latency_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = 6,
+    pause_seconds: float = 1.0,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Measure the time from a feed file's arrival to its high-value alerts, for each day."""
+    bank, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
+    scores = customer_risk_scores(bank.book, policy)
+    return measure_alert_latency(bank.feed, scores, folder, deliveries, pause_seconds, policy)
+
+
 def stream_alert_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
