@@ -77,7 +77,7 @@ def repair_conversations(
     A row is kept (K), given the role that is due (R) or deleted (D), as blank and duplicate ones
     must be, and empty turns are inserted (I). Of the cheapest ways the alphabetically first wins.
 
-    A null text is blank, a null role fits nowhere, and the rows with a null id are one conversation.
+    A null text is blank, a null role fits nowhere, and rows with a null id are one conversation.
     A repeated row is a duplicate. Texts and conversations may have any length, and no rows give no
     rows. ``segment_turns`` bounds a task's memory and does not change the result.
     """
