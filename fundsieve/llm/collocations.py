@@ -75,11 +75,15 @@ def phrase_counts(docs: DataFrame, longest: int = 4, min_count: int = 30) -> Dat
     columns = [f"word{place}" for place in range(longest)]
     windows = _windows(store(cut_at_rare_pairs(texts, min_count)), columns)
 
-    total = F.sum("count").alias("count")
-    top_order = store(windows.groupBy("lang", *columns).agg(total))
+    # As one string, a window takes less room in the shuffle than as a column for each word.
+    total, window = F.sum("count").alias("count"), F.concat_ws(" ", *columns).alias("window")
+    top_order = store(windows.groupBy("lang", window).agg(total))
+    words = {name: F.col("words")[place] for place, name in enumerate(columns)}
     prefix = F.array_compact(F.array(*columns))
     return (
-        top_order.rollup("lang", *columns)
+        top_order.withColumn("words", F.split("window", " "))
+        .withColumns(words)
+        .rollup("lang", *columns)
         .agg(total)
         .where(F.isnotnull("lang") & (F.col("count") >= min_count))
         .where(~F.coalesce(*reversed(columns)).eqNullSafe(_PADDING))
@@ -95,7 +99,7 @@ def _windows(fragments: DataFrame, columns: list[str]) -> DataFrame:
     words = F.posexplode(F.split("fragment", GAP)).alias("place", "word")
     # Partitioned while they are whole, the fragments need not be shuffled word by word.
     return (
-        fragments.withColumn("key", F.xxhash64("lang", "fragment"))
+        fragments.withColumn("key", F.hash("lang", "fragment"))
         .repartition("key")
         .withColumn("number", F.monotonically_increasing_id())
         .select("key", "number", "lang", "count", words)
