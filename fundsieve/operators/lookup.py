@@ -33,8 +33,7 @@ def passes_filters(
 ) -> Column:
     """Whether a transaction passes each filter that is not null. All bounds are inclusive.
 
-    The settings may be columns of a joined request or constants; Spark folds unset constants away
-    and pushes the rest down to the scan.
+    Spark folds the settings that are null away and pushes the rest down to the scan.
     """
     day = F.col("transaction_date")
     return (

@@ -15,7 +15,7 @@ from fundsieve.plans.frames import one_row
 from fundsieve.plans.ordering import number_rows, top_rows
 from fundsieve.plans.range_counts import RangeCounter
 from fundsieve.plans.range_pages import in_slices, range_pages
-from fundsieve.plans.slices import Excerpt, excerpts
+from fundsieve.plans.slices import excerpt
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import BIGINT, TRANSACTIONS
 from fundsieve.vocabulary import ALL
@@ -160,8 +160,7 @@ def _one_page(rows: DataFrame, order_by: Sequence[str], page: int, size: int) ->
     if skipped < _SHALLOW_ROWS:
         first_rows = top_rows(rows, order_by, skipped + size)
         return first_rows.where(row_no > skipped).withColumn("row_no", row_no.cast(BIGINT))
-    found = excerpts(rows, order_by, [Excerpt(0, F.lit(True), skipped, size)])
-    return found.drop("excerpt").orderBy(row_no)
+    return excerpt(rows, order_by, skipped, size).orderBy(row_no)
 
 
 def _normalised(requests: DataFrame) -> DataFrame:

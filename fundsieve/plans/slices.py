@@ -1,25 +1,21 @@
 """A few rows from anywhere in a sorted table, without sorting the table.
 
-A scan counts the matching rows in each slice of the key range, which shows the slices that hold the
-wanted rows. While those have too many matches, they are sliced again, by a scan that the key range
-keeps out of all other files. Only a fixed number of rows is sorted in the end, whatever the table's
-size and however deep the rows lie.
+A scan counts the rows in each slice of the key range, which shows the slices that hold the wanted
+ones. While those are too large, they are sliced again, by a scan that the key range keeps out of
+all other files. Only a fixed number of rows is sorted in the end, however deep they lie. For many
+excerpts at once, see :mod:`fundsieve.plans.range_pages`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.plans.buckets import with_bucket
 from fundsieve.plans.ordering import number_rows
 from fundsieve.plans.scratch import materialize
-from fundsieve.schemas import BIGINT
 
 SORTED_ROWS = 20_000
 
@@ -28,99 +24,42 @@ _SLICES = 800
 _MAX_EDGES = 1_023
 
 
-class Excerpt(NamedTuple):
-    """``size`` of the rows that meet a condition, after the first ``skipped`` of them.
-
-    They are known to have keys from ``low`` to below ``high``, where None sets no bound. That range
-    has ``rows_before`` matches before it, and ``rows_within`` it, if these were counted.
-    """
-
-    number: int
-    condition: Column
-    skipped: int
-    size: int
-    low: str | None = None
-    high: str | None = None
-    rows_before: int = 0
-    rows_within: int | None = None
-
-    def holds(self, key: str) -> Column:
-        """Whether a row matches and lies in the range."""
-        holds = self.condition
-        if self.low is not None:
-            holds &= F.col(key) >= self.low
-        return holds if self.high is None else holds & (F.col(key) < self.high)
-
-
-def excerpts(rows: DataFrame, order_by: Sequence[str], wanted: Sequence[Excerpt]) -> DataFrame:
-    """The rows of each ``excerpt`` with their ``row_no`` among its matches. All share each scan.
+def excerpt(rows: DataFrame, order_by: Sequence[str], skipped: int, size: int) -> DataFrame:
+    """The ``size`` rows after the first ``skipped``, with their ``row_no``.
 
     The first column of ``order_by`` is the key, and must not be null.
     """
-    key, located = order_by[0], []
-    while wanted:
-        previous, wanted = wanted, []
-        for before, after in zip(previous, _narrowed(rows, key, previous)):
-            # The rows of a single key cannot be sliced, and are left to the distributed sort.
-            if after.rows_within > SORTED_ROWS and after.rows_within != before.rows_within:
-                wanted.append(after)
-            elif after.rows_within:
-                located.append(after)
-
-    if not located:
-        numbers = (F.lit(0).cast(BIGINT).alias(name) for name in ("excerpt", "row_no"))
-        return rows.select(*numbers, "*").limit(0)
-
-    def claim(excerpt: Excerpt) -> Column:
-        facts = [excerpt.number, excerpt.rows_before, excerpt.skipped, excerpt.size]
-        return F.when(excerpt.holds(key), F.lit(facts).cast("array<bigint>"))
-
-    number, rows_before, skipped, size = (F.col("_claim")[index] for index in range(4))
-    nearby = materialize(
-        _in_any(rows, key, located)
-        .withColumn("_claim", F.explode(F.array(*map(claim, located))))
-        .where(F.isnotnull("_claim"))
-        .withColumn("excerpt", number)
-    )
-    return (
-        number_rows(nearby, order_by, "row_no", within=["excerpt"])
-        .withColumn("row_no", rows_before + F.col("row_no"))
-        .where(F.col("row_no").between(skipped + 1, skipped + size))
-        .select("excerpt", "row_no", *rows.columns)
-    )
-
-
-def _narrowed(rows: DataFrame, key: str, wanted: Sequence[Excerpt]) -> list[Excerpt]:
-    """Each excerpt with its range cut down to the slices that it lies in."""
-    # Without the conditions, the first count needs only file footers and the sample only the key.
-    rows = _in_any(rows, key, [excerpt._replace(condition=F.lit(True)) for excerpt in wanted])
-    sample = rows.select(key).sample(_SLICES / max(rows.count(), _SLICES), seed=0)
+    before, within, previous = 0, rows.count(), None
+    # The rows of a single key cannot be sliced, and are left to the distributed sort.
+    while SORTED_ROWS < within != previous:
+        previous = within
+        rows, passed, within = _narrowed(rows, order_by[0], within, skipped - before, size)
+        before += passed
+
+    row_no = (F.col("row_no") + before).alias("row_no")
+    numbered = number_rows(materialize(rows), order_by, "row_no").select(row_no, *rows.columns)
+    return numbered.where(F.col("row_no").between(skipped + 1, skipped + size))
+
+
+def _narrowed(
+    rows: DataFrame, key: str, total: int, skipped: int, size: int
+) -> tuple[DataFrame, int, int]:
+    """The slices that the excerpt lies in, and how many rows lie before and within them."""
+    sample = rows.select(key).sample(_SLICES / max(total, _SLICES), seed=0)
     edges = sorted({edge for (edge,) in sample.orderBy(key).take(_MAX_EDGES)})
-    counts = sorted(
-        with_bucket(rows, key, edges, "_slice")
-        .groupBy("_slice")
-        .agg(*(F.count_if(excerpt.holds(key)) for excerpt in wanted))
-        .collect()
-    )
-
-    def narrow(column: int, excerpt: Excerpt) -> Excerpt:
-        passed, result = excerpt.rows_before, excerpt._replace(rows_within=0)
-        for index, matches in ((row[0], row[column]) for row in counts if row[column]):
-            if passed + matches <= excerpt.skipped:
-                result = result._replace(rows_before=passed + matches, low=_edge(edges, index))
-            elif passed < excerpt.skipped + excerpt.size:
-                result = result._replace(rows_within=result.rows_within + matches)
-            else:
-                return result._replace(high=edges[index - 1])
-            passed += matches
-        return result
-
-    return [narrow(column, excerpt) for column, excerpt in enumerate(wanted, start=1)]
-
-
-def _edge(edges: Sequence[str], index: int) -> str | None:
-    return edges[index] if index < len(edges) else None
-
-
-def _in_any(rows: DataFrame, key: str, wanted: Sequence[Excerpt]) -> DataFrame:
-    return rows.where(reduce(or_, (excerpt.holds(key) for excerpt in wanted)))
+    counts = sorted(with_bucket(rows, key, edges, "_slice").groupBy("_slice").count().collect())
+
+    before, within, wanted = 0, 0, []
+    for index, count in counts:
+        if not wanted and before + count <= skipped:
+            before += count
+        elif before + within < skipped + size:
+            within += count
+            wanted.append(index)
+    if not wanted:
+        return rows.limit(0), before, 0
+    if wanted[0] > 0:
+        rows = rows.where(F.col(key) >= edges[wanted[0] - 1])
+    if wanted[-1] < len(edges):
+        rows = rows.where(F.col(key) < edges[wanted[-1]])
+    return rows, before, within

@@ -159,15 +159,14 @@ def test_statistics_too_many_to_broadcast_are_joined_evenly(unbroadcast, monkeyp
     assert sum(per_task) == 64_000 and max(per_task) < 0.3 * 64_000
 
 
-def test_the_rows_sorted_for_an_excerpt_do_not_grow_with_the_table(spark, monkeypatch):
+@pytest.mark.parametrize("skipped", [0, 123_456, 199_999, 200_000])
+def test_the_rows_sorted_for_an_excerpt_do_not_grow_with_the_table(spark, monkeypatch, skipped):
     monkeypatch.setattr(slices, "SORTED_ROWS", 40)
     rows = spark.range(400_000).selectExpr("format_string('%06d', id) AS key", "id")
-    wanted = [slices.Excerpt(n, F.col("id") % 2 == 0, n, 3) for n in (0, 123_456, 199_999, 200_000)]
     with patch.object(slices, "number_rows", wraps=number_rows) as sort:
-        found = slices.excerpts(rows, ["key"], wanted).select("excerpt", "row_no", "id")
-    expected = [(e.number, n + 1, 2 * n) for e in wanted for n in range(e.skipped, e.skipped + 3)]
-    assert_rows(found, [row for row in expected if row[2] < 400_000])
-    assert sort.call_args.args[0].count() <= 3 * 40
+        found = slices.excerpt(rows.where("id % 2 = 0"), ["key"], skipped, 3).select("row_no", "id")
+    assert_rows(found, [(n + 1, 2 * n) for n in range(skipped, skipped + 3) if n < 200_000])
+    assert sort.call_args.args[0].count() <= 40
 
 
 def test_a_scope_drops_its_scratch_tables_and_no_others(spark):
