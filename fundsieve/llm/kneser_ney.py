@@ -30,6 +30,7 @@ from fundsieve.llm.packets import (
     for_each_shard,
     pack,
     packet_rows,
+    shard_by_shard,
     sum_vectors,
     unpack,
 )
@@ -255,7 +256,10 @@ def _block_perplexities(model: TrigramModel, blocks: DataFrame) -> DataFrame:
         .union(lookups.withColumn("holds", F.lit(_LOOKUPS)))
         .withColumn("packet", F.concat(F.char("holds").cast("binary"), "packet"))
     )
-    losses = for_each_shard(packets, partial(_score, model.smoothing), PACKETS, order_by=["holds"])
+    # One task for each copy of a shard, where hashing would bring several of them together.
+    apart = packets.repartitionById(int(copies.sum()), F.col("shard").cast("int"))
+    score = shard_by_shard(partial(_score, model.smoothing))
+    losses = apart.sortWithinPartitions("shard", "holds").mapInArrow(score, PACKETS)
     totals = for_each_shard(losses, _add_up, "doc_key long, n_words long, loss long").distinct()
     perplexity = F.exp(F.col("loss") / F.col("n_words") / _UNITS)
     return totals.select("doc_key", "n_words", perplexity.alias("perplexity"))
