@@ -22,6 +22,7 @@ from fundsieve.session import build_session
 _READERS = {
     str: str,
     int: int,
+    float: float,
     Decimal: Decimal,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,

@@ -19,6 +19,8 @@ def test_options_are_typed_and_can_be_unset():
     options = build_parser().parse_args(["filter_transactions", "in", *line.split()])
     assert (options.min_amount, options.date_from) == (Decimal("7.5"), date(2024, 2, 3))
     assert (options.date_to, options.flagged_only) == (None, False)
+    options = build_parser().parse_args("alert_latency_run in --pause-seconds 0.5".split())
+    assert options.pause_seconds == 0.5
 
 
 @pytest.mark.parametrize("line", ["no_such_query in", "filter_transactions in --min-amount much"])
