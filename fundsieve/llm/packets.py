@@ -10,14 +10,13 @@ from __future__ import annotations
 import pickle
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast, TaskContext, cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.llm.arrays import run_bounds
@@ -27,9 +26,6 @@ PACKETS = "shard long, packet binary"
 Batches = Iterator[pa.RecordBatch]
 Entries = Sequence[np.ndarray]
 
-# A task deals its entries into at most this many packets, which keeps each of them large.
-FAN_OUT = 1024
-
 _COLUMN_HEAD, _PLANE_HEAD = "<IqB", "<I"
 _VECTOR_SLICE = 2**16
 
@@ -86,16 +82,12 @@ def for_each_shard(
     order_by: Iterable[str] = (),
 ) -> DataFrame:
     """Bring each shard's packets together and stream them through ``work(shard, packets)``."""
-    return gathered(packets, order_by).mapInArrow(shard_by_shard(work), schema)
-
-
-def gathered(packets: DataFrame, order_by: Iterable[str] = ()) -> DataFrame:
-    """The packets with those of each shard next to each other."""
-    return packets.repartition("shard").sortWithinPartitions("shard", *order_by)
+    gathered = packets.repartition("shard").sortWithinPartitions("shard", *order_by)
+    return gathered.mapInArrow(shard_by_shard(work), schema)
 
 
 def shard_by_shard(work: Callable[[int, Iterator[bytes]], Iterable]) -> Callable:
-    """A function of :func:`gathered` batches that yields what ``work`` yields for each shard."""
+    """A function of batches sorted by shard that yields what ``work`` yields for each shard."""
 
     def run(batches: Batches) -> Iterator:
         rows = (
@@ -109,50 +101,6 @@ def shard_by_shard(work: Callable[[int, Iterator[bytes]], Iterable]) -> Callable
     return run
 
 
-def send_to_shards(
-    frame: DataFrame, entries_of: Callable[[Batches], Iterable[Entries]], shards: int
-) -> DataFrame:
-    """Packets for :func:`for_each_shard` from arrays of entries, the first of which names shards.
-
-    With more shards than the fan-out, packets would shrink to an entry each. Entries then travel in
-    hops: each hop fixes further leading digits of the shard's number, and merges the packets that
-    meet on the way. A thousand times as many shards take one hop more.
-    """
-    spans = [1]
-    while spans[0] * FAN_OUT < shards:
-        spans.insert(0, spans[0] * FAN_OUT)
-
-    def onward(span: int, source: int, shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        carried = (shard, *columns) if span > 1 else columns
-        stops = shard // span * span + source % span
-        return deal(stops, lambda at: pack(*(column[at] for column in carried)))
-
-    def depart(batches: Batches) -> Batches:
-        source = TaskContext.get().partitionId()
-        return (onward(spans[0], source, *entries) for entries in entries_of(batches))
-
-    def relay(span: int, stop: int, packets: Iterator[bytes]) -> Batches:
-        return (onward(span, stop, *entries) for entries in merged(packets))
-
-    packets = frame.mapInArrow(depart, PACKETS)
-    for span in spans[1:]:
-        packets = for_each_shard(packets, partial(relay, span), PACKETS)
-    return packets
-
-
-def merged(packets: Iterable[bytes], entries: int = 500_000) -> Iterator[Entries]:
-    """The contents of packets, joined into runs of about so many entries."""
-    held, size = [], 0
-    for columns in map(unpack, packets):
-        held.append(columns)
-        size += len(columns[0])
-        if size >= entries:
-            yield [*map(np.concatenate, zip(*held))]
-            held, size = [], 0
-    if held:
-        yield [*map(np.concatenate, zip(*held))]
-
-
 def sum_vectors(
     frame: DataFrame, length: int, add: Callable[[Batches, np.ndarray], None]
 ) -> np.ndarray:

@@ -1,21 +1,19 @@
 """Removing repeated passages, with a count-min sketch in front of the exact comparison.
 
-Most windows of words occur once, and the first pass rules them out at a few bytes each. Every task
-sketches its texts, the sketches are merged, and each window's count is read off as the least of its
-counters. That can only be too high (Cormode and Muthukrishnan, 2005), so no repeat is lost. The
-second pass groups the remaining windows by a 128-bit hash and marks all but the first of each.
+The corpus is dealt into parts of a few megabytes. In the first pass each part counts its windows of
+words in a sketch, and the sketches are merged. In the second, each part reads its windows' counts
+off the merged counters. These can only be too high, so no repeat is lost, and most windows that
+occur once are ruled out. Only the others are grouped, by a 128-bit hash, to find all but the first.
 
-The sketch is cut into shards by window hash, and has more shards for a larger corpus. It is thus
-equally selective at any size, and is never collected or broadcast.
+A part sends on just its first copy of a window. However common a passage is, its group therefore
+has at most one row from each part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsieve.llm.arrays import (
@@ -23,36 +21,29 @@ from fundsieve.llm.arrays import (
     binaries,
     chunks,
     lists,
-    mix,
     offsets,
     owners,
     ranges,
-    ranks,
     run_bounds,
     window_hashes,
 )
+from fundsieve.llm.count_min import COUNTERS, CountMin
 from fundsieve.llm.frames import annotate, hashed, keyed_texts, store, text_or_empty
-from fundsieve.llm.packets import (
-    Batches,
-    Entries,
-    for_each_shard,
-    gathered,
-    merged,
-    send_to_shards,
-    shard_by_shard,
-)
 
 WINDOW_WORDS = 20
+PART_BYTES = 8 * 1024 * 1024
 
-# With three rows of four counters for each window, about one unique window in a hundred passes.
-_SKETCH_ROWS = 3
-_COUNTERS_PER_WINDOW = 4
-_TEXT_BYTES_PER_SHARD = 16 * 1024 * 1024
-
+_DOCUMENT = ["doc_id", "doc_key"]
+_SUSPECTS = (
+    "doc_id long, doc_key long, later array<int>,"
+    " undecided array<struct<start: int, high: long, low: long>>"
+)
 _CUT = "text string, n_words long, n_removed long"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Delete from ``text`` every word in a run of ``window`` words that also starts earlier.
 
     Earlier is in a document with a smaller id, or further left in the same one. Windows are judged
@@ -60,16 +51,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     the text stays as it was.
 
     Adds ``n_words`` and ``n_removed``. A null text stays null and has no words. Documents with a
-    null id are left out of the comparison, and repeated rows are one document.
+    null id are left out of the comparison, and repeated rows are one document. A task holds about
+    ``part_bytes`` of text at a time, and a longer text whole; the result does not depend on that.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(size // _TEXT_BYTES_PER_SHARD, docs.sparkSession.sparkContext.defaultParallelism)
-
-    suspects = store(suspected_windows(texts, window, shards))
-    repeats = store(_later_windows(texts.join(hashed(suspects), "doc_id"), window, shards))
+    repeats = store(_later_windows(store(suspected_windows(texts, window, part_bytes))))
 
     @F.arrow_udf(_CUT)
     def cut(text: pa.Array, starts: pa.Array) -> pa.Array:
@@ -87,126 +75,82 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     return annotate(docs, repeats, shortened)
 
 
-def suspected_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
-    """Each ``doc_id`` with the ``starts`` of its windows that the sketch counts twice or more."""
-
-    def sketch(batches: Batches) -> Iterator[Entries]:
-        return (_sparse_sketch(chunk, window, shards) for chunk in chunks(batches))
+def suspected_windows(texts: DataFrame, window: int, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The documents with windows that the merged sketch counts twice or more.
 
-    packets = send_to_shards(_in_fixed_order(texts), sketch, shards)
-    return _answers(packets, _merge_sketches, ["doc_id"], shards)
-
-
-def _in_fixed_order(texts: DataFrame) -> DataFrame:
-    """An entry's route depends on its chunk, so a task that is run again must cut the same ones."""
-    return texts.sortWithinPartitions("doc_id", "doc_key")
-
-
-def _sparse_sketch(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
-    """A chunk's sketch as entries of a counter key, a count, and the place that asks about it.
-
-    A window that repeats within the chunk adds 2 once. Its other copies add nothing and travel by
-    document, so that however common a passage is, its shard gets one entry from each chunk.
+    ``later`` has the starts of those that repeat a window of their own part. The others are
+    ``undecided``, and come with their long hashes.
     """
-    words = Words(chunk["text"])
-    per_text = np.maximum(words.counts - window + 1, 0)
-    hashes = window_hashes(words.hashes(), window)[ranges(words.bounds[:-1], per_text)]
-    doc_ids, starts = np.repeat(chunk["doc_id"].to_numpy(), per_text), ranks(per_text)
-
-    order = np.argsort(hashes)
-    bounds = run_bounds(hashes[order])
-    counts = np.zeros(len(hashes), np.uint8)
-    counts[np.minimum.reduceat(order, bounds[:-1])] = np.minimum(np.diff(bounds), 2)
-
-    keys = np.where(counts, hashes >> 32, 0)
-    route = np.where(counts, hashes & 0xFFFFFFFF, _scattered(doc_ids)) % shards
-    return route, keys, counts, doc_ids, starts
-
-
-def _merge_sketches(_: int, packets: Iterator[bytes]) -> Iterator[Entries]:
-    packets = list(packets)
-    width = _COUNTERS_PER_WINDOW * sum(len(keys) for keys, *_ in merged(packets))
-    counters = np.zeros((_SKETCH_ROWS, width), np.uint8)
-
-    def cells(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for number, row in enumerate(counters):
-            yield row, ((mix(keys.view(np.uint64) + (number << 32)) >> 32) * width >> 32).view("i8")
-
-    for keys, counts, *_ in merged(packets):
-        for row, at in cells(np.repeat(keys, counts)):
-            at, added = np.unique(at, return_counts=True)
-            row[at] = np.minimum(row[at] + added, 255)
-    for keys, counts, doc_ids, starts in merged(packets):
-        estimate = np.minimum.reduce([row[at] for row, at in cells(keys)])
-        suspect = (estimate >= 2) | (counts == 0)
-        yield doc_ids[suspect], starts[suspect]
-
-
-def _later_windows(suspects: DataFrame, window: int, shards: int) -> DataFrame:
-    """Each document with the ``starts`` of those suspected windows that also start earlier."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    # With two counters for each byte of prose, about one unique window in 200 is suspected.
+    sketch = CountMin.with_counters(per_row=2 * size, min_slices=cores)
+    parts = _dealt(texts, max(-(-size // part_bytes), cores)).groupBy("part")
 
-    def describe(batches: Batches) -> Iterator[Entries]:
-        return (_exact_entries(chunk, window, shards) for chunk in chunks(batches))
+    def count(part: pa.Table) -> pa.Table:
+        words = Words(part["text"].combine_chunks())
+        hashes = window_hashes(words.hashes(), window)[_window_places(words, window)]
+        return sketch.fill(part["part"][0].as_py(), hashes)
 
-    packets = send_to_shards(_in_fixed_order(suspects), describe, shards)
-    return _answers(packets, _compare_exactly, ["doc_id", "doc_key"], shards)
+    def select(part: pa.Table, totals: pa.Table) -> pa.Table:
+        return _suspects_of_part(part, totals, sketch, window)
 
+    merged = store(sketch.merge(parts.applyInArrow(count, COUNTERS)))
+    return parts.cogroup(merged.groupBy("part")).applyInArrow(select, _SUSPECTS)
 
-def _compare_exactly(_: int, packets: Iterator[bytes]) -> Iterator[Entries]:
-    undecided = []
-    for is_later, *entries in merged(packets):
-        yield [place[is_later > 0] for place in entries[2:]]
-        undecided.append([column[is_later == 0] for column in entries])
-    entries = [np.concatenate(column) for column in zip(*undecided)]
-    is_later = _is_later(*entries)
-    yield [place[is_later] for place in entries[2:]]
 
+def _dealt(texts: DataFrame, parts: int) -> DataFrame:
+    """Each distinct document with a ``part`` that is the same in every pass and every attempt."""
+    numbered = texts.where("text <> ''").withColumn("part", F.pmod("doc_key", F.lit(parts)))
+    return numbered.repartition("part").dropDuplicates(["part", *_DOCUMENT])
 
-def _exact_entries(chunk: pa.RecordBatch, window: int, shards: int) -> Entries:
-    """The suspected windows with their long hashes. Only a chunk's first copy travels by hash."""
-    words = Words(chunk["text"])
-    rows, starts = _listed_windows(chunk, words, window)
-    at = words.bounds[rows] + starts
-    high, low = (window_hashes(words.hashes(seed), window)[at] for seed in (1, 2))
-    places = (chunk["doc_id"].to_numpy()[rows], chunk["doc_key"].to_numpy()[rows], starts)
 
-    is_later = _is_later(high, low, *places)
-    route = np.where(is_later, _scattered(places[0]), low) % shards
-    high[is_later] = low[is_later] = 0
-    return route, is_later, high, low, *places
+def _window_places(words: Words, window: int) -> np.ndarray:
+    """The index of every word that starts a window within its own text."""
+    return ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
 
 
-def _is_later(high: np.ndarray, low: np.ndarray, *place: np.ndarray) -> np.ndarray:
-    """Whether another entry has the same hash and an earlier place."""
-    order = np.lexsort((*reversed(place), low, high))
-    bounds = run_bounds(high[order], low[order])
-    first = np.empty_like(order)
-    first[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
-    return np.logical_or.reduce([column != column[first] for column in place])
+def _suspects_of_part(part: pa.Table, totals: pa.Table, sketch: CountMin, window: int) -> pa.Table:
+    part = part.sort_by([(name, "ascending") for name in _DOCUMENT])
+    words = Words(part["text"].combine_chunks())
+    places = _window_places(words, window)
+    high = window_hashes(words.hashes(), window)[places]
+    is_suspect = sketch.estimate(high, totals) >= 2
+    places, high = places[is_suspect], high[is_suspect].view(np.int64)
+    low = window_hashes(words.hashes(seed=1), window)[places].view(np.int64)
 
+    # The sort is stable, so each run of equal hashes begins with the earliest window.
+    order = np.lexsort((low, high))
+    is_first = np.zeros(len(places), bool)
+    is_first[order[run_bounds(high[order], low[order])[:-1]]] = True
+    rows = np.searchsorted(words.bounds, places, side="right") - 1
+    starts = (places - words.bounds[rows]).astype(np.int32)
 
-def _answers(packets: DataFrame, answer: Callable, keys: list[str], shards: int) -> DataFrame:
-    """One row with the ``starts`` for each document, from the places that the shards ``answer``."""
+    def by_document(values: pa.Array, chosen: np.ndarray) -> pa.Array:
+        return lists(offsets(np.bincount(rows[chosen], minlength=len(part))), values.filter(chosen))
 
-    def addressed(batches: Batches) -> Iterator[Entries]:
-        for places in shard_by_shard(answer)(batches):
-            yield _scattered(places[0]) % shards, *places
+    windows = pa.StructArray.from_arrays([starts, high, low], ["start", "high", "low"])
+    return (
+        part.select(_DOCUMENT)
+        .append_column("later", by_document(pa.array(starts), ~is_first))
+        .append_column("undecided", by_document(windows, is_first))
+        .take(np.unique(rows))
+    )
 
-    def collate(_: int, replies: Iterator[bytes]) -> Batches:
-        places = [np.concatenate(column) for column in zip(*merged(replies))]
-        order = np.lexsort(places[-2::-1])
-        *documents, starts = (column[order] for column in places)
-        bounds = run_bounds(*documents)
-        columns = [*(key[bounds[:-1]] for key in documents), lists(bounds, starts.astype(np.int32))]
-        yield pa.record_batch(columns, [*keys, "starts"])
 
-    schema = "".join(f"{key} long, " for key in keys) + "starts array<int>"
-    collated = for_each_shard(send_to_shards(gathered(packets), addressed, shards), collate, schema)
-    return collated.withColumn("starts", F.array_distinct("starts"))
-
-
-def _scattered(doc_ids: np.ndarray) -> np.ndarray:
-    return mix(doc_ids.view(np.uint64))
+def _later_windows(suspects: DataFrame) -> DataFrame:
+    """Each document with the ``starts`` of those suspected windows that also start earlier."""
+    copy_number = F.row_number().over(Window.partitionBy("high", "low").orderBy(*_DOCUMENT))
+    across_parts = (
+        suspects.select(*_DOCUMENT, F.inline("undecided"))
+        .withColumn("copy_number", copy_number)
+        .where("copy_number > 1")
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_list("start").alias("across"))
+    )
+    starts = F.concat("later", F.coalesce("across", F.array().cast("array<int>")))
+    joined = suspects.join(hashed(across_parts), _DOCUMENT, "left")
+    return joined.select(*_DOCUMENT, starts.alias("starts")).where(F.size("starts") > 0)
 
 
 def _listed_windows(

@@ -7,7 +7,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundsieve.llm import packets
 from fundsieve.llm.arrays import Words, chunks, window_hashes
 from fundsieve.llm.packets import pack, sum_vectors, unpack
 from tests.llm.corpus import split_words
@@ -53,14 +52,3 @@ def test_vectors_are_summed_over_partitions(spark):
 
     total = sum_vectors(spark.range(9, numPartitions=4), 140_001, add)
     assert (total[::70_000].tolist(), np.count_nonzero(total)) == ([-6, -3, 0], 2)
-
-
-def test_entries_reach_their_shards_over_several_hops(spark, monkeypatch):
-    monkeypatch.setattr(packets, "FAN_OUT", 3)
-
-    def entries(batches):
-        return ((batch["id"].to_numpy() % 20, batch["id"].to_numpy()) for batch in batches)
-
-    sent = packets.send_to_shards(spark.range(500, numPartitions=5), entries, shards=20)
-    arrived = [(shard, n) for shard, packet in sent.collect() for n in unpack(packet)[0].tolist()]
-    assert sorted(arrived) == sorted((n % 20, n) for n in range(500))

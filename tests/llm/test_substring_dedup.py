@@ -45,11 +45,29 @@ def test_no_repeat_is_missed_or_invented(unbroadcast, width):
 def test_the_sketch_passes_every_repeat_and_few_other_windows(spark):
     texts = [" ".join(f"{doc}-{n}" for n in range(219)) for doc in range(100)]
     docs = documents(spark, [*texts, texts[0]])
-    suspects = dict(suspected_windows(keyed_texts(docs), window=20, shards=4).collect())
+    suspects = {
+        row["doc_id"]: row["later"] + [window["start"] for window in row["undecided"]]
+        for row in suspected_windows(keyed_texts(docs), window=20).collect()
+    }
     assert sorted(suspects.pop(0)) == sorted(suspects.pop(100)) == list(range(200))
     assert sum(map(len, suspects.values())) < 0.02 * 99 * 200
 
 
+def test_a_common_passage_leaves_each_part_once(spark):
+    docs = documents(spark, ["one two three"] * 900)
+    rows = suspected_windows(keyed_texts(docs), window=3).collect()
+    undecided, later = (sum(len(row[name]) for row in rows) for name in ("undecided", "later"))
+    assert undecided <= spark.sparkContext.defaultParallelism and undecided + later == 900
+
+
+def test_the_size_of_the_parts_changes_nothing(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abc", k=draw.randint(0, 30))) for _ in range(120)] + [" \n"]
+    rows = in_order(remove_repeated_passages(documents(spark, texts), window=6, part_bytes=40))
+    found = [(row["n_words"], row["n_removed"], split_words(row["text"])) for row in rows]
+    assert found == list(plain_removal(texts, 6))
+
+
 def test_digests_of_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = [row["text"] for row in in_order(read_table(spark, folder, "documents"))]
