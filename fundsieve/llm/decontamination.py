@@ -24,29 +24,30 @@ from fundsieve.llm.latent_space import (
     PASSAGE_WORDS,
     LatentIndex,
     Passages,
-    fit_index,
+    fit_space,
+    pair_batches,
     plain_words,
 )
 from fundsieve.llm.packets import share
 from fundsieve.plans.frames import stack
 
-BLOCK_BYTES = 1024 * 1024
+BLOCK_BYTES = 24 * 1024 * 1024
 
 _CLOSING_WORDS = 4
 _CHUNK_BYTES = 128 * 1024
 _FILTER_BITS = 22
-_PAIRS_AT_ONCE = 2**10
 _LEAKS = "array<struct<item_id: long, overlap: double>>"
 
 
 class Criteria(NamedTuple):
     """When a passage of a document counts as a leak of a passage of an item.
 
-    It is a candidate from a latent ``cosine`` on. It must then hold ``min_words`` of the item's
-    words in order, and these must make up the share ``overlap`` of the item's passage, or only
-    ``overlap_with_answer`` if the answer stands nearby. Whatever the cosine and the share, it also
-    counts if it holds ``verbatim_words`` of the item's words in a row, or the whole of an item of
-    fewer than ``min_words`` words with the answer nearby.
+    It is a candidate if it has one of that passage's ``anchors`` rarest words and their latent
+    ``cosine`` is high enough. It must then hold ``min_words`` of the item's words in order, and
+    these must make up the share ``overlap`` of the item's passage, or only ``overlap_with_answer``
+    if the answer stands nearby. Whatever the cosine and the share, it also counts if it holds
+    ``verbatim_words`` of the item's words in a row, or the whole of an item of fewer than
+    ``min_words`` words with the answer nearby.
     """
 
     cosine: float = 0.35
@@ -54,6 +55,7 @@ class Criteria(NamedTuple):
     overlap_with_answer: float = 0.5
     min_words: int = 8
     verbatim_words: int = 13
+    anchors: int = 12
 
 
 def mark_contaminated(
@@ -70,9 +72,10 @@ def mark_contaminated(
     side, match nothing. Neither does an item of four words or fewer without an ``answer``, which
     would be nothing but its answer.
 
-    The benchmark is indexed and broadcast in blocks of about ``block_bytes`` of text, and each
-    block costs two scans of the corpus. The last block judges the rows where they lie. Only if
-    there are others are the rows shuffled, once, to meet what those found.
+    One scan of the corpus fits the latent space of all items. They are then indexed and broadcast
+    in blocks of about ``block_bytes`` of text, which take ten times that in memory and one scan
+    each. The result does not depend on the blocks. The last one judges the rows where they lie.
+    Only if there are others are the rows shuffled, once, to meet what those found.
     """
     spark, texts, name = docs.sparkSession, keyed_texts(docs), unused_name(docs, "_leaks")
     no_leaks = F.array().cast(_LEAKS)
@@ -125,6 +128,9 @@ def _judges(
         text_or_empty().alias("text"),
         F.coalesce(answer, F.lit("")).alias("answer"),
     ).distinct()
+    space = fit_space(texts, items, rank)
+    if space is None:
+        return
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
     blocks = math.ceil(size / block_bytes)
     for number in range(blocks):
@@ -132,7 +138,7 @@ def _judges(
         block = items.where(in_block).toArrow().sort_by([(c, "ascending") for c in items.columns])
         queries = Passages(block["text"].combine_chunks())
         if len(queries.rows):
-            yield _Judge(fit_index(texts, queries, rank), block, criteria)
+            yield _Judge(LatentIndex(space, queries, criteria.anchors), block, criteria)
 
 
 def _search(spark: SparkSession, judge: _Judge) -> Column:
@@ -239,9 +245,7 @@ class _RunIndex:
         likely = self.may_be_run[runs >> (64 - _FILTER_BITS)]
         first, end = (np.searchsorted(self.runs, runs[likely], side) for side in ("left", "right"))
         found = np.repeat(holders[likely], end - first)
-        pairs = np.unique(found << 32 | self.holders[ranges(first, end - first)])
-        for at in range(0, len(pairs), _PAIRS_AT_ONCE):
-            yield np.divmod(pairs[at : at + _PAIRS_AT_ONCE], 2**32)
+        return pair_batches(np.unique(found << 32 | self.holders[ranges(first, end - first)]))
 
 
 def _runs(passages: Passages, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,11 +7,15 @@ queries; other words can add nothing to a cosine with a query, and count only in
 It takes one pass over the corpus (Halko, Martinsson and Tropp, 2011; Tropp and others, 2017). Each
 task multiplies its rows by a random sign matrix and back, and counts passage frequencies on the
 way. The sums are whole numbers, so they do not depend on the partitioning.
+
+The queries' vectors are kept in an inverted file, each under its rarest words (Zhang and others,
+2023). A passage is compared only with the vectors that are filed under a word of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +27,13 @@ from fundsieve.llm.packets import Batches, sum_vectors
 
 HALF = 16
 PASSAGE_WORDS = 2 * HALF
+COLUMNS = 2**15
 
 _TERM_BITS = 20
 _BLANK = 2**_TERM_BITS
 _OVERSAMPLING = 16
 _CHUNK_BYTES = 256 * 1024
-_SCORES_AT_ONCE = 2**20
+_POSTINGS_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**10
 
 # All words beyond some rarity weigh the same. A query that leaked into much of the corpus has
@@ -83,90 +88,164 @@ class Passages:
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector, in which a word of both halves counts 2."""
-        terms = np.sort(np.hstack([self.terms[self.left], self.terms[self.right]]), axis=1)
+        terms = self._sorted_terms()
         squares = idf[terms] ** 2
         twice = squares[:, 1:] * (terms[:, 1:] == terms[:, :-1])
         return np.sqrt(squares.sum(axis=1) + 2 * twice.sum(axis=1))
 
+    def distinct_terms(self) -> np.ndarray:
+        """A row for each passage with each of its terms once, and blanks in the other places."""
+        terms = self._sorted_terms()
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = _BLANK
+        return terms
+
+    def _sorted_terms(self) -> np.ndarray:
+        return np.sort(np.hstack([self.terms[self.left], self.terms[self.right]]), axis=1)
+
+
+class LatentSpace(NamedTuple):
+    """Term ``t`` has row ``columns[t]`` of ``term_vectors`` and is in ``frequencies[t]`` halves."""
+
+    columns: np.ndarray
+    frequencies: np.ndarray
+    idf: np.ndarray
+    term_vectors: np.ndarray
+
+    def fold_in(self, passages: Passages) -> np.ndarray:
+        """The projection of each passage's TF-IDF vector."""
+        return passages.times(self.columns, self.term_vectors)
+
 
 class LatentIndex:
-    """Query passages in a latent space, which other passages are folded into and compared with."""
-
-    def __init__(
-        self, queries: Passages, columns: np.ndarray, idf: np.ndarray, term_vectors: np.ndarray
-    ) -> None:
-        self.queries, self.columns, self.idf = queries, columns, idf
-        self.term_vectors = term_vectors
-        points = queries.times(columns, term_vectors)
+    """The latent vectors of query passages, each filed under its ``anchors`` rarest words.
+
+    Whether a pair is found depends on the two passages and the space, not on the other queries.
+    """
+
+    def __init__(self, space: LatentSpace, queries: Passages, anchors: int) -> None:
+        self.space, self.queries = space, queries
+        self.probes = space.fold_in(queries)
         # Scaled for what the projection loses of a query, so that it has cosine 1 with itself, and
         # for its length, since a short query cannot fill a passage.
-        kept = np.maximum((points**2).sum(axis=1), 1e-6)
+        kept = np.maximum(np.einsum("ij,ij->i", self.probes, self.probes), 1e-6)
         fill = np.sqrt((queries.ends - queries.starts) / PASSAGE_WORDS)
-        self.probes = (points.T * (queries.norms(idf) / kept / fill)).astype(np.float32)
+        self.probes *= (queries.norms(space.idf) / kept / fill)[:, None]
+
+        terms = queries.distinct_terms()
+        rarest = np.argsort(space.frequencies[terms] + (terms == _BLANK), axis=1, kind="stable")
+        terms = np.take_along_axis(terms, rarest[:, :anchors], axis=1)
+        holders, headings = np.nonzero(terms != _BLANK)[0], terms[terms != _BLANK]
+        self.postings = holders[np.argsort(headings)].astype(np.int32)
+        self.list_bounds = offsets(np.bincount(headings, minlength=_BLANK + 1)).astype(np.int32)
 
     def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
         """The passages and query passages whose cosine reaches ``min_cosine``, in batches."""
-        points = passages.times(self.columns, self.term_vectors)
-        points /= passages.norms(self.idf)[:, None]
-        step = max(_SCORES_AT_ONCE // self.probes.shape[1], 1)
-        for start in range(0, len(points), step):
-            close = np.flatnonzero(points[start : start + step] @ self.probes >= min_cosine)
-            for at in range(0, len(close), _PAIRS_AT_ONCE):
-                found, queries = np.divmod(close[at : at + _PAIRS_AT_ONCE], self.probes.shape[1])
-                yield start + found, queries
-
-
-def fit_index(corpus: DataFrame, queries: Passages, rank: int) -> LatentIndex:
-    """Index ``queries`` in the ``rank`` leading directions of them and every passage of ``corpus``.
-
-    The queries together weigh as much as the corpus, which would otherwise crowd them out.
+        points = self.space.fold_in(passages)
+        points /= passages.norms(self.space.idf)[:, None]
+
+        def is_close(found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            return np.einsum("ij,ij->i", points[found], self.probes[wanted]) >= min_cosine
+
+        for pairs in self.probed_pairs(passages):
+            yield from pair_batches(pairs[np.hstack([is_close(*b) for b in pair_batches(pairs)])])
+
+    def probed_pairs(self, passages: Passages) -> Iterator[np.ndarray]:
+        """Each passage with the queries that are filed under its words, packed 32 bits to each."""
+        terms = passages.distinct_terms()
+        firsts = self.list_bounds[terms]
+        sizes = self.list_bounds[terms + 1] - firsts
+        totals = sizes.sum(axis=1)
+        bounds = run_bounds(offsets(totals)[:-1] // _POSTINGS_AT_ONCE)
+        for start, end in zip(bounds, bounds[1:]):
+            wanted = self.postings[ranges(firsts[start:end].ravel(), sizes[start:end].ravel())]
+            if len(wanted):
+                pairs = np.sort((start + owners(totals[start:end])) << 32 | wanted)
+                yield pairs[run_bounds(pairs)[:-1]]
+
+
+def pair_batches(pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The upper and the lower halves of packed pairs, a few at a time."""
+    for at in range(0, len(pairs), _PAIRS_AT_ONCE):
+        yield np.divmod(pairs[at : at + _PAIRS_AT_ONCE], 2**32)
+
+
+def fit_space(
+    corpus: DataFrame, queries: DataFrame, rank: int, max_columns: int = COLUMNS
+) -> LatentSpace | None:
+    """The ``rank`` leading directions of all passages of both frames' ``text``.
+
+    The queries together weigh as much as the corpus, which would otherwise crowd them out. If they
+    have more than ``max_columns`` words, the rarer ones share columns, so the size of the space
+    is bounded and no word is left out. Queries without any word have no space.
     """
-    vocabulary = np.unique(queries.terms)
-    columns = np.full(_BLANK + 1, len(vocabulary) - 1, np.int32)
-    columns[vocabulary] = np.arange(len(vocabulary))
-    shape = (len(vocabulary), rank + _OVERSAMPLING)
+    in_queries = _summed(queries, _BLANK + 1, _add_frequencies)[:_BLANK]
+    if not in_queries.any():
+        return None
+    columns = _columns(in_queries, max_columns)
+    shape = (columns[_BLANK] + 1, rank + _OVERSAMPLING)
     signs = np.random.default_rng(0).choice(np.array([-1, 1], np.int8), shape)
     signs[-1] = 0
 
-    def gather(batches: Batches, sums: np.ndarray) -> None:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            _add_statistics(Passages(chunk["text"]), columns, signs, sums)
+    def add(passages: Passages, sums: np.ndarray) -> None:
+        _add_frequencies(passages, sums)
+        _add_sketch(passages, columns, signs, sums[_BLANK + 1 :].reshape(shape))
 
-    of_queries = np.zeros(_BLANK + 1 + signs.size, np.int64)
-    _add_statistics(queries, columns, signs, of_queries)
-    of_corpus = sum_vectors(corpus.select("text"), len(of_queries), gather)
-
-    frequencies = (of_corpus + of_queries)[: _BLANK + 1]
+    sides = [_summed(side, _BLANK + 1 + signs.size, add) for side in (corpus, queries)]
+    frequencies = sum(sums[: _BLANK + 1] for sums in sides)
     idf = np.minimum(1 + np.log(frequencies[_BLANK] / np.maximum(frequencies, 1)), _MAX_IDF)
     idf[_BLANK] = 0
-    sketch = sum(
-        sums[_BLANK + 1 :].reshape(shape) / max(sums[_BLANK], 1) for sums in (of_corpus, of_queries)
-    )
+    sketch = sum(sums[_BLANK + 1 :].reshape(shape) / max(sums[_BLANK], 1) for sums in sides)
     # Weighting the columns afterwards gives the sketch of the TF-IDF matrix under rescaled signs.
-    weights = idf[vocabulary, None]
+    weights = (np.bincount(columns, idf) / np.bincount(columns))[:, None]
+    weights[-1] = 0
     basis = _leading_directions(weights * sketch, signs.T @ sketch, rank)
     term_vectors = (weights * basis).astype(np.float32)
-    return LatentIndex(queries, columns, idf.astype(np.float32), term_vectors)
+    return LatentSpace(columns, frequencies, idf.astype(np.float32), term_vectors)
 
 
-def _add_statistics(
-    passages: Passages, columns: np.ndarray, signs: np.ndarray, sums: np.ndarray
-) -> None:
-    """Add the halves that hold each term, the number of halves, and counts' x counts x signs."""
-    terms = passages.terms.ravel()
-    np.add.at(sums, terms[terms != _BLANK], 1)
+def _columns(frequencies: np.ndarray, limit: int) -> np.ndarray:
+    """A column for each term that occurs, commonest first, and one more for all other terms."""
+    vocabulary = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
+    places, unshared = np.arange(len(vocabulary)), limit // 2
+    places[unshared:] = unshared + (places[unshared:] - unshared) % (limit - unshared)
+    columns = np.full(_BLANK + 1, places.max() + 1, np.int32)
+    columns[vocabulary] = places
+    return columns
+
+
+def _summed(
+    texts: DataFrame, length: int, add: Callable[[Passages, np.ndarray], None]
+) -> np.ndarray:
+    """The vector that ``add`` makes of all passages of the texts."""
+
+    def gather(batches: Batches, sums: np.ndarray) -> None:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            add(Passages(chunk["text"]), sums)
+
+    return sum_vectors(texts.select("text"), length, gather)
+
+
+def _add_frequencies(passages: Passages, sums: np.ndarray) -> None:
+    """Add the halves that hold each term, and in the blank's place the number of halves."""
+    np.add.at(sums, passages.terms[passages.terms != _BLANK], 1)
     sums[_BLANK] += len(passages.terms) - 1
 
+
+def _add_sketch(
+    passages: Passages, columns: np.ndarray, signs: np.ndarray, sketch: np.ndarray
+) -> None:
+    """Add counts' x counts x signs."""
     projected = passages.times(columns, signs)
     by_half = np.zeros((len(passages.terms), signs.shape[1]), np.int8)
     by_half[passages.left] += projected
     by_half[passages.right] += projected
 
-    entries = np.flatnonzero(columns[terms] < len(signs) - 1)
-    entries = entries[np.argsort(terms[entries])]
-    starts = run_bounds(terms[entries])[:-1]
+    slots = columns[passages.terms.ravel()]
+    entries = np.flatnonzero(slots < len(signs) - 1)
+    entries = entries[np.argsort(slots[entries])]
+    starts = run_bounds(slots[entries])[:-1]
     totals = np.add.reduceat(by_half.take(entries // HALF, axis=0), starts, dtype=np.int32)
-    sums[_BLANK + 1 :].reshape(signs.shape)[columns[terms[entries[starts]]]] += totals
+    sketch[slots[entries[starts]]] += totals
 
 
 def _leading_directions(sketch: np.ndarray, core: np.ndarray, rank: int) -> np.ndarray:

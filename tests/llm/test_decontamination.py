@@ -8,16 +8,25 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fundsieve.llm.decontamination import common_subsequence_lengths, mark_contaminated
-from fundsieve.llm.latent_space import Passages, fit_index
+from fundsieve.llm.decontamination import Criteria, common_subsequence_lengths, mark_contaminated
+from fundsieve.llm.latent_space import LatentIndex, Passages, fit_space
 from tests.comparison import plan_of
 from tests.llm.corpus import Writer, documents, in_order
 
 
-def tf_idf_rows(passages, index):
-    """The passages as dense rows over the words of the index."""
-    identity = np.eye(len(index.term_vectors), dtype=np.float32)
-    return passages.times(index.columns, identity) * index.idf[np.unique(index.queries.terms)]
+def column_weights(space, queries):
+    weights, terms = np.zeros(len(space.term_vectors), np.float32), np.unique(queries.terms)
+    weights[space.columns[terms]] = space.idf[terms]
+    return weights
+
+
+def tf_idf_rows(passages, space, queries):
+    """The passages as dense rows over the words of the queries."""
+    return passages.times(space.columns, np.diag(column_weights(space, queries)))
+
+
+def benchmark_of(spark, items):
+    return spark.createDataFrame(pa.table({"item_id": range(len(items)), "text": items}))
 
 
 def test_subsequence_length_matches_the_full_table():
@@ -35,29 +44,72 @@ def test_subsequence_length_matches_the_full_table():
 
 def test_the_space_is_spanned_by_the_leading_singular_vectors(spark):
     writer = Writer()
-    texts = [writer.prose() for _ in range(50)]
-    queries = Passages(pa.array([writer.phrase(9) for _ in range(2)]))
-    index = fit_index(documents(spark, texts), queries, rank=4)
+    texts, items = [writer.prose() for _ in range(50)], [writer.phrase(9) for _ in range(2)]
+    space = fit_space(documents(spark, texts), benchmark_of(spark, items), rank=4)
+    queries = Passages(pa.array(items))
     parts = (Passages(pa.array(texts)), queries)
-    matrix = np.vstack([tf_idf_rows(part, index) / np.sqrt(len(part.terms) - 1) for part in parts])
-    exact = np.linalg.svd(matrix)[2][:4].T * index.idf[np.unique(queries.terms), None]
-    assert np.abs(index.term_vectors) == pytest.approx(np.abs(exact), abs=1e-3)
+    matrix = np.vstack([tf_idf_rows(p, space, queries) / np.sqrt(len(p.terms) - 1) for p in parts])
+    exact = np.linalg.svd(matrix)[2][:4].T * column_weights(space, queries)[:, None]
+    assert np.abs(space.term_vectors) == pytest.approx(np.abs(exact), abs=1e-3)
 
 
-def test_the_search_recalls_what_exact_cosines_find(spark):
-    writer = Writer(1)
+def test_the_search_recalls_what_exact_cosines_find_at_the_same_threshold(spark):
+    writer, criteria = Writer(1), Criteria()
     items = [writer.phrase(32) for _ in range(400)]
     texts = [
         f"{writer.phrase(n % 20)} {writer.edited(item, 9)} {writer.prose()}"
         for n, item in enumerate(items)
     ]
     queries, passages = Passages(pa.array(items)), Passages(pa.array(texts))
-    index = fit_index(documents(spark, texts), queries, rank=128)
-    left, right = (tf_idf_rows(p, index) / p.norms(index.idf)[:, None] for p in (passages, queries))
-    close = set(zip(*np.nonzero(left @ right.T >= 0.45)))
-    found = {pair for batch in index.search(passages, 0.35) for pair in zip(*batch)}
+    space = fit_space(documents(spark, texts), benchmark_of(spark, items), rank=128)
+    index = LatentIndex(space, queries, criteria.anchors)
+    left, right = (
+        tf_idf_rows(part, space, queries) / part.norms(space.idf)[:, None]
+        for part in (passages, queries)
+    )
+    close = set(zip(*np.nonzero(left @ right.T >= criteria.cosine)))
+    found = {pair for batch in index.search(passages, criteria.cosine) for pair in zip(*batch)}
     assert len(close) > 400 and len(close & found) >= 0.9 * len(close)
     assert len(found) < 0.01 * len(left) * len(right)
+    assert sum(map(len, index.probed_pairs(passages))) < 0.1 * len(left) * len(right)
+
+
+def test_words_that_share_columns_are_still_found(spark):
+    writer = Writer(4)
+    items = [writer.phrase(32) for _ in range(200)]
+    space = fit_space(documents(spark, items), benchmark_of(spark, items), 64, max_columns=300)
+    queries = Passages(pa.array(items))
+    index = LatentIndex(space, queries, anchors=12)
+    found = {pair for batch in index.search(queries, 0.99) for pair in zip(*batch)}
+    assert len(np.unique(queries.terms)) > len(space.term_vectors) == 301
+    assert found >= {(n, n) for n in range(200)}
+
+
+def test_the_blocks_of_a_benchmark_do_not_change_doubtful_verdicts(spark):
+    writer = Writer(5)
+    items = [writer.phrase(40) for _ in range(300)]
+    texts = [f"{writer.phrase(n % 16)} {writer.edited(items[n], 10 + n % 20)}" for n in range(300)]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+    whole = in_order(mark_contaminated(docs, benchmark, rank=16))
+    assert 30 < sum(row["contaminated"] for row in whole) < 270
+    assert in_order(mark_contaminated(docs, benchmark, rank=16, block_bytes=25_000)) == whole
+
+
+@pytest.mark.parametrize("megabytes", [1, 20])
+def test_the_corpus_is_scanned_twice_for_a_small_and_a_large_benchmark(spark, megabytes):
+    draw, words = random.Random(6), [f"w{n:06}" for n in range(200_000)]
+    items = [" ".join(draw.choices(words, k=125)) for _ in range(1000 * megabytes)]
+    docs = documents(spark, [items[7], " ".join(draw.choices(words, k=125)), items[-1]])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    marked = mark_contaminated(docs.mapInArrow(counted, docs.schema), benchmark_of(spark, items))
+    leaks = dict(marked.select("doc_id", "item_ids").collect())
+    assert leaks == {0: [7], 1: [], 2: [len(items) - 1]} and rows_read.value == 2 * 3
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 8000])
