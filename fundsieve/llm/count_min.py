@@ -23,6 +23,7 @@ COUNTERS = "part long, slice long, cells array<int>, counts array<tinyint>"
 TOTALS = "part long, slice long, counts array<tinyint>"
 
 _MAX_WIDTH = 2**24
+_HASHES_AT_ONCE = 2**14
 
 
 class CountMin(NamedTuple):
@@ -45,10 +46,11 @@ class CountMin(NamedTuple):
         Each cell is given by its distance from the one before, since small numbers compress.
         """
         addresses, counts = np.unique(self._addresses(hashes), return_counts=True)
-        slices, cells = np.divmod(addresses, self.depth * self.width)
+        size = self.depth * self.width
+        slices = addresses // size
         bounds = run_bounds(slices)
-        firsts, gaps = bounds[:-1], np.diff(cells, prepend=0)
-        gaps[firsts] = cells[firsts]
+        firsts, gaps = bounds[:-1], np.diff(addresses, prepend=0)
+        gaps[firsts] = addresses[firsts] % size
         columns = {
             "part": np.full(len(firsts), part, np.int64),
             "slice": slices[firsts],
@@ -76,15 +78,34 @@ class CountMin(NamedTuple):
     def estimate(self, hashes: np.ndarray, totals: pa.Table) -> np.ndarray:
         """The overall count of each hash that a part was filled with, from that part's totals."""
         addresses = self._addresses(hashes)
-        places = np.unique(addresses, return_inverse=True)[1].reshape(addresses.shape)
+        ascending, order = _sorted_with_order(addresses.ravel())
         counts = totals.sort_by("slice")["counts"].combine_chunks().flatten().to_numpy()
-        return counts[places].min(axis=0)
+        counters = np.empty(addresses.shape, np.int8)
+        counters.ravel()[order] = np.repeat(counts, np.diff(run_bounds(ascending)))
+        return counters.min(axis=0)
 
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's counter in each row, numbered through the whole sketch."""
-        first_row = hashes % self.slices * self.depth
-        rows = [
-            (first_row + row) * self.width + ((mix(hashes + row) >> 32) * self.width >> 32)
-            for row in range(self.depth)
-        ]
-        return np.stack(rows).view(np.int64)
+        addresses = np.empty((self.depth, len(hashes)), np.uint64)
+        rows = np.arange(self.depth, dtype=np.uint64)[:, None]
+        for at in range(0, len(hashes), _HASHES_AT_ONCE):
+            some = hashes[at : at + _HASHES_AT_ONCE]
+            row_starts = (some % self.slices * self.depth + rows) * self.width
+            columns = (mix(some + rows) >> 32) * self.width >> 32
+            addresses[:, at : at + _HASHES_AT_ONCE] = row_starts + columns
+        return addresses.view(np.int64)
+
+
+def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative numbers in ascending order, and the index that each of them had.
+
+    Where they leave room for their index in 63 bits, it is sorted along, which is much faster.
+    """
+    bits = len(values).bit_length()
+    if values.max(initial=0) >> (63 - bits):
+        order = np.argsort(values)
+        return values[order], order
+    packed = values << bits
+    packed |= np.arange(len(values))
+    packed.sort()
+    return packed >> bits, packed & (2**bits - 1)

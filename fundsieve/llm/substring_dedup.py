@@ -33,6 +33,9 @@ from fundsieve.llm.frames import annotate, hashed, keyed_texts, store, text_or_e
 WINDOW_WORDS = 20
 PART_BYTES = 8 * 1024 * 1024
 
+# Texts are hashed in chunks whose arrays stay in the processor's cache.
+_CHUNK_BYTES = 256 * 1024
+
 _DOCUMENT = ["doc_id", "doc_key"]
 _SUSPECTS = (
     "doc_id long, doc_key long, later array<int>,"
@@ -61,7 +64,7 @@ def remove_repeated_passages(
 
     @F.arrow_udf(_CUT)
     def cut(text: pa.Array, starts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch([text, starts], ["text", "starts"])])
+        parts = chunks([pa.record_batch([text, starts], ["text", "starts"])], _CHUNK_BYTES)
         return pa.concat_arrays([_without_windows(part, window) for part in parts])
 
     def shortened(found: Column) -> dict[str, Column]:
@@ -88,8 +91,7 @@ def suspected_windows(texts: DataFrame, window: int, part_bytes: int = PART_BYTE
     parts = _dealt(texts, max(-(-size // part_bytes), cores)).groupBy("part")
 
     def count(part: pa.Table) -> pa.Table:
-        words = Words(part["text"].combine_chunks())
-        hashes = window_hashes(words.hashes(), window)[_window_places(words, window)]
+        _, (hashes,) = _hashed_windows(part, window, seeds=1)
         return sketch.fill(part["part"][0].as_py(), hashes)
 
     def select(part: pa.Table, totals: pa.Table) -> pa.Table:
@@ -105,26 +107,32 @@ def _dealt(texts: DataFrame, parts: int) -> DataFrame:
     return numbered.repartition("part").dropDuplicates(["part", *_DOCUMENT])
 
 
-def _window_places(words: Words, window: int) -> np.ndarray:
-    """The index of every word that starts a window within its own text."""
-    return ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
+def _hashed_windows(part: pa.Table, window: int, seeds: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The number of windows in each text, and so many independent hashes of every window."""
+    pieces = []
+    for chunk in chunks(part.to_batches(), _CHUNK_BYTES):
+        words = Words(chunk["text"])
+        per_text = np.maximum(words.counts - window + 1, 0)
+        places = ranges(words.bounds[:-1], per_text)
+        by_seed = (window_hashes(words.hashes(seed), window)[places] for seed in range(seeds))
+        pieces.append((per_text, *by_seed))
+    per_text, *hashes = map(np.concatenate, zip(*pieces))
+    return per_text, hashes
 
 
 def _suspects_of_part(part: pa.Table, totals: pa.Table, sketch: CountMin, window: int) -> pa.Table:
     part = part.sort_by([(name, "ascending") for name in _DOCUMENT])
-    words = Words(part["text"].combine_chunks())
-    places = _window_places(words, window)
-    high = window_hashes(words.hashes(), window)[places]
-    is_suspect = sketch.estimate(high, totals) >= 2
-    places, high = places[is_suspect], high[is_suspect].view(np.int64)
-    low = window_hashes(words.hashes(seed=1), window)[places].view(np.int64)
+    per_text, hashes = _hashed_windows(part, window, seeds=2)
+    suspects = np.flatnonzero(sketch.estimate(hashes[0], totals) >= 2)
+    high, low = (half[suspects].view(np.int64) for half in hashes)
 
     # The sort is stable, so each run of equal hashes begins with the earliest window.
     order = np.lexsort((low, high))
-    is_first = np.zeros(len(places), bool)
+    is_first = np.zeros(len(suspects), bool)
     is_first[order[run_bounds(high[order], low[order])[:-1]]] = True
-    rows = np.searchsorted(words.bounds, places, side="right") - 1
-    starts = (places - words.bounds[rows]).astype(np.int32)
+    bounds = offsets(per_text)
+    rows = np.searchsorted(bounds, suspects, side="right") - 1
+    starts = (suspects - bounds[rows]).astype(np.int32)
 
     def by_document(values: pa.Array, chosen: np.ndarray) -> pa.Array:
         return lists(offsets(np.bincount(rows[chosen], minlength=len(part))), values.filter(chosen))

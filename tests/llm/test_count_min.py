@@ -35,3 +35,10 @@ def test_a_larger_sketch_has_more_slices_and_none_wider():
     small, large = (CountMin.with_counters(2**bits) for bits in (30, 48))
     assert small.width == large.width and large.slices * large.width == 2**48
     assert CountMin.with_counters(0, min_slices=4)[:2] == (4, 1)
+
+
+def test_a_sketch_for_hundreds_of_terabytes_counts_a_part_exactly():
+    values = np.random.default_rng(1).integers(0, 30_000, 50_000)
+    sketch, hashes = CountMin.with_counters(2**50), mix(values.astype(np.uint64))
+    estimated = sketch.estimate(hashes, sketch.fill(0, hashes))
+    assert (estimated == np.minimum(np.bincount(values)[values], 2)).all()
