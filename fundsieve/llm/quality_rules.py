@@ -43,6 +43,8 @@ _SENTENCE_ENDS = '.!?…。"”»'
 _PRIOR_VOTES = 4
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.95, 0.5
 _TOLERANCE = 1e-6
+# Beliefs that have moved this many times the way from bad to good are going round in circles.
+_MAX_TRAVEL = 100
 
 
 class Rule(NamedTuple):
@@ -146,11 +148,12 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> La
     """Estimate the rules' accuracies from the number of documents with each pattern of votes.
 
     At the start a document is good without an objection, doubtful with one and bad with more, which
-    also settles which class is the good one.
+    also settles which class is the good one. Raises ``RuntimeError`` if the estimates cycle.
     """
     patterns, documents = dict(sorted(patterns.items())), sum(patterns.values())
     belief = {votes: 0.7 ** votes.count(BAD) ** 2 for votes in patterns}
-    while True:
+    travelled = 0.0
+    while travelled <= _MAX_TRAVEL * documents:
         good = {votes: count * belief[votes] for votes, count in patterns.items()}
         bad = {votes: count - good[votes] for votes, count in patterns.items()}
         model = LabelModel(
@@ -162,6 +165,8 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> La
         moved = sum(n * abs(belief[votes] - before[votes]) for votes, n in patterns.items())
         if moved <= _TOLERANCE * documents:
             return model
+        travelled += moved
+    raise RuntimeError("the rules' accuracies do not settle; check for rules that mirror others")
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -12,6 +13,7 @@ from fundsieve.llm.quality_rules import (
     BAD,
     GOOD,
     MEASURES,
+    LabelModel,
     fit_label_model,
     judge_by_rules,
 )
@@ -67,6 +69,17 @@ def test_a_rule_that_objects_to_everything_is_ignored():
     assert fit_label_model({votes: 50}, len(votes)).posterior(votes) > 0.9
 
 
+def test_estimates_that_cycle_are_refused(monkeypatch):
+    beliefs = cycle([0.2, 0.8])
+    monkeypatch.setattr(LabelModel, "posterior", lambda model, votes: next(beliefs))
+    with pytest.raises(RuntimeError, match="do not settle"):
+        fit_label_model({(GOOD, BAD): 10}, 2)
+
+
+def test_without_documents_both_classes_are_equally_likely():
+    assert fit_label_model({}, 2).good_share == 0.5
+
+
 def test_junk_goes_and_one_weak_objection_is_outvoted(spark):
     writer = Writer()
     clean = [writer.prose() for _ in range(60)]
