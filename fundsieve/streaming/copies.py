@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A flood of copies is first thinned out by this many tasks.
-_SALTS = 1_024
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str] = ("transaction_id",)) -> DataFrame:
-    """One row for each ``key``, in the delivery that first brings it. The state holds only keys.
+    """One row for each ``key``, in the delivery that first brings it.
 
-    On its own, ``dropDuplicates`` would send every copy of a row to the same task. Here the copies
-    of each input partition are dropped first.
+    The state holds each key once and nothing else. Null is a key like any other.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    return thinned(stream, key).dropDuplicates(list(key))
+
+
+def thinned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each ``key`` in every Arrow batch, found without a shuffle or any state.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. After this step, a
+    flood of copies sends it one row for each batch of thousands.
+    """
+    names = list(key)
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(names)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_rows, rows.schema)

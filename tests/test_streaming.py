@@ -16,11 +16,12 @@ from fundsieve.operators.risk import customer_risk_scores
 from fundsieve.queries.streams import stream_alert_kpis
 from fundsieve.sources.warehouse import TABLE_SCHEMAS
 from fundsieve.streaming.alerts import AlertStream, HighValueStream, WorkloadStream
+from fundsieve.streaming.copies import thinned
 from fundsieve.streaming.detection import StructuringStream, VelocityStream
 from fundsieve.streaming.monitor import MonitorStream
 from fundsieve.streaming.risk import RiskScoreStream
 from fundsieve.streaming.sources import inbox, replay
-from tests.comparison import assert_rows, stored_plans
+from tests.comparison import assert_rows, plan_of, stored_plans
 from tests.failures import stopping_at
 from tests.tables import BIGGEST_AMOUNT, Make, amounts, cash, day, instant, on_days, write_file
 
@@ -277,3 +278,42 @@ def test_a_flood_of_updates_moves_an_alert_once_and_idle_ones_move_none(spark, d
         job.moves().select("status", "alert_count", "total_amount"),
         [("Under Review", -1, -BIGGEST_AMOUNT), ("step 24999", 1, BIGGEST_AMOUNT)],
     )
+
+
+def test_the_state_holds_each_id_once_however_its_copies_are_spread(spark, deliver, folder):
+    job = StructuringStream(spark, folder)
+    for _ in range(2):
+        streams = [deliver("txn_feed", *cash(9600, 9700, 9800)) for _ in range(4)]
+        query = job.start(streams[-1])
+        query.awaitTermination()
+    assert_rows(job.result().select("txn_count"), [(3,)])
+
+    operators = spark.read.format("state-metadata").load(f"{folder}/checkpoint")
+    (ids,) = operators.where("operatorName = 'dedupe'").collect()
+    state = spark.read.load(f"{folder}/checkpoint", "statestore", operatorId=ids.operatorId)
+    assert_rows(state.select("key.*"), [("T00001",), ("T00002",), ("T00003",)])
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle_and_no_key_is_lost(spark):
+    key = "CASE id % 3 WHEN 0 THEN 'flood' WHEN 1 THEN string(id) END AS key"
+    rows = spark.range(60_000, numPartitions=2).selectExpr(key, "nullif(id % 2, 0) AS part")
+    left = thinned(rows, ["key", "part"])
+    assert "Exchange" not in plan_of(left)
+
+    copies = Counter(left.collect())
+    assert copies.keys() == set(rows.collect())
+    batches = 60_000 // int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert max(copies.values()) <= batches
+    assert thinned(rows.where("key = 'none'"), ["key"]).isEmpty()
+
+
+def test_thinning_leaves_extreme_values_as_they_are(spark):
+    rows = spark.range(3).selectExpr(
+        "id",
+        "date_from_unix_date(int((id - 1) * 4000000)) AS dated",
+        "timestamp_micros((id - 1) * 900000000000000001) AS posted",
+        f"CAST(nullif(id - 1, 0) * {BIGGEST_AMOUNT} AS decimal(18, 2)) AS amount",
+        "repeat('é', int(id * 100000)) AS text",
+    )
+    left = thinned(rows, ["id"])
+    assert left.count() == 3 and left.exceptAll(rows).isEmpty()
