@@ -7,11 +7,15 @@ is too faint to count: those of a large circle add up, and only their sum is hel
 
 A label would creep along a chain one link at a time, so chains of strongest ties are contracted
 first, in a number of jumps that grows with the logarithm of their length.
+
+In a large network only the nodes beside changed labels vote again. Where the stored ties are small
+enough to broadcast, so are the labels, and all vote without a shuffle. Both give the same labels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -27,10 +31,15 @@ from fundsieve.plans.joins import (
     watch_hot_keys,
 )
 from fundsieve.plans.scratch import checkpoint, counting, materialize
+from fundsieve.plans.sizes import is_small, partitions_for
 
 # Tie strengths are whole multiples of one part in this many, so their sums are exact.
 _FULL_STRENGTH = 2**30
 
+# Turns labels into ballots: for each voting ``node``, the ``label`` and ``strength`` of its ties,
+# and for every node its own label with its ``loyalty`` and its last two, ``now`` and ``previous``.
+_Poll = Callable[[DataFrame], DataFrame]
+
 
 def ring_communities(
     transfers: DataFrame, alerts: DataFrame, member_pull: float = 0.1, merge_pull: float = 0.04
@@ -51,7 +60,7 @@ def ring_communities(
         .groupBy(F.col("src").alias("sender"), F.col("dst").alias("receiver"))
         .agg(F.sum("transfers").alias("transfers"))
     )
-    communities = _gather(checkpoint(core_flows), merge_pull).toDF("core", "component")
+    communities = _gather(materialize(core_flows), merge_pull).toDF("core", "component")
     members = lookup_join(cores.toDF("customer_id", "core"), communities, "core").drop("core")
 
     inner, outer = F.col("inner_transfers"), F.col("outer_transfers")
@@ -72,11 +81,11 @@ def _gather(money_flows: DataFrame, *min_pulls: float) -> DataFrame:
 
     The labels settle under each of the ``min_pulls`` in turn.
     """
-    ties = materialize(_ties(money_flows))
-    labels, hubs = _contracted(ties, min_pulls[0]), hot_keys(ties, "node")
-    with repeated_lookups(ties, "peer") as along_ties:
+    ties, rows = counting(materialize, _ties(money_flows))
+    labels = _contracted(ties, min_pulls[0])
+    with _full_poll(ties, rows, labels) if is_small(ties) else _frontier_poll(ties) as poll:
         for min_pull in min_pulls:
-            labels = _settled(labels, along_ties, hubs, min_pull)
+            labels = _settled(labels, poll, min_pull)
     return materialize(labels.select("node", "label"))
 
 
@@ -106,46 +115,76 @@ def _contracted(ties: DataFrame, min_pull: float) -> DataFrame:
         chains = chains.selectExpr("node", "onward.*", "loyalty", "label <> onward.label AS jumped")
 
 
-def _settled(
-    labels: DataFrame, along_ties: Callable[[DataFrame], DataFrame], hubs: list, min_pull: float
-) -> DataFrame:
+def _settled(labels: DataFrame, poll: _Poll, min_pull: float) -> DataFrame:
     """Let all nodes move at once, again and again, to labels that outpull their loyalty.
 
     With symmetric ties and a fixed order among equal pulls, that always ends at rest or swinging
     between two labellings (Poljak and Sura, 1983). A node that swings takes the lesser of its two
     labels, as do those that it swaps them with.
-
-    A node that sees the labels of two steps ago would choose as it did then. After the first step,
-    votes are therefore counted only on the frontier: at and beside the nodes with any other label.
     """
-    votes = along_ties(labels.selectExpr("node AS peer", "label"))
     labels = labels.withColumn("previous", F.col("label"))
+    counts = [F.count_if(F.col("label") != F.col(then)) for then in ("previous", "before")]
     while True:
         changes = Observation()
-        counts = (F.count_if(F.col("label") != F.col(then)) for then in ("previous", "before"))
-        labels = checkpoint(_voted(labels, votes, min_pull).observe(changes, *counts))
+        labels = checkpoint(_voted(poll(labels), min_pull).observe(changes, *counts))
         if not all(changes.get.values()):
             return labels.select("node", F.least("label", "previous").alias("label"), "loyalty")
 
+
+@contextmanager
+def _frontier_poll(ties: DataFrame) -> Iterator[_Poll]:
+    """A poll for any number of ties, which stay in place while labels are shuffled to them.
+
+    A node that sees the labels of two steps ago would choose as it did then. After the first step,
+    votes are therefore counted only on the frontier: at and beside the nodes with any other label.
+    """
+
+    def poll(labels: DataFrame) -> DataFrame:
+        own = labels.selectExpr("node", "label", "loyalty", "label AS now", "previous")
+        if "before" not in labels.columns:
+            return stack(along_ties(labels.selectExpr("node AS peer", "label")), own)
         news = labels.where("label <> before").selectExpr("node AS peer")
         frontier = along_ties(news).selectExpr("stack(2, node, peer) AS peer").distinct()
         current = labels.select("node", "label").hint("shuffle_hash")
         heard = salted_join(along_ties(frontier), current, ["node"], hubs, "inner")
-        votes = heard.selectExpr("peer AS node", "label", "strength")
+        return stack(heard.selectExpr("peer AS node", "label", "strength"), own)
+
+    hubs = hot_keys(ties, "node")
+    with repeated_lookups(ties, "peer") as along_ties:
+        yield poll
+
+
+@contextmanager
+def _full_poll(ties: DataFrame, rows: int, start: DataFrame) -> Iterator[_Poll]:
+    """A poll of all nodes that broadcasts the labels, of which there are no more than ``ties``.
+
+    Loyalty is a node's tie to itself here, so all of a node's ballots arise in one partition.
+    """
+    loyalties = start.selectExpr("node", "node AS peer", "loyalty")
+    width = partitions_for(ties.sparkSession, rows)
+    by_node = stack(ties, loyalties).repartition(width, "node").persist()
+    own = ("nvl2(loyalty, label, NULL) AS now", "nvl2(loyalty, previous, NULL) AS previous")
+
+    def poll(labels: DataFrame) -> DataFrame:
+        known = F.broadcast(labels.selectExpr("node AS peer", "label", "previous"))
+        return by_node.join(known, "peer").selectExpr("node", "label", "strength", "loyalty", *own)
+
+    try:
+        yield poll
+    finally:
+        by_node.unpersist()
 
 
-def _voted(labels: DataFrame, votes: DataFrame, min_pull: float) -> DataFrame:
+def _voted(ballots: DataFrame, min_pull: float) -> DataFrame:
     """The next ``label`` of each node with its last two. Without votes it repeats the older one."""
-    own = labels.selectExpr("node", "label", "loyalty", "label AS now", "previous")
-    carried = [F.max(name).alias(name) for name in ("loyalty", "now", "previous")]
+    carried = [F.expr(f"max({name}) AS {name}") for name in ("loyalty", "now", "previous")]
     weight = "coalesce(strength, 0) + coalesce(loyalty, 0)"
     return (
-        stack(votes, own)
-        .groupBy("node", "label")
+        ballots.groupBy("node", "label")
         .agg(F.sum("strength").alias("strength"), *carried)
         .groupBy("node")
         .agg(_choice("label", weight, min_pull), *carried)
-        .select("node", F.coalesce("label", "previous"), "loyalty", "now", "previous")
+        .selectExpr("node", "coalesce(label, previous)", "loyalty", "now", "previous")
         .toDF("node", "label", "loyalty", "previous", "before")
     )
 

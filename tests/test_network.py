@@ -175,7 +175,9 @@ def test_senders_and_receivers_that_swap_labels_end_in_one_community(make):
     assert_rows(found.groupBy("community_id").count(), [("A0000", 15)])
 
 
-def test_a_chain_of_a_thousand_ever_stronger_ties_settles_in_few_steps(spark):
+@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
+def test_a_chain_of_a_thousand_ever_stronger_ties_settles_in_few_steps(request, session):
+    spark = request.getfixturevalue(session)
     # The growth quickens, so each link has a smaller share of its busier end than the one before.
     links = spark.range(1000).selectExpr(
         "id AS sender", "id + 1 AS receiver", "bigint(1e9 * exp(id * id / 2e5)) AS transfers"
@@ -187,15 +189,29 @@ def test_a_chain_of_a_thousand_ever_stronger_ties_settles_in_few_steps(spark):
     assert steps.call_count <= 20
 
 
-def test_only_the_frontier_votes_again_and_that_changes_no_label(spark, data_root):
-    transfers = Warehouse(spark, str(data_root / "sf0.001")).transfers
-    money_flows = checkpoint(flows(transfer_links(transfers, above=0)))
+def sample_flows(session, data_root):
+    transfers = Warehouse(session, str(data_root / "sf0.001")).transfers
+    return checkpoint(flows(transfer_links(transfers, above=0)))
+
+
+def test_broadcast_labels_settle_like_shuffled_ones(spark, unbroadcast, data_root):
+    with patch.object(communities, "_full_poll", wraps=communities._full_poll) as full_polls:
+        shuffled = communities._gather(sample_flows(unbroadcast, data_root), 0, 0.1)
+        assert not full_polls.called
+        broadcast = communities._gather(sample_flows(spark, data_root), 0, 0.1)
+        assert full_polls.called
+    assert_rows(broadcast, shuffled.collect())
+
+
+def test_only_the_frontier_votes_again_and_that_changes_no_label(unbroadcast, data_root):
+    money_flows = sample_flows(unbroadcast, data_root)
     with patch.object(communities, "_voted", wraps=communities._voted) as steps:
         found = communities._gather(money_flows, 0)
-    (start, all_votes, _), (_, last_votes, _) = (steps.call_args_list[n].args for n in (0, -1))
+    first, last = (steps.call_args_list[n].args[0] for n in (0, -1))
+    all_votes, last_votes = (ballots.where("loyalty IS NULL") for ballots in (first, last))
     assert last_votes.count() < all_votes.count() / 2
 
-    ties, start = communities._ties(money_flows).collect(), start.collect()
+    ties, start = communities._ties(money_flows).collect(), first.where("loyalty > 0").collect()
     history = [{row.node: row.label for row in start}]
     while history[-1] not in history[:-1]:
         pulls = {row.node: Counter({history[-1][row.node]: row.loyalty}) for row in start}
