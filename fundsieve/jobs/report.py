@@ -13,11 +13,11 @@ from fundsieve.functions.text import look_up
 from fundsieve.jobs.export import export_csv, export_datasets
 from fundsieve.operators import activity
 from fundsieve.operators.alerts import alert_breakdowns, alert_kpis
-from fundsieve.operators.exposure import jurisdiction_exposure
 from fundsieve.operators.quality import quality_summary
 from fundsieve.operators.risk import filter_risk_scores, top_critical_customers
 from fundsieve.operators.structuring import top_structuring
-from fundsieve.operators.velocity import top_velocity
+from fundsieve.operators.velocity import top_velocity, velocity_analysis
+from fundsieve.plans.concurrency import run_together
 from fundsieve.plans.frames import row_count, stack
 from fundsieve.plans.scratch import materialize
 from fundsieve.policy import DEFAULT_POLICY, Policy
@@ -52,16 +52,8 @@ _SECTIONS = {
 def report_analyses(
     book: Book, as_of: date, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """The report's analyses in full. They scan the transactions twice, by customer and country."""
-    customers = materialize(activity.customer_activity(book.transactions, as_of, policy))
-    return {
-        "structuring": activity.structuring(customers, policy),
-        "velocity": activity.velocity(customers),
-        "critical_customers": filter_risk_scores(activity.risk_scores(customers, book), CRITICAL),
-        "jurisdiction_exposure": jurisdiction_exposure(book.transactions, policy),
-        "alert_counts": alert_breakdowns(book.alerts),
-        "quality_issues": activity.quality_issues(customers, book.customers, as_of),
-    }
+    """The report's analyses in full. They scan the transactions twice, for sums and for bursts."""
+    return _summed_analyses(book, as_of, policy) | _direct_analyses(book, policy)
 
 
 def report_summary(
@@ -104,7 +96,12 @@ def run_report(
     ``with_sql`` adds previews of the SQL catalogue, ``with_export`` the CSV export.
     """
     _check_language(language)
-    analyses = publish_all(report_analyses(book, as_of, policy), folder)
+    summed, direct = run_together(
+        book.transactions.sparkSession,
+        lambda: publish_all(_summed_analyses(book, as_of, policy), folder),
+        lambda: publish_all(_direct_analyses(book, policy), folder),
+    )
+    analyses = summed | direct
     headlines = report_summary(book, analyses, language, policy)
     parts = {
         "top_structuring": top_structuring(analyses["structuring"]),
@@ -120,6 +117,25 @@ def run_report(
     return published["headline_figures"]
 
 
+def _summed_analyses(book: Book, as_of: date, policy: Policy) -> dict[str, DataFrame]:
+    """The analyses that share one stored table of sums."""
+    totals = materialize(activity.activity_totals(book.transactions, as_of, policy))
+    return {
+        "structuring": activity.structuring(totals, policy),
+        "critical_customers": filter_risk_scores(activity.risk_scores(totals, book), CRITICAL),
+        "jurisdiction_exposure": activity.jurisdiction_exposure(totals, policy),
+        "quality_issues": activity.quality_issues(totals, book.customers, as_of),
+    }
+
+
+def _direct_analyses(book: Book, policy: Policy) -> dict[str, DataFrame]:
+    """The analyses that read the base tables themselves, and so need not wait for the sums."""
+    return {
+        "velocity": velocity_analysis(book.transactions, policy),
+        "alert_counts": alert_breakdowns(book.alerts),
+    }
+
+
 def _check_language(language: str) -> None:
     if language not in LANGUAGES:
         raise ValueError(f"the report is written in {' or '.join(LANGUAGES)}, not {language!r}")

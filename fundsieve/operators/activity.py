@@ -1,4 +1,4 @@
-"""Everything that the monitoring report needs to know about each customer, from one scan."""
+"""The sums that the monitoring report needs for each customer and each country, from one scan."""
 
 from __future__ import annotations
 
@@ -7,36 +7,38 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.arithmetic import or_zero, rounded_ratio
-from fundsieve.functions.dates import trailing_days
-from fundsieve.functions.rules import is_structuring_hit
-from fundsieve.operators.quality import inactive_customers, issues_of, row_faults
+from fundsieve.functions.arithmetic import or_zero, percent, rounded_ratio
+from fundsieve.functions.rules import in_high_risk_country, is_structuring_hit
+from fundsieve.operators.quality import issues_of, row_faults
 from fundsieve.operators.risk import transaction_features, with_activity, with_risk_score
-from fundsieve.operators.velocity import burst_figures, by_customer_day
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY, MONEY_TOTAL
 from fundsieve.sources.warehouse import Book
 
+_KEYS = ("customer_id", "counterparty_country")
 
-def customer_activity(
+
+def activity_totals(
     transactions: DataFrame, as_of: date, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per customer id, null among them, with risk features, hits, bursts and faults."""
+    """Risk features, hits and faults per customer id and, where ``is_country``, per country.
+
+    Null is among both. Dates are no part of the key, so a task shuffles one row for all of a
+    customer's transactions.
+    """
     is_hit = is_structuring_hit(policy)
     added = {
         **transaction_features(policy),
         **{name: is_faulty.cast("int") for name, is_faulty in row_faults(as_of).items()},
+        "with_amount": F.isnotnull("amount_cad").cast("int"),
         "hits": is_hit.cast("int"),
         "hit_amount": F.when(is_hit, F.col("amount_cad")),
     }
-    on_calendar = F.isnotnull("customer_id") & F.isnotnull("day_no")
-    in_window = F.when(on_calendar, F.sum("total_txns").over(trailing_days(policy.window_days)))
+    is_country = (F.grouping("customer_id") == 1).alias("is_country")
     return (
-        by_customer_day(transactions)
-        .agg(*(F.sum(value).alias(name) for name, value in added.items()))
-        .withColumns({"rows": F.col("total_txns"), "in_window": in_window})
-        .groupBy("customer_id")
-        .agg(*(F.sum(name).alias(name) for name in added), *burst_figures(policy))
+        transactions.withColumns(added)
+        .groupingSets([[key] for key in _KEYS], *_KEYS)
+        .agg(is_country, *(F.sum(name).alias(name) for name in added))
     )
 
 
@@ -53,10 +55,18 @@ def structuring(activity: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
-def velocity(activity: DataFrame) -> DataFrame:
-    """The rows of ``velocity_analysis``."""
-    bursts = activity.where(F.isnotnull("max_daily_burst"))
-    return bursts.select("customer_id", "max_daily_burst", "high_velocity_days")
+def jurisdiction_exposure(activity: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The rows of ``jurisdiction_exposure``."""
+    rows, total, flagged = F.col("total_txns"), F.col("total_amount"), or_zero("flagged_txns")
+    return activity.where(F.isnotnull("counterparty_country")).select(
+        "counterparty_country",
+        rows.alias("txn_count"),
+        or_zero(total).alias("total_cad"),
+        rounded_ratio(total, F.col("with_amount"), 2).cast(MONEY).alias("avg_amount"),
+        flagged.alias("flagged"),
+        in_high_risk_country(policy).alias("is_high_risk"),
+        percent(flagged, rows).alias("flag_rate_pct"),
+    )
 
 
 def risk_scores(activity: DataFrame, book: Book) -> DataFrame:
@@ -68,5 +78,6 @@ def risk_scores(activity: DataFrame, book: Book) -> DataFrame:
 
 def quality_issues(activity: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """The rows of ``quality_issues``."""
-    totals = activity.agg(*(or_zero(F.sum(name)).alias(name) for name in row_faults(as_of)))
-    return issues_of(totals, inactive_customers(customers, activity))
+    sums = (or_zero(F.sum(name)).alias(name) for name in row_faults(as_of))
+    inactive = customers.join(activity.where("NOT is_country"), "customer_id", "left_anti")
+    return issues_of(activity.where("is_country").agg(*sums), inactive)

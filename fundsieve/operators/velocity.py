@@ -59,28 +59,18 @@ def velocity_analysis(transactions: DataFrame, policy: Policy = DEFAULT_POLICY)
     ``max_daily_burst`` is their highest rolling count, and ``high_velocity_days`` the number of
     their transactions (not days) at or above the minimum.
     """
+    qualifying_rows = F.least("rows", F.col("in_window") - (policy.velocity_min_count - 1))
     return (
         _daily_windows(transactions, policy)
         .where(F.col("in_window") >= policy.velocity_min_count)
         .groupBy("customer_id")
-        .agg(*burst_figures(policy))
+        .agg(
+            F.max("in_window").alias("max_daily_burst"),
+            F.sum(qualifying_rows).alias("high_velocity_days"),
+        )
     )
 
 
-def burst_figures(policy: Policy = DEFAULT_POLICY) -> list[Column]:
-    """Aggregates over a customer's days with their ``rows`` and the rows ``in_window``.
-
-    Both are null for a customer without a burst.
-    """
-    in_window = F.col("in_window")
-    is_burst = in_window >= policy.velocity_min_count
-    qualifying_rows = F.least("rows", in_window - (policy.velocity_min_count - 1))
-    return [
-        F.max(F.when(is_burst, in_window)).alias("max_daily_burst"),
-        F.sum(F.when(is_burst, qualifying_rows)).alias("high_velocity_days"),
-    ]
-
-
 def top_velocity(bursts: DataFrame, limit: int = 10) -> DataFrame:
     """The customers from :func:`velocity_analysis` with the largest bursts."""
     return top_rows(bursts, [F.desc("max_daily_burst"), "customer_id"], limit)

@@ -25,10 +25,10 @@ from fundsieve.jobs import (
 from fundsieve.operators import activity
 from fundsieve.operators.baseline import compute_baseline
 from fundsieve.operators.drift import drift_alerts
-from fundsieve.operators.quality import check_results
+from fundsieve.operators.exposure import jurisdiction_exposure
+from fundsieve.operators.quality import check_results, quality_issues
 from fundsieve.operators.risk import customer_risk_scores
 from fundsieve.operators.structuring import detect_structuring
-from fundsieve.operators.velocity import velocity_analysis
 from fundsieve.sources.tables import LogTable, SnapshotTable
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_rows
@@ -244,11 +244,15 @@ def test_nothing_is_filed_twice(make, folder, snapshot):
 def test_the_report_s_shared_scan_gives_what_the_single_analyses_give(spark, tmp_path):
     write_awkward_tables(tmp_path)
     book = Warehouse(spark, str(tmp_path)).book
-    shared = activity.customer_activity(book.transactions, day(9))
+    shared = activity.activity_totals(book.transactions, day(9))
     for found, expected in (
         (activity.structuring(shared), detect_structuring(book.transactions)),
-        (activity.velocity(shared), velocity_analysis(book.transactions)),
+        (activity.jurisdiction_exposure(shared), jurisdiction_exposure(book.transactions)),
         (activity.risk_scores(shared, book), customer_risk_scores(book)),
+        (
+            activity.quality_issues(shared, book.customers, day(9)),
+            quality_issues(book.customers, book.transactions, day(9)),
+        ),
     ):
         assert found.dtypes == expected.dtypes
         assert_rows(found, expected)
