@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundsieve.llm import kneser_ney
-from fundsieve.llm.frames import keyed_texts
+from fundsieve.llm import kneser_ney, quality_classifier
+from fundsieve.llm.frames import document_key, keyed_texts
 from fundsieve.llm.quality_classifier import classify_by_perplexity, is_held_out, trusted_documents
 from fundsieve.llm.queries import read_table
 from fundsieve.llm.vocabulary import FIRST_WORD, START, STUTTER
@@ -159,6 +159,23 @@ def test_limits_are_each_language_s_quantile_drawn_towards_that_of_all(spark):
     assert [row.kept for row in found] == list(nats <= highest) != [True] * len(found)
 
 
+def test_a_perplexity_exactly_at_the_limit_is_kept_and_the_next_one_is_not(spark, monkeypatch):
+    def stated_perplexities(_, docs):
+        scores = docs.select(document_key(), F.col("text").cast("double"), F.lit(1))
+        return scores.toDF("doc_key", "perplexity", "n_words")
+
+    # Each text states its own perplexity, and the limit is exp(0).
+    no_language = spark.createDataFrame([], "lang string, centre double, limit double")
+    limits = no_language, {"centre": 0.0, "limit": 0.0}
+    monkeypatch.setattr(quality_classifier, "train", lambda _: None)
+    monkeypatch.setattr(quality_classifier, "perplexities", stated_perplexities)
+    monkeypatch.setattr(quality_classifier, "_limits", lambda *_: limits)
+    docs = documents(spark, [repr(math.nextafter(1, towards)) for towards in (0, 1, 1, 2)])
+    rows = in_order(classify_by_perplexity(docs, docs))
+    assert {row["max_perplexity"] for row in rows} == {1}
+    assert [row["kept"] for row in rows] == [True, True, True, False]
+
+
 def test_without_trusted_text_only_wordless_documents_go(spark):
     docs = documents(spark, ["### $$$", " ", None])
     rows = in_order(classify_by_perplexity(docs, docs.limit(0)))
