@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions import rules
 from fundsieve.functions.arithmetic import or_false
-from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.joins import hot_keys, partitioned_join, partitioned_merge
+from fundsieve.plans.sizes import partitions_to_hold
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.sources.warehouse import Book
 from fundsieve.vocabulary import BUSINESS_SEGMENTS, HIGH, MEDIUM, WIRE_TRANSFER
 
 _PAYMENT_FEATURES = ("flagged", "wire", "structuring_hit", "round_cash", "high_risk_country")
 _CUSTOMER_FEATURES = ("rated_medium", "rated_high", "politically_exposed", "business")
-_CONTEXT_FEATURES = ("new_account", "amount_log2", "amount_to_income_log2")
+_AMOUNT_FEATURES = ("amount_log2", "amount_to_income_log2")
+_CONTEXT_FEATURES = ("new_account", *_AMOUNT_FEATURES)
 FEATURES = (*_PAYMENT_FEATURES, *_CUSTOMER_FEATURES, *_CONTEXT_FEATURES)
 _RULE_FEATURES = ("cash", "near_threshold", "high_value", "any_rule")
 SCREENING_FEATURES = (*(name for name in FEATURES if name != "flagged"), *_RULE_FEATURES)
@@ -95,10 +97,20 @@ def _by_id(
 ) -> DataFrame:
     day = F.col("transaction_date").alias("day")
     payments = transactions.select("transaction_id", "customer_id", day, "amount_cad", *features)
+    # The features that are 0 or 1 are shuffled and merged as the bits of one number.
+    bits = {name: bit for bit, name in enumerate(names) if name not in _AMOUNT_FEATURES}
+    packed = sum(F.shiftleft(name, bit) for name, bit in bits.items())
+    rows = _with_context(payments, customers, transactions).withColumn("bits", packed)
+    merges = [
+        F.min("day").alias("day"),
+        F.bit_or("bits").alias("bits"),
+        *(F.max(name).alias(name) for name in _AMOUNT_FEATURES),
+    ]
+    repeated, width = hot_keys(transactions, "transaction_id"), partitions_to_hold(transactions)
     return (
-        _with_context(payments, customers, transactions)
-        .groupBy("transaction_id")
-        .agg(F.min("day").alias("day"), *(F.max(name).alias(name) for name in names))
+        partitioned_merge(rows, ["transaction_id"], merges, repeated, width)
+        .withColumns({name: F.getbit("bits", F.lit(bit)).cast("int") for name, bit in bits.items()})
+        .select("transaction_id", "day", *names)
     )
 
 
@@ -127,8 +139,9 @@ def _with_context(rows: DataFrame, customers: DataFrame, source: DataFrame) -> D
         F.when(F.col("monthly_income_est") > 0, F.col("monthly_income_est")).alias("income"),
     )
     amount = F.col("amount_cad").cast("double")
+    busy, width = hot_keys(source, "customer_id"), partitions_to_hold(source, customers)
     return (
-        lookup_join(rows, profiles, "customer_id", keys_like=source)
+        partitioned_join(rows, profiles, "customer_id", busy, width)
         .fillna(0, _CUSTOMER_FEATURES)
         .withColumns(
             {

@@ -123,8 +123,7 @@ def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Sequence, how: str
 ) -> DataFrame:
     """A :func:`lookup_join` for a caller that already knows the ``hot`` values of the first key."""
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
+    _check_lookup_type(how)
     if not hot:
         return facts.join(lookup, keys, how)
 
@@ -133,6 +132,37 @@ def salted_join(
     return salted.join(salt.copied(lookup), [*keys, _SALT], how).drop(_SALT)
 
 
+def partitioned_join(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, width: int, how: str = "left"
+) -> DataFrame:
+    """A :func:`salted_join` in ``width`` tasks, each of which holds only its part of ``lookup``.
+
+    The facts stream past it unsorted. Nothing is broadcast, since files under the threshold can
+    hold millions of rows.
+    """
+    _check_lookup_type(how)
+    salt = _Salt(key, hot, max(width, _MIN_SALTS))
+    salted = salt.spread(facts, by=F.spark_partition_id()).repartition(width, key, _SALT)
+    parts = salt.copied(lookup).repartition(width, key, _SALT)
+    return salted.join(parts.hint("shuffle_hash"), [key, _SALT], how).drop(_SALT)
+
+
+def partitioned_merge(
+    rows: DataFrame, keys: Sequence[str], merges: Sequence[Column], hot: Sequence, width: int
+) -> DataFrame:
+    """Aggregate by ``keys`` that few rows share, into ``width`` partitions of the first key.
+
+    A plain ``groupBy`` would first hold nearly every row that a task reads in a hash table. The
+    ``hot`` values of the first key are merged in parts beforehand, so the aggregates must apply to
+    their own results, as sums and maxima do.
+    """
+    key = keys[0]
+    if hot:
+        salted = _Salt(key, hot, max(width, _MIN_SALTS)).spread(rows, by=F.spark_partition_id())
+        rows = salted.repartition(width, key, _SALT).groupBy(*keys, _SALT).agg(*merges)
+    return rows.repartition(width, key).groupBy(*keys).agg(*merges)
+
+
 @contextmanager
 def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that inner-joins ``facts`` to one lookup after another, as a loop does.
@@ -156,6 +186,11 @@ def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame
         laid_out.unpersist()
 
 
+def _check_lookup_type(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
+
+
 class _Salt(NamedTuple):
     """Splits the ``hot`` values of a join ``key`` into ``width`` parts."""
 

@@ -1,12 +1,17 @@
-"""What the session knows about sizes before anything is computed."""
+"""The sizes of frames, and how many partitions they are worth."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 # A partition with fewer rows than this costs more to schedule than to compute.
 _MIN_PARTITION_ROWS = 20_000
 
+# A hash table or a sort of this many narrow rows takes about 64 MB.
+_MAX_PARTITION_ROWS = 500_000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, which goes by the size of the files read."""
@@ -29,6 +34,16 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return min(shuffle_width(spark), max(rows // _MIN_PARTITION_ROWS, 2))
 
 
+def partitions_to_hold(*tables: DataFrame) -> int:
+    """So many partitions that a task can hold its share of each table. The tables are counted.
+
+    Spark sizes tasks by compressed bytes and never exceeds the shuffle width, so a task that it
+    plans may get many millions of narrow rows.
+    """
+    rows = max(table.count() for table in tables)
+    return max(partitions_for(tables[0].sparkSession, rows), math.ceil(rows / _MAX_PARTITION_ROWS))
+
+
 def compacted(frame: DataFrame, rows: int) -> DataFrame:
     """A shuffled frame in no more partitions than ``rows`` are worth, so it is stored in few files.
 
