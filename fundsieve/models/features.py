@@ -54,9 +54,10 @@ def screening_examples(
 def labelled(examples: DataFrame, alerts: DataFrame) -> DataFrame:
     """The dated transactions, with a ``label`` that says whether an alert on them was escalated."""
     escalated = alerts.where(rules.is_escalated()).select("transaction_id").distinct()
+    labels = escalated.withColumn("label", F.lit(True))
     return (
         examples.where(F.isnotnull("day"))
-        .join(escalated.withColumn("label", F.lit(True)), "transaction_id", "left")
+        .join(labels.hint("shuffle_hash"), "transaction_id", "left")
         .withColumn("label", or_false("label"))
     )
 

@@ -42,3 +42,12 @@ def test_screening_features_are_joined_and_merged_in_bounded_tasks(make):
     shown = examples.select("day", "wire", "cash", "politically_exposed", "amount_log2")
     assert_rows(shown.where("transaction_id = 'T'"), [(day(3), 1, 0, 1, 3)])
     assert examples.count() == ROWS - 1
+
+
+def test_labels_meet_the_transactions_without_a_broadcast_or_a_sort(make):
+    escalation = {"transaction_id": "T", "status": "Escalated to FINTRAC"}
+    book = make.book(transactions=transactions_with_a_repeated_id(), alerts=[escalation] * 2)
+    examples = features.transaction_examples(book)
+    assert tasks_by(examples, "transaction_id") == {TASKS}
+    assert not re.search("Broadcast|Sort", plan_of(examples))
+    assert_rows(examples.where("label").select("transaction_id", "flagged", "wire"), [("T", 1, 1)])
