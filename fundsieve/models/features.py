@@ -73,14 +73,7 @@ def alert_examples(book: Book, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         F.when(rules.is_decided(), rules.is_escalated()).alias("label"),
     )
     payments = book.transactions.select("transaction_id", *_payment_features(policy))
-    alerted_ids = alerts.select("transaction_id").distinct()
-    alerted_payments = (
-        lookup_join(payments, alerted_ids, "transaction_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(*(F.max(name).alias(name) for name in _PAYMENT_FEATURES))
-    )
-    examples = lookup_join(alerts, alerted_payments, "transaction_id").fillna(0, _PAYMENT_FEATURES)
-    examples = _with_context(examples, book.customers, alerts)
+    examples = _with_context(_with_payments(alerts, payments), book.customers, alerts)
     return examples.select("alert_id", "day", *FEATURES, "label")
 
 
@@ -128,6 +121,18 @@ def _unscreened_features(policy: Policy) -> list[Column]:
     ]
 
 
+def _with_payments(alerts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the highest value of each feature among the payments with the alert's transaction id."""
+    key = "transaction_id"
+    repeated, width = hot_keys(payments, key), partitions_to_hold(alerts)
+    ids, all_width = alerts.select(key).distinct(), max(width, partitions_to_hold(payments))
+    alerted = partitioned_join(payments, ids, key, repeated, all_width, "left_semi")
+    highest = [F.max(name).alias(name) for name in _PAYMENT_FEATURES]
+    merged = partitioned_merge(alerted, [key], highest, repeated, width)
+    joined = partitioned_join(alerts, merged, key, hot_keys(alerts, key), width)
+    return joined.fillna(0, _PAYMENT_FEATURES)
+
+
 def _with_context(rows: DataFrame, customers: DataFrame, source: DataFrame) -> DataFrame:
     """Add the customer's features to ``rows``, which were derived from the table ``source``."""
     profiles = customers.select(

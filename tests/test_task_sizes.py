@@ -51,3 +51,12 @@ def test_labels_meet_the_transactions_without_a_broadcast_or_a_sort(make):
     assert tasks_by(examples, "transaction_id") == {TASKS}
     assert not re.search("Broadcast|Sort", plan_of(examples))
     assert_rows(examples.where("label").select("transaction_id", "flagged", "wire"), [("T", 1, 1)])
+
+
+def test_alerts_meet_their_payments_and_customers_in_bounded_tasks(make):
+    alerts = [{"transaction_id": "T"}, {"transaction_id": "unknown"}, *[{}] * (ROWS - 2)]
+    book = make.book(transactions=transactions_with_a_repeated_id(), alerts=alerts)
+    examples = features.alert_examples(book)
+    assert tasks_by(examples, "transaction_id") == tasks_by(examples, "customer_id") == {TASKS}
+    assert not re.search("Broadcast|Sort", plan_of(examples))
+    assert_rows(examples.groupBy("flagged", "wire").count(), [(1, 1, 1), (0, 0, ROWS - 1)])
