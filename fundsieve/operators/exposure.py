@@ -9,8 +9,9 @@ from fundsieve.functions.arithmetic import mean_amount, or_zero, percent
 from fundsieve.functions.dates import month_of
 from fundsieve.functions.rules import in_high_risk_country, rule_high_risk_country
 from fundsieve.operators.velocity import with_customer_and_date
-from fundsieve.plans.joins import narrowed
+from fundsieve.plans.joins import hot_keys, narrowed, partitioned_merge
 from fundsieve.plans.scratch import with_true_size
+from fundsieve.plans.sizes import partitions_to_hold
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
 
@@ -102,18 +103,25 @@ def exposure_cube(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
     A distinct count inside a cube would shuffle every row eight times. A customer has only one
     segment, so marking one cell per customer, per customer and month, and per customer and country
-    turns each distinct count into a sum, and the cube is taken over the small totals.
+    turns each distinct count into a sum, and the cube is taken over the small totals. The
+    customers are dealt to more tasks as the tables grow, so that a task's share does not.
     """
     is_customer = F.isnotnull("customer_id")
     by_month = Window.partitionBy("customer_id").orderBy("month")
     by_country = Window.partitionBy("customer_id").orderBy("counterparty_country")
+    rows = transactions.select(
+        "customer_id",
+        month_of("transaction_date"),
+        "counterparty_country",
+        F.lit(1).alias("txn_count"),
+        F.col("amount_cad").alias("total_amount"),
+        F.when(F.col("is_flagged"), 1).otherwise(0).alias("flagged_count"),
+    )
+    cell = ["customer_id", "month", "counterparty_country"]
+    busy, width = hot_keys(transactions, "customer_id"), partitions_to_hold(transactions, customers)
+    segments = customers.select("customer_id", "segment").repartition(width, "customer_id")
     cells = (
-        transactions.groupBy("customer_id", month_of("transaction_date"), "counterparty_country")
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.sum("amount_cad").alias("total_amount"),
-            F.count_if("is_flagged").alias("flagged_count"),
-        )
+        partitioned_merge(rows, cell, _cube_sums(), busy, width)
         .withColumns(
             {
                 "first_overall": F.row_number().over(by_month) == 1,
@@ -121,7 +129,7 @@ def exposure_cube(transactions: DataFrame, customers: DataFrame) -> DataFrame:
                 "first_in_country": F.row_number().over(by_country) == F.rank().over(by_country),
             }
         )
-        .join(customers.select("customer_id", "segment"), "customer_id", "left")
+        .join(segments.hint("shuffle_hash"), "customer_id", "left")
         .groupBy(*_CUBE_DIMENSIONS)
         .agg(
             *_cube_sums(),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fundsieve.models import features
+from fundsieve.operators.exposure import exposure_cube
 from fundsieve.plans import sizes
 from tests.comparison import assert_rows, plan_of
 from tests.tables import day
@@ -60,3 +61,12 @@ def test_alerts_meet_their_payments_and_customers_in_bounded_tasks(make):
     assert tasks_by(examples, "transaction_id") == tasks_by(examples, "customer_id") == {TASKS}
     assert not re.search("Broadcast|Sort", plan_of(examples))
     assert_rows(examples.groupBy("flagged", "wire").count(), [(1, 1, 1), (0, 0, ROWS - 1)])
+
+
+def test_the_cube_deals_customers_to_bounded_tasks(make):
+    transactions = make.transactions(*transactions_with_a_repeated_id())
+    cube = exposure_cube(transactions, make.customers({"segment": "Retail"}))
+    assert tasks_by(cube, "customer_id") == {TASKS}
+    assert "Broadcast" not in plan_of(cube)
+    total = (7, None, None, None, ROWS, 100 * (ROWS - 2) + 8.25, 1, 100)
+    assert_rows(cube.where("summed_over = 7"), [total])
