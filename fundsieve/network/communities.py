@@ -8,14 +8,16 @@ is too faint to count: those of a large circle add up, and only their sum is hel
 A label would creep along a chain one link at a time, so chains of strongest ties are contracted
 first, in a number of jumps that grows with the logarithm of their length.
 
-In a large network only the nodes beside changed labels vote again. Where the stored ties are small
-enough to broadcast, so are the labels, and all vote without a shuffle. Both give the same labels.
+In a large network only the nodes beside changed labels vote again, and only those that have moved
+are stored again. Where the stored ties are small enough to broadcast, so are the labels, and all
+vote without a shuffle. Both give the same labels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,9 +26,10 @@ from fundsieve.network.links import flows, label_ends, transfer_links
 from fundsieve.network.rings import describe_groups
 from fundsieve.plans.frames import stack
 from fundsieve.plans.joins import (
+    cached_facts,
+    cached_lookup,
     hot_keys,
     lookup_join,
-    repeated_lookups,
     salted_join,
     watch_hot_keys,
 )
@@ -38,8 +41,12 @@ _FULL_STRENGTH = 2**30
 
 # Turns labels into ballots: for each voting ``node``, the ``label`` and ``strength`` of its ties,
 # and for every node its own label with its ``loyalty`` and its last two, ``now`` and ``previous``.
+# A poll that adds each node's ``start`` label gets back only the nodes that have left it.
 _Poll = Callable[[DataFrame], DataFrame]
 
+# Gives all nodes the labels that theirs settle at, under a minimum pull.
+_Settle = Callable[[DataFrame, float], DataFrame]
+
 
 def ring_communities(
     transfers: DataFrame, alerts: DataFrame, member_pull: float = 0.1, merge_pull: float = 0.04
@@ -83,9 +90,10 @@ def _gather(money_flows: DataFrame, *min_pulls: float) -> DataFrame:
     """
     ties, rows = counting(materialize, _ties(money_flows))
     labels = _contracted(ties, min_pulls[0])
-    with _full_poll(ties, rows, labels) if is_small(ties) else _frontier_poll(ties) as poll:
+    polling = _full_poll if is_small(ties) else _frontier_poll
+    with polling(ties, rows, labels) as settle:
         for min_pull in min_pulls:
-            labels = _settled(labels, poll, min_pull)
+            labels = settle(labels, min_pull)
     return materialize(labels.select("node", "label"))
 
 
@@ -115,7 +123,7 @@ def _contracted(ties: DataFrame, min_pull: float) -> DataFrame:
         chains = chains.selectExpr("node", "onward.*", "loyalty", "label <> onward.label AS jumped")
 
 
-def _settled(labels: DataFrame, poll: _Poll, min_pull: float) -> DataFrame:
+def _settled(poll: _Poll, labels: DataFrame, min_pull: float) -> DataFrame:
     """Let all nodes move at once, again and again, to labels that outpull their loyalty.
 
     With symmetric ties and a fixed order among equal pulls, that always ends at rest or swinging
@@ -132,30 +140,43 @@ def _settled(labels: DataFrame, poll: _Poll, min_pull: float) -> DataFrame:
 
 
 @contextmanager
-def _frontier_poll(ties: DataFrame) -> Iterator[_Poll]:
+def _frontier_poll(ties: DataFrame, rows: int, nodes: DataFrame) -> Iterator[_Settle]:
     """A poll for any number of ties, which stay in place while labels are shuffled to them.
 
     A node that sees the labels of two steps ago would choose as it did then. After the first step,
     votes are therefore counted only on the frontier: at and beside the nodes with any other label.
+    Most nodes never leave their first label, so those labels stay in place too, and a step passes
+    on only the nodes that have moved. The others find their own by a tie without strength.
     """
+    own = [f"nvl2(strength, NULL, label) AS {name}" for name in ("now", "previous", "start")]
+    cast = ("strength", "nvl2(strength, NULL, loyalty) AS loyalty", *own)
 
-    def poll(labels: DataFrame) -> DataFrame:
-        own = labels.selectExpr("node", "label", "loyalty", "label AS now", "previous")
+    def poll(with_labels: Callable, labels: DataFrame) -> DataFrame:
         if "before" not in labels.columns:
-            return stack(along_ties(labels.selectExpr("node AS peer", "label")), own)
+            heard = along_ties(labels.selectExpr("node AS peer", "label", "loyalty"))
+            return heard.selectExpr("node", "label", *cast)
         news = labels.where("label <> before").selectExpr("node AS peer")
-        frontier = along_ties(news).selectExpr("stack(2, node, peer) AS peer").distinct()
-        current = labels.select("node", "label").hint("shuffle_hash")
-        heard = salted_join(along_ties(frontier), current, ["node"], hubs, "inner")
-        return stack(heard.selectExpr("peer AS node", "label", "strength"), own)
+        frontier = along_ties(news).selectExpr("node AS peer").distinct()
+        ballots = (
+            with_labels(along_ties(frontier), labels.selectExpr("node", "label AS moved_to"))
+            .where("strength IS NOT NULL OR moved_to IS NULL")
+            .selectExpr("peer AS node", "coalesce(moved_to, label) AS label", *cast)
+        )
+        return stack(ballots, labels.withColumn("now", F.col("label")).drop("before"))
+
+    def settle(labels: DataFrame, min_pull: float) -> DataFrame:
+        start = materialize(labels)
+        with cached_lookup(start, "node", hubs, rows) as with_labels:
+            moved = _settled(partial(poll, with_labels), start, min_pull)
+        return stack(start.join(moved.hint("shuffle_hash"), "node", "left_anti"), moved)
 
-    hubs = hot_keys(ties, "node")
-    with repeated_lookups(ties, "peer") as along_ties:
-        yield poll
+    hubs, selves = hot_keys(ties, "node"), nodes.selectExpr("node", "node AS peer")
+    with cached_facts(stack(ties, selves), "peer", hubs, rows) as along_ties:
+        yield settle
 
 
 @contextmanager
-def _full_poll(ties: DataFrame, rows: int, start: DataFrame) -> Iterator[_Poll]:
+def _full_poll(ties: DataFrame, rows: int, start: DataFrame) -> Iterator[_Settle]:
     """A poll of all nodes that broadcasts the labels, of which there are no more than ``ties``.
 
     Loyalty is a node's tie to itself here, so all of a node's ballots arise in one partition.
@@ -170,23 +191,26 @@ def _full_poll(ties: DataFrame, rows: int, start: DataFrame) -> Iterator[_Poll]:
         return by_node.join(known, "peer").selectExpr("node", "label", "strength", "loyalty", *own)
 
     try:
-        yield poll
+        yield partial(_settled, poll)
     finally:
         by_node.unpersist()
 
 
 def _voted(ballots: DataFrame, min_pull: float) -> DataFrame:
     """The next ``label`` of each node with its last two. Without votes it repeats the older one."""
-    carried = [F.expr(f"max({name}) AS {name}") for name in ("loyalty", "now", "previous")]
+    start = ["start"] if "start" in ballots.columns else []
+    carried = [F.expr(f"max({name}) AS {name}") for name in ("loyalty", "now", "previous", *start)]
     weight = "coalesce(strength, 0) + coalesce(loyalty, 0)"
-    return (
+    labels = (
         ballots.groupBy("node", "label")
         .agg(F.sum("strength").alias("strength"), *carried)
         .groupBy("node")
         .agg(_choice("label", weight, min_pull), *carried)
-        .selectExpr("node", "coalesce(label, previous)", "loyalty", "now", "previous")
-        .toDF("node", "label", "loyalty", "previous", "before")
+        .selectExpr("node", "coalesce(label, previous)", "loyalty", "now", "previous", *start)
+        .toDF("node", "label", "loyalty", "previous", "before", *start)
     )
+    has_moved = "label <> start OR previous <> start OR before <> start"
+    return labels.where(has_moved) if start else labels
 
 
 def _ties(money_flows: DataFrame) -> DataFrame:

@@ -172,8 +172,17 @@ def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame
     """
     watched, hot = watch_hot_keys(facts, key)
     facts, rows = counting(checkpoint, watched)
+    with cached_facts(facts, key, hot(), rows) as join:
+        yield join
+
+
+@contextmanager
+def cached_facts(
+    facts: DataFrame, key: str, hot: Sequence, rows: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """:func:`repeated_lookups` for stored facts whose ``hot`` keys and ``rows`` are known."""
     width = partitions_for(facts.sparkSession, rows)
-    salt = _Salt(key, hot(), max(width, _MIN_SALTS))
+    salt = _Salt(key, hot, max(width, _MIN_SALTS))
     salted = salt.spread(facts, by=F.xxhash64(*facts.columns))
     laid_out = salted.repartition(width, key, _SALT).persist()
 
@@ -186,6 +195,30 @@ def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame
         laid_out.unpersist()
 
 
+@contextmanager
+def cached_lookup(
+    lookup: DataFrame, key: str, hot: Sequence, rows: int
+) -> Iterator[Callable[[DataFrame, DataFrame], DataFrame]]:
+    """Yield a function that gives up to ``rows`` facts their row of ``lookup`` and of its changes.
+
+    The lookup is partitioned and cached once, so a loop that changes few of its rows shuffles only
+    those and the facts. The columns of the changes are null for a key that has none.
+    """
+    width, keys = partitions_for(lookup.sparkSession, rows), [key, _SALT]
+    salt = _Salt(key, hot, max(width, _MIN_SALTS))
+    laid_out = salt.copied(lookup).repartition(width, *keys).persist()
+
+    def join(facts: DataFrame, changes: DataFrame) -> DataFrame:
+        salted = salt.spread(facts, by=F.xxhash64(*facts.columns))
+        found = laid_out.join(salted.hint("shuffle_hash"), keys)
+        return found.join(salt.copied(changes).hint("shuffle_hash"), keys, "left").drop(_SALT)
+
+    try:
+        yield join
+    finally:
+        laid_out.unpersist()
+
+
 def _check_lookup_type(how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")

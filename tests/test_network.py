@@ -221,6 +221,20 @@ def test_only_the_frontier_votes_again_and_that_changes_no_label(unbroadcast, da
     assert_rows(found, [(node, min(history[-2][node], history[-1][node])) for node in history[0]])
 
 
+def test_nodes_at_rest_take_no_part_in_later_steps(unbroadcast):
+    # Node 7 starts with 8, its strongest tie. The star's leaves draw it over, and then 8 follows.
+    star = [(leaf, *tie) for leaf in range(1, 7) for tie in ((0, 10), (7, 2))]
+    couples = [(n, n + 1, 1) for n in range(100, 300, 2)]
+    links = [*star, (7, 8, 3), *couples]
+    money_flows = unbroadcast.createDataFrame(links, "sender long, receiver long, transfers long")
+    with patch.object(communities, "_voted", wraps=communities._voted) as steps:
+        labels = dict(communities._gather(checkpoint(money_flows), 0).collect())
+    assert all(labels[sender] == labels[receiver] for sender, receiver, _ in couples)
+    assert len({labels[sender] for sender, _, _ in couples}) == len(couples)
+    assert len({labels[node] for node in range(9)}) == 1
+    assert steps.call_args.args[0].where("node >= 100").isEmpty()
+
+
 def test_a_giant_component_spreads_over_tasks_without_adaptive_execution(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
