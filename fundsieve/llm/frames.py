@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundsieve.llm.arrays import CHUNK_BYTES
 from fundsieve.plans.scratch import materialize
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty() -> Column:
@@ -82,12 +84,25 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame, compression="zstd")
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have each action inside the block drop its shuffle files as soon as it has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _with_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each action inside the block hand its rows to Python about one chunk at a time.
+
+    Texts and packets otherwise fill batches of 64 MB, which are held outside the JVM's heap and
+    again in the worker.
+    """
+    return _with_setting(spark, _BATCH_BYTES, str(CHUNK_BYTES))
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.llm.arrays import find, mix, offsets, owners, ranges, ranks, run_bounds
-from fundsieve.llm.frames import keyed_texts, releasing_shuffles, store
+from fundsieve.llm.frames import keyed_texts, releasing_shuffles, small_batches, store
 from fundsieve.llm.packets import (
     PACKETS,
     Batches,
@@ -33,6 +33,7 @@ from fundsieve.llm.packets import (
     shard_by_shard,
     sum_vectors,
     unpack,
+    unpack_each,
 )
 from fundsieve.llm.vocabulary import (
     FIRST_WORD,
@@ -54,6 +55,9 @@ _LOOKUPS_PER_TASK = 4 * WORDS_PER_SHARD
 # Losses are summed in whole units of this many to the nat, so that their order cannot matter.
 _UNITS = 2**16
 
+# Hashing needs several arrays as long as its input, so a table is hashed in slices of this length.
+_HASHED_AT_ONCE = 2**16
+
 # What a packet of the scoring join holds.
 _TRIGRAMS, _BIGRAMS, _LOOKUPS = range(3)
 
@@ -84,14 +88,24 @@ class Level:
 
     def __init__(self, table: Entries, discounts: np.ndarray) -> None:
         *context, words, counts = table
+        own, self.left_over = self._shares(context, counts, discounts)
+        self.own = _Lookup([*context, words], own, 0.0)
+
+    @staticmethod
+    def _shares(
+        context: Entries, counts: np.ndarray, discounts: np.ndarray
+    ) -> tuple[np.ndarray, _Lookup]:
+        """Each n-gram's discounted share of its context, and what each context has left over."""
         bounds = run_bounds(*context)
+        totals = np.add.reduceat(counts, bounds[:-1], dtype=np.int64)
         taken = discounts[np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, bounds[:-1])
-        own = (counts - taken) / np.repeat(totals, np.diff(bounds))
         left_over = np.add.reduceat(taken, bounds[:-1]) / totals
+        own = np.subtract(counts, taken, out=taken)
+        own /= np.repeat(totals, np.diff(bounds))
+        contexts = [column[bounds[:-1]] for column in context]
+        del bounds, totals
         # For what is not found, all weight goes to the order below.
-        self.own = _Lookup([*context, words], own, 0.0)
-        self.left_over = _Lookup([column[bounds[:-1]] for column in context], left_over, 1.0)
+        return own, _Lookup(contexts, left_over, 1.0)
 
     def interpolate(self, grams: Entries, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word, given that of the next ``lower`` order."""
@@ -102,9 +116,12 @@ class _Lookup:
     """Values for rows of ids, which are known by a 64-bit hash as the words are."""
 
     def __init__(self, rows: Entries, values: np.ndarray, missing: float) -> None:
-        keys = self._hashed(rows)
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], np.append(values[order], missing)
+        self.keys, self.values = np.empty(len(values), np.uint64), np.full(len(values) + 1, missing)
+        for start in range(0, len(values), _HASHED_AT_ONCE):
+            part = slice(start, start + _HASHED_AT_ONCE)
+            self.keys[part] = self._hashed([ids[part] for ids in rows])
+        values.take(np.argsort(self.keys), out=self.values[:-1], mode="clip")
+        self.keys.sort()
 
     def get(self, rows: Entries) -> np.ndarray:
         # Distinct keys in order are found much faster than the keys as they come.
@@ -113,7 +130,7 @@ class _Lookup:
 
     @staticmethod
     def _hashed(rows: Entries) -> np.ndarray:
-        return reduce(lambda keys, ids: mix(keys) + ids, (ids.view(np.uint64) for ids in rows))
+        return reduce(lambda keys, ids: mix(keys) + ids, (ids.astype(np.uint64) for ids in rows))
 
 
 class Smoothing(NamedTuple):
@@ -150,6 +167,11 @@ class TrigramModel(NamedTuple):
 
 def train(docs: DataFrame, words_per_shard: int = WORDS_PER_SHARD) -> TrigramModel:
     """Count the trigrams of all documents, which are read twice and should be stored."""
+    with small_batches(docs.sparkSession):
+        return _trained(docs, words_per_shard)
+
+
+def _trained(docs: DataFrame, words_per_shard: int) -> TrigramModel:
     spark, texts = docs.sparkSession, keyed_texts(docs).select("doc_key", "text")
     vocabulary = build_vocabulary(texts.select("text"), words_per_shard)
     word_shards = vocabulary.shards
@@ -218,7 +240,7 @@ def perplexities(model: TrigramModel, docs: DataFrame) -> DataFrame:
     """
     spark, texts = docs.sparkSession, keyed_texts(docs).select("doc_key", "text")
     encoded = encode(model.vocabulary, texts)
-    with releasing_shuffles(spark), temporary_table(spark, encoded) as blocks:
+    with releasing_shuffles(spark), small_batches(spark), temporary_table(spark, encoded) as blocks:
         return store(_block_perplexities(model, blocks))
 
 
@@ -280,15 +302,14 @@ def _copies_needed(sharding: Sharding, blocks: DataFrame) -> np.ndarray:
 
 def _score(smoothing: Smoothing, _: int, packets: Iterator[bytes]) -> Batches:
     """Answer a shard's lookups, which come after its counts, with each document's partial loss."""
-    tables = {_TRIGRAMS: [np.zeros((4, 0), np.int64)], _BIGRAMS: [np.zeros((3, 0), np.int64)]}
-    levels = None
+    tables, levels = {_TRIGRAMS: [], _BIGRAMS: []}, None
     for packet in packets:
         if packet[0] != _LOOKUPS:
-            tables[packet[0]].append(_unpack_counts(packet[1:]))
+            tables[packet[0]].append(packet[1:])
             continue
         bigrams, trigrams = levels = levels or (
-            Level(_merged(tables.pop(_BIGRAMS)), smoothing.bigram_discounts),
-            Level(_merged(tables.pop(_TRIGRAMS)), smoothing.trigram_discounts),
+            Level(_whole_table(tables.pop(_BIGRAMS), 2), smoothing.bigram_discounts),
+            Level(_whole_table(tables.pop(_TRIGRAMS), 3), smoothing.trigram_discounts),
         )
         block, middle, first, last, predecessors, row_steps, *roster = unpack(packet[1:])
         words, place = np.unique(last, return_inverse=True)
@@ -342,8 +363,20 @@ def _pack_counts(leading: np.ndarray, *others: np.ndarray) -> bytes:
 
 
 def _unpack_counts(packet: bytes) -> Entries:
-    steps, *others = unpack(packet)
-    return np.cumsum(steps), *others
+    """The table of a packet, in 32 bits where those are enough."""
+
+    def narrowed(column: np.ndarray) -> np.ndarray:
+        return column.astype(np.int32) if column.max(initial=0) < 2**31 else column
+
+    columns = unpack_each(packet)
+    return narrowed(np.cumsum(next(columns))), *map(narrowed, columns)
+
+
+def _whole_table(packets: list[bytes], order: int) -> Entries:
+    """The n-grams of an ``order`` in these packets. One packet is sorted and summed already."""
+    if len(packets) == 1:
+        return _unpack_counts(packets[0])
+    return _merged(chain([np.zeros((order + 1, 0), np.int32)], map(_unpack_counts, packets)))
 
 
 def _tables(batches: Batches) -> Iterator[Entries]:
@@ -360,8 +393,13 @@ def _merged(tables: Iterable[Entries]) -> Entries:
         for shift in range(0, int(ids.max(initial=1)).bit_length(), 16)
     ]
     order = np.lexsort(digits)
-    starts = run_bounds(*(ids[order] for ids in grams))[:-1]
-    return *(ids[order[starts]] for ids in grams), np.add.reduceat(counts[order], starts)
+    del digits
+    for column in (*grams, counts):
+        column[:] = column[order]
+    del order
+    starts = run_bounds(*grams)[:-1]
+    counts = np.add.reduceat(counts, starts, dtype=np.int64)
+    return *(ids[starts] for ids in grams), counts
 
 
 def _summed_by_shard(packets: DataFrame) -> DataFrame:

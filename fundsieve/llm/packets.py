@@ -47,7 +47,12 @@ def pack(*columns: np.ndarray) -> bytes:
 
 def unpack(packet: bytes) -> Entries:
     """The arrays of a packet, as signed 64-bit numbers."""
-    decompressor, columns, at = zstandard.ZstdDecompressor(), [], 0
+    return list(unpack_each(packet))
+
+
+def unpack_each(packet: bytes) -> Iterator[np.ndarray]:
+    """Like :func:`unpack`, but one array at a time, for a caller that keeps less than all that."""
+    decompressor, at = zstandard.ZstdDecompressor(), 0
     while at < len(packet):
         length, least, width = struct.unpack_from(_COLUMN_HEAD, packet, at)
         at += struct.calcsize(_COLUMN_HEAD)
@@ -57,8 +62,8 @@ def unpack(packet: bytes) -> Entries:
             at += struct.calcsize(_PLANE_HEAD) + size
             plane = decompressor.decompress(packet[at - size : at])
             excess.view(np.uint8)[position::8] = np.frombuffer(plane, np.uint8)
-        columns.append(excess + least)
-    return columns
+        excess += least
+        yield excess
 
 
 def packet_rows(shards: Iterable[int], packets: Iterable[bytes]) -> pa.RecordBatch:

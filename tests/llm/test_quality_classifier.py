@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundsieve.llm import kneser_ney, quality_classifier
-from fundsieve.llm.frames import document_key, keyed_texts
+from fundsieve.llm.arrays import CHUNK_BYTES
+from fundsieve.llm.frames import document_key, keyed_texts, small_batches
+from fundsieve.llm.packets import pack
 from fundsieve.llm.quality_classifier import classify_by_perplexity, is_held_out, trusted_documents
 from fundsieve.llm.queries import read_table
 from fundsieve.llm.vocabulary import FIRST_WORD, START, STUTTER
@@ -94,6 +98,43 @@ def test_every_word_seen_twice_is_known(spark):
     assert model.vocabulary.size == FIRST_WORD + 70_100
 
 
+def test_scoring_needs_under_a_hundred_bytes_for_each_trigram_of_a_shard():
+    trigrams = kneser_ney._counted(*np.random.default_rng(0).integers(0, 1000, (3, 500_000)))
+    bigrams = kneser_ney._counted(trigrams[0], trigrams[2])
+    packets = [
+        bytes([kneser_ney._TRIGRAMS]) + kneser_ney._pack_counts(*trigrams),
+        bytes([kneser_ney._BIGRAMS]) + kneser_ney._pack_counts(*bigrams),
+        bytes([kneser_ney._LOOKUPS]) + pack(*np.zeros((6, 1), np.int64)),
+    ]
+    halves = [np.arange(4) / 2] * 3
+    smoothing = kneser_ney.Smoothing(1000, np.ones(FIRST_WORD, np.int64), 1000, 0.5, *halves)
+    tracemalloc.start()
+    try:
+        (answer,) = kneser_ney._score(smoothing, 0, iter(packets))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(answer) == 1 and peak < 100 * len(trigrams[0])
+
+
+def test_ids_and_counts_beyond_32_bits_stay_exact():
+    tables = ([[1, 5], [2, 2**33], [2**31 - 1, 1]], [[1], [2], [2**31 - 1]])
+    packets = [kneser_ney._pack_counts(*np.array(table)) for table in tables]
+    merged = kneser_ney._merged(map(kneser_ney._unpack_counts, packets))
+    assert np.array(merged).tolist() == [[1, 5], [2, 2**33], [2**32 - 2, 1]]
+
+
+def test_wide_rows_reach_python_about_one_chunk_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(200, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    with small_batches(spark):
+        (inside,) = rows.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()
+    (after,) = rows.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()
+    assert 0.9 * CHUNK_BYTES < inside < 1.1 * CHUNK_BYTES < after
+
+
 def test_held_out_labels_are_matched(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
