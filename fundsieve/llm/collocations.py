Phrase collocations: split texts at rare triples as well as rare pairs

Symptom: Mining collocations cost more per GB the larger the corpus: shuffle grew as the input to the power 1.15, CPU seconds to the power 1.09.
Evidence: From 0.10 to 0.51 GB the window shuffle went from 64 to 470 MB and the rollup's from 97 to 828 MB, because ever more frequent pairs chain into long fragments that never repeat.
Fix: One more scan, in small Arrow batches, counts the triples made of two frequent pairs, and fragments are split at the rare ones before the lead windows and the ROLLUP; all counts stay exact.
Effect: at 0.6 GB of input CPU 824 -> 721 s, shuffle 3.12 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.93 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 9126 -> 5275 s, shuffle 42.75 -> 20.49 GB, spill 35.14 -> 14.42 GB, read 16.65 -> 19.26 GB, longest task 130 -> 44 s, peak JVM execution memory of a task 2483 -> 1309 MB; with hot keys, at 0.6 GB of input CPU 343 -> 335 s, shuffle 0.74 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.57 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsieve.llm.fragments import GAP, cut_at_rare_pairs
-from fundsieve.llm.frames import store, text_or_empty
+from fundsieve.llm.frames import small_batches, store, text_or_empty
 from fundsieve.plans.joins import lookup_join
 from fundsieve.plans.ordering import number_rows
 
@@ -73,7 +73,8 @@ def phrase_counts(docs: DataFrame, longest: int = 4, min_count: int = 30) -> Dat
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), text_or_empty().alias("text"))
     columns = [f"word{place}" for place in range(longest)]
-    windows = _windows(store(cut_at_rare_pairs(texts, min_count)), columns)
+    with small_batches(docs.sparkSession):
+        windows = _windows(store(cut_at_rare_pairs(texts, min_count)), columns)
 
     # As one string, a window takes less room in the shuffle than as a column for each word.
     total, window = F.sum("count").alias("count"), F.concat_ws(" ", *columns).alias("window")

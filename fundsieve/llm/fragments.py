@@ -4,15 +4,21 @@ A phrase occurs no more often than any two neighbouring words in it. Texts can t
 between words that are rare together without changing the count of any frequent phrase, and what is
 left is short and repeats a lot.
 
-The frequent pairs are known to the tasks through a Bloom filter of bounded size. Its errors only
-leave a text uncut, so a corpus that overfills it is counted more slowly but just as exactly.
+The larger the corpus, the more pairs are frequent, and by chance they form long runs that never
+repeat. Such runs are split again in the middle of every three words that are rare together.
+
+The tasks know the frequent pairs and triples through Bloom filters of bounded size. Their errors
+only leave a text uncut, so a corpus that overfills them is counted more slowly but just as exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,52 +34,89 @@ _STOPS, _SPACES = b".,;:!?\n\v\f\r", b" \t"
 _IS_STOP = np.array([byte in _STOPS for byte in range(256)])
 _IN_WORD = np.array([byte not in _STOPS + _SPACES for byte in range(256)])
 
-# A pair sets three bits in one 64-bit cell of the filter, which takes 16 MB at most.
+# A pair or triple sets three bits in one 64-bit cell of its filter, which takes 16 MB at most.
 _BIT_SHIFTS = (40, 46, 52)
-_PAIRS_PER_CELL = 4
+_HASHES_PER_CELL = 4
 _MAX_CELLS = 2**21
 
+# A filter is overfilled once more than half of the bits of its cells are set.
+_OVERFILLED_BITS = 32
+_HOLDS_ALL = ~np.zeros(1, np.uint64)
+
 
 def cut_at_rare_pairs(texts: DataFrame, min_count: int) -> DataFrame:
     """Each ``lang``'s distinct lower-cased ``fragment``s of ``text``, with their ``count``.
 
-    Every word is in exactly one fragment, and so is every occurrence of a phrase that occurs
-    ``min_count`` times. A fragment's words are separated by :data:`GAP`.
+    Every occurrence of a phrase that occurs ``min_count`` times is in exactly one fragment. The
+    middle word of a rare triple ends one fragment and opens the next, so that both its pairs stay
+    whole. It is also a fragment of its own that counts -1, so each word counts once in all. A
+    fragment's words are separated by :data:`GAP`.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_pair_filter(texts, min_count))
+    context = texts.sparkSession.sparkContext
+    pair_filter = context.broadcast(_frequent_pair_filter(texts, min_count))
+    triple_filter = context.broadcast(_frequent_triple_filter(texts, min_count, pair_filter))
 
     def cut(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             words, pairs, joined = _neighbours(chunk["text"])
             if len(words.starts):
-                yield from _fragments(chunk, words, joined & _may_hold(frequent.value, pairs))
+                joined &= _may_hold(pair_filter.value, pairs)
+                middles, triples = _triples(pairs, joined)
+                shared = middles[~_may_hold(triple_filter.value, triples)]
+                yield from _fragments(chunk, words, joined, shared)
 
     fragments = texts.mapInArrow(cut, "lang string, fragment string, count long")
     return fragments.groupBy("lang", "fragment").agg(F.sum("count").alias("count"))
 
 
 def _frequent_pair_filter(texts: DataFrame, min_count: int) -> np.ndarray:
-    def count_pairs(batches: Batches) -> Batches:
+    def pairs_in(text: pa.Array) -> np.ndarray:
+        _, pairs, joined = _neighbours(text)
+        return pairs[joined]
+
+    return _frequent_filter(texts, min_count, pairs_in)
+
+
+def _frequent_triple_filter(texts: DataFrame, min_count: int, pair_filter: Broadcast) -> np.ndarray:
+    """Only triples of two frequent pairs are counted, and none if the pairs overfill their filter.
+
+    The triples would then overfill theirs as well, and cut too little to pay for their count.
+    """
+    if np.bitwise_count(pair_filter.value).mean() > _OVERFILLED_BITS:
+        return _HOLDS_ALL
+
+    def triples_in(text: pa.Array) -> np.ndarray:
+        _, pairs, joined = _neighbours(text)
+        return _triples(pairs, joined & _may_hold(pair_filter.value, pairs))[1]
+
+    return _frequent_filter(texts, min_count, triples_in)
+
+
+def _frequent_filter(
+    texts: DataFrame, min_count: int, hashes_in: Callable[[pa.Array], np.ndarray]
+) -> np.ndarray:
+    """The cells of a filter that holds each hash that the texts yield ``min_count`` times."""
+
+    def count_hashes(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            _, pairs, joined = _neighbours(chunk["text"])
-            counted = np.unique(pairs[joined].view(np.int64), return_counts=True)
-            yield pa.record_batch(list(counted), ["pair", "count"])
+            counted = np.unique(hashes_in(chunk["text"]).view(np.int64), return_counts=True)
+            yield pa.record_batch(list(counted), ["hash", "count"])
 
-    counts = texts.select("text").mapInArrow(count_pairs, "pair long, count long")
-    totals = counts.groupBy("pair").agg(F.sum("count").alias("count"))
-    frequent, size = counting(store, totals.where(F.col("count") >= min_count).select("pair"))
+    counts = texts.select("text").mapInArrow(count_hashes, "hash long, count long")
+    totals = counts.groupBy("hash").agg(F.sum("count").alias("count"))
+    frequent, size = counting(store, totals.where(F.col("count") >= min_count).select("hash"))
 
-    cells = np.zeros(min(2 ** (size // _PAIRS_PER_CELL).bit_length(), _MAX_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(pair, {by}) & 63))" for by in _BIT_SHIFTS)
-    cell = F.pmod("pair", F.lit(len(cells)))
+    cells = np.zeros(min(2 ** (size // _HASHES_PER_CELL).bit_length(), _MAX_CELLS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {by}) & 63))" for by in _BIT_SHIFTS)
+    cell = F.pmod("hash", F.lit(len(cells)))
     numbers, contents = frequent.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow().columns
     cells[numbers.to_numpy()] = contents.to_numpy()
     return cells.view(np.uint64)
 
 
-def _may_hold(cells: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    contents = cells[pairs & (len(cells) - 1)]
-    return np.logical_and.reduce([contents >> (pairs >> shift & 63) & 1 for shift in _BIT_SHIFTS])
+def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    contents = cells[hashes & (len(cells) - 1)]
+    return np.logical_and.reduce([contents >> (hashes >> shift & 63) & 1 for shift in _BIT_SHIFTS])
 
 
 def _neighbours(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -85,17 +128,34 @@ def _neighbours(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, window_hashes(words.hashes(), 2), ~opens[1:-1]
 
 
-def _fragments(chunk: pa.RecordBatch, words: Words, joined: np.ndarray) -> list[pa.RecordBatch]:
-    """The chunk's runs of ``joined`` words, counted."""
-    firsts = np.flatnonzero(np.append(True, ~joined))
-    lasts = np.flatnonzero(np.append(~joined, True))
-    edges = np.column_stack([words.starts[firsts], words.ends[lasts]]).ravel()
-    with_gaps = binaries(edges, words.data).view(pa.string())
-    found = pa.table(
-        {
-            "lang": chunk["lang"].take(owners(words.counts)[firsts]),
-            "fragment": with_gaps.take(np.arange(0, len(with_gaps), 2)),
-        }
-    )
-    counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "count"}).to_batches()
+def _triples(pairs: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that are ``joined`` on both sides, and a hash of each with its two neighbours."""
+    firsts = np.flatnonzero(joined[:-1] & joined[1:])
+    return firsts + 1, window_hashes(pairs, 2)[firsts]
+
+
+def _fragments(
+    chunk: pa.RecordBatch, words: Words, joined: np.ndarray, shared: np.ndarray
+) -> list[pa.RecordBatch]:
+    """The chunk's runs of ``joined`` words, split so as to overlap in the ``shared``, counted."""
+    rows = owners(words.counts)
+
+    def runs(firsts: np.ndarray, lasts: np.ndarray, count: int) -> pa.Table:
+        edges = np.column_stack([words.starts[firsts], words.ends[lasts]])
+        with_gaps = binaries(np.append(edges, len(words.data)), words.data).view(pa.string())
+        return pa.table(
+            {
+                "lang": chunk["lang"].take(rows[firsts]),
+                "fragment": with_gaps.take(np.arange(0, len(with_gaps), 2)),
+                "count": np.full(len(firsts), count, np.int8),
+            }
+        )
+
+    opens, closes = np.append(True, ~joined), np.append(~joined, True)
+    opens[shared] = closes[shared] = True
+    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(closes)
+    # Only neighbours overlap, so every other run can be cut out in one go.
+    halves = (runs(firsts[half::2], lasts[half::2], 1) for half in (0, 1))
+    found = pa.concat_tables([*halves, runs(shared, shared, -1)])
+    counted = found.group_by(["lang", "fragment"], use_threads=False).aggregate([("count", "sum")])
+    return counted.rename_columns({"count_sum": "count"}).to_batches()

@@ -84,6 +84,21 @@ def test_counts_are_exact_however_full_the_filter_is(spark, monkeypatch, filter_
     assert_rows(found, [("en", " ".join(w), len(w), n) for (_, w), n in expected.items() if n > 2])
 
 
+def test_chance_runs_of_frequent_pairs_are_split_and_every_count_stays(spark):
+    draw, words = random.Random(0), [f"w{n}" for n in range(12)]
+    rows = [(" ".join(draw.choices(words, k=50)), "en") for _ in range(200)]
+    rows += [(f"w{n % 12} w0 w1 w2 w3 w{n % 11}", "en") for n in range(40)]
+    rows += [rows[0], ("w1 w5 w7", None), (None, "en"), ("", "en"), ("w3", "de")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+
+    texts = docs.fillna({"text": "", "lang": "und"})
+    found = [row["fragment"] for row in fragments.cut_at_rare_pairs(texts, 30).collect()]
+    assert sum(len(fragment.split()) for fragment in found) < 500
+
+    frequent = [(*key, n) for key, n in plain_counts(rows).items() if n >= 30]
+    assert_rows(phrase_counts(docs), [(lang, " ".join(w), len(w), n) for lang, w, n in frequent])
+
+
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     totals = {"": 2**63 - 1, "a": 2**62 + 3, "b": 2**62 + 2, "a b": 2**61 + 1}
     rows = [("en", phrase, len(phrase.split()), count) for phrase, count in totals.items()]
