@@ -13,8 +13,10 @@ from fundsieve.functions.arithmetic import or_false, or_zero
 from fundsieve.functions.dates import date_literal
 from fundsieve.functions.rules import is_escalated
 from fundsieve.operators.risk_history import tier_versions
-from fundsieve.plans.frames import from_rows, row_count, side_by_side
-from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.frames import from_rows, row_count, side_by_side, stack
+from fundsieve.plans.joins import hot_keys, lookup_join
+from fundsieve.plans.scratch import materialize, with_true_size
+from fundsieve.plans.sizes import is_small
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import BIGINT, TEXT, TRANSACTIONS, record
 from fundsieve.sources.outputs import publish, publish_manifest, published_tables
@@ -26,6 +28,11 @@ _SOURCES = {
     "dim_customer": _INPUTS,
     "fact_transaction": ("bank_transactions", "aml_alerts", "dim_customer"),
 }
+_ID, _CUSTOMER, *_DETAILS = TRANSACTIONS.names
+_PERIOD = ("tier_since", "tier_until")
+
+# The tallies of a transaction that was delivered once and has no alert.
+_PLAIN_TALLIES = {"source_rows": 1, "alert_count": 0, "escalated": False}
 
 
 class StarSchema(NamedTuple):
@@ -67,31 +74,98 @@ def transaction_facts(book: Book, versions: DataFrame) -> DataFrame:
 
     Of the ``source_rows`` that share an id, the one that sorts first by the other columns is taken.
     """
+    alerts = book.alerts.groupBy(_ID).agg(
+        F.count("*").alias("alert_count"), F.bool_or(is_escalated()).alias("escalated")
+    )
+    # Whole rows are shuffled once: by id if the histories can be broadcast, and else by customer.
+    if is_small(_histories(versions)):
+        tallied = _one_per_id(book.transactions).join(alerts, _ID, "left")
+        facts = _with_version(tallied, versions, book.transactions)
+    else:
+        facts = _facts_by_customer(book.transactions, alerts, versions)
+    shown = ("segment", "risk_tier", "tier_since")
+    return facts.fillna(_PLAIN_TALLIES).select(*TRANSACTIONS.names, *_PLAIN_TALLIES, *shown)
+
+
+def _facts_by_customer(
+    transactions: DataFrame, alerts: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """Each id's first row with its tallies, picked in the shuffle that joins it to its version.
+
+    Rows of a hot or null customer are spread by id instead. Hot customers are few at any size, so
+    their histories can be broadcast.
+    """
+    rows = transactions.withColumn("source_rows", F.lit(1))
+    if hot_ids := hot_keys(transactions, _ID):
+        has_hot_id = _is_null_or_among(_ID, hot_ids)
+        rows = stack(rows.where(~has_hot_id), materialize(_one_per_id(rows.where(has_hot_id))))
+    rows = stack(rows.select(*TRANSACTIONS.names), materialize(_id_notes(rows, alerts)))
+
+    is_hot = _is_null_or_among(_CUSTOMER, hot_keys(transactions, _CUSTOMER))
+    hot, others = rows.where(is_hot), rows.where(~is_hot).repartition(_CUSTOMER)
+    applies = (F.col(_CUSTOMER) == F.col("owner")) & _in_force(*map(F.col, _PERIOD))
+    return stack(
+        _first_rows(others).join(versions.withColumnRenamed(_CUSTOMER, "owner"), applies, "left"),
+        _with_version(_first_rows(hot), with_true_size(versions.where(is_hot)), transactions),
+    )
 
-    def in_force(version: Column) -> Column:
-        day = F.col("transaction_date")
-        return (version["tier_since"] <= day) & ~or_false(version["tier_until"] <= day)
 
-    key, *others = TRANSACTIONS.names
-    alerts = book.alerts.groupBy(key).agg(
-        F.count("*").alias("alert_count"), F.bool_or(is_escalated()).alias("escalated")
+def _id_notes(rows: DataFrame, alerts: DataFrame) -> DataFrame:
+    """A ``note`` of each repeated or alerted id's tallies, for each customer that it occurs under.
+
+    Rows sort by customer first, so the id's first row is one of the customer with ``rank`` 1.
+    """
+    in_order = Window.partitionBy(_ID).orderBy(_CUSTOMER)
+    whole_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total, rank = F.sum("source_rows").over(whole_id), F.rank().over(in_order)
+    return (
+        rows.select(_ID, _CUSTOMER, total.alias("source_rows"), rank.alias("rank"))
+        .join(alerts, _ID, "left")
+        .where("source_rows > 1 OR alert_count > 0")
+        .select(_ID, _CUSTOMER, F.struct("rank", *_PLAIN_TALLIES).alias("note"))
     )
-    facts = (
-        book.transactions.groupBy(key)
-        .agg(F.min(F.struct(*others)).alias("first"), F.count("*").alias("source_rows"))
-        .join(alerts, key, "left")
-        .select(key, "first.*", "source_rows", "alert_count", "escalated")
-        .fillna({"alert_count": 0, "escalated": False})
+
+
+def _first_rows(rows_and_notes: DataFrame) -> DataFrame:
+    """Each id's first row with its tallies, which are null if it has no note."""
+    notes_first = Window.partitionBy(_CUSTOMER, _ID).orderBy(F.asc_nulls_last("note"), *_DETAILS)
+    place, noted = F.row_number().over(notes_first), F.lag("note").over(notes_first)
+    return (
+        rows_and_notes.withColumns({"place": place, "noted": noted})
+        .where("note IS NULL AND (place = 1 OR noted.rank = 1)")
+        .select(*TRANSACTIONS.names, *(f"noted.{name}" for name in _PLAIN_TALLIES))
     )
-    version = F.struct("segment", "risk_tier", "tier_since", "tier_until")
-    histories = versions.groupBy("customer_id").agg(F.collect_list(version).alias("versions"))
+
+
+def _one_per_id(transactions: DataFrame) -> DataFrame:
+    first = F.min(F.struct(_CUSTOMER, *_DETAILS))
     return (
-        lookup_join(facts, histories, "customer_id", keys_like=book.transactions)
-        .withColumn("version", F.get(F.filter("versions", in_force), 0))
-        .select(*facts.columns, "version.segment", "version.risk_tier", "version.tier_since")
+        transactions.groupBy(_ID)
+        .agg(first.alias("first"), F.count("*").alias("source_rows"))
+        .select(_ID, "first.*", "source_rows")
     )
 
 
+def _with_version(facts: DataFrame, versions: DataFrame, keys_like: DataFrame) -> DataFrame:
+    joined = lookup_join(facts, _histories(versions), _CUSTOMER, keys_like=keys_like)
+    fitting = F.filter("versions", lambda version: _in_force(*map(version.getField, _PERIOD)))
+    return joined.withColumn("version", F.get(fitting, 0)).select(*facts.columns, "version.*")
+
+
+def _histories(versions: DataFrame) -> DataFrame:
+    version = F.struct("segment", "risk_tier", *_PERIOD)
+    return versions.groupBy(_CUSTOMER).agg(F.collect_list(version).alias("versions"))
+
+
+def _in_force(since: Column, until: Column) -> Column:
+    day = F.col("transaction_date")
+    return (since <= day) & ~or_false(until <= day)
+
+
+def _is_null_or_among(key: str, values: list) -> Column:
+    return F.isnull(key) | F.col(key).isin([value for value in values if value is not None])
+
+
 def _verified_counts(book: Book, versions: DataFrame, facts: DataFrame, first_day: date) -> Row:
     """The number of rows of each input and each written table, if those add up."""
     history = Window.partitionBy("customer_id").orderBy("tier_since")

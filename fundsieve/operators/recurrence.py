@@ -3,20 +3,24 @@
 No payment is compared with all others of its customer. Amounts fall into bands 15 percent wide, so
 those alike to a payment lie in three bands, and reach an edge of each band that they touch. A day's
 least and greatest amount in a band thus show whether it has an alike one.
+
+The payments of a customer and type are compared within one task, after a single shuffle. Only those
+of customers too busy for one task are spread by band and day, and meet through a join.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_false, or_zero
 from fundsieve.functions.rules import is_structuring_hit
 from fundsieve.plans.frames import stack
-from fundsieve.plans.joins import lookup_join
+from fundsieve.plans.joins import hot_keys, lookup_join
 from fundsieve.plans.scratch import counting, materialize
+from fundsieve.plans.sizes import partitions_to_hold
 from fundsieve.policy import DEFAULT_POLICY, Policy
 from fundsieve.schemas import MONEY_TOTAL
 
@@ -24,6 +28,8 @@ from fundsieve.schemas import MONEY_TOTAL
 CADENCES = {"weekly": (6, 8), "fortnightly": (13, 15), "monthly": (28, 31)}
 _TOLERANCE = Decimal("0.1")
 
+_SHORTEST_GAP = min(shortest for shortest, _ in CADENCES.values())
+_HORIZON = max(longest for _, longest in CADENCES.values())
 _BAND_RATIO = 1.15
 _PAYER = ("customer_id", "transaction_type")
 _CELL = (*_PAYER, "band", "day")
@@ -40,9 +46,15 @@ def recurring_payments(
     smaller. A series starts where no step of its cadence leads, and series may run together.
     """
     dated = transactions.select(*_PAYER, F.unix_date("transaction_date").cast("long"), "amount_cad")
-    payments = dated.toDF(*_PAYER, "day", "amount_cad").where("amount_cad > 0").dropna().distinct()
-    payments = materialize(payments.withColumn("band", F.floor(F.log(_BAND_RATIO, "amount_cad"))))
-    steps = materialize(_steps(payments, materialize(_due_again(payments))))
+    payments = dated.toDF(*_PAYER, "day", "amount_cad").where("amount_cad > 0").dropna()
+    payments = payments.withColumn("band", F.floor(F.log(_BAND_RATIO, "amount_cad")))
+
+    is_busy = F.col("customer_id").isin(hot_keys(payments, "customer_id"))
+    busy = materialize(payments.where(is_busy).distinct())
+    # A task sorts its payments once for each of the three bands that they are seen from.
+    others = materialize(_in_reach(payments.where(~is_busy), 3 * partitions_to_hold(transactions)))
+    due = stack(materialize(_due_again(busy)), others.where(F.isnotnull("cadence")))
+    steps = materialize(_steps(stack(busy, others.select(*busy.columns)), due))
 
     is_hit = is_structuring_hit(policy).cast("long")
     paths = _to_their_ends(
@@ -61,27 +73,57 @@ def recurring_payments(
     )
 
 
+def _in_reach(payments: DataFrame, width: int) -> DataFrame:
+    """The distinct payments that may be part of a step, with any ``next_day`` and ``cadence``.
+
+    All windows lie within a payer, so one shuffle into ``width`` tasks serves them all.
+    """
+    amount, day, is_least = F.col("amount_cad"), F.col("day"), F.isnull("below")
+    in_cell = Window.partitionBy(*_CELL).orderBy(amount)
+    whole_cell = in_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cell = F.when(is_least, F.struct(day, amount.alias("least"), "most"))
+    return _with_cadence(
+        payments.repartition(width, *_PAYER)
+        .withColumns({"below": F.lag(amount).over(in_cell), "most": F.max(amount).over(whole_cell)})
+        .where(~amount.eqNullSafe(F.col("below")))
+        .withColumn("seen_from", _bands_around())
+        .where(is_least | F.expr("seen_from = band"))
+        .withColumns({"ahead": _ahead(cell), "day_before": F.lag(day).over(_day_by_day())})
+        .where("seen_from = band")
+        .where((F.size("ahead") > 0) | (day - F.col("day_before") <= _HORIZON))
+    )
+
+
 def _due_again(payments: DataFrame) -> DataFrame:
-    """The payments whose ``next_day`` with an alike amount lies one ``cadence`` ahead."""
-    horizon = max(longest for _, longest in CADENCES.values())
-    coming = Window.partitionBy(*_PAYER, "seen_from").orderBy("day").rangeBetween(1, horizon)
+    """The payments whose ``next_day`` with an alike amount lies one ``cadence`` ahead.
+
+    A cell that suits both the least and the greatest amount of another suits all between. If it
+    comes too soon for any cadence, none of those is due, and they need nothing from the join.
+    """
+
+    def comes_too_soon(cell: Column) -> Column:
+        is_soon = cell["day"] - F.col("day") < _SHORTEST_GAP
+        return is_soon & _suits(cell, "least") & _suits(cell, "most")
+
     cells = (
         payments.groupBy(*_CELL)
         .agg(F.min("amount_cad").alias("least"), F.max("amount_cad").alias("most"))
         .withColumn("seen_from", _bands_around())
-        .withColumn("ahead", F.collect_list(F.struct("day", "least", "most")).over(coming))
+        .withColumn("ahead", _ahead(F.struct("day", "least", "most")))
         .where("seen_from = band AND size(ahead) > 0")
+        .where(~F.exists("ahead", comes_too_soon))
         .select(*_CELL, "ahead")
     )
-    alike = F.filter("ahead", lambda cell: _is_alike(cell["least"]) | _is_alike(cell["most"]))
+    return _with_cadence(_joined(payments, cells, _CELL, "inner")).where(F.isnotnull("cadence"))
+
+
+def _with_cadence(payments: DataFrame) -> DataFrame:
+    """Each payment with the first day ``ahead`` that has an alike amount, and that gap's name."""
+    alike = F.filter("ahead", lambda cell: _suits(cell, "amount_cad"))
+    next_day = F.array_min(alike["day"]).alias("next_day")
     gap = F.col("next_day") - F.col("day")
     cadence = F.coalesce(*(F.when(gap.between(*days), name) for name, days in CADENCES.items()))
-    return (
-        _joined(payments, cells, _CELL, "inner")
-        .select(*payments.columns, F.array_min(alike["day"]).alias("next_day"))
-        .withColumn("cadence", cadence)
-        .where(F.isnotnull("cadence"))
-    )
+    return payments.select(*_CELL, "amount_cad", next_day).withColumn("cadence", cadence)
 
 
 def _steps(payments: DataFrame, due: DataFrame) -> DataFrame:
@@ -137,9 +179,21 @@ def _joined(facts: DataFrame, lookup: DataFrame, keys: tuple[str, ...], how: str
     return lookup_join(facts, lookup, ["key", *keys], how).drop("key")
 
 
+def _day_by_day() -> WindowSpec:
+    return Window.partitionBy(*_PAYER, "seen_from").orderBy("day")
+
+
+def _ahead(cell: Column) -> Column:
+    return F.collect_list(cell).over(_day_by_day().rangeBetween(1, _HORIZON))
+
+
 def _bands_around() -> Column:
     return F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))
 
 
-def _is_alike(other: Column) -> Column:
-    return F.abs(other - F.col("amount_cad")) <= F.col("amount_cad") * _TOLERANCE
+def _suits(cell: Column, amount: str) -> Column:
+    return _is_alike(cell["least"], amount) | _is_alike(cell["most"], amount)
+
+
+def _is_alike(other: Column, amount: str = "amount_cad") -> Column:
+    return F.abs(other - F.col(amount)) <= F.col(amount) * _TOLERANCE

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from random import Random
 
+import pytest
+
+from fundsieve.operators import recurrence
 from fundsieve.operators.recurrence import recurring_payments
+from fundsieve.plans import sizes
 from fundsieve.queries import detection
 from fundsieve.queries.sql import expected_sql
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, stored_plans
 from tests.tables import day, on_days, write_file
 
 
@@ -47,3 +52,31 @@ def test_crowded_paydays_match_the_plain_statement(unbroadcast, tmp_path):
     found = detection.recurring_payments(unbroadcast, str(tmp_path))
     assert_matches_sql(found, expected_sql("recurring_payments"), tmp_path)
     assert found.count() > 300
+
+
+@pytest.mark.parametrize("busy", [[], ["A"]], ids=["even", "skewed"])
+def test_odd_rows_are_compared_after_one_shuffle_that_widens_with_the_table(
+    unbroadcast, tmp_path, monkeypatch, busy
+):
+    monkeypatch.setattr(recurrence, "hot_keys", lambda *_: busy, raising=False)
+    monkeypatch.setattr(sizes, "_MAX_PARTITION_ROWS", 1000)
+    draw = Random(1)
+    choices = {
+        "customer_id": ["A"] * 12 + ["B"] * 4 + ["", None],
+        "transaction_type": ["Cash Deposit"] * 8 + ["Wire Transfer", None],
+        "transaction_date": [day(7 * n) for n in range(14)] + [day(30), day(122), day(153), None],
+        "amount_cad": [round(9999 / 1.03**n, 2) for n in range(200)] + [0, -9600, None] * 3,
+    }
+    rows = [{name: draw.choice(values) for name, values in choices.items()} for _ in range(2500)]
+    write_file(tmp_path / "bank_transactions.parquet", "bank_transactions", rows + rows[:500])
+
+    with stored_plans() as plans:
+        found = detection.recurring_payments(unbroadcast, str(tmp_path))
+    assert_matches_sql(found, expected_sql("recurring_payments"), tmp_path)
+    (comparing,) = (plan for plan in plans if "bank_transactions" in plan and "Window" in plan)
+    assert re.findall(r"hashpartitioning\(.* (\d+)\),", comparing) == ["9"]
+
+
+def test_no_valid_payments_give_no_series(make):
+    assert recurring_payments(make.transactions()).collect() == []
+    assert recurring_payments(make.transactions(*paid(None, (1, 5), (8, 5), (15, 5)))).count() == 0

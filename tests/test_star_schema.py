@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from random import Random
+
 import pytest
 
 from fundsieve.errors import VerificationError
 from fundsieve.jobs import star_schema
-from tests.comparison import assert_rows
+from fundsieve.queries import reports
+from fundsieve.queries.sql import expected_sql
+from tests.comparison import assert_matches_sql, assert_rows, stored_plans
 from tests.failures import stopping_at
-from tests.tables import day, on_days
+from tests.tables import Make, day, on_days, write_file
 
 
 def test_facts_get_the_tier_of_their_day_and_only_sound_builds_count(
@@ -54,3 +59,53 @@ def test_facts_get_the_tier_of_their_day_and_only_sound_builds_count(
     assert [table.count() for table in star_schema.last_star_schema(spark, folder)] == [5, 6, 6]
     rebuilt = star_schema.build_star_schema(make.book(), folder, 2024)
     assert [table.count() for table in rebuilt] == [1, 0, 6]
+
+
+@pytest.mark.parametrize(
+    "hot",
+    [{}, {"customer_id": ["C2", None], "transaction_id": ["T0", "T1"]}],
+    ids=["even", "skewed"],
+)
+def test_odd_rows_are_merged_without_shuffling_them_by_id(unbroadcast, tmp_path, monkeypatch, hot):
+    monkeypatch.setattr(star_schema, "hot_keys", lambda _, key: hot.get(key, []), raising=False)
+    draw = Random(0)
+    choices = {
+        "transaction_id": [f"T{n}" for n in range(200)] + ["T0"] * 50,
+        "customer_id": ["C1", "C2", "C2", "C3", "unknown", "", None],
+        "transaction_date": [day(-5), day(31), day(32), day(200), None],
+        "amount_cad": [5, 9600, None],
+        "is_flagged": [True, False, None],
+    }
+    rows = [{name: draw.choice(values) for name, values in choices.items()} for _ in range(400)]
+    statuses = ["Escalated to FINTRAC", "Open", None]
+    alerts = [
+        {"transaction_id": f"T{n % 230}", "status": draw.choice(statuses)} for n in range(0, 600, 4)
+    ]
+    tables = {
+        "bank_customers": [{}, {"risk_rating": "Medium"}, {"risk_rating": None}],
+        "bank_transactions": rows + rows[:20],
+        "aml_alerts": alerts,
+    }
+    for name, table in tables.items():
+        write_file(tmp_path / f"{name}.parquet", name, table)
+
+    with stored_plans() as plans:
+        facts = reports.build_warehouse_run(unbroadcast, str(tmp_path))
+    assert_matches_sql(facts, expected_sql("build_warehouse_run"), tmp_path)
+    (facts_plan,) = (plan for plan in plans if "collect_list" in plan)
+    assert not re.search(r"hashpartitioning\(transaction_id#", facts_plan)
+
+
+@pytest.mark.parametrize("ids", [[], [None, None, "T"]], ids=["no rows", "null ids"])
+def test_facts_do_not_depend_on_whether_the_histories_are_broadcast(spark, unbroadcast, ids):
+    def facts(session):
+        rows = [{"transaction_id": key, "customer_id": f"C{n}"} for n, key in enumerate(ids, 1)]
+        book = Make(session).book(transactions=rows, alerts=[{"transaction_id": None}])
+        versions = book.customers.selectExpr(
+            "*", "'Low' risk_tier", "DATE'2024-01-01' tier_since", "DATE(NULL) tier_until"
+        )
+        return star_schema.transaction_facts(book, versions)
+
+    broadcast, partitioned = facts(spark), facts(unbroadcast)
+    assert partitioned.dtypes == broadcast.dtypes
+    assert_rows(partitioned, [tuple(row) for row in broadcast.collect()])
