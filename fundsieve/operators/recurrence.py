recurring_payments: shuffle only what the search for successors needs

Symptom: recurring_payments wrote 165.0 MB of shuffle for a 39 MB table of 4 million transactions.
Evidence: The shuffle by payer (81.6 MB) carried a band that follows from the amount, the successor join (14.3 MB) took payments that follow no earlier one, and each join row carried an 8-byte hash used only for salting.
Fix: Derive the band after the shuffle, offer as successors only payments with a recent one in the bands around them, and salt by a 4-byte hash. Rows still match on their full keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 749 s, shuffle 8.38 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.35 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 6464 -> 2568 s, shuffle 58.19 -> 8.34 GB, spill 5.86 -> 0.00 GB, read 15.24 -> 8.15 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 1510 -> 503 MB; with hot keys, at 1 GB of input CPU 1375 -> 802 s, shuffle 7.46 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 1.39 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -47,14 +47,14 @@ def recurring_payments(
     """
     dated = transactions.select(*_PAYER, F.unix_date("transaction_date").cast("long"), "amount_cad")
     payments = dated.toDF(*_PAYER, "day", "amount_cad").where("amount_cad > 0").dropna()
-    payments = payments.withColumn("band", F.floor(F.log(_BAND_RATIO, "amount_cad")))
 
     is_busy = F.col("customer_id").isin(hot_keys(payments, "customer_id"))
-    busy = materialize(payments.where(is_busy).distinct())
+    busy = materialize(_with_band(payments.where(is_busy).distinct()))
     # A task sorts its payments once for each of the three bands that they are seen from.
     others = materialize(_in_reach(payments.where(~is_busy), 3 * partitions_to_hold(transactions)))
     due = stack(materialize(_due_again(busy)), others.where(F.isnotnull("cadence")))
-    steps = materialize(_steps(stack(busy, others.select(*busy.columns)), due))
+    successors = stack(busy, others.where("may_follow").select(*busy.columns))
+    steps = materialize(_steps(successors, due))
 
     is_hit = is_structuring_hit(policy).cast("long")
     paths = _to_their_ends(
@@ -76,22 +76,25 @@ def recurring_payments(
 def _in_reach(payments: DataFrame, width: int) -> DataFrame:
     """The distinct payments that may be part of a step, with any ``next_day`` and ``cadence``.
 
-    All windows lie within a payer, so one shuffle into ``width`` tasks serves them all.
+    All windows lie within a payer, so one shuffle into ``width`` tasks serves them all. Only a
+    payment that ``may_follow`` a recent one in the bands around it can be a successor.
     """
     amount, day, is_least = F.col("amount_cad"), F.col("day"), F.isnull("below")
     in_cell = Window.partitionBy(*_CELL).orderBy(amount)
     whole_cell = in_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cell = F.when(is_least, F.struct(day, amount.alias("least"), "most"))
-    return _with_cadence(
-        payments.repartition(width, *_PAYER)
+    may_follow = day - F.lag(day).over(_day_by_day()) <= _HORIZON
+    in_reach = (
+        _with_band(payments.repartition(width, *_PAYER))
         .withColumns({"below": F.lag(amount).over(in_cell), "most": F.max(amount).over(whole_cell)})
         .where(~amount.eqNullSafe(F.col("below")))
         .withColumn("seen_from", _bands_around())
         .where(is_least | F.expr("seen_from = band"))
-        .withColumns({"ahead": _ahead(cell), "day_before": F.lag(day).over(_day_by_day())})
+        .withColumns({"ahead": _ahead(cell), "may_follow": may_follow})
         .where("seen_from = band")
-        .where((F.size("ahead") > 0) | (day - F.col("day_before") <= _HORIZON))
+        .where("size(ahead) > 0 OR may_follow")
     )
+    return _with_cadence(in_reach, "may_follow")
 
 
 def _due_again(payments: DataFrame) -> DataFrame:
@@ -117,13 +120,18 @@ def _due_again(payments: DataFrame) -> DataFrame:
     return _with_cadence(_joined(payments, cells, _CELL, "inner")).where(F.isnotnull("cadence"))
 
 
-def _with_cadence(payments: DataFrame) -> DataFrame:
+def _with_band(payments: DataFrame) -> DataFrame:
+    """Each payment with its amount's ``band``, which is cheaper to derive than to shuffle."""
+    return payments.withColumn("band", F.floor(F.log(_BAND_RATIO, "amount_cad")))
+
+
+def _with_cadence(payments: DataFrame, *kept: str) -> DataFrame:
     """Each payment with the first day ``ahead`` that has an alike amount, and that gap's name."""
     alike = F.filter("ahead", lambda cell: _suits(cell, "amount_cad"))
     next_day = F.array_min(alike["day"]).alias("next_day")
     gap = F.col("next_day") - F.col("day")
     cadence = F.coalesce(*(F.when(gap.between(*days), name) for name, days in CADENCES.items()))
-    return payments.select(*_CELL, "amount_cad", next_day).withColumn("cadence", cadence)
+    return payments.select(*_CELL, "amount_cad", *kept, next_day).withColumn("cadence", cadence)
 
 
 def _steps(payments: DataFrame, due: DataFrame) -> DataFrame:
@@ -174,8 +182,11 @@ def _by_origin(paths: DataFrame) -> DataFrame:
 
 
 def _joined(facts: DataFrame, lookup: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
-    """A lookup join that salts hot combinations of the keys, and not all rows of a hot customer."""
-    facts, lookup = (side.withColumn("key", F.xxhash64(*keys)) for side in (facts, lookup))
+    """A lookup join that salts hot combinations of the keys, and not all rows of a hot customer.
+
+    The hash only tells which rows to salt, so a short one will do. Rows match on the keys as well.
+    """
+    facts, lookup = (side.withColumn("key", F.hash(*keys)) for side in (facts, lookup))
     return lookup_join(facts, lookup, ["key", *keys], how).drop("key")
 
 

@@ -77,6 +77,25 @@ def test_odd_rows_are_compared_after_one_shuffle_that_widens_with_the_table(
     assert re.findall(r"hashpartitioning\(.* (\d+)\),", comparing) == ["9"]
 
 
+def test_only_possible_successors_and_no_bands_are_shuffled(make, monkeypatch):
+    steps, offered = recurrence._steps, []
+
+    def noting_offers(payments, due):
+        offered.extend(row.amount_cad for row in payments.collect())
+        return steps(payments, due)
+
+    monkeypatch.setattr(recurrence, "_steps", noting_offers)
+    monthly = paid("A", (1, 100), (32, 101), (32, 101), (63, 102), (40, None), (95, 103))
+    transactions = make.transactions(*monthly, *paid(None, (1, 100), (8, 100)))
+    with stored_plans() as plans:
+        found = recurring_payments(transactions).drop("transaction_type")
+    assert_rows(found, [("A", day(1), 100, "monthly", day(63), 3, 303, 0)])
+    assert sorted(offered) == [101, 102]
+    comparing = next(plan for plan in plans if "Window" in plan)
+    (shuffled,) = re.findall(r"Exchange\nInput .*: (.*)\nArguments: hashpartitioning", comparing)
+    assert "amount_cad#" in shuffled and "band#" not in shuffled
+
+
 def test_no_valid_payments_give_no_series(make):
     assert recurring_payments(make.transactions()).collect() == []
     assert recurring_payments(make.transactions(*paid(None, (1, 5), (8, 5), (15, 5)))).count() == 0
